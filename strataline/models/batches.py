@@ -35,11 +35,11 @@ def from_payload(payload: pa.Scalar):
 def map_features(function: Callable[..., np.ndarray], *more: Column) -> Column:
     """An array column computed batch by batch from the `features` matrix and any further numeric columns."""
 
-    def on_batch(features, *others):
+    def on_batch(features: pa.Array, *others: pa.Array) -> pa.Array:
         result = function(to_matrix(features), *(column.to_numpy(zero_copy_only=False) for column in others))
         return from_matrix(result.astype(np.float64))
 
-    return F.arrow_udf(on_batch, "array<double>", F.ArrowUDFType.SCALAR)("features", *more)
+    return F.arrow_udf(on_batch, "array<double>")("features", *more)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

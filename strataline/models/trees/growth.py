@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataline.models.batches import from_payload, mix, uniform
-from strataline.operators.partitions import task_count
 from strataline.models.blocks import Block, Blocks
 from strataline.models.trees.nodes import SUBTREE_SCHEMA, Nodes, subtree_row
 from strataline.models.trees.splits import ROWS, Buds, SplitRules, Splits, sprout
+from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
 STUBS_PER_TREE = 16
@@ -103,11 +103,9 @@ def _split_across_cluster(
 
     def choose(totals):
         some = np.array(list(totals))
-        stats = np.stack([histogram for (histogram,) in totals.values()], axis=2)
-        counted = buds.pick(some)._replace(stats=stats[:, 0].sum(axis=2).T)
-        stats = stats.reshape(rules.n_stats, -1)
+        stats = np.stack([histogram for (histogram,) in totals.values()], axis=2).reshape(rules.n_stats, -1)
         cells = np.flatnonzero(stats[ROWS])
-        return some, *rules.best_splits(cells, stats.take(cells, axis=1), counted, candidates[:, some])
+        return some, *rules.best_splits(cells, stats.take(cells, axis=1), buds.pick(some), candidates[:, some])
 
     results = blocks.reduce(histograms, choose, at_once)
     if not results:

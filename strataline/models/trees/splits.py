@@ -96,13 +96,14 @@ class SplitRules:
         starts = np.flatnonzero(np.diff(run, prepend=-1))
         n_buds = len(buds.seed)
         # Every candidate's run of cells adds up to its bud. Taking that off at the next run restarts the running sum.
-        stats[:, starts[1:]] -= np.tile(buds.stats.T, len(candidates))[:, :-1]
+        totals = np.add.reduceat(stats[:, : run.searchsorted(n_buds)], starts[:n_buds], axis=1)
+        stats[:, starts[1:]] -= np.tile(totals, len(candidates))[:, :-1]
         left = np.cumsum(stats, axis=1, out=stats)
         bud = run % n_buds
-        right = np.ascontiguousarray(buds.stats.T).take(bud, axis=1)
+        right = totals.take(bud, axis=1)
         right -= left
 
-        before = _purity(buds.stats.T).take(bud)
+        before = _purity(totals).take(bud)
         gain = _purity(left) + _purity(right) - before
         valid = (np.minimum(left[ROWS], right[ROWS]) >= self.min_leaf) & (gain > NEGLIGIBLE_GAIN * before)
         next_bins = np.roll(bins, -1)

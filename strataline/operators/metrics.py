@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataline.functions.numeric import is_finite, mean_score, percent, ratio_or_zero, varies
-from strataline.operators.ordering import with_rank, with_total_before
+from strataline.operators.ordering import over_summary, with_rank, with_total_before
 from strataline.sources.storage import materialize
 
 QUALITY_TARGET = 0.75

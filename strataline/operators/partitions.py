@@ -1,4 +1,4 @@
-"""Sizing stages whose cost per row is too high for Spark to judge from bytes."""
+"""Sizing stages whose cost per row is too high for Spark to estimate from bytes."""
 
 from __future__ import annotations
 

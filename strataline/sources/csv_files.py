@@ -114,7 +114,7 @@ def _is_text(field: Column) -> Column:
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
-    """Each file's columns with their type, judged from all records, and their record and missing counts."""
+    """Each file's columns with their type, inferred from all records, and their record and missing counts."""
     field, is_data = F.col("field"), F.col("record_no") > 0
     n_records = F.count_if(is_data)
     inferred = (
