@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from strataline.functions.numeric import finite
 from strataline.layout import CATEGORIES, READINGS
 from strataline.operators.profile import long_form, present
 from strataline.operators.quantiles import MEDIAN, exact_quantiles
+from strataline.session import side_by_side
 from strataline.sources.tables import require_columns
 
 # Added to denominators that may be zero.
@@ -81,10 +83,16 @@ class LithologyFeatures:
     def fit(cls, log: DataFrame, n_rows: int | None = None) -> LithologyFeatures:
         n_rows = log.count() if n_rows is None else n_rows
         readings = present(log, READINGS)
-        petrophysics = Petrophysics.fit(log, n_rows)
-        numbers = [*map(_reading, readings), *petrophysics.columns()]
-        fill = MedianFill.fit(log.select(F.array(*numbers).cast("array<double>").alias("features")), len(numbers), n_rows)
-        return cls(readings, petrophysics, fill, [CategoryCodes.fit(log, name) for name in present(log, CATEGORIES)])
+
+        def fit_numbers() -> tuple[Petrophysics, MedianFill]:
+            petrophysics = Petrophysics.fit(log, n_rows)
+            numbers = [*map(_reading, readings), *petrophysics.columns()]
+            rows = log.select(F.array(*numbers).cast("array<double>").alias("features"))
+            return petrophysics, MedianFill.fit(rows, len(numbers), n_rows)
+
+        fit_codes = (partial(CategoryCodes.fit, log, name) for name in present(log, CATEGORIES))
+        (petrophysics, fill), *codes = side_by_side(log.sparkSession, fit_numbers, *fit_codes)
+        return cls(readings, petrophysics, fill, codes)
 
     @property
     def categories(self) -> list[str]:
@@ -94,11 +102,10 @@ class LithologyFeatures:
     def names(self) -> list[str]:
         return [*self.readings, *self.petrophysics.names, *map(code_column, self.categories)]
 
-    def apply(self, log: DataFrame) -> DataFrame:
-        """Add the category codes and `features`. Only a feature that had no training value at all is null."""
+    def apply(self, log: DataFrame, absent: float | None = None) -> DataFrame:
+        """Add the category codes and `features`. A feature that had no training value at all is `absent` throughout."""
         require_columns(log, [*self.readings, *self.categories], "The log")
         for codes in self.codes:
             log = codes.apply(log)
-        numbers = F.array(*map(_reading, self.readings), *self.petrophysics.columns()).cast("array<double>")
-        category_codes = F.array(*map(code_column, self.categories)).cast("array<double>")
-        return log.withColumn("features", F.concat(self.fill.apply(numbers), category_codes))
+        numbers = self.fill.apply_each([*map(_reading, self.readings), *self.petrophysics.columns()], absent)
+        return log.withColumn("features", F.array(*numbers, *map(code_column, self.categories)).cast("array<double>"))

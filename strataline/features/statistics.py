@@ -5,7 +5,7 @@ MLlib's `Imputer` and `RobustScaler` use approximate quantiles without interpola
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,13 @@ class MedianFill:
         medians = literal_array(self.medians, "double")
         return F.zip_with(features, medians, lambda value, median: F.when(median.isNotNull(), F.coalesce(value, median)))
 
+    def apply_each(self, features: Sequence[Column], absent: float | None = None) -> list[Column]:
+        """`apply` for a few separate columns, which stays in generated code. Features without a median are `absent`."""
+        return [
+            F.lit(absent).cast("double") if median is None else F.coalesce(feature, F.lit(median))
+            for feature, median in zip(features, self.medians, strict=True)
+        ]
+
 
 @dataclass(frozen=True)
 class RobustScale:

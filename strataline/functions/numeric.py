@@ -23,8 +23,8 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite(value: Column | str) -> Column:
-    """The value if it is finite, else null."""
-    return F.when(is_finite(value), as_column(value))
+    """The value if it is finite, else null. Spark sorts NaN above infinity, so one comparison rules out both."""
+    return F.when(F.abs(as_column(value)) < math.inf, as_column(value))
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataline.features.lithology import LithologyFeatures
-from strataline.functions.arrays import arg_max, fill_nulls, literal_array
+from strataline.functions.arrays import arg_max, literal_array
 from strataline.models.base import ConstantModel, Learner, Model, TrainingSet, fit
 from strataline.operators.metrics import leaderboard, metrics_with_auc, regression_metrics
-from strataline.operators.partitions import task_count
+from strataline.operators.partitions import LEAST_TASK_WINDOWS, spread
 from strataline.operators.sampling import TRAIN, VALIDATION
-from strataline.session import concurrently
+from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import small_table
@@ -25,8 +25,6 @@ from strataline.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 MOST_CLASSES = 256
-LEAST_TASK_ROWS = 2_000
-MOST_TASK_CELLS = 16_000_000
 
 
 def with_prediction(scored: DataFrame, classes: Sequence[str] | None) -> DataFrame:
@@ -54,7 +52,7 @@ def class_code(classes: Sequence[str], label: str):
 
 def _model_inputs(preparation: LithologyFeatures, log_rows: DataFrame) -> DataFrame:
     """A feature without any training value becomes a constant, which models ignore."""
-    return preparation.apply(log_rows).withColumn("features", fill_nulls("features"))
+    return preparation.apply(log_rows, absent=0.0)
 
 
 @dataclass(frozen=True)
@@ -82,18 +80,22 @@ class Experiment:
     preparation: LithologyFeatures | None = None
 
     @classmethod
-    def _of(cls, rows: DataFrame, n_rows: int, names: Sequence[str], classes=None, preparation=None) -> Experiment:
-        n_tasks = task_count(rows, n_rows, LEAST_TASK_ROWS, MOST_TASK_CELLS / max(len(names), 1))
-        rows = materialize(rows.repartition(n_tasks, "key").sortWithinPartitions("key"))
-        train = TrainingSet.of(rows.where(F.col("split_name") == TRAIN), len(names), None if classes is None else len(classes))
+    def _of(cls, rows: DataFrame, names: Sequence[str], classes=None, preparation=None) -> Experiment:
+        rows, n_classes = materialize(rows), None if classes is None else len(classes)
+        train = TrainingSet.of(rows.where(F.col("split_name") == TRAIN), len(names), n_classes)
         return cls(rows, train, list(names), classes, preparation)
 
     @classmethod
     def of_lithology(cls, examples: DataFrame, preparation: LithologyFeatures | None = None) -> Experiment:
         """From labelled log rows with a `split_name`. Unless given, the preparation is fitted on the train rows."""
-        learned_from, n_rows = examples.where(F.col("split_name") == TRAIN), examples.count()
-        preparation = preparation or LithologyFeatures.fit(learned_from, n_rows)
-        classes = class_names(learned_from, "lithology")
+        n_rows = examples.count()
+        examples = materialize(spread(examples, "sample_id", n_rows))
+        learned_from = examples.where(F.col("split_name") == TRAIN)
+        preparation, classes = side_by_side(
+            examples.sparkSession,
+            lambda: preparation or LithologyFeatures.fit(learned_from, n_rows),
+            lambda: class_names(learned_from, "lithology"),
+        )
         rows = _model_inputs(preparation, examples).select(
             F.col("sample_id").alias("key"),
             F.col("lithology").alias("actual"),
@@ -101,7 +103,7 @@ class Experiment:
             "features",
             class_code(classes, "lithology").alias("label"),
         )
-        return cls._of(rows, n_rows, preparation.names, classes, preparation)
+        return cls._of(rows, preparation.names, classes, preparation)
 
     @classmethod
     def of_windows(cls, examples: DataFrame, feature_names: Sequence[str]) -> Experiment:
@@ -110,7 +112,7 @@ class Experiment:
         rows = examples.select(
             F.col("row_id").alias("key"), "geology_id", target.alias("actual"), "split_name", "features", target.alias("label")
         )
-        return cls._of(rows, examples.count(), feature_names)
+        return cls._of(spread(rows, "key", examples.count(), LEAST_TASK_WINDOWS), feature_names)
 
     @property
     def validation(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -66,10 +67,18 @@ class Forest:
         return Bags(tree_seeds, self.row_share if self.bootstrap else None, class_weights)
 
     def fit(self, train: TrainingSet) -> ForestModel:
-        return self.fit_binned(BinnedSet.of(train, FOREST_BINS))
-
-    def fit_binned(self, binned: BinnedSet) -> ForestModel:
-        """Fit on rows that are already binned, as they are when many settings are tried."""
+        return self._grow(BinnedSet.of(train, FOREST_BINS), materialize)
+
+    @contextmanager
+    def on_trial(self, binned: BinnedSet) -> Iterator[ForestModel]:
+        """Fit a forest that is cached instead of checkpointed, and let go afterwards, as a search needs hundreds."""
+        model = self._grow(binned, lambda subtrees: subtrees.persist())
+        try:
+            yield model
+        finally:
+            model.trees.release()
+
+    def _grow(self, binned: BinnedSet, keep: Callable[[DataFrame], DataFrame]) -> ForestModel:
         train = binned.train
         weights = train.class_weights(self.balanced)
         bags = self.bags(None if weights is None else np.ceil(weights / WEIGHT_STEP) * WEIGHT_STEP)
@@ -88,8 +97,8 @@ class Forest:
             min_leaf=self.min_leaf,
             random_cuts=self.random_cuts,
         )
-        trees = Trees(binned.edges, *grow(binned.blocks, bags, rules, train.n_rows, train.n_features))
-        return ForestModel(self, trees, train.score_range)
+        crown, part_of, subtrees = grow(binned.blocks, bags, rules, train.n_rows, train.n_features)
+        return ForestModel(self, Trees(binned.edges, crown, part_of, keep(subtrees)), train.score_range)
 
 
 @dataclass(frozen=True)
@@ -124,6 +133,12 @@ class Trees:
         ranges = self._part_ranges
         return self._broadcast(self._with_parts(*ranges[0])) if len(ranges) == 1 else None
 
+    def release(self) -> None:
+        """Free the memory that these trees hold on the cluster."""
+        self.subtrees.unpersist()
+        if whole := vars(self).pop("whole", None):
+            whole.destroy()
+
     def slices(self) -> Iterator[Broadcast]:
         """The trees as broadcasts of bounded size. Every leaf has its value in one slice and 0 in the others."""
         if self.whole is not None:

@@ -22,7 +22,6 @@ from strataline.models.blocks import Block, Blocks
 from strataline.models.trees.nodes import SUBTREE_SCHEMA, Nodes, subtree_row
 from strataline.models.trees.splits import ROWS, Buds, SplitRules, Splits, sprout
 from strataline.operators.partitions import task_count
-from strataline.sources.storage import materialize
 
 STUBS_PER_TREE = 16
 LEAST_STUB_ROWS = 8_192
@@ -205,11 +204,11 @@ def _grow_subtrees(
 
     messages = blocks.emit(send_rows).select(F.col("key").cast("int").alias("part"), "payload")
     parts = messages.repartitionById(max(1, int(part_of.max()) + 1), "part").groupBy("part")
-    return materialize(parts.applyInArrow(finish_part, SUBTREE_SCHEMA))
+    return parts.applyInArrow(finish_part, SUBTREE_SCHEMA)
 
 
 def grow(blocks: Blocks, bags: Bags, rules: SplitRules, n_rows: int, n_features: int) -> tuple[Nodes, np.ndarray, DataFrame]:
-    """The crown, the part that continues each of its nodes (or `NO_PART`), and the table of subtrees."""
+    """The crown, the part that continues each of its nodes (or `NO_PART`), and the subtrees, not yet computed."""
     most_rows = MOST_STUB_CELLS / (n_features + rules.n_stats)
     crown, stubs, buds = _grow_crown(blocks, bags, rules, min(max(n_rows / STUBS_PER_TREE, LEAST_STUB_ROWS), most_rows))
 

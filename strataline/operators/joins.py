@@ -25,7 +25,7 @@ def split_hot_keys(
     loads = rows.groupBy(*keys).agg(F.ceil(total / limit).alias("_shares"))
     # Salting only the heaviest keys bounds the broadcast. It changes how the work is spread, never the result.
     hot = F.broadcast(loads.where(F.col("_shares") > 1).orderBy(F.desc("_shares"), *keys).limit(BROADCAST_ROWS))
-    dealt = F.when(F.col("_shares").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("_shares")))
+    dealt = F.when(F.col("_shares").isNull(), 0).otherwise(F.pmod(F.xxhash64("*"), F.col("_shares")))
     copied = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))
     return (
         rows.join(hot, keys, "left").withColumn(SHARE, dealt).drop("_shares"),
@@ -41,12 +41,14 @@ def salted_join(
     return rows.join(side, [*keys, SHARE], how).drop(SHARE)
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow per-key summary to rows: by broadcast if its counted size allows, else by a salted shuffle.
+def fits_broadcast(summary: DataFrame) -> bool:
+    """Whether a narrow table has few enough rows to broadcast. Counting reads it, so pass a materialized one."""
+    return summary.count() <= BROADCAST_ROWS
 
-    The summary is read twice, so pass a stored or materialized one.
-    """
-    if summary.count() <= BROADCAST_ROWS:
+
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a materialized per-key summary to rows: by broadcast if it is small enough, else by a salted shuffle."""
+    if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(keys), how)
     return salted_join(rows, summary, keys, how)
 

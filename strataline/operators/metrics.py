@@ -19,8 +19,9 @@ QUALITY_TARGET = 0.75
 
 
 def _cell_counts(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    scored = pairs.where(F.col("predicted").isNotNull())
-    return scored.groupBy(*groups, "actual", "predicted").agg(F.count("*").alias("n_rows"))
+    # Null predictions are dropped by their count. A filter on the column would make Spark run the model twice.
+    cells = pairs.groupBy(*groups, "actual", "predicted").agg(F.count("predicted").alias("n_rows"))
+    return cells.where(F.col("n_rows") > 0)
 
 
 def _class_counts(cells: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -6,8 +6,20 @@ import math
 
 from pyspark.sql import DataFrame
 
+# Fewer rows than this are not worth a task of their own; windows are much wider than log rows.
+LEAST_TASK_ROWS = 4_000
+LEAST_TASK_WINDOWS = 400
+PLENTY_OF_TASK_ROWS = 100_000
+
 
 def task_count(rows: DataFrame, amount: float, least: float, most: float) -> int:
     """Tasks for an amount of work: one per core where each gets the `least`, and more if any would exceed the `most`."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, math.ceil(amount / least)), math.ceil(amount / most))
+
+
+def spread(rows: DataFrame, key: str, n_rows: int, least: int = LEAST_TASK_ROWS) -> DataFrame:
+    """Deal a modest table, which may come as a single file, over the cores. A large one is left as it is."""
+    if n_rows > PLENTY_OF_TASK_ROWS * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(task_count(rows, n_rows, least, PLENTY_OF_TASK_ROWS), key).sortWithinPartitions(key)

@@ -85,15 +85,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def rank_nulls(rows: DataFrame) -> DataFrame:
     """The columns that have missing values, most first."""
-    tests = [
-        f"nvl(abs({quoted(field.name)}) >= double('inf'), true)" if _is_floating(field) else f"{quoted(field.name)} IS NULL"
-        for field in rows.schema
-    ]
+    # Any other type stands in as 0 or null, so that a row of any width becomes one array of doubles.
+    numbers = [("{}" if _is_floating(field) else "nvl2({}, 0D, NULL)").format(quoted(field.name)) for field in rows.schema]
     counts = (
-        rows.selectExpr(f"array({', '.join(tests)}) AS missing")
-        .select(F.posexplode_outer("missing").alias("place", "missing"))
+        rows.selectExpr(f"array({', '.join(numbers)}) AS numbers")
+        .select(F.posexplode_outer("numbers").alias("place", "value"))
         .groupBy("place")
-        .agg(F.count_if("missing").alias("n_null"), F.count("*").alias("n_rows"))
+        .agg(F.count_if(finite("value").isNull()).alias("n_null"), F.count("*").alias("n_rows"))
         .where(F.col("n_null") > 0)
     )
     return with_rank(counts, F.desc("n_null"), "place").select(

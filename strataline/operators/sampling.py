@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,9 +23,14 @@ def shuffle(rows: DataFrame, key: str, seed: int, name: str = "place_no") -> Dat
     return with_position(rows, [random_order(seed, "shuffle", key), key], name)
 
 
-def _in_the_running(draw: Column, size: int, population: Column | int) -> Column:
-    """Whether a draw can be among the `size` smallest. The margin makes a miss less likely than 1e-20."""
-    return as_fraction(draw) * population <= size + 10 * math.sqrt(size) + 100
+def _margin(rank: Column) -> Column:
+    """How far a uniform draw's true rank can lie from its expected one, except with a chance below 1e-20."""
+    return 10 * F.sqrt(rank) + 100
+
+
+def _in_the_running(draw: Column, size: Column | int, population: Column | int) -> Column:
+    """Whether a draw can be among the `size` smallest of a population."""
+    return as_fraction(draw) * population <= size + _margin(F.lit(size))
 
 
 def draw_few(rows: DataFrame, draw: Column, size: int, n_rows: int) -> DataFrame:
@@ -54,38 +59,57 @@ def sample_each_class(rows: DataFrame, label: str, key: str, size: int, seed: in
     )
 
 
-def _split_name(is_validation: Column) -> Column:
-    return F.when(is_validation, VALIDATION).otherwise(TRAIN)
+def _cut_offs(rows: DataFrame, groups: Sequence[str], draw: Column, key: str) -> DataFrame:
+    """Per group, the (draw, key) of the last row within its `_quota`, given its `_size`. None for a quota of 0.
+
+    Draws are uniform, so only rows near the expected cut-off are ranked, about the square root of a group's rows.
+    Those well below it are merely counted, as one row with a null `_cut_off`.
+    """
+    quota = F.col("_quota")
+    is_near = as_fraction(draw) * F.col("_size") >= quota - _margin(quota)
+    return (
+        rows.where(_in_the_running(draw, quota, F.col("_size")))
+        .groupBy(*groups, quota, F.when(is_near, F.struct(draw.alias("draw"), key)).alias("_cut_off"))
+        .count()
+        .withColumn("_rank", F.sum("count").over(Window.partitionBy(*groups, quota).orderBy("_cut_off")))
+        .where(F.col("_rank") == quota)
+        .select(*groups, "_cut_off")
+    )
+
+
+def _split_name(draw: Column, key: str, last_draw: Column | int, last_key: Column | object) -> Column:
+    is_validation = (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key))
+    return F.when(is_validation, VALIDATION).otherwise(TRAIN).alias("split_name")
 
 
 def split_rows(rows: DataFrame, key: str, seed: int = SEED, share: Fraction = VALIDATION_SHARE) -> DataFrame:
-    """Add `split_name`: exactly ceil(n * share) random rows are validation rows, the others train rows."""
-    placed = with_position(rows, [random_order(seed, "split", key), key], "_place")
-    quota = math.ceil(placed.count() * share)
-    return placed.withColumn("split_name", _split_name(F.col("_place") < quota)).drop("_place")
+    """Add `split_name`: exactly ceil(n * share) random rows are validation rows. The rows are not shuffled."""
+    draw, n_rows = random_order(seed, "split", key), rows.count()
+    sized = rows.withColumns({"_size": F.lit(n_rows), "_quota": F.lit(math.ceil(n_rows * share))})
+    (last,) = _cut_offs(sized, [], draw, key).first() or [(None, None)]
+    return rows.select("*", _split_name(draw, key, *last))
 
 
 def split_by_class(
     rows: DataFrame, label: str, key: str, seed: int = SEED, share: Fraction = VALIDATION_SHARE
 ) -> DataFrame:
     """Like `split_rows` for the labelled rows, dealing the validation places to classes by largest remainder."""
-    labelled = rows.where(F.col(label).isNotNull())
-    placed = with_position(labelled, [label, random_order(seed, "split", key), key], "_place")
-    size, total, places, whole = F.col("size"), F.col("total"), F.col("places"), over_summary()
+    labelled, draw = rows.where(F.col(label).isNotNull()), random_order(seed, "split", key)
+    size, total, places, whole = F.col("_size"), F.col("total"), F.col("places"), over_summary()
     claim = places.cast("decimal(19, 0)") * size.cast("decimal(18, 0)")
-    spare = places - F.sum("quota").over(whole)
+    spare = places - F.sum("sure").over(whole)
     gets_spare = F.row_number().over(over_summary((claim % total).desc(), label)) <= spare
-    class_start = F.sum(size).over(over_summary(label)) - size
-    ends = (
-        placed.groupBy(label)
-        .agg(F.count("*").alias("size"))
+    quotas = materialize(
+        labelled.groupBy(label)
+        .agg(F.count("*").alias("_size"))
         .withColumn("total", F.sum(size).over(whole))
         .withColumn("places", F.ceil(total * share.numerator / share.denominator))
-        .withColumn("quota", F.call_function("div", claim, total))
-        .select(label, (class_start + F.col("quota") + gets_spare.cast("long")).alias("_end"))
+        .withColumn("sure", F.call_function("div", claim, total))
+        .select(label, size, (F.col("sure") + gets_spare.cast("long")).alias("_quota"))
     )
-    split = _split_name(F.col("_place") < F.col("_end"))
-    return attach(placed, materialize(ends), [label]).select(*rows.columns, split.alias("split_name"))
+    cut_offs = materialize(_cut_offs(attach(labelled, quotas, [label]), [label], draw, key))
+    split = _split_name(draw, key, F.col("_cut_off.draw"), F.col("_cut_off")[key])
+    return attach(labelled, cut_offs, [label], "left").select(*rows.columns, split)
 
 
 def folds_by_class(rows: DataFrame, label: str, key: str, folds: Mapping[str, int], seed: int = SEED) -> DataFrame:

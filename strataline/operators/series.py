@@ -60,10 +60,10 @@ def _cells(points: DataFrame, extents: DataFrame) -> DataFrame:
         attach(knots, extents, ["file_name"])
         .groupBy("file_name", "x_min", "n_grid", cell.alias("cell"))
         .agg(
-            F.min("x").alias("x_in"),
-            F.min_by("z", "x").alias("z_in"),
             F.max("x").alias("x_out"),
             F.max_by("z", "x").alias("z_out"),
+            F.min("x").alias("x_in"),
+            F.min_by("z", "x").alias("z_in"),
         )
         .withColumn("tile", tile_of(F.col("cell")))
     )
@@ -71,17 +71,19 @@ def _cells(points: DataFrame, extents: DataFrame) -> DataFrame:
 
 def _with_next_cell(cells: DataFrame) -> DataFrame:
     """Add the well's next occupied cell as `next`. Each tile lends its first cell to the occupied tile before it."""
-    entry = ["cell", "x_in", "z_in"]
+    tile = ["file_name", "tile"]
+    # Lent cells keep every column, so that both uses of `cells` share one shuffle.
     lent = (
-        cells.groupBy("file_name", "tile")
-        .agg(*(F.min_by(name, "cell").alias(name) for name in entry))
+        cells.groupBy(*tile)
+        .agg(*(F.min_by(name, "cell").alias(name) for name in cells.columns if name not in tile))
         .withColumn("tile", F.lag("tile").over(Window.partitionBy("file_name").orderBy("tile")))
         .where(F.col("tile").isNotNull())
     )
     return (
-        cells.unionByName(lent, allowMissingColumns=True)
-        .withColumn("next", F.lead(F.struct(*entry)).over(Window.partitionBy("file_name", "tile").orderBy("cell")))
-        .where(F.col("x_out").isNotNull())
+        cells.withColumn("own", F.lit(True))
+        .unionByName(lent.withColumn("own", F.lit(False)))
+        .withColumn("next", F.lead(F.struct("cell", "x_in", "z_in")).over(Window.partitionBy(*tile).orderBy("cell")))
+        .where("own")
     )
 
 

@@ -15,6 +15,7 @@ from strataline.functions.arrays import count_nulls, finite_array, unpacked
 from strataline.layout import CATEGORIES, LAYOUT, READINGS, SENSORS
 from strataline.operators.joins import attach
 from strataline.operators.logs import depth_trends
+from strataline.operators.partitions import LEAST_TASK_WINDOWS, spread
 from strataline.operators.profile import present
 from strataline.operators.windows import pack
 from strataline.plans.horizons import read_windows
@@ -43,7 +44,7 @@ def lithology_matrices(log: DataFrame, test: DataFrame) -> tuple[DataFrame, Lith
     """Both logs with `features` and `scaled_features`, and the preparation that was fitted on the training log."""
     n_rows = log.count()
     preparation = LithologyFeatures.fit(log, n_rows)
-    rows = preparation.apply(_stacked(log, test))
+    rows = materialize(preparation.apply(spread(_stacked(log, test), "sample_id", n_rows)).drop(*READINGS))
     scale = RobustScale.fit(dataset(rows, "train"), len(preparation.names), n_rows)
     return rows.withColumn("scaled_features", scale.apply("features")), preparation
 
@@ -51,7 +52,8 @@ def lithology_matrices(log: DataFrame, test: DataFrame) -> tuple[DataFrame, Lith
 def window_matrices(train: DataFrame, test: DataFrame) -> tuple[DataFrame, WindowFeatures]:
     """Both window tables with `features` and `scaled_features`, and the preparation fitted on the training table."""
     n_rows = train.count()
-    windows = materialize(_stacked(pack(train, LAYOUT.past), pack(test, LAYOUT.past).drop("target")))
+    both = _stacked(pack(train, LAYOUT.past), pack(test, LAYOUT.past).drop("target"))
+    windows = materialize(spread(both, "row_id", n_rows, LEAST_TASK_WINDOWS))
     preparation = WindowFeatures.fit(dataset(windows, "train"), n_rows)
     rows = preparation.apply(windows)
     scale = RobustScale.fit(dataset(rows, "train"), len(preparation.names), n_rows)

@@ -156,7 +156,7 @@ def header_roles(files: DataFrame, target_position: int = TARGET_POSITION) -> Da
     """
 
     def located(name: Column, place: Column) -> Column:
-        position = F.regexp_extract(name, r"\A(-?[0-9]{1,9})(?:_x)?\z", 1).try_cast("int")
+        position = F.when(name.rlike(r"\A-?[0-9]{1,9}(?:_x)?\z"), F.substring_index(name, "_", 1).cast("int"))
         role = F.when(position <= 0, "past").when(position > 0, "future").when(name == "geology_id", "id")
         return F.struct(
             (~role.eqNullSafe("past")).alias("after_past"),
