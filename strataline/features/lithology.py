@@ -46,18 +46,21 @@ class Petrophysics:
     rt_median: float | None
 
     @classmethod
-    def fit(cls, log: DataFrame, n_rows: int | None = None) -> Petrophysics:
-        values = long_form(log, present(log, ["gr", "rt"]), "reading")
-        extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
-        found = {row.reading: row.asDict() for row in exact_quantiles(values, ["reading"], MEDIAN, extremes, n_rows).collect()}
-        gr, rt = found.get("gr", {}), found.get("rt", {})
+    def fit(cls, log: DataFrame, n_rows: int) -> Petrophysics:
+        gr, rt = (long_form(log, present(log, [name]), "reading") for name in ("gr", "rt"))
+        gr_range, rt_medians = side_by_side(
+            log.sparkSession,
+            lambda: gr.agg(F.min("value"), F.max("value")).first(),
+            lambda: exact_quantiles(rt, ["reading"], MEDIAN, n_rows).collect(),
+        )
         names = [name for name, inputs in DERIVED_FROM.items() if set(inputs) <= set(log.columns)]
-        return cls(names, gr.get("low"), gr.get("high"), rt.get("median"))
+        return cls(names, *gr_range, rt_medians[0].median if rt_medians else None)
 
     def columns(self) -> list[Column]:
         """The derived features. One that is undefined or not finite is null."""
         gr, rt, nphi, rhob, dt, dist_pilot = map(_reading, ("gr", "rt", "nphi", "rhob", "dt", "dist_pilot"))
-        gr_min, gr_max, rt_median = (F.lit(value).cast("double") for value in (self.gr_min, self.gr_max, self.rt_median))
+        fitted = (self.gr_min, self.gr_max, self.rt_median)
+        gr_min, gr_max, rt_median = (F.lit(value).cast("double") for value in fitted)
         formulas = {
             "gr_norm": F.try_divide(gr - gr_min, gr_max - gr_min + EPSILON),
             "log_rt": F.log1p(F.coalesce(rt, rt_median)),
@@ -103,7 +106,7 @@ class LithologyFeatures:
         return [*self.readings, *self.petrophysics.names, *map(code_column, self.categories)]
 
     def apply(self, log: DataFrame, absent: float | None = None) -> DataFrame:
-        """Add the category codes and `features`. A feature that had no training value at all is `absent` throughout."""
+        """Add the category codes and `features`. A feature that had no training value is `absent` throughout."""
         require_columns(log, [*self.readings, *self.categories], "The log")
         for codes in self.codes:
             log = codes.apply(log)

@@ -18,11 +18,11 @@ SMALLEST_SPREAD = 1e-12
 
 
 def _feature_quantiles(
-    rows: DataFrame, width: int, levels: Mapping[str, float], n_rows: int | None
+    rows: DataFrame, width: int, levels: Mapping[str, float], n_rows: int
 ) -> dict[str, list[float | None]]:
     """Each level's value for each of the `width` features, None where a feature has no values."""
     values = rows.select(F.posexplode_outer("features").alias("feature", "value"))
-    found = {row.feature: row for row in exact_quantiles(values, ["feature"], levels, max_group_rows=n_rows).collect()}
+    found = {row.feature: row for row in exact_quantiles(values, ["feature"], levels, n_rows).collect()}
     return {name: [found[place][name] if place in found else None for place in range(width)] for name in levels}
 
 
@@ -31,16 +31,19 @@ class MedianFill:
     medians: list[float | None]
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, n_rows: int | None = None) -> MedianFill:
+    def fit(cls, rows: DataFrame, width: int, n_rows: int) -> MedianFill:
         return cls(_feature_quantiles(rows, width, MEDIAN, n_rows)["median"])
 
     def apply(self, features: Column | str) -> Column:
         """Fill nulls with the medians. A feature without a median is null in every row."""
-        medians = literal_array(self.medians, "double")
-        return F.zip_with(features, medians, lambda value, median: F.when(median.isNotNull(), F.coalesce(value, median)))
+
+        def filled(value: Column, median: Column) -> Column:
+            return F.when(median.isNotNull(), F.coalesce(value, median))
+
+        return F.zip_with(features, literal_array(self.medians, "double"), filled)
 
     def apply_each(self, features: Sequence[Column], absent: float | None = None) -> list[Column]:
-        """`apply` for a few separate columns, which stays in generated code. Features without a median are `absent`."""
+        """`apply` for a few separate columns, in generated code. Features without a median are `absent`."""
         return [
             F.lit(absent).cast("double") if median is None else F.coalesce(feature, F.lit(median))
             for feature, median in zip(features, self.medians, strict=True)
@@ -53,7 +56,7 @@ class RobustScale:
     spreads: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, n_rows: int | None = None) -> RobustScale:
+    def fit(cls, rows: DataFrame, width: int, n_rows: int) -> RobustScale:
         found = _feature_quantiles(rows, width, QUARTILES, n_rows)
         ranges = [0.0 if low is None else high - low for low, high in zip(found["q1"], found["q3"])]
         return cls(found["median"], [1.0 if spread < SMALLEST_SPREAD else spread for spread in ranges])

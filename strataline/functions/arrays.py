@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strataline.functions.numeric import finite, quoted
+from strataline.functions.numeric import as_column, finite, quoted
 
 
 def literal_array(values: Iterable, element_type: str) -> Column:
@@ -21,9 +22,15 @@ def packed(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<double>")
 
 
+def finite_elements(values: Column | str) -> Column:
+    """The array with null for whatever is not finite. Lambdas are slow, so only an array that needs it runs one."""
+    is_clean = (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf)
+    return F.when(is_clean, as_column(values)).otherwise(F.transform(values, finite))
+
+
 def finite_array(columns: Sequence[str]) -> Column:
-    """Like `packed`, with null for whatever is not finite."""
-    return F.transform(packed(columns), finite)
+    """A few columns as one array of doubles, with null for whatever is not finite."""
+    return F.array(*(finite(as_column(name).cast("double")) for name in columns)).cast("array<double>")
 
 
 def unpacked(array: str, names: Iterable[str], start: int = 0) -> list[str]:
@@ -48,16 +55,10 @@ def array_mean(values: Column | str) -> Column:
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
 
 
-def array_std(values: Column | str) -> Column:
-    """The sample standard deviation of an array without nulls, in two passes; null under two elements."""
-    size = F.size(values)
-
-    def squared_deviations(total: Column) -> Column:
-        mean = total / size
-        return F.aggregate(values, F.lit(0.0), lambda squares, value: squares + (value - mean) * (value - mean))
-
-    spread = F.aggregate(values, F.lit(0.0), lambda total, value: total + value, squared_deviations)
-    return F.when(size > 1, F.sqrt(spread / (size - 1)))
+def array_std(values: Column | str, mean: Column) -> Column:
+    """The sample standard deviation of an array without nulls, given its mean; null under two elements."""
+    squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
+    return F.when(F.size(values) > 1, F.sqrt(squares / (F.size(values) - 1)))
 
 
 def arg_max(values: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,30 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_payload(value: object) -> pa.Array:
-    """A bundle of arrays as a one-row binary column, for the trip from one task to the next."""
-    return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
+def write_arrays(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays one after the other in NumPy's file format, which Spark moves without touching each element."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
 
 
-def from_payload(payload: pa.Scalar):
-    return pickle.loads(payload.as_buffer())
+def read_arrays(content: bytes) -> list[np.ndarray]:
+    buffer, arrays = io.BytesIO(content), []
+    while buffer.tell() < len(content):
+        arrays.append(np.load(buffer, allow_pickle=False))
+    return arrays
+
+
+def arrays_row(arrays: Iterable[np.ndarray], **keys: int) -> pa.RecordBatch:
+    """One row: the keys as `long` columns, followed by the binary column `arrays`."""
+    columns = {name: pa.array([int(key)], pa.int64()) for name, key in keys.items()}
+    return pa.record_batch({**columns, "arrays": pa.array([write_arrays(arrays)], pa.binary())})
+
+
+def arrays_of(rows: pa.RecordBatch | pa.Table) -> Iterator[list[np.ndarray]]:
+    """The `arrays` of each row."""
+    return (read_arrays(cell.as_py()) for cell in rows["arrays"])
 
 
 def map_features(function: Callable[..., np.ndarray], *more: Column) -> Column:

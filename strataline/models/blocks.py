@@ -1,4 +1,4 @@
-"""Training rows packed as one block of arrays per partition, and sums over all blocks.
+"""Training rows as a table of blocks, each a matrix of bounded size, and sums over all blocks.
 
 An iterative learner measures each block in a task and lets Spark add the measurements up. Only sums come back,
 and their size depends on the model's settings, never on the number of rows.
@@ -7,29 +7,29 @@ and their size depends on the model's settings, never on the number of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.models.base import TrainingSet
-from strataline.models.batches import from_payload, to_matrix, to_payload
+from strataline.models.batches import arrays_of, arrays_row, to_matrix
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
 LEAST_BLOCK_ROWS = 6_000
 MOST_BLOCK_CELLS = 8_000_000
+# The most partial sums that are added up in one place.
 FAN_IN = 16
 
-Sums = tuple[np.ndarray, ...]
-Result = TypeVar("Result")
+Arrays = Sequence[np.ndarray]
 
-_MESSAGES = "source long, key long, payload binary"
+_KEYED_ARRAYS = "key long, block_no long, arrays binary"
 
 
 class Block(NamedTuple):
@@ -41,21 +41,15 @@ class Block(NamedTuple):
     state: np.ndarray | None = None
 
 
-def row_seed():
+def row_seed() -> Column:
     return F.xxhash64("key")
 
 
-def _message(source: int, key: int, value: object) -> pa.RecordBatch:
-    return pa.record_batch({"source": [int(source)], "key": [int(key)], "payload": to_payload(value)})
-
-
-def _add_up(messages: pa.Table) -> dict[int, Sums]:
-    """Sum messages per key. A fixed order of addition keeps the rounding, and so the model, repeatable."""
-    keys, payloads = messages["key"].to_pylist(), messages["payload"]
-    totals: dict[int, Sums] = {}
-    for place in np.lexsort((messages["source"].to_numpy(), keys)):
-        key, sums = keys[place], from_payload(payloads[place])
-        totals[key] = tuple(map(np.add, totals[key], sums)) if key in totals else sums
+def _add_up(partial_sums: pa.Table) -> Arrays:
+    """A fixed order of addition keeps the rounding, and so the model, repeatable."""
+    totals, *others = arrays_of(partial_sums.sort_by("block_no"))
+    for sums in others:
+        totals = [np.add(total, addend, dtype=np.float64) for total, addend in zip(totals, sums)]
     return totals
 
 
@@ -65,10 +59,16 @@ class Blocks:
     count: int
 
     @classmethod
-    def pack(cls, train: TrainingSet, encode: Callable[[np.ndarray], np.ndarray], width: int) -> Blocks:
-        """Deal the rows at random into blocks of bounded size, encoding their features into `width` columns."""
-
-        def pack_partition(batches):
+    def pack(
+        cls,
+        train: TrainingSet,
+        encode: Callable[[np.ndarray], np.ndarray],
+        width: int,
+        least_rows: int = LEAST_BLOCK_ROWS,
+    ) -> Blocks:
+        """Deal the rows at random into blocks, encoding their features into `width` columns."""
+
+        def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = [
                 (batch["seed"].to_numpy(), encode(to_matrix(batch["features"])), batch["label"].to_numpy())
                 for batch in batches
@@ -77,11 +77,11 @@ class Blocks:
             if pieces:
                 seeds, features, labels = map(np.concatenate, zip(*pieces))
                 order = seeds.argsort()
-                yield pa.record_batch({"payload": to_payload((seeds[order], features[order], labels[order]))})
+                yield arrays_row([seeds[order], features[order], labels[order]])
 
-        count = task_count(train.rows, train.n_rows, LEAST_BLOCK_ROWS, MOST_BLOCK_CELLS / max(width, 1))
+        count = task_count(train.rows, train.n_rows, least_rows, MOST_BLOCK_CELLS / max(width, 1))
         dealt = train.rows.select(row_seed().alias("seed"), "features", "label").repartition(count, "seed")
-        packed = dealt.mapInArrow(pack_partition, "payload binary").withColumn("source", F.spark_partition_id())
+        packed = dealt.mapInArrow(pack_partition, "arrays binary").withColumn("block_no", F.spark_partition_id())
         return cls(materialize(packed), count)
 
     @contextmanager
@@ -93,50 +93,47 @@ class Blocks:
         finally:
             self.frame.unpersist()
 
-    def emit(self, produce: Callable[[Block], Iterable[tuple[int, object]]]) -> DataFrame:
-        """The keyed messages that `produce` makes of each block, as `source`, `key` and `payload`."""
+    def flat_map(self, produce: Callable[[Block], Iterable[tuple[int, Arrays]]]) -> DataFrame:
+        """The keyed arrays that `produce` makes of each block, as rows of `key`, `block_no` and `arrays`."""
 
-        def visit(batches):
+        def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for source, payload in zip(batch["source"].to_pylist(), batch["payload"]):
-                    for key, value in produce(Block(*from_payload(payload))):
-                        yield _message(source, key, value)
+                for block_no, block in zip(batch["block_no"].to_pylist(), arrays_of(batch)):
+                    for key, arrays in produce(Block(*block)):
+                        yield arrays_row(arrays, key=key, block_no=block_no)
 
-        return self.frame.mapInArrow(visit, _MESSAGES)
+        return self.frame.mapInArrow(visit, _KEYED_ARRAYS)
 
     def with_state(self, compute: Callable[[Block], np.ndarray]) -> Blocks:
         """New blocks with another `state`, checkpointed so that later passes need not compute it again."""
-        updated = self.emit(lambda block: [(0, tuple(block._replace(state=compute(block))))])
+        updated = self.flat_map(lambda block: [(0, block._replace(state=compute(block)))])
         return Blocks(materialize(updated.drop("key")), self.count)
 
-    def _thinned(self, messages: DataFrame, keys_per_task: int) -> DataFrame:
-        """Add messages up in stages until no key has more than `FAN_IN` of them."""
+    def _partial_sums(self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]]) -> DataFrame:
+        """The blocks' keyed measurements, added up in stages until no key has more than `FAN_IN` rows."""
 
-        def merge(group, messages):
-            source = group[1].as_py()
-            return pa.Table.from_batches(_message(source, key, sums) for key, sums in _add_up(messages).items())
+        def merge(group, partial_sums):
+            key, block_no = (part.as_py() for part in group)
+            return pa.table(arrays_row(_add_up(partial_sums), key=key, block_no=block_no))
 
-        sources = self.count
-        while sources > FAN_IN:
-            groups = messages.groupBy(F.floor(F.col("key") / keys_per_task), F.floor(F.col("source") / FAN_IN))
-            messages, sources = groups.applyInArrow(merge, _MESSAGES), math.ceil(sources / FAN_IN)
-        return messages
+        sums, rows_per_key = self.flat_map(measure), self.count
+        while rows_per_key > FAN_IN:
+            sums = sums.groupBy("key", F.floor(F.col("block_no") / FAN_IN)).applyInArrow(merge, _KEYED_ARRAYS)
+            rows_per_key = math.ceil(rows_per_key / FAN_IN)
+        return sums
 
-    def total(self, measure: Callable[[Block], Sums]) -> Sums:
+    def total(self, measure: Callable[[Block], Arrays]) -> Arrays:
         """The sum of one measurement over all blocks."""
-        return _add_up(self._thinned(self.emit(lambda block: [(0, measure(block))]), 1).toArrow())[0]
-
-    def reduce(
-        self,
-        measure: Callable[[Block], Iterable[tuple[int, Sums]]],
-        conclude: Callable[[dict[int, Sums]], Result],
-        keys_per_task: int,
-    ) -> list[Result]:
-        """Sum keyed measurements over all blocks, and return only what tasks `conclude` from each run of keys."""
-
-        def finish(group, messages):
-            return pa.Table.from_batches([_message(0, group[0].as_py(), conclude(_add_up(messages)))])
-
-        groups = self._thinned(self.emit(measure), keys_per_task).groupBy(F.floor(F.col("key") / keys_per_task))
-        results = groups.applyInArrow(finish, _MESSAGES).toArrow().sort_by("key")
-        return [from_payload(payload) for payload in results["payload"]]
+        return _add_up(self._partial_sums(lambda block: [(0, measure(block))]).toArrow())
+
+    def reduce_by_key(
+        self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]], conclude: Callable[[int, Arrays], Arrays]
+    ) -> list[Arrays]:
+        """Sum keyed measurements over all blocks, and return only what a task `conclude`s from each, in key order."""
+
+        def finish(group, partial_sums):
+            key = group[0].as_py()
+            return pa.table(arrays_row(conclude(key, _add_up(partial_sums)), key=key))
+
+        conclusions = self._partial_sums(measure).groupBy("key").applyInArrow(finish, "key long, arrays binary")
+        return list(arrays_of(conclusions.toArrow().sort_by("key")))

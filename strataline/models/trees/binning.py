@@ -24,8 +24,17 @@ def to_bins(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
     return bins
 
 
+def accumulate_bins(histogram: np.ndarray) -> np.ndarray:
+    """Turn a histogram, bins first, into running totals in place. This is many times faster than `np.cumsum`."""
+    for earlier, later in zip(histogram, histogram[1:]):
+        later += earlier
+    return histogram
+
+
 @dataclass(frozen=True)
 class BinnedSet:
+    """A training set as blocks of bins, with each feature's bin `edges`, padded with infinity."""
+
     train: TrainingSet
     edges: np.ndarray
     blocks: Blocks
@@ -46,7 +55,3 @@ class BinnedSet:
             distinct = np.unique([edge if edge < high else low for edge in quantiles]) if low < high else []
             edges[feature, : len(distinct)] = distinct
         return cls(train, edges, Blocks.pack(train, lambda features: to_bins(edges, features), train.n_features))
-
-    @property
-    def n_bins(self) -> int:
-        return self.edges.shape[1] + 1

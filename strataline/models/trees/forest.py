@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -16,21 +16,17 @@ from pyspark.sql import functions as F
 
 from strataline.functions.hashing import SEED
 from strataline.models.base import TrainingSet
-from strataline.models.batches import from_matrix, from_payload, map_features, mix, to_matrix, to_payload
+from strataline.models.batches import arrays_of, mix
 from strataline.models.blocks import row_seed
-from strataline.models.trees.binning import BinnedSet, to_bins
-from strataline.models.trees.growth import NO_PART, Bags, by_part, grow, tree_batches
-from strataline.models.trees.nodes import SUBTREE_SCHEMA, Nodes, read_subtrees, subtree_row
-from strataline.models.trees.splits import SplitRules
-from strataline.operators.joins import SHARE, split_hot_keys
+from strataline.models.trees.binning import BinnedSet
+from strataline.models.trees.growth import Bags, Top, grow
+from strataline.models.trees.nodes import Nodes
+from strataline.models.trees.splits import FOREST_BINS, SplitRules
+from strataline.models.trees.voting import SEED_COLUMN, VOTE_COLUMN, Voters, vote_by_broadcast, vote_by_shuffle
 from strataline.sources.storage import materialize
 
-FOREST_BINS = 64
 UNLIMITED_DEPTH = 1000
 BROADCAST_BYTES = 256 * 2**20
-SCORING_TASK_BYTES = 64 * 2**20
-# Weights on this grid add up without rounding, so the order of addition cannot change a tree.
-WEIGHT_STEP = 2.0**-12
 
 
 @dataclass(frozen=True)
@@ -58,13 +54,16 @@ class Forest:
     def depth_limit(self) -> int:
         return UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
 
-    def n_candidates(self, n_features: int) -> int:
-        named = {"sqrt": math.sqrt(n_features), "log2": math.log2(n_features), "all": n_features}
-        return max(1, int(named[self.max_features] if self.max_features in named else self.max_features * n_features))
+    def features_per_tree(self, n_features: int) -> int:
+        return max(1, int(self.feature_share * n_features))
 
-    def bags(self, class_weights: np.ndarray | None = None) -> Bags:
-        tree_seeds = mix(mix(self.seed, 0), np.arange(self.n_trees))
-        return Bags(tree_seeds, self.row_share if self.bootstrap else None, class_weights)
+    def features_per_split(self, n_features: int) -> int:
+        seen = self.features_per_tree(n_features)
+        named = {"sqrt": math.sqrt(seen), "log2": math.log2(seen), "all": seen}
+        return max(1, int(named[self.max_features] if self.max_features in named else self.max_features * seen))
+
+    def bags(self) -> Bags:
+        return Bags(mix(mix(self.seed, 0), np.arange(self.n_trees)), self.row_share if self.bootstrap else None)
 
     def fit(self, train: TrainingSet) -> ForestModel:
         return self._grow(BinnedSet.of(train, FOREST_BINS), materialize)
@@ -78,51 +77,51 @@ class Forest:
         finally:
             model.trees.release()
 
-    def _grow(self, binned: BinnedSet, keep: Callable[[DataFrame], DataFrame]) -> ForestModel:
-        train = binned.train
-        weights = train.class_weights(self.balanced)
-        bags = self.bags(None if weights is None else np.ceil(weights / WEIGHT_STEP) * WEIGHT_STEP)
-
+    def _rules(self, binned: BinnedSet) -> SplitRules:
+        """Each tree draws the features that it sees from those that vary."""
         varies = np.isfinite(binned.edges[:, 0])
         usable = np.flatnonzero(varies) if varies.any() else np.arange(1)
-        per_tree = max(1, int(self.feature_share * train.n_features))
-        tree_features = usable[mix(~bags.tree_seeds[:, None], usable).argsort(axis=1)[:, :per_tree]]
-        rules = SplitRules(
+        per_tree = self.features_per_tree(binned.train.n_features)
+        tree_features = usable[mix(~self.bags().tree_seeds[:, None], usable).argsort(axis=1)[:, :per_tree]]
+        return SplitRules(
             tree_features=tree_features,
-            n_candidates=min(self.n_candidates(per_tree), tree_features.shape[1]),
-            n_bins=binned.n_bins,
-            n_classes=train.n_classes,
+            n_candidates=min(self.features_per_split(binned.train.n_features), tree_features.shape[1]),
+            class_weights=binned.train.class_weights(self.balanced),
             max_depth=self.depth_limit,
             min_split=self.min_split,
             min_leaf=self.min_leaf,
             random_cuts=self.random_cuts,
         )
-        crown, part_of, subtrees = grow(binned.blocks, bags, rules, train.n_rows, train.n_features)
-        return ForestModel(self, Trees(binned.edges, crown, part_of, keep(subtrees)), train.score_range)
+
+    def _grow(self, binned: BinnedSet, keep: Callable[[DataFrame], DataFrame]) -> ForestModel:
+        top, subtrees = grow(binned, self.bags(), self._rules(binned))
+        return ForestModel(self, Trees(binned.edges, top, keep(subtrees)), binned.train.score_range)
+
+
+def _split_gains(nodes: Nodes) -> pa.RecordBatch:
+    inner = ~nodes.is_leaf()
+    return pa.record_batch({"tree": nodes.tree[inner], "feature": nodes.feature[inner], "gain": nodes.gain[inner]})
 
 
 @dataclass(frozen=True)
 class Trees:
-    """Grown trees. Full-depth trees grow with the data, so everything below the crown stays in a Spark table."""
+    """Grown trees. Full-depth trees grow with the data, so everything below their top stays in a Spark table."""
 
     edges: np.ndarray
-    crown: Nodes
-    part_of: np.ndarray
+    top: Top
     subtrees: DataFrame
 
     @cached_property
-    def _part_ranges(self) -> list[tuple[int, int]]:
+    def _part_ranges(self) -> list[range]:
         """Runs of parts that each fit in one broadcast."""
-        node_bytes = sum(array.nbytes for array in self.crown) / self.crown.size
-        sizes = np.zeros(max(1, self.part_of.max() + 1))
-        for part, n_nodes in self.subtrees.select("part", F.size("left")).collect():
-            sizes[part] += n_nodes * node_bytes
+        sizes = np.array([n_bytes for _, n_bytes in sorted(self.subtrees.select("part", "n_bytes").collect())])
         starts = [0, *(np.flatnonzero(np.diff(sizes.cumsum() // BROADCAST_BYTES)) + 1).tolist()]
-        return list(zip(starts, [*starts[1:], len(sizes)]))
+        return list(map(range, starts, [*starts[1:], max(1, len(sizes))]))
 
-    def _with_parts(self, start: int, stop: int) -> Nodes:
-        parts = self.subtrees.where(F.col("part").between(start, stop - 1))
-        return self.crown.grafted(read_subtrees(parts.toArrow()))
+    def _with_parts(self, parts: range) -> Nodes:
+        stored = self.subtrees.where(F.col("part").between(parts[0], parts[-1])).toArrow().sort_by("part")
+        continued = map(self.top.leaves_of, stored["part"].to_pylist())
+        return self.top.nodes.extended(zip(continued, (Nodes(*arrays) for arrays in arrays_of(stored))))
 
     def _broadcast(self, nodes: Nodes) -> Broadcast:
         return self.subtrees.sparkSession.sparkContext.broadcast(tuple(nodes))
@@ -130,8 +129,8 @@ class Trees:
     @cached_property
     def whole(self) -> Broadcast | None:
         """All nodes as one broadcast, or None if they are too many for that."""
-        ranges = self._part_ranges
-        return self._broadcast(self._with_parts(*ranges[0])) if len(ranges) == 1 else None
+        first, *more = self._part_ranges
+        return None if more else self._broadcast(self._with_parts(first))
 
     def release(self) -> None:
         """Free the memory that these trees hold on the cluster."""
@@ -144,51 +143,20 @@ class Trees:
         if self.whole is not None:
             yield self.whole
             return
-        owner = np.maximum(self.part_of, 0)
-        for start, stop in self._part_ranges:
-            nodes = self._with_parts(start, stop)
-            nodes.value[np.flatnonzero((owner < start) | (owner >= stop))] = 0
+        owner = np.maximum(self.top.part_of, 0)
+        for parts in self._part_ranges:
+            nodes = self._with_parts(parts)
+            nodes.value[np.flatnonzero((owner < parts.start) | (owner >= parts.stop))] = 0
             yield self._broadcast(nodes)
 
     def split_gains(self) -> DataFrame:
         """One row per split: its `tree`, `feature` and `gain`, the weighted decrease in impurity."""
-        crown = pa.Table.from_batches([subtree_row(NO_PART, np.arange(0), self.crown)])
-        everything = self.subtrees.unionByName(self.subtrees.sparkSession.createDataFrame(crown, SUBTREE_SCHEMA))
-        return everything.select(F.inline(F.arrays_zip("tree", "feature", "gain"))).where(F.col("gain") > 0)
 
+        def of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_split_gains(Nodes(*arrays)) for batch in batches for arrays in arrays_of(batch))
 
-def _add_by_row(totals: np.ndarray, row: np.ndarray, values: np.ndarray) -> None:
-    for total, column in zip(totals.T, values.T):
-        total += np.bincount(row, column, len(total))
-
-
-@dataclass(frozen=True)
-class _Ballot:
-    """How trees vote on a batch of rows. Totals hold the summed values and, last, the number of votes."""
-
-    settings: Forest
-    out_of_bag: bool
-    score_range: tuple[float, float]
-
-    def limited(self, nodes: Nodes) -> Nodes:
-        return nodes.cut_back(self.settings.depth_limit, self.settings.min_split)
-
-    def leaves(self, nodes: Nodes, bins: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a row and the leaf that it reaches in a voting tree. A tree with an empty bag never votes."""
-        bags = self.settings.bags()
-        for trees in tree_batches(np.flatnonzero(nodes.weight[: self.settings.n_trees]), len(bins)):
-            votes = bags.times_drawn(seeds, trees) == 0 if self.out_of_bag else np.ones((len(trees), len(bins)), bool)
-            tree, row = votes.nonzero()
-            yield row, nodes.descend(bins, row, trees[tree])
-
-    @staticmethod
-    def cast(totals: np.ndarray, nodes: Nodes, row: np.ndarray, leaf: np.ndarray) -> None:
-        _add_by_row(totals, row, nodes.value.take(leaf, axis=0))
-        totals[:, -1] += np.bincount(row, minlength=len(totals))
-
-    def mean(self, totals: np.ndarray) -> np.ndarray:
-        """NaN for a row without votes."""
-        return np.clip(totals[:, :-1] / np.where(totals[:, -1:] > 0, totals[:, -1:], np.nan), *self.score_range)
+        of_top = self.subtrees.sparkSession.createDataFrame(pa.table(_split_gains(self.top.nodes)))
+        return of_top.unionByName(self.subtrees.mapInArrow(of_parts, of_top.schema))
 
 
 @dataclass(frozen=True)
@@ -197,7 +165,7 @@ class ForestModel:
     trees: Trees
     score_range: tuple[float, float]
 
-    def cut_back(self, **limits) -> ForestModel:
+    def cut_back(self, **limits: int | None) -> ForestModel:
         """The model that a lower `n_trees` or `max_depth`, or a higher `min_split`, would have given."""
         settings, grown = replace(self.settings, **limits), self.settings
         if (
@@ -209,71 +177,20 @@ class ForestModel:
             raise ValueError(f"{limits} cannot be reached by cutting back {grown}")
         return replace(self, settings=settings)
 
+    def voters(self, out_of_bag: bool = False) -> Voters:
+        """A tree that drew no row at all, as can happen with very few rows, never votes."""
+        settings = self.settings
+        trees = np.flatnonzero(self.trees.top.nodes.weight[: settings.n_trees])
+        bags = settings.bags() if out_of_bag else None
+        return Voters(trees, settings.depth_limit, settings.min_split, bags, self.score_range)
+
     def score(self, rows: DataFrame, into: str = "scores", out_of_bag: bool = False) -> DataFrame:
         """With `out_of_bag`, a training row is scored only by the trees that never drew its `key`; null if none."""
-        ballot = _Ballot(self.settings, out_of_bag, self.score_range)
-        seeded = rows.withColumn("_seed", row_seed() if out_of_bag else F.lit(0))
-        scoring = self._score_by_shuffle if self.trees.whole is None else self._score_by_broadcast
-        scores = F.col("_vote")
-        return scoring(seeded, ballot).withColumn(into, F.when(~F.isnan(scores[0]), scores)).drop("_seed", "_vote")
-
-    def _score_by_broadcast(self, rows: DataFrame, ballot: _Ballot) -> DataFrame:
-        whole, edges = self.trees.whole, self.trees.edges
-
-        def vote(features: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-            nodes = ballot.limited(Nodes(*whole.value))
-            totals = np.zeros((len(features), nodes.value.shape[1] + 1))
-            for row, leaf in ballot.leaves(nodes, to_bins(edges, features), seeds):
-                ballot.cast(totals, nodes, row, leaf)
-            return ballot.mean(totals)
-
-        return rows.withColumn("_vote", map_features(vote, F.col("_seed")))
-
-    def _score_by_shuffle(self, rows: DataFrame, ballot: _Ballot) -> DataFrame:
-        """Batches of rows take the crown's vote, visit the parts that refine it, and are put together again."""
-        crown, part_of, edges = ballot.limited(self.trees.crown), self.trees.part_of, self.trees.edges
-        schema = "part long, batch long, payload binary"
-
-        def message(part: int, batch: int, value: object) -> pa.RecordBatch:
-            return pa.record_batch({"part": [int(part)], "batch": [int(batch)], "payload": to_payload(value)})
-
-        def vote_in_crown(batches):
-            for batch in filter(len, batches):
-                ids, bins = batch["_row"].to_numpy(), to_bins(edges, to_matrix(batch["features"]))
-                totals = np.zeros((len(ids), crown.value.shape[1] + 1))
-                for row, leaf in ballot.leaves(crown, bins, batch["_seed"].to_numpy()):
-                    ballot.cast(totals, crown, row, leaf)
-                    for part, entries, sent, places in by_part(part_of[leaf], row):
-                        yield message(part, ids[0], (sent.astype(np.int32), bins[sent], places, leaf[entries].astype(np.int32)))
-                yield message(NO_PART, ids[0], (ids, totals))
-
-        def refine(requests, subtrees):
-            pieces = [(stubs, ballot.limited(nodes)) for stubs, nodes in read_subtrees(subtrees)]
-            answers = []
-            for batch, payload in zip(requests["batch"].to_pylist(), requests["payload"]):
-                sent, bins, places, stub = from_payload(payload)
-                changes = np.zeros((len(sent), crown.value.shape[1]))
-                for stubs, nodes in pieces:
-                    here = (stub >= stubs[0]) & (stub <= stubs[-1])
-                    root = stubs.searchsorted(stub[here])
-                    reached = nodes.value[nodes.descend(bins, places[here], root)]
-                    _add_by_row(changes, places[here], reached.astype(float) - nodes.value[root])
-                answers.append(message(0, batch, (sent, changes)))
-            return pa.Table.from_batches(answers, message(0, 0, None).schema)
-
-        def count_votes(answers):
-            (ids, totals), *refinements = map(from_payload, answers.sort_by("part")["payload"])
-            for sent, changes in refinements:
-                totals[sent, :-1] += changes
-            return pa.table({"_row": ids, "_vote": from_matrix(ballot.mean(totals))})
-
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        messages = materialize(numbered.select("_row", "_seed", "features").mapInArrow(vote_in_crown, schema))
-        is_request = F.col("part") != NO_PART
-        requests, subtrees = split_hot_keys(
-            messages.where(is_request), self.trees.subtrees, ["part"], SCORING_TASK_BYTES, F.length("payload")
-        )
-        answers = requests.groupBy("part", SHARE).cogroup(subtrees.groupBy("part", SHARE)).applyInArrow(refine, schema)
-        per_batch = answers.unionByName(messages.where(~is_request)).groupBy("batch")
-        scores = per_batch.applyInArrow(count_votes, "_row long, _vote array<double>")
-        return numbered.join(scores.hint("merge"), "_row").drop("_row")
+        trees, voters = self.trees, self.voters(out_of_bag)
+        seeded = rows.withColumn(SEED_COLUMN, row_seed() if out_of_bag else F.lit(0))
+        if trees.whole is None:
+            voted = vote_by_shuffle(seeded, trees.edges, trees.top, trees.subtrees, voters)
+        else:
+            voted = vote_by_broadcast(seeded, trees.edges, trees.whole, voters)
+        scores = F.col(VOTE_COLUMN)
+        return voted.withColumn(into, F.when(~F.isnan(scores[0]), scores)).drop(SEED_COLUMN, VOTE_COLUMN)

@@ -1,221 +1,206 @@
 """Growing a forest as two kinds of Spark job, after Panda et al., "PLANET" (VLDB 2009).
 
-The crown, every node with many rows, is grown level by level for all trees at once: each block sends histograms,
-Spark sums them per node, and the reducers choose the splits. Once a node has few enough rows it becomes a stub.
-One shuffle then brings each stub's rows together, and tasks finish those subtrees. So the number of passes does
-not depend on the depth of the trees, and no task ever holds more than a bounded number of rows.
+The top of the trees, the roots and every node with many rows, is grown level by level for all trees at once: each
+block makes histograms, Spark sums them per node, and the reducers choose the splits. The nodes below are dealt into
+parts of bounded size. One shuffle brings each part's rows together, and a task grows its subtrees to the end. So
+the number of passes does not depend on the depth of the trees.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.models.batches import from_payload, mix, uniform
-from strataline.models.blocks import Block, Blocks
-from strataline.models.trees.nodes import SUBTREE_SCHEMA, Nodes, subtree_row
-from strataline.models.trees.splits import ROWS, Buds, SplitRules, Splits, sprout
+from strataline.models.batches import arrays_of, arrays_row, mix, uniform
+from strataline.models.blocks import Arrays, Block, Blocks
+from strataline.models.trees.binning import BinnedSet
+from strataline.models.trees.nodes import Nodes
+from strataline.models.trees.splits import Members, OpenNodes, SplitRules, Splits
 from strataline.operators.partitions import task_count
 
-STUBS_PER_TREE = 16
-LEAST_STUB_ROWS = 8_192
-MOST_STUB_CELLS = 16_000_000
-MOST_CROWN_NODES = 4_000_000
-LEAST_TASK_CELLS = 500_000
-WORKING_SET = 65_536
-MOST_DRAWS = 16
+# A part is worth a task from this many tallies per level on, and its rows may take up this much memory.
+LEAST_PART_TALLIES = 200_000
+MOST_PART_BYTES = 96 * 2**20
+BYTES_PER_MEMBER = 100
+MEMBERS_AT_ONCE = 400_000
+MOST_TOP_NODES = 4_000_000
+MOST_DRAWS = 12
 NO_PART = -1
 
+# Per part, its subtrees as the arrays of `Nodes`. Their roots follow the order of the top's leaves that they replace.
+SUBTREE_SCHEMA = "part long, n_bytes long, arrays binary"
 
-@dataclass(frozen=True)
-class Bags:
+
+class Bags(NamedTuple):
     """Which rows each tree learns from. Draws are hashes, so any task can tell without anything being stored."""
 
     tree_seeds: np.ndarray
     row_share: float | None
-    class_weights: np.ndarray | None
 
-    def times_drawn(self, row_seeds: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    def draws(self, trees: np.ndarray, row_seeds: np.ndarray) -> np.ndarray:
         """As (tree, row): a Poisson count, which is drawing with replacement, or 1 if there is no `row_share`."""
         if self.row_share is None:
             return np.ones((len(trees), len(row_seeds)), np.uint8)
         chances = [math.exp(-self.row_share) * self.row_share**k / math.factorial(k) for k in range(MOST_DRAWS)]
-        return np.cumsum(chances).searchsorted(uniform(mix(self.tree_seeds[trees, None], row_seeds))).astype(np.uint8)
+        luck = uniform(mix(self.tree_seeds[trees, None], row_seeds)).astype(np.float32)
+        return sum((luck > step).view(np.uint8) for step in np.cumsum(chances).astype(np.float32))
+
+
+class Top(NamedTuple):
+    """The top of the trees, and per node the part that continues it, or `NO_PART`."""
+
+    nodes: Nodes
+    part_of: np.ndarray
+    trees_per_run: int
+
+    def leaves_of(self, part: int) -> np.ndarray:
+        return np.flatnonzero(self.part_of == part)
 
-    def weights(self, times: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return times * (1.0 if self.class_weights is None else self.class_weights[labels.astype(np.intp)])
+    def rows_by_part(self, row: np.ndarray, leaf: np.ndarray, n_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+        """From pairs of a row and the leaf that it reached, the distinct rows that each part needs."""
+        pairs = np.sort(self.part_of.take(leaf) * np.int64(n_rows) + row, kind="stable")
+        part, row = np.divmod(pairs[(pairs >= 0) & (np.diff(pairs, prepend=-1) != 0)], n_rows)
+        starts = np.flatnonzero(np.diff(part, prepend=NO_PART))
+        return zip(part[starts], np.split(row, starts[1:]))
 
 
-def tree_batches(trees: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    """Runs of trees that are worked on together, few enough for their rows to stay in the processor's cache."""
-    step = max(1, WORKING_SET // n_rows)
-    return [trees[start : start + step] for start in range(0, len(trees), step)]
+def tree_runs(trees: np.ndarray, trees_per_run: int) -> list[np.ndarray]:
+    """Divide rising tree numbers into the runs that are worked on together. No part spans two runs."""
+    return np.split(trees, np.flatnonzero(np.diff(trees // trees_per_run)) + 1)
 
 
-def by_part(part: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per part: its number, its entries, its distinct rows, and each entry's place among those rows."""
-    order = part.argsort(kind="stable")
-    for entries in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        if len(entries) and part[entries[0]] != NO_PART:
-            rows, places = np.unique(row[entries], return_inverse=True)
-            yield part[entries[0]], entries, rows, places.astype(np.int32)
+def _drawn_rows(block: Block, bags: Bags, top: Nodes, trees: np.ndarray) -> Members:
+    """The rows that some trees drew, each with the number of the top's leaf that it reaches, in tree order."""
+    draws = bags.draws(trees, block.seeds)
+    rows = [np.flatnonzero(of_tree > 0) for of_tree in draws]
+    row, tree = np.concatenate(rows), trees.repeat(list(map(len, rows)))
+    return Members(top.descend(block.features, row, tree), row, np.concatenate(list(map(np.take, draws, rows))))
 
 
-def _bagged_rows(block: Block, bags: Bags, crown: Nodes, trees: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each run of trees: the rows in their bags, the crown leaves that they reach and how often they count."""
-    for batch in tree_batches(trees, len(block.seeds)):
-        times = bags.times_drawn(block.seeds, batch)
-        tree, row = times.nonzero()
-        if len(row):
-            yield row, crown.descend(block.features, row, batch[tree]), times[tree, row]
+def _members_of(leaves: np.ndarray, drawn: Members, n_nodes: int) -> Members:
+    """The drawn rows that reached the given leaves, which are renumbered from 0."""
+    place_of = np.full(n_nodes, len(leaves), np.min_scalar_type(len(leaves)))
+    place_of[leaves] = np.arange(len(leaves))
+    place = place_of.take(drawn.node)
+    order = place.argsort(kind="stable")[: np.count_nonzero(place < len(leaves))]
+    return drawn._replace(node=place.astype(np.intp)).pick(order)
+
+
+def grow_to_the_end(rules: SplitRules, nodes: OpenNodes, members: Members, block: Block) -> Nodes:
+    """Grow subtrees level by level from open nodes whose rows are all in the block."""
+    bins, levels, first = block.features, [], 0
+    while True:
+        sizes = np.bincount(members.node, minlength=nodes.size)[: nodes.size]
+        tried = np.flatnonzero(rules.may_split(nodes) & (sizes > 1))
+        if not len(tried):
+            return Nodes.join([*levels, rules.as_leaves(nodes, first)])
+        tried = tried[(-sizes[tried]).argsort(kind="stable")]
+        node, row, draws = members = _members_of(tried, members, nodes.size + 1)
+        splits = rules.split_all(nodes.pick(tried), members, block)
+        level, nodes = rules.apply(nodes, first, tried, splits)
+        levels.append(level)
+        first += level.size
+
+        # The members of a node that was not split go to a number past the last node, and so drop out.
+        children = np.where(splits.gain[:, None] > 0, level.children[tried] - first, nodes.size).astype(np.intp)
+        goes_right = bins.take(row * bins.shape[1] + splits.feature.take(node)) > splits.cut.take(node)
+        members = Members(children.take(node + node + goes_right), row, draws)
 
 
 def _split_across_cluster(
-    blocks: Blocks, bags: Bags, rules: SplitRules, crown: Nodes, numbers: np.ndarray, buds: Buds
-) -> tuple[np.ndarray, Splits | None]:
-    """One pass for the buds at the given crown leaves. Returns those that have rows, and their best splits."""
-    candidates = rules.candidates(buds)
-    bud_at = np.full(crown.size, -1)
-    bud_at[numbers] = np.arange(len(numbers))
-    at_once = max(1, WORKING_SET // (rules.n_candidates * rules.n_bins))
-
-    def histograms(block: Block):
-        for row, leaf, times in _bagged_rows(block, bags, crown, np.unique(buds.tree)):
-            reached = np.flatnonzero(np.bincount(bud_at[leaf] + 1)[1:])
-            place_of = np.full(len(numbers) + 1, -1)
-            place_of[reached] = np.arange(len(reached))
-            place = place_of[bud_at[leaf]]
-            for start in range(0, len(reached), at_once):
-                some, here = reached[start : start + at_once], (place >= start) & (place < start + at_once)
-                labels = block.labels[row[here]]
-                cells = rules.cells_of(block.features, row[here], place[here] - start, candidates[:, some])
-                shape = (rules.n_candidates, len(some), rules.n_bins)
-                stats = rules.tally(cells, math.prod(shape), labels, bags.weights(times[here], labels))
-                for bud, histogram in zip(some, np.moveaxis(stats.reshape(-1, *shape), 2, 0)):
-                    yield bud, (histogram,)
-
-    def choose(totals):
-        some = np.array(list(totals))
-        stats = np.stack([histogram for (histogram,) in totals.values()], axis=2).reshape(rules.n_stats, -1)
-        cells = np.flatnonzero(stats[ROWS])
-        return some, *rules.best_splits(cells, stats.take(cells, axis=1), buds.pick(some), candidates[:, some])
-
-    results = blocks.reduce(histograms, choose, at_once)
-    if not results:
-        return np.arange(0), None
-    reached, *splits = map(np.concatenate, zip(*results))
-    return reached, Splits(*splits)
-
-
-def _grow_crown(blocks: Blocks, bags: Bags, rules: SplitRules, stub_rows: float) -> tuple[Nodes, np.ndarray, Buds]:
-    """The crown, and the numbers and buds of its stubs. Roots are always split across the cluster."""
-    n_trees = len(bags.tree_seeds)
-    buds = Buds(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, np.zeros((n_trees, rules.n_stats)))
-    large, small = np.arange(n_trees), np.arange(0)
-    levels, stubs, stub_buds, first = [], [], [], 0
-    while len(buds.seed):
-        if first + len(buds.seed) > MOST_CROWN_NODES:
-            raise ValueError("The forest is too large to grow: lower max_depth or n_trees")
-        stubs.append(first + small)
-        stub_buds.append(buds.pick(small))
-        splits = None
-        if len(large):
-            so_far = Nodes.join([*levels, sprout(buds, large, None, first)[0]])
-            reached, splits = _split_across_cluster(blocks, bags, rules, so_far, first + large, buds.pick(large))
-            large = large[reached]
-        if splits is not None:
-            buds.stats[large] = splits.sides.sum(axis=1)
-            splits.gain[~rules.may_split(buds.pick(large))] = 0
-        nodes, buds = sprout(buds, large, splits, first)
-        levels.append(nodes)
-        first += nodes.size
-        is_open, is_large = rules.may_split(buds), buds.stats[:, ROWS] > stub_rows
-        large, small = np.flatnonzero(is_open & is_large), np.flatnonzero(is_open & ~is_large)
-    return Nodes.join(levels), np.concatenate(stubs), Buds(*map(np.concatenate, zip(*stub_buds)))
-
-
-def _split_in_task(
-    rules: SplitRules, buds: Buds, bins: np.ndarray, row: np.ndarray, bud: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, leaves: np.ndarray, nodes: OpenNodes
 ) -> Splits:
-    """Small buds fill few cells, so only those are tallied, for a few candidates at a time."""
-    found = []
-    for candidates in np.array_split(rules.candidates(buds), math.ceil(rules.n_candidates / max(1, WORKING_SET // len(row)))):
-        cells = rules.cells_of(bins, row, bud, candidates)
-        is_occupied = np.zeros(candidates.size * rules.n_bins, bool)
-        is_occupied[cells.ravel()] = True
-        occupied = np.flatnonzero(is_occupied)
-        place = np.empty(len(is_occupied), np.int32)
-        place[occupied] = np.arange(len(occupied), dtype=np.int32)
-        stats = rules.tally(place.take(cells).astype(np.intp), len(occupied), labels, weights)
-        found.append(rules.best_splits(occupied, stats, buds, candidates))
-    rivals = Splits(*map(np.stack, zip(*found)))
-    winner = rivals.gain.argmax(axis=0), np.arange(len(buds.seed))
-    return Splits(*(array[winner] for array in rivals))
-
-
-def _finish_subtrees(rules: SplitRules, buds: Buds, bins: np.ndarray, entries: tuple[np.ndarray, ...]) -> Nodes:
-    """Grow buds to the end from their `entries`: row, bud, label and weight."""
-    row, bud, labels, weights = entries
-    levels, first = [], 0
-    while len(buds.seed):
-        is_open = rules.may_split(buds)
-        tried, splits = np.flatnonzero(is_open), None
-        staying = np.flatnonzero((bud >= 0) & is_open.take(bud, mode="clip"))
-        row, bud, labels, weights = (array.take(staying) for array in (row, bud, labels, weights))
-        if len(tried):
-            splits = _split_in_task(rules, buds.pick(tried), bins, row, (is_open.cumsum() - 1).take(bud), labels, weights)
-        nodes, buds = sprout(buds, tried, splits, first)
-        levels.append(nodes)
-        first += nodes.size
-        goes_right = bins.take(row * bins.shape[1] + nodes.feature.take(bud)) > nodes.cut.take(bud)
-        bud = (nodes.left.astype(np.intp) - first).take(bud) + goes_right
-    return Nodes.join(levels)
-
-
-def _grow_subtrees(
-    blocks: Blocks, bags: Bags, rules: SplitRules, crown: Nodes, stubs: np.ndarray, buds: Buds, part_of: np.ndarray
-) -> DataFrame:
-    def send_rows(block: Block):
-        for row, leaf, times in _bagged_rows(block, bags, crown, np.unique(buds.tree)):
-            for part, entries, rows, places in by_part(part_of[leaf], row):
-                yield part, (block.features[rows], block.labels[rows], places, leaf[entries].astype(np.int32), times[entries])
-
-    def finish_part(group, messages):
-        bins, labels, places, leaf, times = zip(*map(from_payload, messages["payload"]))
-        row = np.concatenate([place + start for place, start in zip(places, np.cumsum([0, *map(len, labels)]))])
-        bins, labels, leaf, times = map(np.concatenate, (bins, labels, leaf, times))
-        order = leaf.argsort(kind="stable")
-        row, leaf, times = row[order], leaf[order], times[order]
-        stub_starts = np.flatnonzero(np.diff(leaf, prepend=-1))
-        batch_starts = stub_starts[np.flatnonzero(np.diff(stub_starts // WORKING_SET)) + 1]
-        grown = []
-        for rows, leaves, counts in zip(*(np.split(array, batch_starts) for array in (row, leaf, times))):
-            roots, bud = np.unique(leaves, return_inverse=True)
-            entries = rows, bud, labels[rows], bags.weights(counts, labels[rows])
-            nodes = _finish_subtrees(rules, buds.pick(stubs.searchsorted(roots)), bins, entries)
-            grown.append(subtree_row(group[0].as_py(), roots, nodes))
-        return pa.Table.from_batches(grown)
-
-    messages = blocks.emit(send_rows).select(F.col("key").cast("int").alias("part"), "payload")
-    parts = messages.repartitionById(max(1, int(part_of.max()) + 1), "part").groupBy("part")
-    return parts.applyInArrow(finish_part, SUBTREE_SCHEMA)
-
-
-def grow(blocks: Blocks, bags: Bags, rules: SplitRules, n_rows: int, n_features: int) -> tuple[Nodes, np.ndarray, DataFrame]:
-    """The crown, the part that continues each of its nodes (or `NO_PART`), and the subtrees, not yet computed."""
-    most_rows = MOST_STUB_CELLS / (n_features + rules.n_stats)
-    crown, stubs, buds = _grow_crown(blocks, bags, rules, min(max(n_rows / STUBS_PER_TREE, LEAST_STUB_ROWS), most_rows))
-
-    # Stubs are dealt to equally loaded parts, tree after tree. A part is one task.
-    order = buds.tree.argsort(kind="stable")
-    loads = buds.stats[order, ROWS]
-    n_parts = task_count(blocks.frame, loads.sum(), LEAST_TASK_CELLS / rules.n_candidates, most_rows)
-    part_of = np.full(crown.size, NO_PART, np.int32)
-    part_of[stubs[order]] = (loads.cumsum() - loads) * n_parts // max(loads.sum(), 1)
-    return crown, part_of, _grow_subtrees(blocks, bags, rules, crown, stubs, buds, part_of)
+    """One pass that finds the best splits of the open nodes, in tree order, at the given leaves of the top."""
+
+    def histograms(block: Block) -> Iterator[tuple[int, Arrays]]:
+        for trees in tree_runs(np.unique(nodes.tree), top.trees_per_run):
+            start, stop = nodes.tree.searchsorted([trees[0], trees[-1] + 1])
+            some = nodes.pick(slice(start, stop))
+            members = _members_of(leaves[start:stop], _drawn_rows(block, bags, top.nodes, trees), top.nodes.size)
+            for run, histogram in rules.histograms(some, rules.candidates(some), members, block):
+                yield start + run.start, [histogram]
+
+    def choose(start: int, sums: Arrays) -> Splits:
+        some = nodes.pick(slice(start, start + sums[0].shape[-1]))
+        return rules.best_splits(some, rules.candidates(some), sums[0])
+
+    return Splits.join(blocks.reduce_by_key(histograms, choose))
+
+
+def _grow_top(
+    blocks: Blocks, bags: Bags, rules: SplitRules, nodes: OpenNodes, part_rows: float, trees_per_run: int
+) -> tuple[Top, OpenNodes]:
+    """Split the roots and then every node with over `part_rows` rows. Also returns all nodes of the top as open."""
+    levels, opened, first, large = [], [], 0, np.arange(nodes.size)
+    while len(large):
+        if first + nodes.size > MOST_TOP_NODES:
+            raise ValueError("The forest is too large to grow: lower max_depth or n_trees")
+        so_far = Top(Nodes.join([*levels, rules.as_leaves(nodes, first)]), np.arange(0), trees_per_run)
+        splits = _split_across_cluster(blocks, bags, rules, so_far, first + large, nodes.pick(large))
+        # What a root holds is known only after its pass.
+        nodes.stats[large] = splits.left + splits.right
+        splits.gain[~rules.may_split(nodes.pick(large))] = 0
+        opened.append(nodes)
+        level, nodes = rules.apply(nodes, first, large, splits)
+        levels.append(level)
+        first += level.size
+        large = np.flatnonzero(rules.may_split(nodes) & (rules.row_counts(nodes.stats) > part_rows))
+        large = large[nodes.tree[large].argsort(kind="stable")]
+    top = Nodes.join([*levels, rules.as_leaves(nodes, first)])
+    every_node = OpenNodes(*map(np.concatenate, zip(*opened, nodes)))
+    unfinished = top.is_leaf() & rules.may_split(every_node) & (top.depth > 0) & (top.n_rows <= part_rows)
+    return Top(top, _deal_into_parts(top, unfinished, part_rows, trees_per_run), trees_per_run), every_node
+
+
+def _deal_into_parts(top: Nodes, unfinished: np.ndarray, part_rows: float, trees_per_run: int) -> np.ndarray:
+    """A part is a run of small trees, or leaves of one large tree that have under twice `part_rows` rows."""
+    leaves = np.flatnonzero(unfinished)
+    leaves = leaves[top.tree[leaves].argsort(kind="stable")]
+    tree, load = top.tree[leaves], top.n_rows[leaves].astype(np.float64)
+    before = load.cumsum() - load
+    piece = (before - before[tree.searchsorted(tree)]) // part_rows
+    starts_part = (np.diff(tree // trees_per_run, prepend=-1) != 0) | (np.diff(piece, prepend=0) != 0)
+    part_of = np.full(top.size, NO_PART, np.int32)
+    part_of[leaves] = starts_part.cumsum() - 1
+    return part_of
+
+
+def _grow_subtrees(blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, nodes: OpenNodes) -> DataFrame:
+    def route(block: Block) -> Iterator[tuple[int, Arrays]]:
+        for trees in tree_runs(np.arange(len(bags.tree_seeds)), top.trees_per_run):
+            leaf, row, _ = _drawn_rows(block, bags, top.nodes, trees)
+            for part, rows in top.rows_by_part(row, leaf, len(block.seeds)):
+                yield part, [block.seeds[rows], block.features[rows], block.labels[rows]]
+
+    def grow_part(group, pieces):
+        part = group[0].as_py()
+        block = Block(*map(np.concatenate, zip(*arrays_of(pieces.sort_by("block_no")))))
+        leaves = top.leaves_of(part)
+        drawn = _drawn_rows(block, bags, top.nodes, np.unique(nodes.tree[leaves]))
+        grown = grow_to_the_end(rules, nodes.pick(leaves), _members_of(leaves, drawn, top.nodes.size), block)
+        return pa.table(arrays_row(grown, part=part, n_bytes=sum(array.nbytes for array in grown)))
+
+    routed = blocks.flat_map(route).withColumn("key", F.col("key").cast("int"))
+    n_parts = max(1, int(top.part_of.max()) + 1)
+    return routed.repartitionById(n_parts, "key").groupBy("key").applyInArrow(grow_part, SUBTREE_SCHEMA)
+
+
+def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Top, DataFrame]:
+    """The top of a forest and the table of its subtrees, which is not yet computed."""
+    train, n_trees = binned.train, len(bags.tree_seeds)
+    least_rows = LEAST_PART_TALLIES / rules.n_candidates
+    most_rows = MOST_PART_BYTES / (train.n_features + BYTES_PER_MEMBER)
+    n_tasks = task_count(train.rows, n_trees * train.n_rows, least_rows, most_rows)
+    part_rows = n_trees * train.n_rows / n_tasks
+    trees_per_run = math.ceil(n_trees / (n_tasks * math.ceil(part_rows / MEMBERS_AT_ONCE)))
+
+    guess = np.zeros(rules.n_stats) if rules.classifies else np.array([1.0, train.label_mean])
+    roots = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, np.tile(guess, (n_trees, 1)))
+    top, nodes = _grow_top(binned.blocks, bags, rules, roots, part_rows, trees_per_run)
+    return top, _grow_subtrees(binned.blocks, bags, rules, top, nodes)

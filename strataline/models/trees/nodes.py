@@ -1,34 +1,33 @@
-"""Many decision trees as one set of flat arrays."""
+"""Many decision trees as one set of flat arrays, with one element per node."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from strataline.models.batches import from_matrix
 from strataline.models.trees.binning import NO_CUT
 
-SUBTREE_SCHEMA = (
-    "part long, stubs array<int>, tree array<int>, depth array<smallint>, feature array<int>, cut array<smallint>, "
-    "left array<int>, n_rows array<float>, weight array<float>, gain array<float>, value array<float>"
-)
-STEPS_BETWEEN_CHECKS = 3
+STEPS_BETWEEN_CHECKS = 4
+
+
+def pointing_to_themselves(numbers: np.ndarray) -> np.ndarray:
+    """The `children` of leaves."""
+    return np.column_stack([numbers, numbers]).astype(np.int32)
 
 
 class Nodes(NamedTuple):
-    """Roots come first. A row goes to `left` if its bin of `feature` is at most `cut`, else to `left + 1`.
+    """Roots come first. A row goes to the first of a node's `children` if its bin of `feature` is at most `cut`.
 
-    A leaf points to itself. Every node has a `value`, its class shares or mean, so trees can be cut back later.
+    A leaf is its own child. Every node has a `value`, its class shares or mean, so trees can be cut back later.
     """
 
     tree: np.ndarray
     depth: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
-    left: np.ndarray
+    children: np.ndarray
     n_rows: np.ndarray
     weight: np.ndarray
     gain: np.ndarray
@@ -40,52 +39,45 @@ class Nodes(NamedTuple):
 
     @property
     def size(self) -> int:
-        return len(self.left)
+        return len(self.cut)
 
     def is_leaf(self) -> np.ndarray:
         return self.cut == NO_CUT
 
     def descend(self, bins: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
         """For each pair of a row and a start node, the leaf that the row reaches from there."""
-        ends = np.empty(len(row), np.intp)
-        moving, at, offset = np.arange(len(row)), start.astype(np.intp), row.astype(np.intp) * bins.shape[1]
+        leaves = np.empty(len(row), np.intp)
+        moving, at, row_start = np.arange(len(row)), start.astype(np.intp), row * bins.shape[1]
+        n_steps = 1
         while len(moving):
-            for _ in range(STEPS_BETWEEN_CHECKS):
-                goes_right = bins.take(offset + self.feature.take(at)) > self.cut.take(at)
-                at = np.add(self.left.take(at), goes_right, dtype=np.intp)
-            ends[moving] = at
+            for _ in range(n_steps):
+                goes_right = bins.take(row_start + self.feature.take(at)) > self.cut.take(at)
+                at = self.children.take(at + at + goes_right).astype(np.intp)
+            leaves[moving] = at
             inner = np.flatnonzero(self.cut.take(at) != NO_CUT)
-            moving, at, offset = moving.take(inner), at.take(inner), offset.take(inner)
-        return ends
+            moving, at, row_start = moving.take(inner), at.take(inner), row_start.take(inner)
+            n_steps = STEPS_BETWEEN_CHECKS
+        return leaves
 
     def cut_back(self, max_depth: int, min_split: int) -> Nodes:
         """The trees that tighter limits would have grown."""
-        stops = (self.depth >= max_depth) | (self.n_rows < min_split)
-        itself = np.arange(self.size, dtype=np.int32)
-        return self._replace(left=np.where(stops, itself, self.left), cut=np.where(stops, NO_CUT, self.cut))
-
-    def grafted(self, subtrees: Iterable[tuple[np.ndarray, Nodes]]) -> Nodes:
-        """Continue stubs, leaves of these trees, with the subtrees that were grown from them."""
+        stops = np.flatnonzero(((self.depth >= max_depth) | (self.n_rows < min_split)) & ~self.is_leaf())
+        if not len(stops):
+            return self
+        cut, children = self.cut.copy(), self.children.copy()
+        cut[stops], children[stops] = NO_CUT, pointing_to_themselves(stops)
+        return self._replace(cut=cut, children=children)
+
+    def extended(self, subtrees: Iterable[tuple[np.ndarray, Nodes]]) -> Nodes:
+        """These trees with some leaves replaced by subtrees, given as the leaves' numbers and their replacements."""
         top = Nodes.join([self])
         pieces, size = [top], top.size
-        for stubs, nodes in subtrees:
-            added = nodes.size - len(stubs)
-            moved = nodes._replace(left=np.append(stubs, np.arange(size, size + added, dtype=np.int32))[nodes.left])
-            for name in ("feature", "cut", "left", "gain"):
-                getattr(top, name)[stubs] = getattr(moved, name)[: len(stubs)]
-            pieces.append(Nodes(*(array[len(stubs) :] for array in moved)))
-            size += added
+        for leaves, nodes in subtrees:
+            n_added = nodes.size - len(leaves)
+            new_numbers = np.append(leaves, np.arange(size, size + n_added)).astype(np.int32)
+            moved = nodes._replace(children=new_numbers[nodes.children])
+            for name in ("feature", "cut", "children", "gain"):
+                getattr(top, name)[leaves] = getattr(moved, name)[: len(leaves)]
+            pieces.append(Nodes(*(array[len(leaves) :] for array in moved)))
+            size += n_added
         return Nodes.join(pieces)
-
-
-def subtree_row(part: int, stubs: np.ndarray, nodes: Nodes) -> pa.RecordBatch:
-    """A row of `SUBTREE_SCHEMA`: some subtrees, and the stubs that their roots continue."""
-    arrays = {"stubs": stubs.astype(np.int32), **nodes._asdict()}
-    return pa.record_batch({"part": [part], **{name: from_matrix(array.reshape(1, -1)) for name, array in arrays.items()}})
-
-
-def read_subtrees(rows: pa.Table) -> Iterator[tuple[np.ndarray, Nodes]]:
-    for cells in zip(*(rows[name] for name in ("stubs", *Nodes._fields))):
-        stubs, *arrays = (cell.values.to_numpy() for cell in cells)
-        nodes = Nodes(*arrays)
-        yield stubs, nodes._replace(value=nodes.value.reshape(nodes.size, -1))

@@ -1,158 +1,260 @@
 """Choosing splits from histograms. The same rules serve sums from the whole cluster and rows within one task.
 
-The statistics of a set of rows are its row count, its weight, and its weight per class or its weighted label sum.
-Gini impurity and squared error then share one formula for the gain of a split.
+The statistics of a set of rows are its count per class, or its count and its label sum. A row counts as often as
+its tree drew it. Gini impurity and squared error share one formula for the gain of a split.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from strataline.models.batches import mix, uniform
-from strataline.models.trees.binning import NO_CUT
-from strataline.models.trees.nodes import Nodes
+from strataline.models.blocks import Arrays, Block
+from strataline.models.trees.binning import NO_CUT, accumulate_bins
+from strataline.models.trees.nodes import Nodes, pointing_to_themselves
 
-ROWS, WEIGHT, SUMS = 0, 1, slice(2, None)
-NEGLIGIBLE_GAIN = 1e-12
-_FEATURE_DRAW, _CUT_DRAW = 2, 3
+# A node's occupied bins must fit in one 64-bit word.
+FOREST_BINS = 64
+# Nodes are taken in runs whose histogram stays in the processor's cache.
+HISTOGRAM_CELLS = 400_000
+FEW_MEMBERS = 32
+# Gains this close tie and the earlier candidate wins, so rounding cannot change a tree.
+TIE_TOLERANCE = 1e-4
 
+_LEFT_SEED, _RIGHT_SEED, _FEATURE_DRAW, _CUT_DRAW = range(4)
+_TINY = 1e-12
 
-class Buds(NamedTuple):
-    """Nodes that are yet to be split. A bud's seed follows from its path, so it draws the same wherever it is grown."""
+
+class OpenNodes(NamedTuple):
+    """Nodes that are yet to be split. A seed follows from the node's path, so it draws the same in any task."""
 
     tree: np.ndarray
     depth: np.ndarray
     seed: np.ndarray
     stats: np.ndarray
 
-    def pick(self, which: np.ndarray) -> Buds:
-        return Buds(*(array[which] for array in self))
+    @property
+    def size(self) -> int:
+        return len(self.seed)
+
+    @property
+    def means(self) -> np.ndarray:
+        """The mean labels of a regression."""
+        return self.stats[:, 1] / self.stats[:, 0]
+
+    def pick(self, which: np.ndarray | slice) -> OpenNodes:
+        return OpenNodes(*(array[which] for array in self))
+
+
+class Members(NamedTuple):
+    """The rows of open nodes, in node order, and how often each was drawn."""
+
+    node: np.ndarray
+    row: np.ndarray
+    draws: np.ndarray
+
+    def pick(self, which: np.ndarray | slice) -> Members:
+        return Members(*(array[which] for array in self))
 
 
 class Splits(NamedTuple):
-    """The best split of each bud, with the statistics of both `sides`. A gain of 0 means that there is none."""
+    """The best split of each node, with the statistics of both sides. A gain of 0 means that there is none."""
 
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
-    sides: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
+    @classmethod
+    def join(cls, pieces: Iterable[Arrays]) -> Splits:
+        return cls(*map(np.concatenate, zip(*pieces)))
 
-def _purity(stats: np.ndarray) -> np.ndarray:
-    return np.einsum("kn,kn->n", stats[SUMS], stats[SUMS]) / np.maximum(stats[WEIGHT], 1e-100)
 
+class SplitRules(NamedTuple):
+    """A forest's limits, the features that each of its trees sees, and class weights unless it is a regression."""
 
-@dataclass(frozen=True)
-class SplitRules:
     tree_features: np.ndarray
     n_candidates: int
-    n_bins: int
-    n_classes: int | None
+    class_weights: np.ndarray | None
     max_depth: int
     min_split: int
     min_leaf: int
     random_cuts: bool
 
+    @property
+    def classifies(self) -> bool:
+        return self.class_weights is not None
+
     @property
     def n_stats(self) -> int:
-        return 2 + (self.n_classes or 1)
-
-    def may_split(self, buds: Buds) -> np.ndarray:
-        allowed = (buds.depth < self.max_depth) & (buds.stats[:, ROWS] >= max(self.min_split, 2 * self.min_leaf))
-        return allowed & (np.count_nonzero(buds.stats[:, SUMS], axis=1) > 1) if self.n_classes else allowed
-
-    def candidates(self, buds: Buds) -> np.ndarray:
-        """The features that each bud may split on, drawn from those of its tree, as (candidate, bud)."""
-        draws = mix(mix(buds.seed, _FEATURE_DRAW)[:, None], np.arange(self.tree_features.shape[1]))
-        return self.tree_features[buds.tree, draws.argsort(axis=1)[:, : self.n_candidates].T]
-
-    def cells_of(self, bins: np.ndarray, row: np.ndarray, bud: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Per candidate and row, the row's histogram cell. Cells are numbered by candidate, then bud, then bin."""
-        first_cells = np.arange(len(candidates))[:, None] * (candidates.shape[1] * self.n_bins) + bud * self.n_bins
-        first_cells += bins.take(candidates.take(bud, axis=1) + row * bins.shape[1])
-        return first_cells
-
-    def tally(self, cells: np.ndarray, n_cells: int, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The statistics of each cell, as (statistic, cell)."""
-
-        def add(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-            return np.bincount(places.ravel(), np.tile(amounts, len(places)), size)
-
-        counts = np.bincount(cells.ravel(), minlength=n_cells)
-        if not self.n_classes:
-            return np.stack([counts, add(cells, weights, n_cells), add(cells, weights * labels, n_cells)])
-        by_class = cells + (labels.astype(np.intp) + SUMS.start) * n_cells
-        stats = add(by_class, weights, self.n_stats * n_cells).reshape(self.n_stats, n_cells)
-        stats[ROWS], stats[WEIGHT] = counts, stats[SUMS].sum(axis=0)
-        return stats
-
-    def best_splits(self, cells: np.ndarray, stats: np.ndarray, buds: Buds, candidates: np.ndarray) -> Splits:
-        """Choose from the occupied cells, in rising order, and their statistics, which are used up."""
-        run = cells // self.n_bins
-        bins = cells - run * self.n_bins
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
-        n_buds = len(buds.seed)
-        # Every candidate's run of cells adds up to its bud. Taking that off at the next run restarts the running sum.
-        totals = np.add.reduceat(stats[:, : run.searchsorted(n_buds)], starts[:n_buds], axis=1)
-        stats[:, starts[1:]] -= np.tile(totals, len(candidates))[:, :-1]
-        left = np.cumsum(stats, axis=1, out=stats)
-        bud = run % n_buds
-        right = totals.take(bud, axis=1)
-        right -= left
-
-        before = _purity(totals).take(bud)
-        gain = _purity(left) + _purity(right) - before
-        valid = (np.minimum(left[ROWS], right[ROWS]) >= self.min_leaf) & (gain > NEGLIGIBLE_GAIN * before)
-        next_bins = np.roll(bins, -1)
+        return len(self.class_weights) if self.classifies else 2
+
+    def row_counts(self, stats: np.ndarray) -> np.ndarray:
+        """Here and below, statistics lie along the second axis."""
+        return stats.sum(axis=1) if self.classifies else stats[:, 0]
+
+    def _weigh(self, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight, and the weight per class or the label sum."""
+        if not self.classifies:
+            return stats[:, 0], stats[:, 1:]
+        sums = stats * self.class_weights.astype(stats.dtype).reshape(-1, *[1] * (stats.ndim - 2))
+        return sums.sum(axis=1), sums
+
+    def may_split(self, nodes: OpenNodes) -> np.ndarray:
+        fewest_rows = max(self.min_split, 2 * self.min_leaf)
+        allowed = (nodes.depth < self.max_depth) & (self.row_counts(nodes.stats) >= fewest_rows)
+        return allowed & (np.count_nonzero(nodes.stats, axis=1) > 1) if self.classifies else allowed
+
+    def candidates(self, nodes: OpenNodes) -> np.ndarray:
+        """The features that each node may split on, drawn from those of its tree, as (candidate, node)."""
+        draws = mix(mix(nodes.seed, _FEATURE_DRAW)[:, None], np.arange(self.tree_features.shape[1]))
+        return self.tree_features[nodes.tree, draws.argsort(axis=1)[:, : self.n_candidates].T]
+
+    def histograms(
+        self, nodes: OpenNodes, candidates: np.ndarray, members: Members, block: Block, by_rank: bool = False
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """For one run of nodes after another, their members' statistics as (bin, statistic, candidate, node).
+
+        Labels are summed as differences from their node's mean, for which single precision is enough. `by_rank`
+        leaves out the empty bins, and needs the nodes largest first.
+        """
+        starts, first = members.node.searchsorted(np.arange(nodes.size + 1)), 0
+        at_once = max(FOREST_BINS, HISTOGRAM_CELLS // (self.n_stats * len(candidates)))
+        while first < nodes.size:
+            height = starts[first + 1] - starts[first] if by_rank else FOREST_BINS
+            run = slice(first, min(first + at_once // height, nodes.size))
+            histogram = np.zeros((height, self.n_stats, len(candidates), run.stop - first), np.float32)
+            for start in range(starts[first], starts[run.stop], at_once):
+                node, row, draws = members.pick(slice(start, min(start + at_once, starts[run.stop])))
+                sizes = np.diff(starts[first : run.stop + 1].clip(start, start + len(row)))
+                bins = block.features.take(candidates[:, run].repeat(sizes, axis=1) + row * block.features.shape[1])
+                if self.classifies:
+                    amounts = [(block.labels.take(row).astype(np.intp), draws)]
+                else:
+                    amounts = [(0, draws), (1, draws * (block.labels.take(row) - nodes.pick(run).means.repeat(sizes)))]
+                _tally(histogram, _ranks(bins, sizes) if by_rank else bins, node - first, amounts)
+            yield run, histogram
+            first = run.stop
+
+    def _gains(self, left: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
+        """The decrease in weighted impurity of every cut, from how far its left side departs from the node's mean."""
+        weight_left, sums_left = self._weigh(left)
+        weight = np.maximum(weight_left[-1], _TINY)
+        surplus = weight_left[:, None] * (sums_left[-1] / weight)
+        surplus -= sums_left
+        surplus *= surplus
+        gains = surplus.sum(axis=1) if self.classifies else surplus[:, 0]
+        balance = weight - weight_left
+        balance *= weight_left
+        gains /= np.maximum(balance, _TINY, out=balance)
+        gains *= ((rows_left >= self.min_leaf) & (rows_left <= rows_left[-1] - self.min_leaf)).astype(gains.dtype)
+        gains *= weight
+        return gains
+
+    def _drawn_cuts(self, nodes: OpenNodes, candidates: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
+        """Per candidate and node, a random cut between its lowest and its highest occupied bin."""
+        lowest, highest = (rows_left == 0).sum(axis=0), (rows_left < rows_left[-1]).sum(axis=0)
+        return (lowest + uniform(mix(mix(nodes.seed, _CUT_DRAW), candidates)) * (highest - lowest)).astype(np.intp)
+
+    def best_splits(self, nodes: OpenNodes, candidates: np.ndarray, histogram: np.ndarray) -> Splits:
+        """Choose from the nodes' histogram, which is used up."""
+        left = accumulate_bins(histogram)
+        rows_left = self.row_counts(left)
+        gains = self._gains(left, rows_left)
         if self.random_cuts:
-            lowest, highest = bins[starts], bins[np.roll(starts, -1) - 1]
-            draws = uniform(mix(mix(buds.seed, _CUT_DRAW), candidates)).ravel()
-            cuts = (lowest + draws * (highest - lowest)).astype(np.intp).take(run)
-            valid &= (bins <= cuts) & (cuts < next_bins)
-        else:
-            cuts = (bins + next_bins - 1) >> 1
-
-        # Single precision turns gains that differ only by rounding into ties, which go to the earliest candidate.
-        gain = (gain * valid).astype(np.float32)
-        top = np.maximum.reduceat(gain, starts)
-        best_run = top.reshape(-1, n_buds).argmax(axis=0) * n_buds + np.arange(n_buds)
-        peaks = np.flatnonzero(~(gain < top.take(run)))
-        best = peaks[peaks.searchsorted(starts[best_run])]
-        sides = np.stack([left[:, best].T, right[:, best].T], axis=1)
-        return Splits(candidates.ravel()[best_run], cuts[best], gain[best], sides)
-
-
-def sprout(buds: Buds, tried: np.ndarray, splits: Splits | None, first: int) -> tuple[Nodes, Buds]:
-    """Turn one level of buds into nodes numbered from `first`, given the splits of the `tried` ones.
-
-    Also returns the next level, which is numbered straight after this one.
-    """
-    size = len(buds.seed)
-    weight = buds.stats[:, WEIGHT]
-    nodes = Nodes(
-        tree=buds.tree.astype(np.int32),
-        depth=buds.depth.astype(np.int16),
-        feature=np.zeros(size, np.int32),
-        cut=np.full(size, NO_CUT, np.int16),
-        left=np.arange(first, first + size, dtype=np.int32),
-        n_rows=buds.stats[:, ROWS].astype(np.float32),
-        weight=weight.astype(np.float32),
-        gain=np.zeros(size, np.float32),
-        value=(buds.stats[:, SUMS] / np.where(weight > 0, weight, 1)[:, None]).astype(np.float32),
-    )
-    if splits is None:
-        return nodes, buds.pick(slice(0))
-    useful = splits.gain > 0
-    parent = tried[useful]
-    nodes.feature[parent], nodes.cut[parent], nodes.gain[parent] = (array[useful] for array in splits[:3])
-    nodes.left[parent] = first + size + 2 * np.arange(len(parent))
-    children = Buds(
-        tree=buds.tree[parent].repeat(2),
-        depth=buds.depth[parent].repeat(2) + 1,
-        seed=mix(buds.seed[parent, None], np.arange(2)).ravel(),
-        stats=splits.sides[useful].reshape(-1, buds.stats.shape[1]),
-    )
-    return nodes, children
+            gains *= np.arange(FOREST_BINS)[:, None, None] == self._drawn_cuts(nodes, candidates, rows_left)
+
+        node, winner = np.arange(nodes.size), _first_best(gains.max(axis=0))
+        cut = _first_best(gains[:, winner, node])
+        if not self.random_cuts:
+            # Empty bins after the cut are shared between the sides, which leaves unseen values the widest margin.
+            cut = (cut + (rows_left[:, winner, node] <= rows_left[cut, winner, node]).sum(axis=0) - 1) // 2
+
+        left_side = left[cut, :, winner, node].astype(np.float64)
+        sides = left_side, left[-1, :, winner, node] - left_side
+        if not self.classifies:
+            for side in sides:
+                side[:, 1] += side[:, 0] * nodes.means
+        return Splits(candidates[winner, node], cut.astype(np.uint8), gains[cut, winner, node], *sides)
+
+    def split_all(self, nodes: OpenNodes, members: Members, block: Block) -> Splits:
+        """The best splits of nodes, largest first, whose rows are all in the block.
+
+        Most nodes have fewer members than bins. Their best candidate is found on a short histogram of ranks, and
+        only that one is tallied in full.
+        """
+        is_large = (np.diff(members.node.searchsorted(np.arange(nodes.size + 1))) > FEW_MEMBERS) | self.random_cuts
+        n_large = np.count_nonzero(is_large)
+        border = members.node.searchsorted(n_large)
+        large, small = nodes.pick(slice(n_large)), nodes.pick(slice(n_large, None))
+        of_large, of_small = members.pick(slice(border)), members.pick(slice(border, None))
+        of_small = of_small._replace(node=of_small.node - n_large)
+
+        shortlist = self.candidates(small)
+        for run, histogram in self.histograms(small, shortlist, of_small, block, by_rank=True):
+            left = accumulate_bins(histogram)
+            winner = _first_best(self._gains(left, self.row_counts(left)).max(axis=0))
+            shortlist[0, run] = shortlist[winner, np.arange(run.start, run.stop)]
+        return Splits.join(
+            self.best_splits(some.pick(run), candidates[:, run], histogram)
+            for some, candidates, rows in [(large, self.candidates(large), of_large), (small, shortlist[:1], of_small)]
+            for run, histogram in self.histograms(some, candidates, rows, block)
+        )
+
+    def as_leaves(self, nodes: OpenNodes, first: int) -> Nodes:
+        """One level of open nodes as leaves, numbered from `first`."""
+        weight, sums = self._weigh(nodes.stats)
+        return Nodes(
+            tree=nodes.tree.astype(np.int32),
+            depth=nodes.depth.astype(np.int16),
+            feature=np.zeros(nodes.size, np.int32),
+            cut=np.full(nodes.size, NO_CUT, np.uint8),
+            children=pointing_to_themselves(first + np.arange(nodes.size)),
+            n_rows=self.row_counts(nodes.stats).astype(np.float32),
+            weight=weight.astype(np.float32),
+            gain=np.zeros(nodes.size, np.float32),
+            value=(sums / np.where(weight > 0, weight, 1)[:, None]).astype(np.float32),
+        )
+
+    def apply(self, nodes: OpenNodes, first: int, tried: np.ndarray, splits: Splits) -> tuple[Nodes, OpenNodes]:
+        """Finish a level given the splits of its `tried` nodes. Also returns the next: left children, then right."""
+        level, useful = self.as_leaves(nodes, first), splits.gain > 0
+        place, parents = tried[useful], nodes.pick(tried[useful])
+        level.feature[place] = splits.feature[useful]
+        level.cut[place] = splits.cut[useful]
+        level.gain[place] = splits.gain[useful]
+        level.children[place] = first + nodes.size + np.arange(2 * parents.size).reshape(2, -1).T
+        children = OpenNodes(
+            tree=np.tile(parents.tree, 2),
+            depth=np.tile(parents.depth + 1, 2),
+            seed=np.concatenate([mix(parents.seed, _LEFT_SEED), mix(parents.seed, _RIGHT_SEED)]),
+            stats=np.concatenate([splits.left[useful], splits.right[useful]]),
+        )
+        return level, children
+
+
+def _first_best(gains: np.ndarray) -> np.ndarray:
+    return (gains >= gains.max(axis=0) * (1 - TIE_TOLERANCE)).argmax(axis=0)
+
+
+def _ranks(bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per candidate and member, how many of its node's occupied bins lie below its own. A bit stands for a bin."""
+    bits = np.uint64(1) << bins
+    occupied = np.bitwise_or.reduceat(bits, sizes.cumsum() - sizes, axis=1)
+    return np.bitwise_count(occupied.repeat(sizes, axis=1) & (bits - 1))
+
+
+def _tally(histogram: np.ndarray, bins: np.ndarray, node: np.ndarray, amounts: list[tuple]) -> None:
+    """Add members, with their `bins` as (candidate, member), given pairs of a statistic and what they add to it."""
+    _, _, n_candidates, n_nodes = histogram.shape
+    cells = bins.astype(np.int32)
+    cells *= histogram[0].size
+    cells += np.arange(n_candidates, dtype=np.int32)[:, None] * n_nodes
+    for statistic, amount in amounts:
+        places = cells + (statistic * (n_candidates * n_nodes) + node).astype(np.int32)
+        repeated = np.broadcast_to(amount.astype(np.float32), bins.shape)
+        np.add.at(histogram.reshape(-1), places.astype(np.intp).ravel(), repeated.ravel())

@@ -42,8 +42,8 @@ def salted_join(
 
 
 def fits_broadcast(summary: DataFrame) -> bool:
-    """Whether a narrow table has few enough rows to broadcast. Counting reads it, so pass a materialized one."""
-    return summary.count() <= BROADCAST_ROWS
+    """Whether a narrow table has at most `BROADCAST_ROWS` rows. Checking reads it, so pass a materialized one."""
+    return summary.offset(BROADCAST_ROWS).isEmpty()
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,7 +58,6 @@ def merge_with_suffixes(
 ) -> DataFrame:
     """Inner join that keeps both sides of every shared column. Repeated keys multiply; null keys match nothing."""
     shared = set(left.columns) & set(right.columns) - {key}
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in shared}) for side, suffix in zip((left, right), suffixes)
-    )
+    left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
+    right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
     return salted_join(left, right, [key], limit=limit)

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strataline.functions.arrays import literal_array
+from strataline.operators.joins import attach
 from strataline.sources.storage import materialize
 
-STRETCH_ROWS = 20_000
+STRETCH_ROWS = 100_000
 
 Order = Sequence[Column | str]
+LookBack = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def over_summary(*order: Column | str) -> WindowSpec:
@@ -34,7 +36,8 @@ def with_rank(summary: DataFrame, *order: Column | str, name: str = "rank_no") -
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     # Range borders come from a sample, so they are pinned by a checkpoint before anything is counted.
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
@@ -60,20 +63,29 @@ def with_total_before(rows: DataFrame, groups: Sequence[str], order: Order, amou
         .select(*piece, (F.sum("_total").over(across) - F.col("_total")).alias("_carried"))
     )
     before = F.col("_carried") + F.sum(amount).over(within) - F.col(amount)
-    return ranges.join(carried, piece).withColumn(name, before).drop("_range", "_serial", "_carried")
+    return attach(ranges, materialize(carried), piece).withColumn(name, before).drop("_range", "_serial", "_carried")
 
 
-def with_look_back(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window columns that look at most `reach` rows back within each group.
+def with_look_back(rows: DataFrame, groups: Sequence[str], order: Order, reach: int, columns: LookBack) -> DataFrame:
+    """Add window columns that look at most `reach` rows back within each group. Group columns must not be null.
 
-    The sorted rows are cut into stretches, and each stretch borrows the last `reach` rows of the one before.
+    Groups of up to `STRETCH_ROWS` rows take a plain window. Only the larger ones pay for being cut into stretches.
     """
+
+    def in_plain_window(some: DataFrame) -> DataFrame:
+        return some.withColumns(dict(columns(Window.partitionBy(*groups).orderBy(*order))))
+
+    large = materialize(rows.groupBy(*groups).count().where(F.col("count") > STRETCH_ROWS).drop("count"))
+    if large.isEmpty():
+        return in_plain_window(rows)
+    of_small, of_large = (attach(rows, large, groups, how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    return in_plain_window(of_small).unionByName(look_back_in_stretches(of_large, groups, order, reach, columns))
+
+
+def look_back_in_stretches(
+    rows: DataFrame, groups: Sequence[str], order: Order, reach: int, columns: LookBack
+) -> DataFrame:
+    """`with_look_back` for large groups: each stretch of sorted rows borrows the last `reach` of the one before."""
     length = max(STRETCH_ROWS, reach)
     position = F.col("_position")
     own = F.floor(position / length)

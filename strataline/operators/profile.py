@@ -69,8 +69,8 @@ def class_readings(rows: DataFrame, label: str, columns: Sequence[str], name: st
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's place, type, role and exact number of distinct values, with the table's shape."""
     fields = rows.schema.fields
-    distinct = [F.count_distinct(finite(field.name) if _is_floating(field) else as_column(field.name)) for field in fields]
-    counts = rows.agg(F.count("*").alias("n_rows"), F.array(*distinct).alias("distinct"))
+    cleaned = [finite(field.name) if _is_floating(field) else as_column(field.name) for field in fields]
+    counts = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count_distinct, cleaned)).alias("distinct"))
     place = F.col("place")
     return counts.select("n_rows", F.posexplode("distinct").alias("place", "n_distinct")).select(
         literal_array((field.name for field in fields), "string")[place].alias("column_name"),
@@ -86,7 +86,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def rank_nulls(rows: DataFrame) -> DataFrame:
     """The columns that have missing values, most first."""
     # Any other type stands in as 0 or null, so that a row of any width becomes one array of doubles.
-    numbers = [("{}" if _is_floating(field) else "nvl2({}, 0D, NULL)").format(quoted(field.name)) for field in rows.schema]
+    numbers = [
+        quoted(field.name) if _is_floating(field) else f"nvl2({quoted(field.name)}, 0D, NULL)" for field in rows.schema
+    ]
     counts = (
         rows.selectExpr(f"array({', '.join(numbers)}) AS numbers")
         .select(F.posexplode_outer("numbers").alias("place", "value"))
@@ -102,8 +104,8 @@ def rank_nulls(rows: DataFrame) -> DataFrame:
     )
 
 
-def describe(values: DataFrame, groups: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
-    """Counts, mean, sample deviation, range, exact quartiles and bias-corrected skewness per group."""
+def describe(values: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
+    """Counts, mean, sample deviation, range, exact quartiles and corrected skewness per group of at most `n_rows`."""
     n = F.count("value")
     corrected = F.skewness("value") * F.sqrt(n * (n - 1.0)) / (n - 2)
     moments = [
@@ -116,14 +118,14 @@ def describe(values: DataFrame, groups: Sequence[str], max_group_rows: int | Non
         F.max("value").alias("max_value"),
         F.when(n >= 3, F.when(varies("value"), corrected).otherwise(0.0)).alias("skewness"),
     ]
-    return exact_quantiles(values, groups, QUARTILES, moments, max_group_rows)
+    return exact_quantiles(values, groups, QUARTILES, n_rows, moments)
 
 
-def describe_with_outliers(values: DataFrame, groups: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
+def describe_with_outliers(values: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
     """`describe`, plus the box-plot fences, the counts of values beyond them and the whiskers inside them."""
     reach = FENCE_IQRS * (F.col("q3") - F.col("q1"))
     fences = {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
-    stats = materialize(describe(values, groups, max_group_rows).withColumns(fences))
+    stats = materialize(describe(values, groups, n_rows).withColumns(fences))
     value = F.col("value")
     low, high = value < F.col("low_fence") - FENCE_TOLERANCE, value > F.col("high_fence") + FENCE_TOLERANCE
     outliers = (
@@ -170,8 +172,8 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], order: str) -> Da
     distinct = values.groupBy("column_name", "value_text").agg(F.min(order).alias(first))
     numbered = with_position(distinct, ["column_name", first])
     starts = materialize(numbered.groupBy("column_name").agg(F.min("position").alias("start")))
-    place = F.col("position") - F.col("start") + 1
-    return attach(numbered, starts, ["column_name"]).select("column_name", place.alias("place_no"), "value_text", first)
+    place = (F.col("position") - F.col("start") + 1).alias("place_no")
+    return attach(numbered, starts, ["column_name"]).select("column_name", place, "value_text", first)
 
 
 def estimate_distinct(rows: DataFrame, label: str, counted: str) -> DataFrame:

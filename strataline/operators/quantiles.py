@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,12 @@ from pyspark.sql import functions as F
 from strataline.operators.joins import attach
 from strataline.sources.storage import materialize
 
+# The most values of one group that a task may sort.
 BUFFER_ROWS = 100_000
-NARROWING_BINS = 4096
+# The first count needs no range: its bins grow geometrically, each about 3% wider than the last.
+FIRST_BIN_GROWTH = 1 / 32
+FIRST_BIN_SCALE = 1e-3
+NARROWING_BINS = 1024
 RANK_ACCURACY = 10_000
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -19,71 +25,63 @@ MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
-    values: DataFrame,
-    groups: Sequence[str],
-    levels: Mapping[str, float],
-    others: Sequence[Column] = (),
-    max_group_rows: int | None = None,
+    values: DataFrame, groups: Sequence[str], levels: Mapping[str, float], n_rows: int, others: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per group with a column per named level, interpolated at 0-based rank p(n-1), and any other aggregates.
+    """One row per group with a column per named level, interpolated at 0-based rank p(n-1), and `others` aggregates.
 
-    Spark's `percentile` holds a group in memory, so it is used only when no group exceeds `BUFFER_ROWS`. Larger
-    groups are searched by counting, which takes a few scans and shuffles no values. A known `max_group_rows` can
-    save the scan that finds out. Null values are skipped; group columns must not be null.
+    `n_rows` is an upper bound on the size of a group. Up to `BUFFER_ROWS` each group is simply sorted. Larger groups
+    are searched by counting, in a few scans that shuffle only counts. Null values are skipped, and a group that has
+    no others appears only if `others` are asked for. Group columns must not be null.
     """
-    grouped = values.groupBy(*groups)
-    if max_group_rows is None or max_group_rows > BUFFER_ROWS:
-        span = [F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high")]
-        extents = materialize(grouped.agg(*others, *span))
-        if not extents.where(F.col("_n") > BUFFER_ROWS).isEmpty():
-            return extents.drop("_n", "_low", "_high").join(_search(values, extents, groups, levels), list(groups), "left")
-    found = F.percentile("value", list(levels.values()))
-    return grouped.agg(*others, *(found[place].alias(name) for place, name in enumerate(levels)))
-
-
-def _search(values: DataFrame, extents: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Shrink a bracket around each needed order statistic until it holds a single value, then interpolate."""
-    ranks = {name: (F.col("_n") - 1) * level for name, level in levels.items()}
-    needed = F.array_distinct(F.array(*(side(rank) for rank in ranks.values() for side in (F.floor, F.ceil))))
-    brackets = (
-        extents.where(F.col("_n") > 0)
-        .select(*groups, "_n", "_low", "_high", F.explode(needed).alias("_rank"))
-        .withColumns({"_below": F.lit(0).cast("long"), "_inside": F.col("_n")})
-    )
-    is_open = F.col("_low") < F.col("_high")
-    while not brackets.where(is_open).isEmpty():
-        brackets = materialize(brackets.where(~is_open).unionByName(_narrow(values, brackets.where(is_open), groups)))
+    if n_rows > BUFFER_ROWS:
+        found = _search(values.where(F.col("value").isNotNull()).select(*groups, "value"), groups, levels)
+        return values.groupBy(*groups).agg(*others).join(found, list(groups), "left") if others else found
+    in_order = [F.count("value").alias("_n"), F.sort_array(F.collect_list("value")).alias("_sorted")]
+    ranked = values.groupBy(*groups).agg(*others, *in_order).where(F.lit(bool(others)) | (F.col("_n") > 0))
+    quantiles = _interpolated(levels, lambda rank: F.get("_sorted", rank.cast("int")))
+    return ranked.select("*", *quantiles).drop("_n", "_sorted")
+
 
-    def at(rank: Column) -> Column:
-        return F.max(F.when(F.col("_rank") == rank, F.col("_low")))
+def _rank_of(level: float) -> Column:
+    return (F.col("_n") - 1) * level
 
-    def interpolated(rank: Column) -> Column:
-        lower, upper = at(F.floor(rank)), at(F.ceil(rank))
+
+def _interpolated(levels: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+    def quantile(rank: Column) -> Column:
+        lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return lower + (upper - lower) * (rank - F.floor(rank))
 
-    found = brackets.groupBy(*groups, "_n").agg(*(interpolated(rank).alias(name) for name, rank in ranks.items()))
-    return found.drop("_n")
-
-
-def _narrow(values: DataFrame, brackets: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count each bracket's values in bins, one per distinct value once they are few, and keep the rank's bin."""
-    span = [*groups, "_low"]
-    value = F.col("value")
-    equal_width = F.width_bucket(value, "_low", "_high", F.lit(NARROWING_BINS))
-    bins = (
-        attach(values.select(*groups, value), brackets.select(*span, "_high", "_inside").distinct(), groups)
-        .where(value.between(F.col("_low"), F.col("_high")))
-        .groupBy(*span, F.when(F.col("_inside") <= BUFFER_ROWS, value).otherwise(equal_width).alias("_bin"))
-        .agg(F.count("*").alias("_size"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-        .withColumn("_before", F.sum("_size").over(Window.partitionBy(*span).orderBy("_bin")) - F.col("_size"))
-    )
-    below = F.col("_below") + F.col("_before")
-    return (
-        brackets.join(bins, span)
-        .where(F.col("_rank").between(below, below + F.col("_size") - 1))
-        .withColumns({"_low": F.col("_min"), "_high": F.col("_max"), "_below": below, "_inside": F.col("_size")})
-        .select(brackets.columns)
-    )
+    return [quantile(_rank_of(level)).alias(name) for name, level in levels.items()]
+
+
+def _search(values: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Count the values in bins, keep the bins that hold a needed rank, and split those until each is one value.
+
+    A bin spans `_low.._high`. It holds `_size` of its group's `_n` values, and `_below` of them are smaller.
+    """
+    value, below, size = F.col("value"), F.col("_below"), F.col("_size")
+    is_needed = reduce(or_, ((_rank_of(p) > below - 1) & (_rank_of(p) < below + size) for p in levels.values()))
+
+    def count(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        extent = [F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
+        return rows.groupBy(*groups, *keys).agg(*extent)
+
+    def keep_needed(counts: DataFrame) -> DataFrame:
+        up_to_here = F.sum(size).over(Window.partitionBy(*groups, below).orderBy("_low"))
+        return counts.drop("_bin").withColumn("_below", below + up_to_here - size).where(is_needed)
+
+    def split(bins: DataFrame, finer: Column) -> DataFrame:
+        inside = attach(values, bins, groups).where(value.between(F.col("_low"), F.col("_high")))
+        return keep_needed(count(inside, "_n", below, finer.alias("_bin")))
+
+    magnitude = F.signum(value) * F.ceil(F.log1p(F.abs(value) / FIRST_BIN_SCALE) / FIRST_BIN_GROWTH)
+    whole_group = {"_n": F.sum(size).over(Window.partitionBy(*groups)), "_below": F.lit(0)}
+    bins = materialize(keep_needed(count(values, magnitude.alias("_bin")).withColumns(whole_group)))
+    while not bins.where((size > BUFFER_ROWS) & (F.col("_low") < F.col("_high"))).isEmpty():
+        bins = materialize(split(bins, F.width_bucket(value, "_low", "_high", F.lit(NARROWING_BINS))))
+
+    quantiles = _interpolated(levels, lambda rank: F.max(F.when(below <= rank, F.col("_low"))))
+    return split(bins, value).groupBy(*groups, "_n").agg(*quantiles).drop("_n")
 
 
 def approximate_quartiles(values: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -1,20 +1,25 @@
 """Irregular horizon series and their resampling onto a one-foot grid.
 
-Points have the columns `file_name` (the well), `x` (position along it) and `z` (depth of the horizon).
-A well is never handled whole: its points are first reduced to grid cells and then worked on in tiles.
+Points have the columns `file_name` (the well), `line_no`, `x` (position along the well) and `z` (depth of the
+horizon). A line may have been sent more than once and then counts once. The points at one `x` make a knot, which
+has their mean depth, and the horizon runs straight from each knot to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strataline.functions.numeric import is_finite
 from strataline.operators.joins import attach
-from strataline.operators.ordering import with_look_back
+from strataline.operators.ordering import look_back_in_stretches, with_look_back
+from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
+# A well with more input rows or grid points than this is never handled by a single task.
+LARGE_WELL = 200_000
 TILE_POINTS = 1024
+TASK_GRID_POINTS = (200_000, 20_000_000)
 
 AXES = {"vs_approx_adjusted": "x", "horizon_z_adjusted": "z"}
 
@@ -26,13 +31,8 @@ def is_usable() -> Column:
 
 
 def as_points(lines: DataFrame) -> DataFrame:
-    """The usable horizon lines with their coordinates named `x` and `z`."""
-    return lines.where(is_usable()).withColumnsRenamed(AXES)
-
-
-def distinct_points(lines: DataFrame) -> DataFrame:
-    """Like `as_points`, for input in which a line may have been sent more than once."""
-    return as_points(lines).select("file_name", "line_no", "x", "z").distinct()
+    """The usable horizon lines as points."""
+    return lines.where(is_usable()).withColumnsRenamed(AXES).select("file_name", "line_no", "x", "z")
 
 
 def _extent_columns() -> list[Column]:
@@ -41,94 +41,118 @@ def _extent_columns() -> list[Column]:
 
 
 def grid_extents(points: DataFrame) -> DataFrame:
-    """Each well's grid: `n_grid` points a foot apart from `x_min`, the last one at or past `x_max`."""
-    return materialize(points.groupBy("file_name").agg(*_extent_columns()))
+    """Each well's `n_rows` and its grid: `n_grid` points a foot apart from `x_min`, the last at or past `x_max`."""
+    return materialize(points.groupBy("file_name").agg(F.count("*").alias("n_rows"), *_extent_columns()))
 
 
 def tile_of(idx: Column) -> Column:
+    """Tiles are runs of grid points. As part of a join key they spread a long well over many tasks."""
     return F.floor(idx / TILE_POINTS)
 
 
-def _cells(points: DataFrame, extents: DataFrame) -> DataFrame:
-    """Per grid point, the first and last input point in the foot before it. The others cannot affect the grid."""
-    x, origin = F.col("x"), F.col("x_min")
-    estimate = F.ceil(x - origin)
-    # The subtraction can round down to a whole number although that grid point lies just before x.
-    cell = F.when(origin + estimate < x, estimate + 1).otherwise(estimate)
-    knots = points.groupBy("file_name", "x").agg(F.avg("z").alias("z"))
-    return (
-        attach(knots, extents, ["file_name"])
-        .groupBy("file_name", "x_min", "n_grid", cell.alias("cell"))
-        .agg(
-            F.max("x").alias("x_out"),
-            F.max_by("z", "x").alias("z_out"),
-            F.min("x").alias("x_in"),
-            F.min_by("z", "x").alias("z_in"),
-        )
-        .withColumn("tile", tile_of(F.col("cell")))
-    )
+def _first_idx_from(x: str) -> Column:
+    """The index of the first grid point at or after a position."""
+    origin = F.col("x_min")
+    estimate = F.ceil(F.col(x) - origin)
+    # The subtraction can round down to a whole number although that grid point lies just before the position.
+    return F.when(origin + estimate < F.col(x), estimate + 1).otherwise(estimate)
 
 
-def _with_next_cell(cells: DataFrame) -> DataFrame:
-    """Add the well's next occupied cell as `next`. Each tile lends its first cell to the occupied tile before it."""
-    tile = ["file_name", "tile"]
-    # Lent cells keep every column, so that both uses of `cells` share one shuffle.
-    lent = (
-        cells.groupBy(*tile)
-        .agg(*(F.min_by(name, "cell").alias(name) for name in cells.columns if name not in tile))
-        .withColumn("tile", F.lag("tile").over(Window.partitionBy("file_name").orderBy("tile")))
-        .where(F.col("tile").isNotNull())
-    )
+def _knots_of_ordinary_wells(points: DataFrame) -> DataFrame:
+    """Each point with its knot's depth, the next point and the well's `x_min`. All windows share a shuffle and sort."""
+    well = Window.partitionBy("file_name")
+    along = well.orderBy("x", "line_no")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_x = well.orderBy("x").rangeBetween(Window.currentRow, Window.currentRow)
+    is_copy = F.lag("line_no").over(along).eqNullSafe(F.col("line_no"))
     return (
-        cells.withColumn("own", F.lit(True))
-        .unionByName(lent.withColumn("own", F.lit(False)))
-        .withColumn("next", F.lead(F.struct("cell", "x_in", "z_in")).over(Window.partitionBy(*tile).orderBy("cell")))
-        .where("own")
+        points.withColumns({"is_copy": is_copy, "x_min": F.min("x").over(whole)})
+        .where(~F.col("is_copy"))
+        .withColumn("z", F.avg("z").over(same_x))
+        .withColumns({"next_x": F.lead("x").over(along), "next_z": F.lead("z").over(along)})
     )
 
 
-def segments(points: DataFrame, extents: DataFrame) -> DataFrame:
-    """The resampled wells as straight pieces, each giving the grid points `first_idx..last_idx` of one tile.
+def _knots_of_large_wells(points: DataFrame, large: DataFrame) -> DataFrame:
+    """The same for the `large` wells, which are thinned before any of their points is shuffled.
 
-    Depths at equal x are averaged, and the piece after a well's last point is level.
+    Between two grid points only the first and the last knot can affect the grid.
     """
-    slope = (F.col("next.z_in") - F.col("z_out")) / (F.col("next.x_in") - F.col("x_out"))
-    lines = _with_next_cell(_cells(points, extents)).select(
-        "file_name",
-        F.col("cell").alias("first_idx"),
-        (F.least("next.cell", "n_grid") - 1).alias("last_idx"),
-        F.struct("x_min", "x_out", "z_out", F.coalesce(slope, F.lit(0.0)).alias("slope")).alias("line"),
+    foot = ["file_name", "foot"]
+    located = attach(points, large.select("file_name", "x_min"), ["file_name"]).withColumn("foot", _first_idx_from("x"))
+    ends = materialize(located.groupBy(*foot).agg(F.min("x").alias("first_x"), F.max("x").alias("last_x")))
+    knots = (
+        attach(located, ends, foot)
+        .where((F.col("x") == F.col("first_x")) | (F.col("x") == F.col("last_x")))
+        .select("file_name", "x_min", "x", "line_no", "z")
+        .distinct()
+        .groupBy("file_name", "x_min", "x")
+        .agg(F.avg("z").alias("z"))
     )
-    first, last, tile = F.col("first_idx"), F.col("last_idx"), F.col("tile")
-    return (
-        lines.where(first <= last)
-        .withColumn("tile", F.explode(F.sequence(tile_of(first), tile_of(last))))
-        .withColumn("first_idx", F.greatest(first, tile * TILE_POINTS))
-        .withColumn("last_idx", F.least(last, (tile + 1) * TILE_POINTS - 1))
+
+    def next_knot(backwards: WindowSpec) -> dict[str, Column]:
+        return {"next_x": F.lag("x").over(backwards), "next_z": F.lag("z").over(backwards)}
+
+    return look_back_in_stretches(knots, ["file_name"], [F.desc("x")], 1, next_knot)
+
+
+def _pieces(knots: DataFrame) -> DataFrame:
+    """Give each knot the grid points from it up to the next knot, if there are any, and cut those runs at tiles."""
+    x, first, last, tile = F.col("x"), F.col("first_idx"), F.col("last_idx"), F.col("tile")
+    slope = F.try_divide(F.col("next_z") - F.col("z"), F.col("next_x") - x)
+    runs = knots.select(
+        "file_name",
+        "x_min",
+        x,
+        "z",
+        F.coalesce(slope, F.lit(0.0)).alias("slope"),
+        _first_idx_from("x").alias("first_idx"),
+        F.coalesce(_first_idx_from("next_x") - 1, F.ceil(x - F.col("x_min"))).alias("last_idx"),
     )
+    within_tile = {
+        "first_idx": F.greatest(first, tile * TILE_POINTS),
+        "last_idx": F.least(last, (tile + 1) * TILE_POINTS - 1),
+    }
+    tiles = F.when(first <= last, F.sequence(tile_of(first), tile_of(last)))
+    return runs.withColumn("tile", F.explode(tiles)).withColumns(within_tile)
+
 
+def straight_pieces(points: DataFrame, extents: DataFrame) -> DataFrame:
+    """The resampled wells as pieces, each giving `depth_at` the grid points `first_idx..last_idx` of one `tile`.
+
+    The piece after a well's last knot is level.
+    """
+    large = extents.where(F.greatest("n_rows", "n_grid") > LARGE_WELL)
+    large_grid = large.agg(F.sum("n_grid")).first()[0]
+    if large_grid is None:
+        return _pieces(_knots_of_ordinary_wells(points))
+    ordinary = attach(points, large.select("file_name"), ["file_name"], "left_anti")
+    # One long gap can stand for any number of grid points, so pieces are dealt out by tile before they are filled.
+    n_tasks = task_count(points, large_grid, *TASK_GRID_POINTS)
+    dealt = _pieces(_knots_of_large_wells(points, large)).repartition(n_tasks, "file_name", "tile")
+    return _pieces(_knots_of_ordinary_wells(ordinary)).unionByName(dealt)
 
-def depth_at(line: Column, idx: Column) -> Column:
-    """The depth that a segment's `line` gives to a grid index."""
-    return line["z_out"] + line["slope"] * (line["x_min"] + idx - line["x_out"])
+
+def depth_at(piece: Column, idx: Column) -> Column:
+    """The depth at a grid index, on the line through a piece's `x` and `z` with its `slope`."""
+    return piece["z"] + piece["slope"] * (F.col("x_min") + idx - piece["x"])
 
 
 def resample(points: DataFrame) -> DataFrame:
     """One row per well and grid point, interpolated linearly between the nearest points on either side."""
-    line, idx = F.col("line"), F.col("idx")
+    idx = F.col("idx")
+    depth = depth_at(F.struct("x", "z", "slope"), idx)
     return (
-        segments(points, grid_extents(points))
+        straight_pieces(points, grid_extents(points))
         .withColumn("idx", F.explode(F.sequence("first_idx", "last_idx")))
-        .select("file_name", idx, (line["x_min"] + idx).alias("x"), depth_at(line, idx).alias("z"))
+        .select("file_name", idx, (F.col("x_min") + idx).alias("x"), depth.alias("z"))
     )
 
 
 def validate_series(lines: DataFrame) -> DataFrame:
     """Per well: its copies, unusable lines, repeated positions and steps backwards, and the grid it would get."""
-    once = materialize(
-        lines.groupBy("file_name", "line_no", F.when(is_usable(), F.col("vs_approx_adjusted")).alias("x")).count()
-    )
-    usable = once.where(F.col("x").isNotNull()).drop("count")
+    usable_x = F.when(is_usable(), F.col("vs_approx_adjusted")).alias("x")
+    once = materialize(lines.groupBy("file_name", "line_no", usable_x).count())
     totals = once.groupBy("file_name").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_lines"),
@@ -136,6 +160,7 @@ def validate_series(lines: DataFrame) -> DataFrame:
         (F.count("x") - F.count_distinct("x")).alias("n_equal_x"),
         *_extent_columns(),
     )
+    usable = once.where(F.col("x").isNotNull()).drop("count")
     backsteps = (
         with_look_back(usable, ["file_name"], ["line_no"], 1, lambda window: {"previous": F.lag("x").over(window)})
         .groupBy("file_name")

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.functions.arrays import array_mean, array_std, count_nulls, count_present, fill_nulls, finite_array
+from strataline.functions.arrays import (
+    array_mean,
+    array_std,
+    count_nulls,
+    count_present,
+    fill_nulls,
+    finite_elements,
+    packed,
+)
 from strataline.functions.hashing import is_window_id
 from strataline.functions.numeric import finite, is_finite
 from strataline.layout import LAYOUT, TARGET_POSITION, WindowLayout, position_column, position_columns
@@ -21,9 +29,9 @@ def pack(wide: DataFrame, positions: range = LAYOUT.positions, target_position:
     return wide.select(
         "row_id",
         "geology_id",
-        finite_array(position_columns(positions)).alias("values"),
+        packed(position_columns(positions)).alias("values"),
         (finite(target) if target in wide.columns else F.lit(None)).cast("double").alias("target"),
-    )
+    ).withColumn("values", finite_elements("values"))
 
 
 def having_target(wide: DataFrame, target_position: int = TARGET_POSITION) -> DataFrame:
@@ -35,9 +43,9 @@ def having_target(wide: DataFrame, target_position: int = TARGET_POSITION) -> Da
 
 def supervised_examples(wide: DataFrame, target_position: int = TARGET_POSITION) -> DataFrame:
     """The past as `features`, gaps filled with 0, and one future position as `target`."""
-    return pack(having_target(wide, target_position), LAYOUT.past, target_position).select(
-        "row_id", "geology_id", fill_nulls("values").alias("features"), count_nulls("values").alias("n_filled"), "target"
-    )
+    windows = pack(having_target(wide, target_position), LAYOUT.past, target_position)
+    filled = [fill_nulls("values").alias("features"), count_nulls("values").alias("n_filled")]
+    return windows.select("row_id", "geology_id", *filled, "target")
 
 
 def to_long(windows: DataFrame, keep: Sequence[str], layout: WindowLayout = LAYOUT) -> DataFrame:
@@ -46,11 +54,20 @@ def to_long(windows: DataFrame, keep: Sequence[str], layout: WindowLayout = LAYO
     return points.withColumn("pos", F.col("pos") + layout.first_position)
 
 
+def to_realizations(windows: DataFrame, keep: Sequence[str], layout: WindowLayout = LAYOUT) -> DataFrame:
+    """One row per window, `realization` and future position. Realization 0 is the future and the others copy it."""
+    futures = windows.select(*keep, F.slice("values", -len(layout.future), len(layout.future)).alias("future"))
+    points = futures.select(*keep, F.posexplode_outer("future").alias("place", "value"))
+    realization = F.explode(F.sequence(F.lit(0), F.lit(layout.realizations - 1))).alias("realization")
+    return points.select(*keep, realization, (F.col("place") + 1).alias("pos"), "value")
+
+
 def with_past_stats(windows: DataFrame, layout: WindowLayout = LAYOUT) -> DataFrame:
     """Add the count, mean and sample deviation of the values before the anchor."""
     return (
         windows.withColumn("_past", F.array_compact(F.slice("values", 1, layout.index(0))))
-        .withColumns({"n_past": F.size("_past"), "mean_past": array_mean("_past"), "std_past": array_std("_past")})
+        .withColumns({"n_past": F.size("_past"), "mean_past": array_mean("_past")})
+        .withColumn("std_past", array_std("_past", F.col("mean_past")))
         .drop("_past")
     )
 

@@ -25,7 +25,8 @@ WINDOW_FOLDER = "data/windows"
 
 _QUARANTINE = ["file_path", "record_no", "record", "fault"]
 _WINDOW_SUMMARY = (
-    "file_name string, start_idx bigint, n_points int, geology_id string, mean_past double, std_past double, target double"
+    "file_name string, start_idx bigint, n_points int, geology_id string, "
+    "mean_past double, std_past double, target double"
 )
 
 
@@ -41,16 +42,16 @@ def _faulty(records: DataFrame) -> DataFrame:
     return records.where(F.col("fault").isNotNull()).select(_QUARANTINE)
 
 
-def _load_horizon_files(outputs: OutputFolder, files: DataFrame) -> DataFrame:
-    records = materialize(csv_files.horizon_records(files))
-    accepted = records.where(F.col("status") == "ok").select("file_name", F.col("record_no").alias("line_no"), *AXES)
+def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: DataFrame) -> DataFrame:
+    """Write `horizon_points` and `quarantine`, and return the former."""
+    line_no = F.col("record_no").alias("line_no")
+    accepted = records.where(F.col("status") == "ok").select("file_name", line_no, *AXES)
     set_aside = (
         records.withColumn("fault", F.coalesce("fault", F.when(F.col("status") == "missing", "missing value")))
         .transform(_faulty)
         .unionByName(csv_files.unusable_horizon_files(files), allowMissingColumns=True)
     )
-    outputs.write_all({"horizon_points": lambda: accepted, "quarantine": lambda: set_aside})
-    return records
+    return outputs.write_all({"horizon_points": lambda: accepted, "quarantine": lambda: set_aside})["horizon_points"]
 
 
 def ingest_horizon_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +59,9 @@ def ingest_horizon_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Complete points are written as `horizon_points`. Other records and unusable files go to `quarantine`.
     """
-    records = _load_horizon_files(OutputFolder(spark, output_dir), _horizon_files(spark, data_dir))
+    files = _horizon_files(spark, data_dir)
+    records = materialize(csv_files.horizon_records(files))
+    _store_horizon_records(OutputFolder(spark, output_dir), files, records)
     return records.select("file_name", "record_no", *AXES, "status")
 
 
@@ -68,7 +71,11 @@ def folder_to_windows(spark: SparkSession, data_dir: str, output_dir: str | None
     if files.isEmpty():
         log.warning("%s/%s holds no CSV files; nothing was written", data_dir, HORIZON_FOLDER)
         return small_table(spark, [], _WINDOW_SUMMARY)
-    return publish_windows(outputs, lambda: as_points(_load_horizon_files(outputs, files)), seed)
+
+    def ingested_points() -> DataFrame:
+        return as_points(_store_horizon_records(outputs, files, materialize(csv_files.horizon_records(files))))
+
+    return publish_windows(outputs, ingested_points, seed)
 
 
 def ingest_facies_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,11 +85,10 @@ def ingest_facies_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     files = _csv_files(spark, data_dir, LOG_FOLDER)
     records = materialize(csv_files.typed_records(files, csv_files.FACIES_FIELDS, ignore_case=True))
-    rows = records.select("file_path", "record_no", *csv_files.FACIES_FIELDS, F.col("fault").isNotNull().alias("malformed"))
-    OutputFolder(spark, output_dir).write_all(
-        {"facies_log": lambda: rows.where(~F.col("malformed")).drop("malformed"), "quarantine": lambda: _faulty(records)}
-    )
-    return rows
+    columns, malformed = ["file_path", "record_no", *csv_files.FACIES_FIELDS], F.col("fault").isNotNull()
+    tables = {"facies_log": lambda: records.where(~malformed).select(columns), "quarantine": lambda: _faulty(records)}
+    OutputFolder(spark, output_dir).write_all(tables)
+    return records.select(*columns, malformed.alias("malformed"))
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,8 @@ def text_column_discovery(spark: SparkSession, data_dir: str, head: int = 5) ->
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Infer the shape and column types of every CSV file, or of the named `files`, from all of its records."""
-    return csv_files.infer_column_types(read_named_files(spark, data_dir, files) if files else _csv_files(spark, data_dir))
+    chosen = read_named_files(spark, data_dir, files) if files else _csv_files(spark, data_dir)
+    return csv_files.infer_column_types(chosen)
 
 
 def header_positions(spark: SparkSession, data_dir: str) -> DataFrame:

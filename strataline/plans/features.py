@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strataline.features.encoding import UNSEEN, CategoryCodes, class_code_table, code_column, unseen_categories
 from strataline.features.lithology import LithologyFeatures, Petrophysics
 from strataline.features.statistics import MedianFill, RobustScale
-from strataline.features.windows import WindowFeatures
+from strataline.features.windows import WindowFeatures, with_raw_features
 from strataline.functions.arrays import count_nulls, finite_array, unpacked
 from strataline.layout import CATEGORIES, LAYOUT, READINGS, SENSORS
 from strataline.operators.joins import attach
@@ -53,7 +53,7 @@ def window_matrices(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Windo
     """Both window tables with `features` and `scaled_features`, and the preparation fitted on the training table."""
     n_rows = train.count()
     both = _stacked(pack(train, LAYOUT.past), pack(test, LAYOUT.past).drop("target"))
-    windows = materialize(spread(both, "row_id", n_rows, LEAST_TASK_WINDOWS))
+    windows = materialize(with_raw_features(spread(both, "row_id", n_rows, LEAST_TASK_WINDOWS)))
     preparation = WindowFeatures.fit(dataset(windows, "train"), n_rows)
     rows = preparation.apply(windows)
     scale = RobustScale.fit(dataset(rows, "train"), len(preparation.names), n_rows)
@@ -62,7 +62,8 @@ def window_matrices(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Windo
 
 def prepare_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the regression features, past positions and their statistics, filled with medians and robustly scaled."""
-    rows, _ = window_matrices(read_windows(spark, data_dir, "train_windows"), read_windows(spark, data_dir, "test_windows"))
+    train, test = read_windows(spark, data_dir, "train_windows"), read_windows(spark, data_dir, "test_windows")
+    rows, _ = window_matrices(train, test)
     return rows.select("dataset", "row_id", "geology_id", "features", "scaled_features", "target")
 
 
@@ -109,7 +110,9 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("scaled", scale.apply("features")).selectExpr("row_id", *unpacked("scaled", sensors))
 
 
-def categorical_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def categorical_encode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Code the text columns of both logs by the training log's values, and write the `unseen_categories`.
 
     An unseen value gets -1, or fails the job if `strict`.

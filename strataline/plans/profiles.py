@@ -120,7 +120,8 @@ def sensor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def gr_median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the rock classes from clean to shaly by their exact median gamma ray."""
     log = _lithology(spark, data_dir)
-    medians = exact_quantiles(_gamma_by_class(log), ["lithology"], MEDIAN, [F.count("value").alias("n_values")], log.count())
+    n_values = F.count("value").alias("n_values")
+    medians = exact_quantiles(_gamma_by_class(log), ["lithology"], MEDIAN, log.count(), [n_values])
     return with_rank(medians, F.asc_nulls_last("median"), "lithology").withColumnRenamed("median", "median_gr")
 
 

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.functions.arrays import count_present, packed
+from strataline.functions.hashing import SEED, random_order
 from strataline.functions.numeric import as_column, percent
 from strataline.layout import LAYOUT, TARGET_POSITION, position_column
 from strataline.operators.correlation import correlate
 from strataline.operators.distributions import auto_histogram, density_curves
-from strataline.operators.partitions import task_count
 from strataline.operators.profile import describe_with_outliers, long_form, rank_nulls, with_empty_groups
 from strataline.operators.windows import pack, supervised_examples, to_long, validate_windows, with_past_stats
 from strataline.plans.horizons import matched_windows, read_windows
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
-from strataline.sources.window_csv import read_window_csv, value_columns, write_window_csv
+from strataline.sources.window_csv import in_csv_files, read_window_csv, value_columns, write_window_csv
 
 OUTLIER_FLAG_PCT = 0.5
-WINDOWS_PER_CSV_FILE = (100, 10_000)
 
 
 def _supplied(spark: SparkSession, data_dir: str, positions: range = LAYOUT.past) -> DataFrame:
@@ -125,9 +124,8 @@ def export_window_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = OutputFolder(spark, output_dir)
     if not outputs.finished("supplied_csv"):
         windows = _packed(spark, data_dir, LAYOUT.positions)
-        # Quoted line breaks make a CSV file unsplittable, so the files are kept small.
-        n_files = task_count(windows, windows.count(), *WINDOWS_PER_CSV_FILE)
-        write_window_csv(windows.repartition(n_files, "row_id"), outputs.new_path("supplied_csv"))
+        shuffled = in_csv_files(windows, random_order(SEED, "export", "row_id"), "row_id")
+        write_window_csv(shuffled, outputs.new_path("supplied_csv"))
     spot_checks = [as_column(str(position)).alias(position_column(position)) for position in (-299, 0, 100, 300)]
     return read_window_csv(spark, outputs.path("supplied_csv")).select(
         "geology_id", count_present(packed(value_columns())).alias("n_values"), *spot_checks, "r_1_pos_1", "r_9_pos_300"

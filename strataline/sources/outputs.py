@@ -53,10 +53,10 @@ class OutputFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Store rows as Parquet and return the stored table."""
         path = self.new_path(name)
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

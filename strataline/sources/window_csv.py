@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataline.functions.hashing import as_fraction
 from strataline.functions.numeric import quoted
 from strataline.layout import LAYOUT, WindowLayout
+from strataline.operators.partitions import task_count
 from strataline.sources.storage import require_path
 from strataline.sources.tables import CSV_DIALECT
 
+WINDOWS_PER_FILE = (100, 10_000)
 # `monotonically_increasing_id` keeps a row's number within its partition in the lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
@@ -25,6 +28,17 @@ def _csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[",\s]'), escaped).otherwise(F.coalesce(text, F.lit("")))
 
 
+def in_csv_files(windows: DataFrame, draw: Column, *tie_breakers: str) -> DataFrame:
+    """Order stored windows by a random draw, in partitions that each make a CSV file of modest size.
+
+    Quoted line breaks make such a file unsplittable, hence the limit. Draws are uniform, so the range of each
+    partition is known in advance and needs no sampling pass.
+    """
+    n_files = task_count(windows, windows.count(), *WINDOWS_PER_FILE)
+    file_no = F.least(F.floor(as_fraction(draw) * n_files), F.lit(n_files - 1)).cast("int")
+    return windows.repartitionById(n_files, file_no).sortWithinPartitions(draw, *tie_breakers)
+
+
 def write_window_csv(windows: DataFrame, path: str, layout: WindowLayout = LAYOUT) -> None:
     """Write packed windows in their given order, with a header in every file.
 

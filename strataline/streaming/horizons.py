@@ -18,7 +18,7 @@ from strataline.streaming.arrivals import HORIZON_SCHEMA, catch_up
 WELL_SCHEMA = (
     "file_name string, n_lines bigint, n_usable bigint, x_min double, x_max double, z_sum double, last_picked_at timestamp"
 )
-POINT_SCHEMA = "file_name string, x double, z double"
+POINT_SCHEMA = "file_name string, line_no bigint, x double, z double"
 WINDOW_SCHEMA = "file_name string, start_idx bigint, n_points int, geology_id string, values array<double>"
 
 _COMBINE = {"n_lines": F.sum, "n_usable": F.sum, "x_min": F.min, "x_max": F.max, "z_sum": F.sum, "last_picked_at": F.max}

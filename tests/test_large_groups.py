@@ -24,13 +24,16 @@ def tuples(frame):
     return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False))
 
 
-def test_quantile_search_equals_numpy(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "BUFFER_ROWS", 20)
+@pytest.mark.parametrize("searched", [True, False])
+def test_exact_quantiles_equal_numpy(spark, monkeypatch, searched):
+    n_rows = 2003
+    monkeypatch.setattr(quantiles, "BUFFER_ROWS", 20 if searched else n_rows)
     monkeypatch.setattr(quantiles, "NARROWING_BINS", 16)
     chance = np.random.default_rng(2)
     samples = {
         "smooth": chance.normal(size=2002),
         "spiky": [*chance.lognormal(size=500), 1e300, -1e300],
+        "narrow": 1e6 + chance.normal(size=1500) * 1e-6,
         "tied": chance.choice([-1.0, -0.0, 0.0, 2.5], 400),
         "constant": [3.0] * 100,
         "six": [1.0, 2.0, 3.0, 4.0, 5.0, 100.0],
@@ -38,8 +41,8 @@ def test_quantile_search_equals_numpy(spark, monkeypatch):
     }
     rows = [(name, value) for name, values in samples.items() for value in [*values, None]] + [("empty", None)]
     values = small_table(spark, rows, "name string, value double")
-    found = quantiles.exact_quantiles(values, ["name"], quantiles.QUARTILES, [F.count("value").alias("n")])
-    assert "percentile" not in found._jdf.queryExecution().toString()
+    found = quantiles.exact_quantiles(values, ["name"], quantiles.QUARTILES, n_rows, [F.count("value").alias("n")])
+    assert searched == ("collect_list" not in found._jdf.queryExecution().toString())
     expected = [(name, len(values), *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in samples.items()]
     assert_rows(found, [*expected, ("empty", 0, None, None, None)], 1e-14)
 
@@ -58,7 +61,7 @@ def test_running_totals_carry_across_partitions(spark, skewed):
     assert_rows(totals.select(*expected.columns), tuples(expected))
 
 
-@pytest.mark.parametrize("stretch_rows", [1, 7])
+@pytest.mark.parametrize("stretch_rows", [1, 7, 200, 1000])
 def test_look_back_crosses_stretches_but_not_groups(spark, skewed, monkeypatch, stretch_rows):
     monkeypatch.setattr(ordering, "STRETCH_ROWS", stretch_rows)
     lagged = ordering.with_look_back(

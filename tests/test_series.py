@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from strataline.layout import LAYOUT, WindowLayout
-from strataline.operators import series
+from strataline.operators import ordering, series
 from strataline.operators.chunks import cut_windows, plan_chunks
 from strataline.operators.windows import summarize_generated
 from strataline.plans.horizons import build_windows, merge_windows
@@ -20,7 +20,10 @@ from strataline.sources.tables import small_table
 from strataline.sources.window_csv import read_window_csv, write_window_csv
 from tests.helpers import assert_rows, read_pandas
 
-POINTS = "file_name string, x double, z double"
+
+def as_points(spark, rows):
+    numbered = [(well, line_no, x, z) for line_no, (well, x, z) in enumerate(rows)]
+    return small_table(spark, numbered, "file_name string, line_no long, x double, z double")
 
 
 def read_csv_parts(folder):
@@ -40,11 +43,14 @@ def chunk_sizes(spark, n_grid, **settings):
 
 
 def test_last_grid_point_keeps_the_last_depth(spark):
-    points = small_table(spark, [("w", 4.5, 9.0), ("w", 0.0, 10.0), ("w", 2.0, 13.0), ("w", 2.0, 15.0)], POINTS)
+    points = as_points(spark, [("w", 4.5, 9.0), ("w", 0.0, 10.0), ("w", 2.0, 13.0), ("w", 2.0, 15.0)])
     assert_rows(series.resample(points), [("w", i, i, z) for i, z in enumerate([10, 12, 14, 12, 10, 9])])
 
 
-def test_resampling_equals_numpy_across_tiles(spark, monkeypatch, many_partitions):
+@pytest.mark.parametrize("large_well", [0, 85, series.LARGE_WELL], ids=["all large", "some large", "none large"])
+def test_resampling_equals_numpy_across_tiles_and_despite_copies(spark, monkeypatch, many_partitions, large_well):
+    monkeypatch.setattr(series, "LARGE_WELL", large_well)
+    monkeypatch.setattr(ordering, "STRETCH_ROWS", 10)
     monkeypatch.setattr(series, "TILE_POINTS", 4)
     chance = np.random.default_rng(0)
     rows, expected = [], []
@@ -55,7 +61,8 @@ def test_resampling_equals_numpy_across_tiles(spark, monkeypatch, many_partition
         knots = pd.Series(z).groupby(x).mean()
         grid = x.min() + np.arange(math.ceil(x.max() - x.min()) + 1)
         expected += [(str(well), i, at, np.interp(at, knots.index, knots)) for i, at in enumerate(grid)]
-    assert_rows(series.resample(small_table(spark, rows, POINTS)), expected)
+    points = as_points(spark, rows)
+    assert_rows(series.resample(points.union(points.where("line_no % 3 = 0"))), expected)
 
 
 def test_chunk_sizes_without_draws(spark):
@@ -84,7 +91,7 @@ def test_strict_plan_fails_on_a_short_chunk(spark):
 
 
 def test_windows_of_a_straight_well(spark):
-    windows = cut_windows(small_table(spark, [("w1.csv", 0.0, 0.0), ("w1.csv", 999.0, 1998.0)], POINTS))
+    windows = cut_windows(as_points(spark, [("w1.csv", 0.0, 0.0), ("w1.csv", 999.0, 1998.0)]))
     expected = [
         ("w1.csv", 0, 333, "g_98fabc7394", -33, 2 * math.sqrt(88), 200),
         ("w1.csv", 333, 333, "g_6ea4542abc", -33, 2 * math.sqrt(88), 200),
@@ -95,7 +102,7 @@ def test_windows_of_a_straight_well(spark):
 
 def test_another_layout_survives_the_csv_round_trip(spark, tmp_path):
     layout = WindowLayout(first_position=-3, length=6, shortest_drawn=4, realizations=2)
-    windows = cut_windows(small_table(spark, [("w", 0.0, 0.0), ("w", 9.0, 9.0)], POINTS), layout=layout)
+    windows = cut_windows(as_points(spark, [("w", 0.0, 0.0), ("w", 9.0, 9.0)]), layout=layout)
     write_window_csv(windows, str(tmp_path / "csv"), layout)
     expected = [(None, None, before, 0, 1, 2, 1, 2) for before in (None, None, -1)]
     assert_rows(read_window_csv(spark, str(tmp_path / "csv"), layout).drop("geology_id"), expected)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from strataline.models import blocks
-from strataline.models.trees import boosting, forest, growth
+from strataline.models.trees import boosting, forest, growth, splits, voting
 from strataline.models.trees.binning import to_bins
 from strataline.models.trees.boosting import Boosting
 from strataline.models.trees.forest import Forest
@@ -28,14 +28,16 @@ LEARNERS = {
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Many blocks summed in stages, deep crowns, many parts, and trees that are too large to broadcast."""
+    """Many blocks summed in stages, deep tops, many parts, and trees that are too large to broadcast."""
 
     def shrink():
         for module, limits in {
             blocks: {"MOST_BLOCK_CELLS": 500, "FAN_IN": 3},
-            growth: {"LEAST_STUB_ROWS": 120, "LEAST_TASK_CELLS": 500, "WORKING_SET": 300},
-            forest: {"BROADCAST_BYTES": 8_000, "SCORING_TASK_BYTES": 2_000},
-            boosting: {"PASSES_PER_CHECKPOINT": 3},
+            growth: {"MOST_PART_BYTES": 15_000},
+            splits: {"HISTOGRAM_CELLS": 800},
+            forest: {"BROADCAST_BYTES": 8_000},
+            voting: {"SCORING_TASK_BYTES": 2_000},
+            boosting: {"PASSES_PER_CHECKPOINT": 3, "TALLIES_AT_ONCE": 100},
         }.items():
             for name, value in limits.items():
                 monkeypatch.setattr(module, name, value)
@@ -97,7 +99,7 @@ def test_large_data_path_grows_and_scores_the_same_forest(spark, as_if_large, se
     expected = [scores(spark, model, unseen) for model in (small, small.cut_back(n_trees=4, max_depth=3, min_split=40))]
     as_if_large()
     large = learner.fit(train)
-    assert large.trees.whole is None and large.trees.crown.size > 2 * small.trees.crown.size
+    assert large.trees.whole is None and large.trees.top.nodes.size > 2 * small.trees.top.nodes.size
     for model, wanted in zip((large, large.cut_back(n_trees=4, max_depth=3, min_split=40)), expected):
         np.testing.assert_allclose(scores(spark, model, unseen), wanted, atol=1e-12)
 
@@ -126,10 +128,10 @@ def test_out_of_bag_votes_come_from_trees_that_never_saw_the_row(spark):
 def expected_value(nodes, node, bins, known):
     if nodes.is_leaf()[node]:
         return nodes.value[node]
-    left, feature = nodes.left[node], nodes.feature[node]
+    children, feature = nodes.children[node], nodes.feature[node]
     if feature in known:
-        return expected_value(nodes, left + int(bins[feature] > nodes.cut[node]), bins, known)
-    both = (expected_value(nodes, child, bins, known) * nodes.weight[child] for child in (left, left + 1))
+        return expected_value(nodes, children[int(bins[feature] > nodes.cut[node])], bins, known)
+    both = (expected_value(nodes, child, bins, known) * nodes.weight[child] for child in children)
     return sum(both) / nodes.weight[node]
 
 
