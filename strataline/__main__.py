@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="the job to run; without one, all jobs are listed")
     parser.add_argument("--data", help="the folder with the input tables, or the top of a delivered folder tree")
     parser.add_argument("--output", help="the folder for the result and whatever else the job writes")
-    parser.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter")
+    parser.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a parameter")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     options = parser.parse_args(arguments)
     if options.job is None:

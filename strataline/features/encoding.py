@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.functions.arrays import literal_array
+from strataline.functions.numeric import as_column
 from strataline.operators.joins import attach
 from strataline.operators.ordering import over_summary, with_position
 
@@ -18,7 +19,7 @@ INLINE_CATEGORIES = 128
 
 
 def _category(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
+    return F.coalesce(as_column(column).cast("string"), F.lit(UNKNOWN))
 
 
 def code_column(column: str) -> str:
@@ -36,7 +37,8 @@ class CategoryCodes:
     def fit(cls, rows: DataFrame, column: str) -> CategoryCodes:
         distinct = rows.select(_category(column).alias("_category")).distinct()
         first = [row[0] for row in distinct.orderBy("_category").take(INLINE_CATEGORIES + 1)]
-        return cls(column, first if len(first) <= INLINE_CATEGORIES else with_position(distinct, ["_category"], "_code"))
+        is_short = len(first) <= INLINE_CATEGORIES
+        return cls(column, first if is_short else with_position(distinct, ["_category"], "_code"))
 
     def apply(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add the code column. A value not seen in training gets -1, or fails the job if `strict`."""
@@ -54,11 +56,10 @@ class CategoryCodes:
 
 def unseen_categories(encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value that got no code, with its column and row count."""
-    entries = [
-        F.struct(F.lit(column), _category(column), F.col(code_column(column)) == UNSEEN) for column in columns
-    ]
+    entries = [F.struct(F.lit(column), _category(column), F.col(code_column(column)) == UNSEEN) for column in columns]
     cells = F.array(*entries).cast("array<struct<column_name: string, value: string, unseen: boolean>>")
-    return encoded.select(F.inline(cells)).where("unseen").groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+    unseen = encoded.select(F.inline(cells)).where("unseen")
+    return unseen.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
 
 
 def class_code_table(rows: DataFrame, label: str) -> DataFrame:

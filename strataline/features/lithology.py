@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from strataline.features.encoding import CategoryCodes, code_column
 from strataline.features.statistics import MedianFill
-from strataline.functions.numeric import finite
-from strataline.layout import CATEGORIES, READINGS
-from strataline.operators.profile import long_form, present
+from strataline.functions.numeric import as_column, finite
+from strataline.layout import CATEGORIES, READINGS, SPLIT_COLUMNS
+from strataline.operators.profile import long_form, present, select_by_role
 from strataline.operators.quantiles import MEDIAN, exact_quantiles
 from strataline.session import side_by_side
 from strataline.sources.tables import require_columns
@@ -32,8 +32,15 @@ DERIVED_FROM = {
 }
 
 
+def feature_inputs(log: DataFrame) -> tuple[list[str], list[str]]:
+    """A log's readings and its categories: the usual ones in their usual order, then any others by column role."""
+    others = log.drop(*READINGS, *CATEGORIES, *SPLIT_COLUMNS)
+    readings = [*present(log, READINGS), *select_by_role(others, "numeric").columns]
+    return readings, [*present(log, CATEGORIES), *select_by_role(others, "categorical").columns]
+
+
 def _reading(name: str) -> Column:
-    return finite(F.col(name).cast("double"))
+    return finite(as_column(name).cast("double"))
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,7 @@ class LithologyFeatures:
     @classmethod
     def fit(cls, log: DataFrame, n_rows: int | None = None) -> LithologyFeatures:
         n_rows = log.count() if n_rows is None else n_rows
-        readings = present(log, READINGS)
+        readings, categories = feature_inputs(log)
 
         def fit_numbers() -> tuple[Petrophysics, MedianFill]:
             petrophysics = Petrophysics.fit(log, n_rows)
@@ -93,7 +100,7 @@ class LithologyFeatures:
             rows = log.select(F.array(*numbers).cast("array<double>").alias("features"))
             return petrophysics, MedianFill.fit(rows, len(numbers), n_rows)
 
-        fit_codes = (partial(CategoryCodes.fit, log, name) for name in present(log, CATEGORIES))
+        fit_codes = (partial(CategoryCodes.fit, log, name) for name in categories)
         (petrophysics, fill), *codes = side_by_side(log.sparkSession, fit_numbers, *fit_codes)
         return cls(readings, petrophysics, fill, codes)
 

@@ -49,9 +49,10 @@ READINGS = ("depth_md", "gr", "rt", "nphi", "rhob", "dt", "pe", "vsh", "dist_pil
 CATEGORIES = ("basin", "mud_type")
 KEY_READINGS = ("gr", "rt", "nphi", "rhob", "dt", "depth_md")
 
-# Column names that identify a row or hold its label, and so are never features.
+# Column names that identify a row, hold its label or place it in a split, and so are never features.
 ID_COLUMNS = ("well", "id", "wellid", "well_name", "row_id", "sample_id")
 TARGET_COLUMNS = ("facies", "facies_name", "lithology")
+SPLIT_COLUMNS = ("split_name", "fold")
 
 
 def position_column(position: int) -> str:

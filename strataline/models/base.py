@@ -13,6 +13,10 @@ from strataline.features.statistics import RobustScale
 from strataline.functions.arrays import literal_array
 
 
+def _training_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("key", "features", F.col("label").cast("double"))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows with a unique `key`, a `features` array without nulls and a `label`: a class code or a target value."""
@@ -27,13 +31,16 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, n_features: int, n_classes: int | None = None) -> TrainingSet:
         """Count and summarize the rows. Without `n_classes` they pose a regression problem."""
-        rows = rows.select("key", "features", F.col("label").cast("double"))
-        if n_classes is None:
-            n_rows, mean, low, high = rows.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-            return cls(rows, n_rows, n_features, mean, (low, high))
-        counts = dict(rows.groupBy("label").count().collect())
-        sizes = [counts.get(code, 0) for code in range(n_classes)]
-        return cls(rows, sum(sizes), n_features, 0.0, (0.0, 1.0), sizes)
+        if n_classes is not None:
+            counts = dict(rows.groupBy("label").count().collect())
+            return cls.of_classes(rows, n_features, [counts.get(code, 0) for code in range(n_classes)])
+        n_rows, mean, low, high = rows.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
+        return cls(_training_columns(rows), n_rows, n_features, mean, (low, high))
+
+    @classmethod
+    def of_classes(cls, rows: DataFrame, n_features: int, class_sizes: list[int]) -> TrainingSet:
+        """For rows whose number per class code is already known."""
+        return cls(_training_columns(rows), sum(class_sizes), n_features, 0.0, (0.0, 1.0), class_sizes)
 
     @property
     def n_classes(self) -> int | None:
@@ -48,7 +55,7 @@ class TrainingSet:
 
     def with_features(self, rows: DataFrame, n_features: int) -> TrainingSet:
         """The same examples described by other features."""
-        return replace(self, rows=rows.select("key", "features", "label"), n_features=n_features)
+        return replace(self, rows=_training_columns(rows), n_features=n_features)
 
 
 class Model(Protocol):

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.features.lithology import LithologyFeatures
@@ -16,7 +16,7 @@ from strataline.functions.arrays import arg_max, literal_array
 from strataline.models.base import ConstantModel, Learner, Model, TrainingSet, fit
 from strataline.operators.metrics import leaderboard, metrics_with_auc, regression_metrics
 from strataline.operators.partitions import LEAST_TASK_WINDOWS, spread
-from strataline.operators.sampling import TRAIN, VALIDATION
+from strataline.operators.sampling import train_rows, validation_rows
 from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
@@ -28,7 +28,7 @@ MOST_CLASSES = 256
 
 
 def with_prediction(scored: DataFrame, classes: Sequence[str] | None) -> DataFrame:
-    """Read `scores` as a forecast's `prediction`, or as the `predicted` class with its `confidence` and all `probs`."""
+    """Read `scores` as a forecast's `prediction`, or as the `predicted` class, its `confidence` and all `probs`."""
     scores = F.col("scores")
     if classes is None:
         return scored.withColumn("prediction", scores[0])
@@ -37,15 +37,15 @@ def with_prediction(scored: DataFrame, classes: Sequence[str] | None) -> DataFra
     return scored.withColumns({"predicted": names[arg_max(scores)], "confidence": F.array_max(scores), "probs": probs})
 
 
-def class_names(labelled: DataFrame, label: str) -> list[str]:
-    """The classes in code order."""
-    first = labelled.select(label).dropna().distinct().orderBy(label).take(MOST_CLASSES + 1)
+def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
+    """The classes in code order, each with its number of rows."""
+    first = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).take(MOST_CLASSES + 1)
     if len(first) > MOST_CLASSES:
         raise ValueError(f"{label} has more than {MOST_CLASSES} classes")
-    return [row[0] for row in first]
+    return dict(first)
 
 
-def class_code(classes: Sequence[str], label: str):
+def class_code(classes: Sequence[str], label: str) -> Column:
     """The label's place among the classes, -1 if it is not one of them."""
     return (F.array_position(literal_array(classes, "string"), F.col(label)) - 1).cast("double")
 
@@ -79,44 +79,34 @@ class Experiment:
     classes: list[str] | None = None
     preparation: LithologyFeatures | None = None
 
-    @classmethod
-    def _of(cls, rows: DataFrame, names: Sequence[str], classes=None, preparation=None) -> Experiment:
-        rows, n_classes = materialize(rows), None if classes is None else len(classes)
-        train = TrainingSet.of(rows.where(F.col("split_name") == TRAIN), len(names), n_classes)
-        return cls(rows, train, list(names), classes, preparation)
-
     @classmethod
     def of_lithology(cls, examples: DataFrame, preparation: LithologyFeatures | None = None) -> Experiment:
         """From labelled log rows with a `split_name`. Unless given, the preparation is fitted on the train rows."""
         n_rows = examples.count()
         examples = materialize(spread(examples, "sample_id", n_rows))
-        learned_from = examples.where(F.col("split_name") == TRAIN)
-        preparation, classes = side_by_side(
+        preparation, sizes = side_by_side(
             examples.sparkSession,
-            lambda: preparation or LithologyFeatures.fit(learned_from, n_rows),
-            lambda: class_names(learned_from, "lithology"),
+            lambda: preparation or LithologyFeatures.fit(train_rows(examples), n_rows),
+            lambda: class_sizes(train_rows(examples), "lithology"),
         )
-        rows = _model_inputs(preparation, examples).select(
-            F.col("sample_id").alias("key"),
-            F.col("lithology").alias("actual"),
-            "split_name",
-            "features",
-            class_code(classes, "lithology").alias("label"),
-        )
-        return cls._of(rows, preparation.names, classes, preparation)
+        classes = list(sizes)
+        named = _model_inputs(preparation, examples).withColumnsRenamed({"sample_id": "key", "lithology": "actual"})
+        label = class_code(classes, "actual").alias("label")
+        rows = materialize(named.select("key", "actual", "split_name", "features", label))
+        train = TrainingSet.of_classes(train_rows(rows), len(preparation.names), list(sizes.values()))
+        return cls(rows, train, preparation.names, classes, preparation)
 
     @classmethod
     def of_windows(cls, examples: DataFrame, feature_names: Sequence[str]) -> Experiment:
         """From windows with `features`, a `target` and a `split_name`."""
-        target = F.col("target")
-        rows = examples.select(
-            F.col("row_id").alias("key"), "geology_id", target.alias("actual"), "split_name", "features", target.alias("label")
-        )
-        return cls._of(spread(rows, "key", examples.count(), LEAST_TASK_WINDOWS), feature_names)
+        named = examples.withColumnsRenamed({"row_id": "key", "target": "actual"})
+        rows = named.select("key", "geology_id", "actual", "split_name", "features", F.col("actual").alias("label"))
+        rows = materialize(spread(rows, "key", examples.count(), LEAST_TASK_WINDOWS))
+        return cls(rows, TrainingSet.of(train_rows(rows), len(feature_names)), list(feature_names))
 
     @property
     def validation(self) -> DataFrame:
-        return self.rows.where(F.col("split_name") == VALIDATION)
+        return validation_rows(self.rows)
 
     def fit(self, learner: Learner) -> Model:
         return fit(learner, self.train)
@@ -141,7 +131,7 @@ class Trial:
 
 
 def run_trials(experiment: Experiment, learners: Mapping[str, Learner], keep_going: bool = True) -> dict[str, Trial]:
-    """Fit the learners side by side and predict the validation rows. With `keep_going`, a failure is only recorded."""
+    """Fit the learners side by side and predict the validation rows. With `keep_going`, failures are only recorded."""
 
     def attempt(name: str) -> Trial:
         started = time.monotonic()

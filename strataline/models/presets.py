@@ -14,6 +14,7 @@ from strataline.models.trees.forest import Forest
 TREE = DecisionTree(max_depth=10)
 ROCK_FOREST = Forest()
 ROCK_BOOSTING = Boosting(max_depth=5)
+BALANCED_BOOSTING = Boosting(max_depth=6, balanced=True)
 EXTRA_TREES = Forest(bootstrap=False, random_cuts=True)
 BAGGING = Forest(n_trees=50, max_depth=10, max_features="all", row_share=0.8, feature_share=0.8)
 SOFT_VOTE = Voting({"forest": ROCK_FOREST, "tree": TREE, "boosted": ROCK_BOOSTING})
@@ -28,7 +29,7 @@ DEEP_BOOSTING = Boosting(max_depth=6)
 CLASSIFIERS: dict[str, Learner] = {
     "boosted": ROCK_BOOSTING,
     "boosted_deep": DEEP_BOOSTING,
-    "boosted_balanced": Boosting(max_depth=6, balanced=True),
+    "boosted_balanced": BALANCED_BOOSTING,
     "tree": TREE,
     "forest": ROCK_FOREST,
     "logistic": Scaled(Logistic()),

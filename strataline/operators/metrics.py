@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataline.functions.numeric import is_finite, mean_score, percent, ratio_or_zero, varies
-from strataline.operators.ordering import over_summary, with_rank, with_total_before
+from strataline.functions.numeric import as_column, is_finite, mean_score, percent, ratio_or_zero, varies
+from strataline.operators.joins import attach
+from strataline.operators.ordering import over_summary, with_rank, with_totals_before
 from strataline.sources.storage import materialize
 
 QUALITY_TARGET = 0.75
 
 
-def _cell_counts(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+def count_cells(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The `n_rows` of each combination of an `actual` and a `predicted` class that occurs."""
     # Null predictions are dropped by their count. A filter on the column would make Spark run the model twice.
     cells = pairs.groupBy(*groups, "actual", "predicted").agg(F.count("predicted").alias("n_rows"))
     return cells.where(F.col("n_rows") > 0)
@@ -44,7 +46,7 @@ def _class_counts(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def confusion_cells(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The full matrix over each group's true or predicted classes, with percentages of the true class."""
-    cells = materialize(_cell_counts(pairs, groups))
+    cells = materialize(count_cells(pairs, groups))
     every_class = F.collect_list("lithology").over(Window.partitionBy(*groups))
     return (
         _class_counts(cells, groups)
@@ -56,9 +58,8 @@ def confusion_cells(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def class_report(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Counts, precision, recall and F1 of each true or predicted class, with 0/0 as 0."""
-    return _class_counts(_cell_counts(pairs, groups), groups).withColumns(
+def _class_scores(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return _class_counts(cells, groups).withColumns(
         {
             "class_precision": ratio_or_zero("n_correct", "n_predicted"),
             "class_recall": ratio_or_zero("n_correct", "n_true"),
@@ -67,10 +68,15 @@ def class_report(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def classification_metrics(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Accuracy, and precision, recall and F1 as plain means over the true or predicted classes."""
+def class_report(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Counts, precision, recall and F1 of each true or predicted class, with 0/0 as 0."""
+    return _class_scores(count_cells(pairs, groups), groups)
+
+
+def metrics_of_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`classification_metrics` from what `count_cells` gave."""
     return (
-        class_report(pairs, groups)
+        _class_scores(cells, groups)
         .groupBy(*groups)
         .agg(
             F.sum("n_true").alias("n_rows"),
@@ -82,6 +88,11 @@ def classification_metrics(pairs: DataFrame, groups: Sequence[str]) -> DataFrame
     )
 
 
+def classification_metrics(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Accuracy, and precision, recall and F1 as plain means over the true or predicted classes."""
+    return metrics_of_cells(count_cells(pairs, groups), groups)
+
+
 def best_entries(probs: Column | str) -> Column:
     """Per class listed in `probs` with a finite probability, the entry with the largest one."""
     usable = F.filter(probs, lambda entry: entry["lithology"].isNotNull() & is_finite(entry["p"]))
@@ -93,48 +104,86 @@ def best_entries(probs: Column | str) -> Column:
         return F.exists(probs, beats).eqNullSafe(True)
 
     unbeaten = F.array_distinct(F.filter(usable, lambda entry: ~is_beaten(entry)))
-    names = (F.col(probs) if isinstance(probs, str) else probs)["lithology"]
+    names = as_column(probs)["lithology"]
     return F.when(F.size(F.array_distinct(names)) == F.size(names), usable).otherwise(unbeaten)
 
 
-def one_vs_rest_auc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The exact area under the ROC curve per true class, ties counting half, and its mean as `auc_macro`.
+def _listed_tallies(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per class and score `p` other than 0, the rows that are of the class (`hits`) and that are not (`misses`).
 
-    Rows are first counted per distinct score, and those counts are ranked across tasks. A class that a row does
-    not list scores 0; such rows are never spelled out but follow from the totals. The area is null if a group has
-    a single class or a row without `probs`.
+    A class that a row does not list scores 0. Such rows are never spelled out, as they follow from the totals.
     """
-    curve = [*groups, "lithology"]
-    score, hits, misses = F.col("p"), F.col("hits"), F.col("misses")
     is_hit = F.col("actual") == F.col("lithology")
-    tallies = (
+    return (
         pairs.select(*groups, "actual", F.inline(best_entries("probs")))
-        .where(score != 0)
-        .groupBy(*curve, score)
+        .where(F.col("p") != 0)
+        .groupBy(*groups, "lithology", "p")
         .agg(F.count_if(is_hit).cast("double").alias("hits"), F.count_if(~is_hit).cast("double").alias("misses"))
     )
+
+
+def _class_totals(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per true class, its `n_positive` and `n_negative` rows, and whether all rows of the group are `scored`."""
+    group = Window.partitionBy(*groups)
+    negatives = F.sum("n_positive").over(group) - F.col("n_positive")
+    return (
+        pairs.groupBy(*groups, F.col("actual").alias("lithology"))
+        .agg(F.count("*").alias("n_positive"), F.bool_and(F.col("probs").isNotNull()).alias("scored"))
+        .withColumns({"n_negative": negatives, "scored": F.bool_and("scored").over(group)})
+    )
+
+
+def one_vs_rest_auc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The exact area under the ROC curve per true class, ties counting half, and its mean as `auc_macro`.
+
+    Rows are first counted per distinct score, and those counts are ranked across tasks. The area is null if a
+    group has a single class or a row without `probs`.
+    """
+    curve = [*groups, "lithology"]
+    score, hits, misses = F.col("p"), F.col("hits"), F.col("misses")
     sums = {
-        "wins": F.sum(hits * (F.col("misses_below") + misses / 2)),
+        "wins": F.sum(hits * (F.col("misses_before") + misses / 2)),
         "hits": F.sum(hits),
         "misses": F.sum(misses),
         "hits_above_zero": F.sum(F.when(score > 0, hits)),
         "misses_below_zero": F.sum(F.when(score < 0, misses)),
     }
-    ranked = with_total_before(tallies, curve, ["p"], "misses", "misses_below")
+    ranked = with_totals_before(_listed_tallies(pairs, groups), curve, ["p"], ["misses"])
     listed = ranked.groupBy(*curve).agg(*(total.alias(name) for name, total in sums.items()))
 
-    group = Window.partitionBy(*groups)
     positives, negatives = F.col("n_positive"), F.col("n_negative")
     zero_hits, zero_misses = positives - hits, negatives - misses
-    wins = F.col("wins") + F.col("hits_above_zero") * zero_misses + zero_hits * (F.col("misses_below_zero") + zero_misses / 2)
+    wins_of_zeros = zero_hits * (F.col("misses_below_zero") + zero_misses / 2)
+    wins = F.col("wins") + F.col("hits_above_zero") * zero_misses + wins_of_zeros
     return (
-        pairs.groupBy(*groups, F.col("actual").alias("lithology"))
-        .agg(F.count("*").alias("n_positive"), F.bool_and(F.col("probs").isNotNull()).alias("scored"))
+        _class_totals(pairs, groups)
         .join(listed, curve, "left")
         .fillna(0.0, list(sums))
-        .withColumn("n_negative", F.sum(positives).over(group) - positives)
-        .withColumn("auc", F.when(F.bool_and("scored").over(group), F.try_divide(wins / positives, negatives)))
-        .select(*curve, positives, negatives, "auc", F.avg("auc").over(group).alias("auc_macro"))
+        .withColumn("auc", F.when(F.col("scored"), F.try_divide(wins / positives, negatives)))
+        .select(*curve, positives, negatives, "auc", F.avg("auc").over(Window.partitionBy(*groups)).alias("auc_macro"))
+    )
+
+
+def roc_curves(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per true class and distinct score, the rates of true and false positives at or above that `threshold`.
+
+    Classes whose area is null in `one_vs_rest_auc` have no curve.
+    """
+    curve, amounts = [*groups, "lithology"], ["hits", "misses"]
+    hits, misses, positives, negatives = map(F.col, (*amounts, "n_positive", "n_negative"))
+    totals = materialize(_class_totals(pairs, groups).where(F.col("scored") & (negatives > 0)).drop("scored"))
+    listed = materialize(attach(_listed_tallies(pairs, groups), totals, curve))
+    at_zero = (
+        totals.join(listed.groupBy(*curve).agg(*(F.sum(name).alias(name) for name in amounts)), curve, "left")
+        .fillna(0.0, amounts)
+        .withColumns({"p": F.lit(0.0), "hits": positives - hits, "misses": negatives - misses})
+        .where(hits + misses > 0)
+    )
+    return with_totals_before(listed.unionByName(at_zero), curve, [F.desc("p")], amounts).select(
+        *curve,
+        F.col("p").alias("threshold"),
+        ((F.col("hits_before") + hits) / positives).alias("true_positive_rate"),
+        ((F.col("misses_before") + misses) / negatives).alias("false_positive_rate"),
     )
 
 

@@ -51,19 +51,21 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return ranges.withColumn(name, F.col("_serial") + shifts[F.col("_range")]).drop("_range", "_serial")
 
 
-def with_total_before(rows: DataFrame, groups: Sequence[str], order: Order, amount: str, name: str) -> DataFrame:
-    """Add the sum of `amount` over the earlier rows of each group. Group columns must not be null."""
-    ranges = _sorted_ranges(rows, [*groups, *order])
-    piece = [*groups, "_range"]
-    across = Window.partitionBy(*groups).orderBy("_range")
-    within = Window.partitionBy(*piece).orderBy("_serial")
-    carried = (
+def with_totals_before(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
+    """Add each amount's sum over the earlier rows of the group, as `<amount>_before`. Groups must not be null."""
+
+    def before(amount: str, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window) - F.col(amount)
+
+    ranges, piece = _sorted_ranges(rows, [*groups, *order]), [*groups, "_range"]
+    across, within = Window.partitionBy(*groups).orderBy("_range"), Window.partitionBy(*piece).orderBy("_serial")
+    carried = materialize(
         ranges.groupBy(*piece)
-        .agg(F.sum(amount).alias("_total"))
-        .select(*piece, (F.sum("_total").over(across) - F.col("_total")).alias("_carried"))
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .select(*piece, F.struct(*(before(amount, across).alias(amount) for amount in amounts)).alias("_carried"))
     )
-    before = F.col("_carried") + F.sum(amount).over(within) - F.col(amount)
-    return attach(ranges, materialize(carried), piece).withColumn(name, before).drop("_range", "_serial", "_carried")
+    totals = {f"{amount}_before": F.col("_carried")[amount] + before(amount, within) for amount in amounts}
+    return attach(ranges, carried, piece).withColumns(totals).drop("_range", "_serial", "_carried")
 
 
 def with_look_back(rows: DataFrame, groups: Sequence[str], order: Order, reach: int, columns: LookBack) -> DataFrame:

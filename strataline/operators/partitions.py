@@ -13,7 +13,7 @@ PLENTY_OF_TASK_ROWS = 100_000
 
 
 def task_count(rows: DataFrame, amount: float, least: float, most: float) -> int:
-    """Tasks for an amount of work: one per core where each gets the `least`, and more if any would exceed the `most`."""
+    """Tasks for an amount of work: one per core where each gets the `least`, and more if any got over the `most`."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, math.ceil(amount / least)), math.ceil(amount / most))
 

@@ -26,6 +26,9 @@ FENCE_TOLERANCE = 1e-9
 IMBALANCE_LIMIT = 3
 SKETCH_BITS = 15
 
+# The columns of `describe` that every report shows.
+SPREAD_COLUMNS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
+
 
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of the names that are columns of the table."""

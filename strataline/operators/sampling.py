@@ -18,6 +18,18 @@ TRAIN, VALIDATION = "train", "validation"
 VALIDATION_SHARE = Fraction(1, 5)
 
 
+def train_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split_name") == TRAIN)
+
+
+def validation_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split_name") == VALIDATION)
+
+
+def all_for_training(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("split_name", F.lit(TRAIN))
+
+
 def shuffle(rows: DataFrame, key: str, seed: int, name: str = "place_no") -> DataFrame:
     """Give every row a place 0..n-1 in a random order."""
     return with_position(rows, [random_order(seed, "shuffle", key), key], name)
@@ -113,7 +125,7 @@ def split_by_class(
 
 
 def folds_by_class(rows: DataFrame, label: str, key: str, folds: Mapping[str, int], seed: int = SEED) -> DataFrame:
-    """Add a column per named fold count. Dealing the labelled rows out class after class keeps all sizes within one."""
+    """Add a column per named fold count. Dealing the labelled rows out class by class keeps all sizes within one."""
     labelled = rows.where(F.col(label).isNotNull())
     placed = with_position(labelled, [label, random_order(seed, "folds", key), key], "_place")
     return placed.withColumns({name: (F.col("_place") % k).cast("int") for name, k in folds.items()}).drop("_place")

@@ -35,7 +35,8 @@ def _finite_forecasts(scores: DataFrame) -> DataFrame:
 
 def forecast_pairs(scores: DataFrame, windows: DataFrame) -> DataFrame:
     """Each distinct forecast with the id and `actual` target of its window, where both numbers are finite."""
-    truth = having_target(windows).select("row_id", "geology_id", F.col(position_column(TARGET_POSITION)).alias("actual"))
+    actual = F.col(position_column(TARGET_POSITION)).alias("actual")
+    truth = having_target(windows).select("row_id", "geology_id", actual)
     return _finite_forecasts(scores).join(truth, "row_id")
 
 

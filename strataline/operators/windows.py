@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.functions.arrays import (
@@ -15,6 +15,7 @@ from strataline.functions.arrays import (
     fill_nulls,
     finite_elements,
     packed,
+    unpacked,
 )
 from strataline.functions.hashing import is_window_id
 from strataline.functions.numeric import finite, is_finite
@@ -34,6 +35,11 @@ def pack(wide: DataFrame, positions: range = LAYOUT.positions, target_position:
     ).withColumn("values", finite_elements("values"))
 
 
+def unpack(windows: DataFrame, positions: range = LAYOUT.positions) -> DataFrame:
+    """The reverse of `pack`: a table of supplied windows with the first `positions` of `values`."""
+    return windows.selectExpr("row_id", "geology_id", *unpacked("values", position_columns(positions)))
+
+
 def having_target(wide: DataFrame, target_position: int = TARGET_POSITION) -> DataFrame:
     """The supplied windows that can be learned from."""
     if target_position < 1:
@@ -54,14 +60,6 @@ def to_long(windows: DataFrame, keep: Sequence[str], layout: WindowLayout = LAYO
     return points.withColumn("pos", F.col("pos") + layout.first_position)
 
 
-def to_realizations(windows: DataFrame, keep: Sequence[str], layout: WindowLayout = LAYOUT) -> DataFrame:
-    """One row per window, `realization` and future position. Realization 0 is the future and the others copy it."""
-    futures = windows.select(*keep, F.slice("values", -len(layout.future), len(layout.future)).alias("future"))
-    points = futures.select(*keep, F.posexplode_outer("future").alias("place", "value"))
-    realization = F.explode(F.sequence(F.lit(0), F.lit(layout.realizations - 1))).alias("realization")
-    return points.select(*keep, realization, (F.col("place") + 1).alias("pos"), "value")
-
-
 def with_past_stats(windows: DataFrame, layout: WindowLayout = LAYOUT) -> DataFrame:
     """Add the count, mean and sample deviation of the values before the anchor."""
     return (
@@ -72,21 +70,24 @@ def with_past_stats(windows: DataFrame, layout: WindowLayout = LAYOUT) -> DataFr
     )
 
 
+def target_of(values: str) -> Column:
+    """The forecast target among all positions of a window."""
+    return F.col(values)[LAYOUT.index(TARGET_POSITION)].alias("target")
+
+
 def summarize_generated(windows: DataFrame) -> DataFrame:
     """Generated windows without their values: where each came from, its past statistics and its target."""
-    target = F.col("values")[LAYOUT.index(TARGET_POSITION)].alias("target")
     return with_past_stats(windows).select(
-        "file_name", "start_idx", "n_points", "geology_id", "mean_past", "std_past", target
+        "file_name", "start_idx", "n_points", "geology_id", "mean_past", "std_past", target_of("values")
     )
 
 
 def compare_sides(merged: DataFrame) -> DataFrame:
     """Replace `values_x` and `values_y` by each side's target and value count, and their largest difference."""
-    target = LAYOUT.index(TARGET_POSITION)
     return merged.withColumns(
         {
-            "target_x": F.col("values_x")[target],
-            "target_y": F.col("values_y")[target],
+            "target_x": target_of("values_x"),
+            "target_y": target_of("values_y"),
             "n_values_x": count_present("values_x"),
             "n_values_y": count_present("values_y"),
             "max_abs_diff": F.array_max(F.zip_with("values_x", "values_y", lambda x, y: F.abs(x - y))),

@@ -11,20 +11,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataline.features.lithology import LithologyFeatures
 from strataline.functions.arrays import arg_max, fill_nulls, literal_array
-from strataline.layout import CATEGORIES, READINGS
 from strataline.models import presets
 from strataline.models.base import Learner, TrainingSet, fit
 from strataline.models.ensembles import VotingModel
-from strataline.models.experiments import Experiment, class_code, class_names, rank_trials, run_trials, with_prediction
+from strataline.models.experiments import Experiment, class_code, class_sizes, rank_trials, run_trials, with_prediction
 from strataline.models.linear import Logistic, LogisticModel
 from strataline.models.neighbours import NearestNeighbours
-from strataline.models.selection import loss_curve
+from strataline.models.selection import best_step_curve, loss_curve
+from strataline.models.store import save_model
 from strataline.models.trees.boosting import Boosting
 from strataline.operators.ordering import over_summary
-from strataline.operators.sampling import TRAIN, split_by_class
+from strataline.operators.sampling import all_for_training, split_by_class, train_rows
 from strataline.plans.features import dataset, lithology_matrices, read_logs
-from strataline.session import concurrently
+from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import read_table, require_columns, small_table
@@ -36,13 +37,21 @@ APPROXIMATE_REACH = 0.2
 
 def split_samples(samples: DataFrame) -> DataFrame:
     """The labelled rows of a lithology log with the `split_name` that all classification jobs share."""
-    return split_by_class(require_columns(samples, ["sample_id", "lithology"], "lithology_log"), "lithology", "sample_id")
+    require_columns(samples, ["sample_id", "lithology"], "lithology_log")
+    return split_by_class(samples, "lithology", "sample_id")
 
 
 def holdout_experiment(samples: DataFrame) -> Experiment:
     return Experiment.of_lithology(split_samples(samples))
 
 
+def save_main_classifier(outputs: OutputFolder, samples: DataFrame) -> str:
+    """Fit the main forest on all labelled samples, save it with its preparation as `model` and return the path."""
+    labelled = require_columns(samples, ["lithology"], "lithology_log").where(F.col("lithology").isNotNull())
+    experiment = Experiment.of_lithology(all_for_training(labelled), LithologyFeatures.fit(samples))
+    return save_model(outputs, "model", experiment.classifier(experiment.fit(presets.ROCK_FOREST)))
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> Experiment:
     return holdout_experiment(read_table(spark, data_dir, "lithology_log"))
 
@@ -59,9 +68,12 @@ def _classify(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame
 
 def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame, list[str]]:
     """All labelled samples, the test samples and the class names, on the features of `prepare_lithology_features`."""
-    samples, test = read_logs(spark, data_dir, READINGS + CATEGORIES)
-    classes = class_names(require_columns(samples, ["lithology"], "lithology_log"), "lithology")
-    rows, preparation = lithology_matrices(samples, test)
+    samples, test = read_logs(spark, data_dir)
+    require_columns(samples, ["lithology"], "lithology_log")
+    sizes, (rows, preparation) = side_by_side(
+        spark, lambda: class_sizes(samples, "lithology"), lambda: lithology_matrices(samples, test)
+    )
+    classes = list(sizes)
     rows = materialize(
         rows.select(
             "dataset",
@@ -71,7 +83,8 @@ def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[Training
         )
     )
     labelled = dataset(rows, "train").where(F.col("label").isNotNull())
-    return TrainingSet.of(labelled, len(preparation.names), len(classes)), dataset(rows, "test").drop("label"), classes
+    train = TrainingSet.of_classes(labelled, len(preparation.names), list(sizes.values()))
+    return train, dataset(rows, "test").drop("label"), classes
 
 
 def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +97,21 @@ def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, presets.ROCK_FOREST)
 
 
+def facies_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the facies code of the facies log with the main forest, from whatever sensors that log has."""
+    samples = read_table(spark, data_dir, "facies_log", ["row_id", "facies"])
+    # The logs name their key and sonic transit time differently, and codes are spelled more reliably than names.
+    renamed = samples.withColumnsRenamed({"row_id": "sample_id", "dtc": "dt"})
+    experiment = holdout_experiment(renamed.withColumn("lithology", F.col("facies").cast("string")))
+    return experiment.predict(experiment.fit(presets.ROCK_FOREST)).select(
+        F.col("key").alias("row_id"),
+        F.col("actual").cast("long").alias("facies"),
+        "split_name",
+        F.col("predicted").cast("long"),
+        "confidence",
+    )
+
+
 def extra_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify with 100 extremely randomised trees, which see all rows and draw their thresholds at random."""
     return _classify(spark, data_dir, presets.EXTRA_TREES)
@@ -117,10 +145,16 @@ def boosted_classifier(
     """Classify with multiclass gradient boosting, and write the training loss after each step as `loss_curve`."""
     experiment = _holdout(spark, data_dir)
     model = experiment.fit(Boosting(n_steps, max_depth, rate, row_share, balanced=balanced))
-    OutputFolder(spark, output_dir).write("loss_curve", loss_curve(model, experiment.rows.where(F.col("split_name") == TRAIN)))
+    OutputFolder(spark, output_dir).write("loss_curve", loss_curve(model, train_rows(experiment.rows)))
     return _by_sample(experiment.predict(model))
 
 
+def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the log loss of class-weighted boosting step by step, to see how many steps are worth taking."""
+    experiment = _holdout(spark, data_dir)
+    return best_step_curve(experiment.fit(presets.BALANCED_BOOSTING), experiment.rows, "loss")
+
+
 def voting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify by the mean probabilities of a forest, a tree and a boosted model, and show what each one gave."""
     experiment, members = _holdout(spark, data_dir), presets.SOFT_VOTE.members
@@ -153,7 +187,8 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test sample the majority class of its seven nearest training samples, found exactly."""
     train, test, classes = _scaled_train_and_test(spark, data_dir)
     votes = with_prediction(test.join(NearestNeighbours().fit(train).vote(test), "key", "left"), classes)
-    return votes.select(F.col("key").alias("sample_id"), "predicted", F.col("confidence").alias("vote_share"), "max_distance")
+    named = votes.withColumnsRenamed({"key": "sample_id", "confidence": "vote_share"})
+    return named.select("sample_id", "predicted", "vote_share", "max_distance")
 
 
 def approx_sample_neighbours(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
@@ -183,6 +218,8 @@ def compare_ensembles(spark: SparkSession, data_dir: str, output_dir: str | None
     trials = run_trials(experiment, {**presets.ENSEMBLES, "forest": presets.ROCK_FOREST})
     forest_f1 = F.max(F.when(F.col("model") == "forest", F.col("f1_macro"))).over(over_summary())
     gain = 100 * (F.col("f1_macro") - forest_f1)
-    return rank_trials(experiment, trials, OutputFolder(spark, output_dir)).select(
-        "model", "n_validation", "accuracy", "f1_macro", gain.alias("f1_gain"), (gain > 0).alias("beats_forest"), "rank_no"
+    return (
+        rank_trials(experiment, trials, OutputFolder(spark, output_dir))
+        .withColumns({"f1_gain": gain, "beats_forest": gain > 0})
+        .select("model", "n_validation", "accuracy", "f1_macro", "f1_gain", "beats_forest", "rank_no")
     )

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataline.functions.arrays import count_present
 from strataline.functions.hashing import SEED
+from strataline.layout import LAYOUT
 from strataline.operators.series import AXES, as_points
+from strataline.operators.windows import target_of, unpack
 from strataline.plans.horizons import publish_windows
 from strataline.sources import csv_files
 from strataline.sources.delivery import catalog, folder_of, is_csv, list_delivery, read_delivery, read_named_files
@@ -42,8 +45,17 @@ def _faulty(records: DataFrame) -> DataFrame:
     return records.where(F.col("fault").isNotNull()).select(_QUARANTINE)
 
 
+def _malformed() -> Column:
+    return F.col("fault").isNotNull().alias("malformed")
+
+
+def _with_row_ids(records: DataFrame) -> DataFrame:
+    """Parse the records once, and give each a unique `row_id` that rises along its file."""
+    return materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Write `horizon_points` and `quarantine`, and return the former."""
+    """Write `horizon_points` and `horizon_quarantine`, and return the former."""
     line_no = F.col("record_no").alias("line_no")
     accepted = records.where(F.col("status") == "ok").select("file_name", line_no, *AXES)
     set_aside = (
@@ -51,13 +63,14 @@ def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: Dat
         .transform(_faulty)
         .unionByName(csv_files.unusable_horizon_files(files), allowMissingColumns=True)
     )
-    return outputs.write_all({"horizon_points": lambda: accepted, "quarantine": lambda: set_aside})["horizon_points"]
+    tables = {"horizon_points": lambda: accepted, "horizon_quarantine": lambda: set_aside}
+    return outputs.write_all(tables)["horizon_points"]
 
 
 def ingest_horizon_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of per-well horizon files into one typed table, with each record's status.
 
-    Complete points are written as `horizon_points`. Other records and unusable files go to `quarantine`.
+    Complete points are written as `horizon_points`. Other records and unusable files go to `horizon_quarantine`.
     """
     files = _horizon_files(spark, data_dir)
     records = materialize(csv_files.horizon_records(files))
@@ -81,14 +94,34 @@ def folder_to_windows(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_facies_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load well-log files with differing headers into one table, matching columns by name and ignoring case.
 
-    Well-formed records are written as `facies_log` and the others to `quarantine`.
+    Well-formed records are written as `facies_log` and the others to `facies_quarantine`.
     """
     files = _csv_files(spark, data_dir, LOG_FOLDER)
-    records = materialize(csv_files.typed_records(files, csv_files.FACIES_FIELDS, ignore_case=True))
-    columns, malformed = ["file_path", "record_no", *csv_files.FACIES_FIELDS], F.col("fault").isNotNull()
-    tables = {"facies_log": lambda: records.where(~malformed).select(columns), "quarantine": lambda: _faulty(records)}
+    records = _with_row_ids(csv_files.typed_records(files, csv_files.FACIES_FIELDS, ignore_case=True))
+    tables = {
+        "facies_log": lambda: records.where(F.col("fault").isNull()).select("row_id", *csv_files.FACIES_FIELDS),
+        "facies_quarantine": lambda: _faulty(records),
+    }
+    OutputFolder(spark, output_dir).write_all(tables)
+    return records.select("file_path", "record_no", *csv_files.FACIES_FIELDS, _malformed())
+
+
+def ingest_window_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered window files into the tables that the forecasting jobs read, finding positions by header name.
+
+    Files with future positions go to `train_windows`, the others to `test_windows`, and malformed records to
+    `window_quarantine`. Returns each record's id, number of values and target.
+    """
+    records = _with_row_ids(csv_files.window_records(_csv_files(spark, data_dir, WINDOW_FOLDER)))
+    accepted = records.where(F.col("fault").isNull())
+    tables = {
+        "train_windows": lambda: unpack(accepted.where("has_future")),
+        "test_windows": lambda: unpack(accepted.where(~F.col("has_future")), LAYOUT.past),
+        "window_quarantine": lambda: _faulty(records),
+    }
     OutputFolder(spark, output_dir).write_all(tables)
-    return records.select(*columns, malformed.alias("malformed"))
+    n_values = count_present("values").alias("n_values")
+    return records.select("file_path", "record_no", "geology_id", n_values, target_of("values"), _malformed())
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

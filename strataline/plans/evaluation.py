@@ -13,6 +13,7 @@ from strataline.operators.metrics import (
     metrics_with_auc,
     one_vs_rest_auc,
     regression_metrics,
+    roc_curves,
 )
 from strataline.operators.scores import (
     VERSION,
@@ -30,7 +31,8 @@ from strataline.sources.storage import materialize
 from strataline.sources.tables import read_table
 
 RESULTS_SCHEMA = (
-    "model string, sample_id bigint, result_set int, predicted string, probs array<struct<lithology: string, p: double>>"
+    "model string, sample_id bigint, result_set int, predicted string, "
+    "probs array<struct<lithology: string, p: double>>"
 )
 
 
@@ -47,7 +49,8 @@ def merge_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Sets that the table already holds are skipped, so a stopped run resumes and a repeated one changes nothing.
     """
-    scores = read_table(spark, data_dir, "class_scores").select("model", "sample_id", "result_set", "predicted", "probs")
+    columns = ["model", "sample_id", "result_set", "predicted", "probs"]
+    scores = read_table(spark, data_dir, "class_scores", columns).select(columns)
     results = UpsertTable(OutputFolder(spark, output_dir), "results", RESULTS_SCHEMA, ["model"])
     for (number,) in scores.select("result_set").distinct().orderBy("result_set").toLocalIterator():
         if not results.has(number):
@@ -58,7 +61,8 @@ def merge_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the latest version of each classifier by macro-F1, and tell whether it reaches the 0.75 target."""
     scores, log = _class_tables(spark, data_dir)
-    metrics = metrics_with_auc(materialize(class_pairs(latest_versions(scores), log, with_probs=True)), ["model", "result_set"])
+    pairs = materialize(class_pairs(latest_versions(scores), log, with_probs=True))
+    metrics = metrics_with_auc(pairs, ["model", "result_set"])
     return leaderboard(metrics, "f1_macro").withColumn("meets_target", F.col("f1_macro") >= QUALITY_TARGET)
 
 
@@ -77,6 +81,11 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_vs_rest_auc(materialize(class_pairs(*_class_tables(spark, data_dir), with_probs=True)), VERSION)
 
 
+def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the points of those ROC curves, to choose the probability from which a rock class should raise an alert."""
+    return roc_curves(materialize(class_pairs(*_class_tables(spark, data_dir), with_probs=True)), VERSION)
+
+
 def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the latest version of each forecaster by R2, and tell whether it exceeds the 0.75 target."""
     scores, windows = _forecast_tables(spark, data_dir)

@@ -59,6 +59,15 @@ CLASS_AREAS = f"""
 SELECT *, avg(auc) OVER (PARTITION BY result_set, model) AS auc_macro FROM areas
 """
 
+CURVE_POINTS = f"""
+{_with_class_metrics(_distinct("class_scores"))}
+SELECT DISTINCT result_set, model, lithology, score AS threshold,
+       count(*) FILTER (positive) OVER above / n_positive AS true_positive_rate,
+       count(*) FILTER (NOT positive) OVER above / n_negative AS false_positive_rate
+FROM scored JOIN areas USING (result_set, model, lithology) WHERE auc IS NOT NULL
+WINDOW above AS (PARTITION BY result_set, model, lithology ORDER BY score DESC)
+"""
+
 CONFUSION_CELLS = f"""
 {_with_class_metrics(_distinct("class_scores"))},
 cells AS (

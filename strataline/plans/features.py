@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.features.encoding import UNSEEN, CategoryCodes, class_code_table, code_column, unseen_categories
-from strataline.features.lithology import LithologyFeatures, Petrophysics
+from strataline.features.lithology import LithologyFeatures, Petrophysics, feature_inputs
 from strataline.features.statistics import MedianFill, RobustScale
 from strataline.features.windows import WindowFeatures, with_raw_features
 from strataline.functions.arrays import count_nulls, finite_array, unpacked
@@ -34,10 +35,11 @@ def dataset(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("dataset") == name)
 
 
-def read_logs(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The training log and the test log, which must have every one of the `inputs` that the training log has."""
+def read_logs(spark: SparkSession, data_dir: str, inputs: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The training log and the test log, which must have the training log's feature columns, or its `inputs`."""
     log = read_table(spark, data_dir, "lithology_log", ["sample_id"])
-    return log, read_table(spark, data_dir, "lithology_test", ["sample_id", *present(log, inputs)])
+    needed = chain(*feature_inputs(log)) if inputs is None else present(log, inputs)
+    return log, read_table(spark, data_dir, "lithology_test", ["sample_id", *needed])
 
 
 def lithology_matrices(log: DataFrame, test: DataFrame) -> tuple[DataFrame, LithologyFeatures]:
@@ -72,7 +74,7 @@ def prepare_lithology_features(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes `features`, `scaled_features` and the test log's `unseen_categories`.
     """
-    rows, preparation = lithology_matrices(*read_logs(spark, data_dir, READINGS + CATEGORIES))
+    rows, preparation = lithology_matrices(*read_logs(spark, data_dir))
 
     def wide(array: str) -> DataFrame:
         return rows.selectExpr("dataset", "sample_id", *unpacked(array, preparation.names))

@@ -35,7 +35,8 @@ WITH logs AS (
     SELECT dataset, sample_id, {_finite(_READINGS)},
            coalesce(basins.code, -1)::INT AS basin_code, coalesce(mud_types.code, -1)::INT AS mud_type_code
     FROM (
-        SELECT 'train' AS dataset, * FROM lithology_log UNION ALL BY NAME SELECT 'test' AS dataset, * FROM lithology_test
+        SELECT 'train' AS dataset, * FROM lithology_log
+        UNION ALL BY NAME SELECT 'test' AS dataset, * FROM lithology_test
     ) {_codes("basin")} {_codes("mud_type")}
 ),
 train AS (SELECT * FROM logs WHERE dataset = 'train'),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from strataline.operators.distributions import density_curves, drift, histogram
 from strataline.operators.logs import largest_well
 from strataline.operators.ordering import with_rank
 from strataline.operators.profile import (
+    SPREAD_COLUMNS,
     class_readings,
     class_shares,
     describe,
@@ -30,11 +32,11 @@ from strataline.plans.samples import class_sample
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
 
+LOG_TABLES = ("facies_log", "lithology_log")
 SENSOR_BINS = 60
 CLASS_BINS = 30
 OUTLIER_FLAG_PCT = 1
 
-_SPREAD = ["mean", "std", "min_value", "q1", "median", "q3", "max_value"]
 _BOX = ["n_values", "q1", "median", "q3", "whisker_low", "whisker_high", "n_low", "n_high"]
 
 
@@ -77,10 +79,11 @@ def _gamma_by_class(log: DataFrame) -> DataFrame:
     return long_form(log.where(F.col("lithology").isNotNull()), present(log, ["gr"]), "reading", ["lithology"])
 
 
-def table_profile(spark: SparkSession, data_dir: str, tables=("facies_log", "lithology_log")) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOG_TABLES) -> DataFrame:
     """Describe the log tables: their shape, and each column's type, role and exact number of distinct values."""
     profiles = (
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in tables
+        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
     )
     return reduce(DataFrame.unionByName, profiles)
 
@@ -177,7 +180,7 @@ def facies_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
             "n_values",
             "n_null",
             percent("n_null", "n_rows").alias("null_pct"),
-            *_SPREAD,
+            *SPREAD_COLUMNS,
             "skewness",
             F.lit(n_wells).cast("long").alias("n_wells"),
         )
@@ -203,7 +206,7 @@ def write_lithology_profile(outputs: OutputFolder, log: DataFrame) -> DataFrame:
         return (
             with_empty_groups(stats, "column_name", readings)
             .withColumn("outlier_pct", percent("n_outliers", "n_rows"))
-            .select("column_name", "n_null", *_SPREAD, "low_fence", "high_fence", "n_outliers", "outlier_pct")
+            .select("column_name", "n_null", *SPREAD_COLUMNS, "low_fence", "high_fence", "n_outliers", "outlier_pct")
             .withColumn("flagged", F.coalesce(F.col("outlier_pct") > OUTLIER_FLAG_PCT, F.lit(False)))
         )
 

@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from strataline.features.lithology import LithologyFeatures
-from strataline.layout import CATEGORIES, READINGS
-from strataline.models import presets
-from strataline.models.experiments import Experiment
-from strataline.models.store import load_model, save_model
-from strataline.operators.sampling import TRAIN
+
+from strataline.models.store import load_model
 from strataline.operators.windows import summarize_generated
+from strataline.plans.classifiers import save_main_classifier
 from strataline.plans.features import read_logs
 from strataline.sources.outputs import OutputFolder
-from strataline.sources.tables import table_path
 from strataline.streaming.arrivals import HORIZON_SCHEMA, SAMPLE_SCHEMA, read_arrivals
 from strataline.streaming.horizons import ingest_lines, refresh_windows
 from strataline.streaming.samples import classify_arrivals, profile_daily
@@ -23,29 +17,30 @@ from strataline.streaming.samples import classify_arrivals, profile_daily
 def stream_horizon_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in horizon points as they arrive, store each line once, and keep a live summary per well."""
     outputs = OutputFolder(spark, output_dir)
-    return ingest_lines(read_arrivals(outputs, table_path(data_dir, "horizon_points"), HORIZON_SCHEMA), outputs)
+    return ingest_lines(read_arrivals(outputs, data_dir, "horizon_points", HORIZON_SCHEMA), outputs)
 
 
 def stream_window_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the result of `build_windows` current while points arrive, cutting only the wells that changed."""
     outputs = OutputFolder(spark, output_dir)
-    lines = read_arrivals(outputs, table_path(data_dir, "horizon_points"), HORIZON_SCHEMA)
+    lines = read_arrivals(outputs, data_dir, "horizon_points", HORIZON_SCHEMA)
     return summarize_generated(refresh_windows(lines, outputs))
 
 
 def stream_daily_sensor_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch incoming samples for failing sensors: daily counts, nulls and statistics of each reading per basin."""
     outputs = OutputFolder(spark, output_dir)
-    return profile_daily(read_arrivals(outputs, table_path(data_dir, "lithology_log"), SAMPLE_SCHEMA), outputs)
+    return profile_daily(read_arrivals(outputs, data_dir, "lithology_log", SAMPLE_SCHEMA), outputs)
+
 
+def stream_lithology_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Classify test samples as they arrive, with a saved model and its feature preparation.
 
-def stream_lithology_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify test samples as they arrive. The forest is fitted and saved once, so a resumed run keeps using it."""
+    Without a `model_path` the main forest is fitted and saved once, so a resumed run keeps using it.
+    """
     outputs = OutputFolder(spark, output_dir)
-    if not outputs.finished("model"):
-        log, _ = read_logs(spark, data_dir, READINGS + CATEGORIES)
-        examples = log.where(F.col("lithology").isNotNull()).withColumn("split_name", F.lit(TRAIN))
-        experiment = Experiment.of_lithology(examples, LithologyFeatures.fit(log))
-        save_model(outputs, "model", experiment.classifier(experiment.fit(presets.ROCK_FOREST)))
-    samples = read_arrivals(outputs, table_path(data_dir, "lithology_test"), SAMPLE_SCHEMA)
-    return classify_arrivals(samples, load_model(spark, outputs.path("model")), outputs)
+    model_path = model_path or outputs.finished("model") or save_main_classifier(outputs, read_logs(spark, data_dir)[0])
+    samples = read_arrivals(outputs, data_dir, "lithology_test", SAMPLE_SCHEMA)
+    return classify_arrivals(samples, load_model(spark, model_path), outputs)

@@ -11,7 +11,13 @@ from strataline.functions.numeric import as_column, percent
 from strataline.layout import LAYOUT, TARGET_POSITION, position_column
 from strataline.operators.correlation import correlate
 from strataline.operators.distributions import auto_histogram, density_curves
-from strataline.operators.profile import describe_with_outliers, long_form, rank_nulls, with_empty_groups
+from strataline.operators.profile import (
+    SPREAD_COLUMNS,
+    describe_with_outliers,
+    long_form,
+    rank_nulls,
+    with_empty_groups,
+)
 from strataline.operators.windows import pack, supervised_examples, to_long, validate_windows, with_past_stats
 from strataline.plans.horizons import matched_windows, read_windows
 from strataline.sources.outputs import OutputFolder
@@ -102,7 +108,7 @@ def window_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
         flagged = F.coalesce(percent("n_outliers", "n_rows") > OUTLIER_FLAG_PCT, F.lit(False))
         return (
             with_empty_groups(stats, "pos", LAYOUT.positions)
-            .select("pos", "n_rows", "n_null", "mean", "std", "min_value", "q1", "median", "q3", "max_value", "n_outliers")
+            .select("pos", "n_rows", "n_null", *SPREAD_COLUMNS, "n_outliers")
             .withColumn("flagged", flagged)
             .join(correlations, "pos", "left")
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.functions import csv_text
-from strataline.layout import TARGET_POSITION
+from strataline.layout import LAYOUT, TARGET_POSITION, WindowLayout
 from strataline.sources.delivery import name_of
 
 # Header names and types of the horizon files and of the facies files.
@@ -46,38 +46,41 @@ def _explode_records(split_files: DataFrame) -> DataFrame:
     )
 
 
+def _data_records(split_files: DataFrame) -> DataFrame:
+    number = F.col("record_no")
+    return _explode_records(split_files).where(number > 0).withColumn("record_no", number.cast("long"))
+
+
+def _fault(has_unfit_field: Column) -> Column:
+    return F.when(F.size("fields") != F.col("width"), "wrong number of fields").when(has_unfit_field, "not a number")
+
+
 def typed_records(files: DataFrame, types: Mapping[str, str], ignore_case: bool = False) -> DataFrame:
     """One row per data record, with the wanted columns found by header name, converted and named in lower case.
 
     `fault` says why a record is malformed, and all its values are then null. A column that a file lacks is null
-    too, and `has_all_columns` is false.
+    too, and `has_columns` is false.
     """
     header = F.transform("header", lambda name: F.lower(name)) if ignore_case else F.col("header")
     places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in types))
     located = _split_files(files).withColumns({"places": places, "width": F.size("header")}).drop("header")
     raw = {name.lower(): F.get("fields", F.col("places")[place]) for place, name in enumerate(types)}
-    converted = (
-        _explode_records(located)
-        .where(F.col("record_no") > 0)
-        .withColumns({name: csv_text.CONVERSIONS[kind](raw[name]) for name, kind in zip(raw, types.values())})
-    )
+    converted = {name: csv_text.CONVERSIONS[kind](raw[name]) for name, kind in zip(raw, types.values())}
     unfit = reduce(or_, (F.col(name).isNull() & ~csv_text.is_missing(field) for name, field in raw.items()))
-    fault = F.when(F.size("fields") != F.col("width"), "wrong number of fields").when(unfit, "not a number")
-    return converted.withColumn("fault", fault).select(
-        "file_path",
-        "record_no",
-        *(F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in raw),
-        "fault",
-        "record",
-        (F.array_min("places") >= 0).alias("has_all_columns"),
-    ).withColumn("record_no", F.col("record_no").cast("long"))
+    return (
+        _data_records(located)
+        .withColumns(converted)
+        .withColumn("fault", _fault(unfit))
+        .withColumns({name: F.when(F.col("fault").isNull(), F.col(name)) for name in raw})
+        .select("file_path", "record_no", *raw, "fault", "record", (F.array_min("places") >= 0).alias("has_columns"))
+    )
 
 
 def horizon_records(files: DataFrame) -> DataFrame:
     """The records of the files that have both coordinates, each with a `status`: ok, missing or malformed."""
     incomplete = reduce(or_, (F.col(name.lower()).isNull() for name in HORIZON_FIELDS))
     status = F.when(F.col("fault").isNotNull(), "malformed").when(incomplete, "missing").otherwise("ok")
-    records = typed_records(files, HORIZON_FIELDS).where("has_all_columns").drop("has_all_columns")
+    records = typed_records(files, HORIZON_FIELDS).where("has_columns").drop("has_columns")
     return records.withColumns({"file_name": name_of("file_path"), "status": status})
 
 
@@ -93,6 +96,41 @@ def unusable_horizon_files(files: DataFrame) -> DataFrame:
     return _split_files(files).select("file_path", fault.alias("fault")).where(F.col("fault").isNotNull())
 
 
+def _position_of(name: Column) -> Column:
+    """The signed position that a header name stands for. `_x` marks the supplied side of a merged file."""
+    return F.when(name.rlike(r"\A-?[0-9]{1,9}(?:_x)?\z"), F.substring_index(name, "_", 1).cast("int"))
+
+
+def window_records(files: DataFrame, layout: WindowLayout = LAYOUT) -> DataFrame:
+    """Like `typed_records` for window files, with all positions in one array, `values`.
+
+    `has_future` tells the files to learn from from those that are to be forecast.
+    """
+
+    def place_in(names: str, wanted: Column | str) -> Column:
+        return (F.array_position(names, wanted) - 1).cast("int")
+
+    positions = F.sequence(F.lit(layout.positions[0]), F.lit(layout.positions[-1]))
+    per_file = {
+        "places": F.transform(positions, lambda position: place_in("positions", position)),
+        "id_place": place_in("header", "geology_id"),
+        "has_future": F.coalesce(F.array_max("positions") > 0, F.lit(False)),
+        "width": F.size("header"),
+    }
+    located = _split_files(files).withColumn("positions", F.transform("header", _position_of)).withColumns(per_file)
+    is_unfit = F.zip_with("values", "raw", lambda value, field: value.isNull() & ~csv_text.is_missing(field))
+    fault = F.when(F.array_max("places") < 0, "no position columns").otherwise(_fault(F.array_contains(is_unfit, True)))
+    window = {"geology_id": csv_text.as_text(F.get("fields", F.col("id_place"))), "values": F.col("values")}
+    return (
+        _data_records(located.drop("header", "positions"))
+        .withColumn("raw", F.transform("places", lambda place: F.get("fields", place)))
+        .withColumn("values", F.transform("raw", csv_text.as_number))
+        .withColumn("fault", fault)
+        .withColumns({name: F.when(F.col("fault").isNull(), column) for name, column in window.items()})
+        .select("file_path", "record_no", *window, "fault", "record", "has_future")
+    )
+
+
 def _cells(split_files: DataFrame) -> DataFrame:
     """One row per record and header column. Fields beyond the header are ignored; absent ones are null."""
     return (
@@ -156,7 +194,7 @@ def header_roles(files: DataFrame, target_position: int = TARGET_POSITION) -> Da
     """
 
     def located(name: Column, place: Column) -> Column:
-        position = F.when(name.rlike(r"\A-?[0-9]{1,9}(?:_x)?\z"), F.substring_index(name, "_", 1).cast("int"))
+        position = _position_of(name)
         role = F.when(position <= 0, "past").when(position > 0, "future").when(name == "geology_id", "id")
         return F.struct(
             (~role.eqNullSafe("past")).alias("after_past"),
@@ -166,7 +204,7 @@ def header_roles(files: DataFrame, target_position: int = TARGET_POSITION) -> Da
             role.otherwise("other").alias("column_role"),
         )
 
-    def first_column(matches) -> Column:
+    def first_column(matches: Callable[[Column], Column]) -> Column:
         return F.get(F.filter("columns", lambda column: matches(column["pos"])), 0)["column_no"]
 
     target = F.coalesce(first_column(lambda pos: pos == target_position), first_column(lambda pos: pos > 0))

@@ -8,8 +8,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strataline.sources.storage import exists, qualified, require_path
-from strataline.sources.tables import read_table, small_table, table_path
+from strataline.sources.storage import qualified, require_path
+from strataline.sources.tables import find_table, read_table, small_table
 
 PACKED_TABLE = "dataset_files"
 PREVIEW_FILES = 2
@@ -28,7 +28,7 @@ def is_csv() -> Column:
 
 
 def _is_packed(spark: SparkSession, root: str) -> bool:
-    return exists(spark, table_path(root, PACKED_TABLE))
+    return find_table(spark, root, PACKED_TABLE) is not None
 
 
 def _scan_files(spark: SparkSession, root: str, *paths: str) -> DataFrame:

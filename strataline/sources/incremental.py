@@ -14,6 +14,8 @@ from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import children, materialize
 from strataline.sources.tables import small_table
 
+BATCHES_PER_SNAPSHOT = 20
+
 _BATCH = "batch_"
 
 
@@ -21,7 +23,7 @@ class AppendTable:
     """A table that grows by numbered batches. Writing a batch again supersedes it, so a retry doubles nothing."""
 
     def __init__(self, outputs: OutputFolder, name: str, schema: str):
-        self._folder = OutputFolder(outputs.spark, f"{outputs.root}/{name}")
+        self._folder = outputs.subfolder(name)
         self._schema = schema
 
     def has(self, batch: int) -> bool:
@@ -30,24 +32,33 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         rows.to(StructType.fromDDL(self._schema)).write.parquet(self._folder.new_path(f"{_BATCH}{batch}"))
 
+    def finished_batches(self, since: float = -math.inf, before: float = math.inf) -> dict[int, str]:
+        """The paths of the finished batches numbered from `since` up to but excluding `before`."""
+        names = (name for name in children(self._folder.spark, self._folder.root) if name.startswith(_BATCH))
+        numbers = (int(name.removeprefix(_BATCH)) for name in names)
+        paths = {number: self._folder.finished(f"{_BATCH}{number}") for number in numbers if since <= number < before}
+        return {number: path for number, path in paths.items() if path}
+
     def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
-        """The rows of the finished batches numbered from `since` up to but excluding `before`."""
-        spark = self._folder.spark
-        names = [name for name in children(spark, self._folder.root) if name.startswith(_BATCH)]
-        wanted = [name for name in names if since <= int(name.removeprefix(_BATCH)) < before]
-        paths = [path for path in map(self._folder.finished, wanted) if path]
+        spark, paths = self._folder.spark, self.finished_batches(since, before).values()
         return spark.read.schema(self._schema).parquet(*paths) if paths else small_table(spark, [], self._schema)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        return self.read(batch, batch + 1)
+
 
 class UpsertTable:
     """A table in which a batch replaces all rows of the keys it names and leaves other keys' files untouched.
 
-    The highest batch number wins, in whatever order the batches were written.
+    The highest batch number wins, in whatever order the batches were written. If they come `in_order`, as a stream's
+    do, the current rows are stored now and then, so that reading never has to go through more than a few batches.
     """
 
-    def __init__(self, outputs: OutputFolder, name: str, schema: str, keys: Sequence[str]):
-        self._changes = AppendTable(outputs, name, f"{schema}, _batch bigint, _cleared boolean")
-        self._keys = list(keys)
+    def __init__(self, outputs: OutputFolder, name: str, schema: str, keys: Sequence[str], in_order: bool = False):
+        stored = f"{schema}, _batch bigint, _cleared boolean"
+        self._changes = AppendTable(outputs, name, stored)
+        self._snapshots = AppendTable(outputs.subfolder(name), "snapshots", stored)
+        self._keys, self._in_order = list(keys), in_order
 
     def has(self, batch: int) -> bool:
         return self._changes.has(batch)
@@ -59,10 +70,18 @@ class UpsertTable:
             marks = clear.select(*self._keys, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._changes.append(batch, changes.withColumn("_batch", F.lit(batch)))
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        changes = self._changes.read(before=before)
+        if self._in_order and (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._snapshots.append(batch, self._current())
+
+    def _current(self) -> DataFrame:
+        last = max(self._snapshots.finished_batches(), default=None)
+        if last is None:
+            changes = self._changes.read()
+        else:
+            changes = self._snapshots.read_batch(last).union(self._changes.read(since=last + 1))
         latest = materialize(changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch")))
         current = attach(changes.where(~F.col("_cleared")), latest, [*self._keys, "_batch"], "left_semi")
-        return current.select(changes.columns).drop("_batch", "_cleared")
+        return current.select(changes.columns)
+
+    def read(self) -> DataFrame:
+        return self._current().drop("_batch", "_cleared")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strataline.session import concurrently
-from strataline.sources.storage import children, is_finished, scratch_folder
+from strataline.sources.storage import finished_version, next_version, scratch_folder
 from strataline.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -27,17 +26,12 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
-    def _versions(self, name: str) -> list[int]:
-        entries = children(self.spark, f"{self.root}/{name}")
-        return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry))
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:04d}"
+    def subfolder(self, name: str) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.root}/{name}")
 
     def finished(self, name: str) -> str | None:
         """The path of the output, or None if no run has finished it."""
-        newest_first = (self._version_path(name, version) for version in reversed(self._versions(name)))
-        return next((path for path in newest_first if is_finished(self.spark, path)), None)
+        return finished_version(self.spark, f"{self.root}/{name}")
 
     def path(self, name: str) -> str:
         path = self.finished(name)
@@ -46,7 +40,7 @@ class OutputFolder:
         return path
 
     def new_path(self, name: str) -> str:
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        path = next_version(self.spark, f"{self.root}/{name}")
         log.info("Writing %s", path)
         return path
 

@@ -56,6 +56,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name[1:]) for name in children(spark, folder) if re.fullmatch(r"v[0-9]{4,}", name))
+
+
+def finished_version(spark: SparkSession, folder: str) -> str | None:
+    """The highest of a folder's versions `v0001`, `v0002`, ... that is marked finished."""
+    newest_first = (f"{folder}/v{number:04d}" for number in reversed(_version_numbers(spark, folder)))
+    return next((path for path in newest_first if is_finished(spark, path)), None)
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/v{max(_version_numbers(spark, folder), default=0) + 1:04d}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext

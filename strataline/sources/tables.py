@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from strataline.functions.numeric import quoted
-from strataline.sources.storage import exists, require_path
+from strataline.sources.storage import exists, finished_version, require_path
 
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -32,14 +32,16 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if is_double else name for name, is_double in columns))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a Parquet table: `name.parquet`, or else a job's finished output of that name."""
+    path = f"{data_dir}/{name}.parquet"
+    return path if exists(spark, path) else finished_version(spark, f"{data_dir}/{name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read `name.parquet`, or else `name.csv` with its header in lower case, and check the required columns."""
-    parquet, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
-    if exists(spark, parquet):
+    """Read what `find_table` finds, or else `name.csv` with its header in lower case, and check its columns."""
+    csv = f"{data_dir}/{name}.csv"
+    if parquet := find_table(spark, data_dir, name):
         rows = spark.read.parquet(parquet)
     elif exists(spark, csv):
         rows = read_csv(spark, csv)

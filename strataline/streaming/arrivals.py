@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from strataline.layout import CATEGORIES, READINGS
 from strataline.session import concurrently
 from strataline.sources.outputs import OutputFolder
-from strataline.sources.storage import is_folder, require_path
+from strataline.sources.storage import is_folder
+from strataline.sources.tables import find_table
 
 HORIZON_SCHEMA = (
     "file_name string, line_no bigint, vs_approx_adjusted double, horizon_z_adjusted double, picked_at timestamp"
@@ -24,31 +28,58 @@ SAMPLE_SCHEMA = ", ".join(
     ]
 )
 N_BATCHES = 3
+MOST_FILES_PER_BATCH = 10_000
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTING_LOCK = threading.Lock()
 
-def read_arrivals(outputs: OutputFolder, path: str, schema: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream a Parquet table in about `n_batches` batches.
+
+def read_arrivals(outputs: OutputFolder, data_dir: str, table: str, schema: str) -> DataFrame:
+    """Stream a Parquet table in several batches.
 
     A folder is streamed in place, so a later run picks up the files that landed in the meantime. A table that
     is a single file is replayed from a copy that keeps its rows and their order but comes in several files.
     """
     spark = outputs.spark
-    table = spark.read.schema(schema).parquet(require_path(spark, path))
+    path = find_table(spark, data_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"Input table {table} not found in {data_dir}")
     if not is_folder(spark, path):
-        if not outputs.finished("arrivals"):
-            per_file = max(1, math.ceil(table.count() / n_batches))
-            table.write.option("maxRecordsPerFile", per_file).parquet(outputs.new_path("arrivals"))
-        return read_arrivals(outputs, outputs.path("arrivals"), schema, n_batches)
-    files_per_batch = max(1, len(table.inputFiles()) // n_batches)
+        copy = f"arriving_{table}"
+        if not outputs.finished(copy):
+            rows = spark.read.schema(schema).parquet(path)
+            per_file = max(1, math.ceil(rows.count() / N_BATCHES))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(outputs.new_path(copy))
+        path = outputs.path(copy)
+    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = min(max(1, n_files // N_BATCHES), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def catch_up(outputs: OutputFolder, **queries: DataStreamWriter) -> None:
-    """Run named queries until they have processed all that has arrived, each with its own checkpoint."""
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that start in here keep their state in RocksDB, unless the session has chosen a store."""
+    with _SETTING_LOCK:
+        chosen = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB_STORE)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE_SETTING)
+
+
+def catch_up(outputs: OutputFolder, queries: Mapping[str, DataStreamWriter], large_state: bool = False) -> None:
+    """Run named queries until they have processed all that has arrived, each with its own checkpoint.
+
+    `large_state` says that their state grows with the rows, so that it must not be held on the executors' heap.
+    """
 
     def run(name: str) -> None:
         writer = queries[name].option("checkpointLocation", f"{outputs.root}/checkpoints/{name}")
-        query = writer.trigger(availableNow=True).start()
+        with _state_on_disk(outputs.spark) if large_state else nullcontext():
+            query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

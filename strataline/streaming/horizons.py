@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strataline.functions.hashing import SEED
 from strataline.operators.chunks import cut_windows
-from strataline.operators.joins import attach
+from strataline.operators.joins import having_keys
 from strataline.operators.series import AXES, as_points, is_usable
 from strataline.session import side_by_side
 from strataline.sources.incremental import AppendTable, UpsertTable
@@ -15,13 +15,21 @@ from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.streaming.arrivals import HORIZON_SCHEMA, catch_up
 
-WELL_SCHEMA = (
-    "file_name string, n_lines bigint, n_usable bigint, x_min double, x_max double, z_sum double, last_picked_at timestamp"
+WELL_TOTALS_SCHEMA = (
+    "file_name string, n_lines bigint, n_usable bigint, "
+    "x_min double, x_max double, z_sum double, last_picked_at timestamp"
 )
 POINT_SCHEMA = "file_name string, line_no bigint, x double, z double"
 WINDOW_SCHEMA = "file_name string, start_idx bigint, n_points int, geology_id string, values array<double>"
 
-_COMBINE = {"n_lines": F.sum, "n_usable": F.sum, "x_min": F.min, "x_max": F.max, "z_sum": F.sum, "last_picked_at": F.max}
+_COMBINE = {
+    "n_lines": F.sum,
+    "n_usable": F.sum,
+    "x_min": F.min,
+    "x_max": F.max,
+    "z_sum": F.sum,
+    "last_picked_at": F.max,
+}
 
 
 def _first_arrivals(lines: DataFrame) -> DataFrame:
@@ -29,48 +37,55 @@ def _first_arrivals(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def _as_well_totals(lines: DataFrame) -> DataFrame:
+def _combined(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("file_name").agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()))
+
+
+def _well_totals(lines: DataFrame) -> DataFrame:
     x, z = (F.when(is_usable(), F.col(name)) for name in AXES)
-    return lines.select("file_name", F.lit(1), is_usable().cast("long"), x, x, z, "picked_at").toDF("file_name", *_COMBINE)
+    per_line = lines.select("file_name", F.lit(1), is_usable().cast("long"), x, x, z, "picked_at")
+    return _combined(per_line.toDF("file_name", *_COMBINE))
+
+
+def well_summary(outputs: OutputFolder) -> DataFrame:
+    """Per well, what `ingest_lines` has taken in so far. It can be read at any time and touches no stored point."""
+    totals = _combined(AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA).read())
+    return totals.withColumn("z_sum", F.try_divide("z_sum", "n_usable")).withColumnRenamed("z_sum", "z_mean")
 
 
 def ingest_lines(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Store each line once, in `points` or in `quarantine`, and return the `wells` summary kept up along the way."""
+    """Store each line once, in `points` or in `quarantine`, and each batch's `well_totals`. Returns `well_summary`."""
     points, quarantine = (AppendTable(outputs, name, HORIZON_SCHEMA) for name in ("points", "quarantine"))
-    wells = UpsertTable(outputs, "wells", WELL_SCHEMA, ["file_name"])
+    totals = AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA)
 
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-
-        def update_wells() -> None:
-            earlier = wells.read(before=number).join(batch.select("file_name").distinct(), "file_name", "left_semi")
-            totals = _as_well_totals(batch).unionByName(earlier).groupBy("file_name")
-            wells.upsert(number, totals.agg(*(combine(name).alias(name) for name, combine in _COMBINE.items())))
-
         side_by_side(
             outputs.spark,
-            update_wells,
             lambda: points.append(number, batch.where(is_usable())),
             lambda: quarantine.append(number, batch.where(~is_usable())),
+            lambda: totals.append(number, _well_totals(batch)),
         )
 
-    catch_up(outputs, ingest=_first_arrivals(lines).writeStream.foreachBatch(store))
-    return wells.read().withColumn("z_sum", F.try_divide("z_sum", "n_usable")).withColumnRenamed("z_sum", "z_mean")
+    catch_up(outputs, {"ingest": _first_arrivals(lines).writeStream.foreachBatch(store)}, large_state=True)
+    return well_summary(outputs)
 
 
 def refresh_windows(lines: DataFrame, outputs: OutputFolder, seed: int = SEED) -> DataFrame:
     """Keep `live_windows` equal to the windows of all points so far, and return it.
 
     Where a well is cut depends on its length, so a well with a new point is cut afresh and loses its old windows.
+    Only such wells' earlier points are read again.
     """
     points = AppendTable(outputs, "window_points", POINT_SCHEMA)
-    windows = UpsertTable(outputs, "live_windows", WINDOW_SCHEMA, ["file_name"])
+    windows = UpsertTable(outputs, "live_windows", WINDOW_SCHEMA, ["file_name"], in_order=True)
 
     def recut(batch: DataFrame, number: int) -> None:
-        points.append(number, batch)
-        changed = materialize(points.read(since=number, before=number + 1).select("file_name").distinct())
-        history = attach(points.read(before=number + 1), changed, ["file_name"], "left_semi")
+        points.append(number, batch.sortWithinPartitions("file_name"))
+        changed = materialize(points.read_batch(number).select("file_name").distinct())
+        history = having_keys(points.read(before=number + 1), changed, "file_name")
         windows.upsert(number, cut_windows(history, seed), clear=changed)
 
-    catch_up(outputs, refresh=_first_arrivals(as_points(lines)).writeStream.foreachBatch(recut))
+    new_points = _first_arrivals(as_points(lines))
+    catch_up(outputs, {"refresh": new_points.writeStream.foreachBatch(recut)}, large_state=True)
     return windows.read()

@@ -25,7 +25,7 @@ PREDICTION_SCHEMA = "sample_id bigint, well string, predicted string, confidence
 def profile_daily(samples: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Keep and return the `daily_profile` per UTC day, basin and reading. Samples without a time go to `untimed`."""
     keys = ["log_day", "basin", "reading"]
-    profile = UpsertTable(outputs, "daily_profile", PROFILE_SCHEMA, keys)
+    profile = UpsertTable(outputs, "daily_profile", PROFILE_SCHEMA, keys, in_order=True)
     has_time = F.col("logged_at").isNotNull()
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / SECONDS_PER_DAY).cast("int"))
     dated = samples.where(has_time).withColumns({"log_day": utc_day, "basin": F.coalesce("basin", F.lit(UNKNOWN))})
@@ -41,17 +41,24 @@ def profile_daily(samples: DataFrame, outputs: OutputFolder) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    catch_up(
-        outputs,
-        profile=days.writeStream.outputMode("update").foreachBatch(lambda changed, number: profile.upsert(number, changed)),
-        untimed=samples.where(~has_time).writeStream.format("parquet").option("path", f"{outputs.root}/untimed"),
-    )
+
+    def store(changed_days: DataFrame, number: int) -> None:
+        profile.upsert(number, changed_days)
+
+    queries = {
+        "profile": days.writeStream.outputMode("update").foreachBatch(store),
+        "untimed": samples.where(~has_time).writeStream.format("parquet").option("path", f"{outputs.root}/untimed"),
+    }
+    catch_up(outputs, queries)
     return profile.read()
 
 
 def classify_arrivals(samples: DataFrame, classifier: RockClassifier, outputs: OutputFolder) -> DataFrame:
     """Append each sample's class to `predictions` exactly once, and return that table."""
     predictions = AppendTable(outputs, "predictions", PREDICTION_SCHEMA)
-    scoring = samples.writeStream.foreachBatch(lambda batch, number: predictions.append(number, classifier.predict(batch)))
-    catch_up(outputs, scoring=scoring)
+
+    def store(batch: DataFrame, number: int) -> None:
+        predictions.append(number, classifier.predict(batch))
+
+    catch_up(outputs, {"scoring": samples.writeStream.foreachBatch(store)})
     return predictions.read()

@@ -50,8 +50,8 @@ def assert_rows(actual, expected: list[tuple], tolerance: float = 1e-9) -> None:
 
 def macro_f1(actual, predicted) -> float:
     actual, predicted = np.asarray(actual), np.asarray(predicted)
-    classes = set(actual) | set(predicted)
-    return np.mean([2 * np.sum((actual == c) & (predicted == c)) / np.sum([actual == c, predicted == c]) for c in classes])
+    marks = [(actual == name, predicted == name) for name in set(actual) | set(predicted)]
+    return np.mean([2 * np.sum(is_true & is_said) / (is_true.sum() + is_said.sum()) for is_true, is_said in marks])
 
 
 def r_squared(actual, predicted) -> float:

@@ -15,7 +15,9 @@ AWKWARD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -1.0, -999.25]
 HORIZON_HEADER = "VS_APPROX_adjusted,HORIZON_Z_adjusted"
 ODD_FILES = {
     "data/train_raw/long well.csv": f"\ufeff\r\n{HORIZON_HEADER}\r\n0,1\r\n\r\n 5 ,+2e0\r\n5,4\r\n5,4\r\n3300.5,-.5",
-    "data/train_raw/words.csv": f'{HORIZON_HEADER}\n1,inf\n1e999,2\n0x1,2\n1d,2\n NaN,1\nNaN,1\n"3","4."\n,\n \n1,2,3\n',
+    "data/train_raw/words.csv": (
+        f'{HORIZON_HEADER}\n1,inf\n1e999,2\n0x1,2\n1d,2\n NaN,1\nNaN,1\n"3","4."\n,\n \n1,2,3\n'
+    ),
     "data/train_raw/twice.csv": f'note,HORIZON_Z_adjusted,{HORIZON_HEADER}\n"a ""b"",\nc",1,2,x\n"",3,"4\n",x\n',
     "data/train_raw/lower.csv": f"{HORIZON_HEADER.lower()}\n1,2\n",
     "data/train_raw/header.csv": HORIZON_HEADER,
@@ -26,7 +28,8 @@ ODD_FILES = {
     "data/train_raw/old/deep.csv": f"{HORIZON_HEADER}\n1,2\n",
     "data/logs/a/b/ñ.csv": "Facies,well,GR,gr,x\n 1 , W 1 ,2,x,\n1.0,W,2,,\n9223372036854775808,W,2,,\n,NaN,  ,,\n",
     "data/windows/w/odd.csv": 'geology_id,-0,007,-1_x,-1,-1_y,1234567890,+1,"2\n",3,,100_y\n',
-    "data/windows/both.csv": "5,100_x,100,-2,geology_id\n1,2,3,4,g\n",
+    "data/windows/both.csv": "5,100_x,100,-2,geology_id\n1,2,3,4,g\n1,NaN,x, ,\ndeep,2,3,4,g\n1,2\n",
+    "data/windows/far.csv": "geology_id,301\ng,1\n",
     "types.csv": "a,b,c,FLUID,,a\n1,1,x,oil,\n-2,9223372036854775808\n+3,2,,oil,y,z,surplus\n4,1\n5,1\n6,1,,,,late\n",
     "train.csv": "label\nNaN\n\nshale\n",
 }
@@ -74,14 +77,15 @@ def _log(key):
 
 
 def _class_scores(rows, chance):
-    entries = [("Shale", 0.2), ("Shale", 0.7), ("Shale", inf), ("Coal", -0.5), (None, 0.9), ("Salt", 0.7), ("Coal", nan)]
+    listed = {"Shale": [0.2, 0.7, inf], "Coal": [-0.5, nan], None: [0.9], "Salt": [0.7]}
+    entries = [{"lithology": name, "p": p} for name, values in listed.items() for p in values]
     added = [
         {
             "sample_id": sample_id,
             "result_set": result_set,
             "model": "odd",
             "predicted": chance.choice(["Shale", "Salt", None]),
-            "probs": [{"lithology": name, "p": p} for name, p in chance.choices(entries, k=chance.randrange(5))] + [None],
+            "probs": [*chance.choices(entries, k=chance.randrange(5)), None],
             "scored_at": None,
         }
         for sample_id in sorted({row["sample_id"] for row in rows} | {-7})
@@ -92,7 +96,7 @@ def _class_scores(rows, chance):
 
 def _forecast_scores(rows, chance):
     versions = [("lonely", 1, 1.0), ("blank", 1, 2.0), ("blank", 2, inf)]
-    added = [{**rows[0], "model": model, "result_set": number, "prediction": value} for model, number, value in versions]
+    added = [rows[0] | dict(zip(("model", "result_set", "prediction"), version)) for version in versions]
     return rows + added + rows[:10]
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from strataline.plans import deliveries, horizons_sql
+from strataline.plans.windows import supervised_view
 from strataline.sources.csv_files import FACIES_FIELDS, HORIZON_FIELDS
 from strataline.sources.outputs import OutputFolder
 from tests.helpers import assert_rows, assert_same_rows, read_pandas, run_sql
@@ -136,6 +137,21 @@ def test_header_positions(spark, data_dir):
     assert_rows(deliveries.header_positions(spark, data_dir), expected)
 
 
+def test_window_records_become_tables_that_other_jobs_read(spark, data_dir, tmp_path):
+    expected, pasts = [], []
+    for path, header, records in parsed_files(data_dir, r"data/windows/.*\.csv"):
+        names = [name.removesuffix("_x") for name in header]
+        types = {"geology_id": "string", **dict.fromkeys(map(str, range(-299, 301)), "double")}
+        for number, record in enumerate(records, 1):
+            values = typed(names, record, types) if set(names) & set(list(types)[1:]) else None
+            summary = [None] * 3 if values is None else [values[0], 600 - values[1:].count(None), values[400]]
+            expected.append((path, number, *summary, values is None))
+            if summary[2] is not None:
+                pasts.append((values[0], [value or 0.0 for value in values[1:301]], values[400]))
+    assert_rows(deliveries.ingest_window_files(spark, data_dir, str(tmp_path)), expected)
+    assert_rows(supervised_view(spark, str(tmp_path)).select("geology_id", "features", "target"), pasts)
+
+
 def test_windows_from_files_equal_windows_from_their_points(spark, data_dir, tmp_path):
     as_table = write_first_rows(Path(data_dir), tmp_path, 0)
     columns = ["file_name", "line_no", "vs_approx_adjusted", "horizon_z_adjusted", "status"]
@@ -157,7 +173,7 @@ def test_rerun_stores_each_record_once_and_says_why_others_were_set_aside(spark,
         assert_rows(deliveries.ingest_horizon_files(spark, str(folder_tree), str(tmp_path)), expected)
     outputs = OutputFolder(spark, str(tmp_path))
     assert_rows(outputs.read("horizon_points"), [row[:4] for row in expected if row[4] == "ok"])
-    quarantine = outputs.read("quarantine").toPandas()
+    quarantine = outputs.read("horizon_quarantine").toPandas()
     assert quarantine.record_no.count() == sum(row[4] != "ok" for row in expected)
     faults = {Path(row.file_path).name: row.fault for row in quarantine[quarantine.record_no.isna()].itertuples()}
     assert faults["binary.csv"] == "unreadable file" and faults["blank.csv"] == "empty file"

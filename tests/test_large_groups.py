@@ -55,9 +55,9 @@ def test_positions_are_gapless_across_partitions(spark, skewed):
 
 
 def test_running_totals_carry_across_partitions(spark, skewed):
-    totals = ordering.with_total_before(spark.createDataFrame(skewed), ["name"], ["key"], "value", "before")
+    totals = ordering.with_totals_before(spark.createDataFrame(skewed), ["name"], ["key"], ["value"])
     ordered = skewed.sort_values("key")
-    expected = ordered.assign(before=ordered.groupby("name").value.cumsum() - ordered.value)
+    expected = ordered.assign(value_before=ordered.groupby("name").value.cumsum() - ordered.value)
     assert_rows(totals.select(*expected.columns), tuples(expected))
 
 
@@ -89,6 +89,14 @@ def test_attach_without_broadcast_gives_the_same_rows(spark, skewed, monkeypatch
     assert_rows(attached.select(*expected.columns), tuples(expected))
 
 
+@pytest.mark.parametrize("filter_keys", [1, 10])
+def test_rows_of_given_keys_by_filter_and_by_join(spark, skewed, monkeypatch, filter_keys):
+    monkeypatch.setattr(joins, "FILTER_KEYS", filter_keys)
+    keys = small_table(spark, [["hot"], ["rare"], ["absent"]], "name string")
+    found = joins.having_keys(spark.createDataFrame(skewed), keys, "name")
+    assert_rows(found, tuples(skewed[skewed.name.isin(["hot", "rare"])]))
+
+
 def test_merge_multiplies_repeated_keys_and_suffixes_shared_columns(spark, skewed):
     right = pd.DataFrame({"name": ["hot", "hot", "a", None], "value": [1.0, 2.0, 3.0, 4.0]})
     expected = skewed.merge(right, on="name")
@@ -99,7 +107,8 @@ def test_merge_multiplies_repeated_keys_and_suffixes_shared_columns(spark, skewe
 @pytest.mark.parametrize("inline_limit", [1, 100])
 def test_category_codes_as_a_list_and_as_a_table(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(encoding, "INLINE_CATEGORIES", inline_limit)
-    train = small_table(spark, [["oil"], [None], ["Unknown"], [""], ["\U0001f600"], ["\N{FULLWIDTH TILDE}"]], "mud string")
+    seen = ["oil", None, "Unknown", "", "\U0001f600", "\N{FULLWIDTH TILDE}"]
+    train = small_table(spark, [[value] for value in seen], "mud string")
     codes = encoding.CategoryCodes.fit(train, "mud")
     expected = [("", 0), (None, 1), ("oil", 2), ("\N{FULLWIDTH TILDE}", 3), ("\U0001f600", 4), ("Oil", -1)]
     test = small_table(spark, [[value] for value, _ in expected], "mud string")

@@ -1,6 +1,7 @@
 """The model jobs end to end: held-out accuracy, brute-force neighbours, and what each job writes."""
 
 import math
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +38,7 @@ def held_out(rows):
 
 
 def read_submission(outputs):
-    return pd.concat(map(pd.read_csv, Path(outputs.path("submission")).glob("*.csv")))
+    return pd.concat(map(pd.read_csv, sorted(Path(outputs.path("submission")).glob("*.csv"))))
 
 
 def seven_nearest(queries, candidates):
@@ -91,7 +92,8 @@ def test_sample_neighbours_against_brute_force(spark, request, folder):
     candidates, labels, queries = scaled_logs(data_dir)
     nearest, furthest = seven_nearest(queries.to_numpy(), candidates.to_numpy())
     votes = [labels.iloc[places].value_counts().sort_index() for places in nearest]
-    expected = [(key, count.idxmax(), count.max() / 7, reach) for key, count, reach in zip(queries.index, votes, furthest)]
+    winners, shares = [count.idxmax() for count in votes], [count.max() / 7 for count in votes]
+    expected = list(zip(queries.index, winners, shares, furthest))
     assert_rows(classifiers.knn_classifier(spark, data_dir), expected)
 
     found = classifiers.approx_sample_neighbours(spark, data_dir).toPandas()
@@ -127,6 +129,25 @@ def test_logistic_probabilities_sum_to_one(spark, odd_dir, outputs):
     assert outputs.read("convergence").first().converged
 
 
+def test_facies_are_learned_from_the_sensors_and_not_from_their_names(spark, small_dir):
+    validation = held_out(classifiers.facies_classifier(spark, small_dir).toPandas())
+    assert 0.75 < macro_f1(validation.facies, validation.predicted) < 0.99
+
+
+def test_classifier_loss_falls_and_the_best_step_is_marked(spark, tiny_dir):
+    curve = classifiers.classifier_loss_curve(spark, tiny_dir).toPandas().set_index("round_no").sort_index()
+    assert list(curve.index) == list(range(1, 101)) and curve.train_loss[100] < curve.train_loss[10] < np.log(7)
+    assert list(curve.index[curve.is_best]) == [curve.validation_loss.idxmin()]
+
+
+def test_a_saved_classifier_labels_a_log_without_the_training_table(spark, odd_dir, outputs, tmp_path):
+    labels = rock_typing.classify_test_log(spark, odd_dir, outputs.root).toPandas().sort_values("sample_id")
+    assert list(read_submission(outputs).itertuples(index=False)) == list(enumerate(labels.lithology))
+    shutil.copy(Path(odd_dir, "lithology_test.parquet"), tmp_path)
+    again = rock_typing.classify_test_log(spark, str(tmp_path), model_path=outputs.path("model"))
+    assert_rows(again, list(labels.itertuples(index=False)))
+
+
 def test_a_failing_model_is_recorded_and_ranked_last(spark, tiny_dir, outputs):
     experiment = classifiers.holdout_experiment(read_table(spark, tiny_dir, "lithology_log"))
     trials = run_trials(experiment, {"bottomless": Boosting(max_depth=25), "forest": Forest(n_trees=5)})
@@ -179,7 +200,8 @@ def test_no_well_is_split_between_folds(spark, small_dir):
 
 def test_settings_that_share_a_forest_score_as_if_fitted_alone(spark, tiny_dir):
     folds = selection.stratified_experiments(read_table(spark, tiny_dir, "lithology_log"), 2)
-    settings = [Forest(9), Forest(3, 2), Forest(3, 2, max_features="log2"), Forest(5, min_split=30), Forest(4, min_leaf=5)]
+    sharing = [Forest(9), Forest(3, 2), Forest(3, 2, max_features="log2"), Forest(5, min_split=30)]
+    settings = [*sharing, Forest(4, min_leaf=5)]
     expected = [
         (number, fold, len(rows), macro_f1(rows.actual, rows.predicted))
         for number, setting in enumerate(settings, 1)

@@ -133,7 +133,8 @@ def test_auc_counts_ties_half(spark):
 
 
 def test_r2_is_not_a_squared_correlation(spark):
-    pairs = small_table(spark, [("m", v, v + 1) for v in (1.0, 2.0, 3.0)], "model string, actual double, prediction double")
+    one_too_high = [("m", value, value + 1) for value in (1.0, 2.0, 3.0)]
+    pairs = small_table(spark, one_too_high, "model string, actual double, prediction double")
     assert_rows(metrics.regression_metrics(pairs, ["model"]), [("m", 3, -0.5, 1, 1)])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strataline.__main__ import find_jobs, main
 from strataline.plans import evaluation, evaluation_sql
+from strataline.sources import incremental
 from strataline.sources.incremental import UpsertTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import shared_folder
@@ -56,7 +57,17 @@ def test_upserts_replace_whole_keys_and_the_highest_batch_wins(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(4, failing(small_table(spark, [("b", 4)], SCHEMA)))
     assert_rows(table.read(), [("a", 3), ("b", 1)])
-    assert_rows(table.read(before=3), [("a", 9), ("b", 1), ("c", 1)])
+
+
+def test_reading_starts_from_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "totals", SCHEMA, ["name"], in_order=True)
+    table.upsert(0, small_table(spark, [("a", 0), ("b", 0), ("c", 0), ("d", 0)], SCHEMA))
+    for _ in range(2):
+        table.upsert(1, small_table(spark, [("a", 1)], SCHEMA), clear=small_table(spark, [("c", 0)], SCHEMA))
+    table.upsert(2, small_table(spark, [("b", 2)], SCHEMA))
+    (tmp_path / "totals/batch_0/v0001/_SUCCESS").unlink()
+    assert_rows(table.read(), [("a", 1), ("b", 2), ("d", 0)])
 
 
 def test_merging_results_resumes_after_a_stop(spark, tiny_dir, tmp_path):

@@ -81,7 +81,8 @@ def test_one_tree_equals_the_brute_force_tree(spark):
 
     labels = np.digitize(targets, [8, 11])
     model = replace(single, max_depth=2).fit(training_set(spark, features, labels, 3))
-    expected = greedy_tree(to_bins(model.trees.edges, features), np.eye(3)[labels], 1 / np.bincount(labels)[labels], 2, 9)
+    weights = 1 / np.bincount(labels)[labels]
+    expected = greedy_tree(to_bins(model.trees.edges, features), np.eye(3)[labels], weights, 2, 9)
     np.testing.assert_allclose(scores(spark, model, features), expected, atol=1e-3)
 
 
@@ -92,7 +93,9 @@ def test_full_depth_trees_on_many_features_reproduce_their_targets(spark):
     np.testing.assert_allclose(scores(spark, model, features)[:, 0], targets, 1e-5)
 
 
-@pytest.mark.parametrize("settings", [{}, {"random_cuts": True, "bootstrap": False}, {"feature_share": 0.5, "min_leaf": 3}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"random_cuts": True, "bootstrap": False}, {"feature_share": 0.5, "min_leaf": 3}]
+)
 def test_large_data_path_grows_and_scores_the_same_forest(spark, as_if_large, settings):
     learner, train, (unseen, _) = Forest(n_trees=7, **settings), training_set(spark, *blobs(600), 3), blobs(200, 1)
     small = learner.fit(train)
@@ -162,9 +165,9 @@ def test_boosted_stumps_and_a_first_tree_equal_brute_force(spark):
     features, targets = waves(300)
     for n_steps, depth in [(6, 1), (1, 3)]:
         model = Boosting(n_steps, depth, rate=0.5).fit(training_set(spark, features, targets))
-        expected = np.full((300, 1), targets.mean())
+        bins, expected = to_bins(model.edges, features), np.full((300, 1), targets.mean())
         for _ in range(n_steps):
-            expected += 0.5 * greedy_tree(to_bins(model.edges, features), targets[:, None] - expected, np.ones(300), depth)
+            expected += 0.5 * greedy_tree(bins, targets[:, None] - expected, np.ones(300), depth)
         np.testing.assert_allclose(scores(spark, model, features), expected, 1e-6)
 
 
