@@ -37,35 +37,48 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strataline", description="Well-log and horizon analytics on Apache Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; without one, all jobs are listed")
+    parser.add_argument("--describe", action="store_true", help="show what the job does instead of running it")
     parser.add_argument("--data", help="the folder with the input tables, or the top of a delivered folder tree")
     parser.add_argument("--output", help="the folder for the result and whatever else the job writes")
     parser.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a parameter")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    return parser
+
+
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _run(job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("strataline").setLevel(logging.INFO)
+    outputs, settings = OutputFolder(build_session(options.master), options.output), dict(options.set)
+    if "output_dir" in _defaults(job):
+        settings["output_dir"] = outputs.root
+    outputs.write(options.job, job(outputs.spark, options.data, **settings)).show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    jobs, parser = find_jobs(), _parser()
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if options.job not in jobs:
+    elif (job := jobs.get(options.job)) is None:
         parser.error(f"there is no job named {options.job}")
-    if not options.data:
+    elif options.describe:
+        defaults = {name: json.dumps(value) for name, value in _defaults(job).items() if name != "output_dir"}
+        print(inspect.getdoc(job), "", *(f"--set {name}={value}" for name, value in defaults.items()), sep="\n")
+    elif not options.data:
         parser.error("--data is required")
-
-    job, settings = jobs[options.job], dict(options.set)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if unknown := settings.keys() - accepted:
+    elif unknown := dict(options.set).keys() - _defaults(job).keys():
         parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("strataline").setLevel(logging.INFO)
-    outputs = OutputFolder(build_session(options.master), options.output)
-    if "output_dir" in accepted:
-        settings["output_dir"] = outputs.root
-    outputs.write(options.job, job(outputs.spark, options.data, **settings)).show()
+    else:
+        _run(job, options)
 
 
 if __name__ == "__main__":

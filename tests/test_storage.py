@@ -90,5 +90,7 @@ def test_command_line_runs_a_job_and_stores_its_result(spark, tiny_dir, tmp_path
 def test_command_line_lists_every_job(capsys):
     main([])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_jobs())
+    main(["scoring_sample", "--describe"])
+    assert "--set size=3000" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["class_balance", "--data", "anywhere", "--set", "colour=red"])
