@@ -24,7 +24,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
+            is_own = function.__module__ == module_info.name and not name.startswith("_")
+            if is_own and required == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs
 

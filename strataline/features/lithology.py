@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.features.encoding import CategoryCodes, code_column
 from strataline.features.statistics import MedianFill
-from strataline.functions.numeric import as_column, finite
+from strataline.functions.arrays import double_array
+from strataline.functions.numeric import finite, finite_number
 from strataline.layout import CATEGORIES, READINGS, SPLIT_COLUMNS
 from strataline.operators.profile import long_form, present, select_by_role
 from strataline.operators.quantiles import MEDIAN, exact_quantiles
@@ -32,15 +34,14 @@ DERIVED_FROM = {
 }
 
 
-def feature_inputs(log: DataFrame) -> tuple[list[str], list[str]]:
-    """A log's readings and its categories: the usual ones in their usual order, then any others by column role."""
-    others = log.drop(*READINGS, *CATEGORIES, *SPLIT_COLUMNS)
-    readings = [*present(log, READINGS), *select_by_role(others, "numeric").columns]
-    return readings, [*present(log, CATEGORIES), *select_by_role(others, "categorical").columns]
+def _inputs(log: DataFrame, usual: Sequence[str], role: str) -> list[str]:
+    """The usual columns of a role in their usual order, then any others that the log has."""
+    return [*present(log, usual), *select_by_role(log.drop(*READINGS, *CATEGORIES, *SPLIT_COLUMNS), role).columns]
 
 
-def _reading(name: str) -> Column:
-    return finite(as_column(name).cast("double"))
+def feature_inputs(log: DataFrame) -> list[str]:
+    """The columns that features are made from, which any log to be classified must have too."""
+    return [*_inputs(log, READINGS, "numeric"), *_inputs(log, CATEGORIES, "categorical")]
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,10 @@ class Petrophysics:
         names = [name for name, inputs in DERIVED_FROM.items() if set(inputs) <= set(log.columns)]
         return cls(names, *gr_range, rt_medians[0].median if rt_medians else None)
 
+    @cached_property
     def columns(self) -> list[Column]:
         """The derived features. One that is undefined or not finite is null."""
-        gr, rt, nphi, rhob, dt, dist_pilot = map(_reading, ("gr", "rt", "nphi", "rhob", "dt", "dist_pilot"))
+        gr, rt, nphi, rhob, dt, dist_pilot = map(finite_number, ("gr", "rt", "nphi", "rhob", "dt", "dist_pilot"))
         fitted = (self.gr_min, self.gr_max, self.rt_median)
         gr_min, gr_max, rt_median = (F.lit(value).cast("double") for value in fitted)
         formulas = {
@@ -92,13 +94,12 @@ class LithologyFeatures:
     @classmethod
     def fit(cls, log: DataFrame, n_rows: int | None = None) -> LithologyFeatures:
         n_rows = log.count() if n_rows is None else n_rows
-        readings, categories = feature_inputs(log)
+        readings, categories = _inputs(log, READINGS, "numeric"), _inputs(log, CATEGORIES, "categorical")
 
         def fit_numbers() -> tuple[Petrophysics, MedianFill]:
             petrophysics = Petrophysics.fit(log, n_rows)
-            numbers = [*map(_reading, readings), *petrophysics.columns()]
-            rows = log.select(F.array(*numbers).cast("array<double>").alias("features"))
-            return petrophysics, MedianFill.fit(rows, len(numbers), n_rows)
+            numbers = [*map(finite_number, readings), *petrophysics.columns]
+            return petrophysics, MedianFill.fit_each(log, numbers, n_rows)
 
         fit_codes = (partial(CategoryCodes.fit, log, name) for name in categories)
         (petrophysics, fill), *codes = side_by_side(log.sparkSession, fit_numbers, *fit_codes)
@@ -108,14 +109,18 @@ class LithologyFeatures:
     def categories(self) -> list[str]:
         return [codes.column for codes in self.codes]
 
+    @property
+    def inputs(self) -> list[str]:
+        return [*self.readings, *self.categories]
+
     @property
     def names(self) -> list[str]:
         return [*self.readings, *self.petrophysics.names, *map(code_column, self.categories)]
 
     def apply(self, log: DataFrame, absent: float | None = None) -> DataFrame:
         """Add the category codes and `features`. A feature that had no training value is `absent` throughout."""
-        require_columns(log, [*self.readings, *self.categories], "The log")
+        require_columns(log, self.inputs, "The log")
         for codes in self.codes:
             log = codes.apply(log)
-        numbers = self.fill.apply_each([*map(_reading, self.readings), *self.petrophysics.columns()], absent)
-        return log.withColumn("features", F.array(*numbers, *map(code_column, self.categories)).cast("array<double>"))
+        numbers = self.fill.apply_each([*map(finite_number, self.readings), *self.petrophysics.columns], absent)
+        return log.withColumn("features", double_array([*numbers, *map(code_column, self.categories)]))

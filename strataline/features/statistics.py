@@ -1,6 +1,7 @@
-"""Median filling and robust scaling of a `features` array.
+"""Median filling and robust scaling, of a `features` array or of `each` of a few separate columns.
 
 MLlib's `Imputer` and `RobustScaler` use approximate quantiles without interpolation; these use exact ones.
+Fitting takes `n_rows`, an upper bound on the number of rows, which decides how the quantiles are found.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataline.functions.arrays import literal_array
+from strataline.functions.arrays import double_array, literal_array
 from strataline.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
 
 SMALLEST_SPREAD = 1e-12
@@ -26,6 +27,10 @@ def _feature_quantiles(
     return {name: [found[place][name] if place in found else None for place in range(width)] for name in levels}
 
 
+def _as_features(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    return rows.select(double_array(columns).alias("features"))
+
+
 @dataclass(frozen=True)
 class MedianFill:
     medians: list[float | None]
@@ -34,6 +39,10 @@ class MedianFill:
     def fit(cls, rows: DataFrame, width: int, n_rows: int) -> MedianFill:
         return cls(_feature_quantiles(rows, width, MEDIAN, n_rows)["median"])
 
+    @classmethod
+    def fit_each(cls, rows: DataFrame, features: Sequence[Column], n_rows: int) -> MedianFill:
+        return cls.fit(_as_features(rows, features), len(features), n_rows)
+
     def apply(self, features: Column | str) -> Column:
         """Fill nulls with the medians. A feature without a median is null in every row."""
 
@@ -43,7 +52,7 @@ class MedianFill:
         return F.zip_with(features, literal_array(self.medians, "double"), filled)
 
     def apply_each(self, features: Sequence[Column], absent: float | None = None) -> list[Column]:
-        """`apply` for a few separate columns, in generated code. Features without a median are `absent`."""
+        """Like `apply`, except that a feature without a median is `absent`."""
         return [
             F.lit(absent).cast("double") if median is None else F.coalesce(feature, F.lit(median))
             for feature, median in zip(features, self.medians, strict=True)
@@ -61,7 +70,17 @@ class RobustScale:
         ranges = [0.0 if low is None else high - low for low, high in zip(found["q1"], found["q3"])]
         return cls(found["median"], [1.0 if spread < SMALLEST_SPREAD else spread for spread in ranges])
 
+    @classmethod
+    def fit_each(cls, rows: DataFrame, features: Sequence[Column], n_rows: int) -> RobustScale:
+        return cls.fit(_as_features(rows, features), len(features), n_rows)
+
     def apply(self, features: Column | str) -> Column:
         """(value - median) / IQR. Nulls stay null and outliers are not clipped."""
         centres, spreads = literal_array(self.centres, "double"), literal_array(self.spreads, "double")
         return F.transform(features, lambda value, place: (value - centres[place]) / spreads[place])
+
+    def apply_each(self, features: Sequence[Column]) -> list[Column]:
+        return [
+            (feature - F.lit(centre).cast("double")) / spread
+            for feature, centre, spread in zip(features, self.centres, self.spreads, strict=True)
+        ]

@@ -28,9 +28,9 @@ def finite_elements(values: Column | str) -> Column:
     return F.when(is_clean, as_column(values)).otherwise(F.transform(values, finite))
 
 
-def finite_array(columns: Sequence[str]) -> Column:
-    """A few columns as one array of doubles, with null for whatever is not finite."""
-    return F.array(*(finite(as_column(name).cast("double")) for name in columns)).cast("array<double>")
+def double_array(columns: Iterable[Column | str]) -> Column:
+    """An array of doubles, even if there are no columns."""
+    return F.array(*columns).cast("array<double>")
 
 
 def unpacked(array: str, names: Iterable[str], start: int = 0) -> list[str]:

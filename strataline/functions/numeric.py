@@ -19,12 +19,19 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number, null for null. Written as a range so that Parquet scans can push it down."""
-    return (as_column(value) > -math.inf) & (as_column(value) < math.inf)
+    column = as_column(value)
+    return (column > -math.inf) & (column < math.inf)
 
 
 def finite(value: Column | str) -> Column:
     """The value if it is finite, else null. Spark sorts NaN above infinity, so one comparison rules out both."""
-    return F.when(F.abs(as_column(value)) < math.inf, as_column(value))
+    column = as_column(value)
+    return F.when(F.abs(column) < math.inf, column)
+
+
+def finite_number(name: str) -> Column:
+    """A column of any numeric type as a finite double, else null."""
+    return finite(as_column(name).cast("double"))
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
 HOT_KEY_ROWS = 500_000
-FILTER_KEYS = 200
 SHARE = "_share"
 
 
@@ -54,14 +53,6 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return salted_join(rows, summary, keys, how)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in a materialized table. A few keys become a filter, by which scans skip whole files."""
-    few = [row[key] for row in keys.take(FILTER_KEYS + 1)]
-    if len(few) <= FILTER_KEYS:
-        return rows.where(F.col(key).isin(few))
-    return attach(rows, keys, [key], "left_semi").select(rows.columns)
-
-
 def merge_with_suffixes(
     left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y"), limit: int | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from strataline.functions.arrays import literal_array
-from strataline.functions.numeric import as_column, finite, percent, quoted, varies
+from strataline.functions.numeric import as_column, finite, finite_number, percent, quoted, varies
 from strataline.layout import ID_COLUMNS, TARGET_COLUMNS
 from strataline.operators.joins import attach
 from strataline.operators.ordering import over_summary, with_position, with_rank
@@ -60,7 +60,7 @@ def long_form(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence
     if not columns:
         nothing = [F.lit(None).cast("string").alias(name), F.lit(None).cast("double").alias("value")]
         return rows.select(*keep, *nothing).where(F.lit(False))
-    cleaned = [finite(as_column(column).cast("double")).alias(column) for column in columns]
+    cleaned = [finite_number(column).alias(column) for column in columns]
     return rows.unpivot(list(keep), cleaned, name, "value")
 
 

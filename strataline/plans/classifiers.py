@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataline.features.lithology import LithologyFeatures
+from strataline.features.lithology import LithologyFeatures, feature_inputs
+from strataline.features.matrices import dataset, lithology_matrices
 from strataline.functions.arrays import arg_max, fill_nulls, literal_array
 from strataline.models import presets
 from strataline.models.base import Learner, TrainingSet, fit
@@ -24,11 +25,11 @@ from strataline.models.store import save_model
 from strataline.models.trees.boosting import Boosting
 from strataline.operators.ordering import over_summary
 from strataline.operators.sampling import all_for_training, split_by_class, train_rows
-from strataline.plans.features import dataset, lithology_matrices, read_logs
 from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
-from strataline.sources.tables import read_table, require_columns, small_table
+from strataline.sources.tables import read_table, small_table
+from strataline.sources.wells import read_labelled_log, read_test_log
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,6 @@ APPROXIMATE_REACH = 0.2
 
 def split_samples(samples: DataFrame) -> DataFrame:
     """The labelled rows of a lithology log with the `split_name` that all classification jobs share."""
-    require_columns(samples, ["sample_id", "lithology"], "lithology_log")
     return split_by_class(samples, "lithology", "sample_id")
 
 
@@ -47,13 +47,13 @@ def holdout_experiment(samples: DataFrame) -> Experiment:
 
 def save_main_classifier(outputs: OutputFolder, samples: DataFrame) -> str:
     """Fit the main forest on all labelled samples, save it with its preparation as `model` and return the path."""
-    labelled = require_columns(samples, ["lithology"], "lithology_log").where(F.col("lithology").isNotNull())
+    labelled = samples.where(F.col("lithology").isNotNull())
     experiment = Experiment.of_lithology(all_for_training(labelled), LithologyFeatures.fit(samples))
     return save_model(outputs, "model", experiment.classifier(experiment.fit(presets.ROCK_FOREST)))
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> Experiment:
-    return holdout_experiment(read_table(spark, data_dir, "lithology_log"))
+    return holdout_experiment(read_labelled_log(spark, data_dir))
 
 
 def _by_sample(predictions: DataFrame, *more) -> DataFrame:
@@ -68,8 +68,8 @@ def _classify(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame
 
 def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame, list[str]]:
     """All labelled samples, the test samples and the class names, on the features of `prepare_lithology_features`."""
-    samples, test = read_logs(spark, data_dir)
-    require_columns(samples, ["lithology"], "lithology_log")
+    samples = read_labelled_log(spark, data_dir)
+    test = read_test_log(spark, data_dir, feature_inputs(samples))
     sizes, (rows, preparation) = side_by_side(
         spark, lambda: class_sizes(samples, "lithology"), lambda: lithology_matrices(samples, test)
     )

@@ -24,11 +24,11 @@ from strataline.operators.scores import (
     soft_vote,
     with_identity_line,
 )
-from strataline.plans.forecasting import write_submission
 from strataline.sources.incremental import UpsertTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import read_table
+from strataline.sources.wells import read_labelled_log, submit_forecasts
 
 RESULTS_SCHEMA = (
     "model string, sample_id bigint, result_set int, predicted string, "
@@ -37,7 +37,7 @@ RESULTS_SCHEMA = (
 
 
 def _class_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "class_scores"), read_table(spark, data_dir, "lithology_log", ["lithology"])
+    return read_table(spark, data_dir, "class_scores"), read_labelled_log(spark, data_dir)
 
 
 def _forecast_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -108,5 +108,5 @@ def blend_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Average the stored forecasts of each model's latest version per window, and write them as a `submission`."""
     scores, windows = _forecast_tables(spark, data_dir)
     blended = materialize(mean_forecast(latest_versions(scores), windows))
-    write_submission(OutputFolder(spark, output_dir), blended)
+    submit_forecasts(OutputFolder(spark, output_dir), blended)
     return blended

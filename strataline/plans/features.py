@@ -2,64 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import chain
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.features.encoding import UNSEEN, CategoryCodes, class_code_table, code_column, unseen_categories
-from strataline.features.lithology import LithologyFeatures, Petrophysics, feature_inputs
+from strataline.features.lithology import Petrophysics, feature_inputs
+from strataline.features.matrices import dataset, lithology_matrices, stacked, window_matrices
 from strataline.features.statistics import MedianFill, RobustScale
-from strataline.features.windows import WindowFeatures, with_raw_features
-from strataline.functions.arrays import count_nulls, finite_array, unpacked
-from strataline.layout import CATEGORIES, LAYOUT, READINGS, SENSORS
+from strataline.functions.arrays import unpacked
+from strataline.functions.numeric import finite_number
+from strataline.layout import CATEGORIES, READINGS, SENSORS
 from strataline.operators.joins import attach
 from strataline.operators.logs import depth_trends
-from strataline.operators.partitions import LEAST_TASK_WINDOWS, spread
 from strataline.operators.profile import present
-from strataline.operators.windows import pack
-from strataline.plans.horizons import read_windows
+from strataline.session import concurrently
 from strataline.sources.outputs import OutputFolder
-from strataline.sources.storage import materialize
 from strataline.sources.tables import read_table
+from strataline.sources.wells import read_labelled_log, read_test_log, read_windows
 
 
-def _stacked(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both tables with a `dataset` column. Columns that only the training table has are null for test rows."""
-    train, test = train.withColumn("dataset", F.lit("train")), test.withColumn("dataset", F.lit("test"))
-    return train.unionByName(test, allowMissingColumns=True)
-
-
-def dataset(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("dataset") == name)
-
-
-def read_logs(spark: SparkSession, data_dir: str, inputs: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The training log and the test log, which must have the training log's feature columns, or its `inputs`."""
-    log = read_table(spark, data_dir, "lithology_log", ["sample_id"])
-    needed = chain(*feature_inputs(log)) if inputs is None else present(log, inputs)
-    return log, read_table(spark, data_dir, "lithology_test", ["sample_id", *needed])
-
-
-def lithology_matrices(log: DataFrame, test: DataFrame) -> tuple[DataFrame, LithologyFeatures]:
-    """Both logs with `features` and `scaled_features`, and the preparation that was fitted on the training log."""
-    n_rows = log.count()
-    preparation = LithologyFeatures.fit(log, n_rows)
-    rows = materialize(preparation.apply(spread(_stacked(log, test), "sample_id", n_rows)).drop(*READINGS))
-    scale = RobustScale.fit(dataset(rows, "train"), len(preparation.names), n_rows)
-    return rows.withColumn("scaled_features", scale.apply("features")), preparation
-
-
-def window_matrices(train: DataFrame, test: DataFrame) -> tuple[DataFrame, WindowFeatures]:
-    """Both window tables with `features` and `scaled_features`, and the preparation fitted on the training table."""
-    n_rows = train.count()
-    both = _stacked(pack(train, LAYOUT.past), pack(test, LAYOUT.past).drop("target"))
-    windows = materialize(with_raw_features(spread(both, "row_id", n_rows, LEAST_TASK_WINDOWS)))
-    preparation = WindowFeatures.fit(dataset(windows, "train"), n_rows)
-    rows = preparation.apply(windows)
-    scale = RobustScale.fit(dataset(rows, "train"), len(preparation.names), n_rows)
-    return rows.withColumn("scaled_features", scale.apply("features")), preparation
+def _named(columns: list[Column], names: list[str]) -> list[Column]:
+    return [column.alias(name) for column, name in zip(columns, names, strict=True)]
 
 
 def prepare_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +37,8 @@ def prepare_lithology_features(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes `features`, `scaled_features` and the test log's `unseen_categories`.
     """
-    rows, preparation = lithology_matrices(*read_logs(spark, data_dir))
+    log = read_table(spark, data_dir, "lithology_log", ["sample_id"])
+    rows, preparation = lithology_matrices(log, read_test_log(spark, data_dir, feature_inputs(log)))
 
     def wide(array: str) -> DataFrame:
         return rows.selectExpr("dataset", "sample_id", *unpacked(array, preparation.names))
@@ -90,26 +54,25 @@ def prepare_lithology_features(spark: SparkSession, data_dir: str, output_dir: s
 def petrophysical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the shale index, log resistivity, cross-plot terms and acoustic impedance from the readings."""
     log = read_table(spark, data_dir, "lithology_log")
-    return log.select("sample_id", *Petrophysics.fit(log, log.count()).columns())
+    return log.select("sample_id", *Petrophysics.fit(log, log.count()).columns)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing readings in both logs with the training medians, and count each row's gaps."""
-    log, test = read_logs(spark, data_dir, READINGS)
-    readings = present(log, READINGS)
-    rows = _stacked(log, test).withColumn("features", finite_array(readings))
-    fill = MedianFill.fit(dataset(rows, "train"), len(readings), log.count())
-    filled = rows.withColumns({"filled": fill.apply("features"), "n_missing": count_nulls("features")})
-    return filled.selectExpr("dataset", "sample_id", *unpacked("filled", readings), "n_missing")
+    log = read_table(spark, data_dir, "lithology_log")
+    names = present(log, READINGS)
+    readings, test = [finite_number(name) for name in names], read_test_log(spark, data_dir, names)
+    filled = MedianFill.fit_each(log, readings, log.count()).apply_each(readings)
+    n_missing = sum((reading.isNull().cast("int") for reading in readings), F.lit(0)).alias("n_missing")
+    return stacked(log, test).select("dataset", "sample_id", *_named(filled, names), n_missing)
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre each sensor on its median and divide by its interquartile range, which spikes cannot distort."""
     log = read_table(spark, data_dir, "facies_log")
-    sensors = present(log, SENSORS)
-    rows = log.select("row_id", finite_array(sensors).alias("features"))
-    scale = RobustScale.fit(rows, len(sensors), log.count())
-    return rows.withColumn("scaled", scale.apply("features")).selectExpr("row_id", *unpacked("scaled", sensors))
+    names = present(log, SENSORS)
+    sensors = [finite_number(name) for name in names]
+    return log.select("row_id", *_named(RobustScale.fit_each(log, sensors, log.count()).apply_each(sensors), names))
 
 
 def categorical_encode(
@@ -119,10 +82,11 @@ def categorical_encode(
 
     An unseen value gets -1, or fails the job if `strict`.
     """
-    log, test = read_logs(spark, data_dir, CATEGORIES)
-    categories, rows = present(log, CATEGORIES), _stacked(log, test)
-    for column in categories:
-        rows = CategoryCodes.fit(log, column).apply(rows, strict)
+    log = read_table(spark, data_dir, "lithology_log")
+    categories = present(log, CATEGORIES)
+    rows = stacked(log, read_test_log(spark, data_dir, categories))
+    for fitted in concurrently(spark, lambda column: CategoryCodes.fit(log, column), categories):
+        rows = fitted.apply(rows, strict)
     OutputFolder(spark, output_dir).write("unseen_categories", unseen_categories(dataset(rows, "test"), categories))
     codes = [code_column(column) for column in categories]
     return rows.select("dataset", "sample_id", *codes, F.array_contains(F.array(*codes), UNSEEN).alias("has_unseen"))
@@ -130,7 +94,7 @@ def categorical_encode(
 
 def class_codes_and_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each labelled sample its class code and a weight that balances the classes, and write the `class_codes`."""
-    labels = read_table(spark, data_dir, "lithology_log", ["lithology"]).select("sample_id", "lithology")
+    labels = read_labelled_log(spark, data_dir).select("sample_id", "lithology")
     codes = OutputFolder(spark, output_dir).write("class_codes", class_code_table(labels, "lithology"))
     return attach(labels, codes, ["lithology"]).select("sample_id", "lithology", "class_code", "weight")
 

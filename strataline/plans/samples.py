@@ -19,12 +19,13 @@ from strataline.operators.sampling import (
 )
 from strataline.operators.windows import having_target
 from strataline.sources.tables import read_table
+from strataline.sources.wells import read_labelled_log
 
 ROWS_PER_CLASS = 400
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lithology_log", ["lithology"]).select("sample_id", "lithology")
+    return read_labelled_log(spark, data_dir).select("sample_id", "lithology")
 
 
 def class_sample(log: DataFrame, size: int = ROWS_PER_CLASS, seed: int = SEED) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strataline.models.store import load_model
 from strataline.operators.windows import summarize_generated
 from strataline.plans.classifiers import save_main_classifier
-from strataline.plans.features import read_logs
 from strataline.sources.outputs import OutputFolder
+from strataline.sources.wells import read_labelled_log
 from strataline.streaming.arrivals import HORIZON_SCHEMA, SAMPLE_SCHEMA, read_arrivals
 from strataline.streaming.horizons import ingest_lines, refresh_windows
 from strataline.streaming.samples import classify_arrivals, profile_daily
@@ -41,6 +41,6 @@ def stream_lithology_scoring(
     Without a `model_path` the main forest is fitted and saved once, so a resumed run keeps using it.
     """
     outputs = OutputFolder(spark, output_dir)
-    model_path = model_path or outputs.finished("model") or save_main_classifier(outputs, read_logs(spark, data_dir)[0])
+    saved = model_path or outputs.finished("model") or save_main_classifier(outputs, read_labelled_log(spark, data_dir))
     samples = read_arrivals(outputs, data_dir, "lithology_test", SAMPLE_SCHEMA)
-    return classify_arrivals(samples, load_model(spark, model_path), outputs)
+    return classify_arrivals(samples, load_model(spark, saved), outputs)

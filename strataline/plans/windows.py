@@ -19,9 +19,10 @@ from strataline.operators.profile import (
     with_empty_groups,
 )
 from strataline.operators.windows import pack, supervised_examples, to_long, validate_windows, with_past_stats
-from strataline.plans.horizons import matched_windows, read_windows
+from strataline.plans.horizons import matched_windows
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
+from strataline.sources.wells import read_windows
 from strataline.sources.window_csv import in_csv_files, read_window_csv, value_columns, write_window_csv
 
 OUTLIER_FLAG_PCT = 0.5

@@ -32,19 +32,18 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         rows.to(StructType.fromDDL(self._schema)).write.parquet(self._folder.new_path(f"{_BATCH}{batch}"))
 
-    def finished_batches(self, since: float = -math.inf, before: float = math.inf) -> dict[int, str]:
-        """The paths of the finished batches numbered from `since` up to but excluding `before`."""
+    def finished_batches(self, since: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The numbers of the finished batches from `since` up to but excluding `before`."""
         names = (name for name in children(self._folder.spark, self._folder.root) if name.startswith(_BATCH))
         numbers = (int(name.removeprefix(_BATCH)) for name in names)
-        paths = {number: self._folder.finished(f"{_BATCH}{number}") for number in numbers if since <= number < before}
-        return {number: path for number, path in paths.items() if path}
+        return sorted(number for number in numbers if since <= number < before and self.has(number))
 
-    def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
-        spark, paths = self._folder.spark, self.finished_batches(since, before).values()
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        spark, paths = self._folder.spark, [self._folder.path(f"{_BATCH}{batch}") for batch in batches]
         return spark.read.schema(self._schema).parquet(*paths) if paths else small_table(spark, [], self._schema)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self.read(batch, batch + 1)
+    def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
+        return self.read_batches(self.finished_batches(since, before))
 
 
 class UpsertTable:
@@ -78,7 +77,7 @@ class UpsertTable:
         if last is None:
             changes = self._changes.read()
         else:
-            changes = self._snapshots.read_batch(last).union(self._changes.read(since=last + 1))
+            changes = self._snapshots.read_batches([last]).union(self._changes.read(since=last + 1))
         latest = materialize(changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch")))
         current = attach(changes.where(~F.col("_cleared")), latest, [*self._keys, "_batch"], "left_semi")
         return current.select(changes.columns)

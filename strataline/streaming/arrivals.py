@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strataline.layout import CATEGORIES, READINGS
@@ -30,10 +27,6 @@ SAMPLE_SCHEMA = ", ".join(
 N_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SETTING_LOCK = threading.Lock()
-
 
 def read_arrivals(outputs: OutputFolder, data_dir: str, table: str, schema: str) -> DataFrame:
     """Stream a Parquet table in several batches.
@@ -53,33 +46,16 @@ def read_arrivals(outputs: OutputFolder, data_dir: str, table: str, schema: str)
             rows.write.option("maxRecordsPerFile", per_file).parquet(outputs.new_path(copy))
         path = outputs.path(copy)
     n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(max(1, n_files // N_BATCHES), MOST_FILES_PER_BATCH)
+    files_per_batch = min(max(1, math.ceil(n_files / N_BATCHES)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries that start in here keep their state in RocksDB, unless the session has chosen a store."""
-    with _SETTING_LOCK:
-        chosen = spark.conf.get(STATE_STORE_SETTING, None)
-        spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB_STORE)
-        try:
-            yield
-        finally:
-            if chosen is None:
-                spark.conf.unset(STATE_STORE_SETTING)
-
-
-def catch_up(outputs: OutputFolder, queries: Mapping[str, DataStreamWriter], large_state: bool = False) -> None:
-    """Run named queries until they have processed all that has arrived, each with its own checkpoint.
-
-    `large_state` says that their state grows with the rows, so that it must not be held on the executors' heap.
-    """
+def catch_up(outputs: OutputFolder, **queries: DataStreamWriter) -> None:
+    """Run named queries until they have processed all that has arrived, each with its own checkpoint."""
 
     def run(name: str) -> None:
         writer = queries[name].option("checkpointLocation", f"{outputs.root}/checkpoints/{name}")
-        with _state_on_disk(outputs.spark) if large_state else nullcontext():
-            query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

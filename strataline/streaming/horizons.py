@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strataline.functions.hashing import SEED
 from strataline.operators.chunks import cut_windows
-from strataline.operators.joins import having_keys
+from strataline.operators.joins import attach
 from strataline.operators.series import AXES, as_points, is_usable
 from strataline.session import side_by_side
 from strataline.sources.incremental import AppendTable, UpsertTable
@@ -16,76 +16,111 @@ from strataline.sources.storage import materialize
 from strataline.streaming.arrivals import HORIZON_SCHEMA, catch_up
 
 WELL_TOTALS_SCHEMA = (
-    "file_name string, n_lines bigint, n_usable bigint, "
+    "file_name string, batch bigint, first_line bigint, last_line bigint, n_lines bigint, n_usable bigint, "
     "x_min double, x_max double, z_sum double, last_picked_at timestamp"
 )
-POINT_SCHEMA = "file_name string, line_no bigint, x double, z double"
 WINDOW_SCHEMA = "file_name string, start_idx bigint, n_points int, geology_id string, values array<double>"
 
-_COMBINE = {
-    "n_lines": F.sum,
-    "n_usable": F.sum,
-    "x_min": F.min,
-    "x_max": F.max,
-    "z_sum": F.sum,
-    "last_picked_at": F.max,
-}
+_LINE = ["file_name", "line_no"]
 
 
-def _first_arrivals(lines: DataFrame) -> DataFrame:
-    """State is keyed by line and not by well, so a well with most of the lines still spreads over all tasks."""
-    return lines.dropDuplicates(["file_name", "line_no"])
-
-
-def _combined(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("file_name").agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()))
-
-
-def _well_totals(lines: DataFrame) -> DataFrame:
+def _well_totals(lines: DataFrame, batch: int) -> DataFrame:
     x, z = (F.when(is_usable(), F.col(name)) for name in AXES)
-    per_line = lines.select("file_name", F.lit(1), is_usable().cast("long"), x, x, z, "picked_at")
-    return _combined(per_line.toDF("file_name", *_COMBINE))
+    return lines.groupBy("file_name").agg(
+        F.lit(batch).alias("batch"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.count("*").alias("n_lines"),
+        F.count(x).alias("n_usable"),
+        F.min(x).alias("x_min"),
+        F.max(x).alias("x_max"),
+        F.sum(z).alias("z_sum"),
+        F.max("picked_at").alias("last_picked_at"),
+    )
 
 
-def well_summary(outputs: OutputFolder) -> DataFrame:
-    """Per well, what `ingest_lines` has taken in so far. It can be read at any time and touches no stored point."""
-    totals = _combined(AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA).read())
-    return totals.withColumn("z_sum", F.try_divide("z_sum", "n_usable")).withColumnRenamed("z_sum", "z_mean")
+def _batch_numbers(totals: DataFrame) -> list[int]:
+    return [row.batch for row in totals.select("batch").distinct().collect()]
 
 
-def ingest_lines(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Store each line once, in `points` or in `quarantine`, and each batch's `well_totals`. Returns `well_summary`."""
-    points, quarantine = (AppendTable(outputs, name, HORIZON_SCHEMA) for name in ("points", "quarantine"))
-    totals = AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA)
+class StoredLines:
+    """Every line taken in so far, once: in `points` if it is usable and else in `quarantine`.
 
-    def store(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
+    A line can come again at any time, so streaming state would have to remember them all for ever. Instead a batch
+    is compared with the stored lines. `well_totals`, a row per batch and well, tells which earlier batches can
+    hold any of its lines, and no others are read.
+    """
+
+    def __init__(self, outputs: OutputFolder):
+        self.points = AppendTable(outputs, "points", HORIZON_SCHEMA)
+        self.quarantine = AppendTable(outputs, "quarantine", HORIZON_SCHEMA)
+        self._totals = AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA)
+
+    def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
+        low, high = F.col("low"), F.col("high")
+        span = [F.min("line_no").alias("low"), F.max("line_no").alias("high")]
+        spans = materialize(lines.groupBy("file_name").agg(*span))
+        earlier = attach(self._totals.read(before=batch), spans, ["file_name"])
+        overlapping = _batch_numbers(earlier.where((F.col("first_line") <= high) & (F.col("last_line") >= low)))
+        stored = self.points.read_batches(overlapping).union(self.quarantine.read_batches(overlapping))
+        suspects = attach(stored.select(_LINE), spans, ["file_name"]).where(F.col("line_no").between(low, high))
+        # Lines are made distinct first. An anti join would be moved below that, and so gather all copies of a line.
+        marked = lines.distinct().join(suspects.select(*_LINE, F.lit(True).alias("seen")), _LINE, "left")
+        return marked.where(F.col("seen").isNull()).drop("seen")
+
+    def take_in(self, lines: DataFrame, batch: int) -> None:
+        """Store a batch's new lines. Only earlier batches count as seen, so a batch can be taken in again."""
+        new = materialize(self._unseen(lines, batch) if batch else lines.distinct())
         side_by_side(
-            outputs.spark,
-            lambda: points.append(number, batch.where(is_usable())),
-            lambda: quarantine.append(number, batch.where(~is_usable())),
-            lambda: totals.append(number, _well_totals(batch)),
+            new.sparkSession,
+            lambda: self.points.append(batch, new.where(is_usable())),
+            lambda: self.quarantine.append(batch, new.where(~is_usable())),
+            lambda: self._totals.append(batch, _well_totals(new, batch)),
+        )
+
+    def wells_with_new_points(self, batch: int) -> DataFrame:
+        return self._totals.read_batches([batch]).where(F.col("n_usable") > 0).select("file_name")
+
+    def points_of(self, wells: DataFrame) -> DataFrame:
+        """All usable lines of some wells, read from the batches that have any."""
+        batches = _batch_numbers(attach(self._totals.read(), wells, ["file_name"], "left_semi"))
+        return attach(self.points.read_batches(batches), wells, ["file_name"], "left_semi")
+
+    def summary(self) -> DataFrame:
+        """Per well, what has been taken in so far. It follows from the totals alone."""
+        return (
+            self._totals.read()
+            .groupBy("file_name")
+            .agg(
+                F.sum("n_lines").alias("n_lines"),
+                F.sum("n_usable").alias("n_usable"),
+                F.min("x_min").alias("x_min"),
+                F.max("x_max").alias("x_max"),
+                F.try_divide(F.sum("z_sum"), F.sum("n_usable")).alias("z_mean"),
+                F.max("last_picked_at").alias("last_picked_at"),
+            )
         )
 
-    catch_up(outputs, {"ingest": _first_arrivals(lines).writeStream.foreachBatch(store)}, large_state=True)
-    return well_summary(outputs)
+
+def ingest_lines(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Take a stream into `StoredLines` and return their summary."""
+    stored = StoredLines(outputs)
+    catch_up(outputs, ingest=lines.writeStream.foreachBatch(stored.take_in))
+    return stored.summary()
 
 
 def refresh_windows(lines: DataFrame, outputs: OutputFolder, seed: int = SEED) -> DataFrame:
     """Keep `live_windows` equal to the windows of all points so far, and return it.
 
     Where a well is cut depends on its length, so a well with a new point is cut afresh and loses its old windows.
-    Only such wells' earlier points are read again.
     """
-    points = AppendTable(outputs, "window_points", POINT_SCHEMA)
+    stored = StoredLines(outputs.subfolder("window_lines"))
     windows = UpsertTable(outputs, "live_windows", WINDOW_SCHEMA, ["file_name"], in_order=True)
 
-    def recut(batch: DataFrame, number: int) -> None:
-        points.append(number, batch.sortWithinPartitions("file_name"))
-        changed = materialize(points.read_batch(number).select("file_name").distinct())
-        history = having_keys(points.read(before=number + 1), changed, "file_name")
-        windows.upsert(number, cut_windows(history, seed), clear=changed)
+    def recut(arrived: DataFrame, batch: int) -> None:
+        stored.take_in(arrived, batch)
+        changed = stored.wells_with_new_points(batch)
+        windows.upsert(batch, cut_windows(as_points(stored.points_of(changed)), seed), clear=changed)
 
-    new_points = _first_arrivals(as_points(lines))
-    catch_up(outputs, {"refresh": new_points.writeStream.foreachBatch(recut)}, large_state=True)
+    catch_up(outputs, refresh=lines.writeStream.foreachBatch(recut))
     return windows.read()

@@ -45,11 +45,11 @@ def profile_daily(samples: DataFrame, outputs: OutputFolder) -> DataFrame:
     def store(changed_days: DataFrame, number: int) -> None:
         profile.upsert(number, changed_days)
 
-    queries = {
-        "profile": days.writeStream.outputMode("update").foreachBatch(store),
-        "untimed": samples.where(~has_time).writeStream.format("parquet").option("path", f"{outputs.root}/untimed"),
-    }
-    catch_up(outputs, queries)
+    catch_up(
+        outputs,
+        profile=days.writeStream.outputMode("update").foreachBatch(store),
+        untimed=samples.where(~has_time).writeStream.format("parquet").option("path", f"{outputs.root}/untimed"),
+    )
     return profile.read()
 
 
@@ -60,5 +60,5 @@ def classify_arrivals(samples: DataFrame, classifier: RockClassifier, outputs: O
     def store(batch: DataFrame, number: int) -> None:
         predictions.append(number, classifier.predict(batch))
 
-    catch_up(outputs, {"scoring": samples.writeStream.foreachBatch(store)})
+    catch_up(outputs, scoring=samples.writeStream.foreachBatch(store))
     return predictions.read()

@@ -89,14 +89,6 @@ def test_attach_without_broadcast_gives_the_same_rows(spark, skewed, monkeypatch
     assert_rows(attached.select(*expected.columns), tuples(expected))
 
 
-@pytest.mark.parametrize("filter_keys", [1, 10])
-def test_rows_of_given_keys_by_filter_and_by_join(spark, skewed, monkeypatch, filter_keys):
-    monkeypatch.setattr(joins, "FILTER_KEYS", filter_keys)
-    keys = small_table(spark, [["hot"], ["rare"], ["absent"]], "name string")
-    found = joins.having_keys(spark.createDataFrame(skewed), keys, "name")
-    assert_rows(found, tuples(skewed[skewed.name.isin(["hot", "rare"])]))
-
-
 def test_merge_multiplies_repeated_keys_and_suffixes_shared_columns(spark, skewed):
     right = pd.DataFrame({"name": ["hot", "hot", "a", None], "value": [1.0, 2.0, 3.0, 4.0]})
     expected = skewed.merge(right, on="name")

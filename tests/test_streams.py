@@ -15,6 +15,13 @@ from strataline.streaming.arrivals import HORIZON_SCHEMA
 from tests.helpers import assert_rows, assert_same_rows, read_pandas, run_sql
 
 
+def land(data_dir, name, lines):
+    landing = data_dir / "horizon_points.parquet"
+    landing.mkdir(exist_ok=True)
+    columns = ["file_name", "line_no", "vs_approx_adjusted", "horizon_z_adjusted"]
+    pq.write_table(pa.table(list(map(list, zip(*lines))), columns), landing / f"{name}.parquet")
+
+
 @pytest.fixture
 def stopped_and_resumed(spark, odd_dir, tmp_path, monkeypatch):
     """Run a job that stops once its second batch is stored but not yet committed, and then run it again."""
@@ -61,13 +68,23 @@ def test_streamed_classes_equal_those_of_the_saved_model(spark, stopped_and_resu
     assert_same_rows(streamed, at_once.select(streamed.column_names).toArrow(), 1e-15)
 
 
-def test_a_growing_well_loses_outdated_windows_and_others_are_not_rewritten(spark, tmp_path):
-    landing = tmp_path / "horizon_points.parquet"
-    landing.mkdir()
+def test_a_late_copy_is_found_without_reading_unrelated_batches(spark, tmp_path):
+    def deliver(name, lines):
+        land(tmp_path, name, lines)
+        return streams.stream_horizon_ingest(spark, str(tmp_path), str(tmp_path / "out"))
 
+    deliver("monday", [("a", 1, 0.0, 1.0), ("a", 2, None, 1.0), ("a", 4, 9.0, 3.0)])
+    deliver("tuesday", [("a", 5, 12.0, 5.0), ("b", 1, 0.0, 7.0)])
+    for part in tmp_path.glob("out/points/batch_1/v0001/part-*"):
+        # Made up for the test: a file that fails whatever reads it.
+        part.write_text("not Parquet")
+    wells = deliver("friday", [("a", 1, 0.0, 1.0), ("a", 2, None, 1.0), *[("a", 3, 4.0, 7.0)] * 2])
+    assert_rows(wells.drop("last_picked_at"), [("a", 5, 4, 0, 12, 4), ("b", 1, 1, 0, 0, 7)])
+
+
+def test_a_growing_well_loses_outdated_windows_and_others_are_not_rewritten(spark, tmp_path):
     def deliver(name, lines):
-        columns = ["file_name", "line_no", "vs_approx_adjusted", "horizon_z_adjusted"]
-        pq.write_table(pa.table(list(map(list, zip(*lines))), columns), landing / f"{name}.parquet")
+        land(tmp_path, name, lines)
         windows = streams.stream_window_refresh(spark, str(tmp_path), str(tmp_path / "out"))
         return windows.select("file_name", "start_idx", "n_points")
 
