@@ -23,7 +23,8 @@ from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
 LEAST_BLOCK_ROWS = 6_000
-MOST_BLOCK_CELLS = 8_000_000
+# Every block sends its own partial sums, so blocks are as large as a task can comfortably hold.
+MOST_BLOCK_BYTES = 128 * 2**20
 # The most partial sums that are added up in one place.
 FAN_IN = 16
 
@@ -63,10 +64,10 @@ class Blocks:
         cls,
         train: TrainingSet,
         encode: Callable[[np.ndarray], np.ndarray],
-        width: int,
+        row_bytes: int,
         least_rows: int = LEAST_BLOCK_ROWS,
     ) -> Blocks:
-        """Deal the rows at random into blocks, encoding their features into `width` columns."""
+        """Deal the rows at random into blocks and encode their features. Working on a row takes about `row_bytes`."""
 
         def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = [
@@ -79,7 +80,7 @@ class Blocks:
                 order = seeds.argsort()
                 yield arrays_row([seeds[order], features[order], labels[order]])
 
-        count = task_count(train.rows, train.n_rows, least_rows, MOST_BLOCK_CELLS / max(width, 1))
+        count = task_count(train.rows, train.n_rows, least_rows, MOST_BLOCK_BYTES / row_bytes)
         dealt = train.rows.select(row_seed().alias("seed"), "features", "label").repartition(count, "seed")
         packed = dealt.mapInArrow(pack_partition, "arrays binary").withColumn("block_no", F.spark_partition_id())
         return cls(materialize(packed), count)

@@ -164,4 +164,4 @@ def rank_trials(experiment: Experiment, trials: Mapping[str, Trial], outputs: Ou
         "model string, n_validation bigint, fit_seconds double, error string",
     )
     metrics = fits.join(measure(predictions, ["model"]).drop("n_rows"), "model", "left")
-    return outputs.write("ranking", leaderboard(metrics, score))
+    return outputs.report("ranking", leaderboard(metrics, score))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from strataline.models.blocks import Blocks
 # No bin lies above this cut, so a node that has it sends every row left.
 NO_CUT = 255
 SKETCH_ACCURACY = 1000
+# What a row needs besides its bins while trees are grown: its label, seed, margins and place in the tree.
+WORKING_BYTES = 100
 
 
 def to_bins(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -54,4 +57,4 @@ class BinnedSet:
             # An edge at the maximum separates nothing. One at the minimum still tells a nearly constant feature apart.
             distinct = np.unique([edge if edge < high else low for edge in quantiles]) if low < high else []
             edges[feature, : len(distinct)] = distinct
-        return cls(train, edges, Blocks.pack(train, lambda features: to_bins(edges, features), train.n_features))
+        return cls(train, edges, Blocks.pack(train, partial(to_bins, edges), train.n_features + WORKING_BYTES))

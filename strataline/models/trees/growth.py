@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strataline.models.batches import arrays_of, arrays_row, mix, uniform
 from strataline.models.blocks import Arrays, Block, Blocks
-from strataline.models.trees.binning import BinnedSet
+from strataline.models.trees.binning import WORKING_BYTES, BinnedSet
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.splits import Members, OpenNodes, SplitRules, Splits
 from strataline.operators.partitions import task_count
@@ -27,7 +27,6 @@ from strataline.operators.partitions import task_count
 # A part is worth a task from this many tallies per level on, and its rows may take up this much memory.
 LEAST_PART_TALLIES = 200_000
 MOST_PART_BYTES = 96 * 2**20
-BYTES_PER_MEMBER = 100
 MEMBERS_AT_ONCE = 400_000
 MOST_TOP_NODES = 4_000_000
 MOST_DRAWS = 12
@@ -195,7 +194,7 @@ def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Top, DataFra
     """The top of a forest and the table of its subtrees, which is not yet computed."""
     train, n_trees = binned.train, len(bags.tree_seeds)
     least_rows = LEAST_PART_TALLIES / rules.n_candidates
-    most_rows = MOST_PART_BYTES / (train.n_features + BYTES_PER_MEMBER)
+    most_rows = MOST_PART_BYTES / (train.n_features + WORKING_BYTES)
     n_tasks = task_count(train.rows, n_trees * train.n_rows, least_rows, most_rows)
     part_rows = n_trees * train.n_rows / n_tasks
     trees_per_run = math.ceil(n_trees / (n_tasks * math.ceil(part_rows / MEMBERS_AT_ONCE)))

@@ -171,7 +171,8 @@ def logistic_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
     train, test, classes = _scaled_train_and_test(spark, data_dir)
     model = fit(Logistic(), train)
     outcome = [(model.solution.converged, model.solution.n_passes)] if isinstance(model, LogisticModel) else []
-    OutputFolder(spark, output_dir).write("convergence", small_table(spark, outcome, "converged boolean, n_passes int"))
+    convergence = small_table(spark, outcome, "converged boolean, n_passes int")
+    OutputFolder(spark, output_dir).report("convergence", convergence)
     if outcome and not model.solution.converged:
         log.warning("The logistic model did not converge in %d passes", model.solution.n_passes)
     per_class = with_prediction(model.score(test), classes).select("key", "predicted", F.inline_outer("probs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from strataline.layout import CATEGORIES, READINGS, SENSORS
 from strataline.operators.joins import attach
 from strataline.operators.logs import depth_trends
 from strataline.operators.profile import present
-from strataline.session import concurrently
+from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
 from strataline.sources.wells import read_labelled_log, read_test_log, read_windows
@@ -37,18 +39,17 @@ def prepare_lithology_features(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes `features`, `scaled_features` and the test log's `unseen_categories`.
     """
-    log = read_table(spark, data_dir, "lithology_log", ["sample_id"])
+    outputs, log = OutputFolder(spark, output_dir), read_table(spark, data_dir, "lithology_log", ["sample_id"])
     rows, preparation = lithology_matrices(log, read_test_log(spark, data_dir, feature_inputs(log)))
 
-    def wide(array: str) -> DataFrame:
-        return rows.selectExpr("dataset", "sample_id", *unpacked(array, preparation.names))
+    def write(matrix: str) -> DataFrame:
+        return outputs.write(matrix, rows.selectExpr("dataset", "sample_id", *unpacked(matrix, preparation.names)))
+
+    def report_unseen() -> None:
+        outputs.report("unseen_categories", unseen_categories(dataset(rows, "test"), preparation.categories))
 
-    tables = {
-        "features": lambda: wide("features"),
-        "scaled_features": lambda: wide("scaled_features"),
-        "unseen_categories": lambda: unseen_categories(dataset(rows, "test"), preparation.categories),
-    }
-    return OutputFolder(spark, output_dir).write_all(tables)["scaled_features"]
+    scaled, *_ = side_by_side(spark, partial(write, "scaled_features"), partial(write, "features"), report_unseen)
+    return scaled
 
 
 def petrophysical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def categorical_encode(
     rows = stacked(log, read_test_log(spark, data_dir, categories))
     for fitted in concurrently(spark, lambda column: CategoryCodes.fit(log, column), categories):
         rows = fitted.apply(rows, strict)
-    OutputFolder(spark, output_dir).write("unseen_categories", unseen_categories(dataset(rows, "test"), categories))
+    OutputFolder(spark, output_dir).report("unseen_categories", unseen_categories(dataset(rows, "test"), categories))
     codes = [code_column(column) for column in categories]
     return rows.select("dataset", "sample_id", *codes, F.array_contains(F.array(*codes), UNSEEN).alias("has_unseen"))
 
@@ -95,7 +96,7 @@ def categorical_encode(
 def class_codes_and_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each labelled sample its class code and a weight that balances the classes, and write the `class_codes`."""
     labels = read_labelled_log(spark, data_dir).select("sample_id", "lithology")
-    codes = OutputFolder(spark, output_dir).write("class_codes", class_code_table(labels, "lithology"))
+    codes = OutputFolder(spark, output_dir).report("class_codes", class_code_table(labels, "lithology"))
     return attach(labels, codes, ["lithology"]).select("sample_id", "lithology", "class_code", "weight")
 
 

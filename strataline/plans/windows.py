@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataline.functions.arrays import count_present, packed
+from strataline.functions.arrays import count_present, literal_array, packed
 from strataline.functions.hashing import SEED, random_order
 from strataline.functions.numeric import as_column, percent
-from strataline.layout import LAYOUT, TARGET_POSITION, position_column
+from strataline.layout import LAYOUT, TARGET_POSITION, position_column, position_columns
 from strataline.operators.correlation import correlate
 from strataline.operators.distributions import auto_histogram, density_curves
+from strataline.operators.ordering import with_rank
 from strataline.operators.profile import (
     SPREAD_COLUMNS,
     describe_with_outliers,
@@ -26,6 +27,7 @@ from strataline.sources.wells import read_windows
 from strataline.sources.window_csv import in_csv_files, read_window_csv, value_columns, write_window_csv
 
 OUTLIER_FLAG_PCT = 0.5
+LISTED_NULL_COLUMNS = 20
 
 
 def _supplied(spark: SparkSession, data_dir: str, positions: range = LAYOUT.past) -> DataFrame:
@@ -94,33 +96,42 @@ def target_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return _target_density(_packed(spark, data_dir, range(1)))
 
 
+def _position_profile(windows: DataFrame) -> DataFrame:
+    stats = describe_with_outliers(to_long(windows, []), ["pos"], windows.count())
+    correlations = _target_correlation(windows).select("pos", F.col("r").alias("target_r"))
+    flagged = F.coalesce(percent("n_outliers", "n_rows") > OUTLIER_FLAG_PCT, F.lit(False))
+    return (
+        with_empty_groups(stats, "pos", LAYOUT.positions)
+        .select("pos", "n_rows", "n_null", *SPREAD_COLUMNS, "n_outliers", flagged.alias("flagged"))
+        .join(correlations, "pos", "left")
+    )
+
+
+def _most_nulls(profile: DataFrame) -> DataFrame:
+    """Only positions can be null, since a matched window has both its ids."""
+    name = literal_array(position_columns(LAYOUT.positions), "string")[F.col("pos") - LAYOUT.first_position]
+    return (
+        with_rank(profile.where(F.col("n_null") > 0), F.desc("n_null"), "pos")
+        .where(F.col("rank_no") <= LISTED_NULL_COLUMNS)
+        .select(name.alias("column_name"), "n_null", percent("n_null", "n_rows").alias("null_pct"), "rank_no")
+    )
+
+
 def window_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every position of the windows that match a generated one: nulls, spread, outliers, target correlation.
 
-    Also writes the 20 columns with most nulls, and the target's histogram and density.
+    Writes that `profile`, the 20 columns with `most_nulls`, the `target_histogram` and the `target_density`.
     """
     outputs = OutputFolder(spark, output_dir)
-    matched = matched_windows(outputs, data_dir)
-    windows = materialize(pack(matched))
-
-    def profile() -> DataFrame:
-        stats = describe_with_outliers(to_long(windows, []), ["pos"], windows.count())
-        correlations = _target_correlation(windows).select("pos", F.col("r").alias("target_r"))
-        flagged = F.coalesce(percent("n_outliers", "n_rows") > OUTLIER_FLAG_PCT, F.lit(False))
-        return (
-            with_empty_groups(stats, "pos", LAYOUT.positions)
-            .select("pos", "n_rows", "n_null", *SPREAD_COLUMNS, "n_outliers")
-            .withColumn("flagged", flagged)
-            .join(correlations, "pos", "left")
-        )
-
+    windows = materialize(pack(matched_windows(outputs, data_dir, LAYOUT.positions)))
     tables = {
-        "profile": profile,
-        "most_nulls": lambda: rank_nulls(matched).where(F.col("rank_no") <= 20),
+        "profile": lambda: _position_profile(windows),
         "target_histogram": lambda: _target_histogram(windows),
         "target_density": lambda: _target_density(windows),
     }
-    return outputs.write_all(tables)["profile"]
+    profile = outputs.write_all(tables)["profile"]
+    outputs.report("most_nulls", _most_nulls(profile))
+    return profile
 
 
 def export_window_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -173,17 +173,18 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def find_text_columns(files: DataFrame, head: int = 5) -> DataFrame:
     """Columns that could hold a label: text in a file's first `head` records, and no "id" in the name."""
-    field = F.col("field")
+
+    def if_text(name: Column, place: Column) -> Column:
+        has_text = F.exists("head", lambda fields: _is_text(F.get(fields, place)))
+        sample = csv_text.as_text(F.get(F.get("head", 0), place))
+        column = F.struct((place + 1).alias("column_no"), name.alias("column_name"), sample.alias("sample_value"))
+        return F.when(~F.lower(name).contains("id") & has_text, column)
+
     return (
-        _cells(_split_files(files).withColumn("records", F.slice("records", 1, head + 1)))
-        .where((F.col("record_no") > 0) & ~F.lower("column_name").contains("id"))
-        .groupBy("file_path", "column_no", "column_name")
-        .agg(
-            F.max(F.when(F.col("record_no") == 1, csv_text.as_text(field))).alias("sample_value"),
-            F.bool_or(_is_text(field)).alias("is_text"),
-        )
-        .where("is_text")
-        .drop("is_text")
+        _split_files(files)
+        .withColumn("head", F.transform(F.slice("records", 2, head), csv_text.fields))
+        .select("file_path", F.inline_outer(F.array_compact(F.transform("header", if_text))))
+        .where(F.col("column_no").isNotNull())
     )
 
 

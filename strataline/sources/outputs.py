@@ -13,6 +13,8 @@ from strataline.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
+LOGGED_ROWS = 20
+
 
 class OutputFolder:
     """The named outputs of a job, each stored as `<root>/<name>/v<number>`.
@@ -53,6 +55,14 @@ class OutputFolder:
         rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """`write` for findings that whoever runs the job should see: the first rows also go to the log."""
+        stored = self.write(name, rows)
+        if log.isEnabledFor(logging.INFO):
+            shown = stored.limit(LOGGED_ROWS).toPandas().to_string(index=False)
+            log.info("%s has %d rows:\n%s", name, stored.count(), shown)
+        return stored
+
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built only if no earlier run has finished it."""
         return self.read(name) if self.finished(name) else self.write(name, build())

@@ -29,7 +29,7 @@ def _csv_field(text: Column) -> Column:
 
 
 def in_csv_files(windows: DataFrame, draw: Column, *tie_breakers: str) -> DataFrame:
-    """Order stored windows by a random draw, in partitions that each make a CSV file of modest size.
+    """Order windows by a random draw, in partitions that each make a CSV file of modest size.
 
     Quoted line breaks make such a file unsplittable, hence the limit. Draws are uniform, so the range of each
     partition is known in advance and needs no sampling pass.

@@ -170,7 +170,7 @@ def test_forecast_experiment_submits_the_vote(spark, small_dir, outputs):
     validation = held_out(forecasting.forecast_experiment(spark, small_dir, outputs.root).toPandas())
     np.testing.assert_allclose(validation.pred_voting, (validation.pred_forest + validation.pred_boosted) / 2)
     for row in outputs.read("ranking").collect():
-        assert 0.6 < row.r2 == pytest.approx(r_squared(validation.actual, validation[row.model]))
+        assert 0.6 < row.r2 == pytest.approx(r_squared(validation.actual, validation[f"pred_{row.model}"]))
     np.testing.assert_allclose(sorted(read_submission(outputs).PREDICTION), sorted(validation.pred_voting))
     assert (outputs.read("top_positions").count(), outputs.read("loss_curve").count()) == (10, 200)
 

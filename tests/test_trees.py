@@ -32,7 +32,7 @@ def as_if_large(monkeypatch):
 
     def shrink():
         for module, limits in {
-            blocks: {"MOST_BLOCK_CELLS": 500, "FAN_IN": 3},
+            blocks: {"MOST_BLOCK_BYTES": 13_000, "FAN_IN": 3},
             growth: {"MOST_PART_BYTES": 15_000},
             splits: {"HISTOGRAM_CELLS": 800},
             forest: {"BROADCAST_BYTES": 8_000},
@@ -181,3 +181,17 @@ def test_boosting_loss_falls_and_survives_blocks_and_checkpoints(spark, as_if_la
     assert losses[2] == pytest.approx(np.sqrt(np.mean(errors**2)))
     as_if_large()
     np.testing.assert_allclose(scores(spark, learner.fit(train), features), scores(spark, model, features), 1e-6)
+
+
+def test_boosting_is_unchanged_when_executors_lose_their_cached_blocks(spark, as_if_large, monkeypatch):
+    as_if_large()
+    (features, labels), learner = blobs(300), Boosting(n_steps=4, max_depth=2, row_share=0.8)
+    train = training_set(spark, features, labels, 3)
+    expected, total = scores(spark, learner.fit(train), features), blocks.Blocks.total
+
+    def total_after_a_loss(cached, measure):
+        spark.catalog.clearCache()
+        return total(cached, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    np.testing.assert_array_equal(scores(spark, learner.fit(train), features), expected)
