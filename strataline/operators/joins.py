@@ -17,20 +17,22 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SHARE` column to both inputs, to be used as one more join or grouping key.
 
-    A key whose rows carry more than `limit` load (one per row by default) is dealt into as many shares as it
-    needs, and its `side` rows are copied to each share. Other keys keep a single share and cost nothing extra.
+    A key, null included, whose rows carry more than `limit` load (one per row by default) is dealt into as many
+    shares as it needs, and its `side` rows are copied to each. Other keys keep a single share and cost nothing extra.
     """
-    keys = list(keys)
     total = F.count("*") if load is None else F.sum(load)
-    loads = rows.groupBy(*keys).agg(F.ceil(total / limit).alias("_shares"))
+    renamed = {key: f"_hot_{key}" for key in keys}
+    loads = rows.groupBy(*keys).agg(F.ceil(total / limit).alias("_shares")).withColumnsRenamed(renamed)
     # Salting only the heaviest keys bounds the broadcast. It changes how the work is spread, never the result.
-    hot = F.broadcast(loads.where(F.col("_shares") > 1).orderBy(F.desc("_shares"), *keys).limit(BROADCAST_ROWS))
+    hot = loads.where(F.col("_shares") > 1).orderBy(F.desc("_shares"), *renamed.values()).limit(BROADCAST_ROWS)
+
+    def with_share(frame: DataFrame, share: Column) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in renamed.items()]
+        return frame.join(F.broadcast(hot), same_key, "left").withColumn(SHARE, share).drop(*hot.columns)
+
     dealt = F.when(F.col("_shares").isNull(), 0).otherwise(F.pmod(F.xxhash64("*"), F.col("_shares")))
     copied = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))
-    return (
-        rows.join(hot, keys, "left").withColumn(SHARE, dealt).drop("_shares"),
-        side.join(hot, keys, "left").withColumn(SHARE, copied).drop("_shares"),
-    )
+    return with_share(rows, dealt), with_share(side, copied)
 
 
 def salted_join(

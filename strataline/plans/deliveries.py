@@ -21,7 +21,7 @@ from strataline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Where a delivery keeps its horizon files, its well logs and its window files.
+# Where a delivery usually keeps its horizon files, its well logs and its window files.
 HORIZON_FOLDER = "data/train_raw"
 LOG_FOLDER = "data/logs"
 WINDOW_FOLDER = "data/windows"
@@ -37,8 +37,8 @@ def _csv_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFram
     return read_delivery(spark, data_dir, folder).where(is_csv())
 
 
-def _horizon_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _csv_files(spark, data_dir, HORIZON_FOLDER).where(folder_of("file_path") == HORIZON_FOLDER)
+def _files_directly_in(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return _csv_files(spark, data_dir, folder).where(folder_of("file_path") == folder)
 
 
 def _faulty(records: DataFrame) -> DataFrame:
@@ -67,22 +67,26 @@ def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: Dat
     return outputs.write_all(tables)["horizon_points"]
 
 
-def ingest_horizon_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_horizon_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = HORIZON_FOLDER
+) -> DataFrame:
     """Read a folder of per-well horizon files into one typed table, with each record's status.
 
     Complete points are written as `horizon_points`. Other records and unusable files go to `horizon_quarantine`.
     """
-    files = _horizon_files(spark, data_dir)
+    files = _files_directly_in(spark, data_dir, folder)
     records = materialize(csv_files.horizon_records(files))
     _store_horizon_records(OutputFolder(spark, output_dir), files, records)
     return records.select("file_name", "record_no", *AXES, "status")
 
 
-def folder_to_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def folder_to_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = HORIZON_FOLDER, seed: int = SEED
+) -> DataFrame:
     """Run `ingest_horizon_files` and `build_windows` in one go, from a delivered folder to the wide window file."""
-    outputs, files = OutputFolder(spark, output_dir), _horizon_files(spark, data_dir)
+    outputs, files = OutputFolder(spark, output_dir), _files_directly_in(spark, data_dir, folder)
     if files.isEmpty():
-        log.warning("%s/%s holds no CSV files; nothing was written", data_dir, HORIZON_FOLDER)
+        log.warning("%s/%s holds no CSV files; nothing was written", data_dir, folder)
         return small_table(spark, [], _WINDOW_SUMMARY)
 
     def ingested_points() -> DataFrame:
@@ -91,12 +95,14 @@ def folder_to_windows(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish_windows(outputs, ingested_points, seed)
 
 
-def ingest_facies_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_facies_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = LOG_FOLDER
+) -> DataFrame:
     """Load well-log files with differing headers into one table, matching columns by name and ignoring case.
 
     Well-formed records are written as `facies_log` and the others to `facies_quarantine`.
     """
-    files = _csv_files(spark, data_dir, LOG_FOLDER)
+    files = _csv_files(spark, data_dir, folder)
     records = _with_row_ids(csv_files.typed_records(files, csv_files.FACIES_FIELDS, ignore_case=True))
     tables = {
         "facies_log": lambda: records.where(F.col("fault").isNull()).select("row_id", *csv_files.FACIES_FIELDS),
@@ -106,13 +112,15 @@ def ingest_facies_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return records.select("file_path", "record_no", *csv_files.FACIES_FIELDS, _malformed())
 
 
-def ingest_window_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_window_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = WINDOW_FOLDER
+) -> DataFrame:
     """Load delivered window files into the tables that the forecasting jobs read, finding positions by header name.
 
     Files with future positions go to `train_windows`, the others to `test_windows`, and malformed records to
     `window_quarantine`. Returns each record's id, number of values and target.
     """
-    records = _with_row_ids(csv_files.window_records(_csv_files(spark, data_dir, WINDOW_FOLDER)))
+    records = _with_row_ids(csv_files.window_records(_csv_files(spark, data_dir, folder)))
     accepted = records.where(F.col("fault").isNull())
     tables = {
         "train_windows": lambda: unpack(accepted.where("has_future")),
@@ -140,6 +148,6 @@ def csv_schema_inference(spark: SparkSession, data_dir: str, files: list[str] |
     return csv_files.infer_column_types(chosen)
 
 
-def header_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_positions(spark: SparkSession, data_dir: str, folder: str = WINDOW_FOLDER) -> DataFrame:
     """Tell which columns of each window file are its id, its past in numeric order, its future and its target."""
-    return csv_files.header_roles(_csv_files(spark, data_dir, WINDOW_FOLDER))
+    return csv_files.header_roles(_csv_files(spark, data_dir, folder))

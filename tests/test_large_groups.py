@@ -79,6 +79,15 @@ def test_hot_keys_are_dealt_into_even_shares(spark, skewed):
     assert side.count() == (shares.name == "hot").sum() + 1
 
 
+def test_a_hot_null_key_is_dealt_out_too(spark, skewed):
+    unnamed = spark.createDataFrame(skewed).withColumn("name", F.nullif("name", F.lit("hot")))
+    side = small_table(spark, [("rare", 1), (None, 2)], "name string, size int")
+    rows, _ = joins.split_hot_keys(unnamed, side, ["name"], 50)
+    assert rows.groupBy("name", joins.SHARE).count().toPandas()["count"].max() < 80
+    joined = joins.salted_join(unnamed, side, ["name"], "left", 50).toPandas()
+    assert len(joined) == len(skewed) and joined["size"].sum() == (skewed.name == "rare").sum()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_attach_without_broadcast_gives_the_same_rows(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)

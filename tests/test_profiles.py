@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from strataline.layout import PLOT_SENSORS, SENSORS
+from strataline.layout import PLOT_SENSORS, SENSORS, position_column
 from strataline.operators import correlation, distributions, metrics, profile
-from strataline.plans import features, profiles
+from strataline.plans import features, profiles, windows
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import small_table
 from tests.helpers import assert_rows, read_pandas
@@ -20,7 +20,7 @@ def values(spark):
 
 
 def test_summary_of_short_constant_and_empty_columns(values):
-    stats = profile.describe_with_outliers(values, ["name"])
+    stats = profile.describe_with_outliers(values, ["name"], n_rows=7)
     expected = [
         ("mixed", 1, 39.625329, 2.25, 3.5, 4.75, 2.442473, -1.5, 8.5, 5, 1),
         ("level", 0, 0, 0.1, 0.1, 0.1, 0, 0.1, 0.1, 0.1, 0),
@@ -112,6 +112,17 @@ def test_reports_and_features_skip_absent_sensors(spark, tiny_dir, tmp_path):
     assert len(features.prepare_lithology_features(spark, str(tmp_path)).columns) == 2 + 7 + 2 + 2
 
 
+def test_window_report_lists_the_columns_with_most_nulls(spark, tiny_dir, tmp_path):
+    outputs = OutputFolder(spark, str(tmp_path))
+    report = windows.window_profile_report(spark, tiny_dir, outputs.root).toPandas()
+    worst = report.sort_values(["n_null", "pos"], ascending=[False, True]).head(20)
+    expected = list(zip(map(position_column, worst.pos), worst.n_null, range(1, 21)))
+    assert_rows(outputs.read("most_nulls").drop("null_pct"), expected)
+    target = report[report.pos == 100].iloc[0]
+    assert outputs.read("target_histogram").toPandas().n_values.sum() == target.n_rows - target.n_null
+    assert outputs.read("target_density").count() == 200
+
+
 def test_missing_label_and_feature_columns_fail_clearly(spark, tiny_dir, tmp_path):
     read_pandas(tiny_dir, "lithology_log").drop(columns="lithology").to_parquet(tmp_path / "lithology_log.parquet")
     read_pandas(tiny_dir, "lithology_test").drop(columns="pe").to_parquet(tmp_path / "lithology_test.parquet")

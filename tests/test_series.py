@@ -10,15 +10,16 @@ import pandas as pd
 import pytest
 
 from strataline.layout import LAYOUT, WindowLayout
-from strataline.operators import ordering, series
+from strataline.operators import joins, ordering, series
 from strataline.operators.chunks import cut_windows, plan_chunks
 from strataline.operators.windows import summarize_generated
 from strataline.plans.horizons import build_windows, merge_windows
+from strataline.plans.horizons_sql import WINDOW_SUMMARIES
 from strataline.plans.windows import export_window_csv, supervised_view
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import small_table
 from strataline.sources.window_csv import read_window_csv, write_window_csv
-from tests.helpers import assert_rows, read_pandas
+from tests.helpers import assert_rows, assert_same_rows, read_pandas, run_sql
 
 
 def as_points(spark, rows):
@@ -100,6 +101,12 @@ def test_windows_of_a_straight_well(spark):
     assert_rows(summarize_generated(windows), expected)
 
 
+def test_windows_are_the_same_when_wells_count_as_large(spark, odd_dir, monkeypatch, many_partitions):
+    monkeypatch.setattr(series, "LARGE_WELL", 1500)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    assert_same_rows(build_windows(spark, odd_dir).toArrow(), run_sql(WINDOW_SUMMARIES, odd_dir))
+
+
 def test_another_layout_survives_the_csv_round_trip(spark, tmp_path):
     layout = WindowLayout(first_position=-3, length=6, shortest_drawn=4, realizations=2)
     windows = cut_windows(as_points(spark, [("w", 0.0, 0.0), ("w", 9.0, 9.0)]), layout=layout)

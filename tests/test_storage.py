@@ -47,6 +47,14 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     assert_rows(outputs.write_once("totals", pytest.fail), [("c", 3)])
 
 
+def test_a_report_is_stored_and_logged(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "strataline")
+    outputs = OutputFolder(spark, str(tmp_path))
+    outputs.report("totals", small_table(spark, [("shale", 41)], SCHEMA))
+    assert_rows(outputs.read("totals"), [("shale", 41)])
+    assert "totals has 1 rows" in caplog.text and "shale" in caplog.text
+
+
 def test_upserts_replace_whole_keys_and_the_highest_batch_wins(spark, tmp_path):
     table = UpsertTable(OutputFolder(spark, str(tmp_path)), "totals", SCHEMA, ["name"])
     assert_rows(table.read(), [])
