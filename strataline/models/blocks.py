@@ -47,10 +47,13 @@ def row_seed() -> Column:
 
 
 def _add_up(partial_sums: pa.Table) -> Arrays:
-    """A fixed order of addition keeps the rounding, and so the model, repeatable."""
-    totals, *others = arrays_of(partial_sums.sort_by("block_no"))
+    """The sum of one key's rows, one per `block_no`. A fixed order keeps the rounding, and so a model, repeatable."""
+    by_block = dict(zip(partial_sums["block_no"].to_pylist(), arrays_of(partial_sums)))
+    totals, *others = (by_block[block_no] for block_no in sorted(by_block))
     for sums in others:
-        totals = [np.add(total, addend, dtype=np.float64) for total, addend in zip(totals, sums)]
+        totals = [total.astype(np.float64, copy=False) for total in totals]
+        for total, addend in zip(totals, sums):
+            total += addend
     return totals
 
 

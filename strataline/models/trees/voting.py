@@ -70,46 +70,58 @@ def vote_by_broadcast(rows: DataFrame, edges: np.ndarray, all_nodes: Broadcast,
     return rows.withColumn(VOTE_COLUMN, map_features(vote, F.col(SEED_COLUMN)))
 
 
-def vote_by_shuffle(rows: DataFrame, edges: np.ndarray, top: Top, subtrees: DataFrame, voters: Voters) -> DataFrame:
-    """Batches of rows pass through the top, visit the parts that continue it, and are put together again."""
-    top = top._replace(nodes=voters.cut_back(top.nodes))
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ids, seeds = batch["_row"].to_numpy(), batch[SEED_COLUMN].to_numpy()
-            bins = to_bins(edges, to_matrix(batch["features"]))
-            totals = np.zeros((len(ids), top.nodes.value.shape[1] + 1))
-            for trees in tree_runs(voters.trees, top.trees_per_run):
-                row, leaf = voters.leaves(top.nodes, trees, seeds, bins)
-                ends_in_top = top.part_of[leaf] == NO_PART
-                totals += _totals(top.nodes, row[ends_in_top], leaf[ends_in_top], len(ids))
-                for part, sent in top.rows_by_part(row, leaf, len(ids)):
-                    yield arrays_row([sent.astype(np.int32), seeds[sent], bins[sent]], part=part, batch=ids[0])
-            yield arrays_row([ids, totals], part=NO_PART, batch=ids[0])
-
-    def vote_in_part(group, visitors, stored):
-        part, nodes = group[0].as_py(), voters.cut_back(Nodes(*next(arrays_of(stored))))
-        continued = top.leaves_of(part)
-        trees = np.intersect1d(voters.trees, top.nodes.tree[continued])
-        votes = []
-        for batch, (sent, seeds, bins) in zip(visitors["batch"].to_pylist(), arrays_of(visitors)):
+def _route(edges: np.ndarray, top: Top, voters: Voters, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: the rows that each part needs, and under `NO_PART` all row ids with the votes that end in the top."""
+    for batch in filter(len, batches):
+        ids, seeds = batch["_row"].to_numpy(), batch[SEED_COLUMN].to_numpy()
+        bins = to_bins(edges, to_matrix(batch["features"]))
+        totals = np.zeros((len(ids), top.nodes.value.shape[1] + 1))
+        for trees in tree_runs(voters.trees, top.trees_per_run):
             row, leaf = voters.leaves(top.nodes, trees, seeds, bins)
-            here = top.part_of[leaf] == part
-            reached = nodes.descend(bins, row[here], continued.searchsorted(leaf[here]))
-            votes.append(arrays_row([sent, _totals(nodes, row[here], reached, len(sent))], part=part, batch=batch))
-        return pa.Table.from_batches(votes, arrays_row([], part=part, batch=0).schema)
+            ends_in_top = top.part_of[leaf] == NO_PART
+            totals += _totals(top.nodes, row[ends_in_top], leaf[ends_in_top], len(ids))
+            for part, sent in top.rows_by_part(row, leaf, len(ids)):
+                yield arrays_row([sent.astype(np.int32), seeds[sent], bins[sent]], part=part, batch=ids[0])
+        yield arrays_row([ids, totals], part=NO_PART, batch=ids[0])
+
+
+def _vote_in_part(top: Top, voters: Voters, visitors: pa.Table, stored: pa.Table) -> pa.Table:
+    """The votes of one stored part's subtrees on each batch of rows that was sent to it."""
+    part, nodes = stored["part"][0].as_py(), voters.cut_back(Nodes(*next(arrays_of(stored))))
+    continued = top.leaves_of(part)
+    trees = np.intersect1d(voters.trees, top.nodes.tree[continued])
+    votes = []
+    for batch, (sent, seeds, bins) in zip(visitors["batch"].to_pylist(), arrays_of(visitors)):
+        row, leaf = voters.leaves(top.nodes, trees, seeds, bins)
+        here = top.part_of[leaf] == part
+        reached = nodes.descend(bins, row[here], continued.searchsorted(leaf[here]))
+        votes.append(arrays_row([sent, _totals(nodes, row[here], reached, len(sent))], part=part, batch=batch))
+    return pa.Table.from_batches(votes, arrays_row([], part=part, batch=0).schema)
+
+
+def _count_votes(voters: Voters, votes: pa.Table) -> pa.Table:
+    """The scores of one batch's rows, from the votes of the top and of every part."""
+    (ids, totals), *from_parts = arrays_of(votes.sort_by("part"))
+    for sent, more in from_parts:
+        totals[sent] += more
+    return pa.table({"_row": ids, VOTE_COLUMN: from_matrix(voters.mean(totals))})
 
-    def count_votes(votes):
-        (ids, totals), *from_parts = arrays_of(votes.sort_by("part"))
-        for sent, more in from_parts:
-            totals[sent] += more
-        return pa.table({"_row": ids, VOTE_COLUMN: from_matrix(voters.mean(totals))})
 
+def vote_by_shuffle(rows: DataFrame, edges: np.ndarray, top: Top, subtrees: DataFrame, voters: Voters) -> DataFrame:
+    """Batches of rows pass through the top, visit the parts that continue it, and are put together again."""
+    top = top._replace(nodes=voters.cut_back(top.nodes))
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    routed = materialize(numbered.select("_row", SEED_COLUMN, "features").mapInArrow(route, _ROUTED))
+    asking = numbered.select("_row", SEED_COLUMN, "features")
+    routed = materialize(asking.mapInArrow(lambda batches: _route(edges, top, voters, batches), _ROUTED))
+
     goes_on = F.col("part") != NO_PART
-    visitors, stored = split_hot_keys(routed.where(goes_on), subtrees, ["part"], SCORING_TASK_BYTES, F.length("arrays"))
-    votes = visitors.groupBy("part", SHARE).cogroup(stored.groupBy("part", SHARE)).applyInArrow(vote_in_part, _ROUTED)
-    per_batch = votes.unionByName(routed.where(~goes_on)).groupBy("batch")
-    scores = per_batch.applyInArrow(count_votes, f"_row long, {VOTE_COLUMN} array<double>")
+    sides = split_hot_keys(routed.where(goes_on), subtrees, ["part"], SCORING_TASK_BYTES, F.length("arrays"))
+    visitors, stored = (side.groupBy("part", SHARE) for side in sides)
+    scores = (
+        visitors.cogroup(stored)
+        .applyInArrow(lambda left, right: _vote_in_part(top, voters, left, right), _ROUTED)
+        .unionByName(routed.where(~goes_on))
+        .groupBy("batch")
+        .applyInArrow(lambda votes: _count_votes(voters, votes), f"_row long, {VOTE_COLUMN} array<double>")
+    )
     return numbered.join(scores.hint("merge"), "_row").drop("_row")

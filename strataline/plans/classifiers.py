@@ -33,8 +33,6 @@ from strataline.sources.wells import read_labelled_log, read_test_log
 
 log = logging.getLogger(__name__)
 
-APPROXIMATE_REACH = 0.2
-
 
 def split_samples(samples: DataFrame) -> DataFrame:
     """The labelled rows of a lithology log with the `split_name` that all classification jobs share."""
@@ -192,11 +190,15 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("sample_id", "predicted", "vote_share", "max_distance")
 
 
-def approx_sample_neighbours(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Find about the seven nearest labelled samples of each test sample, searching far fewer cells than exactly."""
+def approx_sample_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
+    """Find about the seven nearest labelled samples of each test sample, searching far fewer cells than exactly.
+
+    The search reaches just far enough to find about `recall` of the true neighbours in these logs.
+    """
     train, test, classes = _scaled_train_and_test(spark, data_dir)
     lithology = literal_array(classes, "string")[F.col("label").cast("int")].alias("lithology")
-    neighbours = NearestNeighbours().fit(train).neighbours(test, reach)
+    model = NearestNeighbours().fit(train)
+    neighbours = model.neighbours(test, model.reach_for(test, recall))
     return neighbours.select(F.col("key").alias("sample_id"), "neighbour_no", "neighbour_id", lithology, "distance")
 
 
