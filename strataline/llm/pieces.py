@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strataline.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from strataline.llm.text import (
     ENCODING_BYTES,
+    WordMemo,
     as_binary,
     bounded_slices,
     encode_by_word,
@@ -72,8 +73,8 @@ class PieceCodec:
                 offsets.append(len(ids))
         return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_word(self._words(texts), self._encode_words)
+    def encode(self, texts: pa.Array, memo: WordMemo | None = None) -> pa.ListArray:
+        return encode_by_word(self._words(texts), memo.remembering(self._encode_words) if memo else self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Follow the transducer backwards, which is one path: each id gives its bytes, and the added space goes."""
@@ -104,12 +105,12 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     and control strings such as "<s>" are ordinary text. A null or empty text has no ids. Null ids and repeated rows
     pass through, other columns are ignored, and an empty table gives no rows.
     """
-    codec = _codec(model_file)
+    codec, memo = _codec(model_file), WordMemo(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in bounded_slices(batch, pc.binary_length(batch["text"]), ENCODING_BYTES):
-                ids = codec.encode(texts["text"])
+                ids = codec.encode(texts["text"], memo)
                 sizes = pc.list_value_length(ids).cast(pa.int64())
                 encoded = texts.append_column("ids", ids).append_column("n_tokens", sizes)
                 for rows in bounded_slices(encoded, sizes, DECODING_IDS):

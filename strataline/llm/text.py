@@ -9,14 +9,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Anything between ASCII white space. Python's `bytes.split` and `bytes.strip` use the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Text whose words are encoded together. The more there is, the more often a word's encoding is used again.
-ENCODING_BYTES = 32 * 2**20
+# The text that is encoded at once, and the words and ids that a worker remembers.
+ENCODING_BYTES = 16 * 2**20
+MEMO_BYTES = 40 * 2**20
+
+EncodeWords = Callable[[pa.Array], pa.ListArray]
 
 
 def whole_text(name: str = "text") -> Column:
@@ -67,7 +70,33 @@ def from_binary(values: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.nda
     return content, (offsets - offsets[0]) // content.itemsize
 
 
-def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+class WordMemo:
+    """Encodes each distinct word once per Python worker, since most of a corpus consists of words seen before.
+
+    The memory is a broadcast dictionary that starts empty. A worker keeps its copy for as long as it runs this job's
+    tasks. Losing it costs only time, and once it is full further words are encoded once per batch.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._shared = spark.sparkContext.broadcast({})
+
+    def _look_up(self, distinct: pa.Array, encode: EncodeWords) -> pa.ListArray:
+        memory = self._shared.value
+        words, ids = memory.get("known") or (distinct[:0], encode(distinct[:0]))
+        hits, places = pc.index_in(words, distinct), np.full(len(distinct), -1)
+        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([ids, encode(new_words)])
+        if words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
+            memory["known"] = pa.concat_arrays([words, new_words]), ids
+        return ids.take(places)
+
+    def remembering(self, encode: EncodeWords) -> EncodeWords:
+        return lambda distinct: self._look_up(distinct, encode)
+
+
+def encode_by_word(words: pa.ListArray, encode: EncodeWords) -> pa.ListArray:
     """The ids of each list of words, one after the other. `encode` sees every distinct word only once."""
     distinct = words.flatten().dictionary_encode()
     per_word = encode(distinct.dictionary).take(distinct.indices)
