@@ -128,4 +128,5 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     parts = parts.withColumn("layout", _lay_out(_merge_turns(F.col("turns")), template))
     formatted = F.concat_ws("", F.transform("layout", lambda each: F.concat(each.before, each.text, each.after)))
-    return parts.select("conv_id", "part", formatted.alias("formatted"), _loss_spans(F.col("layout")).alias("loss_spans"))
+    spans = _loss_spans(F.col("layout"))
+    return parts.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))

@@ -8,7 +8,7 @@ the like stay in the tree without their text, as landmarks for aligning pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -72,26 +72,34 @@ def _label(tag: str, attributes: dict[str, str | None]) -> str:
     return f"{tag}.{re.sub('[0-9]+', '', names[0])[:40]}" if names and tag not in ("article", "main", "h1") else tag
 
 
+def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    words = set(re.findall("[a-z]+", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()))
+    if tag in FURNITURE_TAGS:
+        return True
+    if tag in ("article", "main"):
+        return "comment" in words
+    if tag not in BLOCK_TAGS or tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        return bool(words & ADVERT_WORDS)
+    return ((tag == "header" or "header" in words) and not in_article) or bool(words & FURNITURE_WORDS)
+
+
+def _classify(tag: str, attributes: dict[str, str | None], in_article: bool) -> tuple[str | None, bool, bool]:
+    """An element's label if it belongs to the layout, whether it is unseen, and whether it is furniture."""
+    is_layout = tag in LAYOUT_TAGS or (tag in BLOCK_TAGS and "class" in attributes)
+    is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    label = _label(tag, attributes) if is_layout else None
+    return label, is_hidden or tag in UNSEEN_TAGS, _is_furniture(tag, attributes, in_article)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.stack = [_Open("body", Node("body"))]
-        self.n_open: Counter[str] = Counter()
+        self.n_open: defaultdict[str, int] = defaultdict(int)
+        self.kinds: dict[tuple, tuple[str | None, bool, bool]] = {}
         self.pending: list[str] = []
         self.link_chars = 0
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        hints = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = set(re.findall("[a-z]+", hints.lower())) if hints else set()
-        if tag in FURNITURE_TAGS:
-            return True
-        if tag in ("article", "main"):
-            return "comment" in words
-        if tag not in BLOCK_TAGS or tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
-            return bool(words & ADVERT_WORDS)
-        is_page_header = (tag == "header" or "header" in words) and not self.n_open["article"]
-        return is_page_header or bool(words & FURNITURE_WORDS)
-
     def end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
             siblings = self.stack[-1].node.children
@@ -108,8 +116,7 @@ class _TreeBuilder(HTMLParser):
             self.n_open[self.stack.pop().tag] -= 1
 
     def handle_starttag(self, tag: str, pairs: list[tuple[str, str | None]]) -> None:
-        is_block, attributes = tag in BLOCK_TAGS, dict(pairs)
-        if is_block:
+        if is_block := tag in BLOCK_TAGS:
             self.end_block()
             while self.stack[self.stack[-1].block].tag in ("p", *IMPLIED_ENDS.get(tag, "").split()):
                 self._close_from(self.stack[-1].block)
@@ -118,15 +125,17 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         _, node, depth, block, is_muted, is_link = self.stack[-1]
-        is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        is_muted, is_furniture = is_muted or is_hidden or tag in UNSEEN_TAGS, self._is_furniture(tag, attributes)
-        is_layout = tag in LAYOUT_TAGS or (is_block and "class" in attributes)
-        if is_layout and not is_muted and depth < MAX_DEPTH:
-            node.children.append(Node(_label(tag, attributes), is_furniture=is_furniture))
+        kind = (tag, self.n_open["article"] > 0, *(pair for pair in pairs if pair[0] != "href"))
+        if kind not in self.kinds:
+            self.kinds[kind] = _classify(tag, dict(pairs), in_article=kind[1])
+        label, is_unseen, is_furniture = self.kinds[kind]
+        if label and not (is_muted or is_unseen) and depth < MAX_DEPTH:
+            node.children.append(Node(label, is_furniture=is_furniture))
             node, depth = node.children[-1], depth + 1
-        elif is_furniture:
+        elif is_unseen or is_furniture:
             is_muted = True
-        self.stack.append(_Open(tag, node, depth, len(self.stack) if is_block else block, is_muted, is_link or tag == "a"))
+        block = len(self.stack) if is_block else block
+        self.stack.append(_Open(tag, node, depth, block, is_muted, is_link or tag == "a"))
         self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,8 +144,10 @@ class _TreeBuilder(HTMLParser):
                 self.end_block()
             return
         lowest = 0 if tag in BLOCK_TAGS or tag in UNSEEN_TAGS else self.stack[-1].block
-        if place := next((place for place in range(len(self.stack) - 1, lowest, -1) if self.stack[place].tag == tag), 0):
-            self._close_from(place)
+        for place in range(len(self.stack) - 1, lowest, -1):
+            if self.stack[place].tag == tag:
+                self._close_from(place)
+                break
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].is_muted:
@@ -163,7 +174,7 @@ def parse_page(html: str) -> Node:
     """The tree of any text, however broken its markup. Blocks are decoded and trimmed, with single spaces."""
     builder = _TreeBuilder()
     # A reference to a number beyond all code points means U+FFFD, but one with thousands of digits cannot be converted.
-    builder.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("﻿")))
+    builder.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     _empty_furniture(root := builder.stack[0].node)

@@ -47,7 +47,7 @@ def _merge_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame, lane_trees: int = LANE_TREES) -> DataFrame:
-    """One `wrapper` (JSON of bounded size) per `host`, from rows of `url` and `html`. It can be stored for later crawls.
+    """One `wrapper` (JSON of bounded size) per `host`, from rows of `url` and `html`. It also serves later crawls.
 
     Only outlines are shuffled: labels, text lengths and text hashes. Pages with equal outlines count once, so copies
     of a page do not make its text look constant. Lanes and the order of merging follow from the outlines alone, so the

@@ -83,7 +83,8 @@ def common_lines(spark: SparkSession, data_dir: str, min_documents: int = MIN_DO
 def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up and hash each conversation's sorted parts as they stream by."""
     for conv_id, parts in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["conv_id"]):
-        turns, learned, totals = hashlib.sha256(), hashlib.sha256(), {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        turns, learned = hashlib.sha256(), hashlib.sha256()
+        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for part in parts:
             turns.update(part["transcript"].encode())
             learned.update(part["learned"].encode())

@@ -92,7 +92,8 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, n_buckets: int = N_B
     """
     trusted = materialize(trusted_ids.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     texts = attach(docs.select("doc_id", "text"), trusted, ["doc_id"], "left")
-    ngrams = texts.withColumn("words", words_of(whole_text())).select("is_trusted", _each_bucket(F.col("words"), n_buckets))
+    texts = texts.withColumn("words", words_of(whole_text()))
+    ngrams = texts.select("is_trusted", _each_bucket(F.col("words"), n_buckets))
     counts = ngrams.groupBy("bucket").agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
     buckets = docs.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = materialize(buckets.join(counts, "bucket", "left").fillna(0))
