@@ -90,7 +90,8 @@ class LineIndex:
     def empty(cls, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, n_shards: int = N_SHARDS) -> LineIndex:
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
-        return cls(*(spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values()), min_documents, n_shards)
+        tables = (spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values())
+        return cls(*tables, min_documents, n_shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
@@ -133,7 +134,8 @@ class LineIndex:
         n_shards = self.n_shards << math.ceil(math.log2(overload))
         stored = self.filters if n_shards == self.n_shards else self.filters.limit(0)
         keys = _addressed(counts.where("was_common OR is_common"), n_shards).drop("key", "n_documents")
-        filters = keys.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_update_filter, _TABLES["filters"])
+        by_shard = keys.groupBy("shard").cogroup(stored.groupBy("shard"))
+        filters = by_shard.applyInArrow(_update_filter, _TABLES["filters"])
         references = counts.where("n_documents > 0").select("key", "n_documents")
         return replace(self, references=references, filters=materialize(filters), n_shards=n_shards)
 
@@ -161,7 +163,9 @@ class LineIndex:
 
     def _judge(self, docs: DataFrame) -> DataFrame:
         """Each `row` as a struct, with its `n_lines`, the numbers of its `dropped` lines and its `kept_text`."""
-        lines = docs.select(_document(), F.posexplode_outer(_line_keys()).alias("line_no", "key")).dropna(subset="key")
+        # The text is left behind before the keys are exploded, or every line would carry a copy of it.
+        keyed = docs.select(_document(), _line_keys().alias("keys"))
+        lines = keyed.select("document", F.posexplode_outer("keys").alias("line_no", "key")).dropna(subset="key")
         common = materialize(self.references.where(F.col("n_documents") >= self.min_documents).select("key"))
         verified = attach(self._suspects(lines), common, ["key"], "left_semi")
         drops = materialize(verified.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
