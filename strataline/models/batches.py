@@ -72,6 +72,12 @@ def softmax(margins: np.ndarray, axis: int) -> np.ndarray:
     return odds / odds.sum(axis, keepdims=True)
 
 
+def summable(values: np.ndarray, bound: float) -> np.ndarray:
+    """Round values to the finest grid on which every sum up to `bound` is exact, and so the same in any order."""
+    unit = np.spacing(4.0 * max(bound, 1e-100))
+    return np.rint(values / unit) * unit
+
+
 def mix(seeds: np.ndarray | int, salt: np.ndarray | int) -> np.ndarray:
     """New 64-bit seeds from seeds and salts, by the SplitMix64 finalizer."""
     seeds, salt = (np.atleast_1d(part).astype(np.uint64, copy=False) for part in (seeds, salt))

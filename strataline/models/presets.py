@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from strataline.models.base import Learner, Scaled
 from strataline.models.ensembles import Stacking, Voting
 from strataline.models.kernel import KernelSvm
 from strataline.models.linear import Logistic
-from strataline.models.mllib import DecisionTree, Ridge
+from strataline.models.mllib import Ridge
 from strataline.models.neighbours import NearestNeighbours
 from strataline.models.trees.boosting import Boosting
 from strataline.models.trees.forest import Forest
+from strataline.models.trees.single import DecisionTree
 
 TREE = DecisionTree(max_depth=10)
 ROCK_FOREST = Forest()
@@ -53,3 +56,9 @@ REGRESSORS: dict[str, Learner] = {
     "kernel_svm": KERNEL_SVM,
     "knn": Scaled(NearestNeighbours()),
 }
+
+
+def named_classifiers(names: Sequence[str]) -> dict[str, Learner]:
+    if unknown := set(names) - CLASSIFIERS.keys():
+        raise ValueError(f"No classifier is named {', '.join(sorted(unknown))}; choose from {', '.join(CLASSIFIERS)}")
+    return {name: CLASSIFIERS[name] for name in names}

@@ -6,15 +6,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from strataline.functions.arrays import literal_array
+from strataline.functions.hashing import SEED, random_order
 from strataline.models.base import TrainingSet
+from strataline.models.batches import to_matrix
 from strataline.models.blocks import Blocks
+from strataline.operators.sampling import draw_few
 
 # No bin lies above this cut, so a node that has it sends every row left.
 NO_CUT = 255
-SKETCH_ACCURACY = 1000
+# Values are counted in cells that widen by this share with their distance from a typical value of the feature.
+CELL_GROWTH = 1 / 64
+CENTRE_ROWS = 33
 # What a row needs besides its bins while trees are grown: its label, seed, margins and place in the tree.
 WORKING_BYTES = 100
 
@@ -34,6 +40,36 @@ def accumulate_bins(histogram: np.ndarray) -> np.ndarray:
     return histogram
 
 
+def bin_edges(train: TrainingSet, n_bins: int) -> np.ndarray:
+    """Per feature, up to `n_bins - 1` rising edges near its quantiles, padded with infinity.
+
+    They follow from counts of all rows in fixed cells. Unlike a sketch, counts do not depend on the order of the rows.
+    """
+    typical = draw_few(train.rows, random_order(SEED, "centre", "key"), CENTRE_ROWS, train.n_rows)
+    centres = np.median(to_matrix(typical.select("features").toArrow()["features"]), axis=0)
+    gap = F.col("value") - literal_array(centres.tolist(), "double")[F.col("feature")]
+    of_feature = Window.partitionBy("feature")
+
+    def quantiles_in(n_rows: Column) -> Column:
+        return F.least(F.floor(n_rows * n_bins / train.n_rows), F.lit(n_bins - 1))
+
+    # An edge at the maximum separates nothing. One at the minimum still tells a nearly constant feature apart.
+    edge = F.when(F.col("up_to") < train.n_rows, F.col("high")).when(F.col("lowest") < F.col("high"), F.col("lowest"))
+    found = (
+        train.rows.select(F.posexplode_outer("features").alias("feature", "value"))
+        .groupBy("feature", F.signum(gap), F.ceil(F.log(F.abs(gap)) / CELL_GROWTH))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns({"up_to": F.sum("size").over(of_feature.orderBy("low")), "lowest": F.min("low").over(of_feature)})
+        .where(quantiles_in(F.col("up_to")) > quantiles_in(F.col("up_to") - F.col("size")))
+        .groupBy("feature")
+        .agg(F.collect_set(edge))
+    )
+    edges = np.full((train.n_features, n_bins - 1), np.inf)
+    for feature, distinct in found.collect():
+        edges[feature, : len(distinct)] = sorted(distinct)
+    return edges
+
+
 @dataclass(frozen=True)
 class BinnedSet:
     """A training set as blocks of bins, with each feature's bin `edges`, padded with infinity."""
@@ -43,18 +79,8 @@ class BinnedSet:
     blocks: Blocks
 
     @classmethod
-    def of(cls, train: TrainingSet, n_bins: int) -> BinnedSet:
+    def of(cls, train: TrainingSet, n_bins: int, working_bytes: int = WORKING_BYTES) -> BinnedSet:
         if not 2 <= n_bins <= NO_CUT + 1:
             raise ValueError(f"The number of bins must lie in 2..{NO_CUT + 1}")
-        levels = literal_array([place / n_bins for place in range(1, n_bins)], "double")
-        sketches = (
-            train.rows.select(F.posexplode_outer("features").alias("feature", "value"))
-            .groupBy("feature")
-            .agg(F.percentile_approx("value", levels, SKETCH_ACCURACY), F.min("value"), F.max("value"))
-        )
-        edges = np.full((train.n_features, n_bins - 1), np.inf)
-        for feature, quantiles, low, high in sketches.collect():
-            # An edge at the maximum separates nothing. One at the minimum still tells a nearly constant feature apart.
-            distinct = np.unique([edge if edge < high else low for edge in quantiles]) if low < high else []
-            edges[feature, : len(distinct)] = distinct
-        return cls(train, edges, Blocks.pack(train, partial(to_bins, edges), train.n_features + WORKING_BYTES))
+        edges = bin_edges(train, n_bins)
+        return cls(train, edges, Blocks.pack(train, partial(to_bins, edges), train.n_features + working_bytes))

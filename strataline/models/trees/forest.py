@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataline.functions.hashing import SEED
 from strataline.models.base import TrainingSet
-from strataline.models.batches import arrays_of, mix
+from strataline.models.batches import mix
 from strataline.models.blocks import row_seed
 from strataline.models.trees.binning import BinnedSet
-from strataline.models.trees.growth import Bags, Top, grow
+from strataline.models.trees.growth import Bags, grow, trees_per_wave
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.splits import FOREST_BINS, SplitRules
 from strataline.models.trees.voting import SEED_COLUMN, VOTE_COLUMN, Voters, vote_by_broadcast, vote_by_shuffle
+from strataline.models.trees.waves import Trees, Wave
 from strataline.sources.storage import materialize
 
 UNLIMITED_DEPTH = 1000
-BROADCAST_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -71,7 +68,7 @@ class Forest:
     @contextmanager
     def on_trial(self, binned: BinnedSet) -> Iterator[ForestModel]:
         """Fit a forest that is cached instead of checkpointed, and let go afterwards, as a search needs hundreds."""
-        model = self._grow(binned, lambda subtrees: subtrees.persist())
+        model = self._grow(binned, lambda parts: parts.persist())
         try:
             yield model
         finally:
@@ -91,72 +88,19 @@ class Forest:
             min_split=self.min_split,
             min_leaf=self.min_leaf,
             random_cuts=self.random_cuts,
+            label_bound=max(1.0, self.row_share) * binned.train.n_rows * np.abs(binned.train.score_range).max(),
         )
 
     def _grow(self, binned: BinnedSet, keep: Callable[[DataFrame], DataFrame]) -> ForestModel:
-        top, subtrees = grow(binned, self.bags(), self._rules(binned))
-        return ForestModel(self, Trees(binned.edges, top, keep(subtrees)), binned.train.score_range)
-
-
-def _split_gains(nodes: Nodes) -> pa.RecordBatch:
-    inner = ~nodes.is_leaf()
-    return pa.record_batch({"tree": nodes.tree[inner], "feature": nodes.feature[inner], "gain": nodes.gain[inner]})
-
-
-@dataclass(frozen=True)
-class Trees:
-    """Grown trees. Full-depth trees grow with the data, so everything below their top stays in a Spark table."""
-
-    edges: np.ndarray
-    top: Top
-    subtrees: DataFrame
-
-    @cached_property
-    def _part_ranges(self) -> list[range]:
-        """Runs of parts that each fit in one broadcast."""
-        sizes = np.array([n_bytes for _, n_bytes in sorted(self.subtrees.select("part", "n_bytes").collect())])
-        starts = [0, *(np.flatnonzero(np.diff(sizes.cumsum() // BROADCAST_BYTES)) + 1).tolist()]
-        return list(map(range, starts, [*starts[1:], max(1, len(sizes))]))
-
-    def _with_parts(self, parts: range) -> Nodes:
-        stored = self.subtrees.where(F.col("part").between(parts[0], parts[-1])).toArrow().sort_by("part")
-        continued = map(self.top.leaves_of, stored["part"].to_pylist())
-        return self.top.nodes.extended(zip(continued, (Nodes(*arrays) for arrays in arrays_of(stored))))
-
-    def _broadcast(self, nodes: Nodes) -> Broadcast:
-        return self.subtrees.sparkSession.sparkContext.broadcast(tuple(nodes))
-
-    @cached_property
-    def whole(self) -> Broadcast | None:
-        """All nodes as one broadcast, or None if they are too many for that."""
-        first, *more = self._part_ranges
-        return None if more else self._broadcast(self._with_parts(first))
-
-    def release(self) -> None:
-        """Free the memory that these trees hold on the cluster."""
-        self.subtrees.unpersist()
-        if whole := vars(self).pop("whole", None):
-            whole.destroy()
-
-    def slices(self) -> Iterator[Broadcast]:
-        """The trees as broadcasts of bounded size. Every leaf has its value in one slice and 0 in the others."""
-        if self.whole is not None:
-            yield self.whole
-            return
-        owner = np.maximum(self.top.part_of, 0)
-        for parts in self._part_ranges:
-            nodes = self._with_parts(parts)
-            nodes.value[np.flatnonzero((owner < parts.start) | (owner >= parts.stop))] = 0
-            yield self._broadcast(nodes)
-
-    def split_gains(self) -> DataFrame:
-        """One row per split: its `tree`, `feature` and `gain`, the weighted decrease in impurity."""
-
-        def of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_split_gains(Nodes(*arrays)) for batch in batches for arrays in arrays_of(batch))
-
-        of_top = self.subtrees.sparkSession.createDataFrame(pa.table(_split_gains(self.top.nodes)))
-        return of_top.unionByName(self.subtrees.mapInArrow(of_parts, of_top.schema))
+        """Several waves are always checkpointed, so that one's copies of the rows are gone before the next begins."""
+        bags, rules, size = self.bags(), self._rules(binned), trees_per_wave(binned.train)
+        roots, waves = [], []
+        for first in range(0, self.n_trees, size):
+            own_rules = rules._replace(tree_features=rules.tree_features[first : first + size])
+            own_roots, parts = grow(binned, bags.of_wave(first, size), own_rules)
+            roots.append(own_roots._replace(tree=own_roots.tree + first, children=own_roots.children + first))
+            waves.append(Wave(first, own_roots.size, keep(parts) if size >= self.n_trees else materialize(parts)))
+        return ForestModel(self, Trees(binned.edges, Nodes.join(roots), waves), binned.train.score_range)
 
 
 @dataclass(frozen=True)
@@ -180,7 +124,7 @@ class ForestModel:
     def voters(self, out_of_bag: bool = False) -> Voters:
         """A tree that drew no row at all, as can happen with very few rows, never votes."""
         settings = self.settings
-        trees = np.flatnonzero(self.trees.top.nodes.weight[: settings.n_trees])
+        trees = np.flatnonzero(self.trees.roots.weight[: settings.n_trees])
         bags = settings.bags() if out_of_bag else None
         return Voters(trees, settings.depth_limit, settings.min_split, bags, self.score_range)
 
@@ -189,7 +133,7 @@ class ForestModel:
         trees, voters = self.trees, self.voters(out_of_bag)
         seeded = rows.withColumn(SEED_COLUMN, row_seed() if out_of_bag else F.lit(0))
         if trees.whole is None:
-            voted = vote_by_shuffle(seeded, trees.edges, trees.top, trees.subtrees, voters)
+            voted = vote_by_shuffle(seeded, trees, voters)
         else:
             voted = vote_by_broadcast(seeded, trees.edges, trees.whole, voters)
         scores = F.col(VOTE_COLUMN)

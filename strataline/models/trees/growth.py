@@ -1,6 +1,6 @@
 """Growing a forest as two kinds of Spark job, after Panda et al., "PLANET" (VLDB 2009).
 
-The top of the trees, the roots and every node with many rows, is grown level by level for all trees at once: each
+The top of the trees, the roots and every node with many rows, is grown level by level for a wave of trees: each
 block makes histograms, Spark sums them per node, and the reducers choose the splits. The nodes below are dealt into
 parts of bounded size. One shuffle brings each part's rows together, and a task grows its subtrees to the end. So
 the number of passes does not depend on the depth of the trees.
@@ -17,22 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.models.batches import arrays_of, arrays_row, mix, uniform
+from strataline.models.base import TrainingSet
+from strataline.models.batches import arrays_of, arrays_row, mix, uniform, write_arrays
 from strataline.models.blocks import Arrays, Block, Blocks
 from strataline.models.trees.binning import WORKING_BYTES, BinnedSet
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.splits import Members, OpenNodes, SplitRules, Splits
 from strataline.operators.partitions import task_count
+from strataline.sources.tables import small_table
 
 # A part is worth a task from this many tallies per level on, and its rows may take up this much memory.
 LEAST_PART_TALLIES = 200_000
 MOST_PART_BYTES = 96 * 2**20
 MEMBERS_AT_ONCE = 400_000
-MOST_TOP_NODES = 4_000_000
+# The copies of the rows that a wave of trees may need. A wave has at least one tree, and so one copy.
+WAVE_BYTES = 8 * 2**30
 MOST_DRAWS = 12
 NO_PART = -1
 
 # Per part, its subtrees as the arrays of `Nodes`. Their roots follow the order of the top's leaves that they replace.
+# The top itself is stored under `NO_PART`.
 SUBTREE_SCHEMA = "part long, n_bytes long, arrays binary"
 
 
@@ -42,6 +46,9 @@ class Bags(NamedTuple):
     tree_seeds: np.ndarray
     row_share: float | None
 
+    def of_wave(self, first: int, n_trees: int) -> Bags:
+        return self._replace(tree_seeds=self.tree_seeds[first : first + n_trees])
+
     def draws(self, trees: np.ndarray, row_seeds: np.ndarray) -> np.ndarray:
         """As (tree, row): a Poisson count, which is drawing with replacement, or 1 if there is no `row_share`."""
         if self.row_share is None:
@@ -58,6 +65,10 @@ class Top(NamedTuple):
     part_of: np.ndarray
     trees_per_run: int
 
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> Top:
+        return cls(Nodes(*arrays[:-2]), arrays[-2], int(arrays[-1]))
+
     def leaves_of(self, part: int) -> np.ndarray:
         return np.flatnonzero(self.part_of == part)
 
@@ -127,7 +138,10 @@ def _split_across_cluster(
 
     def choose(start: int, sums: Arrays) -> Splits:
         some = nodes.pick(slice(start, start + sums[0].shape[-1]))
-        return rules.best_splits(some, rules.candidates(some), sums[0])
+        # Class counts that single precision can hold are judged in it, just as they would be inside a task.
+        fits_single = rules.classifies and sums[0].sum(axis=(0, 1)).max() < 2**24
+        histogram = sums[0].astype(np.float32 if fits_single else np.float64)
+        return rules.best_splits(some, rules.candidates(some), histogram)
 
     return Splits.join(blocks.reduce_by_key(histograms, choose))
 
@@ -138,8 +152,6 @@ def _grow_top(
     """Split the roots and then every node with over `part_rows` rows. Also returns all nodes of the top as open."""
     levels, opened, first, large = [], [], 0, np.arange(nodes.size)
     while len(large):
-        if first + nodes.size > MOST_TOP_NODES:
-            raise ValueError("The forest is too large to grow: lower max_depth or n_trees")
         so_far = Top(Nodes.join([*levels, rules.as_leaves(nodes, first)]), np.arange(0), trees_per_run)
         splits = _split_across_cluster(blocks, bags, rules, so_far, first + large, nodes.pick(large))
         # What a root holds is known only after its pass.
@@ -190,8 +202,12 @@ def _grow_subtrees(blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, node
     return routed.repartitionById(n_parts, "key").groupBy("key").applyInArrow(grow_part, SUBTREE_SCHEMA)
 
 
-def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Top, DataFrame]:
-    """The top of a forest and the table of its subtrees, which is not yet computed."""
+def trees_per_wave(train: TrainingSet) -> int:
+    return max(1, WAVE_BYTES // (train.n_rows * (train.n_features + WORKING_BYTES)))
+
+
+def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Nodes, DataFrame]:
+    """The roots of one wave of trees and the table of its parts, which is not yet computed."""
     train, n_trees = binned.train, len(bags.tree_seeds)
     least_rows = LEAST_PART_TALLIES / rules.n_candidates
     most_rows = MOST_PART_BYTES / (train.n_features + WORKING_BYTES)
@@ -199,7 +215,9 @@ def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Top, DataFra
     part_rows = n_trees * train.n_rows / n_tasks
     trees_per_run = math.ceil(n_trees / (n_tasks * math.ceil(part_rows / MEMBERS_AT_ONCE)))
 
-    guess = np.zeros(rules.n_stats) if rules.classifies else np.array([1.0, train.label_mean])
-    roots = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, np.tile(guess, (n_trees, 1)))
+    roots = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, np.zeros((n_trees, rules.n_stats)))
     top, nodes = _grow_top(binned.blocks, bags, rules, roots, part_rows, trees_per_run)
-    return top, _grow_subtrees(binned.blocks, bags, rules, top, nodes)
+    stored = write_arrays([*top.nodes, top.part_of, np.array(trees_per_run)])
+    of_top = small_table(train.rows.sparkSession, [(NO_PART, len(stored), stored)], SUBTREE_SCHEMA)
+    parts = _grow_subtrees(binned.blocks, bags, rules, top, nodes).union(of_top)
+    return rules.as_leaves(nodes.pick(slice(n_trees)), 0), parts

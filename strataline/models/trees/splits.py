@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from strataline.models.batches import mix, uniform
+from strataline.models.batches import mix, summable, uniform
 from strataline.models.blocks import Arrays, Block
 from strataline.models.trees.binning import NO_CUT, accumulate_bins
 from strataline.models.trees.nodes import Nodes, pointing_to_themselves
@@ -40,11 +40,6 @@ class OpenNodes(NamedTuple):
     def size(self) -> int:
         return len(self.seed)
 
-    @property
-    def means(self) -> np.ndarray:
-        """The mean labels of a regression."""
-        return self.stats[:, 1] / self.stats[:, 0]
-
     def pick(self, which: np.ndarray | slice) -> OpenNodes:
         return OpenNodes(*(array[which] for array in self))
 
@@ -75,7 +70,10 @@ class Splits(NamedTuple):
 
 
 class SplitRules(NamedTuple):
-    """A forest's limits, the features that each of its trees sees, and class weights unless it is a regression."""
+    """A forest's limits, the features that each of its trees sees, and class weights unless it is a regression.
+
+    No sum of a regression's labels can exceed `label_bound`.
+    """
 
     tree_features: np.ndarray
     n_candidates: int
@@ -84,6 +82,7 @@ class SplitRules(NamedTuple):
     min_split: int
     min_leaf: int
     random_cuts: bool
+    label_bound: float
 
     @property
     def classifies(self) -> bool:
@@ -119,15 +118,16 @@ class SplitRules(NamedTuple):
     ) -> Iterator[tuple[slice, np.ndarray]]:
         """For one run of nodes after another, their members' statistics as (bin, statistic, candidate, node).
 
-        Labels are summed as differences from their node's mean, for which single precision is enough. `by_rank`
-        leaves out the empty bins, and needs the nodes largest first.
+        All sums are exact, so trees do not depend on how rows lie in blocks. `by_rank` leaves out the empty bins, and
+        needs the nodes largest first.
         """
         starts, first = members.node.searchsorted(np.arange(nodes.size + 1)), 0
         at_once = max(FOREST_BINS, HISTOGRAM_CELLS // (self.n_stats * len(candidates)))
+        precision = np.float32 if self.classifies else np.float64
         while first < nodes.size:
             height = starts[first + 1] - starts[first] if by_rank else FOREST_BINS
             run = slice(first, min(first + at_once // height, nodes.size))
-            histogram = np.zeros((height, self.n_stats, len(candidates), run.stop - first), np.float32)
+            histogram = np.zeros((height, self.n_stats, len(candidates), run.stop - first), precision)
             for start in range(starts[first], starts[run.stop], at_once):
                 node, row, draws = members.pick(slice(start, min(start + at_once, starts[run.stop])))
                 sizes = np.diff(starts[first : run.stop + 1].clip(start, start + len(row)))
@@ -135,7 +135,7 @@ class SplitRules(NamedTuple):
                 if self.classifies:
                     amounts = [(block.labels.take(row).astype(np.intp), draws)]
                 else:
-                    amounts = [(0, draws), (1, draws * (block.labels.take(row) - nodes.pick(run).means.repeat(sizes)))]
+                    amounts = [(0, draws), (1, draws * summable(block.labels.take(row), self.label_bound))]
                 _tally(histogram, _ranks(bins, sizes) if by_rank else bins, node - first, amounts)
             yield run, histogram
             first = run.stop
@@ -176,9 +176,6 @@ class SplitRules(NamedTuple):
 
         left_side = left[cut, :, winner, node].astype(np.float64)
         sides = left_side, left[-1, :, winner, node] - left_side
-        if not self.classifies:
-            for side in sides:
-                side[:, 1] += side[:, 0] * nodes.means
         return Splits(candidates[winner, node], cut.astype(np.uint8), gains[cut, winner, node], *sides)
 
     def split_all(self, nodes: OpenNodes, members: Members, block: Block) -> Splits:
@@ -256,5 +253,5 @@ def _tally(histogram: np.ndarray, bins: np.ndarray, node: np.ndarray, amounts: l
     cells += np.arange(n_candidates, dtype=np.int32)[:, None] * n_nodes
     for statistic, amount in amounts:
         places = cells + (statistic * (n_candidates * n_nodes) + node).astype(np.int32)
-        repeated = np.broadcast_to(amount.astype(np.float32), bins.shape)
+        repeated = np.broadcast_to(amount.astype(histogram.dtype), bins.shape)
         np.add.at(histogram.reshape(-1), places.astype(np.intp).ravel(), repeated.ravel())

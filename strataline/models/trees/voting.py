@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,20 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataline.models.batches import arrays_of, arrays_row, from_matrix, map_features, to_matrix
+from strataline.models.blocks import Arrays
 from strataline.models.trees.binning import to_bins
 from strataline.models.trees.growth import NO_PART, Bags, Top, tree_runs
 from strataline.models.trees.nodes import Nodes
-from strataline.operators.joins import SHARE, split_hot_keys
+from strataline.models.trees.waves import VISIT_SCHEMA, Trees, Wave
 from strataline.sources.storage import materialize
 
 VOTES_AT_ONCE = 50_000
-SCORING_TASK_BYTES = 64 * 2**20
 
 # Input and output columns of both ways to score.
 SEED_COLUMN, VOTE_COLUMN = "_seed", "_vote"
 
-_ROUTED = "part long, batch long, arrays binary"
-
 
 class Voters(NamedTuple):
     """Which trees vote and how far they are cut back. With `bags`, a tree votes only on rows that it never drew."""
@@ -36,6 +34,10 @@ class Voters(NamedTuple):
     bags: Bags | None
     score_range: tuple[float, float]
 
+    def of_wave(self, wave: Wave) -> Voters:
+        trees = self.trees[(self.trees >= wave.first) & (self.trees < wave.first + wave.n_trees)] - wave.first
+        return self._replace(trees=trees, bags=self.bags and self.bags.of_wave(wave.first, wave.n_trees))
+
     def cut_back(self, nodes: Nodes) -> Nodes:
         return nodes.cut_back(self.max_depth, self.min_split)
 
@@ -70,58 +72,71 @@ def vote_by_broadcast(rows: DataFrame, edges: np.ndarray, all_nodes: Broadcast,
     return rows.withColumn(VOTE_COLUMN, map_features(vote, F.col(SEED_COLUMN)))
 
 
-def _route(edges: np.ndarray, top: Top, voters: Voters, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch: the rows that each part needs, and under `NO_PART` all row ids with the votes that end in the top."""
-    for batch in filter(len, batches):
-        ids, seeds = batch["_row"].to_numpy(), batch[SEED_COLUMN].to_numpy()
-        bins = to_bins(edges, to_matrix(batch["features"]))
-        totals = np.zeros((len(ids), top.nodes.value.shape[1] + 1))
-        for trees in tree_runs(voters.trees, top.trees_per_run):
-            row, leaf = voters.leaves(top.nodes, trees, seeds, bins)
-            ends_in_top = top.part_of[leaf] == NO_PART
-            totals += _totals(top.nodes, row[ends_in_top], leaf[ends_in_top], len(ids))
-            for part, sent in top.rows_by_part(row, leaf, len(ids)):
-                yield arrays_row([sent.astype(np.int32), seeds[sent], bins[sent]], part=part, batch=ids[0])
-        yield arrays_row([ids, totals], part=NO_PART, batch=ids[0])
-
-
-def _vote_in_part(top: Top, voters: Voters, visitors: pa.Table, stored: pa.Table) -> pa.Table:
-    """The votes of one stored part's subtrees on each batch of rows that was sent to it."""
-    part, nodes = stored["part"][0].as_py(), voters.cut_back(Nodes(*next(arrays_of(stored))))
-    continued = top.leaves_of(part)
-    trees = np.intersect1d(voters.trees, top.nodes.tree[continued])
-    votes = []
-    for batch, (sent, seeds, bins) in zip(visitors["batch"].to_pylist(), arrays_of(visitors)):
-        row, leaf = voters.leaves(top.nodes, trees, seeds, bins)
+def in_batches(numbered: DataFrame, edges: np.ndarray, n_totals: int) -> DataFrame:
+    """Rows with a unique `_row` as checkpointed batches of their ids, seeds, bins and `n_totals` zeros each."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, bins = batch["_row"].to_numpy(), to_bins(edges, to_matrix(batch["features"]))
+            arrays = [ids, batch[SEED_COLUMN].to_numpy(), bins, np.zeros((len(ids), n_totals))]
+            yield arrays_row(arrays, part=NO_PART, batch=ids[0])
+
+    return materialize(numbered.select("_row", SEED_COLUMN, "features").mapInArrow(pack, VISIT_SCHEMA))
+
+
+def route(packed: DataFrame, top_of: Callable[[], Top], voters: Voters) -> DataFrame:
+    """Per batch and part, the rows that the top passes on to that part: at most one copy of a row per tree."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = top_of()
+        nodes = voters.cut_back(top.nodes)
+        for ids, seeds, bins, _ in (arrays for batch in batches for arrays in arrays_of(batch)):
+            for trees in tree_runs(voters.trees, top.trees_per_run):
+                for part, sent in top.rows_by_part(*voters.leaves(nodes, trees, seeds, bins), len(ids)):
+                    yield arrays_row([sent.astype(np.int32), seeds[sent], bins[sent]], part=part, batch=ids[0])
+
+    return packed.mapInArrow(send, VISIT_SCHEMA)
+
+
+def _add_wave(packed: DataFrame, wave: Wave, voters: Voters) -> DataFrame:
+    """The batches with the votes of one more wave added to their totals."""
+
+    def vote_in_part(part: int, subtrees: Nodes, visitors: Arrays) -> Arrays:
+        (sent, seeds, bins), top, nodes = visitors, top_of(), voters.cut_back(subtrees)
+        continued = top.leaves_of(part)
+        trees = np.intersect1d(voters.trees, top.nodes.tree[continued])
+        row, leaf = voters.leaves(voters.cut_back(top.nodes), trees, seeds, bins)
         here = top.part_of[leaf] == part
         reached = nodes.descend(bins, row[here], continued.searchsorted(leaf[here]))
-        votes.append(arrays_row([sent, _totals(nodes, row[here], reached, len(sent))], part=part, batch=batch))
-    return pa.Table.from_batches(votes, arrays_row([], part=part, batch=0).schema)
+        return sent, _totals(nodes, row[here], reached, len(sent))
+
+    def count_votes(votes: pa.Table) -> pa.Table:
+        ((ids, seeds, bins, totals), *from_parts), top = arrays_of(votes.sort_by("part")), top_of()
+        nodes = voters.cut_back(top.nodes)
+        for trees in tree_runs(voters.trees, top.trees_per_run):
+            row, leaf = voters.leaves(nodes, trees, seeds, bins)
+            ends_in_top = top.part_of[leaf] == NO_PART
+            totals += _totals(nodes, row[ends_in_top], leaf[ends_in_top], len(ids))
+        for sent, more in from_parts:
+            totals[sent] += more
+        return pa.table(arrays_row([ids, seeds, bins, totals], part=NO_PART, batch=ids[0]))
+
+    with wave.shared_top() as top_of:
+        votes = wave.visit(route(packed, top_of, voters), vote_in_part)
+        return materialize(votes.unionByName(packed).groupBy("batch").applyInArrow(count_votes, VISIT_SCHEMA))
 
 
-def _count_votes(voters: Voters, votes: pa.Table) -> pa.Table:
-    """The scores of one batch's rows, from the votes of the top and of every part."""
-    (ids, totals), *from_parts = arrays_of(votes.sort_by("part"))
-    for sent, more in from_parts:
-        totals[sent] += more
-    return pa.table({"_row": ids, VOTE_COLUMN: from_matrix(voters.mean(totals))})
+def vote_by_shuffle(rows: DataFrame, trees: Trees, voters: Voters) -> DataFrame:
+    """Wave by wave, batches of rows pass through the top, visit the parts that continue it, and are put together."""
 
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, _, _, totals in (arrays for batch in batches for arrays in arrays_of(batch)):
+            yield pa.record_batch({"_row": ids, VOTE_COLUMN: from_matrix(voters.mean(totals))})
 
-def vote_by_shuffle(rows: DataFrame, edges: np.ndarray, top: Top, subtrees: DataFrame, voters: Voters) -> DataFrame:
-    """Batches of rows pass through the top, visit the parts that continue it, and are put together again."""
-    top = top._replace(nodes=voters.cut_back(top.nodes))
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    asking = numbered.select("_row", SEED_COLUMN, "features")
-    routed = materialize(asking.mapInArrow(lambda batches: _route(edges, top, voters, batches), _ROUTED))
-
-    goes_on = F.col("part") != NO_PART
-    sides = split_hot_keys(routed.where(goes_on), subtrees, ["part"], SCORING_TASK_BYTES, F.length("arrays"))
-    visitors, stored = (side.groupBy("part", SHARE) for side in sides)
-    scores = (
-        visitors.cogroup(stored)
-        .applyInArrow(lambda left, right: _vote_in_part(top, voters, left, right), _ROUTED)
-        .unionByName(routed.where(~goes_on))
-        .groupBy("batch")
-        .applyInArrow(lambda votes: _count_votes(voters, votes), f"_row long, {VOTE_COLUMN} array<double>")
-    )
+    packed = in_batches(numbered, trees.edges, trees.roots.value.shape[1] + 1)
+    for wave in trees.waves:
+        if len((own := voters.of_wave(wave)).trees):
+            packed = _add_wave(packed, wave, own)
+    scores = packed.mapInArrow(unpack, f"_row long, {VOTE_COLUMN} array<double>")
     return numbered.join(scores.hint("merge"), "_row").drop("_row")

@@ -6,14 +6,21 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from strataline.models import blocks
-from strataline.models.trees import boosting, forest, growth, splits, voting
-from strataline.models.trees.binning import to_bins
+from strataline.models.batches import arrays_of, softmax
+from strataline.models.store import load_model, save_model
+from strataline.models.trees import boosting, growth, splits, voting
+from strataline.models.trees import waves as tree_waves
+from strataline.models.trees.binning import bin_edges, to_bins
 from strataline.models.trees.boosting import Boosting
 from strataline.models.trees.forest import Forest
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.shapley import expected_scores, with_shapley_values
+from strataline.models.trees.single import DecisionTree
+from strataline.session import concurrently
+from strataline.sources.outputs import OutputFolder
 from tests.examples import as_rows, blobs, column_matrix, rings, scores, training_set, waves
 from tests.helpers import macro_f1, r_squared
 
@@ -28,16 +35,15 @@ LEARNERS = {
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Many blocks summed in stages, deep tops, many parts, and trees that are too large to broadcast."""
+    """Many blocks summed in stages, deep tops, many parts and waves, and trees that are too large to broadcast."""
 
     def shrink():
         for module, limits in {
             blocks: {"MOST_BLOCK_BYTES": 13_000, "FAN_IN": 3},
-            growth: {"MOST_PART_BYTES": 15_000},
+            growth: {"MOST_PART_BYTES": 15_000, "WAVE_BYTES": 250_000},
             splits: {"HISTOGRAM_CELLS": 800},
-            forest: {"BROADCAST_BYTES": 8_000},
-            voting: {"SCORING_TASK_BYTES": 2_000},
-            boosting: {"PASSES_PER_CHECKPOINT": 3, "TALLIES_AT_ONCE": 100},
+            tree_waves: {"BROADCAST_BYTES": 8_000, "VISITOR_BYTES": 2_000},
+            boosting: {"STEPS_PER_CHECKPOINT": 3, "TALLIES_AT_ONCE": 100, "HISTOGRAM_CELLS": 1_000},
         }.items():
             for name, value in limits.items():
                 monkeypatch.setattr(module, name, value)
@@ -62,6 +68,14 @@ def greedy_tree(bins, targets, weights, depth, min_leaf=1):
     return values
 
 
+def top_size(model):
+    sizes = []
+    for wave in model.trees.waves:
+        with wave.shared_top() as top_of:
+            sizes.append(top_of().nodes.size)
+    return sum(sizes)
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_learns_a_curved_border_and_a_curved_target(spark, name):
     features, labels = rings(300, seed=1)
@@ -102,11 +116,58 @@ def test_large_data_path_grows_and_scores_the_same_forest(spark, as_if_large, se
     expected = [scores(spark, model, unseen) for model in (small, small.cut_back(n_trees=4, max_depth=3, min_split=40))]
     as_if_large()
     large = learner.fit(train)
-    assert large.trees.whole is None and large.trees.top.nodes.size > 2 * small.trees.top.nodes.size
+    assert large.trees.whole is None and top_size(large) > 2 * top_size(small) and len(large.trees.waves) == 2
     for model, wanted in zip((large, large.cut_back(n_trees=4, max_depth=3, min_split=40)), expected):
         np.testing.assert_allclose(scores(spark, model, unseen), wanted, atol=1e-12)
 
 
+def test_waves_bound_the_copies_of_the_rows(spark, as_if_large, monkeypatch, tmp_path):
+    (features, targets), learner = waves(600), Forest(n_trees=9)
+    train, copies = training_set(spark, features, targets), []
+    expected = scores(spark, learner.fit(train), features)
+
+    def counted(produce):
+        def counting(*arguments):
+            sent = produce(*arguments)
+            copies.append(sum(len(arrays[0]) for arrays in arrays_of(sent.toArrow()) if len(arrays) == 3) / 600)
+            return sent
+
+        return counting
+
+    as_if_large()
+    monkeypatch.setattr(blocks.Blocks, "flat_map", counted(blocks.Blocks.flat_map))
+    monkeypatch.setattr(voting, "route", counted(voting.route))
+    path = save_model(OutputFolder(spark, str(tmp_path)), "model", model := learner.fit(train))
+    np.testing.assert_allclose(scores(spark, model, features), expected, atol=1e-12)
+    assert [wave.n_trees for wave in model.trees.waves] == [4, 4, 1]
+    assert np.count_nonzero(copies) == 6 and max(copies) <= 4
+    assert {row.tree for row in model.trees.split_gains().collect()} == set(range(9))
+    monkeypatch.setattr(tree_waves, "BROADCAST_BYTES", 2**20)
+    np.testing.assert_allclose(scores(spark, load_model(spark, path), features), expected, atol=1e-12)
+
+
+def test_models_do_not_depend_on_cores_or_partitioning(spark, monkeypatch):
+    (features, targets), found = waves(13_000), []
+    problems = [training_set(spark, features, targets), training_set(spark, features, np.digitize(targets, [8, 11]), 3)]
+    learners = [DecisionTree(max_depth=6), Forest(n_trees=3), Boosting(n_steps=3, max_depth=3)]
+    for cores in (1, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        dealt = [each.of(each.rows.repartition(2 * cores), 3, each.n_classes) for each in problems]
+        fits = [(learner, train) for learner in learners for train in dealt]
+        found.append(concurrently(spark, lambda fit: scores(spark, fit[0].fit(fit[1]), waves(2_000, 1)[0]), fits))
+    for on_one, on_three in zip(*found):
+        np.testing.assert_array_equal(on_one, on_three)
+
+
+def test_bins_are_about_equally_full_despite_offsets_and_outliers(spark):
+    values = np.random.default_rng(0).normal(size=(4_000, 1)) * [1, 1e-3, 1e3, 0] + [0, 6.5e6, 0, 1]
+    values[:5, 2] = [1e18, -1e18, -999.25, 1e300, 0]
+    edges = bin_edges(training_set(spark, values, np.zeros(4_000)), 16)
+    *varying, constant = (np.bincount(bins) for bins in to_bins(edges, values).T)
+    np.testing.assert_allclose(varying, 250, atol=40)
+    assert list(constant) == [4_000]
+
+
 def test_a_forest_cut_back_equals_one_grown_that_small(spark):
     train, (unseen, _) = training_set(spark, *blobs(500), 3), blobs(200, 1)
     limits = {"n_trees": 5, "max_depth": 4, "min_split": 10}
@@ -138,7 +199,7 @@ def expected_value(nodes, node, bins, known):
     return sum(both) / nodes.weight[node]
 
 
-def test_shapley_values_equal_the_sum_over_all_coalitions(spark, as_if_large):
+def test_shapley_values_equal_the_sum_over_all_coalitions(spark, as_if_large, monkeypatch):
     learner, train, (unseen, _) = Forest(n_trees=5), training_set(spark, *blobs(600), 3), blobs(6, 1)
     model = learner.fit(train)
     nodes, expected = Nodes(*model.trees.whole.value), np.zeros((len(unseen), 3, 4))
@@ -157,13 +218,14 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, as_if_large):
     as_if_large()
     large = learner.fit(train)
     assert large.trees.whole is None
-    sliced = column_matrix(with_shapley_values(large, as_rows(spark, unseen)), "shapley")
-    np.testing.assert_allclose(sliced.reshape(expected.shape), expected, atol=1e-5)
+    monkeypatch.delattr(tree_waves.Wave, "all_nodes")
+    by_part = column_matrix(with_shapley_values(large, as_rows(spark, unseen)), "shapley")
+    np.testing.assert_allclose(by_part.reshape(expected.shape), expected, atol=1e-5)
 
 
-def test_boosted_stumps_and_a_first_tree_equal_brute_force(spark):
+def test_boosted_regression_equals_brute_force(spark):
     features, targets = waves(300)
-    for n_steps, depth in [(6, 1), (1, 3)]:
+    for n_steps, depth in [(6, 1), (1, 3), (6, 3)]:
         model = Boosting(n_steps, depth, rate=0.5).fit(training_set(spark, features, targets))
         bins, expected = to_bins(model.edges, features), np.full((300, 1), targets.mean())
         for _ in range(n_steps):
@@ -171,6 +233,50 @@ def test_boosted_stumps_and_a_first_tree_equal_brute_force(spark):
         np.testing.assert_allclose(scores(spark, model, features), expected, 1e-6)
 
 
+def newton_tree(bins, residuals, curvatures, depth):
+    """Each row's value under the tree that tries every split, with the leaf penalty of the classifiers."""
+
+    def worth(rows):
+        return residuals[rows].sum() ** 2 / (curvatures[rows].sum() + 1)
+
+    values = np.full(len(bins), residuals.sum() / (curvatures.sum() + 1))
+    sides = [column <= cut for column in bins.T for cut in np.unique(column)[:-1]] if depth else []
+    left = max(sides, key=lambda left: worth(left) + worth(~left), default=None)
+    if sides and worth(left) + worth(~left) > worth(slice(None)):
+        for rows in (left, ~left):
+            values[rows] = newton_tree(bins[rows], residuals[rows], curvatures[rows], depth - 1)
+    return values
+
+
+def test_boosted_classes_equal_brute_force_in_one_block_and_in_many(spark, as_if_large):
+    features, labels = blobs(300)
+    learner, train = Boosting(n_steps=6, max_depth=3, rate=0.5), training_set(spark, features, labels, 3)
+    alone = learner.fit(train)
+    bins, margins = to_bins(alone.edges, features), np.tile(np.log(np.bincount(labels) / 300), (300, 1))
+    for _ in range(6):
+        chances = softmax(margins, axis=1)
+        for code, chance in enumerate(chances.T):
+            margins[:, code] += 0.5 * newton_tree(bins, (labels == code) - chance, chance * (1 - chance), 3)
+    as_if_large()
+    for model in (alone, learner.fit(train)):
+        np.testing.assert_allclose(scores(spark, model, features), softmax(margins, axis=1), atol=1e-9)
+
+
+def test_deep_boosting_on_many_features_reproduces_its_targets(spark):
+    chance = np.random.default_rng(0)
+    features, targets = chance.normal(size=(200, 300)), chance.normal(size=200)
+    model = Boosting(n_steps=1, max_depth=40, rate=1.0).fit(training_set(spark, features, targets))
+    np.testing.assert_allclose(scores(spark, model, features)[:, 0], targets, atol=1e-9)
+
+
+def test_a_class_that_training_never_saw_is_counted_but_has_no_loss(spark):
+    features, labels = blobs(100)
+    model = Boosting(n_steps=1).fit(training_set(spark, features, labels, 3))
+    (row,) = model.loss_by_step(as_rows(spark, features, [-1] * 10 + list(labels[10:]))).collect()
+    expected = -np.log(scores(spark, model, features)[np.arange(100), labels])[10:].mean()
+    assert (row.n_rows, row.loss) == (100, pytest.approx(expected))
+
+
 def test_boosting_loss_falls_and_survives_blocks_and_checkpoints(spark, as_if_large):
     features, targets = waves(600)
     learner, train = Boosting(n_steps=8, max_depth=2), training_set(spark, features, targets)
