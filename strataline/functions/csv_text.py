@@ -29,6 +29,12 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(_without_byte_order_mark(text), F.lit(_RECORD), 0)
 
 
+def first_records(text: Column, count: int) -> Column:
+    """The first `count` of a file's `records`, without splitting the rest."""
+    head = F.regexp_extract(_without_byte_order_mark(text), rf"\A(?:(?:\r?\n)*+{_RECORD}){{0,{count}}}+", 0)
+    return F.regexp_extract_all(head, F.lit(_RECORD), 0)
+
+
 def header_record(text: Column) -> Column:
     """A file's first record, null if it has none."""
     return F.regexp_substr(_without_byte_order_mark(text), F.lit(_RECORD))

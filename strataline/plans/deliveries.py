@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from strataline.functions.arrays import count_present
 from strataline.functions.hashing import SEED
 from strataline.layout import LAYOUT
+from strataline.operators.ordering import with_position
 from strataline.operators.series import AXES, as_points
 from strataline.operators.windows import target_of, unpack
 from strataline.plans.horizons import publish_windows
 from strataline.sources import csv_files
-from strataline.sources.delivery import catalog, folder_of, is_csv, list_delivery, read_delivery, read_named_files
+from strataline.sources.delivery import catalog, list_delivery, read_delivery, read_named_files
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import small_table
@@ -33,16 +35,10 @@ _WINDOW_SUMMARY = (
 )
 
 
-def _csv_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    return read_delivery(spark, data_dir, folder).where(is_csv())
-
-
-def _files_directly_in(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return _csv_files(spark, data_dir, folder).where(folder_of("file_path") == folder)
-
-
-def _faulty(records: DataFrame) -> DataFrame:
-    return records.where(F.col("fault").isNotNull()).select(_QUARANTINE)
+def _quarantine(files: DataFrame, records: DataFrame, required: Iterable[str] = ()) -> DataFrame:
+    """The faulty records, and one row without a `record_no` for every file that gave no record at all."""
+    faulty = records.where(F.col("fault").isNotNull()).select(_QUARANTINE)
+    return faulty.unionByName(csv_files.unusable_files(files, required), allowMissingColumns=True)
 
 
 def _malformed() -> Column:
@@ -50,19 +46,16 @@ def _malformed() -> Column:
 
 
 def _with_row_ids(records: DataFrame) -> DataFrame:
-    """Parse the records once, and give each a unique `row_id` that rises along its file."""
-    return materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
+    """Parse the records once, and number them by file and record as `row_id`, on which later splits depend."""
+    return with_position(materialize(records), ["file_path", "record_no"], "row_id")
 
 
 def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: DataFrame) -> DataFrame:
     """Write `horizon_points` and `horizon_quarantine`, and return the former."""
     line_no = F.col("record_no").alias("line_no")
     accepted = records.where(F.col("status") == "ok").select("file_name", line_no, *AXES)
-    set_aside = (
-        records.withColumn("fault", F.coalesce("fault", F.when(F.col("status") == "missing", "missing value")))
-        .transform(_faulty)
-        .unionByName(csv_files.unusable_horizon_files(files), allowMissingColumns=True)
-    )
+    fault = F.coalesce("fault", F.when(F.col("status") == "missing", "missing value"))
+    set_aside = _quarantine(files, records.withColumn("fault", fault), csv_files.HORIZON_FIELDS)
     tables = {"horizon_points": lambda: accepted, "horizon_quarantine": lambda: set_aside}
     return outputs.write_all(tables)["horizon_points"]
 
@@ -74,7 +67,7 @@ def ingest_horizon_files(
 
     Complete points are written as `horizon_points`. Other records and unusable files go to `horizon_quarantine`.
     """
-    files = _files_directly_in(spark, data_dir, folder)
+    files = read_delivery(spark, data_dir, folder, recursive=False)
     records = materialize(csv_files.horizon_records(files))
     _store_horizon_records(OutputFolder(spark, output_dir), files, records)
     return records.select("file_name", "record_no", *AXES, "status")
@@ -84,7 +77,7 @@ def folder_to_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = HORIZON_FOLDER, seed: int = SEED
 ) -> DataFrame:
     """Run `ingest_horizon_files` and `build_windows` in one go, from a delivered folder to the wide window file."""
-    outputs, files = OutputFolder(spark, output_dir), _files_directly_in(spark, data_dir, folder)
+    outputs, files = OutputFolder(spark, output_dir), read_delivery(spark, data_dir, folder, recursive=False)
     if files.isEmpty():
         log.warning("%s/%s holds no CSV files; nothing was written", data_dir, folder)
         return small_table(spark, [], _WINDOW_SUMMARY)
@@ -100,13 +93,13 @@ def ingest_facies_files(
 ) -> DataFrame:
     """Load well-log files with differing headers into one table, matching columns by name and ignoring case.
 
-    Well-formed records are written as `facies_log` and the others to `facies_quarantine`.
+    Well-formed records are written as `facies_log` and the others, with unusable files, to `facies_quarantine`.
     """
-    files = _csv_files(spark, data_dir, folder)
+    files = read_delivery(spark, data_dir, folder)
     records = _with_row_ids(csv_files.typed_records(files, csv_files.FACIES_FIELDS, ignore_case=True))
     tables = {
         "facies_log": lambda: records.where(F.col("fault").isNull()).select("row_id", *csv_files.FACIES_FIELDS),
-        "facies_quarantine": lambda: _faulty(records),
+        "facies_quarantine": lambda: _quarantine(files, records),
     }
     OutputFolder(spark, output_dir).write_all(tables)
     return records.select("file_path", "record_no", *csv_files.FACIES_FIELDS, _malformed())
@@ -117,15 +110,16 @@ def ingest_window_files(
 ) -> DataFrame:
     """Load delivered window files into the tables that the forecasting jobs read, finding positions by header name.
 
-    Files with future positions go to `train_windows`, the others to `test_windows`, and malformed records to
-    `window_quarantine`. Returns each record's id, number of values and target.
+    Files with future positions go to `train_windows`, the others to `test_windows`, and malformed records and
+    unusable files to `window_quarantine`. Returns each record's id, number of values and target.
     """
-    records = _with_row_ids(csv_files.window_records(_csv_files(spark, data_dir, folder)))
+    files = read_delivery(spark, data_dir, folder)
+    records = _with_row_ids(csv_files.window_records(files))
     accepted = records.where(F.col("fault").isNull())
     tables = {
         "train_windows": lambda: unpack(accepted.where("has_future")),
         "test_windows": lambda: unpack(accepted.where(~F.col("has_future")), LAYOUT.past),
-        "window_quarantine": lambda: _faulty(records),
+        "window_quarantine": lambda: _quarantine(files, records),
     }
     OutputFolder(spark, output_dir).write_all(tables)
     n_values = count_present("values").alias("n_values")
@@ -139,15 +133,15 @@ def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_column_discovery(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
     """Search the first records of every CSV file for text columns, to find out where a delivery keeps its labels."""
-    return csv_files.find_text_columns(_csv_files(spark, data_dir), head)
+    return csv_files.find_text_columns(read_delivery(spark, data_dir), head)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Infer the shape and column types of every CSV file, or of the named `files`, from all of its records."""
-    chosen = read_named_files(spark, data_dir, files) if files else _csv_files(spark, data_dir)
+    chosen = read_named_files(spark, data_dir, files) if files else read_delivery(spark, data_dir)
     return csv_files.infer_column_types(chosen)
 
 
 def header_positions(spark: SparkSession, data_dir: str, folder: str = WINDOW_FOLDER) -> DataFrame:
     """Tell which columns of each window file are its id, its past in numeric order, its future and its target."""
-    return csv_files.header_roles(_csv_files(spark, data_dir, folder))
+    return csv_files.header_roles(read_delivery(spark, data_dir, folder))

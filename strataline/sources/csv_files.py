@@ -1,15 +1,16 @@
-"""Loading and inspecting many CSV files at once, each with its own header. Input is one row per file."""
+"""Loading and inspecting many CSV files at once, each with its own header. Input is the pieces of `delivery`."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.functions import csv_text
+from strataline.functions.arrays import literal_array
 from strataline.layout import LAYOUT, TARGET_POSITION, WindowLayout
 from strataline.sources.delivery import name_of
 
@@ -30,25 +31,25 @@ FACIES_FIELDS = {
 
 
 def _header() -> Column:
-    return csv_text.fields(csv_text.header_record(F.col("file_text")))
+    return csv_text.fields(F.col("header_record"))
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    return files.select("file_path", _header().alias("header"), csv_text.records(F.col("file_text")).alias("records"))
+def _split_files(files: DataFrame, split: Callable[[Column], Column] = csv_text.records) -> DataFrame:
+    return files.select("file_path", "first_record", _header().alias("header"), split(F.col("text")).alias("records"))
 
 
 def _explode_records(split_files: DataFrame) -> DataFrame:
     """One row per record with its `fields`. The header is record 0."""
     return (
         split_files.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .drop("records")
+        .withColumn("record_no", F.col("first_record") + F.col("record_no"))
         .withColumn("fields", csv_text.fields(F.col("record")))
+        .drop("records", "first_record")
     )
 
 
 def _data_records(split_files: DataFrame) -> DataFrame:
-    number = F.col("record_no")
-    return _explode_records(split_files).where(number > 0).withColumn("record_no", number.cast("long"))
+    return _explode_records(split_files).where(F.col("record_no") > 0)
 
 
 def _fault(has_unfit_field: Column) -> Column:
@@ -84,16 +85,16 @@ def horizon_records(files: DataFrame) -> DataFrame:
     return records.withColumns({"file_name": name_of("file_path"), "status": status})
 
 
-def unusable_horizon_files(files: DataFrame) -> DataFrame:
-    """The files that can give no point, each with its `fault`."""
-    lacking = F.array_except(F.array(*map(F.lit, HORIZON_FIELDS)), "header")
+def unusable_files(files: DataFrame, required: Iterable[str] = ()) -> DataFrame:
+    """The files that can give no record with the `required` columns, each with its `fault`."""
+    lacking = F.array_except(literal_array(required, "string"), _header())
     fault = (
-        F.when(F.col("records").isNull(), "unreadable file")
-        .when(F.size("records") == 0, "empty file")
+        F.when(F.col("text").isNull(), "unreadable file")
+        .when(F.col("header_record").isNull(), "empty file")
         .when(F.size(lacking) > 0, F.concat(F.lit("no column "), F.array_join(lacking, ", ")))
-        .when(F.size("records") == 1, "no records")
+        .when(~F.col("has_records"), "no records")
     )
-    return _split_files(files).select("file_path", fault.alias("fault")).where(F.col("fault").isNotNull())
+    return files.where("is_first").select("file_path", fault.alias("fault")).where(F.col("fault").isNotNull())
 
 
 def _position_of(name: Column) -> Column:
@@ -173,18 +174,16 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def find_text_columns(files: DataFrame, head: int = 5) -> DataFrame:
     """Columns that could hold a label: text in a file's first `head` records, and no "id" in the name."""
-
-    def if_text(name: Column, place: Column) -> Column:
-        has_text = F.exists("head", lambda fields: _is_text(F.get(fields, place)))
-        sample = csv_text.as_text(F.get(F.get("head", 0), place))
-        column = F.struct((place + 1).alias("column_no"), name.alias("column_name"), sample.alias("sample_value"))
-        return F.when(~F.lower(name).contains("id") & has_text, column)
-
+    field, number = F.col("field"), F.col("record_no")
+    heads = _split_files(files.where(F.col("first_record") <= head), partial(csv_text.first_records, count=head + 1))
+    sample = F.max(F.when(number == 1, csv_text.as_text(field)))
     return (
-        _split_files(files)
-        .withColumn("head", F.transform(F.slice("records", 2, head), csv_text.fields))
-        .select("file_path", F.inline_outer(F.array_compact(F.transform("header", if_text))))
-        .where(F.col("column_no").isNotNull())
+        _cells(heads)
+        .where(number.between(1, head) & ~F.lower("column_name").contains("id"))
+        .groupBy("file_path", "column_no", "column_name")
+        .agg(sample.alias("sample_value"), F.bool_or(_is_text(field)).alias("has_text"))
+        .where("has_text")
+        .drop("has_text")
     )
 
 
@@ -210,7 +209,8 @@ def header_roles(files: DataFrame, target_position: int = TARGET_POSITION) -> Da
 
     target = F.coalesce(first_column(lambda pos: pos == target_position), first_column(lambda pos: pos > 0))
     return (
-        files.select("file_path", F.transform(_header(), located).alias("columns"))
+        files.where("is_first")
+        .select("file_path", F.transform(_header(), located).alias("columns"))
         .withColumn("target_no", target)
         .select("file_path", "target_no", F.posexplode(F.sort_array("columns")).alias("place", "column"))
         .select(

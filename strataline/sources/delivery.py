@@ -1,15 +1,21 @@
-"""A delivered folder tree as a table with one row per file."""
+"""A delivered folder tree as a table of its files, or of pieces of its CSV files.
+
+A piece is the `text` of some whole records, which is null if its file cannot be read. It comes with the number of its
+`first_record`, the header being 0, and with its file's `file_path`, `header_record` and whether that `has_records`.
+Every file has exactly one piece that `is_first`, and most have no other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strataline.sources.storage import qualified, require_path
-from strataline.sources.tables import find_table, read_table, small_table
+from strataline.functions import csv_text
+from strataline.sources import folders
+from strataline.sources.storage import materialize, require_path
+from strataline.sources.tables import find_table, read_table
 
 PACKED_TABLE = "dataset_files"
 PREVIEW_FILES = 2
@@ -31,48 +37,77 @@ def _is_packed(spark: SparkSession, root: str) -> bool:
     return find_table(spark, root, PACKED_TABLE) is not None
 
 
-def _scan_files(spark: SparkSession, root: str, *paths: str) -> DataFrame:
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load([require_path(spark, f"{root}/{path}") for path in paths])
-    )
+def _listing(spark: SparkSession, root: str, *paths: str) -> DataFrame:
+    for path in paths:
+        require_path(spark, f"{root}/{path}")
+    return folders.list_files(spark, root, paths)
+
+
+def _single_pieces(files: DataFrame) -> DataFrame:
+    text = F.col("text")
     return files.select(
-        F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        "file_path",
+        text,
+        F.lit(0).cast("long").alias("first_record"),
+        csv_text.header_record(text).alias("header_record"),
+        (F.size(csv_text.first_records(text, 2)) > 1).alias("has_records"),
+        F.lit(True).alias("is_first"),
     )
 
 
-def read_delivery(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """The `file_path` (relative to `root`) and `file_text` of the files at any depth under a folder of a delivery.
+def _many_pieces(files: DataFrame, root: str) -> DataFrame:
+    """Records are counted per piece, and a prefix sum numbers them. One unreadable piece makes its file unreadable."""
+    text, n_records = F.col("text"), F.col("n_records")
+    counts = {"n_records": F.array_size(csv_text.records(text)), "first": csv_text.header_record(text)}
+    counted = folders.read_ranges(folders.record_ranges(files, root), root).withColumns(counts).drop("text")
+    of_file = Window.partitionBy("file_path")
+    is_readable = F.bool_and(n_records.isNotNull()).over(of_file)
+    header = F.min_by("first", F.when(n_records > 0, F.col("start"))).over(of_file)
+    numbered = counted.withColumns(
+        {
+            "first_record": F.sum(n_records).over(of_file.orderBy("start")) - n_records,
+            "header_record": F.when(is_readable, header),
+            "has_records": F.sum(n_records).over(of_file) > 1,
+            "is_first": F.row_number().over(of_file.orderBy("start")) == 1,
+            "is_readable": is_readable,
+        }
+    )
+    pieces = folders.read_ranges(materialize(numbered.where("is_first OR is_readable").drop(*counts)), root)
+    return pieces.withColumn("text", F.when(F.col("is_readable"), text)).drop("start", "stop", "is_readable")
+
+
+def _stored_pieces(files: DataFrame, root: str) -> DataFrame:
+    is_large = F.col("size_bytes") > folders.PIECE_BYTES
+    whole = files.where(~is_large).select("file_path", F.lit(0).alias("start"), F.col("size_bytes").alias("stop"))
+    pieces, large = _single_pieces(folders.read_ranges(whole, root)), files.where(is_large)
+    return pieces if large.isEmpty() else pieces.unionByName(_many_pieces(large, root))
+
+
+def read_delivery(spark: SparkSession, root: str, folder: str = "", recursive: bool = True) -> DataFrame:
+    """The pieces of all CSV files in a folder of a delivery, whatever their names or sizes.
 
     `root` is the top of the folder tree on storage. A delivery that comes packed as the table `dataset_files`,
-    to spare storage its many small files, is read from that table instead. Unreadable text is null.
+    to spare storage its many small files, is read from that table instead.
     """
-    if _is_packed(spark, root):
-        files = read_table(spark, root, PACKED_TABLE, ["file_path", "file_text"])
-        files = files.where(F.col("file_path").startswith(f"{folder}/")) if folder else files
-    else:
-        files = _scan_files(spark, root, folder)
-    return files.select("file_path", "file_text")
+    is_wanted = is_csv() if recursive else is_csv() & (folder_of("file_path") == folder)
+    if not _is_packed(spark, root):
+        return _stored_pieces(_listing(spark, root, folder).where(is_wanted), root)
+    files = read_table(spark, root, PACKED_TABLE, ["file_path", "file_text"]).where(is_wanted)
+    files = files.where(F.col("file_path").startswith(f"{folder}/")) if folder else files
+    return _single_pieces(files.select("file_path", F.col("file_text").alias("text")))
 
 
 def read_named_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Like `read_delivery` for single files on storage, each of which must exist."""
-    return _scan_files(spark, root, *paths).select("file_path", "file_text")
+    return _stored_pieces(_listing(spark, root, *paths), root)
 
 
 def list_delivery(spark: SparkSession, root: str) -> DataFrame:
     """The `file_path` and `size_bytes` of every file. Files on storage are not opened."""
-    if _is_packed(spark, root):
-        size = F.octet_length("file_text").cast("long")
-        return read_delivery(spark, root).select("file_path", size.alias("size_bytes"))
-    sized = _scan_files(spark, root, "").drop("file_text")
-    # A scan leaves out empty files. Their names are in the listing that Spark already made to plan it.
-    top = len(urlsplit(qualified(spark, root), allow_fragments=False).path.rstrip("/")) + 1
-    listed = small_table(spark, [[unquote(urlsplit(uri).path)[top:]] for uri in sized.inputFiles()], "file_path string")
-    return listed.join(sized, "file_path", "left").fillna(0, ["size_bytes"])
+    if not _is_packed(spark, root):
+        return _listing(spark, root, "")
+    files = read_table(spark, root, PACKED_TABLE, ["file_path", "file_text"])
+    return files.select("file_path", F.octet_length("file_text").cast("long").alias("size_bytes"))
 
 
 def catalog(listing: DataFrame) -> DataFrame:

@@ -14,6 +14,14 @@ AWKWARD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -1.0, -999.25]
 
 HORIZON_HEADER = "VS_APPROX_adjusted,HORIZON_Z_adjusted"
 ODD_FILES = {
+    "data/train_raw/_a.csv": "VS_APPROX_adjusted,HORIZON_Z_adjusted\n0,1\n1500,7\n",
+    "data/train_raw/.b.csv": "HORIZON_Z_adjusted,VS_APPROX_adjusted\n2,0\n3,1000\n",
+    "data/train_raw/zero.csv": "",
+    "data/logs/_old/c.csv": "WELL,GR\nold well,80\n",
+    "data/logs/.d.csv": "WELL,GR\nhidden well,90\n",
+    "data/logs/zero.csv": "",
+    "data/windows/_old/.e.csv": "geology_id,-1,0,100\ng_0123456789,1,0,2\n",
+    "data/windows/zero.csv": "",
     "data/train_raw/long well.csv": f"\ufeff\r\n{HORIZON_HEADER}\r\n0,1\r\n\r\n 5 ,+2e0\r\n5,4\r\n5,4\r\n3300.5,-.5",
     "data/train_raw/words.csv": (
         f'{HORIZON_HEADER}\n1,inf\n1e999,2\n0x1,2\n1d,2\n NaN,1\nNaN,1\n"3","4."\n,\n \n1,2,3\n'

@@ -11,7 +11,10 @@ import pytest
 
 from strataline.plans import deliveries, horizons_sql
 from strataline.plans.windows import supervised_view
+from strataline.session import concurrently
+from strataline.sources import folders
 from strataline.sources.csv_files import FACIES_FIELDS, HORIZON_FIELDS
+from strataline.sources.delivery import read_delivery
 from strataline.sources.outputs import OutputFolder
 from tests.helpers import assert_rows, assert_same_rows, read_pandas, run_sql
 from tests.odd_tables import write_first_rows
@@ -29,7 +32,8 @@ def folder_tree(odd_dir, tmp_path_factory):
         (root / file.file_path).parent.mkdir(parents=True, exist_ok=True)
         (root / file.file_path).write_bytes(file.file_text.encode())
     # Made up for the test: bytes that are not UTF-8.
-    (root / "data/train_raw/binary.csv").write_bytes(b"\xff\xfe\x00a,b\n")
+    for folder in ("train_raw", "logs", "windows"):
+        (root / "data" / folder / "binary.csv").write_bytes(b"\xff\xfe\x00a,b\n")
     return root
 
 
@@ -167,6 +171,51 @@ def test_files_on_storage_load_like_packed_ones(spark, odd_dir, folder_tree):
     assert_rows(named, column_type_rows(odd_dir, "types.csv"))
 
 
+def test_every_job_agrees_between_a_folder_and_the_packed_table(spark, odd_dir, folder_tree):
+    def compare(job):
+        assert_same_rows(job(spark, str(folder_tree)).toArrow(), job(spark, odd_dir).toArrow())
+
+    jobs = ["folder_to_windows", "ingest_window_files", "text_column_discovery", "header_positions"]
+    concurrently(spark, compare, [getattr(deliveries, name) for name in jobs])
+
+
+@pytest.mark.parametrize("kind", ["facies", "window"])
+def test_unreadable_and_empty_files_are_quarantined(spark, folder_tree, tmp_path, kind):
+    getattr(deliveries, f"ingest_{kind}_files")(spark, str(folder_tree), str(tmp_path))
+    whole_files = OutputFolder(spark, str(tmp_path)).read(f"{kind}_quarantine").where("record_no IS NULL").collect()
+    faults = {Path(row.file_path).name: row.fault for row in whole_files}
+    assert (faults["binary.csv"], faults["zero.csv"]) == ("unreadable file", "empty file")
+
+
+def test_row_ids_follow_files_and_records_however_they_are_partitioned(spark, odd_dir, tmp_path, many_partitions):
+    deliveries.ingest_facies_files(spark, odd_dir, str(tmp_path))
+    in_order = enumerate(sorted(facies_rows(odd_dir), key=lambda row: row[:2]))
+    expected = [(row_id, *row[2:-1]) for row_id, row in in_order if not row[-1]]
+    assert_rows(OutputFolder(spark, str(tmp_path)).read("facies_log"), expected)
+
+
+def test_a_large_file_is_parsed_in_pieces_with_the_same_record_numbers(spark, tmp_path, monkeypatch):
+    wells = ['"two\nlines"', '"a ""b"",\r\n\n""c"""', '5" pipe', "\ufeffé" * 9, '"' + "long,\n" * 30 + '"', '""']
+    records = [f"{wells[number % 6]},{number}" + "\r\n" * (1 + number % 3) for number in range(60)]
+    text = "\ufeff" + "\n" * 50 + '"WELL",GR\n' + "".join(records)
+    (logs := tmp_path / "tree/data/logs").mkdir(parents=True)
+    (logs / "large.csv").write_bytes(text.encode())
+    # Made up for the test: a file whose last byte is not UTF-8.
+    (logs / "spoilt.csv").write_bytes(text.encode() + b"\xff")
+    table = pd.DataFrame({"file_path": ["data/logs/large.csv"], "file_text": [text]})
+    table.to_parquet(tmp_path / "dataset_files.parquet")
+    monkeypatch.setattr(folders, "PIECE_BYTES", 37)
+    monkeypatch.setattr(folders, "TASK_BYTES", (2**18, 2**19))
+
+    tree, packed = str(tmp_path / "tree"), str(tmp_path)
+    pieces = read_delivery(spark, tree).selectExpr("file_path", "text", "spark_partition_id() AS task").toPandas()
+    assert pieces[pieces.text.notna()].task.nunique() > 1
+    assert list(pieces[pieces.text.isna()].file_path) == ["data/logs/spoilt.csv"]
+    assert_rows(deliveries.ingest_facies_files(spark, tree), facies_rows(packed))
+    for job in (deliveries.csv_schema_inference, deliveries.text_column_discovery):
+        assert_same_rows(job(spark, tree).toArrow(), job(spark, packed).toArrow())
+
+
 def test_rerun_stores_each_record_once_and_says_why_others_were_set_aside(spark, odd_dir, folder_tree, tmp_path):
     expected = horizon_rows(odd_dir)
     for _ in range(2):
