@@ -32,18 +32,49 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         rows.to(StructType.fromDDL(self._schema)).write.parquet(self._folder.new_path(f"{_BATCH}{batch}"))
 
-    def finished_batches(self, since: float = -math.inf, before: float = math.inf) -> list[int]:
-        """The numbers of the finished batches from `since` up to but excluding `before`."""
+    def _begun_batches(self) -> list[int]:
         names = (name for name in children(self._folder.spark, self._folder.root) if name.startswith(_BATCH))
-        numbers = (int(name.removeprefix(_BATCH)) for name in names)
-        return sorted(number for number in numbers if since <= number < before and self.has(number))
+        return sorted(int(name.removeprefix(_BATCH)) for name in names)
+
+    def finished_batches(self, since: float = -math.inf) -> list[int]:
+        return [number for number in self._begun_batches() if number >= since and self.has(number)]
+
+    def last_batch(self) -> int | None:
+        return next(filter(self.has, reversed(self._begun_batches())), None)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         spark, paths = self._folder.spark, [self._folder.path(f"{_BATCH}{batch}") for batch in batches]
         return spark.read.schema(self._schema).parquet(*paths) if paths else small_table(spark, [], self._schema)
 
-    def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
-        return self.read_batches(self.finished_batches(since, before))
+    def read(self, since: float = -math.inf) -> DataFrame:
+        return self.read_batches(self.finished_batches(since))
+
+
+class CompactingTable:
+    """A table that grows by the batches 0, 1, 2, ... and is read from a logarithmic number of folders.
+
+    Like a binary counter, the n-th batch takes over the rows of as many batches as n's largest power-of-two divisor.
+    So the folders to read follow from a batch's number, and none has to be searched for.
+    """
+
+    def __init__(self, outputs: OutputFolder, name: str, schema: str):
+        self._runs = AppendTable(outputs, name, schema)
+
+    def _read(self, start: int, stop: int) -> DataFrame:
+        ends = []
+        while stop > start:
+            ends.append(stop - 1)
+            stop &= stop - 1
+        return self._runs.read_batches(ends)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        self._runs.append(batch, rows.unionByName(self._read(batch & (batch + 1), batch)))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the batches before one, by default of all."""
+        if before is None:
+            before = 0 if (last := self._runs.last_batch()) is None else last + 1
+        return self._read(0, before)
 
 
 class UpsertTable:
@@ -73,7 +104,7 @@ class UpsertTable:
             self._snapshots.append(batch, self._current())
 
     def _current(self) -> DataFrame:
-        last = max(self._snapshots.finished_batches(), default=None)
+        last = self._snapshots.last_batch()
         if last is None:
             changes = self._changes.read()
         else:

@@ -45,7 +45,7 @@ def read_arrivals(outputs: OutputFolder, data_dir: str, table: str, schema: str)
             per_file = max(1, math.ceil(rows.count() / N_BATCHES))
             rows.write.option("maxRecordsPerFile", per_file).parquet(outputs.new_path(copy))
         path = outputs.path(copy)
-    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    n_files = spark.read.format("binaryFile").load(path).count()
     files_per_batch = min(max(1, math.ceil(n_files / N_BATCHES)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

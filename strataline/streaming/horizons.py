@@ -10,7 +10,7 @@ from strataline.operators.chunks import cut_windows
 from strataline.operators.joins import attach
 from strataline.operators.series import AXES, as_points, is_usable
 from strataline.session import side_by_side
-from strataline.sources.incremental import AppendTable, UpsertTable
+from strataline.sources.incremental import AppendTable, CompactingTable, UpsertTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.streaming.arrivals import HORIZON_SCHEMA, catch_up
@@ -47,14 +47,14 @@ class StoredLines:
     """Every line taken in so far, once: in `points` if it is usable and else in `quarantine`.
 
     A line can come again at any time, so streaming state would have to remember them all for ever. Instead a batch
-    is compared with the stored lines. `well_totals`, a row per batch and well, tells which earlier batches can
+    is compared with the stored lines. `well_index`, a row per batch and well, tells which earlier batches can
     hold any of its lines, and no others are read.
     """
 
     def __init__(self, outputs: OutputFolder):
         self.points = AppendTable(outputs, "points", HORIZON_SCHEMA)
         self.quarantine = AppendTable(outputs, "quarantine", HORIZON_SCHEMA)
-        self._totals = AppendTable(outputs, "well_totals", WELL_TOTALS_SCHEMA)
+        self._totals = CompactingTable(outputs, "well_index", WELL_TOTALS_SCHEMA)
 
     def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
         low, high = F.col("low"), F.col("high")
@@ -79,11 +79,12 @@ class StoredLines:
         )
 
     def wells_with_new_points(self, batch: int) -> DataFrame:
-        return self._totals.read_batches([batch]).where(F.col("n_usable") > 0).select("file_name")
+        totals = self._totals.read(before=batch + 1)
+        return totals.where((F.col("batch") == batch) & (F.col("n_usable") > 0)).select("file_name")
 
-    def points_of(self, wells: DataFrame) -> DataFrame:
-        """All usable lines of some wells, read from the batches that have any."""
-        batches = _batch_numbers(attach(self._totals.read(), wells, ["file_name"], "left_semi"))
+    def points_of(self, wells: DataFrame, batch: int) -> DataFrame:
+        """All usable lines of some wells up to a batch, read from the batches that have any."""
+        batches = _batch_numbers(attach(self._totals.read(before=batch + 1), wells, ["file_name"], "left_semi"))
         return attach(self.points.read_batches(batches), wells, ["file_name"], "left_semi")
 
     def summary(self) -> DataFrame:
@@ -120,7 +121,7 @@ def refresh_windows(lines: DataFrame, outputs: OutputFolder, seed: int = SEED) -
     def recut(arrived: DataFrame, batch: int) -> None:
         stored.take_in(arrived, batch)
         changed = stored.wells_with_new_points(batch)
-        windows.upsert(batch, cut_windows(as_points(stored.points_of(changed)), seed), clear=changed)
+        windows.upsert(batch, cut_windows(as_points(stored.points_of(changed, batch)), seed), clear=changed)
 
     catch_up(outputs, refresh=lines.writeStream.foreachBatch(recut))
     return windows.read()

@@ -1,7 +1,6 @@
 """Input tables, job outputs and tables that change batch by batch."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from strataline.__main__ import find_jobs, main
 from strataline.plans import evaluation, evaluation_sql
 from strataline.sources import incremental
-from strataline.sources.incremental import UpsertTable
+from strataline.sources.incremental import AppendTable, CompactingTable, UpsertTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import shared_folder
 from strataline.sources.tables import read_table, small_table
@@ -31,10 +30,25 @@ def test_csv_tables_are_typed_and_missing_tables_fail_clearly(spark, tmp_path):
         read_table(spark, str(tmp_path), "train_windows")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_single_machine_may_share_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": "file:/data/warehouse"}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert shared_folder(spark) == "file:/data/warehouse/_checkpoints"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(spark)
+
+
+def test_a_compacting_table_is_read_from_few_folders_without_listing_them(spark, tmp_path, monkeypatch):
+    table = CompactingTable(OutputFolder(spark, str(tmp_path)), "amounts", SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.delattr(AppendTable, "_begun_batches")
+        for batch in (0, 1, 2, 3, 3, 4, 5):
+            table.append(batch, small_table(spark, [("a", batch)], SCHEMA))
+        assert_rows(table.read(before=3), [("a", batch) for batch in range(3)])
+    assert_rows(table.read(), [("a", batch) for batch in range(6)])
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"batch_3", "batch_5"}
 
 
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
