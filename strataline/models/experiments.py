@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from strataline.features.lithology import LithologyFeatures
 from strataline.functions.arrays import arg_max, literal_array
-from strataline.models.base import ConstantModel, Learner, Model, TrainingSet, fit
+from strataline.models.base import ConstantModel, Learner, Model, ScaledModel, TrainingSet, fit
+from strataline.models.ensembles import StackedModel
 from strataline.operators.metrics import leaderboard, metrics_with_auc, regression_metrics
 from strataline.operators.partitions import LEAST_TASK_WINDOWS, spread
 from strataline.operators.sampling import train_rows, validation_rows
@@ -80,19 +81,28 @@ class Experiment:
     preparation: LithologyFeatures | None = None
 
     @classmethod
-    def of_lithology(cls, examples: DataFrame, preparation: LithologyFeatures | None = None) -> Experiment:
-        """From labelled log rows with a `split_name`. Unless given, the preparation is fitted on the train rows."""
+    def of_lithology(
+        cls,
+        examples: DataFrame,
+        preparation: LithologyFeatures | None = None,
+        label: str = "lithology",
+        key: str = "sample_id",
+    ) -> Experiment:
+        """From log rows with a `label`, a unique `key` and a `split_name`. Classes are the label's values as text.
+
+        Unless given, the preparation is fitted on the train rows. Label and key never become features.
+        """
         n_rows = examples.count()
-        examples = materialize(spread(examples, "sample_id", n_rows))
+        examples = materialize(spread(examples.withColumn(label, F.col(label).cast("string")), key, n_rows))
         preparation, sizes = side_by_side(
             examples.sparkSession,
-            lambda: preparation or LithologyFeatures.fit(train_rows(examples), n_rows),
-            lambda: class_sizes(train_rows(examples), "lithology"),
+            lambda: preparation or LithologyFeatures.fit(train_rows(examples).drop(label, key), n_rows),
+            lambda: class_sizes(train_rows(examples), label),
         )
         classes = list(sizes)
-        named = _model_inputs(preparation, examples).withColumnsRenamed({"sample_id": "key", "lithology": "actual"})
-        label = class_code(classes, "actual").alias("label")
-        rows = materialize(named.select("key", "actual", "split_name", "features", label))
+        named = [F.col(key).alias("key"), F.col(label).alias("actual"), "split_name", "features"]
+        code = class_code(classes, label).alias("label")
+        rows = materialize(_model_inputs(preparation, examples).select(*named, code))
         train = TrainingSet.of_classes(train_rows(rows), len(preparation.names), list(sizes.values()))
         return cls(rows, train, preparation.names, classes, preparation)
 
@@ -148,6 +158,15 @@ def run_trials(experiment: Experiment, learners: Mapping[str, Learner], keep_goi
     return dict(zip(learners, concurrently(experiment.rows.sparkSession, attempt, learners)))
 
 
+def report_convergence(outputs: OutputFolder, model: Model) -> None:
+    """Write as `convergence` whether each iterative fit behind a model converged, and in how many passes."""
+    model = model.model if isinstance(model, ScaledModel) else model
+    fits = [*model.members, model.final] if isinstance(model, StackedModel) else [model]
+    solved = [(type(each).__name__, each.solution) for each in fits if hasattr(each, "solution")]
+    rows = [(name, solution.converged, solution.n_passes) for name, solution in solved]
+    outputs.report("convergence", small_table(outputs.spark, rows, "model string, converged boolean, n_passes int"))
+
+
 def write_predictions(trials: Mapping[str, Trial], outputs: OutputFolder) -> DataFrame:
     labelled = (trial.predictions.select(F.lit(name).alias("model"), "*") for name, trial in trials.items())
     return outputs.write("validation_predictions", reduce(DataFrame.unionByName, labelled))
