@@ -167,11 +167,12 @@ def one_vs_rest_auc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
 def roc_curves(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per true class and distinct score, the rates of true and false positives at or above that `threshold`.
 
-    Classes whose area is null in `one_vs_rest_auc` have no curve.
+    Rows without `probs` are left out. `curve_coverage` counts them, and says why a group has no curve.
     """
+    pairs = pairs.where(F.col("probs").isNotNull())
     curve, amounts = [*groups, "lithology"], ["hits", "misses"]
     hits, misses, positives, negatives = map(F.col, (*amounts, "n_positive", "n_negative"))
-    totals = materialize(_class_totals(pairs, groups).where(F.col("scored") & (negatives > 0)).drop("scored"))
+    totals = materialize(_class_totals(pairs, groups).where(negatives > 0).drop("scored"))
     listed = materialize(attach(_listed_tallies(pairs, groups), totals, curve))
     at_zero = (
         totals.join(listed.groupBy(*curve).agg(*(F.sum(name).alias(name) for name in amounts)), curve, "left")
@@ -187,6 +188,15 @@ def roc_curves(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def curve_coverage(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the rows that `roc_curves` uses and leaves out, and as `no_curve` the reason if it has no curve."""
+    used_class = F.when(F.col("probs").isNotNull(), F.col("actual"))
+    n_used = F.count(used_class)
+    reason = F.when(n_used == 0, "no probabilities").when(F.min(used_class) == F.max(used_class), "only one class")
+    counts = [n_used.alias("n_used"), (F.count("*") - n_used).alias("n_left_out")]
+    return pairs.groupBy(*groups).agg(*counts, reason.alias("no_curve"))
+
+
 def metrics_with_auc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`classification_metrics` plus the macro AUC as `roc_auc`."""
     areas = one_vs_rest_auc(pairs, groups).groupBy(*groups).agg(F.avg("auc").alias("roc_auc"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from strataline.layout import LAYOUT, TARGET_POSITION, WindowLayout, position_co
 from strataline.operators.joins import attach
 from strataline.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 def pack(wide: DataFrame, positions: range = LAYOUT.positions, target_position: int = TARGET_POSITION) -> DataFrame:
     """Supplied windows as `row_id`, `geology_id`, the `values` at some positions and the `target`, if they have one."""
@@ -40,6 +44,19 @@ def unpack(windows: DataFrame, positions: range = LAYOUT.positions) -> DataFrame
     return windows.selectExpr("row_id", "geology_id", *unpacked("values", position_columns(positions)))
 
 
+def target_positions(wide: DataFrame, wanted: Iterable[int]) -> list[int]:
+    """Those of the wanted future positions that supplied windows have, or else their first future column."""
+    wanted = sorted(set(wanted))
+    if min(wanted, default=1) < 1:
+        raise ValueError(f"The target must lie in the future, not at position {wanted[0]}")
+    future = [int(found[1]) for name in wide.columns if (found := re.fullmatch("pos_([1-9][0-9]*)", name))]
+    if not future:
+        raise ValueError("The windows have no future position to learn from")
+    if not (present := [position for position in wanted if position in future]):
+        log.warning("The windows lack the wanted target; position %d takes its place", future[0])
+    return present or future[:1]
+
+
 def having_target(wide: DataFrame, target_position: int = TARGET_POSITION) -> DataFrame:
     """The supplied windows that can be learned from."""
     if target_position < 1:

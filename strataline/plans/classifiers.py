@@ -6,7 +6,8 @@ with their `split_name`, the `predicted` class and its `confidence`.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,16 @@ from strataline.functions.arrays import arg_max, fill_nulls, literal_array
 from strataline.models import presets
 from strataline.models.base import Learner, TrainingSet, fit
 from strataline.models.ensembles import VotingModel
-from strataline.models.experiments import Experiment, class_code, class_sizes, rank_trials, run_trials, with_prediction
-from strataline.models.linear import Logistic, LogisticModel
+from strataline.models.experiments import (
+    Experiment,
+    class_code,
+    class_sizes,
+    rank_trials,
+    report_convergence,
+    run_trials,
+    with_prediction,
+)
+from strataline.models.linear import Logistic
 from strataline.models.neighbours import NearestNeighbours
 from strataline.models.selection import best_step_curve, loss_curve
 from strataline.models.store import save_model
@@ -28,19 +37,18 @@ from strataline.operators.sampling import all_for_training, split_by_class, trai
 from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
-from strataline.sources.tables import read_table, small_table
+from strataline.sources.tables import read_table
 from strataline.sources.wells import read_labelled_log, read_test_log
 
-log = logging.getLogger(__name__)
-
 
 def split_samples(samples: DataFrame) -> DataFrame:
     """The labelled rows of a lithology log with the `split_name` that all classification jobs share."""
     return split_by_class(samples, "lithology", "sample_id")
 
 
-def holdout_experiment(samples: DataFrame) -> Experiment:
-    return Experiment.of_lithology(split_samples(samples))
+def holdout_experiment(samples: DataFrame, label: str = "lithology", key: str = "sample_id") -> Experiment:
+    """A stratified 80/20 split of any log's rows that have a `label`, with features prepared from the train rows."""
+    return Experiment.of_lithology(split_by_class(samples, label, key), label=label, key=key)
 
 
 def save_main_classifier(outputs: OutputFolder, samples: DataFrame) -> str:
@@ -95,17 +103,17 @@ def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, presets.ROCK_FOREST)
 
 
-def facies_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def facies_classifier(spark: SparkSession, data_dir: str, label: str = "facies") -> DataFrame:
     """Predict the facies code of the facies log with the main forest, from whatever sensors that log has."""
-    samples = read_table(spark, data_dir, "facies_log", ["row_id", "facies"])
-    # The logs name their key and sonic transit time differently, and codes are spelled more reliably than names.
-    renamed = samples.withColumnsRenamed({"row_id": "sample_id", "dtc": "dt"})
-    experiment = holdout_experiment(renamed.withColumn("lithology", F.col("facies").cast("string")))
+    samples = read_table(spark, data_dir, "facies_log", ["row_id", label])
+    # The two logs have different names for the sonic transit time.
+    experiment = holdout_experiment(samples.withColumnRenamed("dtc", "dt"), label, "row_id")
+    kind = samples.schema[label].dataType
     return experiment.predict(experiment.fit(presets.ROCK_FOREST)).select(
         F.col("key").alias("row_id"),
-        F.col("actual").cast("long").alias("facies"),
+        F.col("actual").cast(kind).alias(label),
         "split_name",
-        F.col("predicted").cast("long"),
+        F.col("predicted").cast(kind),
         "confidence",
     )
 
@@ -120,14 +128,24 @@ def bagging_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, presets.BAGGING)
 
 
-def kernel_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify with a class-weighted radial-kernel support-vector model whose margins are calibrated."""
-    return _classify(spark, data_dir, presets.KERNEL_SVM)
+def kernel_svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify with a class-weighted radial-kernel support-vector model whose margins are calibrated.
 
+    Writes whether the fit and its calibration converged, and in how many passes, as `convergence`.
+    """
+    experiment = _holdout(spark, data_dir)
+    scaled = experiment.fit(presets.KERNEL_SVM)
+    report_convergence(OutputFolder(spark, output_dir), scaled)
+    return _by_sample(experiment.predict(scaled))
 
-def stacking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify with a logistic model trained on the out-of-fold probabilities of three tree ensembles."""
-    return _classify(spark, data_dir, presets.STACKING)
+
+def stacking_classifier(spark: SparkSession, data_dir: str, more_members: Sequence[str] = ()) -> DataFrame:
+    """Classify with a logistic model trained on the out-of-fold probabilities of three tree ensembles.
+
+    `more_members` adds models of `compare_classifiers` by name, such as "boosted_deep" and "boosted_balanced".
+    """
+    members = (*presets.STACKING.members, *presets.named_classifiers(more_members).values())
+    return _classify(spark, data_dir, replace(presets.STACKING, members=members))
 
 
 def boosted_classifier(
@@ -153,9 +171,13 @@ def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_step_curve(experiment.fit(presets.BALANCED_BOOSTING), experiment.rows, "loss")
 
 
-def voting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify by the mean probabilities of a forest, a tree and a boosted model, and show what each one gave."""
-    experiment, members = _holdout(spark, data_dir), presets.SOFT_VOTE.members
+def voting_classifier(spark: SparkSession, data_dir: str, more_members: Sequence[str] = ()) -> DataFrame:
+    """Classify by the mean probabilities of a forest, a tree and a boosted model, and show what each one gave.
+
+    `more_members` adds models of `compare_classifiers` by name, such as "boosted_deep".
+    """
+    members = {**presets.SOFT_VOTE.members, **presets.named_classifiers(more_members)}
+    experiment = _holdout(spark, data_dir)
     model = VotingModel(dict(zip(members, concurrently(spark, experiment.fit, members.values()))))
     predictions = with_prediction(model.score_with_members(experiment.rows), experiment.classes)
     return _by_sample(predictions, *(F.col(f"scores_{name}")[arg_max("scores")].alias(f"p_{name}") for name in members))
@@ -168,11 +190,7 @@ def logistic_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     train, test, classes = _scaled_train_and_test(spark, data_dir)
     model = fit(Logistic(), train)
-    outcome = [(model.solution.converged, model.solution.n_passes)] if isinstance(model, LogisticModel) else []
-    convergence = small_table(spark, outcome, "converged boolean, n_passes int")
-    OutputFolder(spark, output_dir).report("convergence", convergence)
-    if outcome and not model.solution.converged:
-        log.warning("The logistic model did not converge in %d passes", model.solution.n_passes)
+    report_convergence(OutputFolder(spark, output_dir), model)
     per_class = with_prediction(model.score(test), classes).select("key", "predicted", F.inline_outer("probs"))
     return per_class.where(F.col("lithology").isNotNull()).select(
         F.col("key").alias("sample_id"),

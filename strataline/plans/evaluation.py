@@ -9,6 +9,7 @@ from strataline.operators.metrics import (
     QUALITY_TARGET,
     class_report,
     confusion_cells,
+    curve_coverage,
     leaderboard,
     metrics_with_auc,
     one_vs_rest_auc,
@@ -26,7 +27,7 @@ from strataline.operators.scores import (
 )
 from strataline.sources.incremental import UpsertTable
 from strataline.sources.outputs import OutputFolder
-from strataline.sources.storage import materialize
+from strataline.sources.storage import materialize, scratch_folder
 from strataline.sources.tables import read_table
 from strataline.sources.wells import read_labelled_log, submit_forecasts
 
@@ -52,9 +53,13 @@ def merge_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
     columns = ["model", "sample_id", "result_set", "predicted", "probs"]
     scores = read_table(spark, data_dir, "class_scores", columns).select(columns)
     results = UpsertTable(OutputFolder(spark, output_dir), "results", RESULTS_SCHEMA, ["model"])
-    for (number,) in scores.select("result_set").distinct().orderBy("result_set").toLocalIterator():
-        if not results.has(number):
-            results.upsert(number, scores.where(F.col("result_set") == number).distinct())
+    numbers = [number for (number,) in scores.select("result_set").distinct().collect() if not results.has(number)]
+    # The new sets are staged in one scan, so that each upsert reads only its own folder.
+    staged = scratch_folder(spark)
+    scores.where(F.col("result_set").isin(numbers)).distinct().write.partitionBy("result_set").parquet(staged)
+    new_sets = spark.read.schema(scores.schema).parquet(staged)
+    for number in sorted(numbers):
+        results.upsert(number, new_sets.where(F.col("result_set") == number))
     return results.read().drop("probs")
 
 
@@ -81,9 +86,18 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_vs_rest_auc(materialize(class_pairs(*_class_tables(spark, data_dir), with_probs=True)), VERSION)
 
 
-def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of those ROC curves, to choose the probability from which a rock class should raise an alert."""
-    return roc_curves(materialize(class_pairs(*_class_tables(spark, data_dir), with_probs=True)), VERSION)
+def roc_curve_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the points of the ROC curves, to choose the probability from which a rock class should raise an alert.
+
+    A curve rests on the labelled samples that its model gave probabilities. Writes `curve_coverage`, which has for
+    every model version the number of samples without any, and the reason if it has no curve.
+    """
+    scores, log = _class_tables(spark, data_dir)
+    pairs = materialize(class_pairs(scores, log, with_probs=True))
+    coverage = scores.select(*VERSION).distinct().join(curve_coverage(pairs, VERSION), list(VERSION), "left")
+    reason = F.when(F.col("n_used").isNull(), "no labelled predictions").otherwise(F.col("no_curve"))
+    OutputFolder(spark, output_dir).report("curve_coverage", coverage.withColumn("no_curve", reason).fillna(0))
+    return roc_curves(pairs, VERSION)
 
 
 def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

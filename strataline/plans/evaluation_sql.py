@@ -62,10 +62,11 @@ SELECT *, avg(auc) OVER (PARTITION BY result_set, model) AS auc_macro FROM areas
 CURVE_POINTS = f"""
 {_with_class_metrics(_distinct("class_scores"))}
 SELECT DISTINCT result_set, model, lithology, score AS threshold,
-       count(*) FILTER (positive) OVER above / n_positive AS true_positive_rate,
-       count(*) FILTER (NOT positive) OVER above / n_negative AS false_positive_rate
-FROM scored JOIN areas USING (result_set, model, lithology) WHERE auc IS NOT NULL
-WINDOW above AS (PARTITION BY result_set, model, lithology ORDER BY score DESC)
+       count(*) FILTER (positive) OVER above / count(*) FILTER (positive) OVER curve AS true_positive_rate,
+       count(*) FILTER (NOT positive) OVER above / count(*) FILTER (NOT positive) OVER curve AS false_positive_rate
+FROM scored WHERE has_probs
+WINDOW curve AS (PARTITION BY result_set, model, lithology), above AS (curve ORDER BY score DESC)
+QUALIFY bool_or(positive) OVER curve AND NOT bool_and(positive) OVER curve
 """
 
 CONFUSION_CELLS = f"""

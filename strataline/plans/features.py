@@ -15,7 +15,7 @@ from strataline.functions.arrays import unpacked
 from strataline.functions.numeric import finite_number
 from strataline.layout import CATEGORIES, READINGS, SENSORS
 from strataline.operators.joins import attach
-from strataline.operators.logs import depth_trends
+from strataline.operators.logs import depth_trends, layers
 from strataline.operators.profile import present
 from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
@@ -103,3 +103,10 @@ def class_codes_and_weights(spark: SparkSession, data_dir: str, output_dir: str
 def gr_depth_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow gamma ray down each well: its change and gradient mark bed boundaries, its rolling mean calms noise."""
     return depth_trends(read_table(spark, data_dir, "facies_log"), "gr")
+
+
+def well_layers(
+    spark: SparkSession, data_dir: str, label: str = "lithology", table: str = "lithology_log"
+) -> DataFrame:
+    """Turn each well's classified samples into its rock layers. Another `label` and `table` serve predicted classes."""
+    return layers(read_table(spark, data_dir, table, ["sample_id", "well", "depth_md", label]), label)

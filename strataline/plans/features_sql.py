@@ -111,3 +111,21 @@ SELECT row_id, well, depth_md, gr - lag(gr) OVER down AS gr_diff,
 FROM (SELECT * REPLACE ({_finite("gr")}) FROM facies_log WHERE well IS NOT NULL AND isfinite(depth_md))
 WINDOW down AS (PARTITION BY well ORDER BY depth_md, row_id)
 """
+
+ROCK_LAYERS = """
+WITH marked AS (
+    SELECT *, lithology IS DISTINCT FROM lag(lithology) OVER (PARTITION BY well ORDER BY depth_md, sample_id) AS is_top
+    FROM lithology_log WHERE well IS NOT NULL AND lithology IS NOT NULL AND isfinite(depth_md)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (is_top) OVER (PARTITION BY well ORDER BY depth_md, sample_id) AS layer_no FROM marked
+),
+runs AS (
+    SELECT well, layer_no, lithology, count(*) AS n_samples, min(depth_md) AS top_depth, max(depth_md) AS last_depth
+    FROM numbered GROUP BY ALL
+)
+SELECT well, layer_no, lithology, n_samples, top_depth,
+       coalesce(lead(top_depth) OVER (PARTITION BY well ORDER BY layer_no), last_depth) AS base_depth,
+       base_depth - top_depth AS thickness
+FROM runs
+"""

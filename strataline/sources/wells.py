@@ -1,4 +1,4 @@
-"""The window and log tables, checked for the columns that jobs need, and the submission files made from them."""
+"""The horizon, window and log tables, checked for the columns that jobs need, and the submission files."""
 
 from __future__ import annotations
 
@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.layout import LAYOUT, position_columns
+from strataline.operators.series import AXES, as_points
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
 
 
+def read_horizon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "horizon_points", ["file_name", "line_no", *AXES])
+
+
+def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable points of the horizon lines."""
+    return as_points(read_horizon_lines(spark, data_dir))
+
+
 def read_windows(spark: SparkSession, data_dir: str, table: str, positions: range = LAYOUT.past) -> DataFrame:
     """A table of supplied windows, checked for its ids and position columns."""
     return read_table(spark, data_dir, table, ["row_id", "geology_id", *position_columns(positions)])
 
 
-def read_labelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_labelled_log(
+    spark: SparkSession, data_dir: str, label: str = "lithology", key: str = "sample_id"
+) -> DataFrame:
     """The training log, checked for its key and its label. Rows whose label is null are kept."""
-    return read_table(spark, data_dir, "lithology_log", ["sample_id", "lithology"])
+    return read_table(spark, data_dir, "lithology_log", [key, label])
 
 
 def read_test_log(spark: SparkSession, data_dir: str, inputs: list[str]) -> DataFrame:

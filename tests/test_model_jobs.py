@@ -1,5 +1,6 @@
 """The model jobs end to end: held-out accuracy, brute-force neighbours, and what each job writes."""
 
+import inspect
 import math
 import shutil
 from pathlib import Path
@@ -13,11 +14,12 @@ from strataline.models.experiments import rank_trials, run_trials
 from strataline.models.store import load_model
 from strataline.models.trees.boosting import Boosting
 from strataline.models.trees.forest import Forest
-from strataline.plans import classifiers, explanations, features_sql, forecasting, rock_typing, tuning
+from strataline.plans import classifiers, explanations, features_sql, forecasting, horizons_sql, rock_typing, tuning
 from strataline.session import concurrently
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
 from tests.helpers import assert_rows, macro_f1, r_squared, read_pandas, run_sql
+from tests.odd_tables import write_first_rows
 
 NOISE = {"dist_pilot", "dist_pilot_sq", "basin_code", "mud_type_code"}
 
@@ -27,8 +29,12 @@ def outputs(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path))
 
 
-def run_all(spark, data_dir, *jobs):
-    return concurrently(spark, lambda job: job(spark, data_dir).toPandas(), jobs)
+def run_all(spark, data_dir, *jobs, outputs=None):
+    def run(job):
+        writes = outputs and "output_dir" in inspect.signature(job).parameters
+        return job(spark, data_dir, *([outputs.subfolder(job.__name__).root] if writes else [])).toPandas()
+
+    return concurrently(spark, run, jobs)
 
 
 def held_out(rows):
@@ -71,7 +77,7 @@ def test_classifiers_reach_the_target_on_held_out_rows(spark, small_dir):
     np.testing.assert_allclose(results[0][["p_forest", "p_tree", "p_boosted"]].mean(axis=1), results[0].confidence)
 
 
-def test_regressors_beat_the_mean_on_held_out_rows(spark, small_dir):
+def test_regressors_beat_the_mean_on_held_out_rows(spark, small_dir, outputs):
     jobs = [
         forecasting.tree_regressor,
         forecasting.forest_regressor,
@@ -79,11 +85,18 @@ def test_regressors_beat_the_mean_on_held_out_rows(spark, small_dir):
         forecasting.kernel_svm_regressor,
         forecasting.forecast_express,
     ]
-    results = run_all(spark, small_dir, *jobs)
+    results = run_all(spark, small_dir, *jobs, outputs=outputs)
     for job, rows in zip(jobs, results):
         assert 0.6 < r_squared(held_out(rows).actual, held_out(rows).prediction) < 0.995, job.__name__
     leaves = results[0].query("split_name == 'train'").groupby("prediction").actual.mean()
     np.testing.assert_allclose(leaves.index, leaves, atol=1e-9)
+    shares = outputs.read("forest_regressor/position_importance").toPandas()
+    assert len(shares) == 300 and shares.importance.sum() == pytest.approx(1)
+    assert shares.set_index("feature").importance["pos_0"] < 0.01
+    metrics, validation = outputs.read("forecast_express/metrics").first(), held_out(results[-1])
+    assert metrics.r2 == pytest.approx(r_squared(validation.actual, validation.prediction))
+    assert metrics.mae == pytest.approx((validation.actual - validation.prediction).abs().mean())
+    assert outputs.read("kernel_svm_regressor/convergence").first().converged
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -143,6 +156,8 @@ def test_classifier_loss_falls_and_the_best_step_is_marked(spark, tiny_dir):
 def test_a_saved_classifier_labels_a_log_without_the_training_table(spark, odd_dir, outputs, tmp_path):
     labels = rock_typing.classify_test_log(spark, odd_dir, outputs.root).toPandas().sort_values("sample_id")
     assert list(read_submission(outputs).itertuples(index=False)) == list(enumerate(labels.lithology))
+    shares = outputs.read("predicted_shares").toPandas()
+    assert dict(zip(shares.iloc[:, 0], shares.n_rows)) == labels.lithology.value_counts().to_dict()
     shutil.copy(Path(odd_dir, "lithology_test.parquet"), tmp_path)
     again = rock_typing.classify_test_log(spark, str(tmp_path), model_path=outputs.path("model"))
     assert_rows(again, list(labels.itertuples(index=False)))
@@ -150,9 +165,10 @@ def test_a_saved_classifier_labels_a_log_without_the_training_table(spark, odd_d
 
 def test_a_failing_model_is_recorded_and_ranked_last(spark, tiny_dir, outputs):
     experiment = classifiers.holdout_experiment(read_table(spark, tiny_dir, "lithology_log"))
-    trials = run_trials(experiment, {"bottomless": Boosting(max_depth=25), "forest": Forest(n_trees=5)})
+    trials = run_trials(experiment, {"binless": Boosting(n_bins=1), "forest": Forest(n_trees=5)})
     best, failed = rank_trials(experiment, trials, outputs).orderBy("rank_no").collect()
-    assert (failed.model, failed.f1_macro, failed.roc_auc) == ("bottomless", None, None) and "too large" in failed.error
+    assert (failed.model, failed.f1_macro, failed.roc_auc) == ("binless", None, None)
+    assert "number of bins" in failed.error
     written = outputs.read("validation_predictions").where("model = 'forest'").toPandas()
     assert best.fit_seconds > 0 and best.f1_macro == pytest.approx(macro_f1(written.actual, written.predicted))
 
@@ -233,14 +249,25 @@ def test_out_of_bag_accuracy_grows_with_the_trees(spark, small_dir):
     assert list(curve.index[curve.is_best]) == [curve.oob_accuracy.idxmax()]
 
 
-def test_importances_rank_the_sensors_above_the_noise(spark, small_dir):
+def test_importances_rank_the_sensors_above_the_noise(spark, small_dir, outputs):
     jobs = [explanations.impurity_importance, explanations.permutation_importance, explanations.shapley_importance]
-    impurity, permutation, shapley = run_all(spark, small_dir, *jobs)
+    impurity, permutation, shapley = run_all(spark, small_dir, *jobs, outputs=outputs)
     for ranking in (impurity, permutation, shapley):
         assert sorted(ranking.rank_no) == list(range(1, 19))
         assert not NOISE & set(ranking[ranking.rank_no <= 8].feature)
     assert impurity.importance.sum() == pytest.approx(1) and permutation.mean_drop.max() > 0.03
 
+    shuffled = outputs.read("permutation_importance/shuffled_scores").toPandas()
+    drops = (shuffled.baseline_f1 - shuffled.f1_macro).groupby(shuffled.feature)
+    assert set(drops.size()) == {10}
+    np.testing.assert_allclose(drops.mean()[permutation.feature], permutation.mean_drop, atol=1e-9)
+    values = outputs.read("shapley_importance/shapley_values").toPandas()
+    sizes = values.value.abs().groupby(values.feature).mean()
+    np.testing.assert_allclose(sizes[shapley.feature], shapley.mean_abs_value, atol=1e-12)
+    explained = values.groupby(["key", "lithology"]).agg({"value": "sum", "expected": "max", "probability": "max"})
+    assert len(explained) == 7 * shapley.n_validation[0]
+    np.testing.assert_allclose(explained.value + explained.expected, explained.probability, atol=1e-4)
+
 
 def test_the_whole_job_labels_awkward_samples_with_its_saved_winner(spark, odd_dir, outputs):
     labels = rock_typing.lithology_classification(spark, odd_dir, outputs.root).toPandas().sort_values("sample_id")
@@ -255,3 +282,116 @@ def test_the_whole_job_labels_awkward_samples_with_its_saved_winner(spark, odd_d
     assert_rows(again.select("sample_id", "predicted"), list(zip(labels.sample_id, labels.lithology)))
     for name in ("impurity_importance", "permutation_importance", "shapley_importance"):
         assert outputs.read(name).count() == 18
+
+
+def test_the_whole_job_fails_without_a_tuned_forest_or_labels(spark, tiny_dir, outputs, tmp_path, monkeypatch):
+    def no_search(*arguments):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(rock_typing, "run_searches", no_search)
+    monkeypatch.setattr(presets, "ENSEMBLES", {})
+    monkeypatch.setattr(presets, "CLASSIFIERS", {"tree": presets.TREE})
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        rock_typing.lithology_classification(spark, tiny_dir, outputs.root)
+    assert not outputs.finished("submission") and not outputs.finished("impurity_importance")
+    with pytest.raises(ValueError, match="too few labelled"):
+        rock_typing.lithology_classification(spark, write_first_rows(Path(tiny_dir), tmp_path, 0))
+
+
+def test_comparisons_follow_from_their_predictions_and_agree_with_the_single_jobs(spark, tiny_dir, outputs):
+    jobs = [classifiers.compare_classifiers, classifiers.compare_ensembles, classifiers.stacking_classifier]
+    plain, ensembles, stacked = run_all(spark, tiny_dir, *jobs, outputs=outputs)
+    assert set(plain.model) == set(presets.CLASSIFIERS) and set(ensembles.model) == {*presets.ENSEMBLES, "forest"}
+    for job, ranking in zip(jobs, (plain, ensembles)):
+        written = outputs.read(f"{job.__name__}/validation_predictions").toPandas().groupby("model")
+        expected = [macro_f1(rows.actual, rows.predicted) for rows in map(written.get_group, ranking.model)]
+        np.testing.assert_allclose(ranking.f1_macro, expected)
+        assert ranking.sort_values("rank_no").f1_macro.is_monotonic_decreasing and (ranking.accuracy > 0.5).all()
+    f1 = ensembles.set_index("model").f1_macro
+    np.testing.assert_allclose(ensembles.f1_gain, 100 * (f1 - f1["forest"]))
+    assert macro_f1(held_out(stacked).lithology, held_out(stacked).predicted) == pytest.approx(f1["stacking"])
+
+
+def test_a_vote_takes_further_members_by_name(spark, tiny_dir):
+    rows = classifiers.voting_classifier(spark, tiny_dir, more_members=["boosted_deep"]).toPandas()
+    members = rows[["p_forest", "p_tree", "p_boosted", "p_boosted_deep"]]
+    np.testing.assert_allclose(members.mean(axis=1), rows.confidence)
+    with pytest.raises(ValueError, match="No classifier is named oracle"):
+        classifiers.stacking_classifier(spark, tiny_dir, more_members=["oracle"])
+
+
+def test_random_search_ranks_its_draws_and_saves_the_best(spark, tiny_dir, outputs):
+    ranking = tuning.random_search(spark, tiny_dir, outputs.root, n_draws=3).toPandas().sort_values("draw_no")
+    folds = outputs.read("random_fold_scores").toPandas().groupby("setting_no").f1_macro
+    np.testing.assert_allclose(ranking[["mean_f1", "std_f1"]], np.column_stack([folds.mean(), folds.std(ddof=0)]))
+    best = selection.random_settings(3)[ranking.rank_no.argmin()]
+    assert load_model(spark, outputs.path("model")).model.settings == best
+
+
+def test_any_column_can_be_the_label_or_the_key_without_becoming_a_feature(spark, tiny_dir):
+    log = read_table(spark, tiny_dir, "lithology_log").withColumnRenamed("sample_id", "serial")
+    experiment = classifiers.holdout_experiment(log, label="basin", key="serial")
+    assert experiment.classes == sorted(read_pandas(tiny_dir, "lithology_log").basin.dropna().unique())
+    assert len(experiment.feature_names) == 17 and not {"basin_code", "serial"} & set(experiment.feature_names)
+
+
+@pytest.mark.parametrize("settings, column", [({"target": 250}, "pos_250"), ({}, "pos_5")])
+def test_the_target_is_the_chosen_or_else_the_first_future_column(spark, tiny_dir, tmp_path, settings, column):
+    windows = read_pandas(tiny_dir, "train_windows").drop(columns=["pos_1", "pos_2", "pos_3", "pos_4", "pos_100"])
+    windows.to_parquet(tmp_path / "train_windows.parquet")
+    forecasts = forecasting.tree_regressor(spark, str(tmp_path), **settings).select("row_id", "actual")
+    assert_rows(forecasts, list(windows[["row_id", column]].dropna().itertuples(index=False)))
+
+
+def test_curves_cover_every_position_and_are_exported(spark, small_dir, outputs):
+    points = forecasting.forecast_curves(spark, small_dir, outputs.root).toArrow().to_pandas()
+    future = read_pandas(small_dir, "train_windows").set_index("row_id").loc[:, "pos_1":].dropna(how="all").sort_index()
+    curves = points.pivot(index=["dataset", "row_id"], columns="pos")
+    np.testing.assert_array_equal(curves.actual.loc["train"], future)
+    metrics = outputs.read("metrics").toPandas().set_index("pos").sort_index()
+    at_100 = held_out(points.query("dataset == 'train' and pos == 100")).dropna(subset="actual")
+    assert metrics.r2[100] == pytest.approx(r_squared(at_100.actual, at_100.prediction))
+    assert metrics.r2.loc[20:].between(0.6, 0.995).all()
+    submission = read_submission(outputs)
+    assert list(submission.columns) == ["geology_id", *map(str, range(1, 301))]
+    np.testing.assert_allclose(sorted(submission["7"]), sorted(curves.prediction.loc["test"][7]))
+
+
+def test_a_position_is_learned_only_from_the_rows_that_have_it(spark, tiny_dir, tmp_path):
+    windows = read_pandas(tiny_dir, "train_windows")
+    changes = {"pos_1": np.nan, "pos_2": np.where(np.arange(len(windows)) % 2, 5.0, np.inf)}
+    windows.assign(**changes).to_parquet(tmp_path / "train_windows.parquet")
+    shutil.copy(Path(tiny_dir, "test_windows.parquet"), tmp_path)
+    points = forecasting.forecast_curves(spark, str(tmp_path), positions=[1, 2, 3, 999]).toPandas()
+    assert set(points.pos) == {1, 2, 3} and points.prediction.isna().equals(points.pos == 1)
+    np.testing.assert_allclose(points.prediction[points.pos == 2], 5, atol=1e-6)
+
+
+def test_wells_are_forecast_from_the_end_of_their_grid(spark, odd_dir):
+    wells = forecasting.forecast_well_ahead(spark, odd_dir, target=100).toPandas().set_index("file_name").sort_index()
+    grid = run_sql(horizons_sql.RESAMPLED_GRID, odd_dir).to_pandas().sort_values(["file_name", "idx"])
+    expected = [
+        (past.x.iloc[-1], past.z.iloc[-1], len(past), (past.z.iloc[:-1] - past.z.iloc[-1]).mean())
+        for _, past in grid.groupby("file_name").tail(300).groupby("file_name")
+    ]
+    np.testing.assert_allclose(wells[["anchor_x", "anchor_z", "n_past", "mean_past"]], expected, atol=1e-7)
+    np.testing.assert_allclose(wells.forecast_x - wells.anchor_x, 100)
+    np.testing.assert_allclose(wells.forecast_z, wells.anchor_z + wells.prediction)
+    targets = run_sql(horizons_sql.WINDOW_SUMMARIES, odd_dir)["target"].to_numpy()
+    assert wells.prediction.between(targets.min(), targets.max()).all()
+    assert wells[["prediction", "mean_past"]].corr("spearman").iloc[0, 1] < -0.5
+
+
+def test_each_quarter_is_scored_by_a_version_that_knows_only_earlier_ones(spark, small_dir, outputs):
+    rows = rock_typing.quarterly_model_refresh(spark, small_dir, outputs.root).toPandas().set_index("sample_id")
+    log = read_pandas(small_dir, "lithology_log").dropna(subset="logged_at").set_index("sample_id")
+    quarters = log.logged_at.dt.year.astype(str) + "-Q" + log.logged_at.dt.quarter.astype(str)
+    assert rows.quarter.to_dict() == quarters.to_dict()
+    n_earlier = {(quarter, log.lithology[quarters < quarter].count()) for quarter in set(quarters)}
+    assert set(zip(rows.quarter, rows.n_train)) == n_earlier
+    assert rows.predicted.isna().equals(rows.n_train == 0)
+    scored = rows.dropna()
+    assert 0.7 < macro_f1(scored.lithology, scored.predicted) < 0.98
+    expected = [(quarter, macro_f1(own.lithology, own.predicted)) for quarter, own in scored.groupby("quarter")]
+    assert_rows(outputs.read("quarterly_metrics").select("quarter", "f1_macro"), expected)
+    assert {path.name for path in Path(outputs.root, "models").iterdir()} == {*scored.quarter, "2025-Q1"}
