@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.llm.text import let, whole_text
+from strataline.operators.joins import attach
+from strataline.operators.ordering import with_position
+from strataline.sources.storage import materialize
 
-# The turn numbers that one output row covers. A longer conversation continues in further rows.
+# The turns that one output row holds at most. A longer conversation continues in further rows.
 PART_TURNS = 1_024
 
 
@@ -111,21 +114,44 @@ def _loss_spans(layout: Column) -> Column:
     return F.aggregate(layout, F.struct(F.lit(0).alias("position"), no_spans.alias("spans")), advance).spans
 
 
+def conversation_key() -> Column:
+    """Wrapped in a struct, a null id is a key like any other."""
+    return F.struct("conv_id").alias("conversation")
+
+
+def long_conversations(turns: DataFrame, part_turns: int) -> DataFrame:
+    counts = turns.groupBy(conversation_key()).count()
+    return materialize(counts.where(F.col("count") > part_turns).select("conversation"))
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each `turn` as a struct that sorts in speaking order, with its `part`. Only long conversations are numbered."""
+    role, text = whole_text("role").alias("role"), whole_text().alias("text")
+    turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
+    rows, long = turns.select(conversation_key(), turn.alias("turn")), long_conversations(turns, part_turns)
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return whole
+    placed = with_position(attach(rows, long, ["conversation"], "left_semi"), ["conversation", "turn"])
+    firsts = materialize(placed.groupBy("conversation").agg(F.min("position").alias("first")))
+    part = F.floor((F.col("position") - F.col("first")) / part_turns).alias("part")
+    cut = attach(placed, firsts, ["conversation"]).select("conversation", "turn", part)
+    return attach(whole, long, ["conversation"], "left_anti").unionByName(cut)
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `formatted` and `loss_spans`.
 
     Adjacent turns of one role become one message. The spans give the code points, from 0 and without the end, of each
-    learned turn's text. A `part` covers `part_turns` turn numbers, so an endless conversation is spread over rows and
+    learned turn's text. A `part` holds at most `part_turns` turns, so an endless conversation is spread over rows and
     tasks instead of being collected; an ordinary one is the single part 0.
 
-    Every row is a turn, also a repeated one. Equal turn numbers are ordered by role and text; negative ones belong to
-    part 0, and null ones come last in it. A null role or text is empty, and rows with a null `conv_id` form one
-    conversation. Other columns are ignored, and an empty table gives no rows.
+    Every row is a turn, also a repeated one. Equal turn numbers are ordered by role and text, and null ones come last.
+    A null role or text is empty, texts of any length stay whole, and rows with a null `conv_id` form one conversation.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
-    role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = _in_parts(turns, part_turns).groupBy("conversation.conv_id", "part")
+    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     parts = parts.withColumn("layout", _lay_out(_merge_turns(F.col("turns")), template))
     formatted = F.concat_ws("", F.transform("layout", lambda each: F.concat(each.before, each.text, each.after)))
     spans = _loss_spans(F.col("layout"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataline.llm.chat import PART_TURNS, ChatTemplate, format_chats
+from strataline.llm.chat import PART_TURNS, ChatTemplate, conversation_key, format_chats, long_conversations
 from strataline.llm.corpus import read_documents, read_texts
 from strataline.llm.exact_dedup import exact_duplicate_groups
 from strataline.llm.html_extraction import extract_main_text, induce_wrappers
@@ -27,7 +27,7 @@ from strataline.llm.token_files import read_token_files, tokenize, write_token_f
 from strataline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from strataline.operators.joins import attach
 from strataline.sources.outputs import OutputFolder
-from strataline.sources.storage import mark_finished, materialize
+from strataline.sources.storage import mark_finished
 from strataline.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -109,11 +109,10 @@ def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_
     parts = parts.select("conv_id", "part", *sizes, F.concat_ws("", lines).alias("transcript"), "learned")
 
     digests = [F.sha2("transcript", 256).alias("turns_sha256"), F.sha2("learned", 256).alias("loss_sha256")]
-    key = F.struct("conv_id").alias("key")
-    continued = materialize(turns.where(F.col("turn") >= part_turns).select(key).distinct())
-    audit = attach(parts.select("*", key), continued, ["key"], "left_anti").select("conv_id", *sizes, *digests)
+    parts, continued = parts.select("*", conversation_key()), long_conversations(turns, part_turns)
+    audit = attach(parts, continued, ["conversation"], "left_anti").select("conv_id", *sizes, *digests)
     if not continued.isEmpty():
-        ordered = attach(parts.select("*", key), continued, ["key"], "left_semi").repartition("conv_id")
+        ordered = attach(parts, continued, ["conversation"], "left_semi").repartition("conv_id")
         ordered = ordered.sortWithinPartitions("conv_id", "part")
         audit = audit.unionByName(ordered.mapInArrow(_digest_parts, audit.schema.toNullable()))
     return audit.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
@@ -123,6 +122,11 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "conversations", ["conv_id", "turn", "role", "text"])
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation with the chat template, and mark the assistant's text for the loss."""
+    return format_chats(read_conversations(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Judge every document by the plain rules and by how much it resembles those labelled as good."""
     docs = read_documents(spark, data_dir)

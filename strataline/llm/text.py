@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The text that is encoded at once, and the words and ids that a worker remembers.
-ENCODING_BYTES = 16 * 2**20
+ENCODING_BYTES = 8 * 2**20
 MEMO_BYTES = 40 * 2**20
 
 EncodeWords = Callable[[pa.Array], pa.ListArray]
