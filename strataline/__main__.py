@@ -63,8 +63,8 @@ def _run(job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
     outputs.write(options.job, job(outputs.spark, options.data, **settings)).show()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs, parser = find_jobs(), _parser()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    jobs, parser = jobs or find_jobs(), _parser()
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, job in jobs.items():
