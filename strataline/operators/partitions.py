@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Fewer rows than this are not worth a task of their own; windows are much wider than log rows.
 LEAST_TASK_ROWS = 4_000
 LEAST_TASK_WINDOWS = 400
 PLENTY_OF_TASK_ROWS = 100_000
+RUN_COPIES = 10_000
 
 
 def task_count(rows: DataFrame, amount: float, least: float, most: float) -> int:
@@ -23,3 +26,16 @@ def spread(rows: DataFrame, key: str, n_rows: int, least: int = LEAST_TASK_ROWS)
     if n_rows > PLENTY_OF_TASK_ROWS * rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(task_count(rows, n_rows, least, PLENTY_OF_TASK_ROWS), key).sortWithinPartitions(key)
+
+
+def over_all_cores(seeds: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. By their bytes Spark would leave them to a single task."""
+    return seeds.repartition(seeds.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def numbered_copies(rows: DataFrame, count: Column, name: str, keys: Sequence[str]) -> DataFrame:
+    """Each row `count` times, numbered from 0. The copies are made in runs, so no task makes all of one row's."""
+    count, first = count.cast("long"), F.col("_first")
+    runs = rows.withColumn("_first", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(RUN_COPIES)))))
+    numbers = F.sequence(first, F.least(first + RUN_COPIES, count) - 1)
+    return over_all_cores(runs, *keys, "_first").withColumn(name, F.explode(numbers)).drop("_first")

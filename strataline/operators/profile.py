@@ -183,11 +183,11 @@ def estimate_distinct(rows: DataFrame, label: str, counted: str) -> DataFrame:
     """Per class, `n_rows` and sketch estimates of the distinct values in the class and in the whole table."""
     # Sketches skip empty text, so every value gets a prefix. Nulls stay null.
     sketch = F.theta_sketch_agg(F.concat(F.lit(":"), counted), SKETCH_BITS)
-    sketches = rows.groupBy(label).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
-    merged = F.theta_union_agg("sketch", SKETCH_BITS).over(over_summary())
+    sketches = materialize(rows.groupBy(label).agg(F.count("*").alias("n_rows"), sketch.alias("sketch")))
+    (n_total,) = sketches.agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))).first()
     return sketches.select(
         label,
         "n_rows",
         F.theta_sketch_estimate("sketch").alias("n_distinct"),
-        F.theta_sketch_estimate(merged).alias("n_distinct_total"),
+        F.lit(n_total).cast("long").alias("n_distinct_total"),
     ).where(F.col(label).isNotNull())

@@ -100,7 +100,7 @@ def record_ranges(files: DataFrame, root: str) -> DataFrame:
     """
     uri, piece_bytes = qualified(files.sparkSession, root), PIECE_BYTES
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, top = _open_folder(uri)
         for row in (row for batch in batches for row in batch.to_pylist()):
             start, stop, lines = row["start"], row["stop"], b""
@@ -118,8 +118,8 @@ def record_ranges(files: DataFrame, root: str) -> DataFrame:
     size, schema = F.col("size_bytes"), "file_path string, start long, stop long"
     even = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))))
     even = even.select("file_path", "start", F.least(F.col("start") + piece_bytes, size).alias("stop"))
-    surveyed = _dealt(even).mapInArrow(survey, f"{schema}, ends_in_quotes array<boolean>")
-    return materialize(surveyed.groupBy("file_path").applyInArrow(_join_ranges, schema))
+    scanned = _dealt(even).mapInArrow(scan_quotes, f"{schema}, ends_in_quotes array<boolean>")
+    return materialize(scanned.groupBy("file_path").applyInArrow(_join_ranges, schema))
 
 
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
