@@ -12,6 +12,8 @@ In DataFrames the `ids` of a document are one binary value of little-endian unsi
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
@@ -26,6 +28,8 @@ from tokenizers import Tokenizer
 from strataline.llm.huffman import HuffmanCode, limited_code_lengths
 from strataline.llm.text import (
     ENCODING_BYTES,
+    EncodeWords,
+    WordMemo,
     as_binary,
     bounded_slices,
     encode_by_word,
@@ -37,7 +41,7 @@ from strataline.sources.storage import scratch_folder
 from strataline.sources.tables import small_table
 
 ID_TYPE = "<u4"
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 64
 CODING_IDS = 2**19
 
 _CODED = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
@@ -53,14 +57,24 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return whole.ids == apart.ids and all(token.split() == [token] for token in added)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, sizes = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), WORDS_PER_CALL):
-        some = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(ids))
+def _word_encoder(tokenizer: Tokenizer) -> EncodeWords:
+    """Many words are encoded in one call, told apart by a space that gets an id of its own for the purpose."""
+    tokenizer.add_special_tokens([" "])
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        spaced = array("I")
+        for start in range(0, len(words), WORDS_PER_CALL):
+            line = " ".join([*words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False), ""])
+            spaced.fromlist(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(np.asarray(spaced) == tokenizer.token_to_id(" "))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(spaced, ends))
+
+    return encode
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = (tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+    return pa.array([np.array(encoding.ids, ID_TYPE) for encoding in encodings], pa.list_(pa.uint32()))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFrame:
@@ -69,20 +83,21 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
     A null or empty text has only the end id. Null and repeated ids pass through, and other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    memo = WordMemo(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = _drops_white_space(tokenizer)
+        encode_words = memo.remembering(_word_encoder(tokenizer)) if _drops_white_space(tokenizer) else None
         for batch in batches:
             for rows in bounded_slices(batch, pc.binary_length(batch["text"]), ENCODING_BYTES):
-                if by_word:
-                    words = pc.ascii_split_whitespace(rows["text"])
-                    ids = encode_by_word(words, lambda distinct: _encode_words(tokenizer, distinct))
+                if encode_words:
+                    ids = encode_by_word(pc.ascii_split_whitespace(rows["text"]), encode_words)
                 else:
-                    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in rows["text"])
-                    ids = pa.array([np.array(each.ids, ID_TYPE) for each in encodings], pa.list_(pa.uint32()))
+                    ids = _encode_whole(tokenizer, rows["text"])
                 packed = as_binary(ids.values.to_numpy(), ids.offsets.to_numpy())
                 ended = pc.binary_join_element_wise(packed, np.array(end_id, ID_TYPE).tobytes(), b"")
                 ended = pa.record_batch({"doc_id": rows["doc_id"], "ids": ended})
