@@ -9,17 +9,20 @@ in the exact table, so a filter's false positive never costs a line.
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.llm.corpus import is_small
 from strataline.llm.cuckoo import CuckooFilter
-from strataline.llm.text import let, whole_text
+from strataline.llm.text import from_binary, let, whole_text
 from strataline.operators.joins import SHARE, attach, split_hot_keys
 from strataline.sources.storage import materialize
 from strataline.sources.tables import small_table
@@ -30,8 +33,10 @@ N_SHARDS = 64
 SHARD_KEYS = 500_000
 PROBE_ROWS = 1_000_000
 
+_DOCUMENT = "document struct<doc_id: long, content: long>"
+_LINES = f"{_DOCUMENT}, line_no int, key binary"
 _TABLES = {
-    "members": "document struct<doc_id: long, content: long>, keys array<binary>",
+    "members": f"{_DOCUMENT}, keys array<binary>",
     "references": "key binary, n_documents long",
     "filters": "shard int, slots binary",
 }
@@ -43,25 +48,46 @@ def _document() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("content")).alias("document")
 
 
-def _line_keys() -> Column:
-    """The digest of each line's key, or null where the key is empty."""
+def _line_keys(texts: pa.Array) -> pa.Array:
+    """For each UTF-8 text, the digest of each line's key, or null where the key is empty."""
 
     def digests(text: bytes) -> list[bytes | None]:
         return [xxhash.xxh3_128_digest(key) if key else None for key in map(bytes.strip, text.lower().split(b"\n"))]
 
-    def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([digests(text.as_py()) for text in texts], pa.list_(pa.binary()))
+    return pa.array([digests(text.as_py()) for text in texts], pa.list_(pa.binary()))
 
-    return F.arrow_udf(of_batch, "array<binary>")(whole_text().cast("binary"))
 
+def _keyed_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `document` and `text` as one row per line that has a key."""
+    for batch in batches:
+        keys = _line_keys(batch["text"])
+        owners = pc.list_parent_indices(keys).to_numpy()
+        line_no = np.arange(len(owners), dtype=np.int32) - keys.offsets.to_numpy()[owners]
+        lines = pa.record_batch({"document": batch["document"].take(owners), "line_no": line_no, "key": keys.values})
+        yield lines.filter(keys.values.is_valid())
 
-def _addressed(keyed: DataFrame, n_shards: int) -> DataFrame:
-    return keyed.withColumns({"shard": F.pmod(F.hash("key"), F.lit(n_shards)), "hash": F.xxhash64("key")})
+
+def _with_shard(keyed: DataFrame, n_shards: int) -> DataFrame:
+    return keyed.withColumn("shard", (F.crc32("key") % n_shards).cast("int"))
+
+
+def _hashes(keys: pa.Array) -> np.ndarray:
+    """What the filters know a key by: the first half of its digest."""
+    return from_binary(keys, "<i8")[0][::2]
+
+
+def _might_be_common(keys: pa.Array, filters: Mapping[int, bytes], n_shards: int) -> np.ndarray:
+    shards = np.fromiter(map(zlib.crc32, keys.to_pylist()), np.int64) % n_shards
+    hashes, found = _hashes(keys), np.zeros(len(keys), bool)
+    for shard, slots in filters.items():
+        found[shards == shard] = CuckooFilter.from_bytes(slots).might_contain(hashes[shards == shard])
+    return found
 
 
 def _update_filter(shard: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
     """Delete and insert the keys that crossed the threshold. A new or overfull filter is built from the exact keys."""
-    hashes, was_common, is_common = (keys[name].to_numpy() for name in ("hash", "was_common", "is_common"))
+    hashes = _hashes(keys["key"].combine_chunks())
+    was_common, is_common = keys["was_common"].to_numpy(), keys["is_common"].to_numpy()
     cuckoo = CuckooFilter.from_bytes(bytearray(stored["slots"][0].as_py())) if stored.num_rows else None
     if not (
         cuckoo
@@ -107,7 +133,8 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. One that is already a member, by id and text, is not counted again, so retries are safe."""
-        arrived = docs.select(_document(), F.array_distinct(F.array_compact(_line_keys())).alias("keys"))
+        keys = F.arrow_udf(_line_keys, "array<binary>")(whole_text().cast("binary"))
+        arrived = docs.select(_document(), F.array_distinct(F.array_compact(keys)).alias("keys"))
         added = materialize(arrived.dropDuplicates(["document"]).join(self.members, "document", "left_anti"))
         return replace(self._recount(added, 1), members=self.members.unionByName(added))
 
@@ -133,41 +160,37 @@ class LineIndex:
         overload = max(1.0, counts.where("is_common").count() / (self.n_shards * SHARD_KEYS))
         n_shards = self.n_shards << math.ceil(math.log2(overload))
         stored = self.filters if n_shards == self.n_shards else self.filters.limit(0)
-        keys = _addressed(counts.where("was_common OR is_common"), n_shards).drop("key", "n_documents")
+        keys = _with_shard(counts.where("was_common OR is_common").drop("n_documents"), n_shards)
         by_shard = keys.groupBy("shard").cogroup(stored.groupBy("shard"))
         filters = by_shard.applyInArrow(_update_filter, _TABLES["filters"])
         references = counts.where("n_documents > 0").select("key", "n_documents")
         return replace(self, references=references, filters=materialize(filters), n_shards=n_shards)
 
-    def _suspects(self, lines: DataFrame) -> DataFrame:
+    def _suspects(self, docs: DataFrame) -> DataFrame:
         """The lines that pass their shard's filter. Small filters go to the lines; otherwise the lines go to them."""
-        lines = _addressed(lines, self.n_shards)
-        if is_small(self.filters, F.length("slots")):
-            everywhere = lines.sparkSession.sparkContext.broadcast(dict(self.filters.collect()))
+        texts, n_shards = docs.select(_document(), whole_text().cast("binary").alias("text")), self.n_shards
 
-            def might_be_common(shards: pa.Array, hashes: pa.Array) -> pa.Array:
-                shards, hashes, found = shards.to_numpy(), hashes.to_numpy(), np.zeros(len(hashes), bool)
-                for shard, slots in everywhere.value.items():
-                    found[shards == shard] = CuckooFilter.from_bytes(slots).might_contain(hashes[shards == shard])
-                return pa.array(found)
+        def probe_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lines in _keyed_lines(batches):
+                yield lines.filter(_might_be_common(lines["key"], everywhere.value, n_shards))
 
-            return lines.where(F.arrow_udf(might_be_common, "boolean")("shard", "hash"))
+        def probe_shard(lines: pa.Table, stored: pa.Table) -> pa.Table:
+            own = dict(zip(stored["shard"].to_pylist(), stored["slots"].to_pylist()))
+            passed = lines.filter(_might_be_common(lines["key"].combine_chunks(), own, n_shards))
+            return passed.drop_columns(["shard", SHARE])
 
-        def probe(rows: pa.Table, stored: pa.Table) -> pa.Table:
-            cuckoo = CuckooFilter.from_bytes(stored["slots"][0].as_py()) if stored.num_rows else CuckooFilter.of([])
-            return rows.filter(cuckoo.might_contain(rows["hash"].to_numpy()))
-
-        lines, filters = split_hot_keys(materialize(lines), self.filters, ["shard"], PROBE_ROWS)
-        paired = lines.groupBy("shard", SHARE).cogroup(filters.groupBy("shard", SHARE))
-        return paired.applyInArrow(probe, lines.schema).drop(SHARE)
+        if is_small(self.filters, F.length("slots")):
+            everywhere = docs.sparkSession.sparkContext.broadcast(dict(self.filters.collect()))
+            return texts.mapInArrow(probe_in_place, _LINES)
+        all_lines = materialize(_with_shard(texts.mapInArrow(_keyed_lines, _LINES), n_shards))
+        arriving, waiting = split_hot_keys(all_lines, self.filters, ["shard"], PROBE_ROWS)
+        paired = arriving.groupBy("shard", SHARE).cogroup(waiting.groupBy("shard", SHARE))
+        return paired.applyInArrow(probe_shard, _LINES)
 
     def _judge(self, docs: DataFrame) -> DataFrame:
         """Each `row` as a struct, with its `n_lines`, the numbers of its `dropped` lines and its `kept_text`."""
-        # The text is left behind before the keys are exploded, or every line would carry a copy of it.
-        keyed = docs.select(_document(), _line_keys().alias("keys"))
-        lines = keyed.select("document", F.posexplode_outer("keys").alias("line_no", "key")).dropna(subset="key")
         common = materialize(self.references.where(F.col("n_documents") >= self.min_documents).select("key"))
-        verified = attach(self._suspects(lines), common, ["key"], "left_semi")
+        verified = attach(self._suspects(docs), common, ["key"], "left_semi")
         drops = materialize(verified.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
         if is_small(drops, 64 + 4 * F.size("dropped")):
             drops = F.broadcast(drops)

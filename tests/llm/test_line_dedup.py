@@ -91,7 +91,7 @@ def test_a_large_index_gets_more_shards_and_is_not_broadcast(spark, index, monke
 
 
 def test_false_positives_of_the_filters_cost_no_line(spark, index, monkeypatch):
-    monkeypatch.setattr(LineIndex, "_suspects", lambda self, lines: lines)
+    monkeypatch.setattr(line_dedup, "_might_be_common", lambda keys, *_: np.ones(len(keys), bool))
     assert tally(index.strip(corpus(spark, FIRST))) == tally(without_common_lines(FIRST, FIRST))
 
 
