@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from strataline.operators.joins import attach
 from strataline.sources.storage import materialize
 
+ORDERED_STEPS = 4
+
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same nodes with at most one link per node, so that a task sends no dense cluster on."""
@@ -28,19 +30,23 @@ def _distinct_links(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours draws the lowest number in this step."""
+    """Each node follows whichever of itself and its neighbours draws the lowest number.
+
+    Draws last for two steps, in which any star collapses. The first are the nodes' own numbers, by which the stars of
+    `spanning_links` collapse at once.
+    """
     ends = F.array("left", "right")
     choices = links.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
+    leader = F.min_by("choice", F.xxhash64(F.lit(step // 2), "choice") if step >= ORDERED_STEPS else "choice")
     return materialize(choices.groupBy("node").agg(leader.alias("leader")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that `links` (`left`, `right`) joins to another, a `component`: one node, the same for all in it.
 
-    By randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into neighbours, which is
-    expected to shrink any graph by a constant factor, so even long chains take logarithmically many steps. Each step
-    is checkpointed and there is no limit to their number.
+    By randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges nodes into neighbours. With fresh
+    draws that is expected to shrink any graph by a constant factor, so even long chains take logarithmically many
+    steps. Each step is checkpointed and there is no limit to their number.
     """
     links, steps = _distinct_links(links, "left", "right"), []
     while not steps or not links.isEmpty():
