@@ -19,9 +19,23 @@ BROADCAST_BYTES = 32 * 2**20
 LEAST_TASK_BYTES = 2**20
 SMALL_FILE_BYTES = 64 * 2**20
 
+# Spark sizes its batches for narrow rows. With documents, each task would hold several buffers of tens of megabytes.
+TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those of the `TEXT_BATCHES` settings that the session leaves unset. They change no result."""
+    for name, value in TEXT_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def read_texts(spark: SparkSession, data_dir: str, name: str, required: list[str]) -> DataFrame:
-    """Read a table of texts. Text is costly per byte, so a single small file is dealt over the cores."""
+    """Read texts in small batches. Text is costly per byte, so a single small file is dealt over the cores."""
+    use_small_batches(spark)
     rows = read_table(spark, data_dir, name, required)
     files = rows.inputFiles()
     if len(files) == 1 and LEAST_TASK_BYTES < (size := stored_bytes(spark, files[0])) <= SMALL_FILE_BYTES:

@@ -82,15 +82,15 @@ class WordMemo:
 
     def _look_up(self, distinct: pa.Array, encode: EncodeWords) -> pa.ListArray:
         memory = self._shared.value
-        words, ids = memory.get("known") or (distinct[:0], encode(distinct[:0]))
-        hits, places = pc.index_in(words, distinct), np.full(len(distinct), -1)
-        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([ids, encode(new_words)])
-        if words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
-            memory["known"] = pa.concat_arrays([words, new_words]), ids
-        return ids.take(places)
+        known = memory.setdefault("known", pa.table({"word": distinct[:0], "ids": encode(distinct[:0])}))
+        places, is_new = pc.index_in(known["word"], distinct), np.ones(len(distinct), bool)
+        found = places.drop_null().to_numpy()
+        is_new[found] = False
+        added = pa.table({"word": (new_words := distinct.filter(is_new)), "ids": encode(new_words)})
+        if known.get_total_buffer_size() + added.get_total_buffer_size() <= MEMO_BYTES:
+            memory["known"] = pa.concat_tables([known, added])
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *added["ids"].chunks])
+        return ids.take(np.concatenate([found, np.flatnonzero(is_new)]).argsort())
 
     def remembering(self, encode: EncodeWords) -> EncodeWords:
         return lambda distinct: self._look_up(distinct, encode)
@@ -98,6 +98,8 @@ class WordMemo:
 
 def encode_by_word(words: pa.ListArray, encode: EncodeWords) -> pa.ListArray:
     """The ids of each list of words, one after the other. `encode` sees every distinct word only once."""
+    # Arrow would otherwise hold on to the hash tables of earlier calls, beside all that Python allocates.
+    pa.default_memory_pool().release_unused()
     distinct = words.flatten().dictionary_encode()
     per_word = encode(distinct.dictionary).take(distinct.indices)
     first_words = pc.subtract(words.offsets, words.offsets[0])
