@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,9 +14,9 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 # Field numbers in the file's protocol buffer: of the model, a piece, the trainer's and the normaliser's settings.
-_PIECE, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_KIND, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_MODEL_KIND, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 
@@ -47,22 +48,25 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a BPE or unigram model with byte fallback. Features that would give other ids are refused."""
+        """Read a BPE or unigram model. Features that would give other ids or texts are refused."""
         fields = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
-        trainer, normaliser = (
+        trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALISER)
+            for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
         kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
+        is_bpe, rules = trainer.get(_MODEL_KIND) == BPE, normaliser.get(_CHARACTER_MAP, b"")
         unsupported = {
             "word or character models": trainer.get(_MODEL_KIND, UNIGRAM) not in (UNIGRAM, BPE),
-            "models without byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
-            "character maps": normaliser.get(_CHARACTER_MAP),
+            "unused pieces": UNUSED in kinds,
+            "user-defined pieces in a unigram model": USER_DEFINED in kinds and not is_bpe,
+            "character maps that are cut off": rules and len(rules) <= 4 + int.from_bytes(rules[:4], "little"),
+            "character maps for decoding": denormaliser.get(_CHARACTER_MAP),
             "unescaped or trailing space marks": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
         }
         if found := [feature for feature, is_used in unsupported.items() if is_used]:
@@ -71,14 +75,20 @@ class PieceModel:
             texts=[piece[_TEXT].decode() for piece in pieces],
             scores=[struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
             kinds=kinds,
-            is_bpe=trainer.get(_MODEL_KIND) == BPE,
+            is_bpe=is_bpe,
             adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, 1)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, 1)),
+            character_map=rules,
         )
 
     def ids_of(self, kind: int) -> dict[str, int]:
         return {text: piece for piece, text in enumerate(self.texts) if self.kinds[piece] == kind}
 
+    @property
+    def user_pattern(self) -> str:
+        """A regular expression for the longest user-defined piece at a place; empty if the model has none."""
+        return "|".join(map(re.escape, sorted(self.ids_of(USER_DEFINED), key=len, reverse=True)))
+
     def surface(self, piece: int) -> bytes:
         """What a piece decodes to."""
         text, kind = self.texts[piece], self.kinds[piece]

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from strataline.llm.normaliser import Normaliser
+from strataline.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from strataline.llm.text import (
     ENCODING_BYTES,
     WordMemo,
@@ -37,6 +38,10 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self.model = model
 
+    @cached_property
+    def _normaliser(self) -> Normaliser:
+        return Normaliser(self.model)
+
     @cached_property
     def _transducer(self) -> Transducer:
         return Transducer(self.model)
@@ -47,16 +52,12 @@ class PieceCodec:
 
     @cached_property
     def _pieces_span_words(self) -> bool:
-        return any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in self.model.ids_of(NORMAL))
+        pieces = self.model.ids_of(NORMAL) | self.model.ids_of(USER_DEFINED)
+        return any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in pieces)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """Cut normalised texts before each run of spaces, where every path is at the transducer's start state."""
-        texts = texts.cast(pa.string())
-        if self.model.squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), "  +", " ")
-        if self.model.adds_prefix:
-            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        content, text_offsets = from_binary(pc.replace_substring(texts, SPACE_MARK, " "))
+        content, text_offsets = from_binary(self._normaliser.apply(texts))
         is_cut = np.zeros(len(content) + 1, bool)
         if not self._pieces_span_words:
             np.equal(content[1:], ord(" "), out=is_cut[1:-1], where=content[:-1] != ord(" "))
@@ -68,7 +69,7 @@ class PieceCodec:
         order, ids, offsets = pc.sort_indices(words).to_numpy(), array("i"), array("i", [0])
         for start in range(0, len(order), WORDS_PER_STEP):
             some = words.take(order[start : start + WORDS_PER_STEP]).to_numpy(zero_copy_only=False)
-            for path in self._transducer.shortest_paths(some):
+            for path in self._transducer.encode(some):
                 ids.fromlist(path)
                 offsets.append(len(ids))
         return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
@@ -101,9 +102,10 @@ def _codec(model_file: str | Path) -> PieceCodec:
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """Per row: `doc_id`, the `ids` of its whole text, `n_tokens`, and `round_trip`: whether they decode to the text.
 
-    The ids are those of the SentencePiece library. So the character "▁" reads as a space, which fails the round trip,
-    and control strings such as "<s>" are ordinary text. A null or empty text has no ids. Null ids and repeated rows
-    pass through, other columns are ignored, and an empty table gives no rows.
+    The ids are those of the SentencePiece library. So control strings such as "<s>" are ordinary text, and the round
+    trip fails for the character "▁", which reads as a space, and for whatever the model's normaliser changes. A null
+    or empty text has no ids. Null ids and repeated rows pass through, other columns are ignored, and an empty table
+    gives no rows.
     """
     codec, memo = _codec(model_file), WordMemo(docs.sparkSession)
 

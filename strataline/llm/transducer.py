@@ -1,8 +1,8 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to ids, over the tropical semiring.
 
 The pieces form a tree of states, and a state that spells a piece has an arc back to the start that emits its id. The
-normaliser is compiled into the tree's input labels, and characters without a piece get an arc that emits their bytes.
-Weights add along a path, and the path with the smallest sum is the encoding.
+tree reads what the normaliser writes. Characters without a piece get an arc that emits their bytes, or the unknown
+piece in a model without byte fallback. Weights add along a path, and the path with the smallest sum is the encoding.
 
 For a unigram model a piece weighs its negated score. A BPE model is defined by an order of merges instead, but a
 sequence of pieces is its encoding exactly if each two neighbours, merged on their own, would come out as themselves
@@ -12,11 +12,12 @@ arcs weigh infinity for all other neighbours. The shortest path then gives the v
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 from math import inf
 
-from strataline.llm.piece_model import BYTE, NORMAL, SPACE_MARK, PieceModel
+from strataline.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
 START = 0
 NO_PIECE = -1
@@ -81,6 +82,8 @@ class Transducer:
                 arcs[" "] = arcs[SPACE_MARK]
         self.known = {character for character, state in self.arcs[START].items() if self.emits[state] != NO_PIECE}
         self.byte_ids = {model.surface(piece)[0]: piece for piece in model.ids_of(BYTE).values()}
+        self.unknown_id = model.kinds.index(UNKNOWN)
+        self.user_ids, self.user_pieces = model.ids_of(USER_DEFINED), re.compile(f"({model.user_pattern})")
         self.weights = [1.0 if model.is_bpe else -score for score in model.scores]
         self.fallback_weight = max(self.weights[piece] for piece in pieces.values()) + UNKNOWN_PENALTY
         self.merge_order = _MergeOrder(model) if model.is_bpe else None
@@ -106,6 +109,18 @@ class Transducer:
         self.junctions[piece][before] = weight
         return weight
 
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each normalised word."""
+        return map(self._through_user_pieces, words) if self.user_ids else self.shortest_paths(words)
+
+    def _through_user_pieces(self, word: str) -> list[int]:
+        """Every path must take the arcs of a word's user-defined pieces, so only the stretches between are searched."""
+        parts = self.user_pieces.split(word.replace(" ", SPACE_MARK))
+        ids, *later = self.shortest_paths(parts[::2])
+        for piece, path in zip(parts[1::2], later):
+            ids += [self.user_ids[piece], *path]
+        return ids
+
     def shortest_paths(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Compose each word with the transducer and yield the ids on the shortest path. Sorted words are fastest.
 
@@ -144,8 +159,10 @@ class Transducer:
         ids, place = [], len(word)
         while place:
             _, piece, place = best[place]
-            if piece == NO_PIECE:
-                ids += [self.byte_ids[byte] for byte in reversed(word[place].replace(" ", SPACE_MARK).encode())]
-            else:
+            if piece != NO_PIECE:
                 ids.append(piece)
+            elif self.byte_ids:
+                ids += [self.byte_ids[byte] for byte in reversed(word[place].replace(" ", SPACE_MARK).encode())]
+            elif ids[-1:] != [self.unknown_id]:
+                ids.append(self.unknown_id)
         return ids[::-1]

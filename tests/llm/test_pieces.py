@@ -1,10 +1,13 @@
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from strataline.llm import normaliser
 from strataline.llm.jobs import PIECE_MODEL, piece_ids
 from strataline.llm.piece_model import PieceModel
 from strataline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
@@ -17,7 +20,11 @@ MODEL_FILE = vocabulary_file(PIECE_MODEL)
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZING = b"\x1a\x02\x20\x01"
 NO_PREFIX = b"\x1a\x02\x18\x00"
-CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+NO_BYTE_FALLBACK = b"\x12\x03\x98\x02\x00"
+CUT_OFF_MAP = b"\x1a\x03\x12\x01x"
+DECODING_MAP = b"\x2a\x03\x12\x01x"
+USER_PIECES = ["<mask>", "<mask>2", "ｍａｓｋ", "▁<sep>"]
+REWRITTEN = ["ﬁ", "ｍ", "e\u0301", "\u0323\u0302", "\u1112\u1161\u11ab", "㍿", "\xa0", "\xa8", "\u200b", "\x01", "ｶﾞ"]
 FRAGMENTS = [" ", "   ", "▁", "\n", "\t", "a", "aa", "the", "ing", "--", "=", "**", "é", "漢", "🦩", "1", "<s>", "\x00"]
 
 
@@ -61,9 +68,60 @@ def test_a_unigram_model_gets_its_best_scoring_pieces():
         assert sum(map(library.get_score, ours)) == sum(map(library.get_score, theirs))
 
 
-def test_a_model_that_would_get_other_ids_is_refused():
+def message(number: int, content: bytes) -> bytes:
+    """A field of a protocol buffer, with its length in three bytes."""
+    size = len(content)
+    return bytes([8 * number + 2, size & 0x7F | 0x80, size >> 7 & 0x7F | 0x80, size >> 14]) + content
+
+
+def model_with(features: str) -> bytes:
+    additions = {
+        "nfkc": message(3, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()),
+        "squeezing": SQUEEZING,
+        "user_pieces": b"".join(message(1, message(1, text.encode()) + b"\x18\x04") for text in USER_PIECES),
+        "no_bytes": NO_BYTE_FALLBACK,
+    }
+    content = MODEL_FILE.read_bytes()
+    if "no_bytes" in features:
+        # The byte pieces become control pieces.
+        content = re.sub(b"(?s)(<0x..>\x15....\x18)\x06", b"\\1\x03", content)
+    return content + b"".join(additions[feature] for feature in features.split())
+
+
+@pytest.fixture(scope="module", params=["nfkc", "user_pieces", "no_bytes", "nfkc squeezing user_pieces no_bytes"])
+def varied_encoders(request):
+    content = model_with(request.param)
+    return PieceCodec(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+
+
+@settings(deadline=None, database=None)
+@given(st.text(), st.lists(st.sampled_from([*FRAGMENTS, *REWRITTEN, *USER_PIECES, "<sep>"]), max_size=40).map("".join))
+def test_other_kinds_of_model_give_the_librarys_ids(varied_encoders, any_text, tricky_text):
+    codec, library = varied_encoders
+    texts = [any_text, tricky_text, "".join(REWRITTEN + USER_PIECES) + " 🦩🦩 <sep>▁"]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
+def test_every_rule_of_a_character_map_applies_across_steps(monkeypatch):
+    monkeypatch.setattr(normaliser, "PLACES_PER_STEP", 1_001)
+    library = SentencePieceNormalizer(rule_name="nmt_nfkc")
+    text = "".join(source for source, _ in library.decompile())
+    normalised = normaliser.Normaliser(PieceModel.parse(model_with("nfkc squeezing"))).apply(pa.array([text]))
+    assert normalised.to_pylist() == [library.normalize(text).replace("▁", " ")]
+
+
+def test_texts_that_the_normaliser_changes_are_reported(spark, tmp_path):
+    (model_file := tmp_path / "nfkc.model").write_bytes(model_with("nfkc squeezing user_pieces"))
+    docs = small_table(spark, [(1, "a <mask> b"), (2, " ﬁne \t print "), (3, None)], "doc_id long, text string")
+    encoded = encode_pieces(docs, model_file)
+    assert dict(encoded.select("doc_id", "round_trip").collect()) == {1: True, 2: False, 3: True}
+    assert dict(decode_pieces(encoded, model_file).collect()) == {1: "a <mask> b", 2: "fine print", 3: ""}
+
+
+@pytest.mark.parametrize("settings_added", [CUT_OFF_MAP, DECODING_MAP])
+def test_a_model_that_would_get_other_ids_or_texts_is_refused(settings_added):
     with pytest.raises(ValueError, match="character maps"):
-        PieceModel.parse(MODEL_FILE.read_bytes() + CHARACTER_MAP)
+        PieceModel.parse(MODEL_FILE.read_bytes() + settings_added)
 
 
 def test_awkward_rows_round_trip(awkward, no_documents, encoders):
