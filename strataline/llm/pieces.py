@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.llm.normaliser import Normaliser
-from strataline.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
+from strataline.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from strataline.llm.text import (
     ENCODING_BYTES,
     WordMemo,
@@ -24,12 +24,15 @@ from strataline.llm.text import (
     encode_by_word,
     from_binary,
     offsets_of,
+    once_per_worker,
     whole_text,
 )
 from strataline.llm.transducer import Transducer
 
 WORDS_PER_STEP = 20_000
 DECODING_IDS = 2**19
+# The bytes that go on with a character in UTF-8.
+CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class PieceCodec:
@@ -51,16 +54,26 @@ class PieceCodec:
         return pa.array(map(self.model.surface, range(len(self.model.texts))), pa.binary())
 
     @cached_property
-    def _pieces_span_words(self) -> bool:
-        pieces = self.model.ids_of(NORMAL) | self.model.ids_of(USER_DEFINED)
-        return any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in pieces)
+    def _is_border(self) -> np.ndarray:
+        """For two bytes, whether every path must end a piece between them, because no piece holds them side by side."""
+        is_border, may_be_unknown = np.ones((256, 256), bool), np.ones(256, bool)
+        for piece in (self.model.ids_of(NORMAL) | self.model.ids_of(USER_DEFINED)).values():
+            surface = self.model.surface(piece)
+            for pair in zip(surface, surface[1:]):
+                is_border[pair] = False
+            if len(surface) == 1:
+                may_be_unknown[surface[0]] = False
+        is_border[:, CONTINUATION_BYTES] = False
+        if BYTE not in self.model.kinds:
+            # A run of unknown characters is one piece.
+            is_border[np.ix_(may_be_unknown, may_be_unknown)] = False
+        return is_border
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        """Cut normalised texts before each run of spaces, where every path is at the transducer's start state."""
+        """Cut normalised texts at all borders. The stretches between are short and recur, with or without spaces."""
         content, text_offsets = from_binary(self._normaliser.apply(texts))
         is_cut = np.zeros(len(content) + 1, bool)
-        if not self._pieces_span_words:
-            np.equal(content[1:], ord(" "), out=is_cut[1:-1], where=content[:-1] != ord(" "))
+        is_cut[1:-1] = self._is_border[content[:-1], content[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), as_binary(content, cuts).view(pa.string()))
@@ -95,8 +108,10 @@ def _as_text(content: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
 
 
-def _codec(model_file: str | Path) -> PieceCodec:
-    return PieceCodec(PieceModel.parse(Path(model_file).read_bytes()))
+def _shared_codec(spark: SparkSession, model_file: str | Path) -> Callable[[], PieceCodec]:
+    """The codec of whichever worker asks. The model is also parsed here, to refuse an unusable one before any task."""
+    PieceModel.parse(content := Path(model_file).read_bytes())
+    return once_per_worker(spark, content, lambda received: PieceCodec(PieceModel.parse(received)))
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
@@ -107,16 +122,16 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     or empty text has no ids. Null ids and repeated rows pass through, other columns are ignored, and an empty table
     gives no rows.
     """
-    codec, memo = _codec(model_file), WordMemo(docs.sparkSession)
+    codec, memo = _shared_codec(docs.sparkSession, model_file), WordMemo(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in bounded_slices(batch, pc.binary_length(batch["text"]), ENCODING_BYTES):
-                ids = codec.encode(texts["text"], memo)
+                ids = codec().encode(texts["text"], memo)
                 sizes = pc.list_value_length(ids).cast(pa.int64())
                 encoded = texts.append_column("ids", ids).append_column("n_tokens", sizes)
                 for rows in bounded_slices(encoded, sizes, DECODING_IDS):
-                    is_lossless = pc.equal(codec.decode(rows["ids"]), rows["text"])
+                    is_lossless = pc.equal(codec().decode(rows["ids"]), rows["text"])
                     yield rows.drop_columns("text").append_column("round_trip", is_lossless)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -129,12 +144,12 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     A null list is an empty text, control ids decode to nothing, and a null or foreign id decodes like the unknown
     piece. Bytes that are not UTF-8 become replacement characters.
     """
-    codec = _codec(model_file)
+    codec = _shared_codec(encoded.sparkSession, model_file)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch, pc.list_value_length(batch["ids"]), DECODING_IDS):
-                yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec.decode(rows["ids"])})
+                yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec().decode(rows["ids"])})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(decode, "doc_id long, text string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ ENCODING_BYTES = 8 * 2**20
 MEMO_BYTES = 40 * 2**20
 
 EncodeWords = Callable[[pa.Array], pa.ListArray]
+Built = TypeVar("Built")
 
 
 def whole_text(name: str = "text") -> Column:
@@ -70,6 +72,18 @@ def from_binary(values: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.nda
     return content, (offsets - offsets[0]) // content.itemsize
 
 
+def once_per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Built]) -> Callable[[], Built]:
+    """Broadcast a model file. A Python worker builds from it on first use and keeps the result for its later tasks."""
+    shared = spark.sparkContext.broadcast({"content": content})
+
+    def built() -> Built:
+        if "built" not in (memory := shared.value):
+            memory["built"] = build(memory["content"])
+        return memory["built"]
+
+    return built
+
+
 class WordMemo:
     """Encodes each distinct word once per Python worker, since most of a corpus consists of words seen before.
 

@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to ids, over the tropical semiring.
 
-The pieces form a tree of states, and a state that spells a piece has an arc back to the start that emits its id. The
-tree reads what the normaliser writes. Characters without a piece get an arc that emits their bytes, or the unknown
-piece in a model without byte fallback. Weights add along a path, and the path with the smallest sum is the encoding.
+The pieces form a tree of states, which reads what the normaliser writes. Failure arcs (Aho and Corasick, 1975) make it
+deterministic, so each state knows all pieces that end in it, and each of these is a weighted arc that emits an id.
+Characters without a piece get an arc that emits their bytes, or the unknown piece in a model without byte fallback.
+Weights add along a path, and the path with the smallest sum is the encoding.
 
 For a unigram model a piece weighs its negated score. A BPE model is defined by an order of merges instead, but a
 sequence of pieces is its encoding exactly if each two neighbours, merged on their own, would come out as themselves
@@ -69,18 +70,15 @@ class _MergeOrder:
 
 
 class Transducer:
-    """`arcs[state]` maps a character to the next state, and `emits[state]` is the piece that the state spells."""
+    """Per state: its `arcs` by character, its failure arc, and the pieces that it `emits`, longest first."""
 
     def __init__(self, model: PieceModel):
-        pieces = model.ids_of(NORMAL)
+        pieces = {text.replace(SPACE_MARK, " "): piece for text, piece in model.ids_of(NORMAL).items()}
         self.arcs: list[dict[str, int]] = [{}]
-        self.emits = [NO_PIECE]
-        for text, piece in pieces.items():
-            self._add_path(text, piece)
-        for arcs in self.arcs:
-            if SPACE_MARK in arcs:
-                arcs[" "] = arcs[SPACE_MARK]
-        self.known = {character for character, state in self.arcs[START].items() if self.emits[state] != NO_PIECE}
+        self.failures = [START]
+        self.emits: list[tuple[tuple[int, int], ...]] = [()]
+        self._add_states(pieces)
+        self.known = {text for text in pieces if len(text) == 1}
         self.byte_ids = {model.surface(piece)[0]: piece for piece in model.ids_of(BYTE).values()}
         self.unknown_id = model.kinds.index(UNKNOWN)
         self.user_ids, self.user_pieces = model.ids_of(USER_DEFINED), re.compile(f"({model.user_pattern})")
@@ -91,14 +89,16 @@ class Transducer:
         self.junctions: list[dict[int, float]] = [{} for _ in model.texts]
         self.n_junctions = 0
 
-    def _add_path(self, text: str, piece: int) -> None:
-        state = START
-        for character in text:
-            state = self.arcs[state].setdefault(character, len(self.arcs))
-            if state == len(self.arcs):
-                self.arcs.append({})
-                self.emits.append(NO_PIECE)
-        self.emits[state] = piece
+    def _add_states(self, pieces: dict[str, int]) -> None:
+        """One state per beginning of a piece. It fails to the longest of its endings that is a state too."""
+        states = {"": START}
+        for text in sorted(dict.fromkeys(text[: end + 1] for text in pieces for end in range(len(text))), key=len):
+            failure = next(states[text[skip:]] for skip in range(1, len(text) + 1) if text[skip:] in states)
+            own = ((pieces[text], len(text)),) if text in pieces else ()
+            states[text] = self.arcs[states[text[:-1]]][text[-1]] = len(self.arcs)
+            self.arcs.append({})
+            self.failures.append(failure)
+            self.emits.append(own + self.emits[failure])
 
     def _expand_junction(self, before: int, piece: int) -> float:
         self.n_junctions += 1
@@ -116,7 +116,7 @@ class Transducer:
     def _through_user_pieces(self, word: str) -> list[int]:
         """Every path must take the arcs of a word's user-defined pieces, so only the stretches between are searched."""
         parts = self.user_pieces.split(word.replace(" ", SPACE_MARK))
-        ids, *later = self.shortest_paths(parts[::2])
+        ids, *later = self.shortest_paths(part.replace(SPACE_MARK, " ") for part in parts[::2])
         for piece, path in zip(parts[1::2], later):
             ids += [self.user_ids[piece], *path]
         return ids
@@ -124,41 +124,39 @@ class Transducer:
     def shortest_paths(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Compose each word with the transducer and yield the ids on the shortest path. Sorted words are fastest.
 
-        For each place in the word, `best` has the shortest path that is back at the start there, as its weight, last
-        piece and that piece's first place. `frontiers` has the states that are reached there, each with that place.
+        For each place in the word, `best` has the shortest path that ends a piece there: its weight, that piece and
+        its length, and the state that the word has reached. The acceptor of a BPE model leaves a single finite path to
+        each place, so the first one found is the shortest.
         """
-        arcs, emits, junctions, known = self.arcs, self.emits, self.junctions, self.known
-        previous, best, frontiers = "", [(0.0, NO_PIECE, 0)], [[(START, 0)]]
+        arcs, failures, emits, junctions, known = self.arcs, self.failures, self.emits, self.junctions, self.known
+        previous, best, is_unambiguous = "", [(0.0, NO_PIECE, 0, START)], self.merge_order is not None
         for word in words:
-            place = min(len(previous), len(word), SHARED_CHARACTERS)
-            while not word.startswith(previous[:place]):
-                place -= 1
-            del best[place + 1 :], frontiers[place + 1 :]
-            previous, frontier = word, frontiers[place]
-            for character in word[place:]:
-                least = inf if character in known else best[place][0] + self.fallback_weight
-                arrival, reached = (least, NO_PIECE, place), []
-                for state, first in frontier:
-                    if target := arcs[state].get(character):
-                        reached.append((target, first))
-                        if (piece := emits[target]) != NO_PIECE:
-                            weight, before, _ = best[first]
-                            step = junctions[piece].get(before)
-                            weight += self._expand_junction(before, piece) if step is None else step
-                            if weight < least:
-                                least, arrival = weight, (weight, piece, first)
-                place += 1
-                reached.append((START, place))
-                best.append(arrival)
-                frontier = reached
-                if place <= SHARED_CHARACTERS:
-                    frontiers.append(frontier)
+            shared = min(len(previous), len(word), SHARED_CHARACTERS)
+            while not word.startswith(previous[:shared]):
+                shared -= 1
+            del best[shared + 1 :]
+            previous, state = word, best[shared][-1]
+            for character in word[shared:]:
+                while (target := arcs[state].get(character, START)) == START and state != START:
+                    state = failures[state]
+                state, last_piece, last_length = target, NO_PIECE, 1
+                least = inf if character in known else best[-1][0] + self.fallback_weight
+                for piece, length in emits[state]:
+                    weight, before, _, _ = best[-length]
+                    step = junctions[piece].get(before)
+                    weight += self._expand_junction(before, piece) if step is None else step
+                    if weight < least:
+                        least, last_piece, last_length = weight, piece, length
+                        if is_unambiguous:
+                            break
+                best.append((least, last_piece, last_length, state))
             yield self._trace_back(word, best)
 
-    def _trace_back(self, word: str, best: list[tuple[float, int, int]]) -> list[int]:
+    def _trace_back(self, word: str, best: list[tuple[float, int, int, int]]) -> list[int]:
         ids, place = [], len(word)
         while place:
-            _, piece, place = best[place]
+            _, piece, length, _ = best[place]
+            place -= length
             if piece != NO_PIECE:
                 ids.append(piece)
             elif self.byte_ids:

@@ -1,10 +1,13 @@
+import os
+import uuid
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from strataline.llm import text
 from strataline.llm.corpus import use_small_batches
-from strataline.llm.text import ENCODING_BYTES, WordMemo, encode_by_word
+from strataline.llm.text import ENCODING_BYTES, WordMemo, encode_by_word, once_per_worker
 
 
 def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
@@ -23,6 +26,16 @@ def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(s
         assert max(size for (size,) in sizes.collect()) < ENCODING_BYTES
 
 
+def test_a_worker_builds_a_model_once_for_all_its_tasks(spark):
+    model = once_per_worker(spark, b"model", lambda content: f"{content.decode()} {uuid.uuid4()}")
+
+    def report(batches):
+        return (pa.record_batch({"worker": [os.getpid()], "model": [model()]}) for _ in batches)
+
+    tasks = spark.range(32, numPartitions=32).mapInArrow(report, "worker long, model string").collect()
+    assert len(set(tasks)) == len({task.worker for task in tasks}) and tasks[0].model.startswith("model ")
+
+
 def test_words_are_encoded_once_while_the_memory_has_room(spark, monkeypatch):
     memo, asked = WordMemo(spark), []
 

@@ -54,6 +54,13 @@ def test_every_piece_next_to_another_is_encoded_like_the_library(encoders):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+def test_a_long_text_without_spaces_is_searched_in_short_stretches(encoders):
+    codec, library = encoders
+    text = "漢字、かな。12345\nword,word;" * 5_000
+    assert max(map(len, codec._words(pa.array([text])).flatten().unique().to_pylist())) <= 5
+    assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
 @pytest.mark.parametrize("settings_added", [SQUEEZING, NO_PREFIX])
 def test_the_normaliser_follows_the_model(settings_added):
     codec, library = both_encoders(settings_added)
