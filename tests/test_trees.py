@@ -262,6 +262,16 @@ def test_boosted_classes_equal_brute_force_in_one_block_and_in_many(spark, as_if
         np.testing.assert_allclose(scores(spark, model, features), softmax(margins, axis=1), atol=1e-9)
 
 
+def test_siblings_found_by_subtraction_give_the_very_same_trees(spark, monkeypatch):
+    learner = Boosting(n_steps=2, max_depth=4, rate=0.5, row_share=0.8, min_split=40, balanced=True)
+    train = training_set(spark, *blobs(300), 3)
+    with monkeypatch.context() as node_by_node:
+        node_by_node.setattr(boosting, "HISTOGRAM_CELLS", 1)
+        expected = learner.fit(train).steps
+    monkeypatch.setattr(blocks, "MOST_BLOCK_BYTES", 40_000)
+    np.testing.assert_equal(learner.fit(train).steps, expected)
+
+
 def test_deep_boosting_on_many_features_reproduces_its_targets(spark):
     chance = np.random.default_rng(0)
     features, targets = chance.normal(size=(200, 300)), chance.normal(size=200)
