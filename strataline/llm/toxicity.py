@@ -97,8 +97,8 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     return tallies.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that differ most surely between the classes, ascending, and log(P(b | toxic) / P(b | clean))."""
+def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that differ significantly between the classes, ascending, and log(P(b | toxic) / P(b | clean))."""
     counts = materialize(_document_counts(examples))
     n_clean, n_toxic = ((total or 0) + 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
     shares = {"clean": n_clean / (n_clean + n_toxic), "toxic": n_toxic / (n_clean + n_toxic)}
@@ -106,9 +106,10 @@ def log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray
     evidence = 2 * sum(F.col(side) * F.log(F.greatest(side, F.lit(1)) / (both * shares[side])) for side in shares)
     clean, toxic = (F.log(F.col(side) / shares[side] + SMOOTHING) for side in shares)
     ranked = counts.select("bucket", evidence.alias("evidence"), (toxic - clean).alias("ratio"))
-    strongest = ranked.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
-    n_significant = np.count_nonzero(strongest["evidence"].to_numpy() >= SIGNIFICANT)
-    chosen = strongest.slice(0, max(n_significant, LEAST_FEATURES)).sort_by("bucket")
+    chosen = ranked.where(F.col("evidence") >= SIGNIFICANT).toArrow()
+    if chosen.num_rows < LEAST_FEATURES:
+        chosen = ranked.orderBy(F.desc("evidence"), "bucket").limit(LEAST_FEATURES).toArrow()
+    chosen = chosen.sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -131,30 +132,48 @@ def _as_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) ->
     return examples.select("label", "text").mapInArrow(describe, _EXAMPLES)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 16_384, max_fit_rows: int = 50_000, penalty: float = 1.0
-) -> ToxicityModel:
+def _distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per `digest` of a labelled text: its `label`, its least `doc_id`, and whether that id has it in several rows."""
+    per_id = attach(texts, labels, ["doc_id"]).groupBy("digest", "doc_id", "label").count()
+    return per_id.groupBy("digest").agg(
+        (F.avg("label") >= 0.5).cast("int").alias("label"),
+        F.min("doc_id").alias("doc_id"),
+        (F.min_by("count", "doc_id") > 1).alias("is_repeated"),
+    )
+
+
+def _examples(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One `label` and `text` for each of the chosen `_distinct_texts`. Only repeated rows need to be merged."""
+    rows = attach(texts, chosen, ["doc_id", "digest"]).select("label", "text", "is_repeated")
+    if chosen.where("is_repeated").isEmpty():
+        return rows
+    return rows.where("NOT is_repeated").unionByName(rows.where("is_repeated").distinct())
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 50_000, penalty: float = 1.0) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers. Only their texts become features.
 
-    The log-count ratios come from all labelled documents. The coefficients are fitted, with an L2 `penalty`, on a
-    hashed sample of at most `max_fit_rows` of their ids. Null ids and null labels teach nothing, an id with both labels
-    is toxic, and every row of a repeated id is an example. Without examples of both classes, or without any n-gram,
-    all texts get one score: about the share of toxic examples, which is 0 if there are none.
+    Each distinct labelled text is one example, however often it was copied. The log-count ratios come from all
+    examples. The coefficients are fitted, with an L2 `penalty`, on a hashed sample of at most `max_fit_rows` of them.
+    Null ids and null labels teach nothing, an id with both labels is toxic, and so is a text if at least half of its
+    labelled ids are. Without examples of both classes, or without any n-gram, all texts get one score: about the share
+    of toxic examples, which is 0 if there are none.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
-    labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
-    labels = materialize(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    n_labels, n_toxic = labels.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    prior = math.log((n_toxic + 1e-6) / (n_labels - n_toxic + 1e-3))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    buckets, ratios = log_count_ratios(attach(texts, labels, ["doc_id"]), max_features)
-    if not (0 < n_toxic < n_labels and len(buckets)):
+    labels = materialize(labels.groupBy("doc_id").agg(F.max("label").alias("label")))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    distinct = materialize(_distinct_texts(texts.drop("text"), labels))
+    n_examples, n_toxic = distinct.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = math.log((n_toxic + 1e-6) / (n_examples - n_toxic + 1e-3))
+    buckets, ratios = log_count_ratios(_examples(texts, distinct))
+    if not (0 < n_toxic < n_examples and len(buckets)):
         return ToxicityModel(buckets[:0], ratios[:0], prior)
 
-    n_rows = min(n_labels, max_fit_rows)
-    sample = materialize(labels.orderBy(random_order(SEED, "toxicity", "doc_id")).limit(max_fit_rows))
-    vectors = _as_vectors(attach(texts, sample, ["doc_id"]), buckets, ratios)
-    vectors = materialize(vectors.repartition(task_count(vectors, n_rows, 10_000, 100_000)))
+    n_rows = min(n_examples, max_fit_rows)
+    sample = materialize(distinct.orderBy(random_order(SEED, "toxicity", "digest")).limit(max_fit_rows))
+    # The texts are dealt out and stored rather than their vectors, which can be several times as large.
+    examples = materialize(_examples(texts, sample).repartition(task_count(sample, n_rows, 10_000, 100_000)))
+    vectors = _as_vectors(examples, buckets, ratios)
     fitted = LogisticRegression(regParam=penalty / n_rows, standardization=False, maxIter=60, tol=1e-4).fit(vectors)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 

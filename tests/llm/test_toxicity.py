@@ -3,6 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strataline.llm.jobs import toxicity_scores
 from strataline.llm.toxicity import SMOOTHING, drop_toxic, fit_toxicity, hashed_ngrams, log_count_ratios, score_toxicity
@@ -23,7 +24,7 @@ def model(spark):
 
 def test_log_count_ratios_equal_a_direct_count(spark):
     examples = [(1, f"you {INSULT} {INSULT}"), (1, INSULT.upper()), (0, "you are kind"), (0, "")]
-    buckets, ratios = log_count_ratios(small_table(spark, examples, "label int, text string"), 1000)
+    buckets, ratios = log_count_ratios(small_table(spark, examples, "label int, text string"))
     found = [(label, set(hashed_ngrams(text).tolist())) for label, text in examples]
     assert buckets.tolist() == sorted(set.union(*(ngrams for _, ngrams in found)))
     totals = [1 + sum(len(ngrams) for label, ngrams in found if label == side) for side in (0, 1)]
@@ -35,6 +36,27 @@ def test_log_count_ratios_equal_a_direct_count(spark):
     np.testing.assert_allclose(ratios, [math.log(chance(bucket, 1) / chance(bucket, 0)) for bucket in buckets])
 
 
+def test_every_significant_ngram_is_kept(spark):
+    # Gibberish that is made up for the test, with far more different n-grams than prose has.
+    toxic, clean = ("".join(np.random.default_rng(seed).choice(list("abcdefghijklmnop"), 10_000)) for seed in (0, 1))
+    examples = [(label, f"{text} {n}") for label, text in enumerate([clean, toxic]) for n in range(12)]
+    buckets, _ = log_count_ratios(small_table(spark, examples, "label int, text string"))
+    assert len(buckets) > 40_000
+    np.testing.assert_array_equal(buckets, np.setxor1d(hashed_ngrams(toxic), hashed_ngrams(clean)))
+
+
+@pytest.mark.parametrize("max_fit_rows", [40, 1_000])
+def test_copies_of_a_text_leave_the_model_as_it_is(spark, max_fit_rows):
+    def fitted(rows):
+        labels = small_table(spark, [(doc_id, int(INSULT in text)) for doc_id, text, _ in rows], LABELS)
+        return fit_toxicity(corpus(spark, rows), labels, max_fit_rows=max_fit_rows)
+
+    rows = [(n, f"{prose(n, 40)} {INSULT * (n % 5 == 0)}", None) for n in range(60)]
+    plain, copied = fitted(rows), fitted(rows + [(-n, rows[0][1], None) for n in range(30)] + [rows[1]] * 30)
+    np.testing.assert_array_equal(copied.buckets, plain.buckets)
+    np.testing.assert_allclose([copied.intercept, *copied.weights], [plain.intercept, *plain.weights], atol=1e-6)
+
+
 def test_the_end_of_a_text_counts_and_only_toxic_rows_go(spark, model):
     toxic = [(50, f"{prose(50, 300)} {INSULT.upper()}S, {INSULT}ed {INSULT}", "a"), (None, INSULT, None)]
     docs = with_clashing_columns(corpus(spark, AWKWARD_ROWS + toxic))
@@ -61,3 +83,16 @@ def test_held_out_documents_are_classified_well(spark, small_dir):
     rows = toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_hide_the_others(spark, small_dir, tmp_path):
+    data_dir = Path(small_dir).with_name("sf0.1")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    longest = docs.join(labels.where("toxic = 1"), "doc_id").orderBy(F.length("text").desc(), "doc_id").first().text
+    copies = spark.range(10**9, 10**9 + docs.count() // 2)
+    docs.union(copies.select("id", F.lit(longest))).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(copies.select("id", F.lit(1))).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id").collect()
+    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.9
+    assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
