@@ -47,6 +47,8 @@ class Node:
     blocks: list[str] = field(default_factory=list)
     weight: float = 0
     is_furniture: bool = False
+    # A leaf's characters outside links on this page, whereas a wrapper may set `weight` to what is usual on the host.
+    plain_chars: int = 0
 
     def contains(self, label: str) -> bool:
         return not self.is_furniture and (self.label == label or any(child.contains(label) for child in self.children))
@@ -107,6 +109,7 @@ class _TreeBuilder(HTMLParser):
                 siblings.append(Node(TEXT))
             siblings[-1].blocks.append(text)
             siblings[-1].weight += max(len(text) - self.link_chars, 1)
+            siblings[-1].plain_chars += max(len(text) - self.link_chars, 0)
         self.pending, self.link_chars = [], 0
 
     def _close_from(self, place: int) -> None:

@@ -1,13 +1,14 @@
 """Wrappers: the aligned trees of a host's pages, with what was seen at each node.
 
 Trees are aligned by simple tree matching (Yang, 1991). A leaf that says the same on most pages is template. The others
-are slots, and the part of the layout in which they hold most of their text is the article.
+are slots. The article is the part of the layout in which they hold most of their text, and the slots that continue it.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import count
@@ -25,6 +26,9 @@ CONSTANT_IN_NODE = 0.6
 CONSTANT_IN_HOST = 0.2
 # The share of the varying text for which a child, rather than its parent, is taken to hold the article.
 ARTICLE_SHARE = 0.6
+# Beside the article, a part with fewer characters outside links and no sentence is a label or a list of links.
+LABEL_CHARS = 80
+SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”“’»«)」]*$")
 
 # The matched children of two matched nodes: their two places, and the alignment of their own children.
 Alignment = list[tuple[int, int, "Alignment"]]
@@ -144,7 +148,7 @@ def _has_title(node: Node) -> bool:
 
 
 def _holder(node: Node) -> Node | None:
-    """The one child that holds the article, or None if the article is spread over the children."""
+    """The child that holds the core of the article, or None if the article is spread over the children."""
     parts = sorted((child for child in node.children if child.weight), key=lambda child: -child.weight)
     if node.label == "article" or not parts:
         return None
@@ -159,10 +163,30 @@ def _holder(node: Node) -> Node | None:
     return heaviest if is_whole and heaviest.weight >= ARTICLE_SHARE * node.weight else None
 
 
+def _plain_chars(node: Node) -> int:
+    return node.plain_chars if node.blocks else sum(map(_plain_chars, node.children))
+
+
+def _continues(part: Node, holder: Node) -> bool:
+    """Whether a sibling of the article's holder is more of it: one of its kind, another article, or running text."""
+    if part.label == holder.label or part.contains("article"):
+        return True
+    n_chars = _plain_chars(part)
+    return n_chars >= LABEL_CHARS or (n_chars > 0 and any(map(SENTENCE_END.search, part.all_blocks())))
+
+
+def _article_blocks(node: Node) -> Iterator[str]:
+    if not (holder := _holder(node)):
+        yield from node.all_blocks()
+        return
+    for part in node.children:
+        if part is holder:
+            yield from _article_blocks(part)
+        elif _continues(part, holder):
+            yield from part.all_blocks()
+
+
 def main_blocks(page: Node, wrapper: Wrapper | None) -> list[str]:
     """The text blocks of a page's article, in page order. Without a wrapper every node counts as varying."""
     _strip_template(page, wrapper or Wrapper(page.label, 0, 0, {}, []))
-    article = page
-    while holder := _holder(article):
-        article = holder
-    return article.all_blocks()
+    return list(_article_blocks(page))

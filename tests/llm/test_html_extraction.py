@@ -70,6 +70,23 @@ def test_tree_matching_keeps_order_and_parents():
     assert match_trees(left, right) == (5, [(1, 1, [(0, 1, []), (1, 2, [])]), (2, 3, [])])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><p>{}</article><article><p>{}</article>",
+        "<div class=top><h1>{}</h1><p>{}</div><div class=rest><p>{}</div>",
+        "<main><article><h1>{}</h1><p>{}</article></main><div class=x>Read on.</div><section><p>{}</section>",
+    ],
+    ids=["articles", "divs", "cousins"],
+)
+@pytest.mark.parametrize("n_words, ending", [(70, ""), (3, ".")])
+def test_a_story_split_over_two_containers_is_whole(layout, n_words, ending):
+    stories = [[f"Title {n}", prose(n, 120), prose(100 + n, n_words) + ending] for n in range(2)]
+    pages = [f"{layout.format(*blocks)}<div class=y><a>{prose(n, 30)}.</a></div>" for n, blocks in enumerate(stories)]
+    wrapper = merge_wrappers(*(Wrapper.of_page(parse_page(page)) for page in pages))
+    assert [main_blocks(parse_page(page), wrapper) for page in pages] == stories
+
+
 def test_a_page_wider_than_its_wrapper_loses_no_text():
     page = "<article>" + "".join(f"<div>{number}</div>" for number in range(500))
     wrapper = Wrapper.of_page(parse_page(page)).prune()
