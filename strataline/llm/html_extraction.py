@@ -10,11 +10,19 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from strataline.llm.corpus import is_small
 from strataline.llm.dom import parse_page
 from strataline.llm.text import whole_text
-from strataline.llm.wrappers import Wrapper, main_blocks, merge_wrappers
+from strataline.llm.wrappers import (
+    CONSTANT_IN_HOST,
+    CONSTANT_IN_NODE,
+    Wrapper,
+    main_blocks,
+    merge_wrappers,
+    placed_texts,
+)
 from strataline.operators.joins import attach, salted_join
 from strataline.sources.storage import materialize
 
@@ -22,6 +30,9 @@ from strataline.sources.storage import materialize
 LANE_TREES = 64
 WRAPPERS_PER_BATCH = 256
 
+_LEAF = pa.struct({"path": pa.string(), "text": pa.string()})
+_OUTLINE = pa.struct({"wrapper": pa.string(), "leaves": pa.list_(_LEAF)})
+
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of a URL; null if it has none."""
@@ -30,7 +41,20 @@ def host_of(url: Column | str) -> Column:
 
 
 def _outlines(html: pa.Array) -> pa.Array:
-    return pa.array([Wrapper.of_page(parse_page(page.as_py())).prune().to_json() for page in html], pa.string())
+    trees = (parse_page(page.as_py()) for page in html)
+    outlines = [(Wrapper.of_page(tree).prune().to_json(), sorted(set(placed_texts(tree)))) for tree in trees]
+    return pa.array(outlines, _OUTLINE)
+
+
+def _constants(outlines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per `host`, the leaves that most of its pages repeat under one path, from an exact count of all leaves."""
+    texts = outlines.select("host", F.inline("leaves")).groupBy("host", "path", "text").count().where("count > 1")
+    common = attach(texts, sizes, ["host"]).where(F.col("count") >= CONSTANT_IN_HOST * F.col("n_pages"))
+    paths = outlines.select("host", F.explode(F.array_distinct("leaves.path")).alias("path"))
+    common = common.join(paths.groupBy("host", "path").agg(F.count("*").alias("with_path")), ["host", "path"])
+    constant = common.where(F.col("count") >= CONSTANT_IN_NODE * F.col("with_path"))
+    listed = F.array_join(F.sort_array(F.collect_list(F.concat("path", "text"))), " ")
+    return constant.groupBy("host").agg(listed.alias("constants"))
 
 
 def _merge_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,24 +71,28 @@ def _merge_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame, lane_trees: int = LANE_TREES) -> DataFrame:
-    """One `wrapper` (JSON of bounded size) per `host`, from rows of `url` and `html`. It also serves later crawls.
+    """A `wrapper` and `constants` per `host`, from rows of `url` and `html`. They also serve later crawls.
 
+    The wrapper is JSON of bounded size. The constants are counted over all leaves, however wide or large a page is.
     Only outlines are shuffled: labels, text lengths and text hashes. Pages with equal outlines count once, so copies
     of a page do not make its text look constant. Lanes and the order of merging follow from the outlines alone, so the
     wrappers do not depend on how the pages are partitioned.
     """
-    outline = F.arrow_udf(_outlines, "string")(whole_text("html")).alias("wrapper")
-    trees = materialize(pages.select(host_of("url"), "html").dropna(subset="host").select("host", outline).distinct())
-    hosts = materialize(trees.groupBy("host").agg(F.ceil(F.count("*") / lane_trees).alias("n")).where("n > 1"))
+    outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(whole_text("html")).alias("outline")
+    outlines = pages.select(host_of("url"), "html").dropna(subset="host").select("host", outline)
+    outlines = materialize(outlines.select("host", "outline.*").distinct())
+    sizes = materialize(outlines.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1"))
+    hosts = sizes.select("host", F.ceil(F.col("n_pages") / lane_trees).alias("n")).where("n > 1")
     n_lanes = hosts.agg(F.max("n")).first()[0] or 1
-    lane = F.pmod(F.xxhash64("wrapper"), F.coalesce("n", F.lit(1)))
+    lane = F.pmod("draw", F.coalesce("n", F.lit(1)))
+    trees = outlines.select("host", "wrapper", F.xxhash64("wrapper", "leaves").alias("draw"))
     trees = attach(trees, hosts, ["host"], "left")
     while True:
         lanes = trees.select("host", lane.alias("lane"), "wrapper").repartition("host", "lane")
         ordered = lanes.sortWithinPartitions("host", "lane", F.xxhash64("wrapper"))
         trees = materialize(ordered.mapInArrow(_merge_lanes, "host string, lane long, wrapper string"))
         if n_lanes == 1:
-            return trees.drop("lane")
+            return materialize(trees.drop("lane").join(_constants(outlines, sizes), "host", "left"))
         lane, n_lanes = F.floor(F.col("lane") / lane_trees), math.ceil(n_lanes / lane_trees)
 
 
@@ -78,16 +106,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read_wrapper = lru_cache(WRAPPERS_PER_BATCH)(lambda stored: stored and Wrapper.from_json(stored))
+        read_constants = lru_cache(WRAPPERS_PER_BATCH)(lambda stored: frozenset((stored or "").split()))
+
+        def main_text(html: pa.Scalar, wrapper: pa.Scalar, constants: pa.Scalar) -> str:
+            template = read_wrapper(wrapper.as_py()), read_constants(constants.as_py())
+            return "\n\n".join(main_blocks(parse_page(html.as_py()), *template))
+
         for batch in batches:
-            texts = [
-                "\n\n".join(main_blocks(parse_page(html.as_py()), read_wrapper(wrapper.as_py())))
-                for html, wrapper in zip(batch["html"], batch["wrapper"])
-            ]
+            texts = list(map(main_text, batch["html"], batch["wrapper"], batch["constants"]))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     url = F.col("url").cast("string")
     rows = pages.select(F.col("page_id").cast("long"), url, host_of(url), whole_text("html").alias("html"))
-    if is_small(wrappers, F.octet_length("host") + F.octet_length("wrapper")):
+    if is_small(wrappers, F.octet_length(F.concat_ws("", "host", "wrapper", "constants"))):
         rows = rows.join(F.broadcast(wrappers), "host", "left")
     else:
         rows = salted_join(rows, wrappers, ["host"], "left", limit=20_000)

@@ -10,6 +10,7 @@ import heapq
 import json
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,7 +18,7 @@ import xxhash
 
 from strataline.llm.dom import TEXT, Node
 
-# A wrapper keeps the nodes that most pages have. Whatever it lacks varies by definition, so no text is lost.
+# A wrapper keeps the nodes that most pages have. Template beyond them is known by the host's `constants`.
 WRAPPER_NODES = 1_000
 WRAPPER_CHILDREN = 64
 TEXT_COUNTERS = 8
@@ -38,6 +39,19 @@ def _signature(leaf: Node) -> str:
     return xxhash.xxh64_hexdigest("\n".join(leaf.blocks).encode())
 
 
+def _path(above: str, node: Node) -> str:
+    return xxhash.xxh64_hexdigest(f"{above}/{node.label}".encode())
+
+
+def placed_texts(node: Node, above: str = "") -> Iterator[tuple[str, str]]:
+    """For every leaf, the hash of the labels on its path from the root, and the hash of its text."""
+    path = _path(above, node)
+    if node.blocks:
+        yield path, _signature(node)
+    for child in node.children:
+        yield from placed_texts(child, path)
+
+
 @dataclass
 class Wrapper:
     """A node that `n_pages` pages have, the total `weight` of its text on them, and its most frequent `texts`."""
@@ -122,25 +136,29 @@ def merge_wrappers(left: Wrapper, right: Wrapper) -> Wrapper:
     return merge(left, right, match_trees(left, right)[1]).prune()
 
 
-def _strip_template(page: Node, wrapper: Wrapper) -> None:
+def _strip_template(page: Node, wrapper: Wrapper, constants: Container[str]) -> None:
     """Empty the page's constant leaves, and weigh each node by the varying text that it usually holds on the host."""
 
-    def visit(node: Node, seen: Wrapper | None, pairs: Alignment, is_story: bool) -> None:
+    def is_constant(text: str, path: str, seen: Wrapper | None) -> bool:
+        if seen and seen.texts.get(text, 0) >= max(2, CONSTANT_IN_NODE * seen.n_pages, least_in_host):
+            return True
+        return path + text in constants
+
+    def visit(node: Node, seen: Wrapper | None, pairs: Alignment, path: str, is_story: bool) -> None:
         matches = {place: (seen.children[seen_place], below) for place, seen_place, below in pairs}
         # An article's own title and paragraphs are never template, even on a host that is full of its copies.
         holds_story = node.label == "article" or (is_story and node.label in ("h1", "header"))
         for place, child in enumerate(node.children):
-            visit(child, *matches.get(place, (None, [])), holds_story)
+            visit(child, *matches.get(place, (None, [])), _path(path, child), holds_story)
         if node.label != TEXT:
             node.weight = sum(child.weight for child in node.children)
+        elif not is_story and is_constant(_signature(node), path, seen):
+            node.blocks, node.weight = [], 0
         elif seen:
-            least = max(2, CONSTANT_IN_NODE * seen.n_pages, CONSTANT_IN_HOST * wrapper.n_pages)
-            if not is_story and seen.texts.get(_signature(node), 0) >= least:
-                node.blocks, node.weight = [], 0
-            else:
-                node.weight = seen.weight / seen.n_pages
+            node.weight = seen.weight / seen.n_pages
 
-    visit(page, wrapper, match_trees(page, wrapper)[1], False)
+    least_in_host = CONSTANT_IN_HOST * wrapper.n_pages
+    visit(page, wrapper, match_trees(page, wrapper)[1], _path("", page), False)
 
 
 def _has_title(node: Node) -> bool:
@@ -186,7 +204,11 @@ def _article_blocks(node: Node) -> Iterator[str]:
             yield from part.all_blocks()
 
 
-def main_blocks(page: Node, wrapper: Wrapper | None) -> list[str]:
-    """The text blocks of a page's article, in page order. Without a wrapper every node counts as varying."""
-    _strip_template(page, wrapper or Wrapper(page.label, 0, 0, {}, []))
+def main_blocks(page: Node, wrapper: Wrapper | None, constants: Container[str] = ()) -> list[str]:
+    """The text blocks of a page's article, in page order.
+
+    Template is what the wrapper finds constant, and the `placed_texts` whose two hashes, joined, are in `constants`.
+    Without either every node counts as varying.
+    """
+    _strip_template(page, wrapper or Wrapper(page.label, 0, 0, {}, []), constants)
     return list(_article_blocks(page))

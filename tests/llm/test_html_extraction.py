@@ -109,6 +109,20 @@ def test_what_a_host_repeats_is_template(spark, monkeypatch, lane_trees, broadca
     assert tally(extracted) == tally([(page_id, url, "\n\n".join(blocks)) for page_id, url, _, blocks in cases])
 
 
+def test_template_is_found_beyond_the_bounds_of_a_wrapper(spark):
+    def case(host, number, n_sections, width):
+        sections = [[f"Part {number} {section} {part}" for part in range(width)] for section in range(n_sections)]
+        body = "</section><section>".join("".join(f"<div>{part}</div>" for part in parts) for parts in sections)
+        page = f"<h1>Title {number}</h1><section>{body}<div>Printed on recycled paper.</div></section>"
+        return number, f"//{host}.example", page, "\n\n".join(sum(sections, [f"Title {number}"]))
+
+    cases = [case("wide", n, 1, 70) for n in range(5)] + [case("large", n, 30, 40) for n in range(3)]
+    cases += [case("uneven", n, 1, 50 + 10 * n) for n in range(5)]
+    pages = small_table(spark, [case[:3] for case in cases], SCHEMA)
+    extracted = extract_main_text(pages, induce_wrappers(pages, 3))
+    assert tally(extracted) == tally([(page_id, url, text) for page_id, url, _, text in cases])
+
+
 def test_an_empty_table_has_no_texts(spark):
     pages = small_table(spark, [], SCHEMA)
     assert extract_main_text(pages, induce_wrappers(pages)).isEmpty()
