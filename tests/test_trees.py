@@ -262,6 +262,18 @@ def test_boosted_classes_equal_brute_force_in_one_block_and_in_many(spark, as_if
         np.testing.assert_allclose(scores(spark, model, features), softmax(margins, axis=1), atol=1e-9)
 
 
+def test_boosting_sums_each_level_over_the_blocks_even_if_there_is_only_one(spark, monkeypatch):
+    block_counts, total = [], blocks.Blocks.total
+
+    def recorded_total(summed, measure):
+        block_counts.append(summed.count)
+        return total(summed, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "total", recorded_total)
+    Boosting(n_steps=2, max_depth=3).fit(training_set(spark, *waves(300)))
+    assert block_counts == [1] * 6
+
+
 def test_siblings_found_by_subtraction_give_the_very_same_trees(spark, monkeypatch):
     learner = Boosting(n_steps=2, max_depth=4, rate=0.5, row_share=0.8, min_split=40, balanced=True)
     train = training_set(spark, *blobs(300), 3)
