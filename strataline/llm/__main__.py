@@ -9,8 +9,11 @@ JOBS = [
     jobs.toxicity_scores,
     jobs.exact_duplicates,
     jobs.near_duplicates,
+    jobs.document_fingerprints,
     jobs.common_lines,
+    jobs.spelling_variants,
     jobs.source_mix,
+    jobs.repaired_conversations,
     jobs.formatted_chats,
     jobs.piece_ids,
     jobs.export_token_ids,

@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataline.llm.text import let, whole_text
-from strataline.operators.joins import attach
-from strataline.operators.ordering import with_position
-from strataline.sources.storage import materialize
+from strataline.llm.conversations import conversation_parts, summarize_parts
+from strataline.llm.text import let
 
 # The turns that one output row holds at most. A longer conversation continues in further rows.
 PART_TURNS = 1_024
@@ -50,6 +48,9 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.start), self.escape(role), F.lit(self.body))
+
     def read_turns(self, formatted: Column) -> Column:
         """The original turns of a formatted text, as structs of `role` and `text`."""
 
@@ -84,16 +85,24 @@ def _merge_turns(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
+def _continues(neighbour: str, place: int) -> Column:
+    """Whether the message at one end of a part goes on in the part `before` or `after` it."""
+    return F.col(neighbour).role.eqNullSafe(F.element_at("turns", place).role)
+
+
 def _lay_out(messages: Column, template: ChatTemplate) -> Column:
     """Every turn's `text` with the markers `before` and `after` it, and whether it `is_learned`."""
 
-    def turns_of(message: Column) -> Column:
+    def turns_of(message: Column, number: Column) -> Column:
+        begins_here = (number > 0) | ~_continues("before", 1)
+        ends_here = (number < F.size(messages) - 1) | ~_continues("after", -1)
+
         def turn(text: Column, place: Column) -> Column:
-            header = F.concat(F.lit(template.start), template.escape(message.role), F.lit(template.body))
+            is_first, is_last = begins_here & (place == 0), ends_here & (place == F.size(message.texts) - 1)
             return F.struct(
-                F.when(place == 0, header).otherwise(template.joiner).alias("before"),
+                F.when(is_first, template.header(message.role)).otherwise(template.joiner).alias("before"),
                 template.escape(text).alias("text"),
-                F.when(place == F.size(message.texts) - 1, template.end).otherwise("").alias("after"),
+                F.when(is_last, template.end).otherwise("").alias("after"),
                 (message.role == template.learned_role).alias("is_learned"),
             )
 
@@ -114,45 +123,54 @@ def _loss_spans(layout: Column) -> Column:
     return F.aggregate(layout, F.struct(F.lit(0).alias("position"), no_spans.alias("spans")), advance).spans
 
 
-def conversation_key() -> Column:
-    """Wrapped in a struct, a null id is a key like any other."""
-    return F.struct("conv_id").alias("conversation")
-
-
-def long_conversations(turns: DataFrame, part_turns: int) -> DataFrame:
-    counts = turns.groupBy(conversation_key()).count()
-    return materialize(counts.where(F.col("count") > part_turns).select("conversation"))
-
-
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each `turn` as a struct that sorts in speaking order, with its `part`. Only long conversations are numbered."""
-    role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
-    rows, long = turns.select(conversation_key(), turn.alias("turn")), long_conversations(turns, part_turns)
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
-    if long.isEmpty():
-        return whole
-    placed = with_position(attach(rows, long, ["conversation"], "left_semi"), ["conversation", "turn"])
-    firsts = materialize(placed.groupBy("conversation").agg(F.min("position").alias("first")))
-    part = F.floor((F.col("position") - F.col("first")) / part_turns).alias("part")
-    cut = attach(placed, firsts, ["conversation"]).select("conversation", "turn", part)
-    return attach(whole, long, ["conversation"], "left_anti").unionByName(cut)
+def _formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    parts = parts.withColumn("layout", let(_merge_turns(F.col("turns")), lambda merged: _lay_out(merged, template)))
+    formatted = F.concat_ws("", F.transform("layout", lambda each: F.concat(each.before, each.text, each.after)))
+    return parts.select(
+        "conversation.conv_id",
+        "part",
+        F.when(_continues("before", 1), F.col("before.role")).alias("open_role"),
+        formatted.alias("formatted"),
+        _loss_spans(F.col("layout")).alias("loss_spans"),
+    )
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `formatted` and `loss_spans`.
 
     Adjacent turns of one role become one message. The spans give the code points, from 0 and without the end, of each
-    learned turn's text. A `part` holds at most `part_turns` turns, so an endless conversation is spread over rows and
-    tasks instead of being collected; an ordinary one is the single part 0.
+    learned turn's text. A `part` holds at most `part_turns` turns and a few megabytes, so an endless conversation is
+    spread over rows and tasks; an ordinary one is the single part 0. Put together, the parts are the same text wherever
+    they were cut. One that begins inside a message names that message's role as `open_role`.
 
     Every row is a turn, also a repeated one. Equal turn numbers are ordered by role and text, and null ones come last.
     A null role or text is empty, texts of any length stay whole, and rows with a null `conv_id` form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
-    parts = _in_parts(turns, part_turns).groupBy("conversation.conv_id", "part")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    parts = parts.withColumn("layout", _lay_out(_merge_turns(F.col("turns")), template))
-    formatted = F.concat_ws("", F.transform("layout", lambda each: F.concat(each.before, each.text, each.after)))
-    spans = _loss_spans(F.col("layout"))
-    return parts.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
+    whole, cut = conversation_parts(turns, part_turns, nulls_first=False)
+    return _formatted(whole if cut is None else whole.unionByName(cut), template)
+
+
+def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
+    """Format conversations, read turns and loss mask back from the output, and give their counts and digests."""
+    formatted = F.col("formatted")
+    reopened = F.concat(template.header(F.col("open_role")), F.substr(formatted, F.lit(len(template.joiner) + 1)))
+    read_back = {
+        "turns": template.read_turns(F.coalesce(reopened, formatted)),
+        "learned": F.concat_ws("", template.read_learned(formatted, F.col("loss_spans"))),
+    }
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("learned"), "formatted_chars": F.length(formatted)}
+    texts = {"turns_sha256": F.concat_ws("", lines), "loss_sha256": F.col("learned")}
+
+    def measured(parts: DataFrame) -> DataFrame:
+        measures = {**{name: size.cast("long") for name, size in sizes.items()}, **texts}
+        parts = _formatted(parts, template).withColumns(read_back)
+        return parts.withColumns(measures).select("conv_id", "part", *measures)
+
+    turns = turns.withColumn("conv_id", F.col("conv_id").cast("long"))
+    whole, cut = conversation_parts(turns, part_turns, nulls_first=False)
+    audit = measured(whole).drop("part").withColumns({name: F.sha2(name, 256) for name in texts})
+    if cut is not None:
+        audit = audit.unionByName(summarize_parts(measured(cut), [F.sum(name).alias(name) for name in sizes], [*texts]))
+    return audit.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

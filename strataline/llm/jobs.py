@@ -5,27 +5,24 @@ Each applies one operator to a whole table and reports on every row. Long output
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataline.llm.chat import PART_TURNS, ChatTemplate, conversation_key, format_chats, long_conversations
+from strataline.llm.chat import format_chats
 from strataline.llm.corpus import read_documents, read_texts
 from strataline.llm.exact_dedup import exact_duplicate_groups
 from strataline.llm.html_extraction import extract_main_text, induce_wrappers
 from strataline.llm.line_dedup import MIN_DOCUMENTS, index_lines
 from strataline.llm.mixing import Weights, plan_mix
+from strataline.llm.order_minhash import OrderMinHash, fingerprint_documents
 from strataline.llm.pieces import encode_pieces
 from strataline.llm.quality import MIN_SCORE, fit_log_ratios, judge_quality
+from strataline.llm.repair import repair_conversations
 from strataline.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
+from strataline.llm.spelling import MIN_COUNT, MIN_LETTERS, count_words, group_spellings, letter_runs
 from strataline.llm.text import vocabulary_file
 from strataline.llm.token_files import read_token_files, tokenize, write_token_files
 from strataline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
-from strataline.operators.joins import attach
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import mark_finished
 from strataline.sources.tables import read_table
@@ -80,44 +77,6 @@ def common_lines(spark: SparkSession, data_dir: str, min_documents: int = MIN_DO
     return report.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up and hash each conversation's sorted parts as they stream by."""
-    for conv_id, parts in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["conv_id"]):
-        turns, learned = hashlib.sha256(), hashlib.sha256()
-        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for part in parts:
-            turns.update(part["transcript"].encode())
-            learned.update(part["learned"].encode())
-            totals = {name: total + part[name] for name, total in totals.items()}
-        numbers = {name: pa.array([value], pa.int64()) for name, value in {"conv_id": conv_id, **totals}.items()}
-        yield pa.record_batch({**numbers, "turns_sha256": [turns.hexdigest()], "loss_sha256": [learned.hexdigest()]})
-
-
-def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
-    """Format conversations, read turns and loss mask back from the output, and give their counts and digests."""
-    turns = turns.withColumn("conv_id", F.col("conv_id").cast("long"))
-    formatted = F.col("formatted")
-    parts = format_chats(turns, template, part_turns).withColumns(
-        {
-            "turns": template.read_turns(formatted),
-            "learned": F.concat_ws("", template.read_learned(formatted, F.col("loss_spans"))),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("learned"), "formatted_chars": F.length(formatted)}
-    parts = parts.withColumns({name: size.cast("long") for name, size in sizes.items()})
-    parts = parts.select("conv_id", "part", *sizes, F.concat_ws("", lines).alias("transcript"), "learned")
-
-    digests = [F.sha2("transcript", 256).alias("turns_sha256"), F.sha2("learned", 256).alias("loss_sha256")]
-    parts, continued = parts.select("*", conversation_key()), long_conversations(turns, part_turns)
-    audit = attach(parts, continued, ["conversation"], "left_anti").select("conv_id", *sizes, *digests)
-    if not continued.isEmpty():
-        ordered = attach(parts, continued, ["conversation"], "left_semi").repartition("conv_id")
-        ordered = ordered.sortWithinPartitions("conv_id", "part")
-        audit = audit.unionByName(ordered.mapInArrow(_digest_parts, audit.schema.toNullable()))
-    return audit.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
-
-
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "conversations", ["conv_id", "turn", "role", "text"])
 
@@ -153,3 +112,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_texts(spark, data_dir, "pages", ["page_id", "url", "html"])
     return extract_main_text(pages, induce_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every conversation alternate by the cheapest edits, and list its faults, those edits and its new turns."""
+    return repair_conversations(read_conversations(spark, data_dir)).parts()
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Point each word of the documents to a far more frequent word that is one edit away, if there is one."""
+    words = letter_runs(read_documents(spark, data_dir), min_letters)
+    return group_spellings(count_words(words, min_letters, min_count))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, n_slots: int = OrderMinHash.n_slots) -> DataFrame:
+    """Give every document a signature that changes with both the content and the order of its text."""
+    return fingerprint_documents(read_documents(spark, data_dir), OrderMinHash(n_slots=n_slots))

@@ -21,3 +21,27 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM documents
 WINDOW equal AS (PARTITION BY coalesce(text, ''))
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE runs AS (SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents),
+words AS (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM runs WHERE length(run) >= 6 GROUP BY word HAVING n >= 5),
+cuts AS (
+    SELECT word, n, place, substr(word, 1, place) || substr(word, place + 2) AS rest
+    FROM (SELECT *, unnest(range(length(word))) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other, b.n FROM cuts a JOIN cuts b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT a.word, b.word, b.n FROM cuts a JOIN words b ON a.rest = b.word
+    UNION SELECT b.word, a.word, a.n FROM cuts a JOIN words b ON a.rest = b.word),
+best AS (
+    SELECT word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS form, max(n) AS form_n
+    FROM near GROUP BY word),
+forms AS (SELECT word, form, form_n FROM words JOIN best USING (word) WHERE form_n >= 5 * n),
+chains AS (
+    SELECT word, word AS root, 0 AS steps FROM words
+    UNION ALL SELECT chains.word, form, steps + 1 FROM chains JOIN forms ON root = forms.word),
+roots AS (SELECT word, arg_max(root, steps) AS root FROM chains GROUP BY word)
+SELECT word, forms.form, root, n, coalesce(n_near, 0) AS n_near, forms.form_n
+FROM words JOIN roots USING (word) LEFT JOIN best USING (word) LEFT JOIN forms USING (word)
+"""

@@ -8,8 +8,12 @@ from tests.helpers import assert_same_rows
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(jobs.common_lines, jobs_sql.COMMON_LINES), (jobs.exact_duplicates, jobs_sql.EXACT_DUPLICATES)],
-    ids=["common_lines", "exact_duplicates"],
+    [
+        (jobs.common_lines, jobs_sql.COMMON_LINES),
+        (jobs.exact_duplicates, jobs_sql.EXACT_DUPLICATES),
+        (jobs.spelling_variants, jobs_sql.SPELLING_VARIANTS),
+    ],
+    ids=["common_lines", "exact_duplicates", "spelling_variants"],
 )
 def test_job_equals_its_sql(spark, small_dir, job, sql):
     with duckdb.connect() as connection:
