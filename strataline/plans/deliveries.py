@@ -16,7 +16,7 @@ from strataline.operators.series import AXES, as_points
 from strataline.operators.windows import target_of, unpack
 from strataline.plans.horizons import publish_windows
 from strataline.sources import csv_files
-from strataline.sources.delivery import catalog, list_delivery, read_delivery, read_named_files
+from strataline.sources.delivery import catalog, list_delivery, read_delivery, read_delivery_heads, read_named_files
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import small_table
@@ -133,7 +133,7 @@ def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_column_discovery(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
     """Search the first records of every CSV file for text columns, to find out where a delivery keeps its labels."""
-    return csv_files.find_text_columns(read_delivery(spark, data_dir), head)
+    return csv_files.find_text_columns(read_delivery_heads(spark, data_dir, head + 1), head)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
@@ -144,4 +144,4 @@ def csv_schema_inference(spark: SparkSession, data_dir: str, files: list[str] |
 
 def header_positions(spark: SparkSession, data_dir: str, folder: str = WINDOW_FOLDER) -> DataFrame:
     """Tell which columns of each window file are its id, its past in numeric order, its future and its target."""
-    return csv_files.header_roles(read_delivery(spark, data_dir, folder))
+    return csv_files.header_roles(read_delivery_heads(spark, data_dir, 1, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strataline.functions import csv_text
 from strataline.sources import folders
+from strataline.sources.listing import list_files
 from strataline.sources.storage import materialize, require_path
 from strataline.sources.tables import find_table, read_table
 
@@ -40,7 +41,7 @@ def _is_packed(spark: SparkSession, root: str) -> bool:
 def _listing(spark: SparkSession, root: str, *paths: str) -> DataFrame:
     for path in paths:
         require_path(spark, f"{root}/{path}")
-    return folders.list_files(spark, root, paths)
+    return list_files(spark, root, paths)
 
 
 def _single_pieces(files: DataFrame) -> DataFrame:
@@ -97,6 +98,16 @@ def read_delivery(spark: SparkSession, root: str, folder: str = "", recursive: b
     return _single_pieces(files.select("file_path", F.col("file_text").alias("text")))
 
 
+def read_delivery_heads(spark: SparkSession, root: str, n_records: int, folder: str = "") -> DataFrame:
+    """One piece per CSV file at any depth, with at least its first `n_records`, of which the header is one.
+
+    Files on storage are read no further, so it does not matter what they hold after that.
+    """
+    if _is_packed(spark, root):
+        return read_delivery(spark, root, folder)
+    return _single_pieces(folders.read_heads(_listing(spark, root, folder).where(is_csv()), root, n_records))
+
+
 def read_named_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Like `read_delivery` for single files on storage, each of which must exist."""
     return _stored_pieces(_listing(spark, root, *paths), root)

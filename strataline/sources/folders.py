@@ -1,7 +1,7 @@
-"""Listing folder trees and reading files in pieces, both on the executors.
+"""Reading delivered files on the executors: whole, in pieces of whole records, or only their heads.
 
-Spark's own file sources skip empty files and names that begin with `_` or `.`, and gather every path in one place. A
-delivery must account for all of its files, so tasks reach storage through Arrow's file systems instead.
+Spark's own file sources skip empty files and names that begin with `_` or `.`, and cannot stop after a few records. A
+delivery must account for all of its files, so tasks open them themselves.
 """
 
 from __future__ import annotations
@@ -9,59 +9,28 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataline.operators.partitions import task_count
-from strataline.sources.storage import materialize, qualified
-from strataline.sources.tables import small_table
+from strataline.sources.file_systems import StoredFolder
+from strataline.sources.storage import materialize
 
 PIECE_BYTES = 8 * 2**20
 # What a task should read at least and at most, and the bytes that opening a file counts as.
 TASK_BYTES = (2**20, 128 * 2**20)
 OPENING_BYTES = 2**14
-TASK_FOLDERS = (8, 1_000)
+# The first read of a file's head. Each further one doubles what has been read.
+HEAD_BYTES = 2**12
 _LOOK_AHEAD = 2**16
 
 # The rest of a quoted field, and text up to a quoted field that does not end. A quote counts only at a field's start.
 _QUOTE_END = rb'(?:[^"]++|"")*+"'
 _BALANCED = rb'(?:(?<![^,\n])"' + _QUOTE_END + rb'|[^"]++|(?<=[^,\n])")*+'
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    file_system, path = FileSystem.from_uri(quote(uri, safe="/:@"))
-    return file_system, path.rstrip("/") + "/"
-
-
-def list_files(spark: SparkSession, root: str, paths: Iterable[str]) -> DataFrame:
-    """The `file_path` under `root` and the `size_bytes` of these files, and of all files in these folders.
-
-    Each job lists one level of folders, spread over the cluster.
-    """
-    uri, schema = qualified(spark, root), "file_path string, size_bytes long"
-
-    def look_inside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = _open_folder(uri)
-        for path in (top + name for batch in batches for name in batch["file_path"].to_pylist()):
-            found = file_system.get_file_info(path)
-            entries = [found] if found.is_file else file_system.get_file_info(FileSelector(path))
-            entries = [entry for entry in entries if entry.type in (FileType.File, FileType.Directory)]
-            names = pa.array([entry.path[len(top) :] for entry in entries], pa.string())
-            sizes = pa.array([entry.size for entry in entries], pa.int64())
-            yield pa.record_batch({"file_path": names, "size_bytes": sizes})
-
-    folders, levels = small_table(spark, [(path, None) for path in paths], schema), []
-    while n_folders := folders.count():
-        dealt = folders.repartition(task_count(folders, n_folders, *TASK_FOLDERS))
-        entries = materialize(dealt.mapInArrow(look_inside, schema))
-        folders = entries.where(F.col("size_bytes").isNull())
-        levels.append(entries.where(F.col("size_bytes").isNotNull()))
-    return reduce(DataFrame.union, levels)
+# A record after any empty lines, up to its line end. It does not match while a quoted field is still open.
+_RECORD = rb'(?:\r?\n)*+(?:(?<![^,\n])"' + _QUOTE_END + rb'|[^"\n]++|(?<=[^,\n])")++\n'
 
 
 def _dealt(ranges: DataFrame) -> DataFrame:
@@ -98,10 +67,10 @@ def record_ranges(files: DataFrame, root: str) -> DataFrame:
 
     A task cannot know whether its lines begin inside a quoted field, so it works out how they end in either case.
     """
-    uri, piece_bytes = qualified(files.sparkSession, root), PIECE_BYTES
+    folder, piece_bytes = StoredFolder.of(files.sparkSession, root), PIECE_BYTES
 
     def scan_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = _open_folder(uri)
+        file_system, top = folder.connect(), folder.top
         for row in (row for batch in batches for row in batch.to_pylist()):
             start, stop, lines = row["start"], row["stop"], b""
             try:
@@ -127,10 +96,10 @@ def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
 
     Other errors of the storage fail the task, so that it is tried again.
     """
-    uri = qualified(ranges.sparkSession, root)
+    folder = StoredFolder.of(ranges.sparkSession, root)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = _open_folder(uri)
+        file_system, top = folder.connect(), folder.top
         for batch in batches:
             for place, row in enumerate(batch.to_pylist()):
                 try:
@@ -143,3 +112,33 @@ def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
                 yield batch.slice(place, 1).append_column("text", pa.array([text], pa.string()))
 
     return _dealt(ranges).mapInArrow(read, ranges.withColumn("text", F.lit(None).cast("string")).schema.toNullable())
+
+
+def read_head(file: pa.NativeFile, n_records: int, first_bytes: int = HEAD_BYTES) -> bytes:
+    """A CSV file up to the end of its first records. Beyond `first_bytes`, at most twice that much is read."""
+    records, head = re.compile(b"(?:%b){%d}+" % (_RECORD, n_records)), b""
+    while (n_wanted := min(max(len(head), first_bytes), file.size() - len(head))) > 0:
+        if not (more := file.read_at(n_wanted, len(head))):
+            break
+        head += more
+        if found := records.match(unmarked := head.removeprefix(codecs.BOM_UTF8)):
+            return head[: len(head) - len(unmarked) + found.end()]
+    return head
+
+
+def read_heads(files: DataFrame, root: str, n_records: int) -> DataFrame:
+    """Per `file_path`, the `text` of its first records, header included. It is null as in `read_ranges`."""
+    folder = StoredFolder.of(files.sparkSession, root)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = folder.connect()
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            try:
+                with file_system.open_input_file(folder.top + path) as file:
+                    text = read_head(file, n_records).decode()
+            except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+                text = None
+            yield pa.record_batch({"file_path": [path], "text": pa.array([text], pa.string())})
+
+    heads = files.select("file_path", F.lit(0).alias("start"), F.least("size_bytes", F.lit(HEAD_BYTES)).alias("stop"))
+    return _dealt(heads).mapInArrow(read, "file_path string, text string")

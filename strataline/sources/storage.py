@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARK = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that Spark's own readers would use: the cluster's, with the session's on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, under the session's settings."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
 def stored_bytes(spark: SparkSession, uri: str) -> int:
     """The size of one of the files that `DataFrame.inputFiles` names."""
-    file_system, location = _locate(spark, unquote(uri))
+    file_system, location = locate(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
 
@@ -42,21 +48,25 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARK}")
 
 
+def create_mark(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Mark a folder that took several writes the way Spark marks a single one."""
-    file_system, location = _locate(spark, f"{folder}/{SUCCESS_MARK}")
-    file_system.createNewFile(location)
+    create_mark(spark, f"{folder}/{SUCCESS_MARK}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark's file sources report it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]

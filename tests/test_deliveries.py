@@ -212,8 +212,11 @@ def test_a_large_file_is_parsed_in_pieces_with_the_same_record_numbers(spark, tm
     assert pieces[pieces.text.notna()].task.nunique() > 1
     assert list(pieces[pieces.text.isna()].file_path) == ["data/logs/spoilt.csv"]
     assert_rows(deliveries.ingest_facies_files(spark, tree), facies_rows(packed))
-    for job in (deliveries.csv_schema_inference, deliveries.text_column_discovery):
-        assert_same_rows(job(spark, tree).toArrow(), job(spark, packed).toArrow())
+    assert_same_rows(*(deliveries.csv_schema_inference(spark, folder).toArrow() for folder in (tree, packed)))
+    # Only heads are searched, and that of the spoilt file is sound.
+    ((_, *found),) = deliveries.text_column_discovery(spark, packed).collect()
+    expected = [(f"data/logs/{name}.csv", *found) for name in ("large", "spoilt")]
+    assert_rows(deliveries.text_column_discovery(spark, tree), expected)
 
 
 def test_rerun_stores_each_record_once_and_says_why_others_were_set_aside(spark, odd_dir, folder_tree, tmp_path):
