@@ -2,7 +2,8 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents` and `labels`, and
 works on all that the stage before it kept. All but the last return the columns they were given, whatever their names.
-Null ids, texts and sources, repeated rows and empty tables are treated as each stage's operator describes.
+Texts of any length are read whole. Null ids, texts and sources, repeated rows and empty tables are treated as each
+stage's operator describes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from strataline.llm.simhash import drop_near_duplicates
 from strataline.llm.text import vocabulary_file
 from strataline.llm.toxicity import drop_toxic
 from strataline.sources.outputs import OutputFolder
+from strataline.sources.tables import table_stamp
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +65,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet and reading it again for the next.
 
-    A stopped run that is started again with the same `output_dir` goes on after its last finished stage.
+    A stopped run that is started again with the same `output_dir` goes on after its last finished stage. Each stage
+    records the input files and the version of the stage before it, and is built again if either has changed.
     """
     outputs, docs = OutputFolder(spark, output_dir), read_documents(spark, sf_dir)
+    source = " ".join(table_stamp(spark, sf_dir, table) for table in ("documents", "labels"))
     for name, stage in STAGES:
-        docs = outputs.write_once(name, partial(stage, spark, docs, sf_dir))
+        docs = outputs.write_if_stale(name, source, partial(stage, spark, docs, sf_dir))
+        source += outputs.path(name).removeprefix(outputs.root)
     return docs

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strataline.session import concurrently
-from strataline.sources.storage import finished_version, next_version, scratch_folder
+from strataline.sources.storage import create_mark, exists, finished_version, next_version, scratch_folder
 from strataline.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,15 @@ class OutputFolder:
         """The stored table, built only if no earlier run has finished it."""
         return self.read(name) if self.finished(name) else self.write(name, build())
 
+    def write_if_stale(self, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like `write_once`, but a table that was not built from the same `source` is built again."""
+        mark = f"_FROM_{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+        if (path := self.finished(name)) and exists(self.spark, f"{path}/{mark}"):
+            return self.read(name)
+        stored = self.write(name, build())
+        create_mark(self.spark, f"{self.path(name)}/{mark}")
+        return stored
+
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent tables side by side."""
         stored = concurrently(self.spark, lambda name: self.write(name, builders[name]()), builders)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from strataline.functions.numeric import quoted
@@ -51,6 +52,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
     return require_columns(rows, required, name)
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever one of a table's files is added, removed or written anew. None of its columns is read."""
+    file = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")))
+    files = read_table(spark, data_dir, name).select(file.alias("file")).distinct()
+    return str(files.agg(F.bit_xor("file")).first()[0])
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Names, settings or fitted numbers as a table. Going through Arrow lets Spark know how small it is."""
     struct = StructType.fromDDL(schema)
