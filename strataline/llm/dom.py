@@ -1,15 +1,17 @@
 """A web page as a tree of its layout elements, whose leaves are runs of text blocks.
 
 Inline markup only joins text, and plain paragraphs, lists and subheadings only end a block, so two articles in one
-layout have the same tree however long they are. Elements that the markup itself declares to be menus, adverts and
-the like stay in the tree without their text, as landmarks for aligning pages.
+layout have the same tree however long they are. All visible text stays in the tree. Where tags or classes call an
+element a menu, an advert or the like, that is only noted as evidence, to be weighed against what its host's pages show.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,6 +27,7 @@ LAYOUT_TAGS = FURNITURE_TAGS | frozenset("article center div h1 header main sect
 PROSE_TAGS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h2 h3 h4 h5 h6 hr li ol p pre summary ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = LAYOUT_TAGS | PROSE_TAGS
 # The open elements, besides a paragraph, that a start tag closes.
 IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -36,25 +39,44 @@ FURNITURE_WORDS = (ADVERT_WORDS | COMMENT_WORDS) | frozenset(
     "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu nav navbar "
     "navigation newsletter notice pagination popup related share sidebar social subscribe".split()
 )
+# Words by which they mark the article, and the first and last words of names that tell a state rather than a purpose.
+STORY_WORDS = frozenset("article content entry main post story".split())
+STATE_OPENINGS = frozenset("category has is no tag topic with without".split())
+STATE_ENDINGS = frozenset("allowed closed disabled enabled free open".split())
 
 
-@dataclass
+class Evidence(IntEnum):
+    """How firmly an element's markup says that it is not the article."""
+
+    NONE = 0
+    MIXED = 1
+    LIKELY = 2
+    FIRM = 3
+
+
+class TextBlock(NamedTuple):
+    """A block, the number of its characters outside links, and the tag that holds it."""
+
+    text: str
+    plain_chars: int
+    tag: str
+
+
+@dataclass(slots=True)
 class Node:
-    """An element, labelled by its tag and first class, or a `TEXT` leaf. `weight` counts characters outside links."""
+    """An element, labelled by its tag and first class, or a `TEXT` leaf. The root also has the page's `title`."""
 
     label: str
+    evidence: int = Evidence.NONE
     children: list[Node] = field(default_factory=list)
-    blocks: list[str] = field(default_factory=list)
-    weight: float = 0
-    is_furniture: bool = False
-    # A leaf's characters outside links on this page, whereas a wrapper may set `weight` to what is usual on the host.
-    plain_chars: int = 0
+    blocks: list[TextBlock] = field(default_factory=list)
+    title: str = ""
 
-    def contains(self, label: str) -> bool:
-        return not self.is_furniture and (self.label == label or any(child.contains(label) for child in self.children))
-
-    def all_blocks(self) -> list[str]:
-        return self.blocks or [block for child in self.children for block in child.all_blocks()]
+    def unmarked_blocks(self) -> Iterator[TextBlock]:
+        yield from self.blocks
+        for child in self.children:
+            if child.evidence <= Evidence.MIXED:
+                yield from child.unmarked_blocks()
 
 
 class _Open(NamedTuple):
@@ -74,23 +96,31 @@ def _label(tag: str, attributes: dict[str, str | None]) -> str:
     return f"{tag}.{re.sub('[0-9]+', '', names[0])[:40]}" if names and tag not in ("article", "main", "h1") else tag
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    words = set(re.findall("[a-z]+", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()))
-    if tag in FURNITURE_TAGS:
-        return True
+def _evidence(tag: str, attributes: dict[str, str | None], in_article: bool) -> Evidence:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower().split()
+    names = filter(None, (re.findall("[a-z]+", name) for name in names))
+    names = [set(name) for name in names if name[0] not in STATE_OPENINGS and name[-1] not in STATE_ENDINGS]
+    words = set().union(*names)
     if tag in ("article", "main"):
-        return "comment" in words
-    if tag not in BLOCK_TAGS or tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
-        return bool(words & ADVERT_WORDS)
-    return ((tag == "header" or "header" in words) and not in_article) or bool(words & FURNITURE_WORDS)
-
-
-def _classify(tag: str, attributes: dict[str, str | None], in_article: bool) -> tuple[str | None, bool, bool]:
-    """An element's label if it belongs to the layout, whether it is unseen, and whether it is furniture."""
-    is_layout = tag in LAYOUT_TAGS or (tag in BLOCK_TAGS and "class" in attributes)
+        words &= {"comment"}
+    elif tag not in BLOCK_TAGS or tag in HEADING_TAGS:
+        words &= ADVERT_WORDS
+    if tag in FURNITURE_TAGS:
+        return Evidence.LIKELY if tag == "form" else Evidence.FIRM
+    if not (words & FURNITURE_WORDS or ("header" in (tag, *words) and not in_article)):
+        return Evidence.NONE
+    if any(name & STORY_WORDS and not name & FURNITURE_WORDS for name in names) and not words & COMMENT_WORDS:
+        return Evidence.MIXED
+    return Evidence.FIRM if words & (ADVERT_WORDS | COMMENT_WORDS) else Evidence.LIKELY
+
+
+def _classify(tag: str, attributes: dict[str, str | None], in_article: bool) -> tuple[str | None, bool, Evidence]:
+    """An element's label if it belongs to the layout, whether its text is left out, and the evidence against it."""
+    evidence, is_block = _evidence(tag, attributes, in_article), tag in BLOCK_TAGS
+    is_layout = tag in LAYOUT_TAGS or (is_block and ("class" in attributes or evidence))
     is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    label = _label(tag, attributes) if is_layout else None
-    return label, is_hidden or tag in UNSEEN_TAGS, _is_furniture(tag, attributes, in_article)
+    is_inline_advert = bool(evidence) and not is_block
+    return _label(tag, attributes) if is_layout else None, is_hidden or is_inline_advert or tag in UNSEEN_TAGS, evidence
 
 
 class _TreeBuilder(HTMLParser):
@@ -98,7 +128,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.stack = [_Open("body", Node("body"))]
         self.n_open: defaultdict[str, int] = defaultdict(int)
-        self.kinds: dict[tuple, tuple[str | None, bool, bool]] = {}
+        self.kinds: dict[tuple, tuple[str | None, bool, Evidence]] = {}
         self.pending: list[str] = []
         self.link_chars = 0
 
@@ -107,9 +137,8 @@ class _TreeBuilder(HTMLParser):
             siblings = self.stack[-1].node.children
             if not siblings or siblings[-1].label != TEXT:
                 siblings.append(Node(TEXT))
-            siblings[-1].blocks.append(text)
-            siblings[-1].weight += max(len(text) - self.link_chars, 1)
-            siblings[-1].plain_chars += max(len(text) - self.link_chars, 0)
+            tag = self.stack[self.stack[-1].block].tag
+            siblings[-1].blocks.append(TextBlock(text, max(len(text) - self.link_chars, 0), tag))
         self.pending, self.link_chars = [], 0
 
     def _close_from(self, place: int) -> None:
@@ -131,12 +160,10 @@ class _TreeBuilder(HTMLParser):
         kind = (tag, self.n_open["article"] > 0, *(pair for pair in pairs if pair[0] != "href"))
         if kind not in self.kinds:
             self.kinds[kind] = _classify(tag, dict(pairs), in_article=kind[1])
-        label, is_unseen, is_furniture = self.kinds[kind]
-        if label and not (is_muted or is_unseen) and depth < MAX_DEPTH:
-            node.children.append(Node(label, is_furniture=is_furniture))
+        label, is_left_out, evidence = self.kinds[kind]
+        if not (is_muted := is_muted or is_left_out) and label and depth < MAX_DEPTH:
+            node.children.append(Node(label, evidence))
             node, depth = node.children[-1], depth + 1
-        elif is_unseen or is_furniture:
-            is_muted = True
         block = len(self.stack) if is_block else block
         self.stack.append(_Open(tag, node, depth, block, is_muted, is_link or tag == "a"))
         self.n_open[tag] += 1
@@ -156,23 +183,14 @@ class _TreeBuilder(HTMLParser):
         if not self.stack[-1].is_muted:
             self.pending.append(data)
             self.link_chars += len(data) * self.stack[-1].is_link
+        elif self.stack[-1].tag == "title" and not self.stack[0].node.title:
+            self.stack[0].node.title = data
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where some versions of the base class raise an error."""
         return self.parse_bogus_comment(start, report)
 
 
-def _empty_furniture(node: Node) -> None:
-    """A wrapper such as `div.has-sidebar` or a form around the whole page is spared if it holds the article."""
-    for child in node.children:
-        _empty_furniture(child)
-    if node.is_furniture:
-        node.is_furniture = False
-        has_story = node.contains("h1") and (node.contains("article") or len(node.all_blocks()) > 3)
-        if not (node.contains("main") or has_story):
-            node.is_furniture, node.children = True, []
-
-
 def parse_page(html: str) -> Node:
     """The tree of any text, however broken its markup. Blocks are decoded and trimmed, with single spaces."""
     builder = _TreeBuilder()
@@ -180,5 +198,4 @@ def parse_page(html: str) -> Node:
     builder.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
-    _empty_furniture(root := builder.stack[0].node)
-    return root
+    return builder.stack[0].node

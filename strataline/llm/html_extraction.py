@@ -14,14 +14,19 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from strataline.llm.corpus import is_small
 from strataline.llm.dom import parse_page
+from strataline.llm.slots import Template, main_blocks
 from strataline.llm.text import whole_text
 from strataline.llm.wrappers import (
     CONSTANT_IN_HOST,
     CONSTANT_IN_NODE,
+    CONSTANT_IN_STORY,
+    STORIES_FOR_CONSTANT,
     Wrapper,
-    main_blocks,
     merge_wrappers,
-    placed_texts,
+    opening_word,
+    placed_leaves,
+    signature,
+    story_signature,
 )
 from strataline.operators.joins import attach, salted_join
 from strataline.sources.storage import materialize
@@ -30,8 +35,9 @@ from strataline.sources.storage import materialize
 LANE_TREES = 64
 WRAPPERS_PER_BATCH = 256
 
-_LEAF = pa.struct({"path": pa.string(), "text": pa.string()})
-_OUTLINE = pa.struct({"wrapper": pa.string(), "leaves": pa.list_(_LEAF)})
+_BLOCKS = pa.list_(pa.struct({"path": pa.string(), "texts": pa.list_(pa.string())}))
+_FIELDS = pa.list_(pa.struct({"path": pa.string(), "opening": pa.string(), "text": pa.string()}))
+_OUTLINE = pa.struct({"story": pa.string(), "wrapper": pa.string(), "blocks": _BLOCKS, "fields": _FIELDS})
 
 
 def host_of(url: Column | str) -> Column:
@@ -40,21 +46,50 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit("")).alias("host")
 
 
+def _outline(html: str) -> tuple:
+    page, blocks, fields = parse_page(html), {}, set()
+    for path, leaf in placed_leaves(page):
+        blocks.setdefault(path, set()).update(signature(block.text) for block in leaf.blocks)
+        if word := opening_word(leaf):
+            fields.add((path, signature(word), signature(leaf.blocks[0].text)))
+    placed = [(path, sorted(texts)) for path, texts in blocks.items()]
+    return story_signature(page), Wrapper.of_page(page).prune().to_json(), placed, sorted(fields)
+
+
 def _outlines(html: pa.Array) -> pa.Array:
-    trees = (parse_page(page.as_py()) for page in html)
-    outlines = [(Wrapper.of_page(tree).prune().to_json(), sorted(set(placed_texts(tree)))) for tree in trees]
-    return pa.array(outlines, _OUTLINE)
+    return pa.array([_outline(page.as_py()) for page in html], _OUTLINE)
+
+
+def _listed(entry: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(entry)), " ")
+
+
+def _usual_paths(stories: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each `host` and `path` that enough of its `n_pages` have to hold template, and the number `with_path`."""
+    paths = stories.select("host", F.explode("blocks.path").alias("path")).groupBy("host", "path")
+    paths = attach(paths.agg(F.count("*").alias("with_path")), sizes, ["host"])
+    return materialize(paths.where(F.col("with_path") >= CONSTANT_IN_HOST * F.col("n_pages")))
+
+
+def _constants(stories: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per `host`, the blocks that most of its stories repeat under one path, and the `refrains` that nearly all do."""
+    placed, count = stories.select("host", F.inline("blocks")), F.col("count")
+    texts = placed.select("host", "path", F.explode("texts").alias("text")).groupBy("host", "path", "text").count()
+    common = attach(texts.where(count > 1), paths, ["host", "path"]).where(count >= CONSTANT_IN_HOST * F.col("n_pages"))
+    share, entry = count / F.col("with_path"), F.concat("path", "text")
+    refrain = F.when((share >= CONSTANT_IN_STORY) & (count >= STORIES_FOR_CONSTANT), entry)
+    by_host = common.where(share >= CONSTANT_IN_NODE).groupBy("host")
+    return by_host.agg(_listed(entry).alias("constants"), _listed(refrain).alias("refrains"))
 
 
-def _constants(outlines: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per `host`, the leaves that most of its pages repeat under one path, from an exact count of all leaves."""
-    texts = outlines.select("host", F.inline("leaves")).groupBy("host", "path", "text").count().where("count > 1")
-    common = attach(texts, sizes, ["host"]).where(F.col("count") >= CONSTANT_IN_HOST * F.col("n_pages"))
-    paths = outlines.select("host", F.explode(F.array_distinct("leaves.path")).alias("path"))
-    common = common.join(paths.groupBy("host", "path").agg(F.count("*").alias("with_path")), ["host", "path"])
-    constant = common.where(F.col("count") >= CONSTANT_IN_NODE * F.col("with_path"))
-    listed = F.array_join(F.sort_array(F.collect_list(F.concat("path", "text"))), " ")
-    return constant.groupBy("host").agg(listed.alias("constants"))
+def _field_labels(outlines: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per `host`, the words that open most of the different texts under one path. Here every crawl counts."""
+    fields = outlines.select("host", F.inline("fields")).distinct().groupBy("host", "path", "opening").count()
+    commonest = F.max_by("opening", "count").alias("opening"), F.max("count").alias("count")
+    labels = fields.groupBy("host", "path").agg(*commonest, F.sum("count").alias("n_texts"))
+    labels = labels.where(F.col("count") >= F.greatest(F.lit(2), CONSTANT_IN_NODE * F.col("n_texts")))
+    by_host = labels.join(paths, ["host", "path"]).groupBy("host")
+    return by_host.agg(_listed(F.concat("path", "opening")).alias("labels"))
 
 
 def _merge_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,28 +106,32 @@ def _merge_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame, lane_trees: int = LANE_TREES) -> DataFrame:
-    """A `wrapper` and `constants` per `host`, from rows of `url` and `html`. They also serve later crawls.
+    """The columns of a `Template` per `host`, from rows of `url` and `html`. They also serve later crawls.
 
-    The wrapper is JSON of bounded size. The constants are counted over all leaves, however wide or large a page is.
-    Only outlines are shuffled: labels, text lengths and text hashes. Pages with equal outlines count once, so copies
-    of a page do not make its text look constant. Lanes and the order of merging follow from the outlines alone, so the
-    wrappers do not depend on how the pages are partitioned.
+    The wrapper is JSON of bounded size. The constants are counted over all blocks, however wide or large a page is.
+    Only outlines are shuffled: labels, text lengths and text hashes. Pages with the same title, headline and longest
+    block count once, so crawls of one story do not make its text look constant. Lanes and the order of merging follow
+    from the outlines alone, so the wrappers do not depend on how the pages are partitioned.
     """
     outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(whole_text("html")).alias("outline")
     outlines = pages.select(host_of("url"), "html").dropna(subset="host").select("host", outline)
-    outlines = materialize(outlines.select("host", "outline.*").distinct())
-    sizes = materialize(outlines.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1"))
+    outlines = materialize(outlines.select("host", "outline.*"))
+    stories = outlines.groupBy("host", "story").agg(F.min(F.struct("wrapper", "blocks")).alias("first"))
+    stories = materialize(stories.select("host", "story", "first.*"))
+    sizes = materialize(stories.groupBy("host").agg(F.count("*").alias("n_pages")))
+    paths = _usual_paths(stories, sizes)
+    counted = _constants(stories, paths).join(_field_labels(outlines, paths), "host", "full")
     hosts = sizes.select("host", F.ceil(F.col("n_pages") / lane_trees).alias("n")).where("n > 1")
     n_lanes = hosts.agg(F.max("n")).first()[0] or 1
     lane = F.pmod("draw", F.coalesce("n", F.lit(1)))
-    trees = outlines.select("host", "wrapper", F.xxhash64("wrapper", "leaves").alias("draw"))
+    trees = stories.select("host", "wrapper", F.xxhash64("story").alias("draw"))
     trees = attach(trees, hosts, ["host"], "left")
     while True:
         lanes = trees.select("host", lane.alias("lane"), "wrapper").repartition("host", "lane")
         ordered = lanes.sortWithinPartitions("host", "lane", F.xxhash64("wrapper"))
         trees = materialize(ordered.mapInArrow(_merge_lanes, "host string, lane long, wrapper string"))
         if n_lanes == 1:
-            return materialize(trees.drop("lane").join(_constants(outlines, sizes), "host", "left"))
+            return materialize(trees.drop("lane").join(counted, "host", "left"))
         lane, n_lanes = F.floor(F.col("lane") / lane_trees), math.ceil(n_lanes / lane_trees)
 
 
@@ -100,25 +139,24 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Per row: `page_id`, `url`, and as `text` the blocks of its article, joined by an empty line.
 
     Null or empty `html` gives an empty text, and broken markup is read as far as it makes sense. A page without a host,
-    or the only one of its host, has no template, and is judged by its own markup. Null ids and repeated rows pass
-    through, other columns are ignored, and an empty table gives no rows.
+    or the only one of its host, has no template, and is judged by its own markup. Pages of any length are read whole,
+    and of equally heavy candidates for the article none is dropped. Null ids and repeated rows pass through, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_wrapper = lru_cache(WRAPPERS_PER_BATCH)(lambda stored: stored and Wrapper.from_json(stored))
-        read_constants = lru_cache(WRAPPERS_PER_BATCH)(lambda stored: frozenset((stored or "").split()))
+        read_template = lru_cache(WRAPPERS_PER_BATCH)(Template.from_stored)
 
-        def main_text(html: pa.Scalar, wrapper: pa.Scalar, constants: pa.Scalar) -> str:
-            template = read_wrapper(wrapper.as_py()), read_constants(constants.as_py())
-            return "\n\n".join(main_blocks(parse_page(html.as_py()), *template))
+        def main_text(html: pa.Scalar, *stored: pa.Scalar) -> str:
+            return "\n\n".join(main_blocks(parse_page(html.as_py()), read_template(*(each.as_py() for each in stored))))
 
         for batch in batches:
-            texts = list(map(main_text, batch["html"], batch["wrapper"], batch["constants"]))
+            texts = list(map(main_text, *batch.select(["html", *Template._fields]).columns))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     url = F.col("url").cast("string")
     rows = pages.select(F.col("page_id").cast("long"), url, host_of(url), whole_text("html").alias("html"))
-    if is_small(wrappers, F.octet_length(F.concat_ws("", "host", "wrapper", "constants"))):
+    if is_small(wrappers, F.octet_length(F.concat_ws("", "host", *Template._fields))):
         rows = rows.join(F.broadcast(wrappers), "host", "left")
     else:
         rows = salted_join(rows, wrappers, ["host"], "left", limit=20_000)

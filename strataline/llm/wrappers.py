@@ -1,22 +1,21 @@
 """Wrappers: the aligned trees of a host's pages, with what was seen at each node.
 
-Trees are aligned by simple tree matching (Yang, 1991). A leaf that says the same on most pages is template. The others
-are slots. The article is the part of the layout in which they hold most of their text, and the slots that continue it.
+Trees are aligned by simple tree matching (Yang, 1991). A wrapper tells which leaves say the same on most pages, how
+much text the others usually hold, which nodes are optional, and how often the markup calls a node furniture.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import xxhash
 
-from strataline.llm.dom import TEXT, Node
+from strataline.llm.dom import HEADING_TAGS, PROSE_TAGS, Node
 
 # A wrapper keeps the nodes that most pages have. Template beyond them is known by the host's `constants`.
 WRAPPER_NODES = 1_000
@@ -25,47 +24,60 @@ TEXT_COUNTERS = 8
 # A text is template if it fills its node on this share of the pages that have the node, and on this share of all.
 CONSTANT_IN_NODE = 0.6
 CONSTANT_IN_HOST = 0.2
-# The share of the varying text for which a child, rather than its parent, is taken to hold the article.
-ARTICLE_SHARE = 0.6
-# Beside the article, a part with fewer characters outside links and no sentence is a label or a list of links.
-LABEL_CHARS = 80
-SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”“’»«)」]*$")
+# Amid a story's own paragraphs, a block is template only on this larger share of the pages, and on so many.
+CONSTANT_IN_STORY = 0.9
+STORIES_FOR_CONSTANT = 5
 
 # The matched children of two matched nodes: their two places, and the alignment of their own children.
 Alignment = list[tuple[int, int, "Alignment"]]
 
 
-def _signature(leaf: Node) -> str:
-    return xxhash.xxh64_hexdigest("\n".join(leaf.blocks).encode())
+def signature(*texts: str) -> str:
+    return xxhash.xxh64_hexdigest("\n".join(texts).encode())
 
 
-def _path(above: str, node: Node) -> str:
-    return xxhash.xxh64_hexdigest(f"{above}/{node.label}".encode())
+def leaf_signature(leaf: Node) -> str:
+    return signature(*(block.text for block in leaf.blocks))
 
 
-def placed_texts(node: Node, above: str = "") -> Iterator[tuple[str, str]]:
-    """For every leaf, the hash of the labels on its path from the root, and the hash of its text."""
-    path = _path(above, node)
+def story_signature(page: Node) -> str:
+    """Equal for crawls of one story, whatever counters, teasers and comments change around it."""
+    blocks = list(page.unmarked_blocks())
+    headings = [block.text for block in blocks if block.tag == "h1"]
+    return signature(page.title, *headings, max(blocks, key=lambda block: block.plain_chars).text if blocks else "")
+
+
+def opening_word(leaf: Node) -> str | None:
+    """The first word of a leaf that may be a labelled field, such as a date: one block outside any paragraph."""
+    first, *more = leaf.blocks
+    return None if more or first.tag in PROSE_TAGS or first.tag in HEADING_TAGS else first.text.partition(" ")[0]
+
+
+def placed_leaves(node: Node, above: str = "") -> Iterator[tuple[str, Node]]:
+    """Every leaf with its path: the hash of the labels from the root down to it."""
+    path = signature(above, node.label)
     if node.blocks:
-        yield path, _signature(node)
+        yield path, node
     for child in node.children:
-        yield from placed_texts(child, path)
+        yield from placed_leaves(child, path)
 
 
 @dataclass
 class Wrapper:
-    """A node that `n_pages` pages have, the total `weight` of its text on them, and its most frequent `texts`."""
+    """A node that `n_pages` pages have and `n_marked` call furniture, its total `weight` and its frequent `texts`."""
 
     label: str
     n_pages: int
+    n_marked: int
     weight: int
     texts: dict[str, int]
     children: list[Wrapper]
 
     @classmethod
     def of_page(cls, node: Node) -> Wrapper:
-        texts = {_signature(node): 1} if node.blocks else {}
-        return cls(node.label, 1, node.weight, texts, [cls.of_page(child) for child in node.children])
+        weight = sum(block.plain_chars for block in node.blocks)
+        texts = {leaf_signature(node): 1} if node.blocks else {}
+        return cls(node.label, 1, int(node.evidence > 0), weight, texts, list(map(cls.of_page, node.children)))
 
     @classmethod
     def from_json(cls, text: str) -> Wrapper:
@@ -130,85 +142,7 @@ def merge_wrappers(left: Wrapper, right: Wrapper) -> Wrapper:
             children.append(merge(first.children[in_first], second.children[in_second], below))
             next_first, next_second = in_first + 1, in_second + 1
         children += first.children[next_first:] + second.children[next_second:]
-        texts = _frequent_texts(first.texts, second.texts)
-        return Wrapper(first.label, first.n_pages + second.n_pages, first.weight + second.weight, texts, children)
+        totals = first.n_pages + second.n_pages, first.n_marked + second.n_marked, first.weight + second.weight
+        return Wrapper(first.label, *totals, _frequent_texts(first.texts, second.texts), children)
 
     return merge(left, right, match_trees(left, right)[1]).prune()
-
-
-def _strip_template(page: Node, wrapper: Wrapper, constants: Container[str]) -> None:
-    """Empty the page's constant leaves, and weigh each node by the varying text that it usually holds on the host."""
-
-    def is_constant(text: str, path: str, seen: Wrapper | None) -> bool:
-        if seen and seen.texts.get(text, 0) >= max(2, CONSTANT_IN_NODE * seen.n_pages, least_in_host):
-            return True
-        return path + text in constants
-
-    def visit(node: Node, seen: Wrapper | None, pairs: Alignment, path: str, is_story: bool) -> None:
-        matches = {place: (seen.children[seen_place], below) for place, seen_place, below in pairs}
-        # An article's own title and paragraphs are never template, even on a host that is full of its copies.
-        holds_story = node.label == "article" or (is_story and node.label in ("h1", "header"))
-        for place, child in enumerate(node.children):
-            visit(child, *matches.get(place, (None, [])), _path(path, child), holds_story)
-        if node.label != TEXT:
-            node.weight = sum(child.weight for child in node.children)
-        elif not is_story and is_constant(_signature(node), path, seen):
-            node.blocks, node.weight = [], 0
-        elif seen:
-            node.weight = seen.weight / seen.n_pages
-
-    least_in_host = CONSTANT_IN_HOST * wrapper.n_pages
-    visit(page, wrapper, match_trees(page, wrapper)[1], _path("", page), False)
-
-
-def _has_title(node: Node) -> bool:
-    return node.weight > 0 and (node.label == "h1" or any(map(_has_title, node.children)))
-
-
-def _holder(node: Node) -> Node | None:
-    """The child that holds the core of the article, or None if the article is spread over the children."""
-    parts = sorted((child for child in node.children if child.weight), key=lambda child: -child.weight)
-    if node.label == "article" or not parts:
-        return None
-    heaviest, titled = parts[0], [part for part in parts if _has_title(part)]
-    if declared := [part for part in titled or [heaviest] if part.contains("article")]:
-        return declared[0]
-    # The heaviest part is one of several pieces of an article if a title, loose text or its own kind stands beside it.
-    if titled:
-        is_whole = titled[0] is heaviest and heaviest.label != "h1"
-    else:
-        is_whole = all(part.label not in (TEXT, heaviest.label) for part in parts[1:]) and heaviest.label != TEXT
-    return heaviest if is_whole and heaviest.weight >= ARTICLE_SHARE * node.weight else None
-
-
-def _plain_chars(node: Node) -> int:
-    return node.plain_chars if node.blocks else sum(map(_plain_chars, node.children))
-
-
-def _continues(part: Node, holder: Node) -> bool:
-    """Whether a sibling of the article's holder is more of it: one of its kind, another article, or running text."""
-    if part.label == holder.label or part.contains("article"):
-        return True
-    n_chars = _plain_chars(part)
-    return n_chars >= LABEL_CHARS or (n_chars > 0 and any(map(SENTENCE_END.search, part.all_blocks())))
-
-
-def _article_blocks(node: Node) -> Iterator[str]:
-    if not (holder := _holder(node)):
-        yield from node.all_blocks()
-        return
-    for part in node.children:
-        if part is holder:
-            yield from _article_blocks(part)
-        elif _continues(part, holder):
-            yield from part.all_blocks()
-
-
-def main_blocks(page: Node, wrapper: Wrapper | None, constants: Container[str] = ()) -> list[str]:
-    """The text blocks of a page's article, in page order.
-
-    Template is what the wrapper finds constant, and the `placed_texts` whose two hashes, joined, are in `constants`.
-    Without either every node counts as varying.
-    """
-    _strip_template(page, wrapper or Wrapper(page.label, 0, 0, {}, []), constants)
-    return list(_article_blocks(page))

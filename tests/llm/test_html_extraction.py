@@ -2,7 +2,10 @@
 
 import html
 import re
+from itertools import combinations, product
+from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,7 +15,8 @@ from strataline.llm import corpus
 from strataline.llm.dom import parse_page
 from strataline.llm.html_extraction import extract_main_text, induce_wrappers
 from strataline.llm.jobs import page_texts
-from strataline.llm.wrappers import WRAPPER_CHILDREN, Wrapper, main_blocks, match_trees, merge_wrappers
+from strataline.llm.slots import Template, main_blocks
+from strataline.llm.wrappers import WRAPPER_CHILDREN, Wrapper, match_trees, merge_wrappers
 from strataline.sources.tables import small_table
 from tests.llm.corpora import prose, tally
 
@@ -50,7 +54,7 @@ def unmarked_page(number: int) -> str:
     ids=range(9),
 )
 def test_a_lone_page_is_read_by_its_markup(page, blocks):
-    assert main_blocks(parse_page(page), None) == blocks
+    assert main_blocks(parse_page(page), Template()) == blocks
 
 
 @settings(deadline=None, database=None)
@@ -58,13 +62,37 @@ def test_a_lone_page_is_read_by_its_markup(page, blocks):
 def test_no_markup_breaks_extraction(fragments):
     page = "".join(fragments)
     wrapper = merge_wrappers(Wrapper.of_page(parse_page(page)), Wrapper.of_page(parse_page(page[::-1])))
-    assert all(block and block == block.strip() for block in main_blocks(parse_page(page), wrapper))
+    assert all(block and block == block.strip() for block in main_blocks(parse_page(page), Template(wrapper)))
 
 
-def test_tree_matching_keeps_order_and_parents():
-    def tree(label, *children):
-        return Wrapper(label, 1, 0, {}, [tree(child) if isinstance(child, str) else child for child in children])
+def tree(label, *children):
+    return Wrapper(label, 1, 0, 0, {}, [tree(child) if isinstance(child, str) else child for child in children])
+
+
+def largest_matching(left, right):
+    """By trying all equally long subsequences of the two nodes' children."""
+    choices = (product(combinations(left.children, n), combinations(right.children, n)) for n in range(5))
+    sizes = (sum(map(largest_matching, *choice)) for of_size in choices for choice in of_size)
+    return 1 + max(sizes) if left.label == right.label else 0
+
+
+FORESTS = st.recursive(
+    st.just([]), lambda below: st.lists(st.builds(lambda a, b: tree(a, *b), st.sampled_from("ab"), below), max_size=4)
+)
+
+
+@settings(deadline=None, database=None)
+@given(FORESTS, FORESTS)
+def test_tree_matching_equals_an_exhaustive_search(left, right):
+    def checked_size(one, other, pairs):
+        assert one.label == other.label and all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
+        return 1 + sum(checked_size(one.children[a], other.children[b], below) for a, b, below in pairs)
 
+    size, pairs = match_trees(left := tree("r", *left), right := tree("r", *right))
+    assert size == checked_size(left, right, pairs) == largest_matching(left, right)
+
+
+def test_tree_matching_keeps_order_and_parents():
     left = tree("r", "c", tree("a", "x", "y"), "b")
     right = tree("r", "a", tree("a", "y", "x", "y"), tree("c", "b"), "b")
     assert match_trees(left, right) == (5, [(1, 1, [(0, 1, []), (1, 2, [])]), (2, 3, [])])
@@ -84,14 +112,14 @@ def test_a_story_split_over_two_containers_is_whole(layout, n_words, ending):
     stories = [[f"Title {n}", prose(n, 120), prose(100 + n, n_words) + ending] for n in range(2)]
     pages = [f"{layout.format(*blocks)}<div class=y><a>{prose(n, 30)}.</a></div>" for n, blocks in enumerate(stories)]
     wrapper = merge_wrappers(*(Wrapper.of_page(parse_page(page)) for page in pages))
-    assert [main_blocks(parse_page(page), wrapper) for page in pages] == stories
+    assert [main_blocks(parse_page(page), Template(wrapper)) for page in pages] == stories
 
 
 def test_a_page_wider_than_its_wrapper_loses_no_text():
     page = "<article>" + "".join(f"<div>{number}</div>" for number in range(500))
     wrapper = Wrapper.of_page(parse_page(page)).prune()
     assert len(wrapper.children[0].children) == WRAPPER_CHILDREN
-    assert main_blocks(parse_page(page), wrapper) == list(map(str, range(500)))
+    assert main_blocks(parse_page(page), Template(wrapper)) == list(map(str, range(500)))
 
 
 @pytest.mark.parametrize("lane_trees, broadcast_bytes", [(64, 2**20), (3, 0)])
@@ -128,11 +156,79 @@ def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(pages, induce_wrappers(pages)).isEmpty()
 
 
-def test_the_job_finds_each_pages_article(spark, small_dir):
-    def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", " ", re.search("(?s)<article>(.*)</article>", page)[1]))
-        return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+def paragraphs(number: int, count: int) -> list[str]:
+    return [prose(100 * number + block, 30) + "." for block in range(count)]
+
+
+def marked_up(blocks: list[str], tag: str = "p") -> str:
+    return "".join(f"<{tag}>{block}</{tag}>" for block in blocks)
+
+
+def layouts(n: int) -> dict[str, tuple[str, list[str]]]:
+    """By host, page `n` and its article."""
+    title, body, items = f"Title {n}", paragraphs(n, 2 + n % 3), [f"{n} eggs", prose(n, 2)]
+    told, whole, gossip = f"<h1>{title}</h1>{marked_up(body)}", [title, *body], paragraphs(-n - 1, 2 + n % 5 * 3)
+    comments = "".join(f"<div class=k><div class=w>{prose(len(said), 1)}</div><p>{said}</div>" for said in gossip)
+    teaser = f"<div class=t><h3><a>{prose(n + 50, 5)}</a></h3><p>{gossip[0]}</div>"
+    return {
+        "state": (f"<div class='content has-sidebar'><h2>{title}</h2>{marked_up(body)}</div>", whole),
+        "category": (f"<div class='post category-social'>{told}</div><div class=sidebar>{gossip[0]}</div>", whole),
+        "sharing": (f"<article><h1>{title}</h1><div class='entry-content share-enabled'>{marked_up(body)}", whole),
+        "misnamed": (f"<div class=social>{marked_up(body)}</div><div id=comments>{marked_up(gossip)}</div>", body),
+        "mixed": (f"<h1>{title}</h1><div class='story sidebar-left'>{marked_up(body)}</div><p>{n}", [*whole, str(n)]),
+        "seldom": (f"<article>{told}<div class='box{' related' * (n == 3)}'>{n}</div></article>", [*whole, str(n)]),
+        "headed": (f"<header><h1>Site</h1></header><div><header><h1>{title}</h1></header>{marked_up(body)}", whole),
+        "declared": (f"<article>{told}</article><div class=c>{marked_up(gossip)}</div><div>{gossip[0]}</div>", whole),
+        "records": (f"<div class=s>{told}</div><div class=c>{comments}</div>{teaser}", whole),
+        "optional": (f"<div class=s>{told}</div>" + f"<div class=c>{marked_up(gossip, 'div')}</div>" * (n % 2), whole),
+        "refrain": (f"<article>{told}<p>Please do not feed the editors.</article>", whole),
+        "aside": (f"<div><h1>{title}</h1><p>{body[0]}<p>Story continues below.{marked_up(body[1:])}</div>", whole),
+        "recipe": (f"<div class=top>{told}</div><div class=rest><ul>{marked_up(items, 'li')}</ul>", whole + items),
+        "tie": (f"<div class=l><p>{body[0]}</div><div class=r><p>{body[0][::-1]}</div>", [body[0], body[0][::-1]]),
+        "steps": (
+            f"<div class=s>{told}</div><div class=c>{marked_up([f'<h3>{n}</h3><p>{each}' for each in gossip], 'div')}",
+            whole + [block for each in gossip for block in (str(n), each)],
+        ),
+    }
+
+
+def test_the_wrapper_tells_the_article_from_its_surroundings_in_many_layouts(spark):
+    cases = {(host, n): case for n in range(20) for host, case in layouts(n).items()}
+    blocks = ["One story", *paragraphs(0, 3)]
+    for n in range(2):
+        crawl = f"<div class=s><h1>{blocks[0]}</h1>{marked_up(blocks[1:])}</div><div class=v>Views {n}</div>"
+        cases["recrawled", n] = crawl, blocks
+    for n in range(9):
+        cases["retitled", n] = f"<div><h1>Edition {n}</h1>{marked_up(blocks)}</div>", [f"Edition {n}", *blocks]
+    pages = small_table(spark, [(n, f"//{host}", page) for (host, n), (page, _) in cases.items()], SCHEMA)
+    found = extract_main_text(pages, induce_wrappers(pages, 8)).collect()
+    assert len(found) == len(cases)
+    assert not {url for n, url, text in found if text != "\n\n".join(cases[url[2:], n][1])}
+
+
+def test_a_page_of_megabytes_is_whole():
+    blocks = paragraphs(0, 30_000)
+    assert main_blocks(parse_page(f"<nav>Home</nav><div>{marked_up(blocks)}</div>"), Template()) == blocks
+
+
+def article(page):
+    blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", " ", re.search("(?s)<article>(.*)</article>", page)[1]))
+    return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
+
+def test_the_job_finds_each_pages_article(spark, small_dir):
     pages = pq.read_table(f"{small_dir}/pages.parquet").to_pylist()
     expected = [(page["page_id"], page["url"], (text := article(page["html"])), len(text)) for page in pages]
     assert tally(page_texts(spark, small_dir)) == tally(expected)
+
+
+def test_without_telling_markup_the_job_finds_the_same_articles_by_its_wrappers_alone(spark, small_dir, tmp_path):
+    pages = pd.read_parquet(Path(small_dir).with_name("sf0.1") / "pages.parquet")
+    expected = list(zip(pages.page_id, map(article, pages.html)))
+    for number, tag in enumerate(["nav", "article", "footer"]):
+        pages.html = pages.html.str.replace(f"<{tag}>", f"<div class={'x' * number}y>").str.replace(f"/{tag}>", "/div>")
+    pages.html = pages.html.str.replace('class="ad"', "class=z")
+    pages.to_parquet(tmp_path / "pages.parquet")
+    assert tally(page_texts(spark, str(tmp_path)).select("page_id", "text")) == tally(expected)
+    unwrapped = ("\n\n".join(main_blocks(parse_page(page), Template())) for page in pages.html)
+    assert not any(text == wanted for text, (_, wanted) in zip(unwrapped, expected))
