@@ -30,8 +30,6 @@ NGRAM_SIZES = (3, 4, 5, 6)
 HASH_BITS = 22
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 SIGNIFICANT = 10.83
-# So many of the strongest n-grams are used even if too few labels make none of them significant.
-LEAST_FEATURES = 256
 # Made-up occurrences of every n-gram, shared between the classes in proportion to their sizes.
 SMOOTHING = 2.0
 
@@ -97,7 +95,7 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     return tallies.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def log_count_ratios(examples: DataFrame, least_evidence: float = SIGNIFICANT) -> tuple[np.ndarray, np.ndarray]:
     """All buckets that differ significantly between the classes, ascending, and log(P(b | toxic) / P(b | clean))."""
     counts = materialize(_document_counts(examples))
     n_clean, n_toxic = ((total or 0) + 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
@@ -106,10 +104,7 @@ def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     evidence = 2 * sum(F.col(side) * F.log(F.greatest(side, F.lit(1)) / (both * shares[side])) for side in shares)
     clean, toxic = (F.log(F.col(side) / shares[side] + SMOOTHING) for side in shares)
     ranked = counts.select("bucket", evidence.alias("evidence"), (toxic - clean).alias("ratio"))
-    chosen = ranked.where(F.col("evidence") >= SIGNIFICANT).toArrow()
-    if chosen.num_rows < LEAST_FEATURES:
-        chosen = ranked.orderBy(F.desc("evidence"), "bucket").limit(LEAST_FEATURES).toArrow()
-    chosen = chosen.sort_by("bucket")
+    chosen = ranked.where(F.col("evidence") >= least_evidence).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -156,8 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 50_000,
     Each distinct labelled text is one example, however often it was copied. The log-count ratios come from all
     examples. The coefficients are fitted, with an L2 `penalty`, on a hashed sample of at most `max_fit_rows` of them.
     Null ids and null labels teach nothing, an id with both labels is toxic, and so is a text if at least half of its
-    labelled ids are. Without examples of both classes, or without any n-gram, all texts get one score: about the share
-    of toxic examples, which is 0 if there are none.
+    labelled ids are. Without examples of both classes, or without a significant n-gram, all texts get one score: about
+    the share of toxic examples, which is 0 if there are none.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     labels = materialize(labels.groupBy("doc_id").agg(F.max("label").alias("label")))
@@ -179,7 +174,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 50_000,
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row, repeated or not: `doc_id`, `score`, and `predicted`, which is 1 from the threshold on."""
+    """Per row, repeated or not: `doc_id`, `score`, and `predicted`, which is 1 from the threshold on.
+
+    Texts of any length are read whole and a null one is empty. Other columns are ignored; an empty table gives no rows.
+    """
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

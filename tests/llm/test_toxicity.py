@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from strataline.llm.jobs import toxicity_scores
-from strataline.llm.toxicity import SMOOTHING, drop_toxic, fit_toxicity, hashed_ngrams, log_count_ratios, score_toxicity
+from strataline.llm.toxicity import (
+    SIGNIFICANT,
+    SMOOTHING,
+    drop_toxic,
+    fit_toxicity,
+    hashed_ngrams,
+    log_count_ratios,
+    score_toxicity,
+)
 from strataline.sources.tables import small_table
 from tests.llm.corpora import AWKWARD_ROWS, corpus, own_columns, prose, tally, with_clashing_columns
 
@@ -24,7 +32,7 @@ def model(spark):
 
 def test_log_count_ratios_equal_a_direct_count(spark):
     examples = [(1, f"you {INSULT} {INSULT}"), (1, INSULT.upper()), (0, "you are kind"), (0, "")]
-    buckets, ratios = log_count_ratios(small_table(spark, examples, "label int, text string"))
+    buckets, ratios = log_count_ratios(small_table(spark, examples, "label int, text string"), -math.inf)
     found = [(label, set(hashed_ngrams(text).tolist())) for label, text in examples]
     assert buckets.tolist() == sorted(set.union(*(ngrams for _, ngrams in found)))
     totals = [1 + sum(len(ngrams) for label, ngrams in found if label == side) for side in (0, 1)]
@@ -36,6 +44,30 @@ def test_log_count_ratios_equal_a_direct_count(spark):
     np.testing.assert_allclose(ratios, [math.log(chance(bucket, 1) / chance(bucket, 0)) for bucket in buckets])
 
 
+@pytest.mark.parametrize("n_texts", [25, 120])
+def test_scores_equal_a_plain_fit_with_one_rule_at_every_size(spark, n_texts):
+    texts = [f"{prose(n, 20 + n)} {INSULT * (n % 4 == 0)}" for n in range(n_texts)]
+    toxic = np.array([n % 4 == 0 or n == 7 for n in range(n_texts)])
+    buckets = np.unique(np.concatenate(list(map(hashed_ngrams, texts))))
+    counts = np.array([np.bincount(buckets.searchsorted(hashed_ngrams(text)), None, len(buckets)) for text in texts])
+    seen = np.array([(counts[~toxic] > 0).sum(axis=0), (counts[toxic] > 0).sum(axis=0)])
+    shares = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
+    is_used = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0) >= SIGNIFICANT
+    ratios = np.diff(np.log(seen / shares + SMOOTHING), axis=0)
+    scaled = counts * ratios * np.sqrt([[1000 / (len(text) + 300)] for text in texts])
+    features, penalty = np.column_stack([scaled[:, is_used], np.ones(n_texts)]), np.diag([1] * is_used.sum() + [0])
+    weights = np.zeros(len(penalty))
+    for _ in range(100):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        hessian = features.T * (chances * (1 - chances)) @ features + penalty
+        weights -= np.linalg.solve(hessian, features.T @ (chances - toxic) + penalty @ weights)
+
+    docs = corpus(spark, [(n, text, None) for n, text in enumerate(texts)])
+    model = fit_toxicity(docs, small_table(spark, list(enumerate(toxic.astype(int))), LABELS))
+    np.testing.assert_array_equal(model.buckets, buckets[is_used])
+    np.testing.assert_allclose(score_toxicity(docs, model).toPandas().sort_values("doc_id").score, chances, atol=2e-3)
+
+
 def test_every_significant_ngram_is_kept(spark):
     # Gibberish that is made up for the test, with far more different n-grams than prose has.
     toxic, clean = ("".join(np.random.default_rng(seed).choice(list("abcdefghijklmnop"), 10_000)) for seed in (0, 1))
