@@ -66,9 +66,9 @@ def heavy_winners(digests: DataFrame, n_counters: int) -> DataFrame:
 def exact_duplicate_groups(docs: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame:
     """Per row: `doc_id`, `keep_id` (the largest id with the same text), `group_size`, `kept` and `text_sha256`.
 
-    Texts are compared unchanged, and null is empty. Every row counts, and all rows that have their group's `keep_id`
-    are marked as kept. A null id wins only in a group without any other. Further columns are ignored, and an empty
-    table gives no rows.
+    Texts of any length are compared whole and unchanged, and null is empty. Every row counts, and all rows that have
+    their group's `keep_id` are marked as kept. A null id wins only in a group without any other. Further columns are
+    ignored, and an empty table gives no rows.
     """
     digests = materialize(docs.select("doc_id", _digest()))
     heavy = F.broadcast(heavy_winners(digests, n_counters))

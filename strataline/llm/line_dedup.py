@@ -206,6 +206,7 @@ class LineIndex:
 
         Texts are split at line feeds, and a null or empty text is one empty line. Lines with an empty key always stay.
         The documents need not be members. Null ids and repeated rows get their rows, and other columns are ignored.
+        Texts and lines of any length are read whole, and an empty table gives no rows.
         """
 
         def with_text(lines: Column) -> Column:
@@ -223,5 +224,8 @@ class LineIndex:
 
 
 def index_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> LineIndex:
-    """The index of a corpus, in which keys found in at least `min_documents` documents are common."""
+    """The index of a corpus, in which keys found in at least `min_documents` documents are common.
+
+    That of an empty table has no common key.
+    """
     return LineIndex.empty(docs.sparkSession, min_documents).insert(docs)

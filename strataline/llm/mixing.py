@@ -83,7 +83,8 @@ def plan_mix(
     in code point order, null last. The sources share `fraction` of all words, but none gives more than `max_repeats`
     times its own. Null is a source of its own, a null text has size 0, and a source without words gives nothing.
     Null ids and repeated rows are drawn like any others. Ties in size are ordered by a seeded hash, so reruns agree
-    however the rows are partitioned. Other columns are ignored, and an empty table gives no rows.
+    however the rows are partitioned. Texts of any length are counted and taken whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     drawn = _draw(docs.select("doc_id", "text", "source"), weights, fraction, max_repeats, seed)
     taken, source = F.col("size") * F.col("copies"), F.col("source.name")

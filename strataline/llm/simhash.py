@@ -146,7 +146,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits. Null and wordless texts have fingerprint 0 and link
     like any other. Rows are grouped by their texts alone, also if ids repeat. A null id never names a component unless
-    the component has no other. Further columns are ignored, and an empty table gives no rows.
+    the component has no other. Texts of any length are read whole. Further columns are ignored, and an empty table
+    gives no rows.
     """
     return _with_leaders(docs.select("doc_id", "text"), shingle_words, max_distance).select(
         "row_key.doc_id",

@@ -1,9 +1,13 @@
 import math
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
-from strataline.llm.mixing import mix_sources, plan_mix
+from strataline.functions.hashing import SEED, random_order
+from strataline.llm.jobs import source_mix
+from strataline.llm.mixing import COPY_UNITS, mix_sources, plan_mix
 from tests.llm.corpora import AWKWARD_ROWS, corpus, own_columns, prose, tally
 
 SOURCES = ["Z"] * 5 + ["a"] * 200 + ["b"] * 30 + ["é"] * 40 + [None] * 25
@@ -35,6 +39,23 @@ def test_sources_come_near_their_targets_however_rows_are_partitioned(spark, man
     assert tally(plan_mix(corpus(spark, ROWS[::-1], 1), (5, 2, 1))) == tally(plan)
 
 
+def test_the_job_draws_what_a_plain_loop_draws(spark, small_dir):
+    draws = {
+        "order": random_order(SEED, "mixing order", "doc_id", "text"),
+        "offset": random_order(SEED, "mixing offset", F.struct("source")),
+    }
+    docs, expected = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns(draws).toPandas(), []
+    docs["words"] = [len(text.encode().split()) for text in docs.text]
+    sizes = docs.groupby("source").words.sum().to_dict()
+    targets = plain_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+    for source, own in docs.sort_values(["words", "order"]).groupby("source"):
+        line = int(own.offset.iloc[0]) % COPY_UNITS / COPY_UNITS
+        for doc in own.itertuples():
+            start, line = line, line + targets[source] / sizes[source]
+            expected.append((doc.doc_id, doc.words * (math.floor(line) - math.floor(start))))
+    assert tally(source_mix(spark, small_dir).select("doc_id", "taken")) == tally(expected)
+
+
 def test_the_mix_emits_the_planned_copies_of_awkward_rows(awkward):
     weights = {"a": 1, "b": 1, "c": 1, None: 1}
     plan = plan_mix(awkward, weights).collect()

@@ -49,5 +49,20 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypat
     assert corpus_pipeline.run(spark, data_dir, outputs.root).count() == len(mixed)
 
 
+def test_a_rerun_on_other_input_builds_every_stage_again(spark, tmp_path, monkeypatch):
+    def stage(spark, docs, data_dir):
+        built.append(data_dir)
+        return docs
+
+    def run(data_dir):
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).count()
+
+    built, (few, more) = [], (write_tables(spark, tmp_path / str(n_rows), ROWS[:n_rows]) for n_rows in (3, 5))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    assert [run(few), run(few), run(more), run(more)] == [3, 3, 5, 5] and built == [few, few, more, more]
+    small_table(spark, [(7, 1)], "doc_id long, toxic int").write.parquet(f"{more}/labels.parquet", "append")
+    assert run(more) == 5 and len(built) == 6
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from strataline.llm.components import connected_components
+from strataline.llm.jobs import near_duplicates
 from strataline.llm.simhash import (
     close_pairs,
     drop_near_duplicates,
@@ -98,3 +99,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(no_documents):
     assert near_duplicate_groups(no_documents).isEmpty()
+
+
+def test_the_job_equals_comparing_all_documents(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()
+    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
+    groups = groups_of(prints.values(), all_close_pairs(prints.values(), 2))
+    firsts = {value: min(doc_id for doc_id in prints if prints[doc_id] in group) for value, group in groups.items()}
+    expected = [(doc_id, f"{value:016x}", firsts[value]) for doc_id, value in prints.items()]
+    assert tally(near_duplicates(spark, tiny_dir)) == tally(expected) and len(set(firsts.values())) < len(docs)
