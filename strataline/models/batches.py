@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 from collections.abc import Callable, Iterable, Iterator
 
@@ -10,6 +11,19 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# More objects than a task leaves behind, and far fewer than importing NumPy, pandas and Arrow does.
+_MODULE_OBJECTS = 20_000
+
+
+def freeze_modules() -> None:
+    """Exempt a worker's imported modules from garbage collection.
+
+    Spark's workers collect after every task. Walking through those modules takes ten times as long as a short pass.
+    """
+    if len(gc.get_objects()) > _MODULE_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -72,12 +86,6 @@ def softmax(margins: np.ndarray, axis: int) -> np.ndarray:
     return odds / odds.sum(axis, keepdims=True)
 
 
-def summable(values: np.ndarray, bound: float) -> np.ndarray:
-    """Round values to the finest grid on which every sum up to `bound` is exact, and so the same in any order."""
-    unit = np.spacing(4.0 * max(bound, 1e-100))
-    return np.rint(values / unit) * unit
-
-
 def mix(seeds: np.ndarray | int, salt: np.ndarray | int) -> np.ndarray:
     """New 64-bit seeds from seeds and salts, by the SplitMix64 finalizer."""
     seeds, salt = (np.atleast_1d(part).astype(np.uint64, copy=False) for part in (seeds, salt))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.models.base import TrainingSet
-from strataline.models.batches import arrays_of, arrays_row, to_matrix
+from strataline.models.batches import arrays_of, arrays_row, freeze_modules, to_matrix
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
@@ -34,12 +34,11 @@ _KEYED_ARRAYS = "key long, block_no long, arrays binary"
 
 
 class Block(NamedTuple):
-    """Rows in a fixed order: a random seed per row, the encoded features, the labels and a learner's own state."""
+    """Rows in a fixed order: a random seed per row, the encoded features and the labels."""
 
     seeds: np.ndarray
     features: np.ndarray
     labels: np.ndarray
-    state: np.ndarray | None = None
 
 
 def row_seed() -> Column:
@@ -51,7 +50,7 @@ def _add_up(partial_sums: pa.Table) -> Arrays:
     by_block = dict(zip(partial_sums["block_no"].to_pylist(), arrays_of(partial_sums)))
     totals, *others = (by_block[block_no] for block_no in sorted(by_block))
     for sums in others:
-        totals = [total.astype(np.float64, copy=False) for total in totals]
+        totals = [total.astype(np.promote_types(total.dtype, np.int64), copy=False) for total in totals]
         for total, addend in zip(totals, sums):
             total += addend
     return totals
@@ -101,6 +100,7 @@ class Blocks:
         """The keyed arrays that `produce` makes of each block, as rows of `key`, `block_no` and `arrays`."""
 
         def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            freeze_modules()
             for batch in batches:
                 for block_no, block in zip(batch["block_no"].to_pylist(), arrays_of(batch)):
                     for key, arrays in produce(Block(*block)):
@@ -108,11 +108,6 @@ class Blocks:
 
         return self.frame.mapInArrow(visit, _KEYED_ARRAYS)
 
-    def with_state(self, compute: Callable[[Block], np.ndarray]) -> Blocks:
-        """New blocks with another `state`, checkpointed so that later passes need not compute it again."""
-        updated = self.flat_map(lambda block: [(0, block._replace(state=compute(block)))])
-        return Blocks(materialize(updated.drop("key")), self.count)
-
     def _partial_sums(self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]]) -> DataFrame:
         """The blocks' keyed measurements, added up in stages until no key has more than `FAN_IN` rows."""
 

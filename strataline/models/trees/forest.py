@@ -15,8 +15,9 @@ from strataline.functions.hashing import SEED
 from strataline.models.base import TrainingSet
 from strataline.models.batches import mix
 from strataline.models.blocks import row_seed
+from strataline.models.exact_sums import ExponentBins
 from strataline.models.trees.binning import BinnedSet
-from strataline.models.trees.growth import Bags, grow, trees_per_wave
+from strataline.models.trees.growth import MOST_DRAWS, Bags, grow
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.splits import FOREST_BINS, SplitRules
 from strataline.models.trees.voting import SEED_COLUMN, VOTE_COLUMN, Voters, vote_by_broadcast, vote_by_shuffle
@@ -26,6 +27,13 @@ from strataline.sources.storage import materialize
 UNLIMITED_DEPTH = 1000
 
 
+def _label_exponents(binned: BinnedSet) -> list[int]:
+    """The exponent bins in which any label has digits, highest first."""
+    bins = ExponentBins.for_sums(MOST_DRAWS * binned.train.n_rows, np.abs(binned.train.score_range).max())
+    occupied = binned.blocks.flat_map(lambda block: [(exponent, []) for exponent in bins.split(block.labels)])
+    return sorted(occupied.agg(F.collect_set("key")).first()[0], reverse=True)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Settings of a tree ensemble whose members are averaged.
@@ -33,6 +41,7 @@ class Forest:
     `max_features` limits each split's choice to "sqrt", "log2", "all" or a share of the features.
     With `bootstrap`, each tree draws about `row_share` of the rows with replacement. It sees `feature_share` of the
     features. `random_cuts` tries one random threshold per feature instead of all. `balanced` applies to classes.
+    Thresholds lie between `n_bins` quantile bins per feature, at most 256. Finer ones cost time in proportion.
     """
 
     n_trees: int = 100
@@ -46,6 +55,7 @@ class Forest:
     random_cuts: bool = False
     balanced: bool = True
     seed: int = SEED
+    n_bins: int = FOREST_BINS
 
     @property
     def depth_limit(self) -> int:
@@ -63,7 +73,7 @@ class Forest:
         return Bags(mix(mix(self.seed, 0), np.arange(self.n_trees)), self.row_share if self.bootstrap else None)
 
     def fit(self, train: TrainingSet) -> ForestModel:
-        return self._grow(BinnedSet.of(train, FOREST_BINS), materialize)
+        return self._grow(BinnedSet.of(train, self.n_bins), materialize)
 
     @contextmanager
     def on_trial(self, binned: BinnedSet) -> Iterator[ForestModel]:
@@ -88,18 +98,17 @@ class Forest:
             min_split=self.min_split,
             min_leaf=self.min_leaf,
             random_cuts=self.random_cuts,
-            label_bound=max(1.0, self.row_share) * binned.train.n_rows * np.abs(binned.train.score_range).max(),
+            n_bins=binned.edges.shape[1] + 1,
+            label_exponents=[] if binned.train.n_classes else _label_exponents(binned),
         )
 
     def _grow(self, binned: BinnedSet, keep: Callable[[DataFrame], DataFrame]) -> ForestModel:
         """Several waves are always checkpointed, so that one's copies of the rows are gone before the next begins."""
-        bags, rules, size = self.bags(), self._rules(binned), trees_per_wave(binned.train)
-        roots, waves = [], []
-        for first in range(0, self.n_trees, size):
-            own_rules = rules._replace(tree_features=rules.tree_features[first : first + size])
-            own_roots, parts = grow(binned, bags.of_wave(first, size), own_rules)
-            roots.append(own_roots._replace(tree=own_roots.tree + first, children=own_roots.children + first))
-            waves.append(Wave(first, own_roots.size, keep(parts) if size >= self.n_trees else materialize(parts)))
+        roots, waves, first = [], [], 0
+        for own, parts in grow(binned, self.bags(), self._rules(binned)):
+            roots.append(own._replace(tree=own.tree + first, children=own.children + first))
+            waves.append(Wave(first, own.size, keep(parts) if own.size == self.n_trees else materialize(parts)))
+            first += own.size
         return ForestModel(self, Trees(binned.edges, Nodes.join(roots), waves), binned.train.score_range)
 
 

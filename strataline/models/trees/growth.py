@@ -1,9 +1,9 @@
 """Growing a forest as two kinds of Spark job, after Panda et al., "PLANET" (VLDB 2009).
 
-The top of the trees, the roots and every node with many rows, is grown level by level for a wave of trees: each
+The top of the trees, the roots and every node with many rows, is grown level by level for all trees at once: each
 block makes histograms, Spark sums them per node, and the reducers choose the splits. The nodes below are dealt into
-parts of bounded size. One shuffle brings each part's rows together, and a task grows its subtrees to the end. So
-the number of passes does not depend on the depth of the trees.
+parts of bounded size. One shuffle brings each part's rows together, and a task grows its subtrees to the end. Only
+that copies rows, so only that is done in waves of trees, and a tree that ends within its top takes no room in a wave.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ MOST_PART_BYTES = 96 * 2**20
 MEMBERS_AT_ONCE = 400_000
 # The copies of the rows that a wave of trees may need. A wave has at least one tree, and so one copy.
 WAVE_BYTES = 8 * 2**30
+# The histograms that one block may send in one pass. A level that needs more takes several.
+PASS_BYTES = 2**30
+# The size up to which trees share one top, which every task of a pass receives.
+TOP_BYTES = 64 * 2**20
 MOST_DRAWS = 12
 NO_PART = -1
 
@@ -72,6 +76,12 @@ class Top(NamedTuple):
     def leaves_of(self, part: int) -> np.ndarray:
         return np.flatnonzero(self.part_of == part)
 
+    def as_seen_by(self, part: int, subtrees: Nodes | None = None) -> Nodes:
+        """The top with the subtrees of one part, or of `NO_PART`, in which only that part's nodes have a value."""
+        nodes = self.nodes.extended([] if part == NO_PART else [(self.leaves_of(part), subtrees)])
+        nodes.value[np.flatnonzero(self.part_of != part)] = 0
+        return nodes
+
     def rows_by_part(self, row: np.ndarray, leaf: np.ndarray, n_rows: int) -> Iterator[tuple[int, np.ndarray]]:
         """From pairs of a row and the leaf that it reached, the distinct rows that each part needs."""
         pairs = np.sort(self.part_of.take(leaf) * np.int64(n_rows) + row, kind="stable")
@@ -140,20 +150,35 @@ def _split_across_cluster(
         some = nodes.pick(slice(start, start + sums[0].shape[-1]))
         # Class counts that single precision can hold are judged in it, just as they would be inside a task.
         fits_single = rules.classifies and sums[0].sum(axis=(0, 1)).max() < 2**24
-        histogram = sums[0].astype(np.float32 if fits_single else np.float64)
+        histogram = sums[0].astype(np.float32 if fits_single else rules.stats_type)
         return rules.best_splits(some, rules.candidates(some), histogram)
 
     return Splits.join(blocks.reduce_by_key(histograms, choose))
 
 
+def _node_bytes(rules: SplitRules) -> int:
+    """About what a node takes in `Nodes` and `OpenNodes` together."""
+    return 56 + 12 * rules.n_stats
+
+
 def _grow_top(
-    blocks: Blocks, bags: Bags, rules: SplitRules, nodes: OpenNodes, part_rows: float, trees_per_run: int
-) -> tuple[Top, OpenNodes]:
-    """Split the roots and then every node with over `part_rows` rows. Also returns all nodes of the top as open."""
+    blocks: Blocks, bags: Bags, rules: SplitRules, part_rows: float, trees_per_run: int
+) -> tuple[Nodes, OpenNodes] | None:
+    """Split the roots and then every node with over `part_rows` rows. Also returns all nodes of the top as open.
+
+    Gives up as soon as several trees together outgrow `TOP_BYTES`.
+    """
+    n_trees = len(bags.tree_seeds)
+    no_rows = np.zeros((n_trees, rules.n_stats), rules.stats_type)
+    nodes = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, no_rows)
+    nodes_per_pass = max(1, PASS_BYTES // (8 * rules.n_bins * rules.n_stats * rules.n_candidates))
     levels, opened, first, large = [], [], 0, np.arange(nodes.size)
     while len(large):
         so_far = Top(Nodes.join([*levels, rules.as_leaves(nodes, first)]), np.arange(0), trees_per_run)
-        splits = _split_across_cluster(blocks, bags, rules, so_far, first + large, nodes.pick(large))
+        splits = Splits.join(
+            _split_across_cluster(blocks, bags, rules, so_far, first + some, nodes.pick(some))
+            for some in np.array_split(large, math.ceil(len(large) / nodes_per_pass))
+        )
         # What a root holds is known only after its pass.
         nodes.stats[large] = splits.left + splits.right
         splits.gain[~rules.may_split(nodes.pick(large))] = 0
@@ -161,12 +186,11 @@ def _grow_top(
         level, nodes = rules.apply(nodes, first, large, splits)
         levels.append(level)
         first += level.size
+        if n_trees > 1 and (first + nodes.size) * _node_bytes(rules) > TOP_BYTES:
+            return None
         large = np.flatnonzero(rules.may_split(nodes) & (rules.row_counts(nodes.stats) > part_rows))
         large = large[nodes.tree[large].argsort(kind="stable")]
-    top = Nodes.join([*levels, rules.as_leaves(nodes, first)])
-    every_node = OpenNodes(*map(np.concatenate, zip(*opened, nodes)))
-    unfinished = top.is_leaf() & rules.may_split(every_node) & (top.depth > 0) & (top.n_rows <= part_rows)
-    return Top(top, _deal_into_parts(top, unfinished, part_rows, trees_per_run), trees_per_run), every_node
+    return Nodes.join([*levels, rules.as_leaves(nodes, first)]), OpenNodes(*map(np.concatenate, zip(*opened, nodes)))
 
 
 def _deal_into_parts(top: Nodes, unfinished: np.ndarray, part_rows: float, trees_per_run: int) -> np.ndarray:
@@ -202,22 +226,51 @@ def _grow_subtrees(blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, node
     return routed.repartitionById(n_parts, "key").groupBy("key").applyInArrow(grow_part, SUBTREE_SCHEMA)
 
 
-def trees_per_wave(train: TrainingSet) -> int:
-    return max(1, WAVE_BYTES // (train.n_rows * (train.n_features + WORKING_BYTES)))
-
-
-def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> tuple[Nodes, DataFrame]:
-    """The roots of one wave of trees and the table of its parts, which is not yet computed."""
-    train, n_trees = binned.train, len(bags.tree_seeds)
-    least_rows = LEAST_PART_TALLIES / rules.n_candidates
-    most_rows = MOST_PART_BYTES / (train.n_features + WORKING_BYTES)
-    n_tasks = task_count(train.rows, n_trees * train.n_rows, least_rows, most_rows)
-    part_rows = n_trees * train.n_rows / n_tasks
-    trees_per_run = math.ceil(n_trees / (n_tasks * math.ceil(part_rows / MEMBERS_AT_ONCE)))
-
-    roots = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, np.zeros((n_trees, rules.n_stats)))
-    top, nodes = _grow_top(binned.blocks, bags, rules, roots, part_rows, trees_per_run)
-    stored = write_arrays([*top.nodes, top.part_of, np.array(trees_per_run)])
-    of_top = small_table(train.rows.sparkSession, [(NO_PART, len(stored), stored)], SUBTREE_SCHEMA)
-    parts = _grow_subtrees(binned.blocks, bags, rules, top, nodes).union(of_top)
-    return rules.as_leaves(nodes.pick(slice(n_trees)), 0), parts
+def _of_trees(bags: Bags, rules: SplitRules, trees: range) -> tuple[Bags, SplitRules]:
+    return bags.of_wave(trees.start, len(trees)), rules._replace(tree_features=rules.tree_features[trees])
+
+
+def _waves(copied_rows: np.ndarray, wave_rows: int) -> Iterator[range]:
+    """Runs of at least one tree that copy at most `wave_rows` rows, given how many each tree copies."""
+    first = 0
+    while first < len(copied_rows):
+        wave = range(first, first + max(1, copied_rows[first:].cumsum().searchsorted(wave_rows, "right")))
+        yield wave
+        first = wave.stop
+
+
+def _parts_table(blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, nodes: OpenNodes) -> DataFrame:
+    stored = write_arrays([*top.nodes, top.part_of, np.array(top.trees_per_run)])
+    of_top = small_table(blocks.frame.sparkSession, [(NO_PART, len(stored), stored)], SUBTREE_SCHEMA)
+    return of_top if (top.part_of == NO_PART).all() else _grow_subtrees(blocks, bags, rules, top, nodes).union(of_top)
+
+
+def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> Iterator[tuple[Nodes, DataFrame]]:
+    """For one wave of trees after another, their roots and the table of their parts, which is not yet computed."""
+    train, n_trees, row_bytes = binned.train, len(bags.tree_seeds), binned.train.n_features + WORKING_BYTES
+    wave_rows = WAVE_BYTES // row_bytes
+    wave_trees = min(n_trees, max(1, wave_rows // train.n_rows))
+    least_rows, most_rows = LEAST_PART_TALLIES / rules.n_candidates, MOST_PART_BYTES / row_bytes
+    n_tasks = task_count(train.rows, wave_trees * train.n_rows, least_rows, most_rows)
+    part_rows = wave_trees * train.n_rows / n_tasks
+    trees_per_run = math.ceil(wave_trees / (n_tasks * math.ceil(part_rows / MEMBERS_AT_ONCE)))
+
+    def in_waves(shared: tuple[Bags, SplitRules], top: Nodes, nodes: OpenNodes) -> Iterator[tuple[Nodes, DataFrame]]:
+        n_rows = rules.row_counts(nodes.stats)
+        unfinished = top.is_leaf() & rules.may_split(nodes) & (top.depth > 0) & (n_rows <= part_rows)
+        for wave in _waves(np.bincount(top.tree, n_rows * unfinished).clip(max=train.n_rows), wave_rows):
+            own, is_own = top.of_trees(wave)
+            own_top = Top(own, _deal_into_parts(own, unfinished[is_own], part_rows, trees_per_run), trees_per_run)
+            opened = nodes.pick(is_own)._replace(tree=own.tree)
+            parts = _parts_table(binned.blocks, *_of_trees(*shared, wave), own_top, opened)
+            yield rules.as_leaves(opened.pick(slice(len(wave))), 0), parts
+
+    likely_nodes = min(2 ** (rules.max_depth + 1), 4 * math.ceil(train.n_rows / part_rows))
+    waiting, n_sharing = range(n_trees), max(1, TOP_BYTES // (likely_nodes * _node_bytes(rules)))
+    while sharing := waiting[:n_sharing]:
+        shared = _of_trees(bags, rules, sharing)
+        if grown := _grow_top(binned.blocks, *shared, part_rows, trees_per_run):
+            yield from in_waves(shared, *grown)
+            waiting = waiting[n_sharing:]
+        else:
+            n_sharing = math.ceil(len(sharing) / 2)

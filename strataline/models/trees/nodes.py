@@ -68,6 +68,12 @@ class Nodes(NamedTuple):
         cut[stops], children[stops] = NO_CUT, pointing_to_themselves(stops)
         return self._replace(cut=cut, children=children)
 
+    def of_trees(self, trees: range) -> tuple[Nodes, np.ndarray]:
+        """A run of these trees, numbered from 0, and which of the nodes they are."""
+        is_own = (self.tree >= trees.start) & (self.tree < trees.stop)
+        own, numbers = Nodes(*(array[is_own] for array in self)), is_own.cumsum(dtype=np.int32) - 1
+        return own._replace(tree=own.tree - trees.start, children=numbers[own.children]), is_own
+
     def extended(self, subtrees: Iterable[tuple[np.ndarray, Nodes]]) -> Nodes:
         """These trees with some leaves replaced by subtrees, given as the leaves' numbers and their replacements."""
         top = Nodes.join([self])

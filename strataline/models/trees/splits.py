@@ -1,7 +1,7 @@
 """Choosing splits from histograms. The same rules serve sums from the whole cluster and rows within one task.
 
-The statistics of a set of rows are its count per class, or its count and its label sum. A row counts as often as
-its tree drew it. Gini impurity and squared error share one formula for the gain of a split.
+The statistics of a set of rows are its count per class, or its count and the digits of its exact label sum. A row
+counts as often as its tree drew it. Gini impurity and squared error share one formula for the gain of a split.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from strataline.models.batches import mix, summable, uniform
+from strataline.models.batches import mix, uniform
 from strataline.models.blocks import Arrays, Block
+from strataline.models.exact_sums import digits_in, to_double
 from strataline.models.trees.binning import NO_CUT, accumulate_bins
 from strataline.models.trees.nodes import Nodes, pointing_to_themselves
 
-# A node's occupied bins must fit in one 64-bit word.
 FOREST_BINS = 64
 # Nodes are taken in runs whose histogram stays in the processor's cache.
 HISTOGRAM_CELLS = 400_000
@@ -26,6 +26,7 @@ TIE_TOLERANCE = 1e-4
 
 _LEFT_SEED, _RIGHT_SEED, _FEATURE_DRAW, _CUT_DRAW = range(4)
 _TINY = 1e-12
+_WORD_BITS = 64
 
 
 class OpenNodes(NamedTuple):
@@ -72,7 +73,7 @@ class Splits(NamedTuple):
 class SplitRules(NamedTuple):
     """A forest's limits, the features that each of its trees sees, and class weights unless it is a regression.
 
-    No sum of a regression's labels can exceed `label_bound`.
+    A regression's labels are summed in the bins of `label_exponents`, highest first.
     """
 
     tree_features: np.ndarray
@@ -82,7 +83,8 @@ class SplitRules(NamedTuple):
     min_split: int
     min_leaf: int
     random_cuts: bool
-    label_bound: float
+    n_bins: int
+    label_exponents: list[int]
 
     @property
     def classifies(self) -> bool:
@@ -90,7 +92,11 @@ class SplitRules(NamedTuple):
 
     @property
     def n_stats(self) -> int:
-        return len(self.class_weights) if self.classifies else 2
+        return len(self.class_weights) if self.classifies else 1 + len(self.label_exponents)
+
+    @property
+    def stats_type(self) -> type:
+        return np.float64 if self.classifies else np.int64
 
     def row_counts(self, stats: np.ndarray) -> np.ndarray:
         """Here and below, statistics lie along the second axis."""
@@ -99,7 +105,8 @@ class SplitRules(NamedTuple):
     def _weigh(self, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight, and the weight per class or the label sum."""
         if not self.classifies:
-            return stats[:, 0], stats[:, 1:]
+            digits = dict(zip(self.label_exponents, stats.swapaxes(0, 1)[1:]))
+            return stats[:, 0].astype(np.float64), to_double(digits)[:, None]
         sums = stats * self.class_weights.astype(stats.dtype).reshape(-1, *[1] * (stats.ndim - 2))
         return sums.sum(axis=1), sums
 
@@ -122,10 +129,10 @@ class SplitRules(NamedTuple):
         needs the nodes largest first.
         """
         starts, first = members.node.searchsorted(np.arange(nodes.size + 1)), 0
-        at_once = max(FOREST_BINS, HISTOGRAM_CELLS // (self.n_stats * len(candidates)))
-        precision = np.float32 if self.classifies else np.float64
+        at_once = max(self.n_bins, FEW_MEMBERS, HISTOGRAM_CELLS // (self.n_stats * len(candidates)))
+        precision = np.float32 if self.classifies else np.int64
         while first < nodes.size:
-            height = starts[first + 1] - starts[first] if by_rank else FOREST_BINS
+            height = starts[first + 1] - starts[first] if by_rank else self.n_bins
             run = slice(first, min(first + at_once // height, nodes.size))
             histogram = np.zeros((height, self.n_stats, len(candidates), run.stop - first), precision)
             for start in range(starts[first], starts[run.stop], at_once):
@@ -135,8 +142,9 @@ class SplitRules(NamedTuple):
                 if self.classifies:
                     amounts = [(block.labels.take(row).astype(np.intp), draws)]
                 else:
-                    amounts = [(0, draws), (1, draws * summable(block.labels.take(row), self.label_bound))]
-                _tally(histogram, _ranks(bins, sizes) if by_rank else bins, node - first, amounts)
+                    digits = digits_in(block.labels.take(row), self.label_exponents)
+                    amounts = list(enumerate([draws, *(draws * each for each in digits)]))
+                _tally(histogram, _ranks(bins, sizes, self.n_bins) if by_rank else bins, node - first, amounts)
             yield run, histogram
             first = run.stop
 
@@ -166,7 +174,7 @@ class SplitRules(NamedTuple):
         rows_left = self.row_counts(left)
         gains = self._gains(left, rows_left)
         if self.random_cuts:
-            gains *= np.arange(FOREST_BINS)[:, None, None] == self._drawn_cuts(nodes, candidates, rows_left)
+            gains *= np.arange(self.n_bins)[:, None, None] == self._drawn_cuts(nodes, candidates, rows_left)
 
         node, winner = np.arange(nodes.size), _first_best(gains.max(axis=0))
         cut = _first_best(gains[:, winner, node])
@@ -174,7 +182,7 @@ class SplitRules(NamedTuple):
             # Empty bins after the cut are shared between the sides, which leaves unseen values the widest margin.
             cut = (cut + (rows_left[:, winner, node] <= rows_left[cut, winner, node]).sum(axis=0) - 1) // 2
 
-        left_side = left[cut, :, winner, node].astype(np.float64)
+        left_side = left[cut, :, winner, node].astype(self.stats_type)
         sides = left_side, left[-1, :, winner, node] - left_side
         return Splits(candidates[winner, node], cut.astype(np.uint8), gains[cut, winner, node], *sides)
 
@@ -238,11 +246,15 @@ def _first_best(gains: np.ndarray) -> np.ndarray:
     return (gains >= gains.max(axis=0) * (1 - TIE_TOLERANCE)).argmax(axis=0)
 
 
-def _ranks(bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _ranks(bins: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.ndarray:
     """Per candidate and member, how many of its node's occupied bins lie below its own. A bit stands for a bin."""
-    bits = np.uint64(1) << bins
-    occupied = np.bitwise_or.reduceat(bits, sizes.cumsum() - sizes, axis=1)
-    return np.bitwise_count(occupied.repeat(sizes, axis=1) & (bits - 1))
+    ranks = 0
+    for first in range(0, n_bins, _WORD_BITS):
+        # A bin beyond this word has no bit in it, and so counts all of the word's bins. One before it counts none.
+        bits = np.uint64(1) << bins - first
+        occupied = np.bitwise_or.reduceat(bits, sizes.cumsum() - sizes, axis=1)
+        ranks = ranks + np.bitwise_count(occupied.repeat(sizes, axis=1) & (bits - 1)) * (bins >= first)
+    return ranks
 
 
 def _tally(histogram: np.ndarray, bins: np.ndarray, node: np.ndarray, amounts: list[tuple]) -> None:
