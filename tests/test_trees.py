@@ -3,15 +3,23 @@
 import math
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from strataline.models import blocks
+from strataline.models import blocks, passes
 from strataline.models.batches import arrays_of, softmax
+from strataline.models.ensembles import VotingModel
+from strataline.models.exact_sums import ExponentBins
+from strataline.models.experiments import Experiment
+from strataline.models.importance import shuffled_scores
 from strataline.models.store import load_model, save_model
-from strataline.models.trees import boosting, growth, splits, voting
+from strataline.models.trees import boosting, detours, growth, shapley, splits, voting
+from strataline.models.trees import forest as forest_module
 from strataline.models.trees import waves as tree_waves
 from strataline.models.trees.binning import bin_edges, to_bins
 from strataline.models.trees.boosting import Boosting
@@ -21,8 +29,9 @@ from strataline.models.trees.shapley import expected_scores, with_shapley_values
 from strataline.models.trees.single import DecisionTree
 from strataline.session import concurrently
 from strataline.sources.outputs import OutputFolder
+from strataline.sources.storage import shared_folder
 from tests.examples import as_rows, blobs, column_matrix, rings, scores, training_set, waves
-from tests.helpers import macro_f1, r_squared
+from tests.helpers import assert_same_rows, macro_f1, r_squared
 
 LEARNERS = {
     "forest": Forest(n_trees=30),
@@ -43,7 +52,8 @@ def as_if_large(monkeypatch):
             growth: {"MOST_PART_BYTES": 15_000, "WAVE_BYTES": 250_000},
             splits: {"HISTOGRAM_CELLS": 800},
             tree_waves: {"BROADCAST_BYTES": 8_000, "VISITOR_BYTES": 2_000},
-            boosting: {"STEPS_PER_CHECKPOINT": 3, "TALLIES_AT_ONCE": 100, "HISTOGRAM_CELLS": 1_000},
+            boosting: {"TALLIES_AT_ONCE": 100, "HISTOGRAM_CELLS": 1_000},
+            passes: {"UPDATES_PER_CHECKPOINT": 3},
         }.items():
             for name, value in limits.items():
                 monkeypatch.setattr(module, name, value)
@@ -100,6 +110,17 @@ def test_one_tree_equals_the_brute_force_tree(spark):
     np.testing.assert_allclose(scores(spark, model, features), expected, atol=1e-3)
 
 
+@pytest.mark.parametrize("n_bins", [8, 256])
+def test_coarse_and_fine_thresholds_give_the_brute_force_tree(spark, n_bins):
+    single = Forest(n_trees=1, max_depth=6, min_leaf=6, max_features="all", bootstrap=False, n_bins=n_bins)
+    features, targets = waves(200)
+    model = single.fit(training_set(spark, features, targets))
+    bins = to_bins(model.trees.edges, features)
+    assert bins.max() == 7 if n_bins == 8 else bins.max() > 128
+    expected = greedy_tree(bins, targets[:, None], np.ones(200), 6, 6)
+    np.testing.assert_allclose(scores(spark, model, features), expected, 1e-6)
+
+
 def test_full_depth_trees_on_many_features_reproduce_their_targets(spark):
     chance = np.random.default_rng(0)
     features, targets = chance.normal(size=(200, 300)), chance.lognormal(size=200)
@@ -110,13 +131,14 @@ def test_full_depth_trees_on_many_features_reproduce_their_targets(spark):
 @pytest.mark.parametrize(
     "settings", [{}, {"random_cuts": True, "bootstrap": False}, {"feature_share": 0.5, "min_leaf": 3}]
 )
-def test_large_data_path_grows_and_scores_the_same_forest(spark, as_if_large, settings):
+def test_large_data_path_grows_and_scores_the_same_forest(spark, as_if_large, monkeypatch, settings):
     learner, train, (unseen, _) = Forest(n_trees=7, **settings), training_set(spark, *blobs(600), 3), blobs(200, 1)
     small = learner.fit(train)
     expected = [scores(spark, model, unseen) for model in (small, small.cut_back(n_trees=4, max_depth=3, min_split=40))]
     as_if_large()
+    monkeypatch.setattr(growth, "WAVE_BYTES", 190_000)
     large = learner.fit(train)
-    assert large.trees.whole is None and top_size(large) > 2 * top_size(small) and len(large.trees.waves) == 2
+    assert large.trees.whole is None and top_size(large) > 2 * top_size(small) and len(large.trees.waves) in (2, 3)
     for model, wanted in zip((large, large.cut_back(n_trees=4, max_depth=3, min_split=40)), expected):
         np.testing.assert_allclose(scores(spark, model, unseen), wanted, atol=1e-12)
 
@@ -223,6 +245,41 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, as_if_large, mo
     np.testing.assert_allclose(by_part.reshape(expected.shape), expected, atol=1e-5)
 
 
+def test_shapley_values_of_a_wide_forest_that_was_cut_back_add_up(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    features, unseen = chance.normal(size=(400, 300)), chance.normal(size=(50, 300))
+    train = training_set(spark, features, features[:, :9].sum(axis=1))
+    model = Forest(n_trees=4).fit(train).cut_back(n_trees=3, min_split=5)
+    monkeypatch.setattr(shapley, "TILE_ROWS", 16)
+    monkeypatch.setattr(shapley, "SPLITS_AT_ONCE", 10)
+    found = column_matrix(with_shapley_values(model, as_rows(spark, unseen)), "shapley")
+    np.testing.assert_allclose(found.sum(1) + expected_scores(model), scores(spark, model, unseen)[:, 0], atol=1e-4)
+
+
+def test_detours_give_the_scores_of_rescoring_every_copy(spark, as_if_large, monkeypatch):
+    learner, train = Forest(n_trees=7), training_set(spark, *blobs(600), 3)
+    rows = as_rows(spark, *blobs(150, 1)).selectExpr("*", "string(int(label)) AS actual", "'validation' AS split_name")
+    experiment, model = Experiment(rows, train, list("abcd"), list("012")), learner.fit(train)
+    expected = shuffled_scores(experiment, VotingModel({"only": model}), n_repeats=3).toArrow()
+    assert len(set(expected["f1_macro"].to_pylist())) > 6
+    assert_same_rows(shuffled_scores(experiment, model, n_repeats=3).toArrow(), expected)
+    as_if_large()
+    monkeypatch.setattr(growth, "WAVE_BYTES", 190_000)
+    large = learner.fit(train)
+    assert large.trees.whole is None and len(large.trees.waves) > 1
+    assert_same_rows(shuffled_scores(experiment, large, n_repeats=3).toArrow(), expected)
+
+
+def test_a_tree_is_descended_again_only_where_a_swap_changes_its_leaf(spark):
+    model = Forest(n_trees=1).fit(training_set(spark, *blobs(600), 3))
+    nodes, row, root = Nodes(*model.trees.whole.value), np.arange(100), np.zeros(100, int)
+    own, donors = (to_bins(model.trees.edges, blobs(100, seed)[0]) for seed in (1, 2))
+    leaves = [nodes.descend(np.where(np.arange(4) == feature, donors, own), row, root) for feature in range(5)]
+    expected = {(n, feature, new[n]) for feature, new in enumerate(leaves) for n in np.flatnonzero(new != leaves[-1])}
+    reached, taken = detours.detours(nodes, np.stack([own, donors], axis=2), row, root)
+    assert sorted(zip(*taken)) == sorted(expected) and list(reached) == list(leaves[-1])
+
+
 def test_boosted_regression_equals_brute_force(spark):
     features, targets = waves(300)
     for n_steps, depth in [(6, 1), (1, 3), (6, 3)]:
@@ -263,13 +320,13 @@ def test_boosted_classes_equal_brute_force_in_one_block_and_in_many(spark, as_if
 
 
 def test_boosting_sums_each_level_over_the_blocks_even_if_there_is_only_one(spark, monkeypatch):
-    block_counts, total = [], blocks.Blocks.total
+    block_counts, total = [], passes.Passes.total
 
-    def recorded_total(summed, measure):
+    def recorded_total(summed, *work):
         block_counts.append(summed.count)
-        return total(summed, measure)
+        return total(summed, *work)
 
-    monkeypatch.setattr(blocks.Blocks, "total", recorded_total)
+    monkeypatch.setattr(passes.Passes, "total", recorded_total)
     Boosting(n_steps=2, max_depth=3).fit(training_set(spark, *waves(300)))
     assert block_counts == [1] * 6
 
@@ -315,11 +372,113 @@ def test_boosting_is_unchanged_when_executors_lose_their_cached_blocks(spark, as
     as_if_large()
     (features, labels), learner = blobs(300), Boosting(n_steps=4, max_depth=2, row_share=0.8)
     train = training_set(spark, features, labels, 3)
-    expected, total = scores(spark, learner.fit(train), features), blocks.Blocks.total
+    expected, total = scores(spark, learner.fit(train), features), passes.Passes.total
+
+    def total_after_a_loss(cached, *work):
+        manager = spark.sparkContext._jsc.sc().env().blockManager().master()
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            manager.removeRdd(number, True)
+        return total(cached, *work)
+
+    monkeypatch.setattr(passes.Passes, "total", total_after_a_loss)
+    np.testing.assert_array_equal(scores(spark, learner.fit(train), features), expected)
+
 
-    def total_after_a_loss(cached, measure):
-        spark.catalog.clearCache()
-        return total(cached, measure)
+def leaf_means(values, targets):
+    return np.array([math.fsum(targets[values == value]) / np.sum(values == value) for value in values])
+
+
+@pytest.mark.parametrize("far", [1e12, -1e300])
+def test_one_far_label_costs_the_other_leaves_no_digit(spark, as_if_large, far):
+    features, targets = waves(600)
+    n_leaves = len(np.unique(scores(spark, DecisionTree(7).fit(training_set(spark, features, targets)), features)))
+    targets[features[:, 2].argmax()] = far
+    train = training_set(spark, features, targets)
+    found = scores(spark, DecisionTree(8).fit(train), features)[:, 0]
+    np.testing.assert_allclose(found, leaf_means(found, targets), rtol=1e-15)
+    assert far in found and len(np.unique(found)) > 0.9 * n_leaves
+    as_if_large()
+    np.testing.assert_array_equal(scores(spark, DecisionTree(8).fit(train), features)[:, 0], found)
 
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+
+def test_a_far_label_or_a_large_mean_hides_no_split_from_an_ensemble(spark):
+    features, targets = waves(400)
+    shifted = Boosting(n_steps=5, rate=0.5).fit(training_set(spark, features, targets + 1e11))
+    plain = Boosting(n_steps=5, rate=0.5, start=0.0).fit(training_set(spark, features, targets))
+    np.testing.assert_allclose(scores(spark, shifted, features) - 1e11, scores(spark, plain, features), atol=1e-3)
+    targets[7] = 1e15
+    forest = Forest(n_trees=2, max_features="all", bootstrap=False).fit(training_set(spark, features, targets))
+    cells = to_bins(forest.trees.edges, features) @ [1, 2**8, 2**16]
+    np.testing.assert_allclose(scores(spark, forest, features)[:, 0], leaf_means(cells, targets), rtol=1e-6)
+
+
+def test_precision_does_not_depend_on_the_number_of_rows(spark, monkeypatch):
+    (features, targets), bins_for = waves(300), ExponentBins.for_sums
+    problems = [training_set(spark, features, targets), training_set(spark, features, np.digitize(targets, [8, 11]), 3)]
+    fits = [(learner, train) for learner in (Forest(3), Boosting(n_steps=3, balanced=True)) for train in problems]
+
+    def all_scores():
+        return concurrently(spark, lambda fit: scores(spark, fit[0].fit(fit[1]), features), fits)
+
+    expected = all_scores()
+    narrow = SimpleNamespace(for_sums=lambda _, size: bins_for(1e12, size), for_integers=lambda _: bins_for(1e12, 0))
+    for module in (boosting, forest_module):
+        monkeypatch.setattr(module, "ExponentBins", narrow)
+    for found, wanted in zip(all_scores(), expected):
+        np.testing.assert_allclose(found, wanted, rtol=1e-14)
+
+
+def test_boosting_stores_its_features_once_and_computes_each_steps_gradients_once(spark, monkeypatch):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in folder.rglob("part-*") if path not in earlier)
+
+    def counted_update(running, compute, *steps):
+        def counted(block, *more):
+            n_computed.add(len(block.labels))
+            return compute(block, *more)
+
+        update(running, counted, *steps)
+        sizes.append(stored_bytes())
+
+    chance, update, n_computed = np.random.default_rng(0), passes.Passes.update, spark.sparkContext.accumulator(0)
+    train = training_set(spark, chance.normal(size=(500, 300)), chance.normal(size=500))
+    folder, sizes = Path(urlparse(shared_folder(spark)).path), []
+    earlier = set(folder.rglob("part-*"))
+    monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes.Passes, "update", counted_update)
+    Boosting(n_steps=9, max_depth=3).fit(train)
+    assert n_computed.value == 9 * 500
+    assert 500 * 300 < sizes[0] < max(sizes) < 1.5 * sizes[0]
+
+
+def histogram_passes(monkeypatch):
+    """A list that gets an entry for every later pass that sums a forest's histograms."""
+    made, reduce_by_key = [], blocks.Blocks.reduce_by_key
+    monkeypatch.setattr(blocks.Blocks, "reduce_by_key", lambda *arguments: made.append(1) or reduce_by_key(*arguments))
+    return made
+
+
+@pytest.mark.parametrize("max_depth, n_waves", [(2, 1), (5, 6)])
+def test_all_trees_share_their_histogram_passes(spark, as_if_large, monkeypatch, max_depth, n_waves):
+    (features, targets), learner = waves(600), Forest(n_trees=6, max_depth=max_depth, max_features="all")
+    train = training_set(spark, features, targets)
+    expected = scores(spark, learner.fit(train), features)
+    as_if_large()
+    monkeypatch.setattr(growth, "WAVE_BYTES", 1)
+    monkeypatch.setattr(tree_waves, "BROADCAST_BYTES", 2**20)
+    made, model = histogram_passes(monkeypatch), learner.fit(train)
+    assert 2 <= len(made) <= max_depth and len(model.trees.waves) == n_waves
+    np.testing.assert_array_equal(scores(spark, model, features), expected)
+
+
+@pytest.mark.parametrize("limit, size", [("TOP_BYTES", 4_000), ("PASS_BYTES", 10_000)])
+def test_tops_and_passes_beyond_their_limits_are_divided(spark, monkeypatch, limit, size):
+    # Targets that grow so fast make every split peel off a few rows, so the tops outgrow their estimate.
+    features = np.random.default_rng(0).uniform(size=(300, 2))
+    learner, train = Forest(n_trees=4, max_features="all"), training_set(spark, features, np.exp(25 * features[:, 0]))
+    monkeypatch.setattr(growth, "MOST_PART_BYTES", 16_000)
+    made, expected = histogram_passes(monkeypatch), scores(spark, learner.fit(train), features)
+    n_shared = len(made)
+    monkeypatch.setattr(growth, limit, size)
     np.testing.assert_array_equal(scores(spark, learner.fit(train), features), expected)
+    assert len(made) > 2 * n_shared
