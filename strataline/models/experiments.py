@@ -25,8 +25,6 @@ from strataline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-MOST_CLASSES = 256
-
 
 def with_prediction(scored: DataFrame, classes: Sequence[str] | None) -> DataFrame:
     """Read `scores` as a forecast's `prediction`, or as the `predicted` class, its `confidence` and all `probs`."""
@@ -40,10 +38,7 @@ def with_prediction(scored: DataFrame, classes: Sequence[str] | None) -> DataFra
 
 def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
     """The classes in code order, each with its number of rows."""
-    first = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).take(MOST_CLASSES + 1)
-    if len(first) > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} classes")
-    return dict(first)
+    return dict(sorted(rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()))
 
 
 def class_code(classes: Sequence[str], label: str) -> Column:
