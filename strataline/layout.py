@@ -48,6 +48,8 @@ PLOT_SENSORS = ("gr", "rhob", "nphi", "ild_log10", "pe")
 READINGS = ("depth_md", "gr", "rt", "nphi", "rhob", "dt", "pe", "vsh", "dist_pilot")
 CATEGORIES = ("basin", "mud_type")
 KEY_READINGS = ("gr", "rt", "nphi", "rhob", "dt", "depth_md")
+# Its usual label.
+LABEL = "lithology"
 
 # Column names that identify a row, hold its label or place it in a split, and so are never features.
 ID_COLUMNS = ("well", "id", "wellid", "well_name", "row_id", "sample_id")

@@ -1,7 +1,8 @@
 """Rock-type classifiers, alone and compared.
 
 Unless a job scores the test log, it learns from a stratified 80% of the labelled samples and returns all of them
-with their `split_name`, the `predicted` class and its `confidence`.
+with their `split_name`, the `predicted` class and its `confidence`. Every job takes the `label` to learn. Its values
+are read as text, and it never becomes a feature.
 """
 
 from __future__ import annotations
@@ -9,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataline.features.lithology import LithologyFeatures, feature_inputs
 from strataline.features.matrices import dataset, lithology_matrices
 from strataline.functions.arrays import arg_max, fill_nulls, literal_array
+from strataline.layout import LABEL
 from strataline.models import presets
 from strataline.models.base import Learner, TrainingSet, fit
 from strataline.models.ensembles import VotingModel
@@ -38,46 +40,46 @@ from strataline.session import concurrently, side_by_side
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.tables import read_table
-from strataline.sources.wells import read_labelled_log, read_test_log
+from strataline.sources.wells import read_labelled_log, read_log_to_learn, read_test_log
 
 
 def split_samples(samples: DataFrame) -> DataFrame:
     """The labelled rows of a lithology log with the `split_name` that all classification jobs share."""
-    return split_by_class(samples, "lithology", "sample_id")
+    return split_by_class(samples, LABEL, "sample_id")
 
 
-def holdout_experiment(samples: DataFrame, label: str = "lithology", key: str = "sample_id") -> Experiment:
+def holdout_experiment(samples: DataFrame, label: str = LABEL, key: str = "sample_id") -> Experiment:
     """A stratified 80/20 split of any log's rows that have a `label`, with features prepared from the train rows."""
     return Experiment.of_lithology(split_by_class(samples, label, key), label=label, key=key)
 
 
 def save_main_classifier(outputs: OutputFolder, samples: DataFrame) -> str:
     """Fit the main forest on all labelled samples, save it with its preparation as `model` and return the path."""
-    labelled = samples.where(F.col("lithology").isNotNull())
+    labelled = samples.where(F.col(LABEL).isNotNull())
     experiment = Experiment.of_lithology(all_for_training(labelled), LithologyFeatures.fit(samples))
     return save_model(outputs, "model", experiment.classifier(experiment.fit(presets.ROCK_FOREST)))
 
 
-def _holdout(spark: SparkSession, data_dir: str) -> Experiment:
-    return holdout_experiment(read_labelled_log(spark, data_dir))
+def _holdout(spark: SparkSession, data_dir: str, label: str) -> Experiment:
+    return holdout_experiment(read_labelled_log(spark, data_dir, label), label)
 
 
-def _by_sample(predictions: DataFrame, *more) -> DataFrame:
-    named = predictions.withColumnsRenamed({"key": "sample_id", "actual": "lithology"})
-    return named.select("sample_id", "lithology", "split_name", "predicted", "confidence", *more)
+def _by_sample(label: str, predictions: DataFrame, *more: Column) -> DataFrame:
+    named = F.col("key").alias("sample_id"), F.col("actual").alias(label)
+    return predictions.select(*named, "split_name", "predicted", "confidence", *more)
 
 
-def _classify(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    experiment = _holdout(spark, data_dir)
-    return _by_sample(experiment.predict(experiment.fit(learner)))
+def _classify(spark: SparkSession, data_dir: str, label: str, learner: Learner) -> DataFrame:
+    experiment = _holdout(spark, data_dir, label)
+    return _by_sample(label, experiment.predict(experiment.fit(learner)))
 
 
-def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame, list[str]]:
+def _scaled_train_and_test(spark: SparkSession, data_dir: str, label: str) -> tuple[TrainingSet, DataFrame, list[str]]:
     """All labelled samples, the test samples and the class names, on the features of `prepare_lithology_features`."""
-    samples = read_labelled_log(spark, data_dir)
+    samples = read_log_to_learn(spark, data_dir, label)
     test = read_test_log(spark, data_dir, feature_inputs(samples))
     sizes, (rows, preparation) = side_by_side(
-        spark, lambda: class_sizes(samples, "lithology"), lambda: lithology_matrices(samples, test)
+        spark, lambda: class_sizes(samples, LABEL), lambda: lithology_matrices(samples, test)
     )
     classes = list(sizes)
     rows = materialize(
@@ -85,7 +87,7 @@ def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[Training
             "dataset",
             F.col("sample_id").alias("key"),
             fill_nulls("scaled_features").alias("features"),
-            class_code(classes, "lithology").alias("label"),
+            class_code(classes, LABEL).alias("label"),
         )
     )
     labelled = dataset(rows, "train").where(F.col("label").isNotNull())
@@ -93,14 +95,14 @@ def _scaled_train_and_test(spark: SparkSession, data_dir: str) -> tuple[Training
     return train, dataset(rows, "test").drop("label"), classes
 
 
-def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Classify with one class-weighted decision tree of depth 10, the model that is easiest to read."""
-    return _classify(spark, data_dir, presets.TREE)
+    return _classify(spark, data_dir, label, presets.TREE)
 
 
-def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Classify with the main model, a class-weighted random forest of 100 full-depth trees."""
-    return _classify(spark, data_dir, presets.ROCK_FOREST)
+    return _classify(spark, data_dir, label, presets.ROCK_FOREST)
 
 
 def facies_classifier(spark: SparkSession, data_dir: str, label: str = "facies") -> DataFrame:
@@ -118,34 +120,38 @@ def facies_classifier(spark: SparkSession, data_dir: str, label: str = "facies")
     )
 
 
-def extra_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def extra_trees_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Classify with 100 extremely randomised trees, which see all rows and draw their thresholds at random."""
-    return _classify(spark, data_dir, presets.EXTRA_TREES)
+    return _classify(spark, data_dir, label, presets.EXTRA_TREES)
 
 
-def bagging_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def bagging_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Classify with 50 trees of depth 10, each on a random 80% of the rows and of the features."""
-    return _classify(spark, data_dir, presets.BAGGING)
+    return _classify(spark, data_dir, label, presets.BAGGING)
 
 
-def kernel_svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kernel_svm_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = LABEL
+) -> DataFrame:
     """Classify with a class-weighted radial-kernel support-vector model whose margins are calibrated.
 
     Writes whether the fit and its calibration converged, and in how many passes, as `convergence`.
     """
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     scaled = experiment.fit(presets.KERNEL_SVM)
     report_convergence(OutputFolder(spark, output_dir), scaled)
-    return _by_sample(experiment.predict(scaled))
+    return _by_sample(label, experiment.predict(scaled))
 
 
-def stacking_classifier(spark: SparkSession, data_dir: str, more_members: Sequence[str] = ()) -> DataFrame:
+def stacking_classifier(
+    spark: SparkSession, data_dir: str, more_members: Sequence[str] = (), label: str = LABEL
+) -> DataFrame:
     """Classify with a logistic model trained on the out-of-fold probabilities of three tree ensembles.
 
     `more_members` adds models of `compare_classifiers` by name, such as "boosted_deep" and "boosted_balanced".
     """
     members = (*presets.STACKING.members, *presets.named_classifiers(more_members).values())
-    return _classify(spark, data_dir, replace(presets.STACKING, members=members))
+    return _classify(spark, data_dir, label, replace(presets.STACKING, members=members))
 
 
 def boosted_classifier(
@@ -157,85 +163,95 @@ def boosted_classifier(
     rate: float = 0.1,
     row_share: float = 1.0,
     balanced: bool = False,
+    label: str = LABEL,
 ) -> DataFrame:
     """Classify with multiclass gradient boosting, and write the training loss after each step as `loss_curve`."""
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     model = experiment.fit(Boosting(n_steps, max_depth, rate, row_share, balanced=balanced))
     OutputFolder(spark, output_dir).write("loss_curve", loss_curve(model, train_rows(experiment.rows)))
-    return _by_sample(experiment.predict(model))
+    return _by_sample(label, experiment.predict(model))
 
 
-def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_loss_curve(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Follow the log loss of class-weighted boosting step by step, to see how many steps are worth taking."""
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     return best_step_curve(experiment.fit(presets.BALANCED_BOOSTING), experiment.rows, "loss")
 
 
-def voting_classifier(spark: SparkSession, data_dir: str, more_members: Sequence[str] = ()) -> DataFrame:
+def voting_classifier(
+    spark: SparkSession, data_dir: str, more_members: Sequence[str] = (), label: str = LABEL
+) -> DataFrame:
     """Classify by the mean probabilities of a forest, a tree and a boosted model, and show what each one gave.
 
     `more_members` adds models of `compare_classifiers` by name, such as "boosted_deep".
     """
     members = {**presets.SOFT_VOTE.members, **presets.named_classifiers(more_members)}
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     model = VotingModel(dict(zip(members, concurrently(spark, experiment.fit, members.values()))))
     predictions = with_prediction(model.score_with_members(experiment.rows), experiment.classes)
-    return _by_sample(predictions, *(F.col(f"scores_{name}")[arg_max("scores")].alias(f"p_{name}") for name in members))
+    given = (F.col(f"scores_{name}")[arg_max("scores")].alias(f"p_{name}") for name in members)
+    return _by_sample(label, predictions, *given)
 
 
-def logistic_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = LABEL
+) -> DataFrame:
     """Fit a class-weighted multinomial logistic model to convergence and give the test samples' class probabilities.
 
     Writes whether the fit converged, and in how many passes, as `convergence`.
     """
-    train, test, classes = _scaled_train_and_test(spark, data_dir)
+    train, test, classes = _scaled_train_and_test(spark, data_dir, label)
     model = fit(Logistic(), train)
     report_convergence(OutputFolder(spark, output_dir), model)
     per_class = with_prediction(model.score(test), classes).select("key", "predicted", F.inline_outer("probs"))
     return per_class.where(F.col("lithology").isNotNull()).select(
         F.col("key").alias("sample_id"),
-        "lithology",
+        F.col("lithology").alias(label),
         F.col("p").alias("probability"),
         (F.col("lithology") == F.col("predicted")).alias("is_predicted"),
     )
 
 
-def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Give each test sample the majority class of its seven nearest training samples, found exactly."""
-    train, test, classes = _scaled_train_and_test(spark, data_dir)
+    train, test, classes = _scaled_train_and_test(spark, data_dir, label)
     votes = with_prediction(test.join(NearestNeighbours().fit(train).vote(test), "key", "left"), classes)
     named = votes.withColumnsRenamed({"key": "sample_id", "confidence": "vote_share"})
     return named.select("sample_id", "predicted", "vote_share", "max_distance")
 
 
-def approx_sample_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
-    """Find about the seven nearest labelled samples of each test sample, searching far fewer cells than exactly.
+def approx_sample_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.9, label: str = LABEL) -> DataFrame:
+    """Find about the seven nearest labelled samples of each test sample, opening far fewer boxes than exactly.
 
-    The search reaches just far enough to find about `recall` of the true neighbours in these logs.
+    The search reaches far enough to find at least `recall` of the true neighbours in these logs.
     """
-    train, test, classes = _scaled_train_and_test(spark, data_dir)
-    lithology = literal_array(classes, "string")[F.col("label").cast("int")].alias("lithology")
+    train, test, classes = _scaled_train_and_test(spark, data_dir, label)
+    its_class = literal_array(classes, "string")[F.col("label").cast("int")].alias(label)
     model = NearestNeighbours().fit(train)
     neighbours = model.neighbours(test, model.reach_for(test, recall))
-    return neighbours.select(F.col("key").alias("sample_id"), "neighbour_no", "neighbour_id", lithology, "distance")
+    return neighbours.select(F.col("key").alias("sample_id"), "neighbour_no", "neighbour_id", its_class, "distance")
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = LABEL
+) -> DataFrame:
     """Fit eight kinds of classifier on one split and rank them by macro-F1.
 
     Writes all `validation_predictions`, and the `ranking` with each model's fit time or the error that stopped it.
     """
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     ranking = rank_trials(experiment, run_trials(experiment, presets.CLASSIFIERS), OutputFolder(spark, output_dir))
     return ranking.select("model", "n_validation", "accuracy", "f1_macro", "roc_auc", "rank_no")
 
 
-def compare_ensembles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_ensembles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = LABEL
+) -> DataFrame:
     """Tell which of voting, bagging, stochastic boosting and stacking beat the plain forest, and by how many points.
 
     Writes the same tables as `compare_classifiers`.
     """
-    experiment = _holdout(spark, data_dir)
+    experiment = _holdout(spark, data_dir, label)
     trials = run_trials(experiment, {**presets.ENSEMBLES, "forest": presets.ROCK_FOREST})
     forest_f1 = F.max(F.when(F.col("model") == "forest", F.col("f1_macro"))).over(over_summary())
     gain = 100 * (F.col("f1_macro") - forest_f1)

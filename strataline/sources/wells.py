@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataline.layout import LAYOUT, position_columns
+from strataline.layout import LABEL, LAYOUT, position_columns
 from strataline.operators.series import AXES, as_points
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
@@ -25,13 +25,17 @@ def read_windows(spark: SparkSession, data_dir: str, table: str, positions: rang
     return read_table(spark, data_dir, table, ["row_id", "geology_id", *position_columns(positions)])
 
 
-def read_labelled_log(
-    spark: SparkSession, data_dir: str, label: str = "lithology", key: str = "sample_id"
-) -> DataFrame:
+def read_labelled_log(spark: SparkSession, data_dir: str, label: str = LABEL, key: str = "sample_id") -> DataFrame:
     """The training log, checked for its key and its label. Rows whose label is null are kept."""
     return read_table(spark, data_dir, "lithology_log", [key, label])
 
 
+def read_log_to_learn(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The training log with any of its columns moved, as text, into the place of the usual label."""
+    log = read_labelled_log(spark, data_dir, label).withColumn(LABEL, F.col(label).cast("string"))
+    return log if label == LABEL else log.drop(label)
+
+
 def read_test_log(spark: SparkSession, data_dir: str, inputs: list[str]) -> DataFrame:
     """The log to classify, checked for its key and the columns that features are made from."""
     return read_table(spark, data_dir, "lithology_test", ["sample_id", *inputs])

@@ -113,7 +113,7 @@ def test_sample_neighbours_against_brute_force(spark, request, folder):
     assert found.groupby("sample_id").neighbour_id.nunique().to_dict() == dict.fromkeys(queries.index, 7)
     gaps = queries.loc[found.sample_id].to_numpy() - candidates.loc[found.neighbour_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
-    assert np.mean(found.distance <= found.sample_id.map(dict(zip(queries.index, furthest))) + 1e-9) > 0.85
+    assert np.mean(found.distance <= found.sample_id.map(dict(zip(queries.index, furthest))) + 1e-9) >= 0.9
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -335,6 +335,43 @@ def test_any_column_can_be_the_label_or_the_key_without_becoming_a_feature(spark
     assert len(experiment.feature_names) == 17 and not {"basin_code", "serial"} & set(experiment.feature_names)
 
 
+def test_the_classification_jobs_learn_another_label(spark, tiny_dir, tmp_path):
+    log = read_pandas(tiny_dir, "lithology_log")
+    log.assign(hot=(log.gr > log.gr.median()).astype(int)).to_parquet(tmp_path / "lithology_log.parquet")
+    shutil.copy(Path(tiny_dir, "lithology_test.parquet"), tmp_path)
+    jobs = [
+        classifiers.compare_classifiers,
+        classifiers.tree_classifier,
+        classifiers.logistic_classifier,
+        tuning.cross_validate,
+        explanations.impurity_importance,
+        rock_typing.classify_test_log,
+    ]
+    ranking, by_tree, chances, folds, shares, labels = concurrently(
+        spark, lambda job: job(spark, str(tmp_path), label="hot").toPandas(), jobs
+    )
+    assert len(ranking) == 8 and (ranking.f1_macro > 0.75).all() and (folds.f1_macro > 0.95).all()
+    assert len(by_tree) == len(log) and (by_tree.hot == by_tree.predicted).mean() > 0.97
+    assert set(chances.hot) == set(labels.lithology) == {"0", "1"}
+    assert len(shares) == 18 and set(shares[shares.rank_no <= 2].feature) == {"gr", "gr_norm"}
+
+
+def test_a_label_may_have_hundreds_of_classes(spark):
+    log = spark.range(1_500).selectExpr("id AS sample_id", "id % 300 AS bed", "id % 20 AS gr", "id % 300 div 20 AS pe")
+    experiment = classifiers.holdout_experiment(log, "bed")
+    rows = experiment.predict(experiment.fit(Forest(n_trees=1, max_features="all", bootstrap=False))).toPandas()
+    assert len(experiment.classes) == 300 and (rows.actual == rows.predicted).all()
+
+
+def test_the_forecast_experiment_can_keep_its_best_step(spark, tiny_dir, outputs, monkeypatch):
+    monkeypatch.setattr(presets, "DEEP_BOOSTING", Boosting(n_steps=12, max_depth=3, rate=0.5))
+    forecasts = forecasting.forecast_experiment(spark, tiny_dir, outputs.root, keep_best_step=True)
+    validation = held_out(forecasts.toPandas())
+    curve = outputs.read("loss_curve").where("split_name = 'validation'").toPandas().sort_values("round_no")
+    error = np.sqrt(np.mean((validation.actual - validation.pred_boosted) ** 2))
+    assert len(curve) < 12 and error == pytest.approx(curve.loss.min()) == curve.loss.iloc[-1]
+
+
 @pytest.mark.parametrize("settings, column", [({"target": 250}, "pos_250"), ({}, "pos_5")])
 def test_the_target_is_the_chosen_or_else_the_first_future_column(spark, tiny_dir, tmp_path, settings, column):
     windows = read_pandas(tiny_dir, "train_windows").drop(columns=["pos_1", "pos_2", "pos_3", "pos_4", "pos_100"])
