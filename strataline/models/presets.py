@@ -47,6 +47,8 @@ ENSEMBLES: dict[str, Learner] = {
     "bagging": BAGGING,
 }
 
+FACIES_MODELS: dict[str, Learner] = {"boosted": DEEP_BOOSTING, "forest": ROCK_FOREST, "knn": NearestNeighbours()}
+
 REGRESSORS: dict[str, Learner] = {
     "boosted": Boosting(max_depth=3),
     "boosted_deep": DEEP_BOOSTING,
