@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -59,6 +59,7 @@ class _Slot:
 
     A leaf keeps its varying `blocks`, and its `weight` is the text outside links that it usually holds on the host.
     `is_framed` says that template stands at its start, and `evidence` against it hides it until that is overruled.
+    It `repeats` if it has siblings with its label, on this page or on any other of the host.
     """
 
     label: str
@@ -68,6 +69,7 @@ class _Slot:
     blocks: list[TextBlock]
     weight: float = 0
     is_framed: bool = False
+    repeats: bool = False
 
     def parts(self) -> list[_Slot]:
         return [child for child in self.children if not child.evidence]
@@ -130,6 +132,11 @@ def _slots_of(page: Node, template: Template) -> _Slot:
         slot = _Slot(node.label, Evidence.NONE if is_exception else node.evidence, seen.n_pages if seen else 0, [], [])
         for place, child in enumerate(node.children):
             slot.children.append(visit(child, *matches.get(place, (None, [])), path, holds_story))
+        for siblings in (node.children, seen.children if seen else []):
+            if len(siblings) > 1:
+                labels = Counter(sibling.label for sibling in siblings)
+                for child in slot.children:
+                    child.repeats |= labels[child.label] > 1
         if node.blocks:
             fill(slot, node, path, seen, is_story)
         return slot
@@ -152,32 +159,40 @@ def _body_leaves(node: _Slot) -> Iterator[_Slot]:
             yield from _body_leaves(child)
 
 
+def _declares_article(node: _Slot) -> bool:
+    return node.label == "article" or any(map(_declares_article, node.parts()))
+
+
 def _overrule_markup(root: _Slot) -> None:
     """Clear the evidence against those elements, heaviest first, that hold the story in spite of their names."""
     queue, serial, outside = [], count(), root.body()
 
-    def enqueue(node: _Slot) -> None:
+    def enqueue(node: _Slot, is_last_resort: bool) -> None:
+        is_last_resort = is_last_resort or node.label == "article"
         for child in node.children:
             if child.evidence:
-                heapq.heappush(queue, (-sum(leaf.weight for leaf in _body_leaves(child)), next(serial), child))
+                inside = sum(leaf.weight for leaf in _body_leaves(child))
+                heapq.heappush(queue, (-inside, next(serial), child, is_last_resort))
             else:
-                enqueue(child)
+                enqueue(child, is_last_resort)
 
-    def holds_story(node: _Slot, inside: float) -> bool:
+    def holds_story(node: _Slot, inside: float, is_last_resort: bool) -> bool:
         headline = node.find("h1")
         if node.find("main") or (headline and node.find("article") and not root.find("article")):
             return True
         if inside > outside and (headline or node.evidence == Evidence.MIXED):
             return not (node.evidence == Evidence.FIRM and root.find("h1"))
-        has_only_headline = headline and headline.n_pages > 1 and not root.find("h1")
-        return node.evidence < Evidence.FIRM and bool(has_only_headline or outside < 1 <= inside)
+        if headline and (headline.n_pages > 1 or node.evidence == Evidence.MIXED) and not root.find("h1"):
+            return node.evidence < Evidence.FIRM
+        return node.evidence < Evidence.FIRM and is_last_resort and outside < 1 <= inside
 
-    enqueue(root)
+    # A page without other text falls back on what is only likely furniture, unless it declares its article elsewhere.
+    enqueue(root, not _declares_article(root))
     while queue:
-        lightness, _, node = heapq.heappop(queue)
-        if holds_story(node, -lightness):
+        lightness, _, node, is_last_resort = heapq.heappop(queue)
+        if holds_story(node, -lightness, is_last_resort):
             node.evidence, outside = Evidence.NONE, outside + node.body()
-            enqueue(node)
+            enqueue(node, is_last_resort)
 
 
 def _holder(node: _Slot, parts: list[_Slot]) -> _Slot | None:
@@ -200,7 +215,8 @@ def _is_record(node: _Slot) -> bool:
     first, *more = node.all_blocks()
     if not node.leaves()[0].blocks:
         return _is_running(first)
-    is_label = first.tag not in HEADING_TAGS and first.tag != "li" and not _is_running(first)
+    is_list_item = first.tag == "li" and not node.label.startswith("li")
+    is_label = first.tag not in HEADING_TAGS and not is_list_item and not _is_running(first)
     return (is_label or _are_links([first])) and any(map(_is_running, more))
 
 
@@ -208,24 +224,33 @@ def _repeated(node: _Slot) -> list[list[_Slot]]:
     """The runs of parts that have the same label. Tables and sections structure an article, and so do not count."""
     by_label = defaultdict(list)
     for part in node.parts():
-        if part.label.partition(".")[0] in ("article", "div", "li") and part.all_blocks():
+        if part.repeats and part.label.partition(".")[0] in ("article", "div", "li") and part.all_blocks():
             by_label[part.label].append(part)
-    return [parts for parts in by_label.values() if len(parts) > 1]
+    # A bare `div` says too little to be taken for a record where it stands alone.
+    return [parts for label, parts in by_label.items() if len(parts) > 1 or label != "div"]
 
 
-def _is_list_of_records(node: _Slot, is_optional: bool) -> bool:
-    """Whether repeated nodes make up most of a node, and either look like records or are missing on many pages."""
+def _is_list_of_records(node: _Slot, is_suspect: bool) -> bool:
+    """Whether repeated nodes make up most of a node, and look like records unless it is suspect anyway."""
     least = ARTICLE_SHARE * node.body()
     for parts in _repeated(node):
         if sum(map(_Slot.body, parts)) >= least:
-            return is_optional or all(map(_is_record, parts))
-    return any(part.body() >= least and _is_list_of_records(part, is_optional) for part in node.parts())
+            return is_suspect or all(map(_is_record, parts))
+    return any(part.body() >= least and _is_list_of_records(part, is_suspect) for part in node.parts())
 
 
-def _is_aside(part: _Slot, is_optional: bool) -> bool:
+def _is_aside(part: _Slot, is_suspect: bool = False, is_lighter: bool = False) -> bool:
     blocks = part.all_blocks()
-    is_teaser = len(blocks) <= 3 and _are_links(blocks[:1])
-    return is_teaser or _are_links(blocks) or _is_list_of_records(part, is_optional)
+    is_teaser = is_lighter and len(blocks) <= 3 and _are_links(blocks[:1])
+    return is_teaser or _are_links(blocks) or _is_list_of_records(part, is_suspect)
+
+
+def _is_field(part: _Slot, past_template: bool) -> bool:
+    """Whether a part is one bare block that opens with the host's label, or a phrase that template sets apart."""
+    first, *more = part.all_blocks()
+    if more or first.tag in PROSE_TAGS or first.tag in ("td", "th"):
+        return False
+    return any(leaf.is_framed for leaf in part.leaves() if leaf.blocks) or (past_template and not _is_running(first))
 
 
 def _continuations(node: _Slot, holder: _Slot, step: int) -> Iterator[_Slot]:
@@ -235,28 +260,44 @@ def _continuations(node: _Slot, holder: _Slot, step: int) -> Iterator[_Slot]:
     records = {id(part) for run in _repeated(node) if all(map(_is_record, run)) for part in run}
     past_template = not holder.leaves()[::step][-1].blocks
     for part in parts[[each is holder for each in parts].index(True) + 1 :]:
-        blocks, is_optional = part.all_blocks(), 0 < part.n_pages < USUAL_SHARE * holder.n_pages
         past_template = past_template or any(leaf.is_framed for leaf in part.leaves()[::step][:1])
-        if not blocks or _is_aside(part, is_optional):
+        is_optional, is_lighter = 0 < part.n_pages < USUAL_SHARE * holder.n_pages, part.body() < core
+        is_closed = is_declared and (is_titled or step > 0) and (is_lighter or core >= RUNNING_CHARS)
+        if not part.all_blocks() or _is_aside(part, is_optional or is_closed, is_lighter):
             continue
         if part.label == holder.label or part.find("article"):
             goes_on = True
-        elif id(part) in records or (is_titled and step < 0):
+        elif id(part) in records or (is_titled and step < 0 and is_lighter):
             goes_on = False
-        elif is_declared and is_titled and core:
+        elif is_closed:
             goes_on = part.label.startswith("section") and not is_optional
         else:
-            is_field = past_template and part.body() < core and all(block.tag not in PROSE_TAGS for block in blocks)
-            goes_on = not is_field
+            goes_on = not (is_lighter and _is_field(part, past_template))
         if goes_on:
             yield part
 
 
+def _joined_holder(node: _Slot) -> _Slot | None:
+    """Where headline and body are sibling elements, put them and all between them into one new part."""
+    parts = node.parts()
+    first = next((at for at, part in enumerate(parts) if part.find("h1")), len(parts))
+    bodies = [at for at in range(first + 1, len(parts)) if parts[at].all_blocks() and not _is_aside(parts[at])]
+    if node.label == "article" or not bodies or any(parts[at].label == TEXT for at in bodies):
+        return None
+    last = max(bodies, key=lambda at: parts[at].body())
+    if parts[last].body() < RUNNING_CHARS:
+        return None
+    holder = _Slot(parts[last].label, Evidence.NONE, parts[last].n_pages, parts[first : last + 1], [])
+    node.children = [*parts[:first], holder, *parts[last + 1 :]]
+    return holder
+
+
 def _article(node: _Slot) -> list[TextBlock]:
     parts = [part for part in node.parts() if part.all_blocks()]
-    if holder := _holder(node, parts):
+    inner = _holder(node, parts)
+    if holder := inner or _joined_holder(node):
         before, after = (list(_continuations(node, holder, step))[::step] for step in (-1, 1))
-        return [*_blocks_of(before), *_article(holder), *_blocks_of(after)]
+        return [*_blocks_of(before), *(_article(inner) if inner else holder.all_blocks()), *_blocks_of(after)]
     if node.label == "body":
         # A story that lies loose in the page has the menus directly around it.
         plain = [at for at, part in enumerate(parts) if part.label in (TEXT, "h1") or not _are_links(part.all_blocks())]
@@ -271,4 +312,5 @@ def _blocks_of(parts: list[_Slot]) -> list[TextBlock]:
 def main_blocks(page: Node, template: Template) -> list[str]:
     """The text blocks of a page's article, in page order. Under an empty template every node counts as varying."""
     _overrule_markup(root := _slots_of(page, template))
-    return [block.text for block in _article(root)]
+    is_only_menus = not (any(block.plain_chars for block in root.all_blocks()) or root.find("article"))
+    return [] if is_only_menus else [block.text for block in _article(root)]

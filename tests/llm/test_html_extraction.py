@@ -170,7 +170,16 @@ def layouts(n: int) -> dict[str, tuple[str, list[str]]]:
     told, whole, gossip = f"<h1>{title}</h1>{marked_up(body)}", [title, *body], paragraphs(-n - 1, 2 + n % 5 * 3)
     comments = "".join(f"<div class=k><div class=w>{prose(len(said), 1)}</div><p>{said}</div>" for said in gossip)
     teaser = f"<div class=t><h3><a>{prose(n + 50, 5)}</a></h3><p>{gossip[0]}</div>"
+    menu = f"<ul class=m>{marked_up([f'<a>{prose(n + item, 1)}</a>' for item in range(5)], 'li')}</ul>"
+    replies = "".join(f"<li class=k><b>{prose(7 * n + at, 2)}</b><p>{said}" for at, said in enumerate(gossip[: n % 3]))
     return {
+        "apart": (f"{menu}<h1>{title}</h1><div class=b>{marked_up(body)}</div>{comments}<div>By {n}</div>", whole),
+        "replies": (f"<div class=s>{told}</div><ol class=u>{replies}</ol>", whole),
+        "byline": (f"<article><h1>{title}</h1><p>{n}</article><div>{marked_up(body)}</div>", [title, str(n), *body]),
+        "table": (f"<div class=s>{told}</div><table><tr><th>Take<td>{items[0]}</table>", [*whole, items[0]]),
+        "break": (f"<div class=s>{told}</div><div class=q>Advertisement</div><div>{gossip[0]}", [*whole, gossip[0]]),
+        "form": (f"<form>{menu}<div>{marked_up(body)}</div><div class=footer>{gossip[0]}</div></form>", body),
+        "blank": (f"{menu}<article></article><div class=sidebar>{gossip[0]}</div>", []),
         "state": (f"<div class='content has-sidebar'><h2>{title}</h2>{marked_up(body)}</div>", whole),
         "category": (f"<div class='post category-social'>{told}</div><div class=sidebar>{gossip[0]}</div>", whole),
         "sharing": (f"<article><h1>{title}</h1><div class='entry-content share-enabled'>{marked_up(body)}", whole),
