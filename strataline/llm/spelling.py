@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataline.operators.joins import attach
+from strataline.llm.corpus import is_small
+from strataline.operators.joins import attach, salted_join
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
 
@@ -35,6 +36,8 @@ BLOCK_WORDS = 1_024
 TILE_WORDS = 128
 TASK_WORDS = (5_000, 500_000)
 
+# What a broadcast row takes beside its text.
+_ROW_BYTES = 100
 _PAIRS = "word string, n long, other string, other_n long"
 
 
@@ -144,7 +147,11 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Per `word` that has a form, its `root`. Each step doubles how far the forms have been followed."""
     roots = forms.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
-        jumps = materialize(attach(roots, roots.toDF("root", "further"), ["root"], "left"))
+        onward = roots.toDF("root", "further")
+        if is_small(onward, F.octet_length(F.concat("root", "further")) + _ROW_BYTES):
+            jumps = materialize(roots.join(F.broadcast(onward), "root", "left"))
+        else:
+            jumps = materialize(salted_join(roots, onward, ["root"], "left"))
         roots = jumps.select("word", F.coalesce("further", "root").alias("root"))
         if jumps.where(F.col("further").isNotNull()).isEmpty():
             return roots

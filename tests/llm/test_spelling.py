@@ -28,8 +28,9 @@ def expected_groups(counts: dict[str, int], dominance: int = 5) -> list[tuple]:
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
 
 
-@pytest.mark.parametrize("block_words", [1_024, 6])
-def test_groups_equal_trying_every_edit(spark, many_partitions, block_words):
+@pytest.mark.parametrize("block_words, broadcast_bytes", [(1_024, 2**20), (6, 0)])
+def test_groups_equal_trying_every_edit(spark, many_partitions, monkeypatch, block_words, broadcast_bytes):
+    monkeypatch.setattr("strataline.llm.corpus.BROADCAST_BYTES", broadcast_bytes)
     draws = random.Random(1)
     words = ["".join(draws.choices("abÉ🙂", [5, 5, 1, 1], k=draws.randint(1, 9))) for _ in range(2_500)]
     counts = {word: draws.choice([1, 1, 4, 5, 25, 125, 700]) for word in words}
