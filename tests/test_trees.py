@@ -245,12 +245,13 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, as_if_large, mo
     np.testing.assert_allclose(by_part.reshape(expected.shape), expected, atol=1e-5)
 
 
-def test_shapley_values_of_a_wide_forest_that_was_cut_back_add_up(spark, monkeypatch):
+@pytest.mark.parametrize("tile_rows", [1, 16])
+def test_shapley_values_of_a_wide_forest_that_was_cut_back_add_up(spark, monkeypatch, tile_rows):
     chance = np.random.default_rng(0)
     features, unseen = chance.normal(size=(400, 300)), chance.normal(size=(50, 300))
     train = training_set(spark, features, features[:, :9].sum(axis=1))
     model = Forest(n_trees=4).fit(train).cut_back(n_trees=3, min_split=5)
-    monkeypatch.setattr(shapley, "TILE_ROWS", 16)
+    monkeypatch.setattr(shapley, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(shapley, "SPLITS_AT_ONCE", 10)
     found = column_matrix(with_shapley_values(model, as_rows(spark, unseen)), "shapley")
     np.testing.assert_allclose(found.sum(1) + expected_scores(model), scores(spark, model, unseen)[:, 0], atol=1e-4)
@@ -328,7 +329,8 @@ def test_boosting_sums_each_level_over_the_blocks_even_if_there_is_only_one(spar
 
     monkeypatch.setattr(passes.Passes, "total", recorded_total)
     Boosting(n_steps=2, max_depth=3).fit(training_set(spark, *waves(300)))
-    assert block_counts == [1] * 6
+    # One more pass finds the mean label.
+    assert block_counts == [1] * (1 + 6)
 
 
 def test_siblings_found_by_subtraction_give_the_very_same_trees(spark, monkeypatch):
@@ -404,7 +406,7 @@ def test_one_far_label_costs_the_other_leaves_no_digit(spark, as_if_large, far):
 def test_a_far_label_or_a_large_mean_hides_no_split_from_an_ensemble(spark):
     features, targets = waves(400)
     shifted = Boosting(n_steps=5, rate=0.5).fit(training_set(spark, features, targets + 1e11))
-    plain = Boosting(n_steps=5, rate=0.5, start=0.0).fit(training_set(spark, features, targets))
+    plain = Boosting(n_steps=5, rate=0.5).fit(training_set(spark, features, targets))
     np.testing.assert_allclose(scores(spark, shifted, features) - 1e11, scores(spark, plain, features), atol=1e-3)
     targets[7] = 1e15
     forest = Forest(n_trees=2, max_features="all", bootstrap=False).fit(training_set(spark, features, targets))
