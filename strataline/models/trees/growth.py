@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.models.base import TrainingSet
 from strataline.models.batches import arrays_of, arrays_row, mix, uniform, write_arrays
 from strataline.models.blocks import Arrays, Block, Blocks
 from strataline.models.trees.binning import WORKING_BYTES, BinnedSet
