@@ -45,14 +45,14 @@ def row_seed() -> Column:
     return F.xxhash64("key")
 
 
-def _add_up(partial_sums: pa.Table) -> Arrays:
+def _add_up(partial_sums: pa.Table, combine: np.ufunc = np.add) -> Arrays:
     """The sum of one key's rows, one per `block_no`. A fixed order keeps the rounding, and so a model, repeatable."""
     by_block = dict(zip(partial_sums["block_no"].to_pylist(), arrays_of(partial_sums)))
     totals, *others = (by_block[block_no] for block_no in sorted(by_block))
     for sums in others:
         totals = [total.astype(np.promote_types(total.dtype, np.int64), copy=False) for total in totals]
         for total, addend in zip(totals, sums):
-            total += addend
+            combine(total, addend, out=total)
     return totals
 
 
@@ -108,12 +108,14 @@ class Blocks:
 
         return self.frame.mapInArrow(visit, _KEYED_ARRAYS)
 
-    def _partial_sums(self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]]) -> DataFrame:
+    def _partial_sums(
+        self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]], combine: np.ufunc = np.add
+    ) -> DataFrame:
         """The blocks' keyed measurements, added up in stages until no key has more than `FAN_IN` rows."""
 
         def merge(group, partial_sums):
             key, block_no = (part.as_py() for part in group)
-            return pa.table(arrays_row(_add_up(partial_sums), key=key, block_no=block_no))
+            return pa.table(arrays_row(_add_up(partial_sums, combine), key=key, block_no=block_no))
 
         sums, rows_per_key = self.flat_map(measure), self.count
         while rows_per_key > FAN_IN:
@@ -121,9 +123,9 @@ class Blocks:
             rows_per_key = math.ceil(rows_per_key / FAN_IN)
         return sums
 
-    def total(self, measure: Callable[[Block], Arrays]) -> Arrays:
-        """The sum of one measurement over all blocks."""
-        return _add_up(self._partial_sums(lambda block: [(0, measure(block))]).toArrow())
+    def total(self, measure: Callable[[Block], Arrays], combine: np.ufunc = np.add) -> Arrays:
+        """The sum of one measurement over all blocks, or another way to `combine` them, such as their maximum."""
+        return _add_up(self._partial_sums(lambda block: [(0, measure(block))], combine).toArrow(), combine)
 
     def reduce_by_key(
         self, measure: Callable[[Block], Iterable[tuple[int, Arrays]]], conclude: Callable[[int, Arrays], Arrays]

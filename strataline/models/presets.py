@@ -18,7 +18,7 @@ TREE = DecisionTree(max_depth=10)
 ROCK_FOREST = Forest()
 ROCK_BOOSTING = Boosting(max_depth=5)
 BALANCED_BOOSTING = Boosting(max_depth=6, balanced=True)
-EXTRA_TREES = Forest(bootstrap=False, random_cuts=True)
+EXTRA_TREES = Forest(bootstrap=False, random_cuts=True, n_bins=None)
 BAGGING = Forest(n_trees=50, max_depth=10, max_features="all", row_share=0.8, feature_share=0.8)
 SOFT_VOTE = Voting({"forest": ROCK_FOREST, "tree": TREE, "boosted": ROCK_BOOSTING})
 STACKING = Stacking((ROCK_FOREST, EXTRA_TREES, Boosting(max_depth=4)), final=Logistic())

@@ -1,4 +1,7 @@
-"""Trees compare features by quantile bin, so a row shrinks to one byte per feature."""
+"""Trees compare features by quantile bin, so a row shrinks to one byte per feature.
+
+Without any edges, every single-precision value is a bin of its own, whose four-byte code sorts as the value does.
+"""
 
 from __future__ import annotations
 
@@ -24,9 +27,24 @@ CENTRE_ROWS = 33
 # What a row needs besides its bins while trees are grown: its label, seed, margins and place in the tree.
 WORKING_BYTES = 100
 
+_SIGN = np.uint32(2**31)
+
+
+def to_codes(values: np.ndarray) -> np.ndarray:
+    """Values beyond the range of single precision count as its ends, and both zeros get one code."""
+    largest = np.finfo(np.float32).max
+    bits = (values.clip(-largest, largest).astype(np.float32, order="C") + 0).view(np.uint32)
+    return np.where(bits < _SIGN, bits | _SIGN, ~bits)
+
+
+def to_values(codes: np.ndarray) -> np.ndarray:
+    return np.where(codes < _SIGN, ~codes, codes ^ _SIGN).view(np.float32).astype(np.float64)
+
 
 def to_bins(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Per value, the number of its feature's edges that lie below it."""
+    """Per value, the number of its feature's edges that lie below it, or its code if there are no edges."""
+    if not edges.shape[1]:
+        return to_codes(features)
     bins = np.empty(features.shape, np.uint8)
     for place, feature_edges in enumerate(edges):
         bins[:, place] = feature_edges.searchsorted(features[:, place])
@@ -72,15 +90,21 @@ def bin_edges(train: TrainingSet, n_bins: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BinnedSet:
-    """A training set as blocks of bins, with each feature's bin `edges`, padded with infinity."""
+    """A training set as blocks of bins, with each feature's bin `edges`, padded with infinity, and if it `varies`."""
 
     train: TrainingSet
     edges: np.ndarray
+    varies: np.ndarray
+    row_bytes: int
     blocks: Blocks
 
     @classmethod
-    def of(cls, train: TrainingSet, n_bins: int, working_bytes: int = WORKING_BYTES) -> BinnedSet:
-        if not 2 <= n_bins <= NO_CUT + 1:
+    def of(cls, train: TrainingSet, n_bins: int | None, working_bytes: int = WORKING_BYTES) -> BinnedSet:
+        """Without `n_bins`, the blocks hold the codes of the values."""
+        if n_bins is not None and not 2 <= n_bins <= NO_CUT + 1:
             raise ValueError(f"The number of bins must lie in 2..{NO_CUT + 1}")
-        edges = bin_edges(train, n_bins)
-        return cls(train, edges, Blocks.pack(train, partial(to_bins, edges), train.n_features + working_bytes))
+        found = bin_edges(train, n_bins or 2)
+        edges, value_bytes = (found, 1) if n_bins else (found[:, :0], 4)
+        row_bytes = value_bytes * train.n_features + working_bytes
+        blocks = Blocks.pack(train, partial(to_bins, edges), row_bytes)
+        return cls(train, edges, np.isfinite(found[:, 0]), row_bytes, blocks)

@@ -42,6 +42,8 @@ class Forest:
     With `bootstrap`, each tree draws about `row_share` of the rows with replacement. It sees `feature_share` of the
     features. `random_cuts` tries one random threshold per feature instead of all. `balanced` applies to classes.
     Thresholds lie between `n_bins` quantile bins per feature, at most 256. Finer ones cost time in proportion.
+    With `n_bins=None` they lie between any two values that single precision tells apart: half way for the best
+    threshold, and anywhere from the node's least to its greatest value for a random one.
     """
 
     n_trees: int = 100
@@ -55,7 +57,7 @@ class Forest:
     random_cuts: bool = False
     balanced: bool = True
     seed: int = SEED
-    n_bins: int = FOREST_BINS
+    n_bins: int | None = FOREST_BINS
 
     @property
     def depth_limit(self) -> int:
@@ -86,8 +88,7 @@ class Forest:
 
     def _rules(self, binned: BinnedSet) -> SplitRules:
         """Each tree draws the features that it sees from those that vary."""
-        varies = np.isfinite(binned.edges[:, 0])
-        usable = np.flatnonzero(varies) if varies.any() else np.arange(1)
+        usable = np.flatnonzero(binned.varies) if binned.varies.any() else np.arange(1)
         per_tree = self.features_per_tree(binned.train.n_features)
         tree_features = usable[mix(~self.bags().tree_seeds[:, None], usable).argsort(axis=1)[:, :per_tree]]
         return SplitRules(
@@ -98,7 +99,7 @@ class Forest:
             min_split=self.min_split,
             min_leaf=self.min_leaf,
             random_cuts=self.random_cuts,
-            n_bins=binned.edges.shape[1] + 1,
+            n_bins=self.n_bins,
             label_exponents=[] if binned.train.n_classes else _label_exponents(binned),
         )
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from strataline.models.batches import arrays_of, arrays_row, mix, uniform, write_arrays
 from strataline.models.blocks import Arrays, Block, Blocks
-from strataline.models.trees.binning import WORKING_BYTES, BinnedSet
+from strataline.models.trees.binning import BinnedSet
 from strataline.models.trees.nodes import Nodes
 from strataline.models.trees.splits import Members, OpenNodes, SplitRules, Splits
+from strataline.models.trees.thresholds import DIGIT_BITS, split_in_task, split_over_blocks
 from strataline.operators.partitions import task_count
 from strataline.sources.tables import small_table
 
@@ -114,6 +115,7 @@ def _members_of(leaves: np.ndarray, drawn: Members, n_nodes: int) -> Members:
 def grow_to_the_end(rules: SplitRules, nodes: OpenNodes, members: Members, block: Block) -> Nodes:
     """Grow subtrees level by level from open nodes whose rows are all in the block."""
     bins, levels, first = block.features, [], 0
+    split_all = SplitRules.split_all if rules.n_bins else split_in_task
     while True:
         sizes = np.bincount(members.node, minlength=nodes.size)[: nodes.size]
         tried = np.flatnonzero(rules.may_split(nodes) & (sizes > 1))
@@ -121,7 +123,7 @@ def grow_to_the_end(rules: SplitRules, nodes: OpenNodes, members: Members, block
             return Nodes.join([*levels, rules.as_leaves(nodes, first)])
         tried = tried[(-sizes[tried]).argsort(kind="stable")]
         node, row, draws = members = _members_of(tried, members, nodes.size + 1)
-        splits = rules.split_all(nodes.pick(tried), members, block)
+        splits = split_all(rules, nodes.pick(tried), members, block)
         level, nodes = rules.apply(nodes, first, tried, splits)
         levels.append(level)
         first += level.size
@@ -135,13 +137,20 @@ def grow_to_the_end(rules: SplitRules, nodes: OpenNodes, members: Members, block
 def _split_across_cluster(
     blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, leaves: np.ndarray, nodes: OpenNodes
 ) -> Splits:
-    """One pass that finds the best splits of the open nodes, in tree order, at the given leaves of the top."""
+    """The best splits of the open nodes, in tree order, at the given leaves of the top. With bins it takes one pass."""
 
-    def histograms(block: Block) -> Iterator[tuple[int, Arrays]]:
+    def runs(block: Block) -> Iterator[tuple[int, int, Members]]:
         for trees in tree_runs(np.unique(nodes.tree), top.trees_per_run):
             start, stop = nodes.tree.searchsorted([trees[0], trees[-1] + 1])
+            drawn = _drawn_rows(block, bags, top.nodes, trees)
+            yield start, stop, _members_of(leaves[start:stop], drawn, top.nodes.size)
+
+    def members_in(block: Block) -> Iterator[Members]:
+        return (members._replace(node=members.node + start) for start, _, members in runs(block))
+
+    def histograms(block: Block) -> Iterator[tuple[int, Arrays]]:
+        for start, stop, members in runs(block):
             some = nodes.pick(slice(start, stop))
-            members = _members_of(leaves[start:stop], _drawn_rows(block, bags, top.nodes, trees), top.nodes.size)
             for run, histogram in rules.histograms(some, rules.candidates(some), members, block):
                 yield start + run.start, [histogram]
 
@@ -152,6 +161,8 @@ def _split_across_cluster(
         histogram = sums[0].astype(np.float32 if fits_single else rules.stats_type)
         return rules.best_splits(some, rules.candidates(some), histogram)
 
+    if rules.n_bins is None:
+        return split_over_blocks(rules, nodes, members_in, blocks)
     return Splits.join(blocks.reduce_by_key(histograms, choose))
 
 
@@ -170,7 +181,7 @@ def _grow_top(
     n_trees = len(bags.tree_seeds)
     no_rows = np.zeros((n_trees, rules.n_stats), rules.stats_type)
     nodes = OpenNodes(np.arange(n_trees), np.zeros(n_trees, int), bags.tree_seeds, no_rows)
-    nodes_per_pass = max(1, PASS_BYTES // (8 * rules.n_bins * rules.n_stats * rules.n_candidates))
+    nodes_per_pass = max(1, PASS_BYTES // (8 * (rules.n_bins or 2**DIGIT_BITS) * rules.n_stats * rules.n_candidates))
     levels, opened, first, large = [], [], 0, np.arange(nodes.size)
     while len(large):
         so_far = Top(Nodes.join([*levels, rules.as_leaves(nodes, first)]), np.arange(0), trees_per_run)
@@ -246,7 +257,7 @@ def _parts_table(blocks: Blocks, bags: Bags, rules: SplitRules, top: Top, nodes:
 
 def grow(binned: BinnedSet, bags: Bags, rules: SplitRules) -> Iterator[tuple[Nodes, DataFrame]]:
     """For one wave of trees after another, their roots and the table of their parts, which is not yet computed."""
-    train, n_trees, row_bytes = binned.train, len(bags.tree_seeds), binned.train.n_features + WORKING_BYTES
+    train, n_trees, row_bytes = binned.train, len(bags.tree_seeds), binned.row_bytes
     wave_rows = WAVE_BYTES // row_bytes
     wave_trees = min(n_trees, max(1, wave_rows // train.n_rows))
     least_rows, most_rows = LEAST_PART_TALLIES / rules.n_candidates, MOST_PART_BYTES / row_bytes

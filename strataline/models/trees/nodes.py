@@ -7,8 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from strataline.models.trees.binning import NO_CUT
-
 STEPS_BETWEEN_CHECKS = 4
 
 
@@ -41,8 +39,13 @@ class Nodes(NamedTuple):
     def size(self) -> int:
         return len(self.cut)
 
+    @property
+    def no_cut(self) -> int:
+        """The cut of a leaf: the largest number of its type, above which no bin lies."""
+        return 256**self.cut.itemsize - 1
+
     def is_leaf(self) -> np.ndarray:
-        return self.cut == NO_CUT
+        return self.cut == self.no_cut
 
     def descend(self, bins: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
         """For each pair of a row and a start node, the leaf that the row reaches from there."""
@@ -54,7 +57,7 @@ class Nodes(NamedTuple):
                 goes_right = bins.take(row_start + self.feature.take(at)) > self.cut.take(at)
                 at = self.children.take(at + at + goes_right).astype(np.intp)
             leaves[moving] = at
-            inner = np.flatnonzero(self.cut.take(at) != NO_CUT)
+            inner = np.flatnonzero(self.cut.take(at) != self.no_cut)
             moving, at, row_start = moving.take(inner), at.take(inner), row_start.take(inner)
             n_steps = STEPS_BETWEEN_CHECKS
         return leaves
@@ -65,7 +68,7 @@ class Nodes(NamedTuple):
         if not len(stops):
             return self
         cut, children = self.cut.copy(), self.children.copy()
-        cut[stops], children[stops] = NO_CUT, pointing_to_themselves(stops)
+        cut[stops], children[stops] = self.no_cut, pointing_to_themselves(stops)
         return self._replace(cut=cut, children=children)
 
     def of_trees(self, trees: range) -> tuple[Nodes, np.ndarray]:

@@ -14,7 +14,7 @@ import numpy as np
 from strataline.models.batches import mix, uniform
 from strataline.models.blocks import Arrays, Block
 from strataline.models.exact_sums import digits_in, to_double
-from strataline.models.trees.binning import NO_CUT, accumulate_bins
+from strataline.models.trees.binning import accumulate_bins
 from strataline.models.trees.nodes import Nodes, pointing_to_themselves
 
 FOREST_BINS = 64
@@ -73,7 +73,8 @@ class Splits(NamedTuple):
 class SplitRules(NamedTuple):
     """A forest's limits, the features that each of its trees sees, and class weights unless it is a regression.
 
-    A regression's labels are summed in the bins of `label_exponents`, highest first.
+    A regression's labels are summed in the bins of `label_exponents`, highest first. Without `n_bins`, rows hold the
+    codes of their values, and `thresholds` finds the splits.
     """
 
     tree_features: np.ndarray
@@ -83,7 +84,7 @@ class SplitRules(NamedTuple):
     min_split: int
     min_leaf: int
     random_cuts: bool
-    n_bins: int
+    n_bins: int | None
     label_exponents: list[int]
 
     @property
@@ -102,7 +103,7 @@ class SplitRules(NamedTuple):
         """Here and below, statistics lie along the second axis."""
         return stats.sum(axis=1) if self.classifies else stats[:, 0]
 
-    def _weigh(self, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight, and the weight per class or the label sum."""
         if not self.classifies:
             digits = dict(zip(self.label_exponents, stats.swapaxes(0, 1)[1:]))
@@ -120,6 +121,17 @@ class SplitRules(NamedTuple):
         draws = mix(mix(nodes.seed, _FEATURE_DRAW)[:, None], np.arange(self.tree_features.shape[1]))
         return self.tree_features[nodes.tree, draws.argsort(axis=1)[:, : self.n_candidates].T]
 
+    def cut_draws(self, nodes: OpenNodes, candidates: np.ndarray) -> np.ndarray:
+        """Per candidate and node, how far through the node's range a random cut lies, from 0 to 1."""
+        return uniform(mix(mix(nodes.seed, _CUT_DRAW), candidates))
+
+    def amounts(self, block: Block, members: Members) -> list[tuple]:
+        """Pairs of a statistic and what the members add to it."""
+        labels, draws = block.labels.take(members.row), members.draws
+        if self.classifies:
+            return [(labels.astype(np.intp), draws)]
+        return list(enumerate([draws, *(draws * each for each in digits_in(labels, self.label_exponents))]))
+
     def histograms(
         self, nodes: OpenNodes, candidates: np.ndarray, members: Members, block: Block, by_rank: bool = False
     ) -> Iterator[tuple[slice, np.ndarray]]:
@@ -136,21 +148,17 @@ class SplitRules(NamedTuple):
             run = slice(first, min(first + at_once // height, nodes.size))
             histogram = np.zeros((height, self.n_stats, len(candidates), run.stop - first), precision)
             for start in range(starts[first], starts[run.stop], at_once):
-                node, row, draws = members.pick(slice(start, min(start + at_once, starts[run.stop])))
+                node, row, _ = some = members.pick(slice(start, min(start + at_once, starts[run.stop])))
                 sizes = np.diff(starts[first : run.stop + 1].clip(start, start + len(row)))
                 bins = block.features.take(candidates[:, run].repeat(sizes, axis=1) + row * block.features.shape[1])
-                if self.classifies:
-                    amounts = [(block.labels.take(row).astype(np.intp), draws)]
-                else:
-                    digits = digits_in(block.labels.take(row), self.label_exponents)
-                    amounts = list(enumerate([draws, *(draws * each for each in digits)]))
+                amounts = self.amounts(block, some)
                 _tally(histogram, _ranks(bins, sizes, self.n_bins) if by_rank else bins, node - first, amounts)
             yield run, histogram
             first = run.stop
 
     def _gains(self, left: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
         """The decrease in weighted impurity of every cut, from how far its left side departs from the node's mean."""
-        weight_left, sums_left = self._weigh(left)
+        weight_left, sums_left = self.weigh(left)
         weight = np.maximum(weight_left[-1], _TINY)
         surplus = weight_left[:, None] * (sums_left[-1] / weight)
         surplus -= sums_left
@@ -166,7 +174,7 @@ class SplitRules(NamedTuple):
     def _drawn_cuts(self, nodes: OpenNodes, candidates: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
         """Per candidate and node, a random cut between its lowest and its highest occupied bin."""
         lowest, highest = (rows_left == 0).sum(axis=0), (rows_left < rows_left[-1]).sum(axis=0)
-        return (lowest + uniform(mix(mix(nodes.seed, _CUT_DRAW), candidates)) * (highest - lowest)).astype(np.intp)
+        return (lowest + self.cut_draws(nodes, candidates) * (highest - lowest)).astype(np.intp)
 
     def best_splits(self, nodes: OpenNodes, candidates: np.ndarray, histogram: np.ndarray) -> Splits:
         """Choose from the nodes' histogram, which is used up."""
@@ -212,12 +220,12 @@ class SplitRules(NamedTuple):
 
     def as_leaves(self, nodes: OpenNodes, first: int) -> Nodes:
         """One level of open nodes as leaves, numbered from `first`."""
-        weight, sums = self._weigh(nodes.stats)
+        (weight, sums), bin_type = self.weigh(nodes.stats), np.uint8 if self.n_bins else np.uint32
         return Nodes(
             tree=nodes.tree.astype(np.int32),
             depth=nodes.depth.astype(np.int16),
             feature=np.zeros(nodes.size, np.int32),
-            cut=np.full(nodes.size, NO_CUT, np.uint8),
+            cut=np.full(nodes.size, np.iinfo(bin_type).max, bin_type),
             children=pointing_to_themselves(first + np.arange(nodes.size)),
             n_rows=self.row_counts(nodes.stats).astype(np.float32),
             weight=weight.astype(np.float32),

@@ -100,9 +100,14 @@ def tree_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> D
     return _classify(spark, data_dir, label, presets.TREE)
 
 
-def forest_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
-    """Classify with the main model, a class-weighted random forest of 100 full-depth trees."""
-    return _classify(spark, data_dir, label, presets.ROCK_FOREST)
+def forest_classifier(
+    spark: SparkSession, data_dir: str, label: str = LABEL, n_bins: int | None = presets.ROCK_FOREST.n_bins
+) -> DataFrame:
+    """Classify with the main model, a class-weighted random forest of 100 full-depth trees.
+
+    Its thresholds lie between `n_bins` quantile bins per feature, or with None between any two values.
+    """
+    return _classify(spark, data_dir, label, replace(presets.ROCK_FOREST, n_bins=n_bins))
 
 
 def facies_classifier(spark: SparkSession, data_dir: str, label: str = "facies") -> DataFrame:
@@ -121,7 +126,7 @@ def facies_classifier(spark: SparkSession, data_dir: str, label: str = "facies")
 
 
 def extra_trees_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
-    """Classify with 100 extremely randomised trees, which see all rows and draw their thresholds at random."""
+    """Classify with 100 extremely randomised trees, which see all rows and draw each threshold from a node's range."""
     return _classify(spark, data_dir, label, presets.EXTRA_TREES)
 
 
@@ -244,6 +249,28 @@ def compare_classifiers(
     return ranking.select("model", "n_validation", "accuracy", "f1_macro", "roc_auc", "rank_no")
 
 
+def compare_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bin_counts: Sequence[int] = (16, 64, 256),
+    label: str = LABEL,
+) -> DataFrame:
+    """Tell what quantile bins cost the main forest: the points of macro-F1 that it loses against exact thresholds.
+
+    Bins are several times cheaper, so run this once on a new log to choose `n_bins`. Writes the same tables as
+    `compare_classifiers`.
+    """
+    experiment, sizes = _holdout(spark, data_dir, label), {"exact": None, **{f"bins_{n}": n for n in bin_counts}}
+    trials = run_trials(experiment, {name: replace(presets.ROCK_FOREST, n_bins=n) for name, n in sizes.items()})
+    exact_f1 = F.max(F.when(F.col("model") == "exact", F.col("f1_macro"))).over(over_summary())
+    return (
+        rank_trials(experiment, trials, OutputFolder(spark, output_dir))
+        .withColumn("f1_loss", 100 * (exact_f1 - F.col("f1_macro")))
+        .select("model", "n_validation", "accuracy", "f1_macro", "f1_loss", "rank_no")
+    )
+
+
 def compare_ensembles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = LABEL
 ) -> DataFrame:
