@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strataline.llm.corpus import is_small
 from strataline.llm.cuckoo import CuckooFilter
+from strataline.llm.ledger import Ledger
 from strataline.llm.text import from_binary, let, whole_text
 from strataline.operators.joins import SHARE, attach, split_hot_keys
 from strataline.sources.storage import materialize
@@ -33,6 +34,7 @@ N_SHARDS = 64
 SHARD_KEYS = 500_000
 PROBE_ROWS = 1_000_000
 
+_ENTRIES = "entries"
 _DOCUMENT = "document struct<doc_id: long, content: long>"
 _LINES = f"{_DOCUMENT}, line_no int, key binary"
 _TABLES = {
@@ -48,6 +50,17 @@ def _document() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("content")).alias("document")
 
 
+def _owner(doc_id: Column) -> Column:
+    """Wrapped in a struct, a null id is a key like any other."""
+    return F.struct(doc_id.cast("long").alias("doc_id")).alias("owner")
+
+
+def _counted(members: DataFrame, entries: int) -> DataFrame:
+    """Members as rows of their ledger: with 1 entry if they come and -1 if they go."""
+    owner = _owner(F.col("document.doc_id"))
+    return members.select("document", "keys", owner, F.lit(entries).cast("long").alias(_ENTRIES))
+
+
 def _line_keys(texts: pa.Array) -> pa.Array:
     """For each UTF-8 text, the digest of each line's key, or null where the key is empty."""
 
@@ -100,29 +113,49 @@ def _update_filter(shard: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """Three checkpointed tables: each member document's keys, each key's reference count, and the shards' filters.
+    """Ledgers of the member documents' keys and of each key's references, the `common` keys, and the shards' filters.
 
     An index never changes: `insert` and `delete` return a new one and read no text but that of the new documents.
-    Deleting documents gives the index that would have been built without them.
+    They append to the ledgers, and write only the common keys and the filters again. Deleting documents gives the
+    index that would have been built without them.
     """
 
-    members: DataFrame
-    references: DataFrame
+    member_ledger: Ledger
+    reference_ledger: Ledger
+    common: DataFrame
     filters: DataFrame
     min_documents: int
     n_shards: int
 
+    @classmethod
+    def _of_tables(cls, tables: Iterable[DataFrame], min_documents: int, n_shards: int) -> LineIndex:
+        members, references, filters = tables
+        ledgers = Ledger.of(_counted(members, 1), _ENTRIES), Ledger.of(references, "n_documents")
+        common = references.where(F.col("n_documents") >= min_documents).select("key")
+        return cls(*ledgers, common, filters, min_documents, n_shards)
+
     @classmethod
     def empty(cls, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, n_shards: int = N_SHARDS) -> LineIndex:
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
         tables = (spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values())
-        return cls(*tables, min_documents, n_shards)
+        return cls._of_tables(tables, min_documents, n_shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         settings = spark.read.parquet(f"{folder}/settings").first()
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), *settings)
+        index = cls._of_tables((spark.read.parquet(f"{folder}/{name}") for name in _TABLES), *settings)
+        return replace(index, common=materialize(index.common))
+
+    @property
+    def members(self) -> DataFrame:
+        """Each member `document` with its distinct `keys`."""
+        return self.member_ledger.totals().select("document", "keys")
+
+    @property
+    def references(self) -> DataFrame:
+        """Each `key` with the number of members that have it, `n_documents`."""
+        return self.reference_ledger.totals()
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. The settings come last, so a stopped run leaves nothing that loads."""
@@ -135,36 +168,36 @@ class LineIndex:
         """Add documents. One that is already a member, by id and text, is not counted again, so retries are safe."""
         keys = F.arrow_udf(_line_keys, "array<binary>")(whole_text().cast("binary"))
         arrived = docs.select(_document(), F.array_distinct(F.array_compact(keys)).alias("keys"))
-        added = materialize(arrived.dropDuplicates(["document"]).join(self.members, "document", "left_anti"))
-        return replace(self._recount(added, 1), members=self.members.unionByName(added))
+        added = materialize(arrived.dropDuplicates(["document"]))
+        known = materialize(self.member_ledger.totals(among=added.select("document")).select("document"))
+        if not known.isEmpty():
+            added = materialize(attach(added, known, ["document"], "left_anti"))
+        return self._changed_by(_counted(added, 1))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Take away all members with these values of `doc_id`, null included. Unknown ids change nothing."""
-        doc_ids = doc_ids.select("doc_id").distinct()
-        is_named = F.col("document.doc_id").eqNullSafe(F.col("doc_id"))
-        removed, kept = (self.members.join(doc_ids, is_named, how) for how in ("left_semi", "left_anti"))
-        return replace(self._recount(removed, -1), members=materialize(kept))
-
-    def _recount(self, members: DataFrame, change: int) -> LineIndex:
-        changes = members.select(F.explode("keys").alias("key"), F.lit(0).alias("old"), F.lit(change).alias("new"))
-        known = self.references.selectExpr("key", "n_documents AS old", "n_documents AS new")
-        counts = materialize(
-            known.unionByName(changes)
-            .groupBy("key")
-            .agg(
-                F.sum("new").alias("n_documents"),
-                (F.sum("old") >= self.min_documents).alias("was_common"),
-                (F.sum("new") >= self.min_documents).alias("is_common"),
-            )
-        )
-        overload = max(1.0, counts.where("is_common").count() / (self.n_shards * SHARD_KEYS))
+        named = materialize(doc_ids.select(_owner(F.col("doc_id"))).distinct())
+        return self._changed_by(materialize(_counted(self.member_ledger.totals(among=named), -1)))
+
+    def _changed_by(self, members: DataFrame) -> LineIndex:
+        """Enter a stored table of members that come or go. Only the counts of their own keys are looked up."""
+        changes = members.select(F.explode("keys").alias("key"), _ENTRIES)
+        changes = materialize(changes.groupBy("key").agg(F.sum(_ENTRIES).alias("n_documents")))
+        earlier = self.reference_ledger.totals(among=changes.select("key")).withColumnRenamed("n_documents", "old")
+        old = F.coalesce("old", F.lit(0))
+        was_common, is_common = (count >= self.min_documents for count in (old, old + F.col("n_documents")))
+        crossed = changes.join(earlier, "key", "left").where(was_common != is_common)
+        crossed = crossed.select("key", was_common.alias("was_common"), is_common.alias("is_common"))
+        states = materialize(self.common.join(crossed, "key", "full").fillna(True))
+        common = states.where("is_common").select("key")
+
+        overload = max(1.0, common.count() / (self.n_shards * SHARD_KEYS))
         n_shards = self.n_shards << math.ceil(math.log2(overload))
         stored = self.filters if n_shards == self.n_shards else self.filters.limit(0)
-        keys = _with_shard(counts.where("was_common OR is_common").drop("n_documents"), n_shards)
-        by_shard = keys.groupBy("shard").cogroup(stored.groupBy("shard"))
-        filters = by_shard.applyInArrow(_update_filter, _TABLES["filters"])
-        references = counts.where("n_documents > 0").select("key", "n_documents")
-        return replace(self, references=references, filters=materialize(filters), n_shards=n_shards)
+        by_shard = _with_shard(states, n_shards).groupBy("shard").cogroup(stored.groupBy("shard"))
+        filters = materialize(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
+        ledgers = self.member_ledger.plus(members), self.reference_ledger.plus(changes)
+        return LineIndex(*ledgers, common, filters, self.min_documents, n_shards)
 
     def _suspects(self, docs: DataFrame) -> DataFrame:
         """The lines that pass their shard's filter. Small filters go to the lines; otherwise the lines go to them."""

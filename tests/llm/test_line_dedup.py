@@ -81,6 +81,21 @@ def test_deleting_documents_undoes_inserting_them(spark, index, tmp_path):
     assert tally(undone.strip(everything)) == tally(without_common_lines(FIRST + SECOND, FIRST))
 
 
+def test_small_changes_are_appended_and_cancel_out_without_touching_the_stored_counts(spark, index):
+    late = (31, "twice", "a")
+    changed = index.insert(corpus(spark, [late])).delete(corpus(spark, [FIRST[-1]]))
+    rows = [*FIRST[:-1], late]
+    assert tally(changed.strip(corpus(spark, rows))) == tally(without_common_lines(rows, rows))
+    for ledger in ("member_ledger", "reference_ledger"):
+        (stored,), (kept, appended) = (getattr(each, ledger).runs for each in (index, changed))
+        assert kept is stored and appended.size == 2
+
+    restored = changed.insert(corpus(spark, [FIRST[-1]])).delete(corpus(spark, [late]))
+    assert tally(restored.references) == tally(index.references)
+    nameless = [row for row in FIRST if row[0] is None]
+    assert not index.delete(corpus(spark, nameless)).members.where("document.doc_id IS NULL").count()
+
+
 def test_a_large_index_gets_more_shards_and_is_not_broadcast(spark, index, monkeypatch):
     monkeypatch.setattr(corpus_module, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 30)
