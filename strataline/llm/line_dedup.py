@@ -33,6 +33,8 @@ N_SHARDS = 64
 # The shards are doubled when they hold more keys than this on average.
 SHARD_KEYS = 500_000
 PROBE_ROWS = 1_000_000
+# The most common keys that are broadcast, at 16 bytes each.
+BROADCAST_KEYS = 2_000_000
 
 _ENTRIES = "entries"
 _DOCUMENT = "document struct<doc_id: long, content: long>"
@@ -97,6 +99,22 @@ def _might_be_common(keys: pa.Array, filters: Mapping[int, bytes], n_shards: int
     return found
 
 
+def _digests(keys: pa.Array) -> np.ndarray:
+    return from_binary(keys, "S16")[0]
+
+
+def _common_line_numbers(texts: pa.Array, filters: Mapping[int, bytes], exact: np.ndarray, n_shards: int) -> pa.Array:
+    """For each UTF-8 text, the numbers of its lines that pass the filters and are among the sorted `exact` keys."""
+    keys = _line_keys(texts)
+    keyed, starts = np.flatnonzero(keys.values.is_valid()), keys.offsets.to_numpy()
+    suspects = keyed[_might_be_common(keys.values.take(keyed), filters, n_shards)]
+    digests = _digests(keys.values.take(suspects))
+    found = suspects[exact.searchsorted(digests, "left") < exact.searchsorted(digests, "right")]
+    offsets = found.searchsorted(starts)
+    line_numbers = found - starts[:-1].repeat(np.diff(offsets))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), line_numbers.astype(np.int32))
+
+
 def _update_filter(shard: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
     """Delete and insert the keys that crossed the threshold. A new or overfull filter is built from the exact keys."""
     hashes = _hashes(keys["key"].combine_chunks())
@@ -220,15 +238,34 @@ class LineIndex:
         paired = arriving.groupBy("shard", SHARE).cogroup(waiting.groupBy("shard", SHARE))
         return paired.applyInArrow(probe_shard, _LINES)
 
-    def _judge(self, docs: DataFrame) -> DataFrame:
-        """Each `row` as a struct, with its `n_lines`, the numbers of its `dropped` lines and its `kept_text`."""
-        common = materialize(self.references.where(F.col("n_documents") >= self.min_documents).select("key"))
-        verified = attach(self._suspects(docs), common, ["key"], "left_semi")
+    def _dropped_in_place(self, docs: DataFrame) -> DataFrame:
+        """Probe and verify where the texts lie, with a broadcast of the filters and the common keys."""
+        exact = np.sort(_digests(self.common.toArrow()["key"].combine_chunks()))
+        filters, n_shards = dict(self.filters.collect()), self.n_shards
+        shared = docs.sparkSession.sparkContext.broadcast((filters, exact))
+
+        def dropped(texts: pa.Array) -> pa.Array:
+            return _common_line_numbers(texts, *shared.value, n_shards)
+
+        line_numbers = F.arrow_udf(dropped, "array<int>")(whole_text().cast("binary"))
+        return docs.select(F.struct("*").alias("row"), line_numbers.alias("dropped"))
+
+    def _dropped_by_join(self, docs: DataFrame) -> DataFrame:
+        """Verify the suspects by a join with the common keys, and join their numbers back to the documents."""
+        verified = attach(self._suspects(docs), self.common, ["key"], "left_semi")
         drops = materialize(verified.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
         if is_small(drops, 64 + 4 * F.size("dropped")):
             drops = F.broadcast(drops)
         rows = docs.select(_document(), F.struct("*").alias("row")).join(drops, "document", "left")
-        rows = rows.select("row", F.coalesce("dropped", F.array()).alias("dropped"))
+        return rows.select("row", F.coalesce("dropped", F.array()).alias("dropped"))
+
+    def _judge(self, docs: DataFrame) -> DataFrame:
+        """Each `row` as a struct, with its `n_lines`, the numbers of its `dropped` lines and its `kept_text`.
+
+        While the common keys and their filters fit a broadcast, this reads the texts once and shuffles nothing.
+        """
+        fits = self.common.count() <= BROADCAST_KEYS and is_small(self.filters, F.length("slots"))
+        rows = self._dropped_in_place(docs) if fits else self._dropped_by_join(docs)
         rows = rows.withColumn("lines", F.split(whole_text("row.text"), "\n"))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         kept_lines = let(F.col("lines"), lambda lines: F.transform(kept, lambda line_no: lines[line_no]))

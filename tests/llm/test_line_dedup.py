@@ -105,7 +105,17 @@ def test_a_large_index_gets_more_shards_and_is_not_broadcast(spark, index, monke
     assert tally(grown.strip(corpus(spark, rows))) == tally(without_common_lines(rows, rows))
 
 
-def test_false_positives_of_the_filters_cost_no_line(spark, index, monkeypatch):
+def test_lines_are_stripped_without_a_join_while_the_common_keys_are_few(spark, index, capsys):
+    index.strip(corpus(spark, FIRST)).explain()
+    assert "Join" not in capsys.readouterr().out
+    blank = [(1, None, "a"), (2, " \n", "a")]
+    for each in (index, LineIndex.empty(spark)):
+        assert tally(each.strip(corpus(spark, blank))) == tally(blank)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
+def test_false_positives_of_the_filters_cost_no_line(spark, index, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", broadcast_keys)
     monkeypatch.setattr(line_dedup, "_might_be_common", lambda keys, *_: np.ones(len(keys), bool))
     assert tally(index.strip(corpus(spark, FIRST))) == tally(without_common_lines(FIRST, FIRST))
 
