@@ -258,8 +258,8 @@ def compare_thresholds(
 ) -> DataFrame:
     """Tell what quantile bins cost the main forest: the points of macro-F1 that it loses against exact thresholds.
 
-    Bins are several times cheaper, so run this once on a new log to choose `n_bins`. Writes the same tables as
-    `compare_classifiers`.
+    Bins take a quarter of the memory and fewer passes, so run this once on a new log to choose `n_bins`. Writes the
+    same tables as `compare_classifiers`.
     """
     experiment, sizes = _holdout(spark, data_dir, label), {"exact": None, **{f"bins_{n}": n for n in bin_counts}}
     trials = run_trials(experiment, {name: replace(presets.ROCK_FOREST, n_bins=n) for name, n in sizes.items()})

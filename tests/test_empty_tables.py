@@ -16,6 +16,7 @@ FIXED_ROWS = {
     profiles.facies_profile_report: (8, "n_values"),
     profiles.lithology_profile_report: (9, "n_outliers"),
     classifiers.compare_classifiers: (8, "n_validation"),
+    classifiers.compare_thresholds: (4, "n_validation"),
 }
 
 
