@@ -129,7 +129,7 @@ def grow_to_the_end(rules: SplitRules, nodes: OpenNodes, members: Members, block
         first += level.size
 
         # The members of a node that was not split go to a number past the last node, and so drop out.
-        children = np.where(splits.gain[:, None] > 0, level.children[tried] - first, nodes.size).astype(np.intp)
+        children = np.where(splits.merit[:, None] > 0, level.children[tried] - first, nodes.size).astype(np.intp)
         goes_right = bins.take(row * bins.shape[1] + splits.feature.take(node)) > splits.cut.take(node)
         members = Members(children.take(node + node + goes_right), row, draws)
 
@@ -191,7 +191,7 @@ def _grow_top(
         )
         # What a root holds is known only after its pass.
         nodes.stats[large] = splits.left + splits.right
-        splits.gain[~rules.may_split(nodes.pick(large))] = 0
+        splits.merit[~rules.may_split(nodes.pick(large))] = 0
         opened.append(nodes)
         level, nodes = rules.apply(nodes, first, large, splits)
         levels.append(level)

@@ -1,7 +1,8 @@
 """Choosing splits from histograms. The same rules serve sums from the whole cluster and rows within one task.
 
 The statistics of a set of rows are its count per class, or its count and the digits of its exact label sum. A row
-counts as often as its tree drew it. Gini impurity and squared error share one formula for the gain of a split.
+counts as often as its tree drew it. The gain of a split is its decrease in weighted Gini impurity or squared error,
+and its merit is the root of that. Regressions compare merits, as the square of a label may not fit a double.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 
 from strataline.models.batches import mix, uniform
 from strataline.models.blocks import Arrays, Block
-from strataline.models.exact_sums import digits_in, to_double
+from strataline.models.exact_sums import MEAN_ROUNDING, digits_in, to_double
 from strataline.models.trees.binning import accumulate_bins
 from strataline.models.trees.nodes import Nodes, pointing_to_themselves
 
@@ -57,11 +58,11 @@ class Members(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """The best split of each node, with the statistics of both sides. A gain of 0 means that there is none."""
+    """The best split of each node, with the statistics of both sides. A merit of 0 means that there is none."""
 
     feature: np.ndarray
     cut: np.ndarray
-    gain: np.ndarray
+    merit: np.ndarray
     left: np.ndarray
     right: np.ndarray
 
@@ -99,6 +100,15 @@ class SplitRules(NamedTuple):
     def stats_type(self) -> type:
         return np.float64 if self.classifies else np.int64
 
+    @property
+    def value_type(self) -> type:
+        """Class shares fit single precision. A mean label keeps all of its digits."""
+        return np.float32 if self.classifies else np.float64
+
+    def gains(self, merits: np.ndarray) -> np.ndarray:
+        """A regression counts its gains in units of its highest exponent bin, which keeps their sums finite."""
+        return np.ldexp(merits, 0 if self.classifies else -self.label_exponents[0]) ** 2
+
     def row_counts(self, stats: np.ndarray) -> np.ndarray:
         """Here and below, statistics lie along the second axis."""
         return stats.sum(axis=1) if self.classifies else stats[:, 0]
@@ -156,21 +166,46 @@ class SplitRules(NamedTuple):
             yield run, histogram
             first = run.stop
 
-    def _gains(self, left: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
-        """The decrease in weighted impurity of every cut, from how far its left side departs from the node's mean."""
+    def _class_gains(self, left: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """The gain of every cut, from how far its left side departs from the node's class shares."""
         weight_left, sums_left = self.weigh(left)
         weight = np.maximum(weight_left[-1], _TINY)
         surplus = weight_left[:, None] * (sums_left[-1] / weight)
         surplus -= sums_left
         surplus *= surplus
-        gains = surplus.sum(axis=1) if self.classifies else surplus[:, 0]
+        gains = surplus.sum(axis=1)
         balance = weight - weight_left
         balance *= weight_left
         gains /= np.maximum(balance, _TINY, out=balance)
-        gains *= ((rows_left >= self.min_leaf) & (rows_left <= rows_left[-1] - self.min_leaf)).astype(gains.dtype)
+        gains *= allowed.astype(gains.dtype)
         gains *= weight
         return gains
 
+    def _label_merits(self, left: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """The merit of every cut, from how far its left side departs from the node's mean by more than rounding."""
+        n_left, sums_left = self.weigh(left)
+        n_rows = np.maximum(n_left[-1], 1)
+        mean = sums_left[-1, 0] / n_rows
+        merits = n_left * mean
+        merits -= sums_left[:, 0]
+        np.abs(merits, out=merits)
+        merits -= n_left * (MEAN_ROUNDING * np.abs(mean))
+        balance = n_rows - n_left
+        balance *= n_left
+        merits /= np.sqrt(np.maximum(balance, 1, out=balance), out=balance)
+        merits *= allowed
+        merits *= np.sqrt(n_rows)
+        return merits
+
+    def _worth(self, left: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
+        """What cuts are compared by. One that leaves a side too few rows, as the last always does, is worth 0."""
+        allowed = (rows_left >= self.min_leaf) & (rows_left <= rows_left[-1] - self.min_leaf)
+        return self._class_gains(left, allowed) if self.classifies else self._label_merits(left, allowed)
+
+    def _first_best(self, worth: np.ndarray) -> np.ndarray:
+        tying_share = (1 - TIE_TOLERANCE) ** (1 if self.classifies else 0.5)
+        return (worth >= worth.max(axis=0) * tying_share).argmax(axis=0)
+
     def _drawn_cuts(self, nodes: OpenNodes, candidates: np.ndarray, rows_left: np.ndarray) -> np.ndarray:
         """Per candidate and node, a random cut between its lowest and its highest occupied bin."""
         lowest, highest = (rows_left == 0).sum(axis=0), (rows_left < rows_left[-1]).sum(axis=0)
@@ -180,19 +215,20 @@ class SplitRules(NamedTuple):
         """Choose from the nodes' histogram, which is used up."""
         left = accumulate_bins(histogram)
         rows_left = self.row_counts(left)
-        gains = self._gains(left, rows_left)
+        worth = self._worth(left, rows_left)
         if self.random_cuts:
-            gains *= np.arange(self.n_bins)[:, None, None] == self._drawn_cuts(nodes, candidates, rows_left)
+            worth *= np.arange(self.n_bins)[:, None, None] == self._drawn_cuts(nodes, candidates, rows_left)
 
-        node, winner = np.arange(nodes.size), _first_best(gains.max(axis=0))
-        cut = _first_best(gains[:, winner, node])
+        node, winner = np.arange(nodes.size), self._first_best(worth.max(axis=0))
+        cut = self._first_best(worth[:, winner, node])
         if not self.random_cuts:
             # Empty bins after the cut are shared between the sides, which leaves unseen values the widest margin.
             cut = (cut + (rows_left[:, winner, node] <= rows_left[cut, winner, node]).sum(axis=0) - 1) // 2
 
         left_side = left[cut, :, winner, node].astype(self.stats_type)
         sides = left_side, left[-1, :, winner, node] - left_side
-        return Splits(candidates[winner, node], cut.astype(np.uint8), gains[cut, winner, node], *sides)
+        merit = np.sqrt(worth[cut, winner, node], dtype=np.float64) if self.classifies else worth[cut, winner, node]
+        return Splits(candidates[winner, node], cut.astype(np.uint8), merit, *sides)
 
     def split_all(self, nodes: OpenNodes, members: Members, block: Block) -> Splits:
         """The best splits of nodes, largest first, whose rows are all in the block.
@@ -210,7 +246,7 @@ class SplitRules(NamedTuple):
         shortlist = self.candidates(small)
         for run, histogram in self.histograms(small, shortlist, of_small, block, by_rank=True):
             left = accumulate_bins(histogram)
-            winner = _first_best(self._gains(left, self.row_counts(left)).max(axis=0))
+            winner = self._first_best(self._worth(left, self.row_counts(left)).max(axis=0))
             shortlist[0, run] = shortlist[winner, np.arange(run.start, run.stop)]
         return Splits.join(
             self.best_splits(some.pick(run), candidates[:, run], histogram)
@@ -229,17 +265,17 @@ class SplitRules(NamedTuple):
             children=pointing_to_themselves(first + np.arange(nodes.size)),
             n_rows=self.row_counts(nodes.stats).astype(np.float32),
             weight=weight.astype(np.float32),
-            gain=np.zeros(nodes.size, np.float32),
-            value=(sums / np.where(weight > 0, weight, 1)[:, None]).astype(np.float32),
+            gain=np.zeros(nodes.size, self.value_type),
+            value=(sums / np.where(weight > 0, weight, 1)[:, None]).astype(self.value_type),
         )
 
     def apply(self, nodes: OpenNodes, first: int, tried: np.ndarray, splits: Splits) -> tuple[Nodes, OpenNodes]:
         """Finish a level given the splits of its `tried` nodes. Also returns the next: left children, then right."""
-        level, useful = self.as_leaves(nodes, first), splits.gain > 0
+        level, useful = self.as_leaves(nodes, first), splits.merit > 0
         place, parents = tried[useful], nodes.pick(tried[useful])
         level.feature[place] = splits.feature[useful]
         level.cut[place] = splits.cut[useful]
-        level.gain[place] = splits.gain[useful]
+        level.gain[place] = self.gains(splits.merit[useful])
         level.children[place] = first + nodes.size + np.arange(2 * parents.size).reshape(2, -1).T
         children = OpenNodes(
             tree=np.tile(parents.tree, 2),
@@ -250,10 +286,6 @@ class SplitRules(NamedTuple):
         return level, children
 
 
-def _first_best(gains: np.ndarray) -> np.ndarray:
-    return (gains >= gains.max(axis=0) * (1 - TIE_TOLERANCE)).argmax(axis=0)
-
-
 def _ranks(bins: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.ndarray:
     """Per candidate and member, how many of its node's occupied bins lie below its own. A bit stands for a bin."""
     ranks = 0

@@ -155,16 +155,16 @@ class _Level(NamedTuple):
         return ends._replace(left=before, merit=np.maximum(bound, ends.merit)), ends
 
     def winners(self, cuts: _Cuts) -> Splits:
-        """Each node's best cut. A node without one gets no gain, and has all of its rows on the right."""
+        """Each node's best cut. A node without one gets no merit, and has all of its rows on the right."""
         best, n_nodes = np.zeros(self.nodes.size), self.nodes.size
         np.maximum.at(best, cuts.node, cuts.merit)
         cuts = cuts.rivalling(best)
         cuts = cuts.pick(np.lexsort([cuts.code, cuts.slot, cuts.node]))
         node, slot, code, left, merit = cuts.pick(_run_starts(cuts.node))
-        feature, cut, gain = self.candidates[0].copy(), np.zeros(n_nodes, np.uint32), np.zeros(n_nodes)
+        feature, cut, merits = self.candidates[0].copy(), np.zeros(n_nodes, np.uint32), np.zeros(n_nodes)
         left_side = np.zeros_like(self.nodes.stats)
-        feature[node], cut[node], gain[node], left_side[node] = self.candidates[slot, node], code, merit**2, left
-        return Splits(feature, cut, gain, left_side, self.nodes.stats - left_side)
+        feature[node], cut[node], merits[node], left_side[node] = self.candidates[slot, node], code, merit, left
+        return Splits(feature, cut, merits, left_side, self.nodes.stats - left_side)
 
 
 def _ranges(level: _Level, sweep: Sweep, above: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

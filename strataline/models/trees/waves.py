@@ -105,12 +105,13 @@ class Trees:
             whole.destroy()
 
     def split_gains(self) -> DataFrame:
-        """One row per split: its `tree`, `feature` and `gain`, the weighted decrease in impurity."""
+        """One row per split: its `tree`, `feature` and `gain`, the decrease in impurity in a unit that all share."""
 
         def of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, nodes in zip(batch["first"].to_pylist(), map(_nodes_of, arrays_of(batch))):
-                    splits = pa.record_batch({"tree": nodes.tree + first, "feature": nodes.feature, "gain": nodes.gain})
+                    gains = nodes.gain.astype(np.float64)
+                    splits = pa.record_batch({"tree": nodes.tree + first, "feature": nodes.feature, "gain": gains})
                     yield splits.filter(~nodes.is_leaf())
 
-        return self._all_parts().mapInArrow(of_parts, "tree int, feature int, gain float")
+        return self._all_parts().mapInArrow(of_parts, "tree int, feature int, gain double")

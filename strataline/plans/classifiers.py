@@ -95,9 +95,14 @@ def _scaled_train_and_test(spark: SparkSession, data_dir: str, label: str) -> tu
     return train, dataset(rows, "test").drop("label"), classes
 
 
-def tree_classifier(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
-    """Classify with one class-weighted decision tree of depth 10, the model that is easiest to read."""
-    return _classify(spark, data_dir, label, presets.TREE)
+def tree_classifier(
+    spark: SparkSession, data_dir: str, label: str = LABEL, n_bins: int | None = presets.TREE.n_bins
+) -> DataFrame:
+    """Classify with one class-weighted decision tree of depth 10, the model that is easiest to read.
+
+    Its thresholds lie between `n_bins` quantile bins per feature, or with None between any two values.
+    """
+    return _classify(spark, data_dir, label, replace(presets.TREE, n_bins=n_bins))
 
 
 def forest_classifier(

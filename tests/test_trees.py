@@ -411,7 +411,7 @@ def test_a_far_label_or_a_large_mean_hides_no_split_from_an_ensemble(spark):
     targets[7] = 1e15
     forest = Forest(n_trees=2, max_features="all", bootstrap=False).fit(training_set(spark, features, targets))
     cells = to_bins(forest.trees.edges, features) @ [1, 2**8, 2**16]
-    np.testing.assert_allclose(scores(spark, forest, features)[:, 0], leaf_means(cells, targets), rtol=1e-6)
+    np.testing.assert_allclose(scores(spark, forest, features)[:, 0], leaf_means(cells, targets), rtol=1e-15)
 
 
 def test_precision_does_not_depend_on_the_number_of_rows(spark, monkeypatch):
