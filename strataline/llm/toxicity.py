@@ -7,6 +7,7 @@ costly to rely on the others. Character n-grams need no word list and also catch
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from strataline.functions.hashing import SEED, random_order
 from strataline.llm.text import whole_text
+from strataline.models.batches import arrays_of, arrays_row
+from strataline.models.exact_sums import narrowed
 from strataline.operators.joins import attach
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import materialize
@@ -32,7 +35,11 @@ HASH_BITS = 22
 SIGNIFICANT = 10.83
 # Made-up occurrences of every n-gram, shared between the classes in proportion to their sizes.
 SMOOTHING = 2.0
+# Counts are shuffled as one row per range of so many buckets, and first added up within runs of so many tasks.
+RANGE_BUCKETS = 2**16
+RUN_TASKS = 256
 
+_PACKED = "first long, arrays binary"
 _EXAMPLES = StructType().add("label", "double").add("features", VectorUDT())
 
 
@@ -80,6 +87,21 @@ class ToxicityModel:
         return F.arrow_udf(score_batches, "double")(text)
 
 
+def _packed(first: int, counts: np.ndarray) -> pa.RecordBatch:
+    """The counts of the range of buckets from `first` on, as a bitmap of those in use and their counts per class."""
+    is_seen = counts.any(axis=0)
+    return arrays_row([np.packbits(is_seen), narrowed(counts.compress(is_seen, axis=1))], first=first)
+
+
+def _range_totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """Add up packed ranges as they arrive, so that no task holds more than one table of all buckets."""
+    totals = defaultdict(lambda: np.zeros((2, RANGE_BUCKETS), np.int64))
+    for batch in batches:
+        for first, (bitmap, counts) in zip(batch["first"].to_pylist(), arrays_of(batch)):
+            totals[first][:, np.unpackbits(bitmap).view(bool)] += counts
+    return totals
+
+
 def _document_counts(examples: DataFrame) -> DataFrame:
     """Per hash bucket, the numbers of clean and of toxic examples that have an n-gram in it."""
 
@@ -88,11 +110,22 @@ def _document_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"]):
                 counts[label][hashed_ngrams(text.as_py())] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    tallies = examples.select("label", "text").mapInArrow(tally, "bucket long, clean int, toxic int")
-    return tallies.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        for first in range(0, 2**HASH_BITS, RANGE_BUCKETS):
+            if (of_range := counts[:, first : first + RANGE_BUCKETS]).any():
+                yield _packed(first, of_range)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(first, counts) for first, counts in _range_totals(batches).items())
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, counts in _range_totals(batches).items():
+            seen = np.flatnonzero(counts.any(axis=0))
+            yield pa.record_batch({"bucket": first + seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+    tallies = examples.select("label", "text").mapInArrow(tally, _PACKED)
+    runs = tallies.withColumn("run", F.floor(F.spark_partition_id() / RUN_TASKS)).repartition("first", "run")
+    by_range = runs.mapInArrow(merge, _PACKED).repartition("first")
+    return by_range.mapInArrow(unpack, "bucket long, clean long, toxic long")
 
 
 def log_count_ratios(examples: DataFrame, least_evidence: float = SIGNIFICANT) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strataline.llm import toxicity
 from strataline.llm.jobs import toxicity_scores
 from strataline.llm.toxicity import (
     SIGNIFICANT,
@@ -44,6 +45,14 @@ def test_log_count_ratios_equal_a_direct_count(spark):
     np.testing.assert_allclose(ratios, [math.log(chance(bucket, 1) / chance(bucket, 0)) for bucket in buckets])
 
 
+def test_counts_that_outgrow_a_byte_are_the_same_from_one_task_and_from_many(spark, many_partitions, monkeypatch):
+    rows = [(n % 2, f"always {prose(n, 5)} {INSULT * (n % 2)}") for n in range(700)]
+    examples = small_table(spark, rows, "label int, text string")
+    expected = log_count_ratios(examples.coalesce(1), -math.inf)
+    monkeypatch.setattr(toxicity, "RUN_TASKS", 3)
+    np.testing.assert_equal(log_count_ratios(examples.repartition(7), -math.inf), expected)
+
+
 @pytest.mark.parametrize("n_texts", [25, 120])
 def test_scores_equal_a_plain_fit_with_one_rule_at_every_size(spark, n_texts):
     texts = [f"{prose(n, 20 + n)} {INSULT * (n % 4 == 0)}" for n in range(n_texts)]
