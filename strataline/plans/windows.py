@@ -24,7 +24,7 @@ from strataline.plans.horizons import matched_windows
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.storage import materialize
 from strataline.sources.wells import read_windows
-from strataline.sources.window_csv import in_csv_files, read_window_csv, value_columns, write_window_csv
+from strataline.sources.window_csv import export_shuffled, read_window_csv, value_columns
 
 OUTLIER_FLAG_PCT = 0.5
 LISTED_NULL_COLUMNS = 20
@@ -142,8 +142,7 @@ def export_window_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = OutputFolder(spark, output_dir)
     if not outputs.finished("supplied_csv"):
         windows = _packed(spark, data_dir, LAYOUT.positions)
-        shuffled = in_csv_files(windows, random_order(SEED, "export", "row_id"), "row_id")
-        write_window_csv(shuffled, outputs.new_path("supplied_csv"))
+        export_shuffled(windows, outputs.new_path("supplied_csv"), random_order(SEED, "export", "row_id"), "row_id")
     spot_checks = [as_column(str(position)).alias(position_column(position)) for position in (-299, 0, 100, 300)]
     return read_window_csv(spark, outputs.path("supplied_csv")).select(
         "geology_id", count_present(packed(value_columns())).alias("n_values"), *spot_checks, "r_1_pos_1", "r_9_pos_300"

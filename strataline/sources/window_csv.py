@@ -13,6 +13,8 @@ from strataline.sources.storage import require_path
 from strataline.sources.tables import CSV_DIALECT
 
 WINDOWS_PER_FILE = (100, 10_000)
+# A window is about 60 KB of text, mostly copies of its future, which gzip stores almost for free.
+MOST_PLAIN_WINDOWS = 10_000
 # `monotonically_increasing_id` keeps a row's number within its partition in the lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
@@ -39,7 +41,7 @@ def in_csv_files(windows: DataFrame, draw: Column, *tie_breakers: str) -> DataFr
     return windows.repartitionById(n_files, file_no).sortWithinPartitions(draw, *tie_breakers)
 
 
-def write_window_csv(windows: DataFrame, path: str, layout: WindowLayout = LAYOUT) -> None:
+def write_window_csv(windows: DataFrame, path: str, layout: WindowLayout = LAYOUT, compression: str = "none") -> None:
     """Write packed windows in their given order, with a header in every file.
 
     Lines are assembled as text: each number is formatted once and the future's text is repeated, which is several
@@ -56,7 +58,13 @@ def write_window_csv(windows: DataFrame, path: str, layout: WindowLayout = LAYOU
     header = ",".join(["geology_id", *value_columns(layout)]) + "\n"
     opening = F.when(F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0, header).otherwise("")
     lines = windows.withColumn("texts", F.col("values").cast("array<string>")).select(F.concat(opening, line))
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    lines.write.option("maxRecordsPerFile", 0).option("zlib.compress.level", "FOUR").text(path, compression)
+
+
+def export_shuffled(windows: DataFrame, path: str, draw: Column, *tie_breakers: str) -> None:
+    """Write windows in the order of a random draw: as plain files up to `MOST_PLAIN_WINDOWS`, else as gzip files."""
+    compression = "gzip" if windows.count() > MOST_PLAIN_WINDOWS else "none"
+    write_window_csv(in_csv_files(windows, draw, *tie_breakers), path, compression=compression)
 
 
 def read_window_csv(spark: SparkSession, path: str, layout: WindowLayout = LAYOUT) -> DataFrame:

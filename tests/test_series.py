@@ -1,6 +1,7 @@
 """Resampling and window cutting, against NumPy and hand-worked cases."""
 
 import csv
+import gzip
 import hashlib
 import math
 from pathlib import Path
@@ -16,6 +17,7 @@ from strataline.operators.windows import summarize_generated
 from strataline.plans.horizons import build_windows, merge_windows
 from strataline.plans.horizons_sql import WINDOW_SUMMARIES
 from strataline.plans.windows import export_window_csv, supervised_view
+from strataline.sources import window_csv
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import small_table
 from strataline.sources.window_csv import read_window_csv, write_window_csv
@@ -160,3 +162,17 @@ def test_target_position_is_a_parameter(spark, tiny_dir):
     assert_rows(supervised_view(spark, tiny_dir, 7).select("row_id", "target"), list(expected.itertuples(index=False)))
     with pytest.raises(ValueError, match="future"):
         supervised_view(spark, tiny_dir, 0)
+
+
+def test_a_large_export_is_the_same_csv_in_a_fraction_of_the_space(spark, tiny_dir, tmp_path, monkeypatch):
+    def exported(name):
+        outputs = OutputFolder(spark, str(tmp_path / name))
+        n_windows = build_windows(spark, tiny_dir, outputs.root).count()
+        assert read_window_csv(spark, outputs.path("windows_csv")).count() == n_windows
+        return [path.read_bytes() for path in sorted(Path(outputs.path("windows_csv")).glob("part-*"))]
+
+    plain = exported("plain")
+    monkeypatch.setattr(window_csv, "MOST_PLAIN_WINDOWS", 5)
+    compressed = exported("large")
+    assert list(map(gzip.decompress, compressed)) == plain
+    assert 6 * sum(map(len, compressed)) < sum(map(len, plain))
