@@ -38,9 +38,13 @@ def split_hot_keys(
 def salted_join(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", limit: int | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of `rows` are spread over many tasks."""
+    """An inner, left, semi or anti join in which the hot keys of `rows` are spread over many tasks.
+
+    Neither input is ever broadcast. Spark estimates an array as one element and an exploded row as one row, so left
+    to itself it would collect tables of any size on the driver.
+    """
     rows, side = split_hot_keys(rows, side, keys, limit or HOT_KEY_ROWS)
-    return rows.join(side, [*keys, SHARE], how).drop(SHARE)
+    return rows.join(side.hint("merge"), [*keys, SHARE], how).drop(SHARE)
 
 
 def fits_broadcast(summary: DataFrame) -> bool:

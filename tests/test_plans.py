@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from strataline.operators import joins
 from strataline.plans import evaluation, features, horizons, profiles, samples, windows
 
 ACTIONS = ("checkpoint", "collect", "count", "isEmpty")
@@ -80,3 +81,16 @@ def test_the_target_density_reads_one_column_of_the_wide_table(plans_of):
 def test_examples_are_filtered_in_the_scan_and_never_shuffled(plans_of):
     (plan,) = plans_of(windows.supervised_view)
     assert "Exchange" not in operators(plan) and re.search(r"PushedFilters: .*LessThan\(pos_100", plan)
+
+
+def final_joins(frame, capsys):
+    """The inner joins that computing a frame ends up with."""
+    frame.collect()
+    capsys.readouterr()
+    frame.explain()
+    return re.findall(r"(\w+Join).*, Inner", capsys.readouterr().out.partition("== Initial Plan ==")[0])
+
+
+def test_windows_are_merged_without_collecting_a_side_that_only_looks_small(spark, capsys):
+    side = spark.range(50).selectExpr("string(id) AS geology_id", "array_repeat(double(id), 600) AS values")
+    assert final_joins(joins.merge_with_suffixes(side, side, "geology_id"), capsys) == ["SortMergeJoin"]
