@@ -5,6 +5,7 @@ import re
 import pytest
 
 from strataline.operators import joins
+from strataline.operators.partitions import numbered_copies
 from strataline.plans import evaluation, features, horizons, profiles, samples, windows
 
 ACTIONS = ("checkpoint", "collect", "count", "isEmpty")
@@ -94,3 +95,12 @@ def final_joins(frame, capsys):
 def test_windows_are_merged_without_collecting_a_side_that_only_looks_small(spark, capsys):
     side = spark.range(50).selectExpr("string(id) AS geology_id", "array_repeat(double(id), 600) AS values")
     assert final_joins(joins.merge_with_suffixes(side, side, "geology_id"), capsys) == ["SortMergeJoin"]
+
+
+def test_the_many_copies_of_a_few_rows_are_never_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    quotas = spark.range(2).selectExpr("id AS class", "500 AS n_synthetic")
+    samples = numbered_copies(quotas, quotas.n_synthetic, "position", ["class"])
+    assert final_joins(joins.attach(samples, spark.range(500).toDF("position"), ["position"]), capsys) == [
+        "SortMergeJoin"
+    ]
