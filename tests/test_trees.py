@@ -484,3 +484,23 @@ def test_tops_and_passes_beyond_their_limits_are_divided(spark, monkeypatch, lim
     monkeypatch.setattr(growth, limit, size)
     np.testing.assert_array_equal(scores(spark, learner.fit(train), features), expected)
     assert len(made) > 2 * n_shared
+
+
+def test_sweeping_columns_reaches_the_leaves_that_following_rows_does(spark, monkeypatch):
+    features, labels = blobs(300)
+    model = Boosting(n_steps=2, max_depth=8, min_split=12).fit(training_set(spark, features, labels, 3))
+    bins = to_bins(model.edges, features)
+    expected = [step.descend(bins) for step in model.steps]
+    monkeypatch.setattr(boosting, "LEAST_SWEPT_ROWS", 1)
+    np.testing.assert_equal([step.descend(bins) for step in model.steps], expected)
+
+
+@pytest.mark.parametrize("n_features, n_bins", [(1, 4), (4, 32), (3, 256)])
+def test_features_tallied_in_pairs_have_their_own_exact_sums(n_features, n_bins):
+    chance, n_rows = np.random.default_rng(0), 4 * n_bins**2
+    columns, node = chance.integers(n_bins, size=(n_features, n_rows), dtype=np.uint8), chance.integers(2, size=n_rows)
+    digits, expected = chance.integers(-(2**44), 2**44, n_rows), np.zeros((2, n_features, n_bins), np.int64)
+    for feature, column in enumerate(columns):
+        np.add.at(expected, (node, feature, column), digits)
+    found = boosting._histograms(columns, {"residual": digits}, np.arange(n_rows), node, 2, n_bins)
+    np.testing.assert_equal(found, {"residual": expected})
