@@ -1,6 +1,7 @@
 """Tree ensembles against brute force, and their large-data paths against their small-data ones."""
 
 import math
+import time
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
@@ -10,6 +11,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from strataline.models import blocks, passes
 from strataline.models.batches import arrays_of, softmax
@@ -504,3 +506,40 @@ def test_features_tallied_in_pairs_have_their_own_exact_sums(n_features, n_bins)
         np.add.at(expected, (node, feature, column), digits)
     found = boosting._histograms(columns, {"residual": digits}, np.arange(n_rows), node, 2, n_bins)
     np.testing.assert_equal(found, {"residual": expected})
+
+
+@pytest.mark.parametrize("n_bins", [64, None])
+def test_trees_grow_from_shared_compressed_copies_of_the_rows(spark, monkeypatch, n_bins):
+    def measured(stored, produce, *more):
+        sent = flat_map(stored, produce, *more)
+        if produce.__name__ == "route":
+            sizes.append(sent.agg(F.sum(F.length("arrays"))).first()[0] / (12 * 2_000))
+        return sent
+
+    (features, labels), flat_map, sizes = blobs(2_000), blocks.Blocks.flat_map, []
+    learner, train = Forest(n_trees=12, n_bins=n_bins), training_set(spark, features, labels, 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(growth, "MOST_PART_BYTES", 180_000)
+    monkeypatch.setattr(blocks.Blocks, "flat_map", measured)
+    found = scores(spark, learner.fit(train), features)
+    assert sizes[0] < (1.2 if n_bins else 3)
+    monkeypatch.setattr(growth, "SHARED_COPIES", growth.WAVE_BYTES)
+    np.testing.assert_array_equal(found, scores(spark, learner.fit(train), features))
+    assert sizes[0] < sizes[1] < (4 if n_bins else 10)
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def assert_no_large_shuffle_is_left(spark, earlier, limit):
+    """Spark removes files in the background, so this waits a moment."""
+    time.sleep(1)
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < limit
+
+
+def test_a_grown_forest_leaves_no_copies_of_its_rows_on_disk(spark):
+    train, earlier = training_set(spark, *blobs(20_000), 3), shuffle_files(spark)
+    Forest(n_trees=48, max_depth=4).fit(train)
+    assert_no_large_shuffle_is_left(spark, earlier, 500_000)
