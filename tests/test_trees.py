@@ -20,7 +20,7 @@ from strataline.models.exact_sums import ExponentBins
 from strataline.models.experiments import Experiment
 from strataline.models.importance import shuffled_scores
 from strataline.models.store import load_model, save_model
-from strataline.models.trees import boosting, detours, growth, shapley, splits, voting
+from strataline.models.trees import boosting, detours, growth, packing, shapley, splits, voting
 from strataline.models.trees import forest as forest_module
 from strataline.models.trees import waves as tree_waves
 from strataline.models.trees.binning import bin_edges, to_bins
@@ -543,3 +543,41 @@ def test_a_grown_forest_leaves_no_copies_of_its_rows_on_disk(spark):
     train, earlier = training_set(spark, *blobs(20_000), 3), shuffle_files(spark)
     Forest(n_trees=48, max_depth=4).fit(train)
     assert_no_large_shuffle_is_left(spark, earlier, 500_000)
+
+
+@pytest.fixture
+def without_collecting(monkeypatch):
+    """Forests count as large, and can neither be collected nor be visited by copies of the rows."""
+
+    def forbid():
+        monkeypatch.setattr(tree_waves, "SCORING_BROADCAST_BYTES", 0)
+        for name in ("LEAST_TASK_BYTES", "BYTES_AT_ONCE", "HELD_TREE_BYTES"):
+            monkeypatch.setattr(packing, name, 1_000)
+        for name in ("all_nodes", "visit"):
+            monkeypatch.delattr(tree_waves.Wave, name)
+
+    return forbid
+
+
+@pytest.mark.parametrize(
+    "settings, n_classes", [({}, 3), ({}, None), ({"max_depth": 1}, 3), ({"n_bins": None, "random_cuts": True}, 3)]
+)
+def test_a_large_forest_scores_without_passing_through_the_driver(spark, without_collecting, settings, n_classes):
+    features, labels = blobs(400) if n_classes else waves(400)
+    model = Forest(n_trees=6, **settings).fit(training_set(spark, features, labels, n_classes))
+    models = model, model.cut_back(n_trees=4, min_split=30)
+    expected = [scores(spark, each, features) for each in models]
+    without_collecting()
+    np.testing.assert_allclose([scores(spark, each, features) for each in models], expected, atol=1e-12)
+    assert len(model.trees.packed) == 2
+
+
+def test_trees_too_large_for_a_task_are_visited_part_by_part(spark, as_if_large, monkeypatch):
+    (features, labels), learner = blobs(600), Forest(n_trees=7)
+    train, limits = training_set(spark, features, labels, 3), {"n_trees": 5, "max_depth": 6, "min_split": 10}
+    expected = scores(spark, learner.fit(train).cut_back(**limits), features)
+    as_if_large()
+    monkeypatch.setattr(tree_waves, "LOADS_PER_TREE", 0)
+    large = learner.fit(train)
+    np.testing.assert_allclose(scores(spark, large.cut_back(**limits), features), expected, atol=1e-12)
+    assert large.trees.whole is None and not large.trees.packed
