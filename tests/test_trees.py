@@ -581,3 +581,15 @@ def test_trees_too_large_for_a_task_are_visited_part_by_part(spark, as_if_large,
     large = learner.fit(train)
     np.testing.assert_allclose(scores(spark, large.cut_back(**limits), features), expected, atol=1e-12)
     assert large.trees.whole is None and not large.trees.packed
+
+
+@pytest.mark.parametrize("out_of_bag", [False, True])
+def test_all_sizes_of_a_large_forest_are_scored_in_one_descent(spark, without_collecting, out_of_bag):
+    train = training_set(spark, *blobs(400), 3)
+    model, limits = Forest(n_trees=6).fit(train), [(2, 3, 2), (6, 3, 2), (4, 9, 40), (6, 1, 2), (5, None, 2)]
+    sizes = [dict(zip(("n_trees", "max_depth", "min_split"), each)) for each in limits]
+    alone = [model.cut_back(**size).score(train.rows, out_of_bag=out_of_bag).orderBy("key").collect() for size in sizes]
+    expected = [[row.scores and np.argmax(row.scores) for row in rows] for rows in zip(*alone)]
+    without_collecting()
+    assert [row.winners for row in model.winners(train.rows, sizes, out_of_bag).orderBy("key").collect()] == expected
+    assert len(model.trees.packed) == 1
