@@ -23,7 +23,7 @@ from strataline.models.store import load_model, save_model
 from strataline.models.trees import boosting, detours, growth, packing, shapley, splits, voting
 from strataline.models.trees import forest as forest_module
 from strataline.models.trees import waves as tree_waves
-from strataline.models.trees.binning import bin_edges, to_bins
+from strataline.models.trees.binning import BinnedSet, bin_edges, to_bins
 from strataline.models.trees.boosting import Boosting
 from strataline.models.trees.forest import Forest
 from strataline.models.trees.nodes import Nodes
@@ -593,3 +593,12 @@ def test_all_sizes_of_a_large_forest_are_scored_in_one_descent(spark, without_co
     without_collecting()
     assert [row.winners for row in model.winners(train.rows, sizes, out_of_bag).orderBy("key").collect()] == expected
     assert len(model.trees.packed) == 1
+
+
+def test_a_forest_on_trial_frees_its_copies_of_the_rows(spark):
+    binned = BinnedSet.of(training_set(spark, *blobs(5_000), 3), 64)
+    earlier = shuffle_files(spark)
+    with Forest(n_trees=48, max_depth=4).on_trial(binned) as model:
+        assert model.trees.n_bytes
+        held = sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
+    assert_no_large_shuffle_is_left(spark, earlier, held - 50_000)
