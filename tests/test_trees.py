@@ -602,3 +602,16 @@ def test_a_forest_on_trial_frees_its_copies_of_the_rows(spark):
         assert model.trees.n_bytes
         held = sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
     assert_no_large_shuffle_is_left(spark, earlier, held - 50_000)
+
+
+def test_swaps_are_scored_alike_whether_the_trees_or_the_rows_travel(spark, without_collecting, monkeypatch):
+    train = training_set(spark, *blobs(400), 3)
+    rows = as_rows(spark, *blobs(150, 1)).selectExpr("*", "string(int(label)) AS actual", "'validation' AS split_name")
+    experiment, learner = Experiment(rows, train, list("abcd"), list("012")), Forest(n_trees=5)
+    expected = shuffled_scores(experiment, learner.fit(train), n_repeats=2).toArrow()
+    with monkeypatch.context() as huge:
+        huge.setattr(tree_waves, "BROADCAST_BYTES", 0)
+        huge.setattr(tree_waves, "LOADS_PER_TREE", 0)
+        assert_same_rows(shuffled_scores(experiment, learner.fit(train), n_repeats=2).toArrow(), expected)
+    without_collecting()
+    assert_same_rows(shuffled_scores(experiment, learner.fit(train), n_repeats=2).toArrow(), expected)
