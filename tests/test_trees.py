@@ -1,6 +1,7 @@
 """Tree ensembles against brute force, and their large-data paths against their small-data ones."""
 
 import math
+import pickle
 import time
 from dataclasses import replace
 from itertools import combinations
@@ -10,7 +11,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from strataline.models import blocks, passes
@@ -615,3 +616,22 @@ def test_swaps_are_scored_alike_whether_the_trees_or_the_rows_travel(spark, with
         assert_same_rows(shuffled_scores(experiment, learner.fit(train), n_repeats=2).toArrow(), expected)
     without_collecting()
     assert_same_rows(shuffled_scores(experiment, learner.fit(train), n_repeats=2).toArrow(), expected)
+
+
+@pytest.mark.parametrize("block_bytes, n_classes", [(2**20, None), (13_000, None), (40_000, 3)])
+def test_large_histograms_stay_on_the_executors_and_give_the_same_trees(spark, monkeypatch, block_bytes, n_classes):
+    def measured(rows):
+        found = collect(rows)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    learner, collect, sizes = Boosting(n_steps=3, max_depth=4, row_share=0.8, min_split=30), RDD.collect, []
+    train = training_set(spark, *(blobs(300) if n_classes else waves(300)), n_classes)
+    expected = learner.fit(train).steps
+    monkeypatch.setattr(blocks, "MOST_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "COLLECTED_STEP_BYTES", 0)
+    monkeypatch.setattr(RDD, "collect", measured)
+    np.testing.assert_equal(learner.fit(train).steps, expected)
+    assert max(sizes) < 1_500
