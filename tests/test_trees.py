@@ -20,6 +20,7 @@ from strataline.models.ensembles import VotingModel
 from strataline.models.exact_sums import ExponentBins
 from strataline.models.experiments import Experiment
 from strataline.models.importance import shuffled_scores
+from strataline.models.selection import out_of_bag_curve
 from strataline.models.store import load_model, save_model
 from strataline.models.trees import boosting, detours, growth, packing, shapley, splits, voting
 from strataline.models.trees import forest as forest_module
@@ -635,3 +636,13 @@ def test_large_histograms_stay_on_the_executors_and_give_the_same_trees(spark, m
     monkeypatch.setattr(RDD, "collect", measured)
     np.testing.assert_equal(learner.fit(train).steps, expected)
     assert max(sizes) < 1_500
+
+
+def test_the_out_of_bag_curve_of_a_large_forest_moves_its_rows_once(spark, without_collecting, monkeypatch):
+    train, moves = training_set(spark, *blobs(400), 3), []
+    experiment = Experiment(train.rows, train, list("abcd"), list("012"))
+    expected = out_of_bag_curve(experiment, Forest(), [1, 3, 8]).toArrow()
+    without_collecting()
+    monkeypatch.setattr(voting, "beside_trees", lambda *given: moves.append(1) or packing.beside_trees(*given))
+    assert_same_rows(out_of_bag_curve(experiment, Forest(), [1, 3, 8]).toArrow(), expected)
+    assert len(moves) == 1
