@@ -3,6 +3,7 @@
 import math
 import pickle
 import time
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
@@ -646,3 +647,22 @@ def test_the_out_of_bag_curve_of_a_large_forest_moves_its_rows_once(spark, witho
     monkeypatch.setattr(voting, "beside_trees", lambda *given: moves.append(1) or packing.beside_trees(*given))
     assert_same_rows(out_of_bag_curve(experiment, Forest(), [1, 3, 8]).toArrow(), expected)
     assert len(moves) == 1
+
+
+def test_a_wide_level_takes_less_memory_in_runs_and_gives_the_same_tree(monkeypatch):
+    def grown(at_once):
+        monkeypatch.setattr(growth, "FEATURE_DRAWS_AT_ONCE", at_once)
+        tracemalloc.start()
+        try:
+            return growth.grow_to_the_end(rules, roots, members, block), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    row, zeros = np.arange(10_000), np.zeros(5_000, int)
+    block = blocks.Block(row, np.random.default_rng(0).integers(64, size=(len(row), 300), dtype=np.uint8), row % 2)
+    rules = splits.SplitRules(np.arange(300)[None], 300, np.ones(2), 1000, 2, 1, False, 64, [])
+    roots = splits.OpenNodes(zeros, zeros, np.arange(5_000, dtype=np.uint64), np.ones((5_000, 2)))
+    members = splits.Members(row // 2, row, np.ones(len(row), np.uint8))
+    (found, peak), (expected, peak_at_once) = grown(growth.FEATURE_DRAWS_AT_ONCE), grown(10**9)
+    np.testing.assert_equal(found, expected)
+    assert peak < peak_at_once / 3
