@@ -176,3 +176,12 @@ def test_a_large_export_is_the_same_csv_in_a_fraction_of_the_space(spark, tiny_d
     compressed = exported("large")
     assert list(map(gzip.decompress, compressed)) == plain
     assert 6 * sum(map(len, compressed)) < sum(map(len, plain))
+
+
+def test_a_plan_too_large_to_broadcast_moves_no_points_again(spark, monkeypatch, capsys):
+    points = as_points(spark, [(well, 37.5 * n, math.sin(n)) for well in "ab" for n in range(100)])
+    expected = cut_windows(points).toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    (windows := cut_windows(points)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_same_rows(windows.toArrow(), expected, 0)
