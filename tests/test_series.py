@@ -14,6 +14,7 @@ from strataline.layout import LAYOUT, WindowLayout
 from strataline.operators import joins, ordering, series
 from strataline.operators.chunks import cut_windows, plan_chunks
 from strataline.operators.windows import summarize_generated
+from strataline.plans.deliveries import folder_to_windows
 from strataline.plans.horizons import build_windows, merge_windows
 from strataline.plans.horizons_sql import WINDOW_SUMMARIES
 from strataline.plans.windows import export_window_csv, supervised_view
@@ -185,3 +186,12 @@ def test_a_plan_too_large_to_broadcast_moves_no_points_again(spark, monkeypatch,
     (windows := cut_windows(points)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
     assert_same_rows(windows.toArrow(), expected, 0)
+
+
+def test_a_large_delivery_is_exported_compressed(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(window_csv, "MOST_PLAIN_WINDOWS", 0)
+    outputs = OutputFolder(spark, str(tmp_path))
+    expected = folder_to_windows(spark, tiny_dir, output_dir=outputs.root).select("geology_id", "target").collect()
+    parts = [gzip.decompress(path.read_bytes()).decode() for path in Path(outputs.path("windows_csv")).glob("part-*")]
+    records = [record for part in parts for record in csv.DictReader(part.splitlines())]
+    assert expected and sorted((record["geology_id"], float(record["100"])) for record in records) == sorted(expected)
