@@ -50,6 +50,13 @@ def _with_row_ids(records: DataFrame) -> DataFrame:
     return with_position(materialize(records), ["file_path", "record_no"], "row_id")
 
 
+def _parsed_horizons(files: DataFrame) -> DataFrame:
+    """Parse the records once. Only those bound for quarantine keep their text and path, which outweigh the point."""
+    records, is_set_aside = csv_files.horizon_records(files), F.col("status") != "ok"
+    evidence = (F.when(is_set_aside, F.col(name)).alias(name) for name in ("file_path", "record"))
+    return materialize(records.select("file_name", "record_no", *AXES, "status", "fault", *evidence))
+
+
 def _store_horizon_records(outputs: OutputFolder, files: DataFrame, records: DataFrame) -> DataFrame:
     """Write `horizon_points` and `horizon_quarantine`, and return the former."""
     line_no = F.col("record_no").alias("line_no")
@@ -68,7 +75,7 @@ def ingest_horizon_files(
     Complete points are written as `horizon_points`. Other records and unusable files go to `horizon_quarantine`.
     """
     files = read_delivery(spark, data_dir, folder, recursive=False)
-    records = materialize(csv_files.horizon_records(files))
+    records = _parsed_horizons(files)
     _store_horizon_records(OutputFolder(spark, output_dir), files, records)
     return records.select("file_name", "record_no", *AXES, "status")
 
@@ -83,7 +90,7 @@ def folder_to_windows(
         return small_table(spark, [], _WINDOW_SUMMARY)
 
     def ingested_points() -> DataFrame:
-        return as_points(_store_horizon_records(outputs, files, materialize(csv_files.horizon_records(files))))
+        return as_points(_store_horizon_records(outputs, files, _parsed_horizons(files)))
 
     return publish_windows(outputs, ingested_points, seed)
 

@@ -14,6 +14,7 @@ from strataline.layout import LAYOUT, WindowLayout
 from strataline.operators import joins, ordering, series
 from strataline.operators.chunks import cut_windows, plan_chunks
 from strataline.operators.windows import summarize_generated
+from strataline.plans import deliveries
 from strataline.plans.deliveries import folder_to_windows
 from strataline.plans.horizons import build_windows, merge_windows
 from strataline.plans.horizons_sql import WINDOW_SUMMARIES
@@ -195,3 +196,9 @@ def test_a_large_delivery_is_exported_compressed(spark, tiny_dir, tmp_path, monk
     parts = [gzip.decompress(path.read_bytes()).decode() for path in Path(outputs.path("windows_csv")).glob("part-*")]
     records = [record for part in parts for record in csv.DictReader(part.splitlines())]
     assert expected and sorted((record["geology_id"], float(record["100"])) for record in records) == sorted(expected)
+
+
+def test_a_delivery_keeps_no_text_of_good_records(spark, tiny_dir):
+    files = deliveries.read_delivery(spark, tiny_dir, deliveries.HORIZON_FOLDER, recursive=False)
+    kept = deliveries._parsed_horizons(files).selectExpr("status = 'ok'", "record IS NULL", "file_path IS NULL")
+    assert sorted(kept.distinct().collect()) == [(False, False, False), (True, True, True)]
