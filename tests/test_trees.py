@@ -666,3 +666,13 @@ def test_a_wide_level_takes_less_memory_in_runs_and_gives_the_same_tree(monkeypa
     (found, peak), (expected, peak_at_once) = grown(growth.FEATURE_DRAWS_AT_ONCE), grown(10**9)
     np.testing.assert_equal(found, expected)
     assert peak < peak_at_once / 3
+
+
+@pytest.mark.parametrize("n_rows", [50, boosting.LEAST_SWEPT_ROWS])
+def test_a_descent_marks_rows_in_one_byte_each_however_the_bins_lie(n_rows):
+    bins = np.random.default_rng(0).integers(32, size=(n_rows, 3), dtype=np.uint8)
+    roots, marks = boosting.Step.of_leaves(0, 0, np.zeros(2)), np.array([0, 9, -1, 5], np.int8)
+    step = roots.split(np.array([2, 0]), np.array([7, boosting.NO_CUT]), np.zeros((2, 2)))
+    expected = np.array([np.where(bins[:, 2] > 7, 5, -1), np.full(n_rows, 9)], np.int8)
+    for laid_out in (bins, np.asfortranarray(bins)):
+        np.testing.assert_array_equal(step.descend(laid_out, marks), expected, strict=True)
