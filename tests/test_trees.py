@@ -676,3 +676,12 @@ def test_a_descent_marks_rows_in_one_byte_each_however_the_bins_lie(n_rows):
     expected = np.array([np.where(bins[:, 2] > 7, 5, -1), np.full(n_rows, 9)], np.int8)
     for laid_out in (bins, np.asfortranarray(bins)):
         np.testing.assert_array_equal(step.descend(laid_out, marks), expected, strict=True)
+
+
+def test_even_a_small_forest_on_trial_never_reaches_the_driver(spark, monkeypatch):
+    train, learner = training_set(spark, *blobs(200), 3), Forest(n_trees=5)
+    sizes, fitted = [{"n_trees": 5}, {"n_trees": 3, "max_depth": 2}], learner.fit(train)
+    expected = [column_matrix(fitted.cut_back(**size).score(train.rows)).argmax(axis=1) for size in sizes]
+    monkeypatch.delattr(tree_waves.Wave, "all_nodes")
+    with learner.on_trial(BinnedSet.of(train, learner.n_bins)) as model:
+        np.testing.assert_array_equal(column_matrix(model.winners(train.rows, sizes), "winners").T, expected)
