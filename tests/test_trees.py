@@ -23,7 +23,7 @@ from strataline.models.experiments import Experiment
 from strataline.models.importance import shuffled_scores
 from strataline.models.selection import out_of_bag_curve
 from strataline.models.store import load_model, save_model
-from strataline.models.trees import boosting, detours, growth, packing, shapley, splits, voting
+from strataline.models.trees import boosting, detours, growth, packing, shapley, splits, thresholds, voting
 from strataline.models.trees import forest as forest_module
 from strataline.models.trees import waves as tree_waves
 from strataline.models.trees.binning import BinnedSet, bin_edges, to_bins
@@ -685,3 +685,20 @@ def test_even_a_small_forest_on_trial_never_reaches_the_driver(spark, monkeypatc
     monkeypatch.delattr(tree_waves.Wave, "all_nodes")
     with learner.on_trial(BinnedSet.of(train, learner.n_bins)) as model:
         np.testing.assert_array_equal(column_matrix(model.winners(train.rows, sizes), "winners").T, expected)
+
+
+def test_random_cuts_read_each_candidate_and_each_label_once():
+    def counted(values):
+        def take(places):
+            n_read.append(len(places))
+            return values.take(places)
+
+        return SimpleNamespace(take=take, shape=values.shape)
+
+    (features, labels), n_read, zero = blobs(100), [], np.zeros(1, int)
+    codes, members = thresholds.to_codes(features), splits.Members(zero.repeat(100), np.arange(100), np.ones(100))
+    rules = splits.SplitRules(np.arange(3)[None], 3, np.ones(3), 1000, 2, 1, True, None, [])
+    root = splits.OpenNodes(zero, zero, zero.astype(np.uint64), np.bincount(labels)[None].astype(float))
+    found = thresholds.split_in_task(rules, root, members, blocks.Block(zero, counted(codes), counted(labels)))
+    np.testing.assert_array_equal(found.left[0], np.bincount(labels, codes[:, found.feature[0]] <= found.cut[0]))
+    assert sum(n_read) == 100 * (3 + 1)
