@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 
 from strataline.models.passes import Passes
 from strataline.models.trees.binning import BinnedSet
+from strataline.models.trees.forest import Forest
+from strataline.models.trees.nodes import Nodes
+from strataline.models.trees.shapley import _explain
 from tests.examples import blobs, training_set
 
 with_gnu_allocator = pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other allocators keep other rules")
@@ -36,3 +39,10 @@ def test_a_pass_reuses_the_memory_of_its_temporary_arrays(spark):
         assert passes.total(lambda block, state: {"rows": len(block.labels)}) == {"rows": 30}
         (code,) = passes._code.values()
     assert faults_after(lambda: cloudpickle.loads(code)([[], [], []], None)) < 6_000
+
+
+@with_gnu_allocator
+def test_explaining_rows_reuses_the_memory_of_its_temporary_arrays(spark):
+    model = Forest(n_trees=1).fit(training_set(spark, *blobs(30), 3))
+    nodes, voters = Nodes(*model.trees.whole.value), model.voters()
+    assert faults_after(lambda: _explain(nodes, voters, np.zeros((5, 4), np.uint8))) < 6_000
