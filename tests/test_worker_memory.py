@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from strataline.models import blocks
 from strataline.models.passes import Passes
 from strataline.models.trees.binning import BinnedSet
 from strataline.models.trees.forest import Forest
@@ -46,3 +47,9 @@ def test_explaining_rows_reuses_the_memory_of_its_temporary_arrays(spark):
     model = Forest(n_trees=1).fit(training_set(spark, *blobs(30), 3))
     nodes, voters = Nodes(*model.trees.whole.value), model.voters()
     assert faults_after(lambda: _explain(nodes, voters, np.zeros((5, 4), np.uint8))) < 6_000
+
+
+@with_gnu_allocator
+def test_a_visit_to_blocks_reuses_the_memory_of_its_temporary_arrays():
+    visit = blocks._numbered
+    assert faults_after(lambda: list(visit([]))) < 6_000
