@@ -11,6 +11,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from strataline.functions.numeric import quoted
 from strataline.models.batches import arrays_of, arrays_row, read_arrays, reuse_freed_memory
 from strataline.models.blocks import Arrays
 from strataline.models.trees.growth import NO_PART
-from strataline.models.trees.nodes import Nodes
+from strataline.models.trees.nodes import Nodes, pointing_to_themselves
 from strataline.models.trees.waves import Trees, Wave
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import settle
@@ -38,6 +39,8 @@ HELD_TREE_BYTES = 16 * 2**20
 # A `max_depth` and a `min_split` to which trees are cut back.
 Limit = tuple[int, int]
 
+_SLIM_SCHEMA = "run long, part long, arrays binary"
+
 
 class TreeRun(NamedTuple):
     """Some `trees` of a forest, as `nodes` that can only be descended.
@@ -71,8 +74,34 @@ def _distinct_values(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray
     return places.astype(np.min_scalar_type(len(examples))).reshape(wanted.shape), values[examples]
 
 
-def _pack(nodes: Nodes, roots: np.ndarray, limits: Sequence[Limit]) -> Arrays:
-    """Trees in level order. Per limit, a node `ends` at itself or at the ancestor where that limit cuts it off."""
+def _slimmed(nodes: Nodes, limits: Sequence[Limit]) -> Arrays:
+    """What packing needs of some nodes, in a form that compresses well.
+
+    That is a value only where a limit can end a descent, row counts only up to the highest `min_split`, and the
+    children of a split as steps from those of the split before.
+    """
+    (max_depth, min_split), is_split = np.array(limits).T, ~nodes.is_leaf()
+    may_end = np.flatnonzero(~is_split | (nodes.depth >= max_depth.min()) | (nodes.n_rows < min_split.max()))
+    own_places, values = _distinct_values(nodes.value, may_end)
+    places = np.zeros(nodes.size, own_places.dtype)
+    places[may_end] = own_places
+    features = nodes.feature.astype(np.min_scalar_type(nodes.feature.max()))
+    steps = np.diff(nodes.children[is_split].T, prepend=np.int32(0))
+    n_rows = np.minimum(nodes.n_rows, min_split.max()).astype(np.min_scalar_type(min_split.max()))
+    return nodes.depth, features, nodes.cut, steps, n_rows, places, values
+
+
+def _restored(slimmed: Arrays, first_place: int) -> Nodes:
+    """Nodes whose `value` is a place among the distinct values, counted from `first_place`."""
+    depth, feature, cut, steps, n_rows, places, _ = slimmed
+    children, unknown = pointing_to_themselves(np.arange(len(cut))), np.empty((len(cut), 0))
+    nodes = Nodes(unknown, depth, feature, cut, children, n_rows, unknown, unknown, places + np.uint32(first_place))
+    children[~nodes.is_leaf()] = steps.cumsum(axis=1).T
+    return nodes._replace(feature=feature.astype(np.int32))
+
+
+def _pack(nodes: Nodes, values: np.ndarray, roots: np.ndarray, limits: Sequence[Limit]) -> Arrays:
+    """Restored trees in level order. Per limit, a node `ends` at itself or at the ancestor where it is cut off."""
     max_depth, min_split = np.array(limits).T[:, :, None]
     levels, level, ends, is_leaf = [], roots, np.tile(roots, (len(limits), 1)), nodes.is_leaf()
     while len(level):
@@ -84,20 +113,28 @@ def _pack(nodes: Nodes, roots: np.ndarray, limits: Sequence[Limit]) -> Arrays:
         ends = np.where(goes_on[:, parents], level, ends[:, parents])
     is_split, splits, ends = map(np.hstack, zip(*levels))
     features = nodes.feature[splits].astype(np.min_scalar_type(nodes.feature.max()))
-    return is_split, features, nodes.cut[splits], *_distinct_values(nodes.value, ends)
+    return is_split, features, nodes.cut[splits], *_distinct_values(values, nodes.value[ends])
 
 
 def _pack_wave(wave: Wave, wanted: np.ndarray, limits: Sequence[Limit]) -> DataFrame:
     """The wanted trees of a wave, which count from 0, in one row per `run`."""
     spark, first = wave.parts.sparkSession, wave.first
 
+    def slim_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, part, arrays in zip(batch["run"].to_pylist(), batch["part"].to_pylist(), arrays_of(batch)):
+                yield arrays_row(_slimmed(Nodes(*arrays), limits), compressed=True, run=run, part=part)
+
     def pack_run(stored: pa.Table) -> pa.Table:
         top, run, stored = top_of(), stored["run"][0].as_py(), stored.filter(stored["part"].is_valid())
         trees = wanted[wanted // top.trees_per_run == run]
         own, is_own = top.nodes.of_trees(span := range(run * top.trees_per_run, (run + 1) * top.trees_per_run))
         leaves = (np.flatnonzero(top.part_of[is_own] == part) for part in stored["part"].to_pylist())
-        nodes = own.extended(zip(leaves, (Nodes(*arrays) for arrays in arrays_of(stored))))
-        packed = _pack(nodes, trees - span.start, limits)
+        pieces = [_slimmed(own, limits), *arrays_of(stored)]
+        values = [piece[-1] for piece in pieces]
+        restored = map(_restored, pieces, accumulate(map(len, values), initial=0))
+        nodes = next(restored).extended(zip(leaves, restored))
+        packed = _pack(nodes, np.concatenate(values), trees - span.start, limits)
         return pa.table(arrays_row([first + trees, *packed], compressed=True, run=first + trees[0]))
 
     with wave.shared_top() as top_of:
@@ -105,10 +142,11 @@ def _pack_wave(wave: Wave, wanted: np.ndarray, limits: Sequence[Limit]) -> DataF
         parts, a_leaf = np.unique(shared.part_of, return_index=True)
         run_of = (shared.nodes.tree[a_leaf[parts != NO_PART]] // shared.trees_per_run).tolist()
         run = F.get(literal_array(run_of, "int"), F.col("part").cast("int"))
+        is_needed = F.col("run").isin(needed := np.unique(wanted // shared.trees_per_run).tolist())
+        slim = wave.parts.withColumn("run", run).where(is_needed).mapInArrow(slim_parts, _SLIM_SCHEMA)
         # A run whose trees end within the top has no part.
-        runs = spark.range(0, wave.n_trees, numPartitions=1).select(F.col("id").cast("int").alias("run"))
-        rows = wave.parts.withColumn("run", run).unionByName(runs, allowMissingColumns=True)
-        rows = rows.where(F.col("run").isin(needed := np.unique(wanted // shared.trees_per_run).tolist()))
+        runs = spark.range(0, wave.n_trees, numPartitions=1).toDF("run").where(is_needed)
+        rows = slim.unionByName(runs, allowMissingColumns=True).withColumn("run", F.col("run").cast("int"))
         rows = rows.repartitionById(task_count(rows, len(needed), 1, math.inf), "run")
         return settle(rows.groupBy("run").applyInArrow(pack_run, "run long, arrays binary"))
 

@@ -27,8 +27,8 @@ BROADCAST_BYTES = 256 * 2**20
 # Many forests may score rows side by side, so that broadcasts much less.
 SCORING_BROADCAST_BYTES = 32 * 2**20
 VISITOR_BYTES = 64 * 2**20
-# A tree is put together in one task while it is no larger than so many loads of visitors.
-LOADS_PER_TREE = 4
+# A tree is put together in one task, at under half its stored size, while that is at most so many loads of visitors.
+LOADS_PER_TREE = 8
 
 # What a batch of rows sends to a part of a wave, and what it gets back.
 VISIT_SCHEMA = "part long, batch long, arrays binary"

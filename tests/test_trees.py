@@ -702,3 +702,14 @@ def test_random_cuts_read_each_candidate_and_each_label_once():
     found = thresholds.split_in_task(rules, root, members, blocks.Block(zero, counted(codes), counted(labels)))
     np.testing.assert_array_equal(found.left[0], np.bincount(labels, codes[:, found.feature[0]] <= found.cut[0]))
     assert sum(n_read) == 100 * (3 + 1)
+
+
+def test_trees_are_slimmed_before_they_are_shuffled_for_packing(spark, monkeypatch):
+    features, labels = blobs(4_000)[0], blobs(4_000, 1)[1]
+    learner = Forest(n_trees=8, bootstrap=False, random_cuts=True, n_bins=None)
+    model = learner.fit(training_set(spark, features, labels, 3))
+    (stored_bytes,) = model.trees.waves[0].parts.agg(F.sum(F.length("arrays"))).first()
+    monkeypatch.setattr(packing, "settle", lambda rows: rows.collect() and rows)
+    earlier = shuffle_files(spark)
+    packing.packed_trees(model.trees, model.voters().trees, [model.voters().limit])
+    assert 0 < sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < stored_bytes / 3
