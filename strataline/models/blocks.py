@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -81,10 +81,15 @@ class Blocks:
         least_rows: int = LEAST_BLOCK_ROWS,
     ) -> Blocks:
         """Deal the rows at random into blocks and encode their features. Working on a row takes about `row_bytes`."""
+        return cls._deal(train, lambda features: encode(to_matrix(features)), row_bytes, least_rows)
 
+    @classmethod
+    def _deal(
+        cls, train: TrainingSet, matrix_of: Callable[[pa.Array], np.ndarray], row_bytes: int, least_rows: int
+    ) -> Blocks:
         def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = [
-                (batch["seed"].to_numpy(), encode(to_matrix(batch["features"])), batch["label"].to_numpy())
+                (batch["seed"].to_numpy(), matrix_of(batch["features"]), batch["label"].to_numpy())
                 for batch in batches
                 if batch.num_rows
             ]
@@ -98,6 +103,24 @@ class Blocks:
         packed = dealt.mapInArrow(pack_partition, "arrays binary").withColumn("block_no", F.spark_partition_id())
         return cls(settle(packed), count)
 
+    @classmethod
+    def pack_narrowed(
+        cls, train: TrainingSet, encode: Callable[[np.ndarray], np.ndarray], row_bytes: int, least_rows: int
+    ) -> Blocks:
+        """The same blocks as `pack`, for an encoding that shrinks the features and so comes before the shuffle."""
+        code_type = encode(np.zeros((1, train.n_features))).dtype
+
+        def narrow(features: pa.Array) -> pa.Array:
+            codes = encode(to_matrix(features))
+            cells = pa.Array.from_buffers(pa.binary(codes[0].nbytes), len(codes), [None, pa.py_buffer(codes.ravel())])
+            return cells.cast(pa.binary())
+
+        def codes_of(cells: pa.Array) -> np.ndarray:
+            return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), code_type).reshape(len(cells), -1)
+
+        narrowed = train.rows.withColumn("features", F.arrow_udf(narrow, "binary")("features"))
+        return cls._deal(replace(train, rows=narrowed), codes_of, row_bytes, least_rows)
+
     @classmethod
     def pack_in_pieces(cls, train: TrainingSet, encode: Callable[[np.ndarray], np.ndarray], least_rows: int) -> Blocks:
         """Few blocks of many pieces each, for a `total` that is too large to be sent by every piece."""

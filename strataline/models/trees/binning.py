@@ -112,5 +112,5 @@ class BinnedSet:
         found = bin_edges(train, n_bins or 2)
         edges, value_bytes = (found, 1) if n_bins else (found[:, :0], 4)
         row_bytes = value_bytes * train.n_features + working_bytes
-        blocks = Blocks.pack(train, partial(to_bins, edges), row_bytes, least_rows)
+        blocks = Blocks.pack_narrowed(train, partial(to_bins, edges), row_bytes, least_rows)
         return cls(train, edges, np.isfinite(found[:, 0]), row_bytes, blocks)

@@ -713,3 +713,18 @@ def test_trees_are_slimmed_before_they_are_shuffled_for_packing(spark, monkeypat
     earlier = shuffle_files(spark)
     packing.packed_trees(model.trees, model.voters().trees, [model.voters().limit])
     assert 0 < sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < stored_bytes / 3
+
+
+@pytest.mark.parametrize("n_bins, value_bytes", [(64, 1), (None, 4)])
+def test_rows_are_binned_before_they_are_shuffled_into_blocks(spark, monkeypatch, n_bins, value_bytes):
+    def measured(rows):
+        earlier, stored = shuffle_files(spark), rows.toArrow()
+        sizes.append(sum(path.stat().st_size for path in shuffle_files(spark) - earlier))
+        return stored
+
+    features, sizes = np.random.default_rng(0).normal(size=(500, 100)), []
+    monkeypatch.setattr(blocks, "settle", measured)
+    binned = BinnedSet.of(training_set(spark, features, np.arange(500)), n_bins)
+    ((_, bins, rows),) = arrays_of(binned.blocks.frame)
+    np.testing.assert_array_equal(bins, to_bins(binned.edges, features)[rows.astype(int)], strict=True)
+    assert 0 < sizes[0] < 1.5 * value_bytes * features.size
