@@ -12,8 +12,11 @@ carries each tree's draws instead of the rows' seeds.
 from __future__ import annotations
 
 import math
+import mmap
+import tempfile
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.models.batches import arrays_of, arrays_row, mix, reuse_freed_memory, uniform, write_arrays
+from strataline.models.batches import arrays_of, arrays_row, mix, read_arrays, reuse_freed_memory, uniform, write_arrays
 from strataline.models.blocks import Arrays, Block, Blocks
 from strataline.models.trees.binning import WORKING_BYTES, BinnedSet
 from strataline.models.trees.nodes import PATHS_AT_ONCE, Nodes
@@ -41,6 +44,9 @@ WAVE_BYTES = 8 * 2**30
 # Trees share a copy of the rows if a wave has room for so many whole copies. That also bounds what a task holds.
 SHARED_COPIES = 32
 TREES_PER_COPY = 16
+# Beyond this, a task maps its rows from a temporary file, whose pages the system can take back at any time.
+HELD_ROW_BYTES = 16 * 2**20
+CACHE_LINE_BYTES = 64
 # The histograms that one block may send in one pass. A level that needs more takes several.
 PASS_BYTES = 2**30
 # The size up to which trees share one top, which every task of a pass receives.
@@ -246,23 +252,39 @@ def _shared_tasks(top: Top, n_cores: int) -> Top:
     return top._replace(part_of=task_of)
 
 
+def _content_of(file: tempfile.SpooledTemporaryFile) -> bytes | mmap.mmap:
+    is_large = file.tell() > HELD_ROW_BYTES
+    file.flush()
+    file.seek(0)
+    return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ) if is_large else file.read()
+
+
 def _received(batches: Iterable[pa.RecordBatch], bin_type: np.dtype) -> Iterator[tuple[int, Block, np.ndarray]]:
-    """Per task, the rows that were routed to it and their draws. The features are never held twice."""
-    labels, features, draws = defaultdict(list), defaultdict(bytearray), defaultdict(list)
-    for batch in batches:
-        for task, (own_labels, planes, own_draws) in zip(batch["key"].to_pylist(), arrays_of(batch)):
+    """Per task, the rows that were routed to it and their draws."""
+    with ExitStack() as files:
+        labels, draws = defaultdict(list), defaultdict(list)
+        features = defaultdict(lambda: files.enter_context(tempfile.SpooledTemporaryFile(HELD_ROW_BYTES)))
+
+        def take_in(task: int, own_labels: np.ndarray, planes: np.ndarray, own_draws: np.ndarray) -> None:
             labels[task].append(own_labels)
-            features[task] += planes.tobytes()
+            features[task].write(np.ascontiguousarray(planes))
             draws[task].append(own_draws)
-    for task, content in features.items():
-        all_labels = np.concatenate(labels.pop(task))
-        bins = np.frombuffer(content, bin_type).reshape(len(all_labels), -1)
-        yield task, Block(np.arange(0), bins, all_labels), np.hstack(draws.pop(task))
+
+        for batch in batches:
+            for task, cell in zip(batch["key"].to_pylist(), batch["arrays"]):
+                take_in(task, *read_arrays(cell.as_py()))
+        for task, file in features.items():
+            all_labels = np.concatenate(labels.pop(task))
+            bins = np.frombuffer(_content_of(file), bin_type).reshape(len(all_labels), -1)
+            yield task, Block(np.arange(0), bins, all_labels), np.hstack(draws.pop(task))
 
 
 def _grow_part(rules: SplitRules, nodes: OpenNodes, members: Members, block: Block) -> Nodes:
-    """A part that has few of the block's rows is grown on a copy of them, where they lie close together."""
-    if 2 * len(members.row) < len(block.labels):
+    """A part that has few of the block's rows is grown on a copy of them, where they lie close together.
+
+    Wide rows would gain nothing by that, as each fills cache lines of its own.
+    """
+    if 2 * len(members.row) < len(block.labels) and block.features[0].nbytes <= 2 * CACHE_LINE_BYTES:
         block = block._replace(features=block.features.take(members.row, axis=0), labels=block.labels[members.row])
         members = members._replace(row=np.arange(len(members.row)))
     return grow_to_the_end(rules, nodes, members, block)

@@ -4,13 +4,16 @@ import platform
 import resource
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
 from strataline.models import blocks
+from strataline.models.batches import arrays_row
 from strataline.models.passes import Passes
+from strataline.models.trees import growth
 from strataline.models.trees.binning import BinnedSet
 from strataline.models.trees.forest import Forest
 from strataline.models.trees.nodes import Nodes
@@ -53,3 +56,20 @@ def test_explaining_rows_reuses_the_memory_of_its_temporary_arrays(spark):
 def test_a_visit_to_blocks_reuses_the_memory_of_its_temporary_arrays():
     visit = blocks._numbered
     assert faults_after(lambda: list(visit([]))) < 6_000
+
+
+def with_peak(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_keeps_many_wide_rows_out_of_its_own_memory(monkeypatch):
+    monkeypatch.setattr(growth, "HELD_ROW_BYTES", 2**19)
+    bins, draws = np.random.default_rng(0).integers(64, size=(40_000, 300), dtype=np.uint8), np.ones((1, 500), np.uint8)
+    sent = [arrays_row([np.zeros(500), np.asfortranarray(some), draws], True, key=0) for some in np.split(bins, 80)]
+    ((_, block, _),), peak = with_peak(lambda: list(growth._received(sent, bins.dtype)))
+    np.testing.assert_array_equal(block.features, bins)
+    assert peak < bins.nbytes / 4
