@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import io
 from collections.abc import Callable, Iterable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +58,15 @@ def write_arrays(arrays: Iterable[np.ndarray], compressed: bool = False) -> byte
     return pa.compress(buffer.getvalue(), "zstd", asbytes=True) if compressed else buffer.getvalue()
 
 
-def read_arrays(content: bytes) -> list[np.ndarray]:
-    if content.startswith(_ZSTD_MARK):
-        content = pa.input_stream(pa.py_buffer(content), "zstd").read()
-    buffer, arrays = io.BytesIO(content), []
-    while buffer.tell() < len(content):
-        arrays.append(np.load(buffer, allow_pickle=False))
+def read_arrays(content: bytes | pa.Buffer) -> list[np.ndarray]:
+    """The arrays are filled piece by piece, so they are the only copy that is made of the content."""
+    stored, arrays = pa.py_buffer(content), []
+    codec = "zstd" if stored[: len(_ZSTD_MARK)].to_pybytes() == _ZSTD_MARK else None
+    with io.BufferedReader(pa.input_stream(stored, codec)) as stream:
+        # NumPy would take a buffered reader for a file on disk.
+        pieces = SimpleNamespace(read=stream.read)
+        while stream.peek(1):
+            arrays.append(np.lib.format.read_array(pieces, allow_pickle=False))
     return arrays
 
 
@@ -74,7 +78,7 @@ def arrays_row(arrays: Iterable[np.ndarray], compressed: bool = False, **keys: i
 
 def arrays_of(rows: pa.RecordBatch | pa.Table) -> Iterator[list[np.ndarray]]:
     """The `arrays` of each row."""
-    return (read_arrays(cell.as_py()) for cell in rows["arrays"])
+    return (read_arrays(cell.as_buffer()) for cell in rows["arrays"])
 
 
 def map_features(function: Callable[..., np.ndarray], *more: Column) -> Column:

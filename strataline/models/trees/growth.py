@@ -272,7 +272,7 @@ def _received(batches: Iterable[pa.RecordBatch], bin_type: np.dtype) -> Iterator
 
         for batch in batches:
             for task, cell in zip(batch["key"].to_pylist(), batch["arrays"]):
-                take_in(task, *read_arrays(cell.as_py()))
+                take_in(task, *read_arrays(cell.as_buffer()))
         for task, file in features.items():
             all_labels = np.concatenate(labels.pop(task))
             bins = np.frombuffer(_content_of(file), bin_type).reshape(len(all_labels), -1)

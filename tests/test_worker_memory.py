@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from strataline.models import blocks
-from strataline.models.batches import arrays_row
+from strataline.models.batches import arrays_of, arrays_row
 from strataline.models.passes import Passes
 from strataline.models.trees import growth
 from strataline.models.trees.binning import BinnedSet
@@ -73,3 +73,13 @@ def test_a_task_keeps_many_wide_rows_out_of_its_own_memory(monkeypatch):
     ((_, block, _),), peak = with_peak(lambda: list(growth._received(sent, bins.dtype)))
     np.testing.assert_array_equal(block.features, bins)
     assert peak < bins.nbytes / 4
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_reading_a_block_copies_it_only_once(compressed):
+    bins = np.random.default_rng(0).integers(64, size=(40_000, 300), dtype=np.uint8)
+    arrays = [np.arange(0), bins, np.array(7), np.asfortranarray(bins[:9])]
+    row = arrays_row(arrays, compressed)
+    (found,), peak = with_peak(lambda: list(arrays_of(row)))
+    np.testing.assert_equal(found, arrays)
+    assert all(array.flags.writeable for array in found) and peak < 1.2 * bins.nbytes
