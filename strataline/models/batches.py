@@ -73,7 +73,9 @@ def read_arrays(content: bytes | pa.Buffer) -> list[np.ndarray]:
 def arrays_row(arrays: Iterable[np.ndarray], compressed: bool = False, **keys: int) -> pa.RecordBatch:
     """One row: the keys as `long` columns, followed by the binary column `arrays`."""
     columns = {name: pa.array([int(key)], pa.int64()) for name, key in keys.items()}
-    return pa.record_batch({**columns, "arrays": pa.array([write_arrays(arrays, compressed)], pa.binary())})
+    content = pa.py_buffer(write_arrays(arrays, compressed))
+    _, offsets = pa.array([0, content.size], pa.int32()).buffers()
+    return pa.record_batch({**columns, "arrays": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])})
 
 
 def arrays_of(rows: pa.RecordBatch | pa.Table) -> Iterator[list[np.ndarray]]:

@@ -67,6 +67,23 @@ def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
         yield from zip(batch["block_no"].to_pylist(), (Block(*arrays) for arrays in arrays_of(batch)))
 
 
+def _as_block(
+    batches: Iterable[pa.RecordBatch], matrix_of: Callable[[pa.Array], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """All rows of a partition in the order of their seeds. At most two copies of the features exist at a time."""
+    # A view of one column would keep its whole batch alive.
+    pieces = [
+        (batch["seed"].to_numpy().copy(), matrix_of(batch["features"]), batch["label"].to_numpy().copy())
+        for batch in filter(len, batches)
+    ]
+    if pieces:
+        block = list(map(np.concatenate, zip(*pieces)))
+        pieces.clear()
+        order = block[0].argsort()
+        block = [array[order] for array in block]
+        yield arrays_row(block)
+
+
 @dataclass(frozen=True)
 class Blocks:
     frame: DataFrame
@@ -87,21 +104,10 @@ class Blocks:
     def _deal(
         cls, train: TrainingSet, matrix_of: Callable[[pa.Array], np.ndarray], row_bytes: int, least_rows: int
     ) -> Blocks:
-        def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = [
-                (batch["seed"].to_numpy(), matrix_of(batch["features"]), batch["label"].to_numpy())
-                for batch in batches
-                if batch.num_rows
-            ]
-            if pieces:
-                seeds, features, labels = map(np.concatenate, zip(*pieces))
-                order = seeds.argsort()
-                yield arrays_row([seeds[order], features[order], labels[order]])
-
         count = task_count(train.rows, train.n_rows, least_rows, MOST_BLOCK_BYTES / row_bytes)
         dealt = train.rows.select(row_seed().alias("seed"), "features", "label").repartition(count, "seed")
-        packed = dealt.mapInArrow(pack_partition, "arrays binary").withColumn("block_no", F.spark_partition_id())
-        return cls(settle(packed), count)
+        packed = dealt.mapInArrow(lambda batches: _as_block(batches, matrix_of), "arrays binary")
+        return cls(settle(packed.withColumn("block_no", F.spark_partition_id())), count)
 
     @classmethod
     def pack_narrowed(

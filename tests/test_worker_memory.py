@@ -7,11 +7,12 @@ import sys
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from strataline.models import blocks
-from strataline.models.batches import arrays_of, arrays_row
+from strataline.models.batches import arrays_of, arrays_row, from_matrix, to_matrix
 from strataline.models.passes import Passes
 from strataline.models.trees import growth
 from strataline.models.trees.binning import BinnedSet
@@ -83,3 +84,11 @@ def test_reading_a_block_copies_it_only_once(compressed):
     (found,), peak = with_peak(lambda: list(arrays_of(row)))
     np.testing.assert_equal(found, arrays)
     assert all(array.flags.writeable for array in found) and peak < 1.2 * bins.nbytes
+
+
+def test_packing_a_block_holds_its_features_at_most_twice():
+    bins, seeds = np.random.default_rng(0).integers(64, size=(200_000, 300), dtype=np.uint8), -np.arange(200_000)
+    batches = pa.table({"seed": seeds, "features": from_matrix(bins), "label": seeds}).to_batches(10_000)
+    (row,), peak = with_peak(lambda: list(blocks._as_block(batches, lambda features: to_matrix(features).copy())))
+    np.testing.assert_equal(next(arrays_of(row)), [seeds[::-1], bins[::-1], seeds[::-1]])
+    assert peak < 2.75 * bins.nbytes
