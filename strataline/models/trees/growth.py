@@ -5,8 +5,8 @@ block makes histograms, Spark sums them per node, and the reducers choose the sp
 parts of bounded size. One shuffle brings each part's rows together, and a task grows its subtrees to the end. Only
 that copies rows, so only that is done in waves of trees, and a tree that ends within its top takes no room in a wave.
 
-While the rows are few enough, a task grows the parts of several trees from one copy of them. A copy is compressed, and
-carries each tree's draws instead of the rows' seeds.
+While the rows are few enough, a task grows the parts of several trees from one copy of them. A copy is sorted and
+compressed, and carries each tree's draws instead of the rows' seeds.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ TREES_PER_COPY = 16
 # Beyond this, a task maps its rows from a temporary file, whose pages the system can take back at any time.
 HELD_ROW_BYTES = 16 * 2**20
 CACHE_LINE_BYTES = 64
+# So many leading bytes of their bins tell nearly all rows of a block apart.
+SORTED_BYTES = 6
 # The histograms that one block may send in one pass. A level that needs more takes several.
 PASS_BYTES = 2**30
 # The size up to which trees share one top, which every task of a pass receives.
@@ -252,6 +254,17 @@ def _shared_tasks(top: Top, n_cores: int) -> Top:
     return top._replace(part_of=task_of)
 
 
+def _alike_together(block: Block) -> Block:
+    """The rows in the order of their first features. Those, and all that depend on them, then compress to runs.
+
+    Wide rows would gain too little to be worth a second copy of their block.
+    """
+    if block.features[0].nbytes > 2 * CACHE_LINE_BYTES:
+        return block
+    order = np.lexsort(block.features[:, : SORTED_BYTES // block.features.itemsize].T[::-1])
+    return Block(*(array.take(order, axis=0) for array in block))
+
+
 def _content_of(file: tempfile.SpooledTemporaryFile) -> bytes | mmap.mmap:
     is_large = file.tell() > HELD_ROW_BYTES
     file.flush()
@@ -305,6 +318,7 @@ def _grow_subtrees(
             yield from top.rows_by_part(row, leaf, len(block.seeds))
 
     def route(block: Block) -> Iterator[tuple[int, Arrays]]:
+        block = _alike_together(block)
         labels = block.labels.astype(np.min_scalar_type(rules.n_stats)) if rules.classifies else block.labels
         for task, rows in enumerate([slice(None)] * n_tasks) if shares_rows else rows_by_part(block):
             # Bytes compress best beside the same byte of the other rows.
