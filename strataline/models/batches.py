@@ -93,6 +93,22 @@ def map_features(function: Callable[..., np.ndarray], *more: Column) -> Column:
     return F.arrow_udf(on_batch, "array<double>")("features", *more)
 
 
+def encode_features(encode: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A binary column with each row's encoded `features`, which is far smaller in a shuffle than an array."""
+
+    def on_batch(features: pa.Array) -> pa.Array:
+        codes = encode(to_matrix(features))
+        cells = pa.Array.from_buffers(pa.binary(codes[0].nbytes), len(codes), [None, pa.py_buffer(codes.ravel())])
+        return cells.cast(pa.binary())
+
+    return F.arrow_udf(on_batch, "binary")("features")
+
+
+def codes_of(cells: pa.Array | pa.ChunkedArray, code_type: np.dtype) -> np.ndarray:
+    """A non-empty column from `encode_features` as a matrix."""
+    return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), code_type).reshape(len(cells), -1)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between the rows of two matrices, by one matrix product. Fast, but only accurate relative to their norms."""
     squares = left @ (-2 * right.T)

@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataline.models.base import TrainingSet
-from strataline.models.batches import arrays_of, arrays_row, freeze_modules, reuse_freed_memory, to_matrix
+from strataline.models.batches import (
+    arrays_of,
+    arrays_row,
+    codes_of,
+    encode_features,
+    freeze_modules,
+    reuse_freed_memory,
+    to_matrix,
+)
 from strataline.operators.partitions import task_count
 from strataline.sources.storage import settle
 
@@ -115,17 +123,8 @@ class Blocks:
     ) -> Blocks:
         """The same blocks as `pack`, for an encoding that shrinks the features and so comes before the shuffle."""
         code_type = encode(np.zeros((1, train.n_features))).dtype
-
-        def narrow(features: pa.Array) -> pa.Array:
-            codes = encode(to_matrix(features))
-            cells = pa.Array.from_buffers(pa.binary(codes[0].nbytes), len(codes), [None, pa.py_buffer(codes.ravel())])
-            return cells.cast(pa.binary())
-
-        def codes_of(cells: pa.Array) -> np.ndarray:
-            return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), code_type).reshape(len(cells), -1)
-
-        narrowed = train.rows.withColumn("features", F.arrow_udf(narrow, "binary")("features"))
-        return cls._deal(replace(train, rows=narrowed), codes_of, row_bytes, least_rows)
+        narrowed = train.rows.withColumn("features", encode_features(encode))
+        return cls._deal(replace(train, rows=narrowed), lambda cells: codes_of(cells, code_type), row_bytes, least_rows)
 
     @classmethod
     def pack_in_pieces(cls, train: TrainingSet, encode: Callable[[np.ndarray], np.ndarray], least_rows: int) -> Blocks:

@@ -7,6 +7,7 @@ for a task are the rows sent to the trees' parts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataline.models.batches import arrays_of, arrays_row, from_matrix, map_features, to_matrix
+from strataline.models.batches import (
+    arrays_of,
+    arrays_row,
+    codes_of,
+    encode_features,
+    from_matrix,
+    map_features,
+    to_matrix,
+)
 from strataline.models.blocks import Arrays
 from strataline.models.trees.binning import to_bins
 from strataline.models.trees.growth import NO_PART, Bags, Top, tree_runs
@@ -89,13 +98,10 @@ def _largest(sizes: Sequence[Voters]) -> Voters:
     return max(sizes, key=lambda voters: len(voters.trees))
 
 
-def _scores_by_size(
-    runs: Iterable[TreeRun], rows: pa.Table, edges: np.ndarray, sizes: Sequence[Voters], width: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The place and the scores of each size of one forest, from a single descent of every tree."""
-    bins = np.concatenate([to_bins(edges, to_matrix(features)) for features in rows["features"].chunks])
-    seeds, bags, limits = rows[SEED_COLUMN].to_numpy(), _largest(sizes).bags, _limits(sizes)
-    totals = np.zeros((len(limits), len(bins), width))
+def _add_trees(
+    totals: np.ndarray, runs: Iterable[TreeRun], bins: np.ndarray, seeds: np.ndarray, bags: Bags | None
+) -> Iterator[int]:
+    """Add one tree after another to each limit's `_totals`, and yield its number."""
     for run in runs:
         counted = np.column_stack([run.values, np.ones(len(run.values))])
         for root, tree in enumerate(run.trees):
@@ -105,20 +111,36 @@ def _scores_by_size(
                 leaf_no = run.leaf_no.take(run.nodes.descend(bins, row, np.full(len(row), root)))
                 for sums, places in zip(totals, run.places):
                     sums[tile if bags is None else row] += counted.take(places.take(leaf_no), axis=0)
-            for place, voters in enumerate(sizes):
-                if tree in voters.trees[-1:]:
-                    yield place, voters.mean(totals[limits.index(voters.limit)])
+            yield tree
+
+
+def _scores_by_size(
+    runs: Iterable[TreeRun], rows: pa.Table, edges: np.ndarray, sizes: Sequence[Voters], width: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The place and the scores of each size of one forest, from a single descent of every tree."""
+    bins = np.concatenate([to_bins(edges, to_matrix(features)) for features in rows["features"].chunks])
+    limits = _limits(sizes)
+    totals = np.zeros((len(limits), len(bins), width))
+    for tree in _add_trees(totals, runs, bins, rows[SEED_COLUMN].to_numpy(), _largest(sizes).bags):
+        for place, voters in enumerate(sizes):
+            if tree in voters.trees[-1:]:
+                yield place, voters.mean(totals[limits.index(voters.limit)])
 
 
 def vote_by_packed_trees(rows: DataFrame, trees: Trees, voters: Voters) -> DataFrame:
-    edges, width = trees.edges, trees.roots.value.shape[1] + 1
+    """Only the rows' bins meet the trees. The votes are joined back, so Spark moves no column that is not used."""
+    edges, width, bin_type = trees.edges, trees.roots.value.shape[1] + 1, trees.roots.cut.dtype
 
     def vote(runs: Iterable[TreeRun], table: pa.Table) -> pa.Array:
-        ((_, scores),) = _scores_by_size(runs, table, edges, [voters], width)
-        return from_matrix(scores)
+        totals = np.zeros((1, len(table), width))
+        list(_add_trees(totals, runs, codes_of(table["bins"], bin_type), table[SEED_COLUMN].to_numpy(), voters.bags))
+        return from_matrix(voters.mean(totals[0]))
 
     packed = packed_trees(trees, voters.trees, [voters.limit])
-    return beside_trees(materialize(rows), packed, vote, f"{VOTE_COLUMN} array<double>", 8 * (len(edges) + 2 * width))
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    binned = numbered.select("_row", SEED_COLUMN, encode_features(partial(to_bins, edges)).alias("bins"))
+    votes = beside_trees(binned, packed, vote, f"{VOTE_COLUMN} array<double>", 8 * (len(edges) + 2 * width))
+    return numbered.join(votes.select("_row", VOTE_COLUMN).hint("merge"), "_row").drop("_row")
 
 
 def winners_by_packed_trees(rows: DataFrame, trees: Trees, sizes: Sequence[Voters]) -> DataFrame:
