@@ -3,6 +3,7 @@
 Scoring needs only a few bytes of a node: in level order the children follow from which nodes are split, and most leaves
 share a handful of values. Executors pack the trees like that, and one shuffle gives every task a copy beside its
 share of the rows. So a row is moved once, not once per tree, and a task unpacks only one run of trees at a time.
+Where the trees outweigh the rows, as in a batch of a stream, tasks can divide the trees and copy the rows instead.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -160,16 +161,34 @@ def packed_trees(trees: Trees, wanted: np.ndarray, limits: Sequence[Limit]) -> D
     return trees.packed[key]
 
 
+def _task_count(rows: DataFrame, n_bytes: int) -> int:
+    return task_count(rows, n_bytes, LEAST_TASK_BYTES, math.inf)
+
+
+def tree_groups(rows: DataFrame, packed: DataFrame, row_bytes: int, copy_bytes: int) -> list[int]:
+    """The first runs of the groups of trees with which `beside_trees` shuffles least, in as many tasks as ever.
+
+    More groups mean fewer copies of the trees, but each takes its own copy of every row, at `copy_bytes`.
+    """
+    n_rows, run_bytes = rows.count(), dict(packed.select("run", F.length("arrays")).collect())
+    n_tasks, runs = _task_count(rows, n_rows * row_bytes), sorted(run_bytes)
+    choices = [n for n in range(1, len(runs) + 1) if n_tasks % n == 0]
+    n_groups = min(choices, key=lambda n: n_tasks // n * sum(run_bytes.values()) + n * n_rows * copy_bytes)
+    return [runs[group * len(runs) // n_groups] for group in range(n_groups)]
+
+
 def beside_trees(
     rows: DataFrame,
     packed: DataFrame,
     answer: Callable[[Iterator[TreeRun], pa.Table], pa.Array],
     column: str,
     row_bytes: int,
+    groups: Sequence[int] = (0,),
 ) -> DataFrame:
     """Add a `column`, given with its type, that `answer` computes for many rows at once from all runs in order.
 
     Working on a row takes about `row_bytes`. The rows are counted first, so pass materialized ones.
+    With several `groups` of trees, given by their first runs, a row comes back once per group, answered from its runs.
     """
     names, (added,) = rows.columns, StructType.fromDDL(column)
 
@@ -193,9 +212,15 @@ def beside_trees(
             if waiting:
                 yield from answered()
 
-    n_tasks = task_count(rows, rows.count() * row_bytes, LEAST_TASK_BYTES, math.inf)
-    copies = packed.toDF("_run", "_trees").withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    task = F.pmod(F.hash(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)), F.lit(n_tasks))
-    both = rows.withColumn("_task", task).unionByName(copies, allowMissingColumns=True)
-    trees_first = both.repartitionById(n_tasks, "_task").sortWithinPartitions(F.asc_nulls_last("_run"))
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    n_shares = math.ceil(_task_count(rows, rows.count() * row_bytes) / len(groups))
+    share = F.pmod(F.hash(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)), F.lit(n_shares))
+    group = F.size(F.filter(literal_array(groups, "int"), lambda first: first <= F.col("_run"))) - 1
+    copies = packed.toDF("_run", "_trees").withColumn("_group", group).withColumn("_share", each_of(n_shares))
+    dealt = rows.withColumn("_share", share).withColumn("_group", each_of(len(groups)))
+    task = F.col("_group") * n_shares + F.col("_share")
+    both = dealt.unionByName(copies, allowMissingColumns=True).withColumn("_task", task).drop("_group", "_share")
+    trees_first = both.repartitionById(len(groups) * n_shares, "_task").sortWithinPartitions(F.asc_nulls_last("_run"))
     return trees_first.mapInArrow(in_task, StructType([*both.schema[: len(names)], added]))

@@ -29,11 +29,13 @@ from strataline.models.blocks import Arrays
 from strataline.models.trees.binning import to_bins
 from strataline.models.trees.growth import NO_PART, Bags, Top, tree_runs
 from strataline.models.trees.nodes import PATHS_AT_ONCE, Nodes
-from strataline.models.trees.packing import Limit, TreeRun, beside_trees, packed_trees
+from strataline.models.trees.packing import Limit, TreeRun, beside_trees, packed_trees, tree_groups
 from strataline.models.trees.waves import VISIT_SCHEMA, Trees, Wave
 from strataline.sources.storage import materialize, settle
 
 VOTES_AT_ONCE = 50_000
+# About what a row's number takes in two compressed shuffles, and what each of its totals takes on the way back.
+NUMBER_BYTES, TOTAL_BYTES = 20, 3
 
 # Input and output columns of all ways to score.
 SEED_COLUMN, VOTE_COLUMN = "_seed", "_vote"
@@ -128,18 +130,30 @@ def _scores_by_size(
 
 
 def vote_by_packed_trees(rows: DataFrame, trees: Trees, voters: Voters) -> DataFrame:
-    """Only the rows' bins meet the trees. The votes are joined back, so Spark moves no column that is not used."""
+    """Only the rows' bins meet the trees. The votes are joined back, so Spark moves no column that is not used.
+
+    Class shares have single precision, so their sums leave digits to spare and can be taken over groups of trees.
+    A regression adds all trees in order, which keeps its rounding the same on any cluster.
+    """
     edges, width, bin_type = trees.edges, trees.roots.value.shape[1] + 1, trees.roots.cut.dtype
 
     def vote(runs: Iterable[TreeRun], table: pa.Table) -> pa.Array:
         totals = np.zeros((1, len(table), width))
         list(_add_trees(totals, runs, codes_of(table["bins"], bin_type), table[SEED_COLUMN].to_numpy(), voters.bags))
-        return from_matrix(voters.mean(totals[0]))
+        return from_matrix(totals[0] if len(groups) > 1 else voters.mean(totals[0]))
+
+    def mean_of_groups(totals: pa.Array) -> pa.Array:
+        return from_matrix(voters.mean(to_matrix(totals).reshape(len(totals), -1, width).sum(axis=1)))
 
-    packed = packed_trees(trees, voters.trees, [voters.limit])
+    packed, row_bytes = packed_trees(trees, voters.trees, [voters.limit]), 8 * (len(edges) + 2 * width)
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     binned = numbered.select("_row", SEED_COLUMN, encode_features(partial(to_bins, edges)).alias("bins"))
-    votes = beside_trees(binned, packed, vote, f"{VOTE_COLUMN} array<double>", 8 * (len(edges) + 2 * width))
+    copy_bytes = len(edges) * bin_type.itemsize + NUMBER_BYTES + TOTAL_BYTES * width
+    groups = tree_groups(numbered, packed, row_bytes, copy_bytes) if trees.roots.value.dtype == np.float32 else [0]
+    votes = beside_trees(binned, packed, vote, f"{VOTE_COLUMN} array<double>", row_bytes, groups)
+    if len(groups) > 1:
+        of_groups = F.flatten(F.sort_array(F.collect_list(VOTE_COLUMN)))
+        votes = votes.groupBy("_row").agg(F.arrow_udf(mean_of_groups, "array<double>")(of_groups).alias(VOTE_COLUMN))
     return numbered.join(votes.select("_row", VOTE_COLUMN).hint("merge"), "_row").drop("_row")
 
 
