Take stream_window_refresh's grid extents from the well index

Symptom: Every batch of stream_window_refresh scanned the stored points of the changed wells once just to size their grids, and again to cut them.
Evidence: On 500,000 lines in three batches the job read 4,128,004 rows; 972,429 were these sizing scans, although the well index already holds each batch's lowest x, highest x and point count.
Fix: Build the extents from the changed wells' index rows, which are looked up once per batch, and hand them to cut_windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1854 -> 1869 s, shuffle 4.82 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 4.83 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7565 -> 7759 s, shuffle 36.04 -> 28.08 GB, spill 0.00 -> 0.54 GB, read 58.30 -> 32.55 GB, longest task 22 -> 42 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1790 -> 1986 s, shuffle 4.85 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 4.85 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strataline.functions.hashing import SEED
 from strataline.operators.chunks import cut_windows
 from strataline.operators.joins import attach
-from strataline.operators.series import AXES, as_points, is_usable
+from strataline.operators.series import AXES, as_points, grid_extents, is_usable
 from strataline.session import side_by_side
 from strataline.sources.incremental import AppendTable, CompactingTable, UpsertTable
 from strataline.sources.outputs import OutputFolder
@@ -43,6 +43,13 @@ def _batch_numbers(totals: DataFrame) -> list[int]:
     return [row.batch for row in totals.select("batch").distinct().collect()]
 
 
+def _extents(totals: DataFrame) -> DataFrame:
+    """The `grid_extents` of wells without reading their points: the outermost ones of each batch span the same grid."""
+    outermost = totals.select("file_name", F.explode(F.array("x_min", "x_max")).alias("x"))
+    sizes = totals.groupBy("file_name").agg(F.sum("n_usable").alias("n_rows"))
+    return materialize(sizes.join(grid_extents(outermost).drop("n_rows"), "file_name"))
+
+
 class StoredLines:
     """Every line taken in so far, once: in `points` if it is usable and else in `quarantine`.
 
@@ -82,10 +89,13 @@ class StoredLines:
         totals = self._totals.read(before=batch + 1)
         return totals.where((F.col("batch") == batch) & (F.col("n_usable") > 0)).select("file_name")
 
-    def points_of(self, wells: DataFrame, batch: int) -> DataFrame:
-        """All usable lines of some wells up to a batch, read from the batches that have any."""
-        batches = _batch_numbers(attach(self._totals.read(before=batch + 1), wells, ["file_name"], "left_semi"))
-        return attach(self.points.read_batches(batches), wells, ["file_name"], "left_semi")
+    def totals_of(self, wells: DataFrame, batch: int) -> DataFrame:
+        """The rows of `well_index` for some wells up to a batch."""
+        return materialize(attach(self._totals.read(before=batch + 1), wells, ["file_name"], "left_semi"))
+
+    def points_of(self, wells: DataFrame, totals: DataFrame) -> DataFrame:
+        """All usable lines of some wells, read from the batches that their `totals` name."""
+        return attach(self.points.read_batches(_batch_numbers(totals)), wells, ["file_name"], "left_semi")
 
     def summary(self) -> DataFrame:
         """Per well, what has been taken in so far. It follows from the totals alone."""
@@ -120,8 +130,10 @@ def refresh_windows(lines: DataFrame, outputs: OutputFolder, seed: int = SEED) -
 
     def recut(arrived: DataFrame, batch: int) -> None:
         stored.take_in(arrived, batch)
-        changed = stored.wells_with_new_points(batch)
-        windows.upsert(batch, cut_windows(as_points(stored.points_of(changed, batch)), seed), clear=changed)
+        changed = materialize(stored.wells_with_new_points(batch))
+        totals = stored.totals_of(changed, batch)
+        points = as_points(stored.points_of(changed, totals))
+        windows.upsert(batch, cut_windows(points, seed, extents=_extents(totals)), clear=changed)
 
     catch_up(outputs, refresh=lines.writeStream.foreachBatch(recut))
     return windows.read()

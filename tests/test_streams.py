@@ -8,6 +8,7 @@ import pytest
 
 from strataline.models.store import load_model
 from strataline.plans import horizons_sql, streams, streams_sql
+from strataline.plans.horizons import build_windows
 from strataline.sources.incremental import AppendTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
@@ -95,3 +96,27 @@ def test_a_growing_well_loses_outdated_windows_and_others_are_not_rewritten(spar
     assert_rows(deliver("tuesday", second), [("a", 0, 600), *(("b", *chunk) for chunk in thirds)])
     rewritten = pq.read_table(Path(tmp_path, "out/live_windows/batch_1/v0001"))
     assert set(rewritten["file_name"].to_pylist()) == {"a"}
+
+
+def test_a_refresh_reads_the_stored_points_only_to_cut_them(spark, tmp_path, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def record(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    land(tmp_path, "monday", [("a", 0, 0.0, 1.0), ("a", 1, 999.0, 2.0)])
+    assert streams.stream_window_refresh(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
+    assert plans and not [plan for plan in plans if "n_grid" in plan and "vs_approx_adjusted" in plan]
+
+
+def test_refreshed_grids_ignore_copies_and_unusable_or_unnamed_lines(spark, tmp_path):
+    unnamed = [(None, 0, 0.0, 1.0), (None, 1, 999.0, 2.0)]
+    land(tmp_path, "monday", [("a", 1, 0.5, 1.0), ("a", 2, 9e3, None), ("b", 0, None, 1.0), ("c", 0, None, 1.0)])
+    land(tmp_path, "tuesday", [("a", 1, 0.5, 1.0), ("a", 3, 1400.0, 5.0), ("b", 1, 3.0, 2.0), *unnamed])
+    land(tmp_path, "friday", [*[("a", 0, -700.25, 3.0)] * 2, ("b", 2, 1003.0, 7.0), ("b", 3, float("inf"), 0.0)])
+    windows = streams.stream_window_refresh(spark, str(tmp_path), str(tmp_path / "out")).toArrow()
+    assert set(windows["file_name"].to_pylist()) == {"a", "b"}
+    assert_same_rows(windows, build_windows(spark, str(tmp_path)).toArrow())
