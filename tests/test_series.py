@@ -202,3 +202,39 @@ def test_a_delivery_keeps_no_text_of_good_records(spark, tiny_dir):
     files = deliveries.read_delivery(spark, tiny_dir, deliveries.HORIZON_FOLDER, recursive=False)
     kept = deliveries._parsed_horizons(files).selectExpr("status = 'ok'", "record IS NULL", "file_path IS NULL")
     assert sorted(kept.distinct().collect()) == [(False, False, False), (True, True, True)]
+
+
+def points_with_a_long_well(spark, n_others):
+    others = [(f"{well}.csv", 10.0 * n, math.cos(n)) for well in range(n_others) for n in range(100)]
+    return as_points(spark, [*others, *(("long.csv", 37.5 * n, math.sin(n)) for n in range(100))])
+
+
+@pytest.mark.parametrize("n_others", [0, 5])
+def test_a_large_well_costs_one_more_scan(spark, tmp_path, monkeypatch, n_others):
+    points_with_a_long_well(spark, n_others).write.parquet(path := str(tmp_path / "points"))
+    expected = cut_windows(points := spark.read.parquet(path)).toArrow()
+    frame_type, computed = type(points), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: computed.append(frame) or checkpoint(frame))
+    monkeypatch.setattr(series, "LARGE_WELL", 1500)
+    computed.append(windows := cut_windows(points))
+    assert sum(frame._jdf.queryExecution().optimizedPlan().toString().count("] parquet") for frame in computed) == 3
+    assert_same_rows(windows.toArrow(), expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, joins.BROADCAST_ROWS])
+def test_a_large_well_does_not_make_the_others_move_again(spark, monkeypatch, capsys, broadcast_rows):
+    expected = cut_windows(points := points_with_a_long_well(spark, 1)).toArrow()
+    monkeypatch.setattr(series, "LARGE_WELL", 1500)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    (windows := cut_windows(points)).explain()
+    ordinary = capsys.readouterr().out.partition("Union")[2].partition("Window")[0]
+    assert "collect_list" in ordinary and "Exchange" not in ordinary
+    assert_same_rows(windows.toArrow(), expected)
+
+
+def test_many_unnamed_and_repeated_points_are_resampled_beside_a_large_well(spark, monkeypatch):
+    points = as_points(spark, [(well, 2.0 * n, 4.0 * n) for well in (None, "w") for n in range(3)])
+    monkeypatch.setattr(series, "LARGE_WELL", 2)
+    expected = [(well, i, i, 2 * i) for well in (None, "w") for i in range(5)]
+    assert_rows(series.resample(points.union(points)), expected)
