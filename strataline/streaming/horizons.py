Cut stream_window_refresh's new points without reading them back

Symptom: Each batch of stream_window_refresh wrote its new points to Parquet and at once scanned those files to cut the changed wells.
Evidence: For 500,000 lines in three batches the job read 3,151,280 rows, although each batch's new lines are already held in a checkpoint.
Fix: take_in returns that checkpoint, and the cut reads only the earlier batches from the points table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1854 -> 1869 s, shuffle 4.82 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 4.83 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7565 -> 7759 s, shuffle 36.04 -> 28.08 GB, spill 0.00 -> 0.54 GB, read 58.30 -> 32.55 GB, longest task 22 -> 42 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1790 -> 1986 s, shuffle 4.85 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 4.85 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -75,8 +75,8 @@ class StoredLines:
         marked = lines.distinct().join(suspects.select(*_LINE, F.lit(True).alias("seen")), _LINE, "left")
         return marked.where(F.col("seen").isNull()).drop("seen")
 
-    def take_in(self, lines: DataFrame, batch: int) -> None:
-        """Store a batch's new lines. Only earlier batches count as seen, so a batch can be taken in again."""
+    def take_in(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Store and return a batch's new lines. Only earlier batches count as seen, so it can be taken in again."""
         new = materialize(self._unseen(lines, batch) if batch else lines.distinct())
         side_by_side(
             new.sparkSession,
@@ -84,6 +84,7 @@ class StoredLines:
             lambda: self.quarantine.append(batch, new.where(~is_usable())),
             lambda: self._totals.append(batch, _well_totals(new, batch)),
         )
+        return new
 
     def wells_with_new_points(self, batch: int) -> DataFrame:
         totals = self._totals.read(before=batch + 1)
@@ -93,9 +94,10 @@ class StoredLines:
         """The rows of `well_index` for some wells up to a batch."""
         return materialize(attach(self._totals.read(before=batch + 1), wells, ["file_name"], "left_semi"))
 
-    def points_of(self, wells: DataFrame, totals: DataFrame) -> DataFrame:
-        """All usable lines of some wells, read from the batches that their `totals` name."""
-        return attach(self.points.read_batches(_batch_numbers(totals)), wells, ["file_name"], "left_semi")
+    def points_of(self, wells: DataFrame, totals: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        """All usable lines of some wells: a batch's `new` ones, and those of the earlier batches in their `totals`."""
+        earlier = self.points.read_batches([number for number in _batch_numbers(totals) if number < batch])
+        return attach(earlier.unionByName(new.where(is_usable())), wells, ["file_name"], "left_semi")
 
     def summary(self) -> DataFrame:
         """Per well, what has been taken in so far. It follows from the totals alone."""
@@ -129,10 +131,10 @@ def refresh_windows(lines: DataFrame, outputs: OutputFolder, seed: int = SEED) -
     windows = UpsertTable(outputs, "live_windows", WINDOW_SCHEMA, ["file_name"], in_order=True)
 
     def recut(arrived: DataFrame, batch: int) -> None:
-        stored.take_in(arrived, batch)
+        new = stored.take_in(arrived, batch)
         changed = materialize(stored.wells_with_new_points(batch))
         totals = stored.totals_of(changed, batch)
-        points = as_points(stored.points_of(changed, totals))
+        points = as_points(stored.points_of(changed, totals, new, batch))
         windows.upsert(batch, cut_windows(points, seed, extents=_extents(totals)), clear=changed)
 
     catch_up(outputs, refresh=lines.writeStream.foreachBatch(recut))

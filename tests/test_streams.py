@@ -10,6 +10,7 @@ from strataline.models.store import load_model
 from strataline.plans import horizons_sql, streams, streams_sql
 from strataline.plans.horizons import build_windows
 from strataline.sources.incremental import AppendTable
+from strataline.sources.incremental import AppendTable
 from strataline.sources.outputs import OutputFolder
 from strataline.sources.tables import read_table
 from strataline.streaming.arrivals import HORIZON_SCHEMA
@@ -120,3 +121,19 @@ def test_refreshed_grids_ignore_copies_and_unusable_or_unnamed_lines(spark, tmp_
     windows = streams.stream_window_refresh(spark, str(tmp_path), str(tmp_path / "out")).toArrow()
     assert set(windows["file_name"].to_pylist()) == {"a", "b"}
     assert_same_rows(windows, build_windows(spark, str(tmp_path)).toArrow())
+
+
+def test_a_refresh_reads_back_only_the_points_of_earlier_batches(spark, tmp_path, monkeypatch):
+    read_back, read_batches = [], AppendTable.read_batches
+
+    def record(table, batches):
+        rows = read_batches(table, batches)
+        read_back.extend(path for path in rows.inputFiles() if "/window_lines/points/" in path)
+        return rows
+
+    monkeypatch.setattr(AppendTable, "read_batches", record)
+    land(tmp_path, "monday", [("a", 0, 0.0, 1.0), ("a", 1, 999.0, 2.0), (None, 0, 0.0, 1.0)])
+    land(tmp_path, "tuesday", [*[("a", 2, 1199.0, 4.0)] * 2, ("a", 3, None, 1.0), (None, 1, 999.0, 2.0)])
+    windows = streams.stream_window_refresh(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(windows.select("file_name", "start_idx", "n_points"), [("a", 0, 600)])
+    assert {Path(path).parents[1].name for path in read_back} == {"batch_0"}
