@@ -30,13 +30,13 @@ def _csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[",\s]'), escaped).otherwise(F.coalesce(text, F.lit("")))
 
 
-def in_csv_files(windows: DataFrame, draw: Column, *tie_breakers: str) -> DataFrame:
+def in_csv_files(windows: DataFrame, n_windows: int, draw: Column, *tie_breakers: str) -> DataFrame:
     """Order windows by a random draw, in partitions that each make a CSV file of modest size.
 
     Quoted line breaks make such a file unsplittable, hence the limit. Draws are uniform, so the range of each
     partition is known in advance and needs no sampling pass.
     """
-    n_files = task_count(windows, windows.count(), *WINDOWS_PER_FILE)
+    n_files = task_count(windows, n_windows, *WINDOWS_PER_FILE)
     file_no = F.least(F.floor(as_fraction(draw) * n_files), F.lit(n_files - 1)).cast("int")
     return windows.repartitionById(n_files, file_no).sortWithinPartitions(draw, *tie_breakers)
 
@@ -63,8 +63,9 @@ def write_window_csv(windows: DataFrame, path: str, layout: WindowLayout = LAYOU
 
 def export_shuffled(windows: DataFrame, path: str, draw: Column, *tie_breakers: str) -> None:
     """Write windows in the order of a random draw: as plain files up to `MOST_PLAIN_WINDOWS`, else as gzip files."""
-    compression = "gzip" if windows.count() > MOST_PLAIN_WINDOWS else "none"
-    write_window_csv(in_csv_files(windows, draw, *tie_breakers), path, compression=compression)
+    n_windows = windows.count()
+    compression = "gzip" if n_windows > MOST_PLAIN_WINDOWS else "none"
+    write_window_csv(in_csv_files(windows, n_windows, draw, *tie_breakers), path, compression=compression)
 
 
 def read_window_csv(spark: SparkSession, path: str, layout: WindowLayout = LAYOUT) -> DataFrame:

@@ -238,3 +238,14 @@ def test_many_unnamed_and_repeated_points_are_resampled_beside_a_large_well(spar
     monkeypatch.setattr(series, "LARGE_WELL", 2)
     expected = [(well, i, i, 2 * i) for well in (None, "w") for i in range(5)]
     assert_rows(series.resample(points.union(points)), expected)
+
+
+@pytest.mark.parametrize("ids", [[], [None, "g", "g"]])
+def test_an_export_counts_its_windows_once(spark, tmp_path, monkeypatch, ids):
+    rows = [(number, name, [0.0] * LAYOUT.length) for number, name in enumerate(ids)]
+    windows = spark.createDataFrame(rows, "row_id long, geology_id string, values array<double>")
+    counted, count = [], type(windows).count
+    monkeypatch.setattr(type(windows), "count", lambda frame: counted.append(frame) or count(frame))
+    window_csv.export_shuffled(windows, path := str(tmp_path / "csv"), windows.row_id, "row_id")
+    assert len(counted) == 1
+    assert [row.geology_id for row in read_window_csv(spark, path).select("geology_id").collect()] == ids
